@@ -1,0 +1,113 @@
+"""Each key's latest state, and totals over those states, kept current as changes stream in."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cofferlake.concurrency import together
+from cofferlake.functions.expressions import exprs
+from cofferlake.functions.money import MONEY, TOTAL, total
+from cofferlake.operators.history import newest
+from cofferlake.operators.joins import lookup
+from cofferlake.operators.rows import stack
+from cofferlake.operators.staging import broadcast_if_small, materialise, measure
+from cofferlake.sources.contracts import FLAG, ID, INSTANT, TEXT
+from cofferlake.sources.keyed_table import KeyedTable
+
+_PRECEDENCE = {"updated_at": INSTANT, "batch_id": TEXT, "is_deleted": FLAG}
+
+
+def _stored_before(table: KeyedTable, increment: int, rows: DataFrame, row_count: int) -> DataFrame:
+    """What the table held for the rows' keys before an increment. Few keys spare it a shuffle."""
+    keys = broadcast_if_small(rows.selectExpr(*table.key), row_count)
+    return table.read(before=increment).join(keys, list(table.key), "left_semi").selectExpr(*table.columns)
+
+
+@dataclass(frozen=True)
+class LatestState:
+    """Deletes stay as markers, so an older row that arrives late can't revive a key."""
+
+    table: KeyedTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, key: Sequence[str], columns: Mapping[str, str]) -> "LatestState":
+        return cls(KeyedTable(spark, root, key, {**columns, **_PRECEDENCE}))
+
+    def changes(self, log: DataFrame, increment: int) -> DataFrame:
+        """Per key whose winning row the log changes: that row as ``new``, and the one it beats as ``old``."""
+        key = list(self.table.key)
+        arrived, size = measure(newest(log.selectExpr(*self.table.columns), key), keys="count(*)")
+        stored = _stored_before(self.table, increment, arrived, size["keys"])
+        wins = "new.updated_at > old.updated_at OR (new.updated_at = old.updated_at AND new.batch_id < old.batch_id)"
+        return (
+            arrived.selectExpr(*key, "struct(*) AS new")
+            .join(stored.selectExpr(*key, "struct(*) AS old"), key, "left")
+            .where(f"old IS NULL OR {wins}")
+        )
+
+    def apply(self, log: DataFrame, increment: int) -> None:
+        self.table.upsert(self.changes(log, increment).selectExpr("new.*"), increment)
+
+    def current(self) -> DataFrame:
+        return self.table.read().where("NOT is_deleted")
+
+
+@dataclass(frozen=True)
+class PostedTotals:
+    """Per account and currency, the count and sums of the transactions that are posted right now.
+
+    An increment takes back what each changed transaction contributed and adds what it contributes
+    now. Both tables are read as they were before the increment, so it may be cut short between the
+    two writes and applied again.
+    """
+
+    contributions: LatestState
+    totals: KeyedTable
+    statuses: DataFrame
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, status_codes: DataFrame) -> "PostedTotals":
+        group = {"account_id": ID, "currency_code": TEXT}
+        contribution = {"transaction_id": ID, **group, "amount": MONEY, "is_posted": FLAG}
+        sums = {"transactions": "BIGINT", "money_in": TOTAL, "money_out": TOTAL}
+        return cls(
+            LatestState.at(spark, f"{root}/contributions", ["transaction_id"], contribution),
+            KeyedTable(spark, f"{root}/totals", list(group), {**group, **sums}),
+            status_codes.selectExpr("code AS transaction_status_code", "is_posted"),
+        )
+
+    def apply(self, log: DataFrame, increment: int) -> None:
+        rows = lookup(log, self.statuses, "transaction_status_code").selectExpr(
+            "*", "transaction_currency_code AS currency_code", "transaction_amount AS amount"
+        )
+        changes = materialise(self.contributions.changes(rows, increment))
+        together(
+            self.totals.spark,
+            lambda: self.contributions.table.upsert(changes.selectExpr("new.*"), increment),
+            lambda: self._add(changes, increment),
+        )
+
+    def _add(self, changes: DataFrame, increment: int) -> None:
+        signed = (
+            changes.selectExpr("stack(2, 1L, new, -1L, old) AS (sign, state)")
+            .where("state.is_posted AND NOT state.is_deleted")
+            .selectExpr(
+                "state.account_id",
+                "state.currency_code",
+                "sign AS transactions",
+                "int(sign) * greatest(state.amount, 0) AS money_in",
+                "int(sign) * greatest(-state.amount, 0) AS money_out",
+            )
+        )
+        differences, size = measure(self._summed(signed), groups="count(*)")
+        before = _stored_before(self.totals, increment, differences, size["groups"])
+        self.totals.upsert(self._summed(stack([before, differences])), increment)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = ("sum(transactions) AS transactions", f"{total('money_in')} AS money_in", f"{total('money_out')} AS money_out")
+        return rows.groupBy(*self.totals.key).agg(*exprs(*sums))
+
+    def current(self) -> DataFrame:
+        counted = self.totals.read().where("transactions > 0")
+        return counted.selectExpr("*", f"CAST(money_in - money_out AS {TOTAL}) AS net_amount")
