@@ -118,8 +118,8 @@ def under_contract(deliveries: DataFrame, version: int | None = None) -> DataFra
     )
 
 
-def layout_drift(deliveries: DataFrame) -> DataFrame:
-    """Drift log rows for added and removed fields, and for agreed ones repeated or out of order."""
+def layout_drift(deliveries: DataFrame, *keep: str) -> DataFrame:
+    """A row for each of a delivery's added and removed fields, and for agreed ones repeated or out of order."""
     shuffled = "filter(columns, name -> array_contains(agreed, name)) != array_intersect(agreed, columns)"
     differences = {
         "additive": "array_distinct(added)",
@@ -131,11 +131,7 @@ def layout_drift(deliveries: DataFrame) -> DataFrame:
         for kind, names in differences.items()
     )
     return deliveries.selectExpr(
-        "delivery_id AS payload_id",
-        "'settlements' AS entity",
-        "batch_id",
-        "contract_version",
-        f"inline(concat({listed(labelled)}))",
+        "delivery_id", "contract_version", f"inline(concat({listed(labelled)}))", *keep
     ).selectExpr("*", "kind != 'additive' AS is_breaking")
 
 

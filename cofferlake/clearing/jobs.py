@@ -34,6 +34,12 @@ def clearing_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clearing_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that each sound file adds, lacks or reorders against the contract in force on arrival."""
+    judged = deliveries.under_contract(deliveries.describe(Extracts(spark, data_dir).clearing_lines))
+    return deliveries.layout_drift(judged)
+
+
 def clearing_detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed detail records of all landed revisions, each with a tokenised copy of its line."""
     lines = Extracts(spark, data_dir).clearing_lines

@@ -1,8 +1,8 @@
 """Submit independent Spark jobs side by side, so that small tables don't wait for large ones."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, wraps
+from functools import partial
 from threading import Lock
 from typing import Any
 
@@ -27,15 +27,15 @@ def for_each(spark: SparkSession, step: Callable[[Any], Any], items: Iterable[An
     return together(spark, *(partial(step, item) for item in items))
 
 
-def shared_property(compute: Callable[[Any], Any]) -> property:
-    """A cached property that is computed once even when several threads ask at the same time."""
+def once(owner: Any, name: Hashable, compute: Callable[[], Any]) -> Any:
+    """Remember a value on its owner, computing it once even when several threads ask at the same time."""
+    lock, value = vars(owner).setdefault("_computed_once", {}).setdefault(name, (Lock(), []))
+    with lock:
+        if not value:
+            value.append(compute())
+    return value[0]
 
-    @wraps(compute)
-    def get(owner: Any) -> Any:
-        lock, value = vars(owner).setdefault(f"_shared_{compute.__name__}", (Lock(), []))
-        with lock:
-            if not value:
-                value.append(compute(owner))
-        return value[0]
 
-    return property(get)
+def shared_property(compute: Callable[[Any], Any]) -> property:
+    """A cached property that is safe to read from several threads."""
+    return property(lambda owner: once(owner, compute, partial(compute, owner)), doc=compute.__doc__)

@@ -15,7 +15,7 @@ from cofferlake.functions.money import total
 from cofferlake.gold.ledger import posted_movements
 from cofferlake.operators.rows import stack
 from cofferlake.operators.staging import measure
-from cofferlake.silver.layer import Silver
+from cofferlake.silver.layer import Silver, reused
 
 
 def each_day(periods: DataFrame) -> DataFrame:
@@ -33,6 +33,7 @@ def each_month_end(periods: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+@reused
 def balance_periods(silver: Silver, as_of: date) -> DataFrame:
     """Each account's end-of-day balance while it is open, from the book's first movement on.
 

@@ -1,4 +1,4 @@
-"""Versioned dimensions, and the transaction fact that points into them."""
+"""Versioned dimensions with stable surrogate keys."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -6,17 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.concurrency import for_each, together
-from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, month_of, utc_date
-from cofferlake.functions.expressions import date_literal, exprs, quoted
-from cofferlake.gold.holders import with_primary_holder
+from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, month_of
+from cofferlake.functions.expressions import date_literal, quoted
 from cofferlake.operators.history import VALIDITY
 from cofferlake.operators.rows import stack
 from cofferlake.operators.rules import require_none
-from cofferlake.operators.temporal import VersionIndex
 from cofferlake.privacy.generalise import release
 from cofferlake.quality.table_checks import repeated_keys
 from cofferlake.silver.layer import Silver
-from cofferlake.silver.movements import TRANSACTION
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import CORE, REF_CODES
 
@@ -80,14 +77,6 @@ DIMENSIONS = {
     "detection_rule": Dimension("fraud_rules", ("name", "is_active")),
 }
 
-# The transaction fact's dimensions: the column that refers to each, and the key for a null in it.
-TRANSACTION_DIMENSIONS = {
-    "account": ("account_id", UNKNOWN),
-    "card": ("card_id", NOT_APPLICABLE),
-    "merchant": ("merchant_code", NOT_APPLICABLE),
-    "customer": ("customer_id", UNKNOWN),
-}
-
 
 def date_dimension(spark: SparkSession, first: date, last: date) -> DataFrame:
     days = spark.range(0, (last - first).days + 1, numPartitions=1)
@@ -116,50 +105,3 @@ def write_dimensions(silver: Silver, root: str, as_of: date) -> DataFrame:
     members = stack(tables)
     require_none(repeated_keys(members, ["dimension", "surrogate_key"]), "surrogate keys collide")
     return members
-
-
-def transaction_fact(silver: Silver) -> DataFrame:
-    """Every transaction with the version of each dimension that was valid when it was booked."""
-
-    def index(name: str) -> VersionIndex:
-        column, _ = TRANSACTION_DIMENSIONS[name]
-        keys = DIMENSIONS[name].versions(silver).selectExpr(
-            f"natural_key AS {column}",
-            "valid_from",
-            "valid_to",
-            f"surrogate_key AS {name}_sk",
-            f"valid_from AS {name}_version",
-        )
-        return VersionIndex.of(keys, column)
-
-    transactions, indexes = together(
-        silver.spark, lambda: silver.in_euro(TRANSACTION), lambda: for_each(silver.spark, index, TRANSACTION_DIMENSIONS)
-    )
-    facts = transactions.selectExpr("transaction_id", "booked_at", "amount_eur", "account_id", "card_id", "merchant_code")
-    facts = with_primary_holder(silver, facts)
-    for versions in indexes:
-        facts = versions.resolve(facts, "booked_at")
-    unknown = " + ".join(f"int({name}_sk = {UNKNOWN})" for name in TRANSACTION_DIMENSIONS)
-    return facts.selectExpr(
-        "transaction_id",
-        f"{utc_date('booked_at')} AS booking_date",
-        "amount_eur",
-        *(
-            f"coalesce({name}_sk, IF({column} IS NULL, {when_null}, {UNKNOWN})) AS {name}_sk"
-            for name, (column, when_null) in TRANSACTION_DIMENSIONS.items()
-        ),
-        *(f"{name}_version" for name in TRANSACTION_DIMENSIONS),
-    ).selectExpr("*", f"{unknown} AS unknown_keys")
-
-
-def unknown_members(facts: DataFrame) -> DataFrame:
-    """Per dimension, how many transaction facts point at its unknown member."""
-    counts = facts.agg(*exprs(*(f"count_if({name}_sk = {UNKNOWN}) AS {name}" for name in TRANSACTION_DIMENSIONS)))
-    return counts.unpivot([], list(TRANSACTION_DIMENSIONS), "dimension", "unknown_facts")
-
-
-def write_transaction_fact(silver: Silver, root: str) -> DataFrame:
-    """Write the fact table and its report of unknown members; returns the facts as read back."""
-    facts = storage.stored(transaction_fact(silver), f"{root}/fact_transactions")
-    storage.write_table(unknown_members(facts), f"{root}/fact_transactions_unknown_members")
-    return facts

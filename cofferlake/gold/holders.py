@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from cofferlake.functions.expressions import exprs
 from cofferlake.functions.money import RATE, TOTAL
 from cofferlake.operators.joins import lookup
-from cofferlake.silver.layer import Silver
+from cofferlake.silver.layer import Silver, reused
 
 
+@reused
 def holder_links(silver: Silver) -> DataFrame:
     """One row per account and customer. Weights are as stored, and null for a non-owner."""
     holders = silver.decode(silver.current("account_holders"), "holder_role_code", "is_primary", "carries_ownership")
@@ -24,10 +25,16 @@ def owners(silver: Silver) -> DataFrame:
     return holder_links(silver).where("is_owner").selectExpr("account_id", "customer_id", "ownership_weight")
 
 
-def with_primary_holder(silver: Silver, rows: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``customer_id`` to rows with an ``account_id``: the lowest one in a primary role."""
+@reused
+def primary_holders(silver: Silver) -> DataFrame:
+    """Per account, the lowest customer in a primary role."""
     primary = silver.having(silver.current("account_holders"), "holder_role_code", "is_primary")
-    return lookup(rows, primary.groupBy("account_id").agg(*exprs("min(customer_id) AS customer_id")), "account_id", how)
+    return primary.groupBy("account_id").agg(*exprs("min(customer_id) AS customer_id"))
+
+
+def with_primary_holder(silver: Silver, rows: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``customer_id`` to rows with an ``account_id``."""
+    return lookup(rows, primary_holders(silver), "account_id", how)
 
 
 def account_holder_bridge(silver: Silver) -> DataFrame:

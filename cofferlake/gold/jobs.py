@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.functions.clock import utc_date
 from cofferlake.functions.money import TOTAL
-from cofferlake.gold import balances, dimensions, holders, ledger, loans, snapshot
+from cofferlake.gold import balances, dimensions, facts, holders, ledger, loans, snapshot
 from cofferlake.operators.staging import scratch_folder
 from cofferlake.settings import AS_OF
 from cofferlake.silver.addresses import with_residence
@@ -19,10 +19,48 @@ def gold_dimensions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF,
     return dimensions.write_dimensions(silver, gold_root or scratch_folder(spark, "gold"), as_of)
 
 
+def _fact(spark: SparkSession, data_dir: str, name: str, gold_root: str | None) -> DataFrame:
+    return facts.write_fact(Silver.over_extracts(spark, data_dir), name, gold_root or scratch_folder(spark, "gold"))
+
+
 def fact_transactions(spark: SparkSession, data_dir: str, *, gold_root: str | None = None) -> DataFrame:
     """Write the transaction fact, resolving every dimension as of the booking and dropping no row."""
-    silver = Silver.over_extracts(spark, data_dir)
-    return dimensions.write_transaction_fact(silver, gold_root or scratch_folder(spark, "gold"))
+    return _fact(spark, data_dir, "transactions", gold_root)
+
+
+def fact_payments(spark: SparkSession, data_dir: str, *, gold_root: str | None = None) -> DataFrame:
+    """Write the payment fact, with its account, customer and currency as of initiation."""
+    return _fact(spark, data_dir, "payments", gold_root)
+
+
+def fact_ledger_entries(spark: SparkSession, data_dir: str, *, gold_root: str | None = None) -> DataFrame:
+    """Write one fact per ledger line, with its account and currency as of the posting day."""
+    return _fact(spark, data_dir, "ledger_entries", gold_root)
+
+
+def fact_fraud_alerts(spark: SparkSession, data_dir: str, *, gold_root: str | None = None) -> DataFrame:
+    """Write one fact per alert, with its rule, card and customer as of the moment it was raised."""
+    return _fact(spark, data_dir, "fraud_alerts", gold_root)
+
+
+def fact_login_sessions(spark: SparkSession, data_dir: str, *, gold_root: str | None = None) -> DataFrame:
+    """Write one fact per login, with its customer as of the start of the session."""
+    return _fact(spark, data_dir, "login_sessions", gold_root)
+
+
+def fact_loan_applications(spark: SparkSession, data_dir: str, *, gold_root: str | None = None) -> DataFrame:
+    """Write one fact per application, with its customer, product and currency as of applying."""
+    return _fact(spark, data_dir, "loan_applications", gold_root)
+
+
+def fact_loan_installments(spark: SparkSession, data_dir: str, *, gold_root: str | None = None) -> DataFrame:
+    """Write one fact per installment, with its customer, product and currency as of the due day."""
+    return _fact(spark, data_dir, "loan_installments", gold_root)
+
+
+def fact_card_settlements(spark: SparkSession, data_dir: str, *, gold_root: str | None = None) -> DataFrame:
+    """Write one fact per settled clearing line, with its card, merchant and currency as of clearing."""
+    return _fact(spark, data_dir, "card_settlements", gold_root)
 
 
 def bridge_account_holder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cofferlake.functions.clock import utc_date
 from cofferlake.functions.expressions import first_label, one_of, quoted
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.rows import stack
+from cofferlake.operators.rows import list_elements, stack
 from cofferlake.silver.layer import Silver
 from cofferlake.silver.movements import PAYMENT, TRANSACTION, Movement
 
@@ -74,9 +74,7 @@ def double_entries(movements: DataFrame) -> DataFrame:
 
 def ledger_entries(postings: DataFrame) -> DataFrame:
     """One row per entry of each posting, numbered from 1."""
-    return postings.selectExpr("* EXCEPT (entries)", "posexplode(entries) AS (position, entry)").selectExpr(
-        "* EXCEPT (position, entry)", "position + 1 AS entry_no", "entry.*"
-    )
+    return list_elements(postings, "entries", "entry_no")
 
 
 def card_products(silver: Silver, attribute: str) -> DataFrame:

@@ -3,6 +3,7 @@
 All pending batches of all entities are handled by one set of Spark jobs, not one by one.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
@@ -26,6 +27,8 @@ from cofferlake.sources.lake import BATCH_KEY, DRIFT_LOG, ROW_COUNTS, Lake, due_
 
 CORE_SOURCE = TRANSACTIONS.source
 
+logger = logging.getLogger(__name__)
+
 
 def row_headers(logs: Mapping[str, DataFrame], *keep: str) -> DataFrame:
     """What the gate needs of every log row: batch, key, stamp and first null required column."""
@@ -138,9 +141,12 @@ def _stage(
 ) -> DataFrame | None:
     """Write bronze, quarantine and vault for the batches; returns their registry rows, if any."""
     source = CONTRACTS[next(iter(logs))].source
-    batches, size = measure(lake.unregistered(source, batches), batches="count(*)", read="sum(rows_read)")
+    batches, size = measure(
+        lake.pending(source, batches), batches="count(*)", read="sum(rows_read)", first_day="string(min(ingest_date))"
+    )
     if not size["batches"]:
         return None
+    logger.info("%s resumes on %s with %d batches", source, size["first_day"], size["batches"])
     readable = batches.where("status = 'registered'").selectExpr(*BATCH_KEY, "ingest_date")
     readable = broadcast_if_small(readable, size["batches"])
 

@@ -1,9 +1,11 @@
 """Incremental reads of a source table by its change stamp."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from cofferlake.functions.clock import minutes_before
-from cofferlake.functions.expressions import exprs, quoted
+from cofferlake.functions.expressions import date_literal, exprs, quoted
 from cofferlake.operators.staging import measure
 from cofferlake.sources.contracts import INSTANT, TEXT, Contract
 from cofferlake.sources.lake import OVERLAP_MINUTES, ControlTable, Lake
@@ -43,3 +45,9 @@ def extract_changes(source: DataFrame, contract: Contract, lake: Lake) -> DataFr
     if read["new_rows"]:
         advance_watermark(lake, contract, changes)
     return changes
+
+
+def as_batch(changes: DataFrame, contract: Contract, day: date, sequence: int = 1) -> DataFrame:
+    """An extracted window as rows of the entity's change log. Batch ids sort by day and sequence."""
+    batch_id = quoted(f"{contract.entity}-{day:%Y%m%d}T000000-{sequence:02d}")
+    return changes.selectExpr(*contract.columns, f"{batch_id} AS batch_id", f"{date_literal(day)} AS ingest_date")

@@ -10,12 +10,13 @@ from cofferlake.marts import alerts, compliance, credit, growth, logins, revenue
 from cofferlake.matching.screening import screen_counterparties
 from cofferlake.operators.rows import constant_rows
 from cofferlake.operators.staging import materialise, scratch_folder
-from cofferlake.privacy.jobs import vault_entries
-from cofferlake.settings import AS_OF
+from cofferlake.privacy.vault import vault_entries
+from cofferlake.settings import AS_OF, token_key
 from cofferlake.silver.layer import Silver
 from cofferlake.sources import storage
+from cofferlake.sources.extracts import Extracts
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def monthly_eur_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def interchange_revenue(spark: SparkSession, data_dir: str, *, findings_path: st
     report = materialise(revenue.interchange_revenue(Silver.over_extracts(spark, data_dir)))
     findings_path = findings_path or scratch_folder(spark, "interchange-findings")
     if blanked := storage.write_table(revenue.blanked_months(report), findings_path):
-        log.info("%d months have unpriced card transactions; see %s", blanked, findings_path)
+        logger.info("%d months have unpriced card transactions; see %s", blanked, findings_path)
     return report
 
 
@@ -102,7 +103,7 @@ def alert_triage_model(
     scored = model.score(labelled.where("is_new"))
     quality, _ = together(spark, lambda: triage.ranking_quality(scored), lambda: model.save(f"{root}/model"))
     storage.write_table(constant_rows(spark, list(quality), [quality.values()]), f"{root}/quality")
-    log.info("alert triage model under %s: %s", root, quality)
+    logger.info("alert triage model under %s: %s", root, quality)
     return scored.selectExpr("transaction_id", "alert_no", "fraud_rule_code", "fraud_probability")
 
 
@@ -123,7 +124,8 @@ def structuring_candidates(spark: SparkSession, data_dir: str, *, as_of: date =
 
 def sanctions_exposure(spark: SparkSession, data_dir: str, *, vault_root: str | None = None) -> DataFrame:
     """Which customers dealt with counterparties matched to the sanctions list, and for how much."""
-    silver, entries = Silver.over_extracts(spark, data_dir), vault_entries(spark, data_dir, vault_root, ["payments"])
+    silver = Silver.over_extracts(spark, data_dir)
+    entries = vault_entries(Extracts(spark, data_dir), token_key(spark), vault_root, ["payments"])
     matches, _ = together(spark, lambda: screen_counterparties(silver, entries), lambda: silver.rate_book)
     return compliance.sanctions_exposure(silver, matches)
 

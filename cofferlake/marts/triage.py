@@ -21,14 +21,13 @@ FEATURES = {
     "score": "double(coalesce(alert_score, 0.5))",
     "is_unscored": "double(alert_score IS NULL)",
     "log_amount": "log1p(double(abs(transaction_amount)))",
-    "currency": "transaction_currency_code",
     "channel": "coalesce(channel_code, '')",
     "presentment": "coalesce(string(is_card_present), '')",
     "is_night": f"double({_HOUR} < 6)",
 }
 
 # Hashing needs no vocabulary, so codes that appear after training need no special care.
-_HASHED_FEATURES = 512
+_HASHED_FEATURES = 256
 
 # The ridge penalty weighs as much as this many alerts, so it fades as the history grows.
 _PRIOR_ALERTS = 10

@@ -6,7 +6,8 @@ from cofferlake.matching import duplicates
 from cofferlake.matching.screening import MATCH_THRESHOLD, screen_counterparties
 from cofferlake.operators.history import current_rows
 from cofferlake.operators.staging import scratch_folder
-from cofferlake.privacy.jobs import vault_entries
+from cofferlake.privacy.vault import vault_entries
+from cofferlake.settings import token_key
 from cofferlake.silver.layer import Silver
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import CUSTOMERS
@@ -26,7 +27,7 @@ def screen_sanctions(
     vault_root: str | None = None,
 ) -> DataFrame:
     """Screen payment counterparties against one list version, storing only tokens and scores."""
-    entries = vault_entries(spark, data_dir, vault_root, ["payments"])
+    entries = vault_entries(Extracts(spark, data_dir), token_key(spark), vault_root, ["payments"])
     matches = screen_counterparties(Silver.over_extracts(spark, data_dir), entries, list_version, threshold)
     return storage.stored(matches, scratch_folder(spark, "sanctions-matches"))
 

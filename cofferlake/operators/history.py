@@ -81,3 +81,29 @@ def versions(log: DataFrame, key: Sequence[str], measures: Sequence[str] = ()) -
     if measures:
         observed = without_measure_changes(observed, key, measures)
     return timeline(observed, key).where("NOT is_deleted")
+
+
+def element_versions(history: DataFrame, key: Sequence[str], column: str, position: str) -> DataFrame:
+    """The history of each element of a list column, which is identified by its ``position`` from 1.
+
+    Consecutive versions of the parent in which an element stayed the same become one version of it.
+    """
+    element_key = [*key, position]
+    elements = history.selectExpr(*key, *VALIDITY, f"posexplode({column}) AS (_index, _element)").selectExpr(
+        "* EXCEPT (_index)", f"_index + 1 AS {position}"
+    )
+    opening, closing = "struct(valid_from AS at, _element)", "struct(valid_to AS at, _element)"
+    run_ends = (
+        with_neighbours(elements, element_key, ["valid_from"], before={"_before": closing}, after={"_after": opening})
+        .selectExpr("*", f"NOT _before <=> {opening} AS _starts", f"NOT _after <=> {closing} AS _ends")
+        .drop("_before", "_after")
+        .where("_starts OR _ends")
+    )
+    end = "IF(_ends, valid_to, _run_end)"
+    return (
+        with_neighbours(run_ends, element_key, ["valid_from"], after={"_run_end": "valid_to"})
+        .where("_starts")
+        .selectExpr(
+            *element_key, "valid_from", f"{end} AS valid_to", f"{end} = {END_OF_TIME} AS is_current", "_element.*"
+        )
+    )

@@ -32,6 +32,12 @@ def first_per(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
+def list_elements(rows: DataFrame, column: str, position: str) -> DataFrame:
+    """One row per element of a list of structs: the other columns, its ``position`` from 1, and its fields."""
+    exploded = rows.selectExpr(f"* EXCEPT ({column})", f"posexplode({column}) AS (_index, _element)")
+    return exploded.selectExpr("* EXCEPT (_index, _element)", f"_index + 1 AS {position}", "_element.*")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, spreading large counts over tasks."""
     size = _REPEATS_PER_CHUNK

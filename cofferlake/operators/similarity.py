@@ -42,12 +42,17 @@ def profiles(rows: DataFrame, text: str, keep: Sequence[str], block: Sequence[st
 
 
 def _rarest_first(profiled: DataFrame, form_key: Sequence[str]) -> DataFrame:
-    """One row per form, its trigrams in one global order of rising frequency."""
+    """One row per form, its trigrams in one global order of rising frequency.
+
+    The logarithm of the frequency goes into the top bits of the hash, so plain numbers sort right.
+    """
     grams = profiled.selectExpr(*form_key, "block_id", "explode(grams) AS gram")
+    rank = "shiftleft(bigint(4 * log2(count)), 55) | shiftrightunsigned(gram, 9)"
+    ranks = grams.groupBy("gram").count().selectExpr("gram", f"{rank} AS rank")
     return materialise(
-        lookup(grams, grams.groupBy("gram").count(), "gram", "inner")
+        lookup(grams, ranks, "gram", "inner")
         .groupBy(*form_key, "block_id")
-        .agg(*exprs("sort_array(collect_set(struct(count, gram))).gram AS grams"))
+        .agg(*exprs("sort_array(collect_set(rank)) AS grams"))
         .selectExpr("*", "size(grams) AS size")
     )
 

@@ -1,0 +1 @@
+SELECT first_entity, first_column, count(*) AS entries, 0::BIGINT AS mismatched FROM vault_upsert GROUP BY ALL

@@ -1,5 +1,6 @@
 """The token vault: the only table with cleartext identifiers, under a root of its own."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 
@@ -10,8 +11,10 @@ from cofferlake.functions.tokens import TokenKey, token
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import first_per, stack
 from cofferlake.operators.staging import scratch_folder
+from cofferlake.privacy.tokenise import LOGS_WITH_IDENTIFIERS, identifier_values
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import DATE, FLAG, ID, INSTANT, TEXT
+from cofferlake.sources.extracts import Extracts
 
 ENTRY_COLUMNS = {
     "token": TEXT,
@@ -24,6 +27,11 @@ ENTRY_COLUMNS = {
 ERASURE_COLUMNS = {"customer_id": ID, "token": TEXT, "is_shared": FLAG, "erased_at": INSTANT}
 
 
+def cleartext_sightings(extracts: Extracts, entities: Sequence[str] = LOGS_WITH_IDENTIFIERS) -> DataFrame:
+    """Every identifier in the entities' extracts, in the form that ``Vault.add`` takes."""
+    return identifier_values({entity: extracts.table(entity) for entity in entities}, "batch_id", "ingest_date")
+
+
 def first_sightings(sightings: DataFrame, key: TokenKey) -> DataFrame:
     """Vault entries for cleartext ``identifier_values`` that carry their batch and ingest date."""
     first = first_per(sightings, ["value"], "ingest_date, entity, batch_id, column_name")
@@ -37,9 +45,14 @@ def first_sightings(sightings: DataFrame, key: TokenKey) -> DataFrame:
     )
 
 
-def mismatched_entries(entries: DataFrame, key: TokenKey) -> DataFrame:
-    """Tokens that their own value doesn't give, as after a load under another key."""
-    return key.attach(entries).where(f"NOT (token <=> {token('raw_value')})").select("token")
+def entry_counts(entries: DataFrame, key: TokenKey) -> DataFrame:
+    """Entries per first entity and column; ``mismatched`` ones were damaged or stored under another key."""
+    return (
+        key.attach(entries)
+        .selectExpr("first_entity", "first_column", f"token <=> {token('raw_value')} AS is_sound")
+        .groupBy("first_entity", "first_column")
+        .agg(*exprs("count(*) AS entries", "count_if(NOT is_sound) AS mismatched"))
+    )
 
 
 @dataclass(frozen=True)
@@ -100,3 +113,12 @@ class Vault:
         for emptied in (row.shard for row in shards if not row.kept):
             nothing = storage.empty_table(self.spark, ENTRY_COLUMNS)
             nothing.write.mode("overwrite").parquet(f"{self.root}/entries/shard={emptied}")
+
+
+def vault_entries(
+    extracts: Extracts, key: TokenKey, root: str | None, entities: Sequence[str] = LOGS_WITH_IDENTIFIERS
+) -> DataFrame:
+    """The entries of the vault at ``root``, or else those that the entities' extracts would fill one with."""
+    if root:
+        return Vault(extracts.spark, root).entries()
+    return first_sightings(cleartext_sightings(extracts, entities), key)

@@ -17,13 +17,14 @@ from cofferlake.operators.history import current_rows
 from cofferlake.operators.rows import constant_rows, stack
 from cofferlake.operators.rules import require_none
 from cofferlake.operators.staging import materialise, scratch_folder
-from cofferlake.quality import audits, freshness, loads, profiles, silver_checks, table_checks
+from cofferlake.quality import audits, freshness, lake_checks, loads, profiles, silver_checks, table_checks
 from cofferlake.settings import AS_OF
 from cofferlake.silver.layer import Silver
 from cofferlake.silver.movements import MOVEMENTS
 from cofferlake.sources import storage
-from cofferlake.sources.contracts import CORE, REF_CODES
+from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES
 from cofferlake.sources.extracts import Extracts
+from cofferlake.sources.lake import Lake
 
 # Each relation: the fact's entity and instant, and the dimension that it must find a version of.
 FACT_RELATIONS = {
@@ -93,6 +94,11 @@ def check_grain_and_nulls(
     )
 
 
+def inspect_lake(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
+    """An entity's bronze files against the registry: orphan, missing and miscounted batches, and cleartext."""
+    return lake_checks.lake_problems(Lake(spark, lake_root), CONTRACTS[entity])
+
+
 def check_rereads_agree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source states that were read more than once with different content."""
     return loads.disagreeing_re_reads(Extracts(spark, data_dir).core_logs())
@@ -118,6 +124,14 @@ def check_facts_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_fx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency, whether the rate calendar follows the conversion rule and how many movements lack a rate."""
+    silver = Silver.over_extracts(spark, data_dir)
+    calendar = silver.fx_calendar()
+    movements = stack(silver.in_euro(kind).withColumnRenamed(kind.currency, "currency_code") for kind in MOVEMENTS)
+    return silver_checks.rate_coverage(calendar, silver.rate_book, movements)
+
+
 def check_interval_tiling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residential addresses that follow one another with a gap, an overlap or a needless split."""
     return silver_checks.address_problems(Silver.over_extracts(spark, data_dir).current("customers"))
@@ -127,8 +141,8 @@ def check_settlement_records(spark: SparkSession, data_dir: str, *, lag_days: in
     """Each winning clearing file against its own trailers and the agreed settlement lag."""
     silver = Silver.over_extracts(spark, data_dir)
     lines = materialise(silver.card_settlements())
-    landed = (silver.bronze.table("settlements"), silver.bronze.table("settlement_totals"))
-    require_none(silver_checks.revision_differences(lines, *landed), "silver doesn't hold exactly the winning revisions")
+    misheld = silver_checks.revision_differences(lines, *silver.landed_clearing())
+    require_none(misheld, "silver doesn't hold exactly the winning revisions")
     return silver_checks.trailer_differences(lines, silver.settlement_totals(), lag_days)
 
 

@@ -1,17 +1,18 @@
 """Checks on histories, intervals, conversions and clearing files as they are stored in silver."""
 
 from collections.abc import Sequence
+from datetime import time
 
 from pyspark.sql import DataFrame
 
 from cofferlake.clearing.deliveries import DECLARATION
-from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, LAST_DATE
+from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, LAST_DATE, instant
 from cofferlake.functions.expressions import exprs, first_label, listed
-from cofferlake.functions.money import TOTAL, total
+from cofferlake.functions.money import MONEY, TOTAL, total
 from cofferlake.operators.history import VALIDITY, observations
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.ordered import running, with_neighbours
-from cofferlake.operators.rows import stack
+from cofferlake.operators.rows import list_elements, stack
 from cofferlake.silver.feeds import PERIOD
 from cofferlake.silver.fx import RateBook
 from cofferlake.silver.movements import Movement
@@ -82,14 +83,10 @@ def tiling_problems(
 
 def address_problems(customers: DataFrame) -> DataFrame:
     """Residential addresses that don't follow one another day by day; their end dates are inclusive."""
-    homes = (
-        customers.selectExpr("customer_id", "posexplode(addresses) AS (position, address)")
-        .selectExpr("customer_id", "position + 1 AS address_no", "address.*")
-        .where("address_type_code = 'residential' AND valid_from_date IS NOT NULL")
-    )
-    return tiling_problems(
-        homes, ["customer_id"], ["valid_from_date", "address_no"], "valid_to_date + 1", ["address_line_1", "postal_code"]
-    ).drop("valid_from_date")
+    addresses = list_elements(customers.select("customer_id", "addresses"), "addresses", "address_no")
+    homes = addresses.where("address_type_code = 'residential' AND valid_from_date IS NOT NULL")
+    order, place = ["valid_from_date", "address_no"], ["address_line_1", "postal_code"]
+    return tiling_problems(homes, ["customer_id"], order, "valid_to_date + 1", place).drop("valid_from_date")
 
 
 def band_problems(bands: DataFrame) -> DataFrame:
@@ -113,6 +110,41 @@ def calendar_gaps(calendar: DataFrame) -> DataFrame:
     )
 
 
+def rate_coverage(calendar: DataFrame, book: RateBook, facts: DataFrame) -> DataFrame:
+    """Per foreign currency, how well its rates cover the calendar and the converted ``facts``.
+
+    ``disagreeing_days`` are calendar rows that differ from converting an amount at that day's end.
+    """
+    claimed = "struct(fx_rate, fx_rate_date, fx_is_carried, fx_is_provisional)"
+    day_ends = calendar.selectExpr(
+        "currency_code",
+        "calendar_date",
+        f"{claimed} AS claimed",
+        f"{instant('calendar_date', time(23, 59, 59))} AS day_end",
+        f"CAST(1 AS {MONEY}) AS amount",
+    )
+    days = book.convert(day_ends, "amount", "currency_code", "day_end").selectExpr(
+        "currency_code", "calendar_date", "claimed.fx_rate_date", f"claimed != {claimed} AS disagrees"
+    )
+    return (
+        stack([days, facts.selectExpr("currency_code", "fx_is_missing", "fx_is_provisional")])
+        .where("currency_code != 'EUR'")
+        .groupBy("currency_code")
+        .agg(
+            *exprs(
+                "min(fx_rate_date) AS first_rate_date",
+                "max(fx_rate_date) AS last_rate_date",
+                "count(calendar_date) AS calendar_days",
+                "max(datediff(calendar_date, fx_rate_date)) AS longest_carry_days",
+                "count_if(disagrees) AS disagreeing_days",
+                "count(fx_is_missing) AS movements",
+                "count_if(fx_is_missing) AS unconverted",
+                "count_if(fx_is_provisional) AS provisional",
+            )
+        )
+    )
+
+
 def list_version_differences(names: DataFrame, entities: DataFrame) -> DataFrame:
     """Sanctions list versions whose names, or entities with a name, aren't as many as in bronze."""
     distinct = "size(array_distinct(array_compact(flatten(array_compact(array(names, aliases))))))"

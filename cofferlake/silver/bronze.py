@@ -6,14 +6,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.clearing import deliveries, records
-from cofferlake.concurrency import for_each, shared_property
+from cofferlake.concurrency import for_each, once, shared_property
+from cofferlake.functions.expressions import quoted
 from cofferlake.functions.tokens import TokenKey
 from cofferlake.ingest import fx, macro, sanctions
 from cofferlake.operators.rows import stack
 from cofferlake.operators.staging import materialise
 from cofferlake.privacy.tokenise import tokenise
 from cofferlake.sources import contracts
-from cofferlake.sources.contracts import CONTRACTS, SETTLEMENT_TOTALS, SETTLEMENTS
+from cofferlake.sources.contracts import CONTRACTS, Contract
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
 
@@ -64,17 +65,10 @@ class ExtractBronze:
         return self.extracts.spark
 
     def table(self, entity: str) -> DataFrame:
-        match entity:
-            case contracts.MACRO_SERIES.entity:
-                return macro.landed_observations(self.extracts.payloads)
-            case contracts.SANCTIONS_ENTITIES.entity:
-                return self._listed_entities
-            case contracts.SETTLEMENTS.entity:
-                details = records.cleartext_details(self.extracts.clearing_lines, self._landed_deliveries)
-                return records.landed(records.tokenised_details(details, self.key), SETTLEMENTS)
-            case contracts.SETTLEMENT_TOTALS.entity:
-                return records.landed(self.trailers(), SETTLEMENT_TOTALS)
-        return tokenise(self.extracts.table(entity), CONTRACTS[entity].identifiers, self.key)
+        contract = CONTRACTS[entity]
+        if contract not in contracts.FEEDS:
+            return once(self, entity, lambda: tokenise(self.extracts.table(entity), contract.identifiers, self.key))
+        return once(self, entity, lambda: materialise(self._landed(contract).selectExpr("batch_id", *contract.columns)))
 
     def rates(self) -> DataFrame:
         return fx.landed_rates(self.extracts.payloads)
@@ -83,10 +77,21 @@ class ExtractBronze:
         """The trailers of the deliveries that land, including those that the gate refuses."""
         return records.trailers(self.extracts.clearing_lines, self._landed_deliveries, self.key)
 
+    def _landed(self, feed: Contract) -> DataFrame:
+        """A feed is costly to parse, so ``table`` does it once for all readers."""
+        payloads = self.extracts.payloads
+        match feed:
+            case contracts.MACRO_SERIES:
+                return macro.landed_observations(payloads)
+            case contracts.SANCTIONS_ENTITIES:
+                return sanctions.landed_entities(payloads)
+            case contracts.SETTLEMENTS:
+                details = records.cleartext_details(self.extracts.clearing_lines, self._landed_deliveries)
+                return records.landed(records.tokenised_details(details, self.key), feed)
+            case contracts.SETTLEMENT_TOTALS:
+                return records.landed(self.trailers(), feed)
+        return fx.landed_rates(payloads.where(f"kind = {quoted(feed.source)}"))
+
     @shared_property
     def _landed_deliveries(self) -> DataFrame:
         return deliveries.judge(self.extracts.clearing_lines).where("outcome = 'landed'")
-
-    @shared_property
-    def _listed_entities(self) -> DataFrame:
-        return materialise(sanctions.landed_entities(self.extracts.payloads))

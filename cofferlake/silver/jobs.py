@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cofferlake.clearing.records import with_repeats_refused
 from cofferlake.functions.clock import period_number
 from cofferlake.ingest.feeds import QUARANTINE_FOLDERS, refused_records
-from cofferlake.operators.history import VALIDITY
+from cofferlake.operators.history import VALIDITY, element_versions, versions
 from cofferlake.operators.rules import asserting, require_none
 from cofferlake.operators.staging import materialise, scratch_folder
+from cofferlake.privacy.generalise import postal_district
 from cofferlake.quality import silver_checks
 from cofferlake.settings import token_key
 from cofferlake.silver.bronze import ExtractBronze
@@ -18,7 +19,7 @@ from cofferlake.silver.fx import CONVERSION_COLUMNS, provenance_holds, restateme
 from cofferlake.silver.history_table import HistoryTable
 from cofferlake.silver.layer import Silver
 from cofferlake.silver.movements import PAYMENT, TRANSACTION, Movement
-from cofferlake.sources.contracts import CARDS, SETTLEMENT_TOTALS, TRANSACTIONS
+from cofferlake.sources.contracts import CARDS, LOAN_APPLICATIONS, SETTLEMENT_TOTALS, TRANSACTIONS
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.keyed_table import KeyedTable
 from cofferlake.sources.lake import Lake
@@ -53,6 +54,43 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def account_holder_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who held which account when, in which role and with what weight."""
+    holders = Silver.over_extracts(spark, data_dir).history("account_holders")
+    return holders.selectExpr(
+        "account_holder_id", *VALIDITY, "account_id", "customer_id", "holder_role_code", "ownership_weight"
+    )
+
+
+def loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each application and its loan; a payment on an installment alone opens none."""
+    applications = Silver.over_extracts(spark, data_dir).history("loan_applications")
+    return applications.selectExpr(
+        "loan_application_id",
+        *VALIDITY,
+        "loan_application_status_code",
+        "loan_id",
+        "loan_status_code",
+        "principal_amount",
+        "nominal_annual_rate",
+        "written_off_date",
+    )
+
+
+def installment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each installment: when the bank knew what about its payment."""
+    log = Silver.over_extracts(spark, data_dir).bronze.table(LOAN_APPLICATIONS.entity)
+    key = LOAN_APPLICATIONS.key
+    return element_versions(versions(log, key), key, "installments", "installment_no")
+
+
+def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each address: when a move was recorded, beside when it took effect."""
+    customers = Silver.over_extracts(spark, data_dir).history("customers")
+    addresses = element_versions(customers, ["customer_id"], "addresses", "address_no")
+    return addresses.selectExpr("* EXCEPT (city, postal_code)", f"{postal_district('postal_code')} AS postal_district")
+
+
 def reference_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of every code list, with the periodic full re-reads collapsed."""
     return Silver.over_extracts(spark, data_dir).code_history().selectExpr(

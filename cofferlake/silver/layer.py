@@ -1,8 +1,11 @@
 """The silver layer as one object, which gold, the marts and the audits all read from."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.concurrency import shared_property, together
+from cofferlake.concurrency import for_each, shared_property, together
 from cofferlake.functions.clock import utc_date
 from cofferlake.functions.expressions import exprs, quoted
 from cofferlake.functions.names import normalised_name
@@ -35,7 +38,17 @@ CODE_LISTS = {
 }
 
 # Columns that change too often to be versioned.
-MEASURES = {"accounts": ("current_balance_amount",)}
+MEASURES = {"accounts": ("current_balance_amount",), "loan_applications": ("installments",)}
+
+
+def reused(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a function of silver whose result several reports read; see ``Silver.intermediate``."""
+
+    @wraps(build)
+    def get(silver: "Silver", *arguments: object) -> DataFrame:
+        return silver.intermediate(build, *arguments)
+
+    return get
 
 
 class Silver:
@@ -49,6 +62,10 @@ class Silver:
     def over_extracts(spark: SparkSession, data_dir: str) -> "Silver":
         return Silver(ExtractBronze(Extracts(spark, data_dir), token_key(spark)))
 
+    def intermediate(self, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """A single report just plans it. A published build, which serves many, computes it once."""
+        return build(self, *arguments)
+
     def current(self, entity: str) -> DataFrame:
         """One row per live key of a core entity."""
         return history.current_rows(self.bronze.table(entity), CORE[entity].key)
@@ -68,6 +85,9 @@ class Silver:
     def code_history(self, code_list: str | None = None) -> DataFrame:
         """The versions of one code list or all. Codes are deactivated, but never deleted."""
         log = self._code_log(code_list).selectExpr("*", "false AS is_deleted")
+        if code_list in CODE_LISTS.values():
+            # These lists are edited by hand, so no code is hot and one shuffle serves every window.
+            log = log.repartition(*REF_CODES.key)
         return history.versions(log, REF_CODES.key).drop("is_deleted")
 
     def codes(self, code_list: str) -> DataFrame:
@@ -118,13 +138,19 @@ class Silver:
         book, (last_fact_date,) = together(self.spark, lambda: self.rate_book, last_fact.first)
         return book.calendar(last_fact_date)
 
+    def landed_clearing(self) -> list[DataFrame]:
+        """The details and the trailers of every revision."""
+        return for_each(self.spark, self.bronze.table, ["settlements", "settlement_totals"])
+
     def card_settlements(self) -> DataFrame:
-        lines = settlements.of_winners(self.bronze.table("settlements"), self._winning_revisions())
+        details, trailers = self.landed_clearing()
+        lines = settlements.of_winners(details, settlements.winning_revisions(details, trailers))
         return settlements.resolve_lines(lines, self.states("cards"), self.current("transactions"))
 
     def settlement_totals(self) -> DataFrame:
-        trailers = settlements.of_winners(self.bronze.table("settlement_totals"), self._winning_revisions())
-        return settlements.control_totals(trailers)
+        details, trailers = self.landed_clearing()
+        winners = settlements.winning_revisions(details, trailers)
+        return settlements.control_totals(settlements.of_winners(trailers, winners))
 
     def sanctions_names(self) -> DataFrame:
         return feeds.listed_names(self.bronze.table("sanctions_entities"))
@@ -135,6 +161,3 @@ class Silver:
     def _code_log(self, code_list: str | None) -> DataFrame:
         log = self.bronze.table(REF_CODES.entity)
         return log.where(f"ref_table = {quoted(code_list)}") if code_list else log
-
-    def _winning_revisions(self) -> DataFrame:
-        return settlements.winning_revisions(self.bronze.table("settlements"), self.bronze.table("settlement_totals"))

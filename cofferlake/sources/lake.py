@@ -156,9 +156,13 @@ class Lake:
     def registered(self, source: str) -> DataFrame:
         return self.control(REGISTRY, source).where("status = 'registered'")
 
-    def unregistered(self, source: str, rows: DataFrame) -> DataFrame:
-        """The rows whose ``entity`` and ``batch_id`` may still be written."""
-        return rows.join(self.registered(source), list(BATCH_KEY), "left_anti")
+    def pending(self, source: str, batches: DataFrame) -> DataFrame:
+        """The batches that are still to be written: new ones, and failed ones that would now succeed."""
+        recorded = self.control(REGISTRY, source).selectExpr(
+            "entity AS _entity", "batch_id AS _batch", "status AS _status"
+        )
+        is_settled = "_status = 'registered' OR (_status = 'failed' AND failure_reason IS NOT NULL)"
+        return batches.join(recorded, F.expr(f"entity = _entity AND batch_id = _batch AND ({is_settled})"), "left_anti")
 
     def register(self, source: str, batches: DataFrame) -> None:
         """Commit batches, each with its extraction window and the entity's watermark after it."""
