@@ -13,26 +13,25 @@ from pathlib import Path
 LIBRARY_FOLDER = Path(__file__).parent
 
 
-def statements(token_key: str, *folders: Path) -> dict[str, str]:
-    """Every statement under the library and the given folders by name, complete and ready to run."""
+def definitions(token_key: str, *folders: Path) -> dict[str, str]:
+    """The text of every SQL file under the library and the given folders, by name."""
     key_literal = "'" + token_key.replace("'", "''") + "'"
-    texts = {
+    return {
         path.stem: path.read_text(encoding="utf-8").replace(":token_key", key_literal)
         for folder in (LIBRARY_FOLDER, *folders)
         for path in sorted(folder.rglob("*.sql"))
     }
-    return {name: _with_dependencies(name, texts) for name in texts}
 
 
-def _with_dependencies(name: str, texts: Mapping[str, str]) -> str:
-    ordered: list[str] = []
+def complete(sql: str, defined: Mapping[str, str]) -> str:
+    """A statement with the definitions that it reads from, directly or not, put in front of it."""
+    needed: dict[str, str] = {}
 
-    def visit(current: str) -> None:
-        for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", texts[current]):
-            if table in texts and table not in ordered:
-                visit(table)
-        ordered.append(current)
+    def visit(text: str) -> None:
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+            if name in defined and name not in needed:
+                visit(defined[name])
+                needed[name] = f"{name} AS MATERIALIZED (\n{defined[name]})"
 
-    visit(name)
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in ordered)
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    visit(sql)
+    return "WITH " + ",\n".join(needed.values()) + "\n" + sql if needed else sql

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cofferlake.functions.clock import minutes_before
 from cofferlake.functions.expressions import date_literal, quoted
 from cofferlake.operators.rows import first_per, stack
-from cofferlake.operators.staging import scratch_folder
+from cofferlake.operators.staging import measure, scratch_folder
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import BATCH_COLUMNS, DATE, FLAG, ID, INSTANT, TEXT, Contract
 
@@ -143,11 +143,14 @@ class Lake:
 
     def record(self, table: ControlTable, source: str, rows: DataFrame) -> None:
         """Append the rows whose key is new. They go into one file, so they appear all at once."""
-        known = self.control(table, source).selectExpr(*(f"{name} AS known_{name}" for name in table.key))
-        same_key = " AND ".join(f"{name} <=> known_{name}" for name in table.key)
-        new = storage.conform(rows, table.columns).join(known, F.expr(same_key), "left_anti")
-        stamped = new.selectExpr("*", "current_timestamp() AS recorded_at")
-        stamped.repartition(1).write.mode("append").parquet(self._control_path(table, source))
+        path, new = self._control_path(table, source), storage.conform(rows, table.columns)
+        if storage.exists(self.spark, path):
+            known = self.control(table, source).selectExpr(*(f"{name} AS known_{name}" for name in table.key))
+            same_key = " AND ".join(f"{name} <=> known_{name}" for name in table.key)
+            new, size = measure(new.join(known, F.expr(same_key), "left_anti"), row_count="count(*)")
+            if not size["row_count"]:
+                return
+        new.selectExpr("*", "current_timestamp() AS recorded_at").repartition(1).write.mode("append").parquet(path)
 
     def registry(self, source: str) -> DataFrame:
         """One row per batch; a batch that failed and later landed counts as registered."""
