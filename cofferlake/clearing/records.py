@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cofferlake.clearing.deliveries import HEADER_FIELDS, LAYOUTS
 from cofferlake.errors import PrivacyError
-from cofferlake.functions.expressions import quoted, text_array
+from cofferlake.functions.expressions import evaluated_once, quoted, text_array
 from cofferlake.functions.parsing import (
     csv_fields,
     csv_quoted,
@@ -32,7 +32,7 @@ def _records(lines: DataFrame, deliveries: DataFrame, record_type: str, *layout:
         "delivery_id", "line_no", "file_name AS source_file", "line_text"
     )
     joined = lookup(of_type, deliveries.selectExpr(*_CARRIED, *layout), "delivery_id", "inner")
-    return joined.selectExpr("* EXCEPT (line_text)", f"{csv_fields('line_text')} AS fields")
+    return joined.selectExpr("* EXCEPT (line_text)", f"{evaluated_once(csv_fields('line_text'))} AS fields")
 
 
 def _payload(is_secret: str) -> str:

@@ -55,3 +55,12 @@ def all_labels(conditions: Mapping[str, str]) -> str:
 
 def any_null(columns: Iterable[str]) -> str:
     return "(" + (" OR ".join(f"{column} IS NULL" for column in columns) or "false") + ")"
+
+
+def evaluated_once(value: str) -> str:
+    """The value as a one-row generator, for a column that is costly and that later filters refer to.
+
+    Spark pushes a filter below a projection by pasting the column's expression into every place
+    that mentions it. It can't do that with a generator's output.
+    """
+    return f"explode(array({value}))"

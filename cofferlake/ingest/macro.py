@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from cofferlake.functions.expressions import evaluated_once
 from cofferlake.functions.json_values import parse_json
 from cofferlake.functions.parsing import strict_date, strict_decimal
 from cofferlake.ingest.feeds import land_responses
@@ -30,7 +31,7 @@ def observation_records(payloads: DataFrame) -> DataFrame:
     typed = (
         payloads.where("kind = 'macro'")
         .selectExpr("payload_id", "batch_id", "request_key", f"posexplode({elements}) AS (entry_no, raw_payload)")
-        .selectExpr("*", f"{parse_json('raw_payload', _OBSERVATION)} AS sent")
+        .selectExpr("*", f"{evaluated_once(parse_json('raw_payload', _OBSERVATION))} AS sent")
         .selectExpr(
             "*",
             "request_key AS series_id",

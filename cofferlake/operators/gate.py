@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofferlake.functions.expressions import any_null, exprs, listed, quoted
+from cofferlake.functions.expressions import any_null, evaluated_once, exprs, listed, quoted
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import first_per
 
@@ -38,7 +38,8 @@ def refuse_nulls(columns: Sequence[str], reason: str = NULL_VALUE) -> list[str]:
 
 def apply_rules(records: DataFrame, *rules: str) -> DataFrame:
     """Add ``refusal``: the first rule that a record breaks, null for a valid record."""
-    return records.selectExpr("*", f"coalesce({listed(rules)}) AS refusal")
+    first_broken = f"coalesce({listed(rules)})"
+    return records.selectExpr("*", f"{evaluated_once(first_broken)} AS refusal")
 
 
 def first_valid(records: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,7 +4,9 @@ Similarity is the Jaccard index of two texts' sets of three-character substrings
 two leading spaces and one trailing. Equal texts are first collapsed into one *form*. With every
 form's trigrams ordered from rare to common, two similar forms must share two trigrams near the
 front of both lists, so only forms with such a pair in common are compared (prefix and position
-filters: Xiao et al., WWW 2008; longer prefixes: Wang, Li and Feng, SIGMOD 2012).
+filters: Xiao et al., WWW 2008; longer prefixes: Wang, Li and Feng, SIGMOD 2012). They meet as
+narrow rows with a bitmap (Sandes, Teodoro and Melo, 2017), and only the few candidates that pass it
+fetch their trigrams.
 """
 
 from collections.abc import Sequence
@@ -19,6 +21,9 @@ from cofferlake.operators.staging import materialise
 # Pairs of trigrams grow with the square of a form's size, so longer forms meet on single ones.
 _LONG_FORM = 40
 
+# Each trigram flips one of 128 bits, so two forms differ in at least as many trigrams as bits.
+_BITMAP = ("low_bits", "high_bits")
+
 # Keeps the floating-point filters on the generous side; the final comparison has no slack.
 _SLACK = "1e-9"
 
@@ -49,11 +54,15 @@ def _rarest_first(profiled: DataFrame, form_key: Sequence[str]) -> DataFrame:
     grams = profiled.selectExpr(*form_key, "block_id", "explode(grams) AS gram")
     rank = "shiftleft(bigint(4 * log2(count)), 55) | shiftrightunsigned(gram, 9)"
     ranks = grams.groupBy("gram").count().selectExpr("gram", f"{rank} AS rank")
+    parities = (
+        f"aggregate(grams, 0L, (bits, g) -> bits ^ IF(getbit(g, 6) = {half}, shiftleft(1L, int(g & 63)), 0)) AS {name}"
+        for half, name in enumerate(_BITMAP)
+    )
     return materialise(
         lookup(grams, ranks, "gram", "inner")
         .groupBy(*form_key, "block_id")
         .agg(*exprs("sort_array(collect_set(rank)) AS grams"))
-        .selectExpr("*", "size(grams) AS size")
+        .selectExpr("*", "size(grams) AS size", *parities)
     )
 
 
@@ -73,23 +82,32 @@ def _signatures(forms: DataFrame, threshold: float, least_share: float, alias: s
         .selectExpr(
             "xxhash64(block_id, grams[i], grams[j]) AS signature",
             f"size - j + IF(i < j, 1, 0) AS {alias}reach",
-            *(f"{name} AS {alias}{name}" for name in ("form_id", "block_id", "grams", "size")),
+            *(f"{name} AS {alias}{name}" for name in ("form_id", "size", *_BITMAP)),
         )
     )
 
 
-def _verified(left: DataFrame, right: DataFrame, threshold: float, admissible: str) -> DataFrame:
+def _candidates(left: DataFrame, right: DataFrame, threshold: float, admissible: str = "true") -> DataFrame:
+    """The pairs of forms that share a signature and can still overlap enough."""
     needed = f"(size + other_size) * {threshold / (1 + threshold)}D - {_SLACK}"
-    shared = "size(array_intersect(grams, other_grams))"
+    differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAP)
     return (
         tiled_join(left, right, "signature", "other_form_id")
-        .where(
-            f"least(reach, other_reach) >= {needed} AND ({admissible}) "
-            f"AND block_id = other_block_id AND {shared} >= {needed}"
-        )
+        .where(f"least(reach, other_reach, (size + other_size - ({differing})) / 2) >= {needed} AND ({admissible})")
+        .select("form_id", "other_form_id")
+        .distinct()
+    )
+
+
+def _verified(candidates: DataFrame, forms: DataFrame, other_forms: DataFrame, threshold: float) -> DataFrame:
+    columns = ("form_id", "block_id", "grams", "size")
+    others = other_forms.selectExpr(*(f"{name} AS other_{name}" for name in columns))
+    shared = "size(array_intersect(grams, other_grams))"
+    return (
+        lookup(lookup(candidates, forms.selectExpr(*columns), "form_id", "inner"), others, "other_form_id", "inner")
+        .where("block_id = other_block_id")
         .selectExpr("form_id", "other_form_id", f"{shared} / (size + other_size - {shared}) AS similarity")
         .where(f"similarity >= {threshold}D")
-        .distinct()
     )
 
 
@@ -105,7 +123,7 @@ def similar_forms(profiled: DataFrame, threshold: float) -> DataFrame:
     larger = _signatures(forms, threshold, threshold, "")
     smaller = _signatures(forms, threshold, 2 * threshold / (1 + threshold), "other_")
     in_order = "other_size < size OR (other_size = size AND other_form_id < form_id)"
-    return _verified(larger, smaller, threshold, in_order)
+    return _verified(_candidates(larger, smaller, threshold, in_order), forms, forms, threshold)
 
 
 def matching_forms(profiled: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
@@ -113,9 +131,9 @@ def matching_forms(profiled: DataFrame, others: DataFrame, threshold: float) ->
     _check_threshold(threshold)
     both = stack([profiled.selectExpr("*", "true AS is_left"), others.selectExpr("*", "false AS is_left")])
     forms = _rarest_first(both, ["is_left", "form_id"])
-    left = _signatures(forms.where("is_left"), threshold, threshold, "")
-    right = _signatures(forms.where("NOT is_left"), threshold, threshold, "other_")
-    return _verified(left, right, threshold, "true")
+    left, right = forms.where("is_left"), forms.where("NOT is_left")
+    signatures = _signatures(left, threshold, threshold, ""), _signatures(right, threshold, threshold, "other_")
+    return _verified(_candidates(*signatures, threshold), left, right, threshold)
 
 
 def similar_rows(profiled: DataFrame, row_id: str, threshold: float) -> DataFrame:

@@ -6,7 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.functions.expressions import exprs, one_of
+from cofferlake.functions.expressions import evaluated_once, exprs, one_of
 from cofferlake.functions.tokens import TokenKey, token
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import first_per, stack
@@ -36,7 +36,7 @@ def first_sightings(sightings: DataFrame, key: TokenKey) -> DataFrame:
     """Vault entries for cleartext ``identifier_values`` that carry their batch and ingest date."""
     first = first_per(sightings, ["value"], "ingest_date, entity, batch_id, column_name")
     return key.attach(first).selectExpr(
-        f"{token('value')} AS token",
+        f"{evaluated_once(token('value'))} AS token",
         "value AS raw_value",
         "ingest_date AS first_ingest_date",
         "entity AS first_entity",

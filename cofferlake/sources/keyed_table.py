@@ -1,5 +1,6 @@
 """Upserts into plain Parquet, at a cost that follows the change rather than the table."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ class KeyedTable:
 
     A load writes only its own rows, and every ``loads_per_snapshot``-th writes the whole table so
     that reads stay short. A finished load is never rewritten, which makes replays harmless and
-    lets a job read the table as it was before any load.
+    lets a job read the table as it was before any load. What an unfinished attempt left is ignored.
     """
 
     spark: SparkSession
@@ -44,7 +45,7 @@ class KeyedTable:
         rows, kind = storage.conform(rows, self.columns), "changes"
         if not folders or len(folders) >= self.loads_per_snapshot:
             rows, kind = self._merged([*map(self._rows, folders), rows]), "snapshot"
-        rows.write.mode("overwrite").parquet(f"{self.root}/load-{load:012d}-{kind}")
+        rows.write.parquet(f"{self.root}/load-{load:012d}-{uuid.uuid4().hex[:8]}-{kind}")
 
     def _since_snapshot(self, before: int | None) -> list[str]:
         """The latest finished snapshot and the finished loads after it."""

@@ -57,7 +57,7 @@ class ControlTable:
 
 REGISTRY = ControlTable(
     "registry",
-    (*BATCH_KEY, "status"),
+    ("batch_id", "entity", "status"),
     {
         "entity": TEXT,
         **BATCH_COLUMNS,
@@ -72,7 +72,7 @@ REGISTRY = ControlTable(
 
 DRIFT_LOG = ControlTable(
     "drift_log",
-    (*BATCH_KEY, "payload_id", "column_name", "kind"),
+    ("payload_id", *BATCH_KEY, "column_name", "kind"),
     {
         "payload_id": ID,
         "column_name": TEXT,
@@ -142,7 +142,7 @@ class Lake:
         return storage.read_table(self.spark, self._control_path(table, source), table.columns)
 
     def record(self, table: ControlTable, source: str, rows: DataFrame) -> None:
-        """Append the rows whose key is new. They go into one file, so they appear all at once."""
+        """Append the rows whose key is new. Those that agree in its first column become visible together."""
         path, new = self._control_path(table, source), storage.conform(rows, table.columns)
         if storage.exists(self.spark, path):
             known = self.control(table, source).selectExpr(*(f"{name} AS known_{name}" for name in table.key))
@@ -150,7 +150,8 @@ class Lake:
             new, size = measure(new.join(known, F.expr(same_key), "left_anti"), row_count="count(*)")
             if not size["row_count"]:
                 return
-        new.selectExpr("*", "current_timestamp() AS recorded_at").repartition(1).write.mode("append").parquet(path)
+        stamped = new.selectExpr("*", "current_timestamp() AS recorded_at")
+        stamped.repartition(table.key[0]).write.mode("append").parquet(path)
 
     def registry(self, source: str) -> DataFrame:
         """One row per batch; a batch that failed and later landed counts as registered."""
