@@ -205,7 +205,9 @@ def admit(deliveries: DataFrame, sightings: DataFrame | None = None) -> DataFram
 def with_batch_id(deliveries: DataFrame) -> DataFrame:
     """Name each ``attempt`` at a delivery as a batch of its own; the names sort by arrival date."""
     day = "replace(string(ingest_date), '-', '')"
-    return deliveries.selectExpr("*", f"concat_ws('-', 'clearing', {day}, string(delivery_id), string(attempt)) AS batch_id")
+    return deliveries.selectExpr(
+        "*", f"concat_ws('-', 'clearing', {day}, string(delivery_id), string(attempt)) AS batch_id"
+    )
 
 
 def judge(lines: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def cleartext_details(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         "settlement_amount": strict_decimal(texts["settlement_amount"], 4),
     }
     fits = "size(fields) = size(secrets)"
-    typed = records.selectExpr("*", *(f"IF({fits}, {value}, NULL) AS {name}" for name, value in (texts | casts).items()))
+    typed = records.selectExpr(
+        "*", *(f"IF({fits}, {value}, NULL) AS {name}" for name, value in (texts | casts).items())
+    )
     return gate.apply_rules(
         typed,
         gate.refuse(f"NOT {fits}", gate.WRONG_FIELD_COUNT),

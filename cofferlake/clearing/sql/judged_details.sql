@@ -1,6 +1,8 @@
 -- The D records of all sound files, with what is wrong with each whatever became of its file.
 WITH cells AS (
     SELECT delivery_id, line_no, len(fields) = len(field_names) AS fits, n, field_names[n] AS field_name, f,
+           if(list_contains(field_names, 'card_reference'), field_name = 'card_reference',
+              NOT list_contains(first_layout, field_name)) AS may_be_card,
            left(sha256(outer_pad || unhex(sha256(inner_pad || encode(f)))), 32) AS token
     FROM token_pads, (SELECT *, unnest(fields) AS f, generate_subscripts(fields, 1) AS n FROM clearing_records)
     JOIN clearing_files USING (delivery_id)
@@ -12,7 +14,7 @@ WITH cells AS (
     FROM cells GROUP BY delivery_id, line_no, fits
 ), payloads AS (
     SELECT delivery_id, line_no,
-           string_agg(CASE WHEN f <> '' AND if(fits, field_name = 'card_reference', n > 1) THEN token
+           string_agg(CASE WHEN f <> '' AND if(fits, may_be_card, n > 1) THEN token
                            WHEN regexp_matches(f, '[,"]') THEN '"' || replace(f, '"', '""') || '"'
                            ELSE f END, ',' ORDER BY n) AS raw_payload
     FROM cells GROUP BY ALL

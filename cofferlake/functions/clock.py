@@ -64,3 +64,8 @@ def months_through(first: str, last: str) -> str:
 def period_number(day: str, period_ends: Sequence[date]) -> str:
     """Which period a day falls into, from 0; the period after the last end is open."""
     return "(" + " + ".join(["0", *(f"int({day} > {date_literal(end)})" for end in period_ends)]) + ")"
+
+
+def is_valid_on(record: str, day: str) -> str:
+    """Business validity of a struct: both its dates are inclusive, and the end is null while open."""
+    return f"{record}.valid_from_date <= {day} AND ({record}.valid_to_date >= {day}) IS NOT FALSE"

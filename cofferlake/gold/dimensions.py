@@ -9,7 +9,7 @@ from cofferlake.concurrency import for_each, together
 from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, month_of
 from cofferlake.functions.expressions import date_literal, quoted
 from cofferlake.operators.history import VALIDITY
-from cofferlake.operators.rows import stack
+from cofferlake.operators.rows import constant_rows, stack
 from cofferlake.operators.rules import require_none
 from cofferlake.privacy.generalise import release
 from cofferlake.quality.table_checks import repeated_keys
@@ -48,10 +48,13 @@ class Dimension:
     def table(self, silver: Silver) -> DataFrame:
         """The versions and the two reserved members, which unresolved facts point at."""
         versions = self.versions(silver).selectExpr("'version' AS member", *MEMBER_COLUMNS[1:], *self.attributes)
-        reserved = silver.spark.sql(
-            f"""SELECT member, '' AS durable_key, {BEGINNING_OF_TIME} AS valid_from, {END_OF_TIME} AS valid_to,
-                       true AS is_current, surrogate_key
-                FROM VALUES ('unknown', {UNKNOWN}L), ('not_applicable', {NOT_APPLICABLE}L) members(member, surrogate_key)"""
+        members = [("unknown", UNKNOWN), ("not_applicable", NOT_APPLICABLE)]
+        reserved = constant_rows(silver.spark, ["member", "surrogate_key"], members).selectExpr(
+            "*",
+            "'' AS durable_key",
+            f"{BEGINNING_OF_TIME} AS valid_from",
+            f"{END_OF_TIME} AS valid_to",
+            "true AS is_current",
         )
         return stack([release(versions, CORE.get(self.source, REF_CODES)), reserved])
 

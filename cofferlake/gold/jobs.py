@@ -13,7 +13,9 @@ from cofferlake.silver.addresses import with_residence
 from cofferlake.silver.layer import Silver
 
 
-def gold_dimensions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, gold_root: str | None = None) -> DataFrame:
+def gold_dimensions(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, gold_root: str | None = None
+) -> DataFrame:
     """Write the versioned dimensions, with stable surrogate keys; returns all their members."""
     silver = Silver.over_extracts(spark, data_dir)
     return dimensions.write_dimensions(silver, gold_root or scratch_folder(spark, "gold"), as_of)

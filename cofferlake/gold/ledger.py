@@ -90,7 +90,9 @@ def card_items(silver: Silver, lag_days: int = SETTLEMENT_LAG_DAYS) -> DataFrame
         .withColumnRenamed("source_entity_id", "transaction_id")
     )
     networks = card_products(silver, "network").where("network IS NOT NULL")
-    by_card = lookup(silver.current("transactions").selectExpr("transaction_id", "card_id"), networks, "card_id", "inner")
+    by_card = lookup(
+        silver.current("transactions").selectExpr("transaction_id", "card_id"), networks, "card_id", "inner"
+    )
     return lookup(cash, by_card, "transaction_id", "inner").selectExpr(
         "gl_transaction_id",
         "entry_no",

@@ -35,7 +35,8 @@ def loan_periods(applications: DataFrame, as_of: date) -> DataFrame:
     was_paid = "due.paid_at IS NOT NULL AND due.paid_amount IS NOT NULL"
     in_order = "OVER (PARTITION BY loan_application_id ORDER BY from_date)"
     afterwards = (
-        "OVER (PARTITION BY loan_application_id ORDER BY from_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        "OVER (PARTITION BY loan_application_id ORDER BY from_date DESC "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     with_opening = "array_append(coalesce(installments, array()), get(installments, -1))"
     return (

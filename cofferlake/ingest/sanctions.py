@@ -40,7 +40,9 @@ def with_findings(payloads: DataFrame) -> DataFrame:
     removed = drift_of(f"array_except({expected}, keys)", "removed_column")
     added = drift_of(f"array_except(keys, {expected})", "additive")
     findings = f"array_distinct(flatten(transform({key_sets}, keys -> concat({removed}, {added}))))"
-    return payloads.where("kind = 'sanctions'").selectExpr("* EXCEPT (batch_id)", _SNAPSHOT_BATCH, f"{findings} AS findings")
+    return payloads.where("kind = 'sanctions'").selectExpr(
+        "* EXCEPT (batch_id)", _SNAPSHOT_BATCH, f"{findings} AS findings"
+    )
 
 
 def _snapshots(payloads: DataFrame) -> DataFrame:
@@ -148,7 +150,9 @@ def landed_snapshots(payloads: DataFrame) -> DataFrame:
 def landed_entities(payloads: DataFrame) -> DataFrame:
     """The entities of every list version that lands, computed without writing anything."""
     records = entity_records(payloads, landed_snapshots(payloads))
-    return gate.first_valid(records, ["payload_id", "entity_id"], ["line_no"]).selectExpr(*SANCTIONS_ENTITIES.log_columns)
+    return gate.first_valid(records, ["payload_id", "entity_id"], ["line_no"]).selectExpr(
+        *SANCTIONS_ENTITIES.log_columns
+    )
 
 
 def land_snapshots(payloads: DataFrame, lake: Lake, last_day: date | None = None) -> None:

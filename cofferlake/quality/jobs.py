@@ -71,11 +71,18 @@ def audit_row_rules(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
 
 
 def check_grain_and_nulls(
-    spark: SparkSession, data_dir: str, *, least_rows: int = 100, least_each_way: int = 10, offenders_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    least_rows: int = 100,
+    least_each_way: int = 10,
+    offenders_path: str | None = None,
 ) -> DataFrame:
     """The generic table tests on every core log; the offending keys are written to ``offenders_path``."""
     logs = Extracts(spark, data_dir).core_logs()
-    offenders = storage.stored(loads.grain_offenders(row_headers(logs)), offenders_path or scratch_folder(spark, "offenders"))
+    offenders = storage.stored(
+        loads.grain_offenders(row_headers(logs)), offenders_path or scratch_folder(spark, "offenders")
+    )
     by_card = current_rows(logs["transactions"], ["transaction_id"]).where("card_id IS NOT NULL")
     unsplit = table_checks.unsplit_flag(by_card, "is_card_present", least_each_way)
     violations = stack(
@@ -183,7 +190,9 @@ def feed_gaps(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> Dat
     """The days on which the clearing feed did not arrive, and the dates that the rate feed still owes."""
     extracts = Extracts(spark, data_dir)
     landed = deliveries.judge(extracts.clearing_lines).where("outcome = 'landed'")
-    return freshness.missing_feed_days(landed, fx.rate_batches(fx.quotes(responses(extracts.payloads, "fx_daily"))), as_of)
+    return freshness.missing_feed_days(
+        landed, fx.rate_batches(fx.quotes(responses(extracts.payloads, "fx_daily"))), as_of
+    )
 
 
 def freshness_sla(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -196,8 +205,12 @@ def freshness_sla(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
         return sound.where("kind = 'catalogue'").selectExpr("'core' AS source", "received_at AS landed_at")
 
     def requests() -> DataFrame:
-        landed = payloads.join(feed_request_outcomes(spark, data_dir).where("outcome = 'landed'"), "payload_id", "left_semi")
-        return landed.where("kind != 'fx_range'").selectExpr("IF(kind = 'macro', kind, 'fx') AS source", "received_at AS landed_at")
+        landed = payloads.join(
+            feed_request_outcomes(spark, data_dir).where("outcome = 'landed'"), "payload_id", "left_semi"
+        )
+        return landed.where("kind != 'fx_range'").selectExpr(
+            "IF(kind = 'macro', kind, 'fx') AS source", "received_at AS landed_at"
+        )
 
     def files() -> DataFrame:
         landed = deliveries.judge(extracts.clearing_lines).where("outcome = 'landed'")

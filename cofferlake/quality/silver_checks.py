@@ -9,7 +9,7 @@ from cofferlake.clearing.deliveries import DECLARATION
 from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, LAST_DATE, instant
 from cofferlake.functions.expressions import exprs, first_label, listed
 from cofferlake.functions.money import MONEY, TOTAL, total
-from cofferlake.operators.history import VALIDITY, observations
+from cofferlake.operators.history import VALIDITY, observations, without_measure_changes
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.ordered import running, with_neighbours
 from cofferlake.operators.rows import list_elements, stack
@@ -43,10 +43,20 @@ def version_problems(history: DataFrame, log: DataFrame, key: Sequence[str]) ->
     return _with_problem(lookup(linked, deletes, [*key, "closed_at"]), problems, *key, "updated_at")
 
 
-def history_problems(history: DataFrame, log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``version_problems``, and the live observations that have no version."""
-    live = observations(log, key).where("NOT is_deleted").selectExpr(*key, "updated_at", "'unversioned' AS problem")
-    return stack([version_problems(history, log, key), live.join(history, [*key, "updated_at"], "left_anti")])
+def history_problems(
+    history: DataFrame, log: DataFrame, key: Sequence[str], measures: Sequence[str] = ()
+) -> DataFrame:
+    """``version_problems``, changes in the log without a version, and versions without such a change.
+
+    A change of ``measures`` alone must not have opened a version.
+    """
+    observed, change = observations(log, key), [*key, "updated_at"]
+    if measures:
+        observed = without_measure_changes(observed, key, measures)
+    due = observed.where("NOT is_deleted").selectExpr(*change, "true AS is_due")
+    paired = due.join(history.selectExpr(*change, "true AS is_held"), change, "full")
+    unpaired = _with_problem(paired, {"unversioned": "is_held IS NULL", "unfounded": "is_due IS NULL"}, *change)
+    return stack([version_problems(history, log, key), unpaired])
 
 
 def tiling_problems(
@@ -170,7 +180,9 @@ def unresolved_facts(facts: DataFrame, versions: DataFrame, key: Sequence[str],
     The versions that hold at an instant are those opened less those closed by then, so one running
     sum counts them without pairing facts with versions.
     """
-    bounds = versions.where("valid_from < valid_to").selectExpr(*key, "stack(2, valid_from, 1L, valid_to, -1L) AS (at, matches)")
+    bounds = versions.where("valid_from < valid_to").selectExpr(
+        *key, "stack(2, valid_from, 1L, valid_to, -1L) AS (at, matches)"
+    )
     events = stack([facts.groupBy(*facts.columns).count().selectExpr("*", "0L AS matches"), bounds])
     return (
         running(events, key, "at", "sum", ["matches"])
@@ -182,11 +194,12 @@ def unresolved_facts(facts: DataFrame, versions: DataFrame, key: Sequence[str],
 
 def conversion_errors(stored: DataFrame, book: RateBook, kind: Movement) -> DataFrame:
     """Stored conversions made at another day's rate than the one published by then, with the error."""
+    inputs = (kind.amount, kind.currency, kind.at)
     claimed = stored.selectExpr(
-        kind.key, kind.amount, kind.currency, kind.at, "fx_rate_date AS stored_rate_date", "amount_eur AS stored_amount_eur"
+        kind.key, *inputs, "fx_rate_date AS stored_rate_date", "amount_eur AS stored_amount_eur"
     )
     return (
-        book.convert(claimed, kind.amount, kind.currency, kind.at)
+        book.convert(claimed, *inputs)
         .where("NOT stored_rate_date <=> fx_rate_date")
         .selectExpr(
             kind.key,

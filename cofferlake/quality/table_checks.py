@@ -17,7 +17,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def unsplit_flag(rows: DataFrame, flag: str, least_each: int) -> DataFrame:
     """One row if the flag is ever null, or is true or false too rarely to have been exercised."""
-    counts = exprs(f"count_if({flag}) AS trues", f"count_if(NOT {flag}) AS falses", f"count_if({flag} IS NULL) AS nulls")
+    counts = exprs(
+        f"count_if({flag}) AS trues", f"count_if(NOT {flag}) AS falses", f"count_if({flag} IS NULL) AS nulls"
+    )
     return rows.agg(*counts).where(f"nulls > 0 OR least(trues, falses) < {least_each}")
 
 

@@ -17,6 +17,11 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+# For tests and small samples: thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+SHORT_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and resources come from ``spark-submit``."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from cofferlake.functions.clock import is_valid_on
 from cofferlake.operators.joins import lookup
 from cofferlake.privacy.generalise import postal_district
 
@@ -16,7 +17,7 @@ RESIDENCES = f"""filter(
 
 def residence_on(day: str, residences: str = RESIDENCES) -> str:
     """The expression for the residence valid on a day, whose end date is inclusive."""
-    return f"array_max(filter({residences}, r -> r.valid_from_date <= {day} AND (r.valid_to_date >= {day}) IS NOT FALSE))"
+    return f"array_max(filter({residences}, r -> {is_valid_on('r', day)}))"
 
 
 def with_residence(facts: DataFrame, customers: DataFrame, day: str) -> DataFrame:

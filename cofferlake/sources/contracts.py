@@ -407,3 +407,4 @@ SETTLEMENT_TOTALS = Contract(
 FEEDS = (FX_RATES, FX_HISTORY, MACRO_SERIES, SANCTIONS_ENTITIES, SETTLEMENTS, SETTLEMENT_TOTALS)
 
 CONTRACTS = {contract.entity: contract for contract in (*CORE.values(), REF_CODES, *FEEDS)}
+SOURCES = sorted({contract.source for contract in CONTRACTS.values()})

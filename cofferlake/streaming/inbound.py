@@ -33,7 +33,9 @@ class Inbound:
         self._writer(apply).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, apply: ApplyIncrement) -> DataStreamWriter:
-        reader = self.spark.readStream.schema(storage.ddl(self.columns)).options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = self.spark.readStream.schema(storage.ddl(self.columns)).options(
+            recursiveFileLookup=True, maxFileAge="36500d"
+        )
         return reader.parquet(self.folder).writeStream.option("checkpointLocation", self.progress).foreachBatch(apply)
 
 

@@ -49,14 +49,18 @@ def _replay_transactions(spark: SparkSession, data_dir: str, ends: Sequence[date
     replay(numbered, TRANSACTION_CHANGES, [0, *range(len(ends), 0, -1)], apply)
 
 
-def stream_latest_transactions(spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS) -> DataFrame:
+def stream_latest_transactions(
+    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS
+) -> DataFrame:
     """Keep each transaction's latest state current over overlapping, out-of-order change batches."""
     state = LatestState.at(spark, scratch_folder(spark, "latest-transactions"), TRANSACTIONS.key, TRANSACTION_CHANGES)
     _replay_transactions(spark, data_dir, increment_ends, state.apply)
     return state.current().drop("is_deleted")
 
 
-def stream_posted_totals(spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS) -> DataFrame:
+def stream_posted_totals(
+    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS
+) -> DataFrame:
     """Maintain each account's posted total, taking back what is later changed or deleted."""
     statuses = Silver.over_extracts(spark, data_dir).codes("transaction_statuses").select("code", "is_posted")
     totals = PostedTotals.at(spark, scratch_folder(spark, "posted-totals"), lookup_table(statuses))
@@ -64,7 +68,9 @@ def stream_posted_totals(spark: SparkSession, data_dir: str, *, increment_ends:
     return totals.current()
 
 
-def stream_clearing_deliveries(spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS) -> DataFrame:
+def stream_clearing_deliveries(
+    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS
+) -> DataFrame:
     """Land clearing files as they arrive, once per content; returns what the lake holds of each."""
     lake, vault, key = Lake.at(spark), Vault.at(spark), token_key(spark)
     lines = Extracts(spark, data_dir).clearing_lines

@@ -105,7 +105,11 @@ class PostedTotals:
         self.totals.upsert(self._summed(stack([before, differences])), increment)
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = ("sum(transactions) AS transactions", f"{total('money_in')} AS money_in", f"{total('money_out')} AS money_out")
+        sums = (
+            "sum(transactions) AS transactions",
+            f"{total('money_in')} AS money_in",
+            f"{total('money_out')} AS money_out",
+        )
         return rows.groupBy(*self.totals.key).agg(*exprs(*sums))
 
     def current(self) -> DataFrame:

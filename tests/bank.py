@@ -112,7 +112,10 @@ _CODES = {
     "account_types": {"current": {"is_deposit_taking": True}},
     "card_products": {"debit": {"network": "net", "product_class_code": "consumer"}},
     "login_outcomes": {"success": {"is_successful": True}, "failed": {}},
-    "loan_application_statuses": {"approved": {"is_decided": True, "is_approved": True}, "rejected": {"is_decided": True}},
+    "loan_application_statuses": {
+        "approved": {"is_decided": True, "is_approved": True},
+        "rejected": {"is_decided": True},
+    },
     "fraud_dispositions": {"fraud": {"is_final": True, "is_confirmed_fraud": True}, "dismissed": {"is_final": True}},
     "currencies": {"EUR": {}},
 }
@@ -146,6 +149,15 @@ def clearing_file(*records: str, day="2026-08-03", sequence=1, revision=1, layou
     return [f"H,HUB,{day},{sequence},{revision},{day}T04:30:00Z,1", ",".join(layout), *records, f"Z,{details}"]
 
 
+def listed_entity(entity_id: str, without: str | None = None, **changes) -> str:
+    """A line of a sanctions list."""
+    stamp = "2026-01-01T10:00:00"
+    line = {"id": entity_id, "schema": "Person", "caption": "X", "datasets": [], "referents": []}
+    line |= {"first_seen": stamp, "last_change": stamp + "+02:00", "properties": {"name": ["Vex Orl"]}, **changes}
+    line.pop(without, None)
+    return json.dumps(line)
+
+
 class Bank:
     """Rows take defaults for whatever a test doesn't care about; dates, instants and money may be text."""
 
@@ -176,13 +188,21 @@ class Bank:
         payloads = self.tables["source_payloads"]
         text = body if body is None or isinstance(body, str) else json.dumps(body)
         row = {"kind": kind, "batch_id": batch_id, "request_key": request_key, "body": text}
-        payloads.append({"payload_id": len(payloads) + 1, "received_at": "2026-08-03 16:30", "http_status": 200, **row, **values})
+        payloads.append(
+            {"payload_id": len(payloads) + 1, "received_at": "2026-08-03 16:30", "http_status": 200, **row, **values}
+        )
         return len(payloads)
 
     def rates(self, day: str, **rates: float) -> None:
         body = {"amount": 1.0, "base": "EUR", "date": day, "rates": rates}
         self.payload("fx_daily", f"fx-{day}", day, body, received_at=f"{day} 16:30")
 
+    def snapshot(self, day: int, version: str | None, *lines: str) -> None:
+        """A sanctions list received on a day of August 2026."""
+        index = json.dumps({"version": version, "last_export": "2026-08-01T06:00:00", "resources": []})
+        received_at = f"2026-08-{day:02d} 08:00"
+        self.payload("sanctions", f"list-{day}", "latest", "\n".join(lines), index_body=index, received_at=received_at)
+
     def delivery(self, delivery_id: int, arrived_at: str, lines: list[str], first_line: int = 1) -> None:
         file = {"delivery_id": delivery_id, "file_name": f"file-{delivery_id}.csv", "received_at": arrived_at}
         self.tables["clearing_lines"] += [

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from cofferlake.functions.tokens import TokenKey
-from cofferlake.session import local_session
+from cofferlake.session import SHORT_JOBS, local_session
 from cofferlake.settings import TOKEN_KEY_SETTING
 from tests.bank import SECRET, Bank
 from tests.results import Results
@@ -18,9 +18,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
             TOKEN_KEY_SETTING: SECRET,
+            **SHORT_JOBS,
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -136,7 +136,9 @@ def test_deliveries_land_once_and_parked_ones_get_one_retry(spark, results, key,
 
 def test_a_card_reference_in_another_field_stops_the_job(spark, extracts_of):
     bank = Bank()
-    bank.delivery(1, "2026-08-03", clearing_file(detail("A"), detail("B", card_reference="CARD-2", merchant_name="xCARD-1x")))
+    bank.delivery(
+        1, "2026-08-03", clearing_file(detail("A"), detail("B", card_reference="CARD-2", merchant_name="xCARD-1x"))
+    )
     with pytest.raises(PrivacyError) as raised:
         jobs.clearing_detail_records(spark, extracts_of(bank))
     assert "CARD-" not in str(raised.value)

@@ -45,7 +45,9 @@ def results(run_jobs):
 
 
 def test_the_newest_complete_row_lands_and_each_other_row_has_one_reason(results):
-    assert results["quarantine_core_records"].pick("record_key", "updated_at", "column_name", "reason", entity="transactions") == [
+    assert results["quarantine_core_records"].pick(
+        "record_key", "updated_at", "column_name", "reason", entity="transactions"
+    ) == [
         (1, "2026-07-20 10:00:00", "transaction_id", REPEAT),
         (1, "2026-07-20 11:00:00", "transaction_id", REPEAT),
         (1, "2026-07-20 12:00:00", "channel_code", NULL),
@@ -106,7 +108,9 @@ def test_an_empty_lake_reads_as_a_typed_table_but_fails_inspection(spark, tmp_pa
     lake = Lake(spark, str(tmp_path))
     assert ("transaction_amount", "decimal(18,4)") in lake.bronze(TRANSACTIONS).dtypes
     assert lake.bronze(TRANSACTIONS).count() == 0
-    assert Rows.of(lake_checks.lake_problems(lake, TRANSACTIONS)).pick("problem", "is_failure") == [("empty_registry", True)]
+    assert Rows.of(lake_checks.lake_problems(lake, TRANSACTIONS)).pick("problem", "is_failure") == [
+        ("empty_registry", True)
+    ]
 
 
 def test_each_way_of_damaging_a_lake_is_found(spark, tmp_path):

@@ -1,6 +1,5 @@
 """JSON feeds and schema drift. The responses and the listed names are made up, and damaged on purpose."""
 
-import json
 from decimal import Decimal
 
 import pytest
@@ -9,7 +8,7 @@ from cofferlake.concurrency import together
 from cofferlake.ingest import fx, jobs
 from cofferlake.ingest.responses import EXPECTED_KEYS
 from cofferlake.sources.lake import DRIFT_LOG, REQUESTS, SNAPSHOT_SIGHTINGS, Lake
-from tests.bank import Bank
+from tests.bank import Bank, listed_entity
 from tests.results import Results, Rows, assert_same_rows, files_under
 
 
@@ -26,19 +25,6 @@ def observation(day, value):
     return {"realtime_start": "2026-08-03", "realtime_end": "2026-08-03", "date": day, "value": value}
 
 
-def entity(entity_id, without=None, **changes):
-    stamp = "2026-01-01T10:00:00"
-    line = {"id": entity_id, "schema": "Person", "caption": "X", "datasets": [], "referents": []}
-    line |= {"first_seen": stamp, "last_change": stamp + "+02:00", "properties": {"name": ["Vex Orl"]}, **changes}
-    line.pop(without, None)
-    return json.dumps(line)
-
-
-def add_snapshot(bank, day, version, *lines):
-    index = json.dumps({"version": version, "last_export": "2026-08-01T06:00:00", "resources": []})
-    bank.payload("sanctions", f"list-{day}", "latest", "\n".join(lines), index_body=index, received_at=f"2026-08-0{day} 08:00")
-
-
 def shape(*columns, key="id", **fields):
     return {"primary_key": key, "columns": [{"name": name, "type": kind} for name, kind in columns], **fields}
 
@@ -76,24 +62,44 @@ def bank():
 
     series = dict.fromkeys(EXPECTED_KEYS["macro"])
     values = [("2026-01-01", "1e3"), ("2026-01-01", "1.5"), ("2026-01-01", "2"), ("2026-02-01", "."), ("", "3")]
-    bank.payload("macro", "m1", "GDP", {**series, "extra": 1, "observations": [*(observation(*v) for v in values), 7, None]})
+    bank.payload(
+        "macro", "m1", "GDP", {**series, "extra": 1, "observations": [*(observation(*v) for v in values), 7, None]}
+    )
     bank.payload("macro", "m2", "GDP", {**series, "observations": [observation("2026-03-01", "4")]})
     bank.payload("macro", "m2", "CPI", {"observations": []})
 
-    lines = [entity("a", caption=7), entity("a"), "", "[1]", '{"id": "cut', entity("a", caption="again")]
-    lines += [entity("b", properties={"name": "no list", "alias": ["Orl", None]}), entity("c", first_seen="once")]
-    add_snapshot(bank, 1, "v1", *lines)
-    add_snapshot(bank, 2, "v2", *lines)
-    add_snapshot(bank, 3, "v1", entity("d"))
-    add_snapshot(bank, 4, "v2", entity("d"))
-    add_snapshot(bank, 5, "v3", entity("e"), entity("f", without="referents"))
-    add_snapshot(bank, 6, None, entity("g"))
-
-    bank.payload("contract", "c", "cards", shape(("id", "bigint"), ("note", "varchar(9)"), version=1, in_force_from=None))
-    bank.payload("contract", "c", "cards", shape(("id", "bigint"), ("note", "text"), version=2, in_force_from="2026-08-02"))
+    lines = [
+        listed_entity("a", caption=7),
+        listed_entity("a"),
+        "",
+        "[1]",
+        '{"id": "cut',
+        listed_entity("a", caption="again"),
+    ]
+    lines += [
+        listed_entity("b", properties={"name": "no list", "alias": ["Orl", None]}),
+        listed_entity("c", first_seen="once"),
+    ]
+    bank.snapshot(1, "v1", *lines)
+    bank.snapshot(2, "v2", *lines)
+    bank.snapshot(3, "v1", listed_entity("d"))
+    bank.snapshot(4, "v2", listed_entity("d"))
+    bank.snapshot(5, "v3", listed_entity("e"), listed_entity("f", without="referents"))
+    bank.snapshot(6, None, listed_entity("g"))
+
+    bank.payload(
+        "contract", "c", "cards", shape(("id", "bigint"), ("note", "varchar(9)"), version=1, in_force_from=None)
+    )
+    bank.payload(
+        "contract", "c", "cards", shape(("id", "bigint"), ("note", "text"), version=2, in_force_from="2026-08-02")
+    )
     bank.payload("catalogue", "k1", "cards", shape(("note", "text"), ("id", "bigint"), ingest_date="2026-08-01"))
-    bank.payload("catalogue", "k2", "cards", shape(("note", "text"), ("id", "bigint"), key=None, ingest_date="2026-08-02"))
-    bank.payload("catalogue", "k3", "cards", shape(("id", "bigint"), ("new", "text"), key="new", ingest_date="2026-08-03"))
+    bank.payload(
+        "catalogue", "k2", "cards", shape(("note", "text"), ("id", "bigint"), key=None, ingest_date="2026-08-02")
+    )
+    bank.payload(
+        "catalogue", "k3", "cards", shape(("id", "bigint"), ("new", "text"), key="new", ingest_date="2026-08-03")
+    )
     bank.payload("catalogue", "k4", "cards", '{"columns": [')
     bank.payload("catalogue", "k5", "accounts", shape(("id", "bigint"), ingest_date="2026-08-03"))
     return bank
@@ -101,7 +107,9 @@ def bank():
 
 @pytest.fixture(scope="module")
 def results(run_jobs, bank):
-    return run_jobs(bank, "feed_shape_drift", "feed_request_outcomes", "schema_drift_log", "published_fx_rates", "sanctions_names")
+    return run_jobs(
+        bank, "feed_shape_drift", "feed_request_outcomes", "schema_drift_log", "published_fx_rates", "sanctions_names"
+    )
 
 
 LANDINGS = ("ingest_fx_rates", "ingest_fx_history", "ingest_macro_series", "ingest_sanctions_list")
@@ -182,8 +190,17 @@ def test_bad_observations_are_refused_alone_and_reserve_nothing(landed, lake):
 
 def test_a_snapshot_is_blocked_only_by_one_that_landed(landed, lake):
     sightings = Rows.of(lake.control(SNAPSHOT_SIGHTINGS, "sanctions")).pick("payload_id", "outcome")
-    assert [outcome for _, outcome in sightings] == ["landed", "duplicate", "conflict", "landed", "breaking_drift", "malformed"]
-    assert landed["ingest_sanctions_list"].pick("publisher_version", "entity_id", "caption", "names", "last_change") == [
+    assert [outcome for _, outcome in sightings] == [
+        "landed",
+        "duplicate",
+        "conflict",
+        "landed",
+        "breaking_drift",
+        "malformed",
+    ]
+    assert landed["ingest_sanctions_list"].pick(
+        "publisher_version", "entity_id", "caption", "names", "last_change"
+    ) == [
         ("v1", "a", "X", ["Vex Orl"], "2026-01-01 08:00:00"),
         ("v1", "b", "X", None, "2026-01-01 08:00:00"),
         ("v2", "d", "X", ["Vex Orl"], "2026-01-01 08:00:00"),

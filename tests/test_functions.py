@@ -69,7 +69,9 @@ def test_division_by_a_rate_rounds_once_away_from_zero(evaluate):
     chance = random.Random(1)
     cases = [("1", "20000.00000001"), ("1.23", "1.6"), ("-1.23", "1.6"), ("-0.0002", "4"), ("0", "3")]
     cases += [("99999999999999.9999", "1.6"), ("3999999.9999", "9999999999.99999999"), ("-4000000.0002", "4")]
-    amounts = [Decimal(a) for a, _ in cases] + [Decimal(chance.randrange(-(10**n), 10**n)).scaleb(-4) for n in range(1, 15)] * 9
+    amounts = [Decimal(a) for a, _ in cases] + [
+        Decimal(chance.randrange(-(10**n), 10**n)).scaleb(-4) for n in range(1, 15)
+    ] * 9
     rates = [Decimal(r) for _, r in cases]
     rates += [Decimal(chance.randrange(10**5, 10 ** chance.randint(6, 17))).scaleb(-8) for _ in amounts[len(cases) :]]
 
@@ -109,7 +111,9 @@ def test_csv_records_round_trip(evaluate):
 
 
 def test_only_a_whole_json_object_has_keys(check):
-    refused = dict.fromkeys(['{"a": 1} x', '{"a": 1},{"b": 2}', '[{"a": 1}]', "{'a': 1}", '{"a":', "null", "7", "", None])
+    refused = dict.fromkeys(
+        ['{"a": 1} x', '{"a": 1},{"b": 2}', '[{"a": 1}]', "{'a': 1}", '{"a":', "null", "7", "", None]
+    )
     check(json_values.object_keys("x"), {'{"a": null, "b": {"c": 1}} ': ["a", "b"], "{}": [], **refused})
 
 
@@ -151,11 +155,18 @@ def test_iban_checksum(check):
 
 
 def test_clocks_ignore_the_session_zone(check):
-    check(clock.utc_date("timestamp(x)"), {"2026-08-01 00:00:00Z": "2026-08-01", "1969-12-31 23:59:59.5Z": "1969-12-31"})
+    check(
+        clock.utc_date("timestamp(x)"), {"2026-08-01 00:00:00Z": "2026-08-01", "1969-12-31 23:59:59.5Z": "1969-12-31"}
+    )
     in_berlin = clock.instant("date(x)", time(16), "Europe/Berlin")
     check(in_berlin, {"2026-03-28": "2026-03-28 15:00:00", "2026-03-29": "2026-03-29 14:00:00"})
-    check(clock.next_weekday("date(x)"), {"2026-08-06": "2026-08-07", "2026-08-07": "2026-08-10", "2026-08-08": "2026-08-10"})
-    check(f"array_size({clock.days_through('date(x)', 'make_date(2026, 8, 2)')})", {"2026-08-01": 2, "2026-08-03": None})
+    check(
+        clock.next_weekday("date(x)"),
+        {"2026-08-06": "2026-08-07", "2026-08-07": "2026-08-10", "2026-08-08": "2026-08-10"},
+    )
+    check(
+        f"array_size({clock.days_through('date(x)', 'make_date(2026, 8, 2)')})", {"2026-08-01": 2, "2026-08-03": None}
+    )
 
 
 def test_quoted_text_survives_as_a_literal(evaluate):

@@ -14,12 +14,19 @@ def loan_terms():
     """Principal, annual rate and months: exact half cents, a zero rate, the largest amount, and random ones."""
     chance = random.Random(6)
     fixed = [("100.5", "0.12", 1), ("0.03", "0", 6), ("1000.005", "0", 3), ("9999999999999.9999", "0.99999999", 360)]
-    drawn = [(f"{chance.uniform(1, 1e6):.4f}", f"{chance.uniform(0, 0.3):.8f}", chance.randint(1, 60)) for _ in range(20)]
+    drawn = [
+        (f"{chance.uniform(1, 1e6):.4f}", f"{chance.uniform(0, 0.3):.8f}", chance.randint(1, 60)) for _ in range(20)
+    ]
     return dict(enumerate([*fixed, *drawn], start=100))
 
 
 def address(first_day, last_day, postal_code, kind="residential"):
-    return {"address_type_code": kind, "valid_from_date": first_day, "valid_to_date": last_day, "postal_code": postal_code}
+    return {
+        "address_type_code": kind,
+        "valid_from_date": first_day,
+        "valid_to_date": last_day,
+        "postal_code": postal_code,
+    }
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +44,11 @@ def results(run_jobs):
     bank.add("account_holders", 2, customer_id=2, holder_role_code="joint", ownership_weight=None)
     bank.add("account_holders", 3, customer_id=3, holder_role_code="signatory")
     moves = [address("2020-01-01", "2026-09-13", "11111"), None, address("2026-09-15", None, "22222")]
-    bank.add("customers", 1, addresses=[*moves, address("2026-09-15", None, "33333"), address("2026-09-15", None, "4", "postal")])
+    bank.add(
+        "customers",
+        1,
+        addresses=[*moves, address("2026-09-15", None, "33333"), address("2026-09-15", None, "4", "postal")],
+    )
     bank.add("customers", 1, day="2026-07-19")
 
     installments = [
@@ -46,7 +57,9 @@ def results(run_jobs):
         {"due_date": "2026-09-01", "due_amount": None},
         None,
     ]
-    bank.add("loan_applications", 1, loan_id=1, disbursed_date="2026-09-12", principal_amount=100, installments=installments)
+    bank.add(
+        "loan_applications", 1, loan_id=1, disbursed_date="2026-09-12", principal_amount=100, installments=installments
+    )
     for number, (principal, rate, months) in loan_terms().items():
         terms = {"principal_amount": principal, "nominal_annual_rate": rate, "term_months": months}
         bank.add("loan_applications", number, loan_id=number, disbursed_date="2027-12-31", **terms)

@@ -26,7 +26,13 @@ def add_cash_deposits(bank):
     bank.customer_with_account(1)
     deposits = [("03-01", 4000), ("03-04", 10_000), ("03-04", 3000), ("03-07", 3000), ("03-08", 3999)]
     for number, (day, amount) in enumerate(deposits, start=100):
-        bank.add("transactions", number, transaction_type_code="agent_deposit", booked_at=f"2026-{day}", transaction_amount=amount)
+        bank.add(
+            "transactions",
+            number,
+            transaction_type_code="agent_deposit",
+            booked_at=f"2026-{day}",
+            transaction_amount=amount,
+        )
 
 
 def add_joint_account(bank):
@@ -41,7 +47,9 @@ def add_joint_account(bank):
     bank.code("interchange_rates", "old", **tariff, rate=0.01, valid_from_date="2020-01-01")
     bank.code("interchange_rates", "new", **tariff, rate=0.002, valid_from_date="2026-05-01")
     bank.code("interchange_rates", "undecided", **tariff, rate=None, valid_from_date="2026-07-15")
-    for number, (day, amount) in enumerate([("05-01", -1000), ("05-02", 100), ("07-01", -50), ("07-15", -50)], start=200):
+    for number, (day, amount) in enumerate(
+        [("05-01", -1000), ("05-02", 100), ("07-01", -50), ("07-15", -50)], start=200
+    ):
         purchase = {"card_id": 2, "merchant_code": "shop", "booked_at": f"2026-{day}", "transaction_amount": amount}
         bank.add("transactions", number, account_id=2, **purchase)
     bank.add("transactions", 210, account_id=2, transaction_type_code="account_fee", booked_at="2026-05-31")
@@ -50,7 +58,12 @@ def add_joint_account(bank):
 
 def add_logins(bank):
     bank.customer_with_account(4, country_code="IT")
-    sessions = [("01-01 10:00", "failed"), ("02-01 10:00", "success"), ("05-02 10:00", "success"), ("07-31 10:00:01", "success")]
+    sessions = [
+        ("01-01 10:00", "failed"),
+        ("02-01 10:00", "success"),
+        ("05-02 10:00", "success"),
+        ("07-31 10:00:01", "success"),
+    ]
     for number, (started_at, outcome) in enumerate(sessions):
         bank.add("login_sessions", number, customer_id=4, started_at=f"2025-{started_at}", login_outcome_code=outcome)
     for number, booked_at in enumerate(["02-01 10:00", "05-02 11:00", "08-01 10:00", "08-01 10:00:01"], start=400):
@@ -60,9 +73,21 @@ def add_logins(bank):
 def add_late_loans(bank):
     for number, paid_at in [(1, "2025-06-01"), (2, "2025-05-31")]:
         installment = {"due_date": "2025-03-02", "due_amount": 10, "paid_amount": 10, "paid_at": paid_at}
-        loan = {"loan_id": number, "disbursed_date": "2025-02-01", "principal_amount": 100, "installments": [installment]}
+        loan = {
+            "loan_id": number,
+            "disbursed_date": "2025-02-01",
+            "principal_amount": 100,
+            "installments": [installment],
+        }
         bank.add("loan_applications", number, **loan)
-    bank.add("loan_applications", 3, loan_id=3, disbursed_date="2025-09-19", principal_amount=0, written_off_date="2025-10-01")
+    bank.add(
+        "loan_applications",
+        3,
+        loan_id=3,
+        disbursed_date="2025-09-19",
+        principal_amount=0,
+        written_off_date="2025-10-01",
+    )
     bank.add("loan_applications", 4, loan_application_status_code="rejected")
     bank.add("loan_applications", 5, loan_application_status_code="withdrawn")
 
@@ -147,7 +172,10 @@ def test_a_device_is_known_for_ninety_days_after_a_success_and_a_session_reaches
 
 def test_buckets_are_cumulative_and_a_cure_leaves_earlier_months_alone(results):
     buckets = results["delinquency"]
-    late = {month: buckets.pick("bucket_days", "delinquent_loans", month=f"2025-{month}-01") for month in ("03", "04", "05", "06")}
+    late = {
+        month: buckets.pick("bucket_days", "delinquent_loans", month=f"2025-{month}-01")
+        for month in ("03", "04", "05", "06")
+    }
     assert {month: [loans for _, loans in rows] for month, rows in late.items()} == {
         "03": [0, 0, 0],
         "04": [2, 0, 0],
@@ -179,4 +207,8 @@ def test_a_break_is_a_warning_only_below_both_limits(results):
 def test_triage_learns_nothing_from_later_decisions_and_is_neutral_without_both_outcomes(spark, results):
     alerts = triage.labelled_alerts(fraud_alerts(Silver.over_extracts(spark, results.data_dir)), date(2026, 6, 1))
     scored = triage.TriageModel.train(alerts.where("is_training")).score(alerts.where("is_new"))
-    assert Rows.of(scored).pick("alert_no", "is_training", "fraud_probability") == [(1, False, 0.5), (2, True, 0.5), (3, False, 0.5)]
+    assert Rows.of(scored).pick("alert_no", "is_training", "fraud_probability") == [
+        (1, False, 0.5),
+        (2, True, 0.5),
+        (3, False, 0.5),
+    ]

@@ -27,7 +27,9 @@ START = datetime(2026, 1, 1, tzinfo=UTC)
 @pytest.fixture
 def table(spark):
     def build(columns, rows):
-        return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.split(), row, strict=True)) for row in rows]))
+        return spark.createDataFrame(
+            pa.Table.from_pylist([dict(zip(columns.split(), row, strict=True)) for row in rows])
+        )
 
     return build
 
@@ -38,7 +40,12 @@ def events(table):
     chance = random.Random(3)
     keys = [0] * 8 + [1, 2, None]
     rows = [
-        (n, chance.choice(keys), START + timedelta(seconds=chance.randrange(0, 1800, 5)), chance.choice([None, *range(-9, 9)]))
+        (
+            n,
+            chance.choice(keys),
+            START + timedelta(seconds=chance.randrange(0, 1800, 5)),
+            chance.choice([None, *range(-9, 9)]),
+        )
         for n in range(400)
     ]
     return table("n key at value", rows)
@@ -53,7 +60,9 @@ def test_neighbours_equal_a_plain_window(events):
         f"(value > 7) IS TRUE AND count_if(value > 7) {window} = 1 AS is_first",
     )
     sliced = with_neighbours(
-        events, ["key"], ["at", "n"], before={"earlier": "value"}, after={"later": "value"}, first_where={"is_first": "value > 7"}
+        events, ["key"], ["at", "n"], before={"earlier": "value"}, after={"later": "value"}, first_where={
+            "is_first": "value > 7"
+        }
     )
     assert_same_rows(Rows.of(sliced), Rows.of(expected))
 
@@ -61,7 +70,9 @@ def test_neighbours_equal_a_plain_window(events):
 @pytest.mark.parametrize(("combine", "strictly_before"), [("sum", False), ("sum", True), ("max", False)])
 def test_running_aggregates_equal_a_plain_window(events, combine, strictly_before):
     frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {int(strictly_before)} PRECEDING"
-    expected = events.selectExpr("n", f"{combine}(value) OVER (PARTITION BY key ORDER BY unix_micros(at) {frame}) AS value")
+    expected = events.selectExpr(
+        "n", f"{combine}(value) OVER (PARTITION BY key ORDER BY unix_micros(at) {frame}) AS value"
+    )
     assert_same_rows(Rows.of(running(events, ["key"], "at", combine, ["value"], strictly_before)), Rows.of(expected))
 
 
@@ -149,14 +160,18 @@ def test_components_follow_long_chains_and_stars(table):
     chain, star, pair = list(range(30)), list(range(100, 140)), [200, 201]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
     labels = Rows.of(connected_components(table("a b", edges)))
-    assert sorted(labels.pick("node", component=label) for label in set(labels.pick("component"))) == [chain, star, pair]
+    assert sorted(
+        labels.pick("node", component=label) for label in set(labels.pick("component"))
+    ) == [chain, star, pair]
 
 
 def test_substring_search_finds_every_occurrence(table):
     chance = random.Random(5)
     needles = sorted({"".join(chance.choices("abé", k=chance.randint(1, 7))) for _ in range(60)})
     haystacks = [None, "", *("".join(chance.choices("abé", k=chance.randrange(40))) for _ in range(30))]
-    hits = find_substrings(table("id text", enumerate(haystacks)), table("found needle", zip(needles, needles, strict=True)), 4)
+    hits = find_substrings(
+        table("id text", enumerate(haystacks)), table("found needle", zip(needles, needles, strict=True)), 4
+    )
     expected = [
         (number, needle)
         for number, text in enumerate(haystacks)

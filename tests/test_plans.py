@@ -9,9 +9,10 @@ from cofferlake.__main__ import argument_parser, main
 from cofferlake.errors import QualityError
 from cofferlake.plans import silver_build
 from cofferlake.plans.business_day import RUN_LOG, STAGES, run_business_day
+from cofferlake.privacy.jobs import scan_lake
 from cofferlake.silver.bronze import LakeBronze
 from cofferlake.sources.lake import Lake
-from tests.bank import Bank, clearing_file, detail
+from tests.bank import Bank, clearing_file, detail, listed_entity, token_of
 from tests.results import STATEMENTS, Results, Rows, assert_same_rows, files_under, stored_text
 
 
@@ -27,17 +28,26 @@ def data_dir(extracts_of):
     purchase = {"card_id": 1, "merchant_code": "shop", "transaction_currency_code": "USD"}
     bank.add("transactions", 1, day="2026-08-03", **purchase, fraud_alerts=[{"alerted_at": "2026-08-03"}])
     bank.add("payments", 1, day="2026-08-03", counterparty_name="Vex Orlan", counterparty_country_code="FR")
+    bank.add("cards", 2, card_reference="QUOTED-CARD")
+    bank.add("payments", 2, day="2026-08-04", remittance_reference="for QUOTED-CARD")
+    bank.snapshot(1, "v1", listed_entity("e", properties={"name": ["Vex Orlan"]}))
     cash = {"gl_account_code": "1000", "amount": -10, "entry_currency_code": "EUR"}
     bank.add("gl_transactions", 1, source_entity_code="transaction", source_entity_id=1, entries=[cash])
-    bank.add("loan_applications", 1, loan_id=1, disbursed_date="2026-06-01", principal_amount=900, nominal_annual_rate=0.1)
+    bank.add(
+        "loan_applications", 1, loan_id=1, disbursed_date="2026-06-01", principal_amount=900, nominal_annual_rate=0.1
+    )
     bank.delivery(1, "2026-08-04", clearing_file(detail("TR1"), "T,net,EUR,1,10", day="2026-08-04"))
     return extracts_of(bank)
 
 
 @pytest.fixture(scope="module")
-def day(spark, data_dir, tmp_path_factory):
+def roots(tmp_path_factory):
+    return {name: str(tmp_path_factory.mktemp(name)) for name in ("lake_root", "vault_root")}
+
+
+@pytest.fixture(scope="module")
+def day(spark, data_dir, roots):
     """The lake after a day that was stopped behind silver and then run again, and its files at the stop."""
-    roots = {name: str(tmp_path_factory.mktemp(name)) for name in ("lake_root", "vault_root")}
     run_business_day(spark, data_dir, **roots, through_stage="silver")
     at_stop = files_under(roots["lake_root"])
     run_business_day(spark, data_dir, **roots)
@@ -64,7 +74,13 @@ def test_reports_from_the_published_lake_equal_their_sql(spark, data_dir, day):
 
 def test_no_identifier_is_in_the_lake_in_cleartext(day):
     everything = stored_text(day[0].root)
-    assert not any(value in everything for value in ("Person 1", "CUSTOMER-1", "CARD-1", "ACCOUNT-1", "Vex", "device-a"))
+    assert not any(
+        value in everything for value in ("Person 1", "CUSTOMER-1", "CARD-1", "ACCOUNT-1", "device-a")
+    )
+
+
+def test_the_lake_scan_finds_a_quoted_identifier_and_excuses_a_listed_name(spark, day, roots):
+    assert Rows.of(scan_lake(spark, **roots)).pick("entity", "token") == [("payments", token_of("QUOTED-CARD"))]
 
 
 def test_a_build_that_fails_its_tests_is_not_published(spark, day, monkeypatch, tmp_path):
@@ -79,7 +95,9 @@ def test_a_build_that_fails_its_tests_is_not_published(spark, day, monkeypatch,
 
 
 def test_job_parameters_become_typed_options():
-    options = argument_parser().parse_args(["merge_card_history", "extracts", "--load-ends", "2026-08-01", "2026-08-02"])
+    options = argument_parser().parse_args(
+        ["merge_card_history", "extracts", "--load-ends", "2026-08-01", "2026-08-02"]
+    )
     assert (options.data_dir, options.load_ends) == ("extracts", [date(2026, 8, 1), date(2026, 8, 2)])
 
 

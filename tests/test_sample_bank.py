@@ -33,7 +33,8 @@ FACT_SOURCES = {
     ),
     "ledger_entries": (
         "gl_transaction_id, entry_no",
-        f"posting_date {END_OF_DAY} AS instant, account_id AS account, entry_currency_code AS currency FROM ledger_entries",
+        f"""posting_date {END_OF_DAY} AS instant, account_id AS account, entry_currency_code AS currency
+            FROM ledger_entries""",
     ),
     "fraud_alerts": (
         "transaction_id, alert_no",
@@ -41,7 +42,10 @@ FACT_SOURCES = {
            customer_id AS customer FROM decoded_alerts JOIN current_transactions USING (transaction_id)
            LEFT JOIN primary_holders USING (account_id)""",
     ),
-    "login_sessions": ("login_session_id", "started_at AS instant, customer_id AS customer FROM current_login_sessions"),
+    "login_sessions": (
+        "login_session_id",
+        "started_at AS instant, customer_id AS customer FROM current_login_sessions",
+    ),
     "loan_applications": ("loan_application_id", f"applied_at AS instant, {LENDING} FROM current_loan_applications"),
     "loan_installments": (
         "loan_application_id, installment_no",
@@ -58,7 +62,9 @@ FACT_SOURCES = {
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
-    longest_first = sorted(RESTATED, key=lambda name: not name.startswith(("backfill", "ingest", "reattempt", "stream")))
+    longest_first = sorted(
+        RESTATED, key=lambda name: not name.startswith(("backfill", "ingest", "reattempt", "stream"))
+    )
     return Results(spark, str(sample_dir / "sf0.001"), [*longest_first, *OTHERS])
 
 
@@ -102,12 +108,20 @@ def test_other_facts_point_at_the_version_valid_at_their_instant(results, name):
     key, source = FACT_SOURCES[name]
     sources = results.query(f"SELECT * REPLACE (instant::TIMESTAMPTZ AS instant) FROM (SELECT {key}, {source})")
     for dimension in FACTS[name].references:
-        members = results["gold_dimensions"].pick("durable_key", "valid_from", "valid_to", "surrogate_key", dimension=dimension)
+        members = results["gold_dimensions"].pick(
+            "durable_key", "valid_from", "valid_to", "surrogate_key", dimension=dimension
+        )
         expected = Rows()
         for fact in sources:
-            valid = [sk for of, opens, closes, sk in members if of == str(fact[dimension]) and opens <= fact["instant"] < closes]
+            valid = [
+                sk
+                for of, opens, closes, sk in members
+                if of == str(fact[dimension]) and opens <= fact["instant"] < closes
+            ]
             reserved = -2 if fact[dimension] is None and dimension in FACTS[name].optional else -1
-            expected.append({**{column: fact[column] for column in key.split(", ")}, f"{dimension}_sk": (valid or [reserved])[0]})
+            expected.append(
+                {**{column: fact[column] for column in key.split(", ")}, f"{dimension}_sk": (valid or [reserved])[0]}
+            )
         assert_same_rows(results[f"fact_{name}"], expected)
 
 
@@ -123,7 +137,11 @@ def test_digest_equals_one_computed_row_by_row(results, entity):
     log = pq.read_table(f"{results.data_dir}/{entity}.parquet")
     rows = log.select([field.name for field in log.schema if not pa.types.is_list(field.type)]).to_pylist()
     digests = [hashlib.md5("\x1f".join(map(text, row.values())).encode()).hexdigest() for row in rows]
-    expected = (len(rows), sum(int(digest[:8], 16) for digest in digests), sum(int(digest[8:16], 16) for digest in digests))
+    expected = (
+        len(rows),
+        sum(int(digest[:8], 16) for digest in digests),
+        sum(int(digest[8:16], 16) for digest in digests),
+    )
     assert results["table_digest"].pick("row_count", "sum_first", "sum_second", entity=entity) == [expected]
 
 
@@ -146,8 +164,12 @@ def test_the_saved_triage_model_ranks_later_alerts_better_than_their_score(spark
     key = ("transaction_id", "alert_no")
     scored = Rows.of(alert_triage_model(spark, data_dir, model_root=str(tmp_path))).pick(*key, "fraud_probability")
     probabilities = {(transaction, number): probability for transaction, number, probability in scored}
-    alerts = Results(spark, data_dir, []).restated("decoded_alerts").pick(*key, "is_fraud", "alert_score", is_final=True)
-    held_out = [(is_fraud, probabilities[t, n], score or 0) for t, n, is_fraud, score in alerts if (t, n) in probabilities]
+    alerts = Results(spark, data_dir, []).restated("decoded_alerts").pick(
+        *key, "is_fraud", "alert_score", is_final=True
+    )
+    held_out = [
+        (is_fraud, probabilities[t, n], score or 0) for t, n, is_fraud, score in alerts if (t, n) in probabilities
+    ]
 
     def area(column):
         pairs = [(fraud[column], other[column]) for fraud in held_out if fraud[0] for other in held_out if not other[0]]
@@ -155,5 +177,7 @@ def test_the_saved_triage_model_ranks_later_alerts_better_than_their_score(spark
 
     assert len(held_out) >= 100 and area(1) > area(2)
     assert spark.read.parquet(f"{tmp_path}/quality").first().model_auc == pytest.approx(area(1))
-    later = triage.labelled_alerts(fraud_alerts(Silver.over_extracts(spark, data_dir)), date(2026, 6, 1)).where("is_new")
+    later = (
+        triage.labelled_alerts(fraud_alerts(Silver.over_extracts(spark, data_dir)), date(2026, 6, 1)).where("is_new")
+    )
     assert Rows.of(triage.TriageModel.load(f"{tmp_path}/model").score(later)).pick(*key, "fraud_probability") == scored

@@ -36,7 +36,9 @@ def results(run_jobs):
     bank.rates("2026-09-04", USD=2)
     bank.rates("2026-09-08", USD=3, OLD=0)
     for number, (booked_at, currency, *_) in CONVERSIONS.items():
-        bank.add("transactions", number, booked_at=booked_at, transaction_currency_code=currency, transaction_amount=-1.23)
+        bank.add(
+            "transactions", number, booked_at=booked_at, transaction_currency_code=currency, transaction_amount=-1.23
+        )
     bank.code("transaction_types", "card_purchase", day="2026-09-10", is_customer_initiated=False)
 
     bank.add("customers", 1, day="2026-07-20", is_deleted=True)
@@ -90,7 +92,9 @@ def test_late_rates_restate_what_was_provisional(results):
 
 
 def test_a_delete_closes_a_version_and_a_restore_leaves_a_gap(results):
-    assert results["customer_history"].pick("valid_from", "valid_to", "is_current", "risk_band_code", customer_id=1) == [
+    assert results["customer_history"].pick(
+        "valid_from", "valid_to", "is_current", "risk_band_code", customer_id=1
+    ) == [
         (EPOCH, "2026-07-23", False, "A"),
         ("2026-07-25", NEVER, True, None),
     ]
@@ -146,12 +150,19 @@ def test_each_way_of_damaging_a_history_is_found(spark):
     assert len(problems) == 6 and all(name == problem for name, problem in problems)
 
 
+def test_a_version_opened_by_a_change_of_balance_is_found(spark, results):
+    log, key = Extracts(spark, results.data_dir).table("accounts"), ["account_id"]
+    problems = silver_checks.history_problems(versions(log, key), log, key, ["current_balance_amount"])
+    assert Rows.of(problems).pick("updated_at", "problem") == [("2026-07-21", "unfounded")]
+
+
 def test_each_inconsistent_conversion_is_found(spark):
     rows = spark.sql(
         """SELECT *, 10 AS amount, TIMESTAMP '2026-08-03 20:00:00Z' AS at, DATE '2026-08-03' - age AS fx_rate_date
            FROM VALUES
             ('sound', 'USD', 5, 2, 1, true, false, true), ('amount', 'USD', 5.0001, 2, 0, false, false, false),
-            ('zero for missing', 'USD', 0, NULL, NULL, false, true, false), ('euro', 'EUR', 10, 1, 0, false, false, false),
+            ('zero for missing', 'USD', 0, NULL, NULL, false, true, false),
+            ('euro', 'EUR', 10, 1, 0, false, false, false),
             ('not carried', 'USD', 5, 2, 1, false, false, false), ('future', 'USD', 5, 2, -1, true, false, false)
            AS conversions(name, currency, amount_eur, fx_rate, age, fx_is_carried, fx_is_missing, fx_is_provisional)"""
     )
@@ -159,12 +170,16 @@ def test_each_inconsistent_conversion_is_found(spark):
 
 
 def test_checks_on_feed_tables_can_fail(spark):
-    calendar = spark.sql("SELECT 'USD' AS currency_code, DATE '2026-08-01' + int(id) AS calendar_date FROM range(0, 3, 2)")
+    calendar = spark.sql(
+        "SELECT 'USD' AS currency_code, DATE '2026-08-01' + int(id) AS calendar_date FROM range(0, 3, 2)"
+    )
     assert silver_checks.calendar_gaps(calendar).count() == 1
 
     listed = spark.sql("SELECT 'v' AS publisher_version, 'e' AS entity_id, array('a') AS names, array('b') AS aliases")
     assert silver_checks.list_version_differences(listed.selectExpr("*", "'a' AS name"), listed).count() == 1
 
-    files = spark.sql("SELECT DATE '2026-08-01' AS settlement_date, 1 AS file_sequence, id AS revision FROM range(1, 3)")
+    files = spark.sql(
+        "SELECT DATE '2026-08-01' AS settlement_date, 1 AS file_sequence, id AS revision FROM range(1, 3)"
+    )
     replaced = files.where("revision = 1")
     assert silver_checks.revision_differences(replaced, replaced, files).count() == 1
