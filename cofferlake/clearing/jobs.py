@@ -6,7 +6,7 @@ from cofferlake.clearing import deliveries, landing, records
 from cofferlake.functions.expressions import exprs, first_label, quoted
 from cofferlake.ingest.feeds import QUARANTINE_FOLDERS, refused_records
 from cofferlake.operators import gate
-from cofferlake.operators.staging import materialise
+from cofferlake.operators.staging import cached, materialise
 from cofferlake.privacy.vault import Vault
 from cofferlake.settings import token_key
 from cofferlake.sources.contracts import SETTLEMENTS
@@ -45,7 +45,8 @@ def clearing_detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Extracts(spark, data_dir).clearing_lines
     cleartext = records.cleartext_details(lines, deliveries.judge(lines).where("outcome = 'landed'"))
     landed = materialise(records.landed(records.tokenised_details(cleartext, token_key(spark)), SETTLEMENTS))
-    records.require_no_reference_in_payloads(cleartext, landed)
+    with cached(records.card_references(cleartext)) as references:
+        records.require_no_reference_in_payloads(references, landed)
     return landed.selectExpr(*SETTLEMENTS.columns, "raw_payload").drop("processor_id", "file_created_at")
 
 

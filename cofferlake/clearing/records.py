@@ -123,9 +123,16 @@ def with_repeats_refused(records: DataFrame, contract: Contract) -> DataFrame:
     return gate.refuse_repeats(records, ["delivery_id", *contract.key], ["line_no"], contract.key[0])
 
 
-def require_no_reference_in_payloads(cleartext: DataFrame, tokenised: DataFrame) -> None:
+def card_references(cleartext: DataFrame) -> DataFrame:
+    """The distinct card references of each delivery's valid details, as sightings for the vault."""
+    valid = cleartext.where("refusal IS NULL")
+    labels = (f"{quoted(SETTLEMENTS.entity)} AS entity", "'card_reference' AS column_name")
+    return valid.selectExpr("delivery_id", "batch_id", "ingest_date", *labels, "card_reference AS value").distinct()
+
+
+def require_no_reference_in_payloads(references: DataFrame, tokenised: DataFrame) -> None:
     """Stop if a landing payload still shows a card reference of its file, say in an added field."""
-    references = cleartext.where("refusal IS NULL").selectExpr("delivery_id", "card_reference AS needle")
+    needles = references.selectExpr("delivery_id", "value AS needle")
     payloads = tokenised.where("refusal IS NULL").selectExpr("delivery_id", "line_no", "raw_payload AS text")
-    leaks = find_substrings(payloads, references.distinct(), SHORTEST_GUARDED_REFERENCE, within=["delivery_id"])
+    leaks = find_substrings(payloads, needles, SHORTEST_GUARDED_REFERENCE, within=["delivery_id"])
     require_none(leaks, "a clearing payload holds a card reference in cleartext", PrivacyError)

@@ -9,9 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cofferlake.functions.clock import is_complete_month, months_through, utc_date
+from cofferlake.functions.clock import is_complete_month, month_of, months_apart, utc_date
 from cofferlake.functions.expressions import date_literal, exprs
-from cofferlake.functions.money import total
+from cofferlake.functions.money import TOTAL, total
 from cofferlake.gold.ledger import posted_movements
 from cofferlake.operators.rows import stack
 from cofferlake.operators.staging import measure
@@ -27,9 +27,10 @@ def each_month_end(periods: DataFrame, as_of: date) -> DataFrame:
     """One row per complete ``month`` whose last day, ``balance_date``, lies in the period."""
     return (
         periods.where("last_day(from_date) <= through_date")
-        .selectExpr("*", f"explode({months_through('from_date', 'through_date')}) AS month")
+        .selectExpr("*", f"explode(sequence(1, {months_apart('from_date', 'through_date + 1')})) AS _nth")
+        .selectExpr("* EXCEPT (_nth)", f"add_months({month_of('from_date')}, _nth - 1) AS month")
         .selectExpr("*", "last_day(month) AS balance_date")
-        .where(f"balance_date <= through_date AND {is_complete_month('month', as_of)}")
+        .where(is_complete_month("month", as_of))
     )
 
 
@@ -44,7 +45,7 @@ def balance_periods(silver: Silver, as_of: date) -> DataFrame:
         posted_movements(silver)
         .where("booked_at IS NOT NULL")
         .groupBy(*exprs("account_id", f"{utc_date('booked_at')} AS from_date"))
-        .agg(*exprs("sum(signed_amount) AS net_movement")),
+        .agg(*exprs(f"{total('signed_amount')} AS net_movement")),
         start="string(min(from_date))",
     )
     book_start = date_literal(book["start"] and date.fromisoformat(book["start"]))
@@ -52,21 +53,20 @@ def balance_periods(silver: Silver, as_of: date) -> DataFrame:
     openings = silver.current("accounts").selectExpr(
         "account_id",
         f"{opens} AS from_date",
+        "true AS is_opening",
+        f"CAST(0 AS {TOTAL}) AS net_movement",
         f"struct({closes} AS closes, currency_code, account_type_code) AS account",
     )
-    so_far = "OVER (PARTITION BY account_id ORDER BY from_date)"
+    so_far = "OVER (PARTITION BY account_id ORDER BY from_date, is_opening DESC)"
     return (
         stack([daily, openings])
-        .repartition("account_id")
-        .groupBy("account_id", "from_date")
-        .agg(*exprs(f"{total('net_movement')} AS net_movement", "max(account) AS account"))
         .selectExpr(
-            "* EXCEPT (account)",
-            f"max(account) {so_far} AS account",
+            "* EXCEPT (account, is_opening)",
+            f"last(account, true) {so_far} AS account",
             f"sum(net_movement) {so_far} AS balance_amount",
             f"lead(from_date) {so_far} AS next_change",
         )
-        .where("from_date <= account.closes")
+        .where("from_date <= account.closes AND NOT from_date <=> next_change")
         .selectExpr(
             "* EXCEPT (account, next_change)",
             "least(next_change - 1, account.closes) AS through_date",

@@ -18,7 +18,7 @@ from cofferlake.ingest.schema_drift import catalogues, schema_drift
 from cofferlake.operators.gate import BREAKING_DRIFT, DUPLICATE_KEY, NULL_KEY, NULL_VALUE
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import first_per, repeat_rows, stack
-from cofferlake.operators.staging import broadcast_if_small, materialise, measure
+from cofferlake.operators.staging import broadcast_if_small, lookup_table, materialise, measure
 from cofferlake.privacy.tokenise import identifier_values, tokenise
 from cofferlake.privacy.vault import Vault
 from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES, TRANSACTIONS, Contract
@@ -56,19 +56,23 @@ def landing_rows(log: DataFrame, contract: Contract) -> DataFrame:
 
 
 def refusals(headers: DataFrame) -> DataFrame:
-    """The rows that ``landing_rows`` leaves out, with their reason; ``copies`` counts equal ones."""
+    """The rows that ``landing_rows`` leaves out, with their reason; ``copies`` counts equal ones.
+
+    One aggregation finds the few keys that repeat; only their rows and the incomplete ones go further.
+    """
     record = [*BATCH_KEY, "record_key"]
-    states = headers.groupBy(*record, "updated_at", "key_column", "null_column").count()
     repeated = (
-        states.groupBy(*record)
-        .agg(*exprs("max(IF(null_column IS NULL, updated_at, NULL)) AS landed_at", "sum(count) AS reads"))
+        headers.groupBy(*record)
+        .agg(*exprs("max(IF(null_column IS NULL, updated_at, NULL)) AS landed_at", "count(*) AS reads"))
         .where("reads > 1")
     )
     is_repeat = "updated_at <= landed_at"
     reason = first_label({NULL_KEY: "record_key IS NULL", DUPLICATE_KEY: is_repeat, NULL_VALUE: "true"})
     return (
-        lookup(states, repeated, record)
+        lookup(headers, lookup_table(repeated), record)
         .where("reads IS NOT NULL OR null_column IS NOT NULL")
+        .groupBy(*record, "updated_at", "key_column", "null_column", "landed_at")
+        .count()
         .selectExpr(
             *record,
             "updated_at",

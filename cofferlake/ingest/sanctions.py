@@ -169,8 +169,9 @@ def land_snapshots(payloads: DataFrame, lake: Lake, last_day: date | None = None
         "nullif(outcome, 'landed') AS failure_reason",
         "IF(outcome = 'landed', published_at, NULL) AS watermark_to",
     )
-    batches = lake.pending(contract.source, attempts)
-    records = materialise(entity_records(payloads, batches.where("outcome IN ('landed', 'breaking_drift')")))
-    gated = materialise(gate.refuse_repeats(records, ["payload_id", "entity_id"], ["line_no"], "entity_id"))
+    batches, size = measure(lake.pending(contract.source, attempts), batches="count(*)")
+    parsed = broadcast_if_small(batches.where("outcome IN ('landed', 'breaking_drift')"), size["batches"])
+    records = materialise(entity_records(payloads, parsed))
+    gated = gate.refuse_repeats(records, ["payload_id", "entity_id"], ["line_no"], "entity_id")
     land_records(lake, batches, {contract.entity: gated}, lambda: log_drift(lake, contract, drift_rows(judged)))
     lake.record(SNAPSHOT_SIGHTINGS, contract.source, judged)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cofferlake.functions.expressions import any_null, evaluated_once, exprs, listed, quoted
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import first_per
+from cofferlake.operators.staging import lookup_table
 
 WRONG_FIELD_COUNT = "wrong field count"
 NOT_AN_OBJECT = "not a JSON object"
@@ -53,8 +54,8 @@ def refuse_repeats(
     """Refuse the records that follow their key's first valid one; a refused record reserves nothing.
 
     A repeated key outranks a missing value as the reason, but not a record that can't be read.
-    Repeated keys are found by aggregation and are usually few enough to broadcast. The records are
-    read twice, so materialise them if they were costly to parse.
+    Repeated keys are found by aggregation and are usually few enough to broadcast, so the records
+    are read twice but never shuffled whole.
     """
     position = f"struct({listed(order)})"
     contested = (
@@ -66,4 +67,4 @@ def refuse_repeats(
     )
     repeats = f"{position} > _landed AND (refusal IS NULL OR refusal.reason = {quoted(NULL_VALUE)})"
     refusal = f"coalesce({refuse(repeats, DUPLICATE_KEY, column)}, refusal)"
-    return lookup(records, contested, key).withColumn("refusal", F.expr(refusal)).drop("_landed")
+    return lookup(records, lookup_table(contested), key).withColumn("refusal", F.expr(refusal)).drop("_landed")

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from typing import Any
 
@@ -40,7 +42,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep cleartext on the executors for a few readers, and off shared storage. Lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise the rows and compute named aggregates over them in the same pass."""
     observation = Observation()
     metrics = exprs(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items()))

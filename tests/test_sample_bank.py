@@ -2,6 +2,7 @@
 
 import hashlib
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
@@ -21,44 +22,6 @@ from tests.results import STATEMENTS, Results, Rows, assert_same_rows
 RESTATED = [name for name in JOBS if name in STATEMENTS]
 OTHERS = ["gold_dimensions", *(f"fact_{name}" for name in FACTS), "table_digest", "approx_monthly_activity"]
 
-END_OF_DAY = "+ INTERVAL 86399 SECOND"
-LENDING = "customer_id AS customer, loan_product_code AS loan_product, currency_code AS currency"
-
-# Per fact: its key, and SQL for that key, the fact's instant and its durable key in each dimension.
-FACT_SOURCES = {
-    "payments": (
-        "payment_id",
-        """initiated_at AS instant, account_id AS account, customer_id AS customer, payment_currency_code AS currency
-           FROM current_payments LEFT JOIN primary_holders USING (account_id)""",
-    ),
-    "ledger_entries": (
-        "gl_transaction_id, entry_no",
-        f"""posting_date {END_OF_DAY} AS instant, account_id AS account, entry_currency_code AS currency
-            FROM ledger_entries""",
-    ),
-    "fraud_alerts": (
-        "transaction_id, alert_no",
-        """coalesce(alerted_at, booked_at) AS instant, fraud_rule_code AS detection_rule, card_id AS card,
-           customer_id AS customer FROM decoded_alerts JOIN current_transactions USING (transaction_id)
-           LEFT JOIN primary_holders USING (account_id)""",
-    ),
-    "login_sessions": (
-        "login_session_id",
-        "started_at AS instant, customer_id AS customer FROM current_login_sessions",
-    ),
-    "loan_applications": ("loan_application_id", f"applied_at AS instant, {LENDING} FROM current_loan_applications"),
-    "loan_installments": (
-        "loan_application_id, installment_no",
-        f"""due.due_date {END_OF_DAY} AS instant, {LENDING}
-            FROM loan_book, unnest(installments) WITH ORDINALITY listed(due, installment_no)""",
-    ),
-    "card_settlements": (
-        "settlement_date, file_sequence, transaction_reference",
-        f"""clearing_date {END_OF_DAY} AS instant, card_id AS card, merchant_code AS merchant,
-            settlement_currency AS currency FROM silver_card_settlements""",
-    ),
-}
-
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
@@ -97,32 +60,26 @@ def test_transaction_facts_take_the_versions_of_their_booking(results):
 
 
 @pytest.mark.parametrize("name", FACTS)
-def test_every_fact_key_exists_in_its_separately_built_dimension(results, name):
-    for dimension in FACTS[name].references:
-        members = set(results["gold_dimensions"].pick("surrogate_key", dimension=dimension))
-        assert set(results[f"fact_{name}"].pick(f"{dimension}_sk")) <= members
-
-
-@pytest.mark.parametrize("name", FACT_SOURCES)
-def test_other_facts_point_at_the_version_valid_at_their_instant(results, name):
-    key, source = FACT_SOURCES[name]
-    sources = results.query(f"SELECT * REPLACE (instant::TIMESTAMPTZ AS instant) FROM (SELECT {key}, {source})")
-    for dimension in FACTS[name].references:
-        members = results["gold_dimensions"].pick(
-            "durable_key", "valid_from", "valid_to", "surrogate_key", dimension=dimension
+def test_facts_point_at_the_version_valid_at_their_instant(results, name):
+    fact, references = FACTS[name], results.restated(f"references_of_{name}")
+
+    def resolved(dimension, durable_key, instant):
+        if durable_key is None and dimension in fact.optional:
+            return -2
+        valid = [key for opens, closes, key in versions[dimension, str(durable_key)] if opens <= instant < closes]
+        return valid[0] if valid else -1
+
+    versions = defaultdict(list)
+    for row in results["gold_dimensions"]:
+        versions[row["dimension"], row["durable_key"]].append(
+            (row["valid_from"], row["valid_to"], row["surrogate_key"])
+        )
+    for row in references:
+        instant = row.pop("instant")
+        row.update(
+            {f"{dimension}_sk": resolved(dimension, row.pop(dimension), instant) for dimension in fact.references}
         )
-        expected = Rows()
-        for fact in sources:
-            valid = [
-                sk
-                for of, opens, closes, sk in members
-                if of == str(fact[dimension]) and opens <= fact["instant"] < closes
-            ]
-            reserved = -2 if fact[dimension] is None and dimension in FACTS[name].optional else -1
-            expected.append(
-                {**{column: fact[column] for column in key.split(", ")}, f"{dimension}_sk": (valid or [reserved])[0]}
-            )
-        assert_same_rows(results[f"fact_{name}"], expected)
+    assert_same_rows(results[f"fact_{name}"], references)
 
 
 @pytest.mark.parametrize("entity", CORE)
