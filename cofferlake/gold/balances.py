@@ -13,7 +13,7 @@ from cofferlake.functions.clock import is_complete_month, month_of, months_apart
 from cofferlake.functions.expressions import date_literal, exprs
 from cofferlake.functions.money import TOTAL, total
 from cofferlake.gold.ledger import posted_movements
-from cofferlake.operators.rows import stack
+from cofferlake.operators.rows import spread, stack
 from cofferlake.operators.staging import measure
 from cofferlake.silver.layer import Silver, reused
 
@@ -46,9 +46,9 @@ def balance_periods(silver: Silver, as_of: date) -> DataFrame:
         .where("booked_at IS NOT NULL")
         .groupBy(*exprs("account_id", f"{utc_date('booked_at')} AS from_date"))
         .agg(*exprs(f"{total('signed_amount')} AS net_movement")),
-        start="string(min(from_date))",
+        start="min(from_date)",
     )
-    book_start = date_literal(book["start"] and date.fromisoformat(book["start"]))
+    book_start = date_literal(book["start"])
     opens, closes = f"greatest(opened_date, {book_start})", f"least(closed_date, {date_literal(as_of)})"
     openings = silver.current("accounts").selectExpr(
         "account_id",
@@ -59,7 +59,7 @@ def balance_periods(silver: Silver, as_of: date) -> DataFrame:
     )
     so_far = "OVER (PARTITION BY account_id ORDER BY from_date, is_opening DESC)"
     return (
-        stack([daily, openings])
+        spread(stack([daily, openings]), "account_id")
         .selectExpr(
             "* EXCEPT (account, is_opening)",
             f"last(account, true) {so_far} AS account",

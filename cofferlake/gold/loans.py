@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cofferlake.functions.clock import utc_date
 from cofferlake.functions.expressions import date_literal, exprs
 from cofferlake.functions.money import MONEY, TOTAL
+from cofferlake.operators.rows import spread
 
 IS_LOAN = "loan_id IS NOT NULL AND disbursed_date IS NOT NULL AND principal_amount IS NOT NULL"
 
@@ -40,7 +41,7 @@ def loan_periods(applications: DataFrame, as_of: date) -> DataFrame:
     )
     with_opening = "array_append(coalesce(installments, array()), get(installments, -1))"
     return (
-        applications.where(IS_LOAN)
+        spread(applications.where(IS_LOAN), "loan_application_id")
         .selectExpr(*_TERMS, f"explode({with_opening}) AS due")
         .selectExpr(
             "*",
@@ -103,8 +104,9 @@ def level_payment_schedule(applications: DataFrame) -> DataFrame:
     next_balance = f"IF(n = term, 0, greatest({owed} + {interest(owed)} - level, 0))"
     balances = f"aggregate(sequence(1, term), array(principal), (path, n) -> array_append(path, {next_balance}))"
     steps = "arrays_zip(slice(balances, 1, term), slice(balances, 2, term))"
+    loans = applications.where(f"{IS_LOAN} AND principal_amount > 0 AND term_months > 0 AND nominal_annual_rate >= 0")
     return (
-        applications.where(f"{IS_LOAN} AND principal_amount > 0 AND term_months > 0 AND nominal_annual_rate >= 0")
+        spread(loans, "loan_application_id")
         .selectExpr(
             "loan_application_id",
             "disbursed_date",

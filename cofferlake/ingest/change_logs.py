@@ -146,7 +146,7 @@ def _stage(
     """Write bronze, quarantine and vault for the batches; returns their registry rows, if any."""
     source = CONTRACTS[next(iter(logs))].source
     batches, size = measure(
-        lake.pending(source, batches), batches="count(*)", read="sum(rows_read)", first_day="string(min(ingest_date))"
+        lake.pending(source, batches), batches="count(*)", read="sum(rows_read)", first_day="min(ingest_date)"
     )
     if not size["batches"]:
         return None
@@ -155,7 +155,9 @@ def _stage(
     readable = broadcast_if_small(readable, size["batches"])
 
     def pending(entity: str) -> DataFrame:
-        rows = logs[entity].selectExpr("* EXCEPT (ingest_date)", f"{entity_of(CONTRACTS[entity])} AS entity")
+        """No row is older than its batch, so the scan can skip everything before the resume day."""
+        recent = logs[entity].where(f"ingest_date >= {date_literal(size['first_day'])}")
+        rows = recent.selectExpr("* EXCEPT (ingest_date)", f"{entity_of(CONTRACTS[entity])} AS entity")
         return rows.join(readable, list(BATCH_KEY))
 
     read = {entity: pending(entity) for entity in logs}
@@ -163,7 +165,7 @@ def _stage(
 
     def write_bronze(entity: str) -> int:
         tokenised = tokenise(landed[entity], CONTRACTS[entity].identifiers, key)
-        return lake.write_bronze(CONTRACTS[entity], tokenised, quoted(extracts.path(entity)))
+        return lake.write_bronze(CONTRACTS[entity], tokenised, quoted(extracts.path(entity)), size["read"])
 
     def write_quarantine() -> tuple[DataFrame, int]:
         refused = materialise(refusals(row_headers(read)))

@@ -8,7 +8,7 @@ from cofferlake.functions.clock import days_through, instant
 from cofferlake.functions.expressions import exprs, first_label
 from cofferlake.functions.json_values import json_rate, json_string, parse_json
 from cofferlake.functions.parsing import strict_date
-from cofferlake.ingest.feeds import land_responses
+from cofferlake.ingest.feeds import land_responses, unregistered_payloads
 from cofferlake.ingest.responses import request_batches, responses
 from cofferlake.operators.gate import UNPARSEABLE, apply_rules, refuse
 from cofferlake.operators.staging import materialise
@@ -122,7 +122,7 @@ def unpublished_dates(judged: DataFrame, batches: DataFrame) -> DataFrame:
 
 def land_rates(payloads: DataFrame, lake: Lake, contract: Contract, last_day: date | None = None) -> None:
     """Land the daily feed (``FX_RATES``) or the history backfill (``FX_HISTORY``)."""
-    judged = responses(payloads, contract.source)
+    judged = responses(unregistered_payloads(payloads, lake, contract), contract.source)
     quoted_rates = materialise(quotes(judged))
     batches = rate_batches(quoted_rates)
     if contract is FX_HISTORY:

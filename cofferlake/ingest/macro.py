@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cofferlake.functions.expressions import evaluated_once
 from cofferlake.functions.json_values import parse_json
 from cofferlake.functions.parsing import strict_date, strict_decimal
-from cofferlake.ingest.feeds import land_responses
+from cofferlake.ingest.feeds import land_responses, unregistered_payloads
 from cofferlake.ingest.responses import request_batches, responses
 from cofferlake.operators.gate import NULL_KEY, apply_rules, first_valid, refuse_nulls, refuse_unparsed
 from cofferlake.sources.contracts import MACRO_SERIES
@@ -55,5 +55,7 @@ def landed_observations(payloads: DataFrame) -> DataFrame:
 
 
 def land_series(payloads: DataFrame, lake: Lake, last_day: date | None = None) -> None:
+    """Land the batches of series requests that are due and not yet registered."""
+    payloads = unregistered_payloads(payloads, lake, MACRO_SERIES)
     judged = responses(payloads, "macro")
     land_responses(lake, MACRO_SERIES, judged, request_batches(judged), observation_records(payloads), _ORDER, last_day)

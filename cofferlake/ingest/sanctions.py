@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cofferlake.functions.clock import utc_date
-from cofferlake.functions.expressions import first_label, quoted, text_array
+from cofferlake.functions.expressions import exprs, first_label, quoted, text_array
 from cofferlake.functions.json_values import json_string, object_keys, parse_json
 from cofferlake.functions.parsing import strict_timestamp
 from cofferlake.ingest.feeds import land_records, log_drift
 from cofferlake.ingest.responses import drift_of, drift_rows
 from cofferlake.operators import gate
-from cofferlake.operators.rows import stack
+from cofferlake.operators.rows import spread, stack
 from cofferlake.operators.staging import broadcast_if_small, materialise, measure
 from cofferlake.sources.contracts import SANCTIONS_ENTITIES
 from cofferlake.sources.lake import SNAPSHOT_SIGHTINGS, Lake, due_by
@@ -29,20 +29,31 @@ _PROPERTIES = {
     "countries": "country",
 }
 
-_LINES = r"split(body, '\n')"
-_SNAPSHOT_BATCH = "concat(batch_id, '-', payload_id) AS batch_id"
+
+def _lines(snapshots: DataFrame) -> DataFrame:
+    """The non-blank lines of each ``body``, spread out so that no task has to parse a whole list."""
+    numbered = snapshots.selectExpr("* EXCEPT (body)", r"posexplode(split(body, '\n')) AS (position, raw_payload)")
+    lines = numbered.where(r"raw_payload RLIKE r'\S'").selectExpr("* EXCEPT (position)", "position + 1 AS line_no")
+    return spread(lines, "payload_id", "line_no")
 
 
 def with_findings(payloads: DataFrame) -> DataFrame:
-    """Sanctions payloads with ``findings``: keys that any entity lacks, or has beyond the agreed."""
-    expected = text_array(ENTITY_KEYS)
-    key_sets = f"array_compact(array_distinct(transform({_LINES}, line -> {object_keys('line')})))"
+    """Sanctions payloads with ``findings``: keys that any entity lacks, or has beyond the agreed.
+
+    Each snapshot becomes a batch of its own.
+    """
+    snapshots, expected = payloads.where("kind = 'sanctions'"), text_array(ENTITY_KEYS)
     removed = drift_of(f"array_except({expected}, keys)", "removed_column")
     added = drift_of(f"array_except(keys, {expected})", "additive")
-    findings = f"array_distinct(flatten(transform({key_sets}, keys -> concat({removed}, {added}))))"
-    return payloads.where("kind = 'sanctions'").selectExpr(
-        "* EXCEPT (batch_id)", _SNAPSHOT_BATCH, f"{findings} AS findings"
+    findings = (
+        _lines(snapshots.select("payload_id", "body"))
+        .selectExpr("payload_id", f"{object_keys('raw_payload')} AS keys")
+        .selectExpr("payload_id", f"explode(concat({removed}, {added})) AS finding")
+        .groupBy("payload_id")
+        .agg(*exprs("collect_set(finding) AS findings"))
     )
+    batch_id = "concat(batch_id, '-', payload_id) AS batch_id"
+    return snapshots.join(findings, "payload_id", "left").selectExpr("* EXCEPT (batch_id)", batch_id)
 
 
 def _snapshots(payloads: DataFrame) -> DataFrame:
@@ -116,13 +127,10 @@ def entity_records(payloads: DataFrame, snapshots: DataFrame) -> DataFrame:
             for key in ("first_seen", "last_change")
         },
     }
+    bodies = payloads.where("kind = 'sanctions'").selectExpr("payload_id", "request_key AS source_file", "body")
     rows = (
-        payloads.where("kind = 'sanctions'")
-        .selectExpr("payload_id", "request_key AS source_file", "body")
-        .join(snapshots.selectExpr(*header), "payload_id")
-        .selectExpr("* EXCEPT (body)", f"posexplode({_LINES}) AS (position, raw_payload)")
-        .where(r"raw_payload RLIKE r'\S'")
-        .selectExpr("* EXCEPT (position)", "position + 1 AS line_no", f"{sent} AS sent")
+        _lines(bodies.join(snapshots.selectExpr(*header), "payload_id"))
+        .selectExpr("*", f"{sent} AS sent")
         .selectExpr(
             "*",
             *(f"{value} AS {column}" for column, (_, value) in typed.items()),

@@ -32,6 +32,14 @@ def first_per(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal the rows out to every core by key, ahead of work that far outweighs their bytes.
+
+    Adaptive execution sizes tasks by input bytes and would give such rows to very few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def list_elements(rows: DataFrame, column: str, position: str) -> DataFrame:
     """One row per element of a list of structs: the other columns, its ``position`` from 1, and its fields."""
     exploded = rows.selectExpr(f"* EXCEPT ({column})", f"posexplode({column}) AS (_index, _element)")

@@ -68,10 +68,10 @@ class RateBook:
         following = "lead(rate_date) OVER (PARTITION BY currency_code ORDER BY rate_date) AS next_rate_date"
         stored, size = measure(
             rates.selectExpr("currency_code", "rate_date", "rate", following),
-            latest="string(max(rate_date))",
+            latest="max(rate_date)",
             day_rows="count(*) + count_if(next_rate_date IS NULL) * datediff(max(rate_date), min(rate_date))",
         )
-        return cls(stored, size["latest"] and date.fromisoformat(size["latest"]), size["day_rows"] or 0)
+        return cls(stored, size["latest"], size["day_rows"] or 0)
 
     def through(self, last_date: date) -> "RateBook":
         """The book as it was when no later rate had landed."""

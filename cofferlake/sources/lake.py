@@ -183,10 +183,10 @@ class Lake:
     def bronze_path(self, contract: Contract) -> str:
         return f"{self.root}/bronze/{contract.source}/{contract.entity}"
 
-    def write_bronze(self, contract: Contract, rows: DataFrame, source_file: str) -> int:
+    def write_bronze(self, contract: Contract, rows: DataFrame, source_file: str, at_most: int | None = None) -> int:
         """Write tokenised rows of unregistered batches, replacing what an earlier attempt left.
 
-        ``source_file`` is an expression. Returns the number of rows written.
+        ``source_file`` is an expression. Returns the number of rows written, which ``at_most`` bounds.
         """
         audited = rows.selectExpr(
             *contract.log_columns,
@@ -197,7 +197,7 @@ class Lake:
             *(["raw_payload AS _raw_payload"] if "raw_payload" in rows.columns else []),
         )
         folders = [name for name in (contract.entity_column, "ingest_date", "batch_id") if name]
-        return storage.replace_folders(audited, self.bronze_path(contract), folders)
+        return storage.replace_folders(audited, self.bronze_path(contract), folders, at_most)
 
     def bronze_files(self, contract: Contract) -> DataFrame:
         """Everything stored, registered or not; batch and ingest date come from the folders."""
@@ -214,8 +214,11 @@ class Lake:
         return files.join(batches, is_registered, "left_semi")
 
     def write_quarantine(self, source: str, refused: DataFrame, folders: Sequence[str] = BATCH_KEY) -> int:
-        rows = storage.conform(refused, QUARANTINE_COLUMNS)
-        return storage.replace_folders(rows, self._quarantine_path(source), folders)
+        """Write the refused records of unregistered batches and return their number."""
+        rows, size = measure(storage.conform(refused, QUARANTINE_COLUMNS), refused="count(*)")
+        if not size["refused"]:
+            return 0
+        return storage.replace_folders(rows, self._quarantine_path(source), folders, size["refused"])
 
     def quarantine(self, source: str) -> DataFrame:
         return storage.read_table(self.spark, self._quarantine_path(source), QUARANTINE_COLUMNS)

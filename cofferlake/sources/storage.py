@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cofferlake.functions.expressions import exprs, listed
+from cofferlake.operators.rows import spread
+
+_ROWS_FOR_ONE_TASK = 200_000
 
 
 def _located(spark: SparkSession, path: str):
@@ -61,11 +64,17 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _counted(rows: DataFrame, folders: Sequence[str]) -> tuple[DataFrame, Observation]:
-    """Size the output files: rebalancing merges small folders' tasks and splits a large folder's."""
+def _counted(rows: DataFrame, folders: Sequence[str], at_most: int | None = None) -> tuple[DataFrame, Observation]:
+    """Arrange the rows for writing, and count them as they pass.
+
+    Rebalancing splits a large folder over tasks. But it gives many small folders to one task, which
+    then waits on the file system for each in turn, so rows known to be few are spread instead.
+    """
+    if folders:
+        are_few = at_most is not None and at_most <= _ROWS_FOR_ONE_TASK
+        rows = spread(rows, *folders) if are_few else rows.hint("rebalance", *folders)
     written = Observation()
-    sized = rows.hint("rebalance", *folders) if folders else rows
-    return sized.observe(written, *exprs("count(*) AS row_count")), written
+    return rows.observe(written, *exprs("count(*) AS row_count")), written
 
 
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:
@@ -81,9 +90,12 @@ def stored(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
-def replace_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> int:
-    """Write the partitions that the rows belong to, leaving all others alone; returns the count."""
-    counted, written = _counted(rows, folders)
+def replace_folders(rows: DataFrame, path: str, folders: Sequence[str], at_most: int | None = None) -> int:
+    """Write the partitions that the rows belong to, leaving all others alone; returns the count.
+
+    ``at_most`` is a bound on that count, if the caller knows one.
+    """
+    counted, written = _counted(rows, folders, at_most)
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*folders).parquet(path)
     return written.get["row_count"]
