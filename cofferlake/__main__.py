@@ -31,6 +31,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def argument_parser() -> argparse.ArgumentParser:
+    """One command per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="cofferlake", description="Run one job of the bank's lakehouse.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -43,6 +44,7 @@ def argument_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     options = vars(argument_parser().parse_args(arguments))
     job, output = JOBS[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -179,7 +179,7 @@ def admit(deliveries: DataFrame, sightings: DataFrame | None = None) -> DataFram
     """Add each delivery's ``outcome``, deciding in arrival order after all earlier ``sightings``.
 
     Content identifies a delivery, never its file name. A delivery isn't a copy of itself, so a
-    parked one can be judged again.
+    parked one can be judged again. The windows see one row per file, never its lines.
     """
     if sightings is None:
         known = deliveries.selectExpr("*", "delivery_id AS first_holder", "false AS is_declared")

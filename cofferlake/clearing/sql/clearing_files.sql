@@ -7,7 +7,8 @@ WITH files AS (
 )
 SELECT delivery_id, arrived_at, sha256(content) AS checksum, records[2] AS field_names,
        row_number() OVER (ORDER BY arrived_at, delivery_id) AS arrival,
-       if(regexp_full_match(records[1][3], '\d{4}-\d\d-\d\d'), try_cast(records[1][3] AS DATE), NULL) AS settlement_date,
+       if(regexp_full_match(records[1][3], '\d{4}-\d\d-\d\d'), try_cast(records[1][3] AS DATE),
+       NULL) AS settlement_date,
        if(regexp_full_match(records[1][4], '-?\d+'), try_cast(records[1][4] AS INT), NULL) AS file_sequence,
        if(regexp_full_match(records[1][5], '-?\d+'), try_cast(records[1][5] AS INT), NULL) AS revision,
        CASE WHEN contains(content, chr(65533)) THEN 'encoding'

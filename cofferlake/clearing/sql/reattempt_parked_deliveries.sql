@@ -9,7 +9,8 @@ WITH files AS (
                              WHERE e.settlement_date = d.settlement_date AND e.file_sequence = d.file_sequence
                                AND e.revision = d.revision
                                AND (e.outcome = 'landed' OR (e.is_parked AND e.contract_version = 1 AND e.fault IS NULL
-                                                             AND NOT e.still_breaks AND e.arrival < d.arrival))) THEN 'conflict'
+                                                             AND NOT e.still_breaks
+                                                             AND e.arrival < d.arrival))) THEN 'conflict'
                 WHEN still_breaks THEN 'breaking_drift' ELSE 'landed' END AS outcome
     FROM files d WHERE is_parked
 )

@@ -38,6 +38,7 @@ def minutes_before(at: str, minutes: int) -> str:
 
 
 def next_weekday(day: str) -> str:
+    """The next Monday-to-Friday day; there is no holiday calendar."""
     return f"date_add({day}, CASE weekday({day}) WHEN 4 THEN 3 WHEN 5 THEN 2 ELSE 1 END)"
 
 
@@ -47,6 +48,7 @@ def months_apart(earlier: str, later: str) -> str:
 
 
 def is_complete_month(month: str, as_of: date) -> str:
+    """Whether a month ended before the as-of date."""
     return f"last_day({month}) < {date_literal(as_of)}"
 
 

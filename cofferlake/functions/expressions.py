@@ -22,10 +22,12 @@ def quoted(text: str) -> str:
 
 
 def date_literal(day: date | None) -> str:
+    """A date constant, typed even when it is null."""
     return f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)"
 
 
 def literal(value: str | int | float | date) -> str:
+    """A constant; whole numbers are BIGINT."""
     if isinstance(value, str):
         return quoted(value)
     if isinstance(value, date):
@@ -54,6 +56,7 @@ def all_labels(conditions: Mapping[str, str]) -> str:
 
 
 def any_null(columns: Iterable[str]) -> str:
+    """Whether any of the columns is null; false if there are none."""
     return "(" + (" OR ".join(f"{column} IS NULL" for column in columns) or "false") + ")"
 
 

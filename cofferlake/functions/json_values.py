@@ -10,6 +10,7 @@ _SHORT_ESCAPES = {'"': '"', "\\": "\\", "\b": "b", "\f": "f", "\n": "n", "\r": "
 
 
 def parse_json(text: str, schema: str) -> str:
+    """``from_json`` without its leniency; a field of another type than declared is null."""
     return f"from_json({text}, '{schema}', {_STRICT})"
 
 
@@ -27,10 +28,6 @@ def is_json_string(value: str) -> str:
     return f"(startswith(to_json({value}), '\"') IS TRUE)"
 
 
-def is_json_list(value: str) -> str:
-    return f"(startswith(to_json({value}), '[') IS TRUE)"
-
-
 def is_json_number(value: str) -> str:
     return f"(contains('-0123456789', left(to_json({value}), 1)) IS TRUE)"
 

@@ -18,6 +18,7 @@ def matches(text: str, pattern: str) -> str:
 
 
 def strict_integer(text: str, data_type: str = "INT") -> str:
+    """Digits with an optional minus that fit the type."""
     return f"IF({matches(text, '-?[0-9]+')}, try_cast({text} AS {data_type}), NULL)"
 
 
@@ -28,6 +29,7 @@ def strict_decimal(text: str, places: int) -> str:
 
 
 def strict_date(text: str) -> str:
+    """A real date written as YYYY-MM-DD."""
     return f"IF({matches(text, _DATE)}, try_cast({text} AS DATE), NULL)"
 
 
@@ -47,6 +49,7 @@ def csv_fields(line: str) -> str:
 
 
 def first_csv_field(line: str) -> str:
+    """A record's first field, which usually takes no parsing of the others."""
     return f"""IF(startswith({line}, '"'), {csv_fields(line)}[0], substring_index({line}, ',', 1))"""
 
 

@@ -82,6 +82,7 @@ DIMENSIONS = {
 
 
 def date_dimension(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """One row per calendar date of an inclusive range."""
     days = spark.range(0, (last - first).days + 1, numPartitions=1)
     return days.selectExpr(f"date_add({date_literal(first)}, int(id)) AS calendar_date").selectExpr(
         "calendar_date",

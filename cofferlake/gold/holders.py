@@ -22,6 +22,7 @@ def holder_links(silver: Silver) -> DataFrame:
 
 
 def owners(silver: Silver) -> DataFrame:
+    """The holders whose role carries ownership, with their weight."""
     return holder_links(silver).where("is_owner").selectExpr("account_id", "customer_id", "ownership_weight")
 
 

@@ -1,5 +1,6 @@
 -- The versions of the gold dimensions. Their surrogate keys are Spark's hashes, which SQL can't restate.
-SELECT 'customer' AS dimension, customer_id::VARCHAR AS durable_key, valid_from, valid_to, is_current FROM customer_history
+SELECT 'customer' AS dimension, customer_id::VARCHAR AS durable_key, valid_from, valid_to, is_current
+       FROM customer_history
 UNION ALL SELECT 'account', account_id::VARCHAR, valid_from, valid_to, is_current FROM account_history
 UNION ALL SELECT 'card', card_id::VARCHAR, valid_from, valid_to, is_current FROM merge_card_history
 UNION ALL SELECT dimension, code, valid_from, valid_to, is_current FROM code_versions

@@ -1,5 +1,6 @@
 WITH bands AS (
-    SELECT customer_id, min(band) FILTER (band_kind = 'age') AS age_band, min(band) FILTER (band_kind = 'tenure') AS tenure_band
+    SELECT customer_id, min(band) FILTER (band_kind = 'age') AS age_band,
+           min(band) FILTER (band_kind = 'tenure') AS tenure_band
     FROM customer_bands WHERE valid_from_date <= DATE '2026-09-18' AND DATE '2026-09-18' < valid_to_date GROUP BY ALL
 ), homes AS (
     SELECT DISTINCT ON (customer_id) * FROM residential_addresses

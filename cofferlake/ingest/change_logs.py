@@ -131,6 +131,7 @@ def summarise_registry(registry: DataFrame) -> DataFrame:
 
 
 def require_all_accounted(read: int, landed: int, quarantined: int) -> None:
+    """Stop unless every row that was read has either landed or been quarantined."""
     if read != landed + quarantined:
         raise QualityError(f"{read} rows were read, but {landed} landed and {quarantined} were quarantined")
 

@@ -97,7 +97,10 @@ def rate_batches(quoted_rates: DataFrame) -> DataFrame:
 
 
 def landed_rates(payloads: DataFrame) -> DataFrame:
-    """The rates that land from both kinds of response, computed without writing anything."""
+    """The rates that land from both kinds of response, computed without writing anything.
+
+    Once merged, a batch has one row per date and currency, so the calendar bounds its window.
+    """
     return (
         _merged(quotes(responses(payloads, *KINDS)))
         .selectExpr("*", "count(fault) OVER (PARTITION BY kind, batch_id) AS faults")

@@ -2,7 +2,8 @@ SELECT t.account_id, date_trunc('month', booked_at)::DATE AS "month", mcc.catego
        -amount_eur::DECIMAL(38, 4) * r.rate AS interchange
 FROM conformed_transactions t
 LEFT JOIN last_card_products p USING (card_id)
-LEFT JOIN code_versions m ON m.ref_table = 'merchants' AND m.code = merchant_code AND m.valid_from <= booked_at AND booked_at < m.valid_to
+LEFT JOIN code_versions m ON m.ref_table = 'merchants' AND m.code = merchant_code AND m.valid_from <= booked_at
+    AND booked_at < m.valid_to
 LEFT JOIN current_codes mcc ON mcc.ref_table = 'mcc_codes' AND mcc.code = m.mcc_code
 LEFT JOIN current_codes c ON c.ref_table = 'countries' AND c.code = m.country_code
 LEFT JOIN current_codes r ON r.ref_table = 'interchange_rates' AND r.product_class_code = p.product_class_code

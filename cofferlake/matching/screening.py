@@ -13,6 +13,7 @@ MATCH_THRESHOLD = 0.55
 
 
 def latest_list_version(entities: DataFrame) -> str | None:
+    """The version published last, if any has landed."""
     return entities.agg(*exprs("max(struct(published_at, publisher_version)).publisher_version")).first()[0]
 
 

@@ -34,6 +34,7 @@ def refuse_unparsed(texts: Mapping[str, str]) -> list[str]:
 
 
 def refuse_nulls(columns: Sequence[str], reason: str = NULL_VALUE) -> list[str]:
+    """One rule per column that must have a value, in the given order."""
     return [refuse(f"{column} IS NULL", reason, column) for column in columns]
 
 

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofferlake.functions.expressions import exprs, listed
+from cofferlake.functions.expressions import listed
 from cofferlake.operators.ordered import running
 from cofferlake.operators.rows import stack
-from cofferlake.operators.staging import broadcast_if_small, materialise
+from cofferlake.operators.staging import broadcast_if_small, measure
 
 MAX_SCANNED_VERSIONS = 128
 
@@ -16,9 +16,8 @@ MAX_SCANNED_VERSIONS = 128
 def interval_join(facts: DataFrame, versions: DataFrame, on: str, at: str) -> DataFrame:
     """Left join on the key and ``valid_from <= at < valid_to``.
 
-    Each fact is compared with every version of its key, which suits hand-maintained code lists.
-    Use ``VersionIndex`` where a key's history can be long. The key's hash is part of the condition
-    for the reason given in ``joins.lookup``.
+    Each fact is compared with every version of its key, so go through ``VersionIndex``, which
+    checks that those are few. The key's hash is in the condition for the reason given in ``lookup``.
     """
     right = versions.selectExpr(
         f"* EXCEPT ({on}, valid_from, valid_to)", f"{on} AS _key", "valid_from AS _from", "valid_to AS _to"
@@ -51,16 +50,17 @@ class VersionIndex:
     versions: DataFrame
     on: str
     row_count: int
-    longest_history: int
+    has_long_history: bool
 
     @classmethod
     def of(cls, versions: DataFrame, on: str) -> "VersionIndex":
-        stored = materialise(versions)
-        size = stored.groupBy(on).count().agg(*exprs("sum(count)", "max(count)")).first()
-        return cls(stored, on, size[0] or 0, size[1] or 0)
+        stored, size = measure(versions, row_count="count(*)")
+        long_histories = stored.groupBy(on).count().where(f"count > {MAX_SCANNED_VERSIONS}")
+        has_long_history = size["row_count"] > MAX_SCANNED_VERSIONS and not long_histories.isEmpty()
+        return cls(stored, on, size["row_count"], has_long_history)
 
     def resolve(self, facts: DataFrame, at: str) -> DataFrame:
         """Add the attributes valid at each fact's instant; no fact is dropped or repeated."""
-        if self.longest_history > MAX_SCANNED_VERSIONS:
+        if self.has_long_history:
             return as_of_join(facts, self.versions, self.on, at)
         return interval_join(facts, broadcast_if_small(self.versions, self.row_count), self.on, at)

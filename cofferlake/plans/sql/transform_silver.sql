@@ -16,5 +16,6 @@ SELECT *, 0::BIGINT AS repeated_keys FROM (
     UNION ALL SELECT 'loan_applications', count(*) FROM current_loan_applications
     UNION ALL SELECT 'login_sessions', count(*) FROM current_login_sessions
     UNION ALL SELECT 'account_holders', count(*) FILTER (NOT deleted)
-              FROM (SELECT arg_min(is_deleted, batch_id) AS deleted FROM account_holders GROUP BY account_holder_id, updated_at)
+              FROM (SELECT arg_min(is_deleted, batch_id) AS deleted FROM account_holders GROUP BY account_holder_id,
+                  updated_at)
 )

@@ -53,6 +53,7 @@ def band_on(kind: str, day: date) -> str:
 
 
 def postal_district(postal_code: str) -> str:
+    """The part of a postal code that is coarse enough to publish."""
     return f"left({postal_code}, 2)"
 
 

@@ -17,4 +17,5 @@ WITH plain AS (
     SELECT free_text, token, form
     FROM (SELECT DISTINCT free_text FROM texts) JOIN forms ON strlen(form) >= 6 AND contains(free_text, form)
 )
-SELECT entity, record_key, token, max(strlen(form))::INT AS form_bytes FROM texts JOIN hits USING (free_text) GROUP BY ALL
+SELECT entity, record_key, token, max(strlen(form))::INT AS form_bytes FROM texts JOIN hits USING (free_text)
+       GROUP BY ALL

@@ -10,7 +10,8 @@ WITH seen(entity, record_key, customer_id, batch_id, ingest_date, column_name, r
     UNION ALL SELECT 'transactions', transaction_id, NULL, batch_id, ingest_date,
            'counterparty_reference', counterparty_reference FROM transactions
     UNION ALL SELECT 'payments', payment_id, NULL, batch_id, ingest_date,
-           unnest(['counterparty_iban', 'counterparty_name']), unnest([counterparty_iban, counterparty_name]) FROM payments
+           unnest(['counterparty_iban', 'counterparty_name']), unnest([counterparty_iban, counterparty_name])
+           FROM payments
     UNION ALL SELECT 'login_sessions', login_session_id, customer_id, batch_id, ingest_date,
            unnest(['device_fingerprint', 'ip_address']), unnest([device_fingerprint, ip_address]) FROM login_sessions
 )

@@ -100,12 +100,14 @@ def address_problems(customers: DataFrame) -> DataFrame:
 
 
 def band_problems(bands: DataFrame) -> DataFrame:
+    """Customers whose age or tenure bands don't tile time. The dates are personal and are left out."""
     end = f"nullif(valid_to_date, {LAST_DATE})"
     problems = tiling_problems(bands, ["customer_id", "band_kind"], ["valid_from_date"], end, ["band"])
     return problems.drop("valid_from_date")
 
 
 def observed_interval_problems(intervals: DataFrame) -> DataFrame:
+    """Periods of a series whose intervals don't tile time, or whose last one isn't alone in being latest."""
     end = f"nullif(observed_to_date, {LAST_DATE})"
     return tiling_problems(intervals, PERIOD, ["observed_from_date"], end, ["value"], "is_latest")
 

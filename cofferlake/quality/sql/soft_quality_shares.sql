@@ -7,7 +7,8 @@ WITH ibans(measure, iban) AS (
                lambda rest, n: (rest::VARCHAR || n::VARCHAR)::BIGINT % 97) <> 1 END
     FROM ibans WHERE iban IS NOT NULL
     UNION ALL
-    SELECT unnest(['missing_email', 'lapsed_kyc']), unnest([email IS NULL, coalesce(kyc_status_code IN ('pending', 'expired'), false)])
+    SELECT unnest(['missing_email', 'lapsed_kyc']),
+           unnest([email IS NULL, coalesce(kyc_status_code IN ('pending', 'expired'), false)])
     FROM current_customers JOIN active_customer_months USING (customer_id) WHERE "month" = DATE '2026-08-01'
 )
 SELECT measure, count(offends) AS population, count(*) FILTER (offends) AS offending, avg(offends::INT) AS "share"

@@ -20,6 +20,8 @@ from cofferlake.sources.lake import Lake
 
 
 class Bronze(Protocol):
+    """What silver needs of bronze."""
+
     @property
     def spark(self) -> SparkSession: ...
 

@@ -5,18 +5,19 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.concurrency import for_each, shared_property, together
+from cofferlake.concurrency import for_each, once, shared_property, together
 from cofferlake.functions.clock import utc_date
 from cofferlake.functions.expressions import exprs, quoted
 from cofferlake.functions.names import normalised_name
 from cofferlake.operators import history
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import stack
+from cofferlake.operators.temporal import VersionIndex
 from cofferlake.settings import token_key
 from cofferlake.silver import feeds, settlements
 from cofferlake.silver.bronze import Bronze, ExtractBronze
 from cofferlake.silver.fx import RateBook
-from cofferlake.silver.movements import MOVEMENTS, Movement, with_initiation_flag
+from cofferlake.silver.movements import MOVEMENTS, Movement
 from cofferlake.sources.contracts import CORE, REF_CODES
 from cofferlake.sources.extracts import Extracts
 
@@ -108,8 +109,11 @@ class Silver:
         return self.code_history("merchants").selectExpr("*", f"{normalised_name('name')} AS name_normalised")
 
     def movements(self, kind: Movement) -> DataFrame:
-        """Current transactions or payments with ``is_customer_initiated``."""
-        return with_initiation_flag(self.current(kind.entity), self.code_history(CODE_LISTS[kind.type_code]), kind)
+        """Current transactions or payments with ``is_customer_initiated``.
+
+        The flag is the one their type had at the time, so editing a type doesn't rewrite the past.
+        """
+        return self._type_versions(kind).resolve(self.current(kind.entity), kind.at)
 
     def in_euro(self, kind: Movement) -> DataFrame:
         """Current transactions or payments with their amount in euro and its provenance."""
@@ -117,7 +121,8 @@ class Silver:
 
     def conformed(self, kind: Movement) -> DataFrame:
         """Both ``movements`` and ``in_euro``. Spark keeps unused joins, so ask only for what you read."""
-        return self.rate_book.convert(self.movements(kind), kind.amount, kind.currency, kind.at)
+        book, movements = together(self.spark, lambda: self.rate_book, lambda: self.movements(kind))
+        return book.convert(movements, kind.amount, kind.currency, kind.at)
 
     def balance_observations(self) -> DataFrame:
         return self.states("accounts").selectExpr(
@@ -161,3 +166,11 @@ class Silver:
     def _code_log(self, code_list: str | None) -> DataFrame:
         log = self.bronze.table(REF_CODES.entity)
         return log.where(f"ref_table = {quoted(code_list)}") if code_list else log
+
+    def _type_versions(self, kind: Movement) -> VersionIndex:
+        def build() -> VersionIndex:
+            types = self.code_history(CODE_LISTS[kind.type_code])
+            flags = types.selectExpr(f"code AS {kind.type_code}", "valid_from", "valid_to", "is_customer_initiated")
+            return VersionIndex.of(flags, kind.type_code)
+
+        return once(self, (VersionIndex, kind), build)

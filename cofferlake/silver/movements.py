@@ -2,10 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from cofferlake.operators.temporal import interval_join
-
 
 @dataclass(frozen=True)
 class Movement:
@@ -42,9 +38,3 @@ class Movement:
 TRANSACTION = Movement("transaction", "booked_at")
 PAYMENT = Movement("payment", "initiated_at")
 MOVEMENTS = (TRANSACTION, PAYMENT)
-
-
-def with_initiation_flag(rows: DataFrame, type_history: DataFrame, kind: Movement) -> DataFrame:
-    """Add ``is_customer_initiated`` as the type had it then, so that later edits don't rewrite the past."""
-    types = type_history.selectExpr(f"code AS {kind.type_code}", "valid_from", "valid_to", "is_customer_initiated")
-    return interval_join(rows, types, kind.type_code, kind.at)

@@ -18,6 +18,7 @@ def winning_revisions(details: DataFrame, trailers: DataFrame) -> DataFrame:
 
 
 def of_winners(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """The records that belong to a winning revision."""
     return lookup(records, winners, DECLARATION, "left_semi")
 
 

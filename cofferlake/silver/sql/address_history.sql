@@ -6,7 +6,8 @@ WITH elements AS (
 ), runs AS (
     SELECT *, n - row_number() OVER (PARTITION BY customer_id, address_no, element ORDER BY n) AS run FROM elements
 )
-SELECT customer_id, address_no, min(opens) AS valid_from, max(closes) AS valid_to, year(max(closes)) = 9999 AS is_current,
+SELECT customer_id, address_no, min(opens) AS valid_from, max(closes) AS valid_to,
+       year(max(closes)) = 9999 AS is_current,
        element.address_type_code, min(token) AS address_line_1, element.country_code, element.valid_from_date,
        element.valid_to_date, left(element.postal_code, 2) AS postal_district
 FROM runs LEFT JOIN value_tokens ON raw_value = element.address_line_1

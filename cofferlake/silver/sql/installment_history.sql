@@ -6,7 +6,8 @@ WITH parents AS (
     WINDOW w AS (PARTITION BY loan_application_id ORDER BY updated_at) QUALIFY NOT is_deleted
 ), runs AS (
     SELECT *, n - row_number() OVER (PARTITION BY loan_application_id, installment_no, element ORDER BY n) AS run
-    FROM (SELECT *, generate_subscripts(installments, 1)::INT AS installment_no, unnest(installments) AS element FROM parents)
+    FROM (SELECT *, generate_subscripts(installments, 1)::INT AS installment_no, unnest(installments) AS element
+        FROM parents)
 )
 SELECT loan_application_id, installment_no, min(opens) AS valid_from, max(closes) AS valid_to,
        year(max(closes)) = 9999 AS is_current,

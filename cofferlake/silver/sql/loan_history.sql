@@ -1,6 +1,7 @@
 WITH kept AS (
     SELECT * FROM (
-        SELECT *, to_json(struct_pack(*COLUMNS(* EXCLUDE (installments, created_at, updated_at, batch_id, ingest_date))))::VARCHAR AS state,
+        SELECT *, to_json(struct_pack(*COLUMNS(* EXCLUDE (installments, created_at, updated_at, batch_id,
+               ingest_date))))::VARCHAR AS state,
                to_json([installments])::VARCHAR AS schedule
         FROM observed_loan_applications)
     WINDOW w AS (PARTITION BY loan_application_id ORDER BY updated_at)

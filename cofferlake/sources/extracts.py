@@ -36,6 +36,8 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Extracts:
+    """The tables under ``root``, read with their declared schemas."""
+
     spark: SparkSession
     root: str
 

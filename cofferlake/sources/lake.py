@@ -130,6 +130,8 @@ def due_by(last_day: date | None) -> str:
 
 @dataclass(frozen=True)
 class Lake:
+    """The landing zone under ``root``."""
+
     spark: SparkSession
     root: str
 

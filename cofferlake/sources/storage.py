@@ -38,6 +38,7 @@ def publish_folder(spark: SparkSession, written: str, target: str) -> None:
 
 
 def ddl(columns: Mapping[str, str]) -> str:
+    """Columns and their types as a schema string."""
     return listed(f"{name} {data_type}" for name, data_type in columns.items())
 
 
@@ -52,6 +53,7 @@ def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A typed table that the optimiser knows to be empty, so that joins with it disappear."""
     nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items())
     return spark.sql(f"SELECT {listed(nulls)} LIMIT 0")
 

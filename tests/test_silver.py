@@ -140,14 +140,16 @@ def test_each_way_of_damaging_a_history_is_found(spark):
             ('gap', '1900-01-01', '2026-01-01', false), ('gap', '2026-02-01', '9999-12-31', true),
             ('overlap', '1900-01-01', '2026-03-01', false), ('overlap', '2026-02-01', '9999-12-31', true),
             ('empty', '1900-01-01', '1900-01-01', false), ('not_at_epoch', '2026-01-01', '9999-12-31', true),
-            ('current_flag', '1900-01-01', '9999-12-31', false) AS versions(name, opens, closes, is_current)"""
+            ('current_flag', '1900-01-01', '9999-12-31', false), ('unfounded', '1900-01-01', '9999-12-31', true)
+            AS versions(name, opens, closes, is_current)"""
     )
     log = spark.sql(
         """SELECT *, TIMESTAMP '2026-01-01 00:00:00Z' AS updated_at, 'b' AS batch_id
            FROM VALUES ('sound', true), ('unversioned', false) AS log(name, is_deleted)"""
     )
-    problems = Rows.of(silver_checks.history_problems(history, log, ["name"])).pick("name", "problem")
-    assert len(problems) == 6 and all(name == problem for name, problem in problems)
+    founded = history.where("name != 'unfounded'").selectExpr("name", "false", "updated_at", "'b'")
+    problems = Rows.of(silver_checks.history_problems(history, log.union(founded), ["name"])).pick("name", "problem")
+    assert len(problems) == 7 and all(name == problem for name, problem in problems)
 
 
 def test_a_version_opened_by_a_change_of_balance_is_found(spark, results):
