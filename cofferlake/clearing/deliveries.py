@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cofferlake.functions.clock import utc_date
 from cofferlake.functions.expressions import any_null, date_literal, exprs, first_label, listed, quoted, text_array
 from cofferlake.functions.parsing import csv_fields, first_csv_field, strict_date, strict_integer, strict_timestamp
-from cofferlake.operators.staging import broadcast_if_small, measure
+from cofferlake.operators.staging import materialise, measure
 
 # The detail fields of each contract version, in file order. Version 2 dropped the merchant's name.
 _FIRST_LAYOUT = (
@@ -211,17 +211,12 @@ def with_batch_id(deliveries: DataFrame) -> DataFrame:
 
 
 def judge(lines: DataFrame) -> DataFrame:
-    """Every delivery with the outcome it has in an empty lake, ready to be joined to its lines.
+    """Every delivery with the outcome it has in an empty lake.
 
     Where every file is numbered line by line from 1, copies are recognised by a fingerprint that
     all tasks compute in parallel. Only otherwise is the sequential checksum needed.
     """
     described = with_batch_id(under_contract(describe(lines)).selectExpr("*", "1 AS attempt"))
-    judged, size = measure(
-        admit(described.selectExpr("*", "fingerprint AS checksum")),
-        deliveries="count(*)",
-        irregular="count_if(NOT is_plain)",
-    )
-    if size["irregular"]:
-        judged, size = measure(admit(described.join(checksums(lines), "delivery_id")), deliveries="count(*)")
-    return broadcast_if_small(judged, size["deliveries"])
+    fingerprinted = described.selectExpr("*", "fingerprint AS checksum")
+    judged, found = measure(admit(fingerprinted), irregular="count_if(NOT is_plain)")
+    return materialise(admit(described.join(checksums(lines), "delivery_id"))) if found["irregular"] else judged

@@ -18,6 +18,7 @@ from cofferlake.operators import gate
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rules import require_none
 from cofferlake.operators.search import find_substrings
+from cofferlake.operators.staging import lookup_table
 from cofferlake.sources.contracts import SETTLEMENT_TOTALS, SETTLEMENTS, Contract
 
 # Shorter card references would be found in amounts and codes by chance.
@@ -31,7 +32,7 @@ def _records(lines: DataFrame, deliveries: DataFrame, record_type: str, *layout:
     of_type = lines.where(f"{first_csv_field('line_text')} = {quoted(record_type)}").selectExpr(
         "delivery_id", "line_no", "file_name AS source_file", "line_text"
     )
-    joined = lookup(of_type, deliveries.selectExpr(*_CARRIED, *layout), "delivery_id", "inner")
+    joined = lookup(of_type, lookup_table(deliveries.selectExpr(*_CARRIED, *layout)), "delivery_id", "inner")
     return joined.selectExpr("* EXCEPT (line_text)", f"{evaluated_once(csv_fields('line_text'))} AS fields")
 
 

@@ -1,4 +1,8 @@
-"""Strict JSON reading. Values are read as variants, which keep their JSON type and their digits."""
+"""Strict JSON reading.
+
+A variant keeps a value's JSON type and a number's digits. Text must be read as STRING instead:
+Spark decodes a variant's text in the JVM's default charset, which need not be UTF-8.
+"""
 
 from cofferlake.functions.expressions import quoted
 from cofferlake.functions.money import RATE
@@ -32,11 +36,6 @@ def is_json_number(value: str) -> str:
     return f"(contains('-0123456789', left(to_json({value}), 1)) IS TRUE)"
 
 
-def json_string(value: str) -> str:
-    """The text of a JSON string; null for a value of any other type."""
-    return f"IF({is_json_string(value)}, string({value}), NULL)"
-
-
 def json_rate(value: str) -> str:
     """A JSON number that fits the rate type without rounding, else null."""
     digits = f"to_json({value})"

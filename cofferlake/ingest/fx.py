@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cofferlake.functions.clock import days_through, instant
 from cofferlake.functions.expressions import exprs, first_label
-from cofferlake.functions.json_values import json_rate, json_string, parse_json
+from cofferlake.functions.json_values import json_rate, parse_json
 from cofferlake.functions.parsing import strict_date
 from cofferlake.ingest.feeds import land_responses, unregistered_payloads
 from cofferlake.ingest.responses import request_batches, responses
@@ -58,7 +58,7 @@ def quotes(judged: DataFrame) -> DataFrame:
         .selectExpr(
             *request,
             f"coalesce(fault, IF(kind = 'fx_range', {first_label(_RANGE_FAULTS)}, NULL)) AS fault",
-            f"{json_string('header.base')} AS base_currency",
+            f"{parse_json('body', 'base STRING')}.base AS base_currency",
             "IF(kind = 'fx_daily', body, NULL) AS whole_body",
             "days",
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cofferlake.functions.expressions import all_labels, exprs, first_label, one_of, quoted, text_array
 from cofferlake.functions.clock import utc_date
-from cofferlake.functions.json_values import is_json_number, is_json_string, json_string, object_keys, parse_json
+from cofferlake.functions.json_values import is_json_number, is_json_string, object_keys, parse_json
 from cofferlake.operators.gate import BREAKING_DRIFT
 
 # The top-level keys that each kind of response has agreed to carry.
@@ -58,7 +58,7 @@ def responses(payloads: DataFrame, *kinds: str) -> DataFrame:
         "request failed": f"NOT http_status <=> 200 AND NOT ({not_found})",
         BREAKING_DRIFT: "exists(findings, f -> f.drift != 'additive')",
     }
-    other_day = f"kind = 'fx_daily' AND {json_string('header.date')} != request_key"
+    other_day = "kind = 'fx_daily' AND string(header.date) != request_key"
     return (
         payloads.where(one_of("kind", kinds))
         .selectExpr(

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame
 
 from cofferlake.functions.clock import utc_date
 from cofferlake.functions.expressions import exprs, first_label, quoted, text_array
-from cofferlake.functions.json_values import json_string, object_keys, parse_json
+from cofferlake.functions.json_values import is_json_string, object_keys, parse_json
 from cofferlake.functions.parsing import strict_timestamp
 from cofferlake.ingest.feeds import land_records, log_drift
 from cofferlake.ingest.responses import drift_of, drift_rows
 from cofferlake.operators import gate
 from cofferlake.operators.rows import spread, stack
-from cofferlake.operators.staging import broadcast_if_small, materialise, measure
-from cofferlake.sources.contracts import SANCTIONS_ENTITIES
+from cofferlake.operators.staging import lookup_table, materialise, measure
+from cofferlake.sources.contracts import SANCTIONS_ENTITIES, TEXT, TEXTS
 from cofferlake.sources.lake import SNAPSHOT_SIGHTINGS, Lake, due_by
+from cofferlake.sources.storage import ddl
 
 # The top-level keys of an entity's line.
 ENTITY_KEYS = ("id", "schema", "caption", "datasets", "referents", "first_seen", "last_change", "properties")
 
-# List columns and the properties that they are read from.
+# Columns and the keys that they are read from: required texts, instants and lists, then optional lists.
+_STRINGS = {"entity_id": "id", "entity_schema": "schema", "caption": "caption"}
+_STAMPS = ("first_seen", "last_change")
+_LISTS = ("datasets", "referents")
 _PROPERTIES = {
     "names": "name",
     "aliases": "alias",
@@ -28,6 +32,13 @@ _PROPERTIES = {
     "nationalities": "nationality",
     "countries": "country",
 }
+_LINE_SCHEMA = ddl(
+    {
+        **dict.fromkeys([*_STRINGS.values(), *_STAMPS], TEXT),
+        **dict.fromkeys(_LISTS, TEXTS),
+        "properties": f"STRUCT<{ddl(dict.fromkeys(_PROPERTIES.values(), TEXTS))}>",
+    }
+)
 
 
 def _lines(snapshots: DataFrame) -> DataFrame:
@@ -97,57 +108,50 @@ def admit_snapshots(snapshots: DataFrame) -> DataFrame:
         "duplicate": "max(lands) OVER (PARTITION BY checksum)",
         "conflict": "max(lands) OVER (PARTITION BY publisher_version)",
     }
-    decided, total = [], 0
+    decided = []
     while True:
         judged, size = measure(
             snapshots.selectExpr("*", f"coalesce(outcome = 'landed', true) AND {is_first} AS lands").selectExpr(
                 "* EXCEPT (outcome, lands)", f"coalesce(outcome, {first_label(outcomes)}) AS outcome"
             ),
-            decided="count(outcome)",
             undecided="count_if(outcome IS NULL)",
         )
         decided.append(judged.where("outcome IS NOT NULL"))
-        total += size["decided"]
         if not size["undecided"]:
-            return broadcast_if_small(stack(decided), total)
+            return stack(decided)
         snapshots = judged.where("outcome IS NULL")
 
 
 def entity_records(payloads: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One gated row per non-blank line of the given snapshots."""
     header = ("payload_id", "batch_id", "ingest_date", "publisher_version", "published_at", "outcome")
-    sent = parse_json("raw_payload", ", ".join(f"{key} VARIANT" for key in ENTITY_KEYS))
-    typed = {
-        "entity_id": ("id", json_string("sent.id")),
-        "entity_schema": ("schema", json_string("sent.schema")),
-        "caption": ("caption", json_string("sent.caption")),
-        **{key: (key, f"try_variant_get(sent.{key}, '$', 'array<string>')") for key in ("datasets", "referents")},
-        **{
-            key: (key, strict_timestamp(f"string(sent.{key})", assume_utc=True))
-            for key in ("first_seen", "last_change")
-        },
-    }
     bodies = payloads.where("kind = 'sanctions'").selectExpr("payload_id", "request_key AS source_file", "body")
     rows = (
-        _lines(bodies.join(snapshots.selectExpr(*header), "payload_id"))
-        .selectExpr("*", f"{sent} AS sent")
+        _lines(bodies.join(lookup_table(snapshots.selectExpr(*header)), "payload_id"))
+        .selectExpr(
+            "*",
+            f"{parse_json('raw_payload', _LINE_SCHEMA)} AS sent",
+            f"{parse_json('raw_payload', ddl(dict.fromkeys(_STRINGS.values(), 'VARIANT')))} AS types",
+        )
         .selectExpr(
             "*",
-            *(f"{value} AS {column}" for column, (_, value) in typed.items()),
             *(
-                f"try_variant_get(sent.properties, '$.{name}', 'array<string>') AS {column}"
-                for column, name in _PROPERTIES.items()
+                f"IF({is_json_string(f'types.{key}')}, sent.{key}, NULL) AS {column}"
+                for column, key in _STRINGS.items()
             ),
+            *(f"{strict_timestamp(f'sent.{key}', assume_utc=True)} AS {key}" for key in _STAMPS),
+            *(f"sent.{key}" for key in _LISTS),
+            *(f"sent.properties.{key} AS {column}" for column, key in _PROPERTIES.items()),
         )
     )
     return gate.apply_rules(
         rows,
         gate.refuse(f"{object_keys('raw_payload')} IS NULL", gate.NOT_AN_OBJECT),
-        *gate.refuse_unparsed({column: f"string(sent.{key})" for column, (key, _) in typed.items()}),
+        *gate.refuse_unparsed({column: f"sent.{_STRINGS.get(column, column)}" for column in (*_STRINGS, *_STAMPS)}),
         gate.refuse("outcome = 'breaking_drift'", gate.BREAKING_DRIFT),
-        *gate.refuse_nulls(["entity_id"], gate.NULL_KEY),
-        *gate.refuse_nulls([column for column in typed if column != "entity_id"]),
-    ).drop("sent")
+        *gate.refuse_nulls(SANCTIONS_ENTITIES.key, gate.NULL_KEY),
+        *gate.refuse_nulls([*_STRINGS, *_LISTS, *_STAMPS]),
+    ).drop("sent", "types")
 
 
 def landed_snapshots(payloads: DataFrame) -> DataFrame:
@@ -177,9 +181,8 @@ def land_snapshots(payloads: DataFrame, lake: Lake, last_day: date | None = None
         "nullif(outcome, 'landed') AS failure_reason",
         "IF(outcome = 'landed', published_at, NULL) AS watermark_to",
     )
-    batches, size = measure(lake.pending(contract.source, attempts), batches="count(*)")
-    parsed = broadcast_if_small(batches.where("outcome IN ('landed', 'breaking_drift')"), size["batches"])
-    records = materialise(entity_records(payloads, parsed))
+    batches = materialise(lake.pending(contract.source, attempts))
+    records = materialise(entity_records(payloads, batches.where("outcome IN ('landed', 'breaking_drift')")))
     gated = gate.refuse_repeats(records, ["payload_id", "entity_id"], ["line_no"], "entity_id")
     land_records(lake, batches, {contract.entity: gated}, lambda: log_drift(lake, contract, drift_rows(judged)))
     lake.record(SNAPSHOT_SIGHTINGS, contract.source, judged)

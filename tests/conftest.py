@@ -12,12 +12,13 @@ from tests.results import Results
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's zone is far from UTC and has daylight saving, which no result may depend on."""
+    """The time zone is far from UTC and the JVM's charset isn't UTF-8; no result may depend on either."""
     session = local_session(
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.driver.defaultJavaOptions": "-Dfile.encoding=US-ASCII",
             TOKEN_KEY_SETTING: SECRET,
             **SHORT_JOBS,
         }

@@ -77,7 +77,7 @@ def bank():
         listed_entity("a", caption="again"),
     ]
     lines += [
-        listed_entity("b", properties={"name": "no list", "alias": ["Orl", None]}),
+        listed_entity("b", properties={"name": "no list", "alias": ["Örl", None]}),
         listed_entity("c", first_seen="once"),
     ]
     bank.snapshot(1, "v1", *lines)
@@ -209,7 +209,7 @@ def test_a_snapshot_is_blocked_only_by_one_that_landed(landed, lake):
 
 
 def test_null_aliases_are_no_names(results):
-    assert results["sanctions_names"].pick("name", "name_type", entity_id="b") == [("Orl", "alias")]
+    assert results["sanctions_names"].pick("name", "name_type", entity_id="b") == [("Örl", "alias")]
 
 
 def test_a_rerun_changes_nothing(spark, landed, lake):
