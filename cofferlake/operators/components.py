@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cofferlake.functions.expressions import exprs
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.staging import broadcast_if_small, materialise, measure
+from cofferlake.operators.staging import broadcast_if_small, materialise, measure, written
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         leaders, relinked = _contract(edges, seed)
         passes.append(leaders)
-        edges, left = measure(relinked, edges="count(*)")
-        if not left["edges"]:
+        edges, remaining = written(relinked)
+        if not remaining:
             break
     labels = passes.pop()
     for leaders in reversed(passes):

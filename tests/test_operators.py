@@ -157,7 +157,7 @@ def test_similar_rows_are_exactly_the_similar_pairs(table, texts, threshold):
 
 
 def test_components_follow_long_chains_and_stars(table):
-    chain, star, pair = list(range(30)), list(range(100, 140)), [200, 201]
+    chain, star, pair = list(range(20_000)), list(range(30_000, 31_000)), [40_000, 40_001]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
     labels = Rows.of(connected_components(table("a b", edges)))
     assert sorted(
