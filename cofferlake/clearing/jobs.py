@@ -72,11 +72,11 @@ def quarantine_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         _refused_details(spark, data_dir)
         .groupBy(
             *exprs(
-                "IF(outcome = 'landed', 'registered', 'failed') AS batch_status",
-                f"coalesce({first_label(_DAMAGE_MODES)}, reason) AS mode",
+                batch_status="IF(outcome = 'landed', 'registered', 'failed')",
+                mode=f"coalesce({first_label(_DAMAGE_MODES)}, reason)",
             )
         )
-        .agg(*exprs("count(*) AS records", "count(DISTINCT delivery_id) AS deliveries"))
+        .agg(*exprs(records="count(*)", deliveries="count(DISTINCT delivery_id)"))
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exprs(*texts: str) -> list[Column]:
-    """Columns for ``agg`` and ``groupBy``, which don't take expression text."""
-    return [F.expr(text) for text in texts]
+def exprs(*texts: str, **named: str) -> list[Column]:
+    """Columns for ``agg`` and ``groupBy``, which don't take expression text. Keywords name them."""
+    return [F.expr(text) for text in (*texts, *(f"{value} AS {name}" for name, value in named.items()))]
 
 
 def listed(items: Iterable[str]) -> str:

@@ -44,8 +44,8 @@ def balance_periods(silver: Silver, as_of: date) -> DataFrame:
     daily, book = measure(
         posted_movements(silver)
         .where("booked_at IS NOT NULL")
-        .groupBy(*exprs("account_id", f"{utc_date('booked_at')} AS from_date"))
-        .agg(*exprs(f"{total('signed_amount')} AS net_movement")),
+        .groupBy(*exprs("account_id", from_date=utc_date("booked_at")))
+        .agg(*exprs(net_movement=total("signed_amount"))),
         start="min(from_date)",
     )
     book_start = date_literal(book["start"])
@@ -86,7 +86,7 @@ def daily_totals(periods: DataFrame, by: str) -> DataFrame:
     totals = (
         periods.selectExpr(by, steps)
         .groupBy(by, "day")
-        .agg(*exprs("sum(count) AS count", "sum(amount) AS amount"))
+        .agg(*exprs(count="sum(count)", amount="sum(amount)"))
         .selectExpr(
             by,
             "day AS from_date",

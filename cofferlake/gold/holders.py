@@ -14,9 +14,9 @@ def holder_links(silver: Silver) -> DataFrame:
     holders = silver.decode(silver.current("account_holders"), "holder_role_code", "is_primary", "carries_ownership")
     return holders.groupBy("account_id", "customer_id").agg(
         *exprs(
-            "bool_or(is_primary IS TRUE) AS is_primary",
-            "bool_or(carries_ownership IS TRUE) AS is_owner",
-            f"CAST(sum(IF(carries_ownership, coalesce(ownership_weight, 0), NULL)) AS {RATE}) AS ownership_weight",
+            is_primary="bool_or(is_primary IS TRUE)",
+            is_owner="bool_or(carries_ownership IS TRUE)",
+            ownership_weight=f"CAST(sum(IF(carries_ownership, coalesce(ownership_weight, 0), NULL)) AS {RATE})",
         )
     )
 
@@ -30,7 +30,7 @@ def owners(silver: Silver) -> DataFrame:
 def primary_holders(silver: Silver) -> DataFrame:
     """Per account, the lowest customer in a primary role."""
     primary = silver.having(silver.current("account_holders"), "holder_role_code", "is_primary")
-    return primary.groupBy("account_id").agg(*exprs("min(customer_id) AS customer_id"))
+    return primary.groupBy("account_id").agg(*exprs(customer_id="min(customer_id)"))
 
 
 def with_primary_holder(silver: Silver, rows: DataFrame, how: str = "left") -> DataFrame:

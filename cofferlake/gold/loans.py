@@ -51,9 +51,9 @@ def loan_periods(applications: DataFrame, as_of: date) -> DataFrame:
         .groupBy(*_TERMS, "from_date")
         .agg(
             *exprs(
-                "sum(paid) AS repaid",
-                "min(IF(0 < due.due_amount, due.due_date, NULL)) AS owed_until_now",
-                "min(IF(paid < due.due_amount, due.due_date, NULL)) AS owed_from_now",
+                repaid="sum(paid)",
+                owed_until_now="min(IF(0 < due.due_amount, due.due_date, NULL))",
+                owed_from_now="min(IF(paid < due.due_amount, due.due_date, NULL))",
             )
         )
         .selectExpr(

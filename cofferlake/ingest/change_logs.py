@@ -63,7 +63,7 @@ def refusals(headers: DataFrame) -> DataFrame:
     record = [*BATCH_KEY, "record_key"]
     repeated = (
         headers.groupBy(*record)
-        .agg(*exprs("max(IF(null_column IS NULL, updated_at, NULL)) AS landed_at", "count(*) AS reads"))
+        .agg(*exprs(landed_at="max(IF(null_column IS NULL, updated_at, NULL))", reads="count(*)"))
         .where("reads > 1")
     )
     is_repeat = "updated_at <= landed_at"
@@ -92,11 +92,11 @@ def batch_verdicts(headers: DataFrame, *notices: DataFrame) -> DataFrame:
         .groupBy(*BATCH_KEY)
         .agg(
             *exprs(
-                "coalesce(min(IF(is_read = 1, ingest_date, NULL)), min(ingest_date)) AS ingest_date",
-                "IF(count(failure) = 0, 'registered', 'failed') AS status",
-                f"IF(count(failure) = 0, NULL, {quoted(BREAKING_DRIFT)}) AS failure_reason",
-                "IF(count(failure) = 0, count(is_read), 0) AS rows_read",
-                "IF(count(failure) = 0, max(updated_at), NULL) AS watermark_to",
+                ingest_date="coalesce(min(IF(is_read = 1, ingest_date, NULL)), min(ingest_date))",
+                status="IF(count(failure) = 0, 'registered', 'failed')",
+                failure_reason=f"IF(count(failure) = 0, NULL, {quoted(BREAKING_DRIFT)})",
+                rows_read="IF(count(failure) = 0, count(is_read), 0)",
+                watermark_to="IF(count(failure) = 0, max(updated_at), NULL)",
             )
         )
     )
@@ -112,7 +112,7 @@ def core_batches(headers: DataFrame, payloads: DataFrame, drift: DataFrame) -> D
 
 def with_row_counts(batches: DataFrame, refused: DataFrame) -> DataFrame:
     """Split each batch's ``rows_read`` into landed and quarantined."""
-    counts = refused.groupBy(*BATCH_KEY).agg(*exprs("sum(copies) AS copies"))
+    counts = refused.groupBy(*BATCH_KEY).agg(*exprs(copies="sum(copies)"))
     quarantined = "IF(status = 'registered', coalesce(copies, 0), 0)"
     return batches.join(counts, list(BATCH_KEY), "left").selectExpr(
         "* EXCEPT (copies)", f"rows_read - {quarantined} AS rows_landed", f"{quarantined} AS rows_quarantined"

@@ -21,7 +21,7 @@ def stored_watermark(lake: Lake, contract: Contract) -> int | None:
 
 def advance_watermark(lake: Lake, contract: Contract, rows: DataFrame) -> None:
     """Remember the rows' greatest stamp. Without rows the watermark stays where it is."""
-    greatest = rows.agg(*exprs(f"{quoted(contract.entity)} AS entity", "max(updated_at) AS watermark"))
+    greatest = rows.agg(*exprs(entity=quoted(contract.entity), watermark="max(updated_at)"))
     lake.record(WATERMARKS, contract.source, greatest.where("watermark IS NOT NULL"))
 
 

@@ -83,10 +83,10 @@ def _merged(quoted_rates: DataFrame) -> DataFrame:
     disagree = "IF(kind = 'fx_range' AND min(rate) != max(rate), 'responses disagree', NULL)"
     return quoted_rates.groupBy("kind", "batch_id", "rate_date", "quote_currency").agg(
         *exprs(
-            "min(IF(rate IS NULL, NULL, struct(payload_id, day_no, entry_no, base_currency, rate))) AS first",
-            f"coalesce(min(fault), {disagree}) AS fault",
-            "min(received_at) AS received_at",
-            "max(last_date) AS last_date",
+            first="min(IF(rate IS NULL, NULL, struct(payload_id, day_no, entry_no, base_currency, rate)))",
+            fault=f"coalesce(min(fault), {disagree})",
+            received_at="min(received_at)",
+            last_date="max(last_date)",
         )
     )
 
@@ -117,7 +117,7 @@ def unpublished_dates(judged: DataFrame, batches: DataFrame) -> DataFrame:
     return (
         requested.join(batches.where("failure_reason IS NULL"), "batch_id", "left_semi")
         .groupBy("batch_id", "rate_date")
-        .agg(*exprs("bool_or(array_contains(dates, rate_date)) AS is_published"))
+        .agg(*exprs(is_published="bool_or(array_contains(dates, rate_date))"))
         .where("is_published IS NOT TRUE")
         .drop("is_published")
     )

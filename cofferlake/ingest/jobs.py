@@ -12,10 +12,10 @@ from cofferlake.concurrency import together
 from cofferlake.functions.expressions import date_literal, exprs
 from cofferlake.ingest import change_logs, extraction, fx, macro, sanctions
 from cofferlake.ingest.change_logs import CORE_SOURCE
-from cofferlake.ingest.responses import EXPECTED_KEYS, drift_rows, request_batches, request_outcomes, responses
+from cofferlake.ingest.requests import all_request_outcomes, all_shape_drift
 from cofferlake.ingest.schema_drift import schema_drift
 from cofferlake.operators.history import observations
-from cofferlake.operators.rows import repeat_rows, stack
+from cofferlake.operators.rows import repeat_rows
 from cofferlake.privacy.vault import Vault
 from cofferlake.settings import token_key
 from cofferlake.sources.contracts import FX_HISTORY, FX_RATES, MACRO_SERIES, REF_CODES, SANCTIONS_ENTITIES, TRANSACTIONS
@@ -127,14 +127,9 @@ def ingest_sanctions_list(spark: SparkSession, data_dir: str, *, lake_root: str
 
 def feed_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Added, removed and retyped top-level keys in the JSON feeds."""
-    payloads = Extracts(spark, data_dir).payloads
-    judged = (responses(payloads, *EXPECTED_KEYS), sanctions.with_findings(payloads))
-    return stack(map(drift_rows, judged)).drop("batch_id")
+    return all_shape_drift(Extracts(spark, data_dir).payloads)
 
 
 def feed_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every rate and series request, telling days without rates from failures."""
-    payloads = Extracts(spark, data_dir).payloads
-    rates = fx.rate_batches(fx.quotes(responses(payloads, *fx.KINDS)))
-    batches = stack([rates, request_batches(responses(payloads, "macro"))])
-    return request_outcomes(responses(payloads, *EXPECTED_KEYS), batches)
+    return all_request_outcomes(Extracts(spark, data_dir).payloads)

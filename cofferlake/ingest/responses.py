@@ -91,9 +91,9 @@ def request_batches(judged: DataFrame, watermark: str = "received_at") -> DataFr
     """One row per batch of requests; any row's ``fault`` fails the whole batch."""
     return judged.groupBy("kind", "batch_id").agg(
         *exprs(
-            f"{utc_date('min(received_at)')} AS ingest_date",
-            "min(fault) AS failure_reason",
-            f"IF(count(fault) = 0, max({watermark}), NULL) AS watermark_to",
+            ingest_date=utc_date("min(received_at)"),
+            failure_reason="min(fault)",
+            watermark_to=f"IF(count(fault) = 0, max({watermark}), NULL)",
         )
     )
 

@@ -61,7 +61,7 @@ def with_findings(payloads: DataFrame) -> DataFrame:
         .selectExpr("payload_id", f"{object_keys('raw_payload')} AS keys")
         .selectExpr("payload_id", f"explode(concat({removed}, {added})) AS finding")
         .groupBy("payload_id")
-        .agg(*exprs("collect_set(finding) AS findings"))
+        .agg(*exprs(findings="collect_set(finding)"))
     )
     batch_id = "concat(batch_id, '-', payload_id) AS batch_id"
     return snapshots.join(findings, "payload_id", "left").selectExpr("* EXCEPT (batch_id)", batch_id)

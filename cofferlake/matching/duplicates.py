@@ -39,9 +39,7 @@ def people(customers: DataFrame, threshold: float) -> DataFrame:
     records = lookup(profiled, connected_components(links).toDF("form_id", "component"), "form_id").selectExpr(
         "customer_id", "coalesce(component, form_id) AS person", "IF(is_empty, customer_id, 0) AS nameless_id"
     )
-    sizes = records.groupBy("person", "nameless_id").agg(
-        *exprs("min(customer_id) AS canonical_id", "count(*) AS records")
-    )
+    sizes = records.groupBy("person", "nameless_id").agg(*exprs(canonical_id="min(customer_id)", records="count(*)"))
     return lookup(records, sizes, ["person", "nameless_id"], "inner").selectExpr(
         "customer_id", "canonical_id", "records"
     )

@@ -41,5 +41,5 @@ def screen_counterparties(
     return (
         lookup(ours.selectExpr("form_id", "token"), matches, "form_id", "inner")
         .groupBy("token", "entity_id", "publisher_version")
-        .agg(*exprs("max(similarity) AS score"))
+        .agg(*exprs(score="max(similarity)"))
     )

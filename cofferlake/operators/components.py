@@ -14,7 +14,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     candidates = (f"named_struct('rank', xxhash64({end}, {seed}), 'id', {end})" for end in ends.columns)
     leaders, size = measure(
-        ends.groupBy("node").agg(*exprs(f"min(least({', '.join(candidates)})).id AS component")),
+        ends.groupBy("node").agg(*exprs(component=f"min(least({', '.join(candidates)})).id")),
         nodes="count(*)",
     )
     for end in ("a", "b"):

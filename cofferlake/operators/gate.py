@@ -62,7 +62,7 @@ def refuse_repeats(
     contested = (
         records.where(f"NOT {any_null(key)}")
         .groupBy(*key)
-        .agg(*exprs(f"min(IF(refusal IS NULL, {position}, NULL)) AS _landed", "count(*) AS _records"))
+        .agg(*exprs(_landed=f"min(IF(refusal IS NULL, {position}, NULL))", _records="count(*)"))
         .where("_records > 1")
         .drop("_records")
     )

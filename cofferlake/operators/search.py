@@ -23,8 +23,8 @@ def find_substrings(texts: DataFrame, needles: DataFrame, shortest: int, within:
         "* EXCEPT (needle)", "binary(needle) AS _piece"
     )
     starts, size = measure(
-        wanted.groupBy(*exprs(f"xxhash64(substring(_piece, 1, {shortest})) AS _start")).agg(
-            *exprs("collect_set(length(_piece)) AS _lengths")
+        wanted.groupBy(*exprs(_start=f"xxhash64(substring(_piece, 1, {shortest}))")).agg(
+            *exprs(_lengths="collect_set(length(_piece))")
         ),
         lengths="coalesce(sum(size(_lengths)), 0)",
         longest="coalesce(max(array_max(_lengths)), 0)",

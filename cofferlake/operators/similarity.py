@@ -61,7 +61,7 @@ def _rarest_first(profiled: DataFrame, form_key: Sequence[str]) -> DataFrame:
     return materialise(
         lookup(grams, ranks, "gram", "inner")
         .groupBy(*form_key, "block_id")
-        .agg(*exprs("sort_array(collect_set(rank)) AS grams"))
+        .agg(*exprs(grams="sort_array(collect_set(rank))"))
         .selectExpr("*", "size(grams) AS size", *parities)
     )
 

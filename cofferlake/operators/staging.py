@@ -54,8 +54,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise the rows and compute named aggregates over them in the same pass."""
     observation = Observation()
-    metrics = exprs(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items()))
-    return materialise(rows.observe(observation, *metrics)), observation.get
+    return materialise(rows.observe(observation, *exprs(**aggregates))), observation.get
 
 
 def written(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -65,7 +64,7 @@ def written(rows: DataFrame) -> tuple[DataFrame, int]:
     that number has millions of digits, and planning takes longer than the work.
     """
     path, observation = scratch_folder(rows.sparkSession, "table"), Observation()
-    rows.observe(observation, *exprs("count(*) AS row_count")).write.parquet(path)
+    rows.observe(observation, *exprs(row_count="count(*)")).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["row_count"]
 
 

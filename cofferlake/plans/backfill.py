@@ -40,7 +40,7 @@ def bronze_row_counts(lake: Lake) -> DataFrame:
     def rows(entity: str) -> DataFrame:
         return lake.bronze(CORE[entity]).selectExpr(f"{quoted(entity)} AS entity", "batch_id")
 
-    return stack(for_each(lake.spark, rows, CORE)).groupBy(*BATCH_KEY).agg(*exprs("count(*) AS bronze_rows"))
+    return stack(for_each(lake.spark, rows, CORE)).groupBy(*BATCH_KEY).agg(*exprs(bronze_rows="count(*)"))
 
 
 def backfill_resume(spark: SparkSession, data_dir: str, *, stop_day: date = date(2026, 8, 20)) -> DataFrame:
@@ -58,10 +58,10 @@ def backfill_resume(spark: SparkSession, data_dir: str, *, stop_day: date = date
         .groupBy("entity", "ingest_date")
         .agg(
             *exprs(
-                "max(coalesce(invocation, 2)) AS invocation",
-                "count_if(status = 'registered') AS registered_batches",
-                "count_if(status = 'failed') AS failed_batches",
-                "coalesce(sum(bronze_rows), 0) AS bronze_rows",
+                invocation="max(coalesce(invocation, 2))",
+                registered_batches="count_if(status = 'registered')",
+                failed_batches="count_if(status = 'failed')",
+                bronze_rows="coalesce(sum(bronze_rows), 0)",
             )
         )
     )

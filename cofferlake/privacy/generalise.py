@@ -81,4 +81,4 @@ def release(rows: DataFrame, contract: Contract) -> DataFrame:
 
 def anonymity_groups(customers: DataFrame, k: int, attributes: Sequence[str] = GENERALISED) -> DataFrame:
     """The size of each group that the published attributes can't tell apart; at risk below ``k``."""
-    return customers.groupBy(*attributes).agg(*exprs("count(*) AS customers", f"count(*) < {k} AS is_at_risk"))
+    return customers.groupBy(*attributes).agg(*exprs(customers="count(*)", is_at_risk=f"count(*) < {k}"))

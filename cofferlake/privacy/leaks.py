@@ -78,7 +78,7 @@ def cleartext_hits(texts: DataFrame, entries: DataFrame, excused: DataFrame | No
     hits = (
         find_substrings(texts, needles, SHORTEST_FORM_BYTES)
         .groupBy("entity", "record_key", "token")
-        .agg(*exprs("max(needle_bytes) AS form_bytes"))
+        .agg(*exprs(form_bytes="max(needle_bytes)"))
     )
     if excused is not None:
         hits = hits.join(excused, ["entity", "token"], "left_anti").select(*hits.columns)

@@ -64,5 +64,5 @@ def token_overlap(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
         left.selectExpr(f"{column} AS token", "true AS is_left"),
         right.selectExpr(f"{column} AS token", "false AS is_left"),
     )
-    counts = exprs("count_if(is_left) AS left_rows", "count_if(NOT is_left) AS right_rows")
+    counts = exprs(left_rows="count_if(is_left)", right_rows="count_if(NOT is_left)")
     return stack(sides).groupBy("token").agg(*counts)

@@ -51,7 +51,7 @@ def entry_counts(entries: DataFrame, key: TokenKey) -> DataFrame:
         key.attach(entries)
         .selectExpr("first_entity", "first_column", f"token <=> {token('raw_value')} AS is_sound")
         .groupBy("first_entity", "first_column")
-        .agg(*exprs("count(*) AS entries", "count_if(NOT is_sound) AS mismatched"))
+        .agg(*exprs(entries="count(*)", mismatched="count_if(NOT is_sound)"))
     )
 
 
@@ -103,7 +103,7 @@ class Vault:
         marked = lookup(self.entries(), logged, "token")
         shards = (
             marked.groupBy("shard")
-            .agg(*exprs("count(is_erased) AS erased", "count_if(is_erased IS NULL) AS kept"))
+            .agg(*exprs(erased="count(is_erased)", kept="count_if(is_erased IS NULL)"))
             .where("erased > 0")
             .collect()
         )

@@ -5,35 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.clearing import deliveries
-from cofferlake.concurrency import together
-from cofferlake.functions.expressions import exprs, quoted
 from cofferlake.gold.ledger import SETTLEMENT_LAG_DAYS
-from cofferlake.ingest import fx, sanctions
+from cofferlake.ingest import fx
 from cofferlake.ingest.change_logs import row_headers
-from cofferlake.ingest.jobs import feed_request_outcomes
 from cofferlake.ingest.responses import responses
-from cofferlake.ingest.schema_drift import schema_drift
 from cofferlake.operators.history import current_rows
-from cofferlake.operators.rows import constant_rows, stack
+from cofferlake.operators.rows import stack
 from cofferlake.operators.rules import require_none
 from cofferlake.operators.staging import materialise, scratch_folder
-from cofferlake.quality import audits, freshness, lake_checks, loads, profiles, silver_checks, table_checks
+from cofferlake.quality import audits, freshness, lake_checks, loads, log_checks, profiles, silver_checks, table_checks
 from cofferlake.settings import AS_OF
 from cofferlake.silver.layer import Silver
-from cofferlake.silver.movements import MOVEMENTS
+from cofferlake.silver.movements import IS_RECURRING_PRICE, MOVEMENTS
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
 
-# Each relation: the fact's entity and instant, and the dimension that it must find a version of.
-FACT_RELATIONS = {
-    "transaction_account": ("transactions", "booked_at", "accounts"),
-    "transaction_card": ("transactions", "booked_at", "cards"),
-    "payment_account": ("payments", "initiated_at", "accounts"),
-    "session_customer": ("login_sessions", "started_at", "customers"),
-}
-
 
 def audit_movement_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movements and card issues outside their account's life, and transactions outside their card's."""
@@ -80,25 +68,9 @@ def check_grain_and_nulls(
 ) -> DataFrame:
     """The generic table tests on every core log; the offending keys are written to ``offenders_path``."""
     logs = Extracts(spark, data_dir).core_logs()
-    offenders = storage.stored(
-        loads.grain_offenders(row_headers(logs)), offenders_path or scratch_folder(spark, "offenders")
-    )
-    by_card = current_rows(logs["transactions"], ["transaction_id"]).where("card_id IS NOT NULL")
-    unsplit = table_checks.unsplit_flag(by_card, "is_card_present", least_each_way)
-    violations = stack(
-        [
-            offenders.selectExpr("entity", "check_name"),
-            loads.undersized_entities(logs, least_rows).selectExpr("entity", "'min_rows' AS check_name"),
-            unsplit.selectExpr("'transactions' AS entity", "'flag_split' AS check_name"),
-        ]
-    )
-    checks = [(entity, name) for entity in logs for name in ("unique_key", "not_null", "min_rows")]
-    executed = constant_rows(spark, ["entity", "check_name"], [*checks, ("transactions", "flag_split")])
-    return (
-        stack([executed, violations.selectExpr("*", "true AS is_violation")])
-        .groupBy("entity", "check_name")
-        .agg(*exprs("count(is_violation) AS violations", "count(is_violation) = 0 AS passed"))
-    )
+    path = offenders_path or scratch_folder(spark, "offenders")
+    offenders = storage.stored(log_checks.grain_offenders(row_headers(logs)), path)
+    return log_checks.table_test_results(logs, offenders, least_rows, least_each_way)
 
 
 def inspect_lake(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
@@ -108,27 +80,12 @@ def inspect_lake(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
 
 def check_rereads_agree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source states that were read more than once with different content."""
-    return loads.disagreeing_re_reads(Extracts(spark, data_dir).core_logs())
+    return log_checks.disagreeing_re_reads(Extracts(spark, data_dir).core_logs())
 
 
 def check_facts_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that don't meet exactly one version of their account, card or customer at their own instant."""
-    silver = Silver.over_extracts(spark, data_dir)
-
-    def keyed(dimension: str) -> tuple[str, str]:
-        return f"{quoted(dimension)} AS dimension", f"{CORE[dimension].key[0]} AS key_value"
-
-    facts = stack(
-        silver.current(entity).selectExpr(f"{quoted(relation)} AS relation", *keyed(dimension), f"{at} AS at")
-        for relation, (entity, at, dimension) in FACT_RELATIONS.items()
-    )
-    versions = stack(
-        silver.history(dimension).selectExpr(*keyed(dimension), "valid_from", "valid_to")
-        for dimension in sorted({dimension for *_, dimension in FACT_RELATIONS.values()})
-    )
-    return silver_checks.unresolved_facts(
-        facts.where("key_value IS NOT NULL"), versions, ["dimension", "key_value"], ["relation", "key_value"]
-    )
+    return audits.facts_without_one_version(Silver.over_extracts(spark, data_dir))
 
 
 def check_fx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +112,8 @@ def check_settlement_records(spark: SparkSession, data_dir: str, *, lag_days: in
 
 def quality_pass_rate(spark: SparkSession, data_dir: str, *, results_path: str | None = None) -> DataFrame:
     """Run and store the standing checks on every batch; returns their pass rate by layer and severity."""
-    results = loads.run_batch_checks(loads.batch_measures(Extracts(spark, data_dir).core_logs()))
-    return loads.pass_rates(storage.stored(results, results_path or scratch_folder(spark, "check-results")))
+    results = log_checks.run_batch_checks(log_checks.batch_measures(Extracts(spark, data_dir).core_logs()))
+    return log_checks.pass_rates(storage.stored(results, results_path or scratch_folder(spark, "check-results")))
 
 
 def source_reconciliation_daily(spark: SparkSession, data_dir: str, *, claims: DataFrame | None = None) -> DataFrame:
@@ -190,36 +147,13 @@ def feed_gaps(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> Dat
     """The days on which the clearing feed did not arrive, and the dates that the rate feed still owes."""
     extracts = Extracts(spark, data_dir)
     landed = deliveries.judge(extracts.clearing_lines).where("outcome = 'landed'")
-    return freshness.missing_feed_days(
-        landed, fx.rate_batches(fx.quotes(responses(extracts.payloads, "fx_daily"))), as_of
-    )
+    rate_batches = fx.rate_batches(fx.quotes(responses(extracts.payloads, "fx_daily")))
+    return freshness.missing_feed_days(landed, rate_batches, as_of)
 
 
 def freshness_sla(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Per source and day, whether its latest successful landing was within the agreed window."""
-    extracts = Extracts(spark, data_dir)
-    payloads = extracts.payloads
-
-    def core() -> DataFrame:
-        sound = payloads.join(schema_drift(payloads).where("is_breaking"), "payload_id", "left_anti")
-        return sound.where("kind = 'catalogue'").selectExpr("'core' AS source", "received_at AS landed_at")
-
-    def requests() -> DataFrame:
-        landed = payloads.join(
-            feed_request_outcomes(spark, data_dir).where("outcome = 'landed'"), "payload_id", "left_semi"
-        )
-        return landed.where("kind != 'fx_range'").selectExpr(
-            "IF(kind = 'macro', kind, 'fx') AS source", "received_at AS landed_at"
-        )
-
-    def files() -> DataFrame:
-        landed = deliveries.judge(extracts.clearing_lines).where("outcome = 'landed'")
-        return landed.selectExpr("'clearing' AS source", "arrived_at AS landed_at")
-
-    def lists() -> DataFrame:
-        return sanctions.landed_snapshots(payloads).selectExpr("'sanctions' AS source", "received_at AS landed_at")
-
-    return freshness.freshness(stack(together(spark, core, requests, files, lists)), as_of)
+    return freshness.freshness(freshness.successful_landings(Extracts(spark, data_dir)), as_of)
 
 
 def soft_quality_shares(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -238,5 +172,5 @@ def soft_quality_shares(spark: SparkSession, data_dir: str, *, as_of: date = AS_
 def benford_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first digits of freely chosen card purchase amounts against Benford's law."""
     transactions = Silver.over_extracts(spark, data_dir).current("transactions")
-    purchases = transactions.where(f"transaction_type_code = 'card_purchase' AND NOT {profiles.IS_RECURRING_PRICE}")
+    purchases = transactions.where(f"transaction_type_code = 'card_purchase' AND NOT {IS_RECURRING_PRICE}")
     return profiles.first_digit_profile(purchases, "transaction_amount")

@@ -10,13 +10,6 @@ from cofferlake.functions.iban import is_valid_iban
 from cofferlake.marts.growth import active_account_months, active_customer_months
 from cofferlake.silver.layer import Silver
 
-# Subscription and standing-order prices, which nobody chooses freely.
-RECURRING_PRICES = (
-    "4.99, 7.99, 9.99, 11.99, 12.99, 14.99, 17.99, 19.99, 24.99, 29.99, 34.99, 39.99, 49.99, 59.99, 79.99, "
-    "99, 120, 250, 450"
-)
-IS_RECURRING_PRICE = f"(abs(transaction_amount) IN ({RECURRING_PRICES}))"
-
 # The mean absolute deviation up to which first digits conform closely (Nigrini, "Benford's Law", 2012).
 CLOSE_CONFORMITY = 0.006
 
@@ -31,7 +24,7 @@ def first_digit_profile(rows: DataFrame, amount: str) -> DataFrame:
     return (
         rows.where(f"{amount} != 0")
         .selectExpr(f"int(left(string(bigint(abs({amount}) * 10000)), 1)) AS digit")
-        .agg(*exprs(f"{counts} AS counts", "nullif(count(*), 0) AS amounts"))
+        .agg(*exprs(counts=counts, amounts="nullif(count(*), 0)"))
         .selectExpr("amounts", f"{shares} AS digits")
         .selectExpr(
             "inline_outer(digits)",

@@ -117,7 +117,7 @@ def calendar_gaps(calendar: DataFrame) -> DataFrame:
     span = "datediff(max(calendar_date), min(calendar_date)) + 1"
     return (
         calendar.groupBy("currency_code")
-        .agg(*exprs(f"{span} AS span", "count(*) AS row_count", "count(DISTINCT calendar_date) AS days"))
+        .agg(*exprs(span=span, row_count="count(*)", days="count(DISTINCT calendar_date)"))
         .where("row_count != span OR days != span")
     )
 
@@ -144,14 +144,14 @@ def rate_coverage(calendar: DataFrame, book: RateBook, facts: DataFrame) -> Data
         .groupBy("currency_code")
         .agg(
             *exprs(
-                "min(fx_rate_date) AS first_rate_date",
-                "max(fx_rate_date) AS last_rate_date",
-                "count(calendar_date) AS calendar_days",
-                "max(datediff(calendar_date, fx_rate_date)) AS longest_carry_days",
-                "count_if(disagrees) AS disagreeing_days",
-                "count(fx_is_missing) AS movements",
-                "count_if(fx_is_missing) AS unconverted",
-                "count_if(fx_is_provisional) AS provisional",
+                first_rate_date="min(fx_rate_date)",
+                last_rate_date="max(fx_rate_date)",
+                calendar_days="count(calendar_date)",
+                longest_carry_days="max(datediff(calendar_date, fx_rate_date))",
+                disagreeing_days="count_if(disagrees)",
+                movements="count(fx_is_missing)",
+                unconverted="count_if(fx_is_missing)",
+                provisional="count_if(fx_is_provisional)",
             )
         )
     )
@@ -166,10 +166,10 @@ def list_version_differences(names: DataFrame, entities: DataFrame) -> DataFrame
         .groupBy("publisher_version")
         .agg(
             *exprs(
-                "coalesce(sum(landed), 0) AS names_landed",
-                "count(name) AS names_held",
-                "count_if(landed > 0) AS entities_landed",
-                "count(DISTINCT IF(name IS NULL, NULL, entity_id)) AS entities_held",
+                names_landed="coalesce(sum(landed), 0)",
+                names_held="count(name)",
+                entities_landed="count_if(landed > 0)",
+                entities_held="count(DISTINCT IF(name IS NULL, NULL, entity_id))",
             )
         )
         .where("names_landed != names_held OR entities_landed != entities_held")
@@ -190,7 +190,7 @@ def unresolved_facts(facts: DataFrame, versions: DataFrame, key: Sequence[str],
         running(events, key, "at", "sum", ["matches"])
         .where("count IS NOT NULL AND matches != 1")
         .groupBy(*by)
-        .agg(*exprs("sum(count) AS facts", "min(at) AS first_at", "min(matches) AS fewest", "max(matches) AS most"))
+        .agg(*exprs(facts="sum(count)", first_at="min(at)", fewest="min(matches)", most="max(matches)"))
     )
 
 
@@ -229,9 +229,9 @@ def revision_differences(lines: DataFrame, landed_details: DataFrame, landed_tra
         tallies.groupBy(*DECLARATION)
         .agg(
             *exprs(
-                "count_if(origin = 'held') AS held",
-                "count_if(origin = 'detail') AS landed",
-                "bool_or(origin != 'held') AS has_landed",
+                held="count_if(origin = 'held')",
+                landed="count_if(origin = 'detail')",
+                has_landed="bool_or(origin != 'held')",
             )
         )
         .selectExpr(*DECLARATION, "held", f"IF(revision = {highest}, landed, 0) AS expected")
@@ -246,11 +246,11 @@ def trailer_differences(lines: DataFrame, totals: DataFrame, lag_days: int) -> D
         .groupBy("settlement_date", "file_sequence", "network", "settlement_currency")
         .agg(
             *exprs(
-                "count(transaction_reference) AS line_count",
-                "coalesce(sum(record_count), 0) AS trailer_count",
-                f"{total('settlement_amount')} AS line_amount",
-                f"{total('file_total_amount')} AS trailer_amount",
-                f"count_if(datediff(settlement_date, clearing_date) != {lag_days}) AS wrong_lag_lines",
+                line_count="count(transaction_reference)",
+                trailer_count="coalesce(sum(record_count), 0)",
+                line_amount=total("settlement_amount"),
+                trailer_amount=total("file_total_amount"),
+                wrong_lag_lines=f"count_if(datediff(settlement_date, clearing_date) != {lag_days})",
             )
         )
         .where("line_count != trailer_count OR line_amount != trailer_amount OR wrong_lag_lines > 0")

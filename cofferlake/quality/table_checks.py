@@ -17,9 +17,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def unsplit_flag(rows: DataFrame, flag: str, least_each: int) -> DataFrame:
     """One row if the flag is ever null, or is true or false too rarely to have been exercised."""
-    counts = exprs(
-        f"count_if({flag}) AS trues", f"count_if(NOT {flag}) AS falses", f"count_if({flag} IS NULL) AS nulls"
-    )
+    counts = exprs(trues=f"count_if({flag})", falses=f"count_if(NOT {flag})", nulls=f"count_if({flag} IS NULL)")
     return rows.agg(*counts).where(f"nulls > 0 OR least(trues, falses) < {least_each}")
 
 
@@ -61,5 +59,5 @@ def digests(tables: Mapping[str, DataFrame]) -> DataFrame:
     return (
         stack([*rows, even_if_empty])
         .groupBy("entity")
-        .agg(*exprs("count(digest) AS row_count", f"{summed(1)} AS sum_first", f"{summed(9)} AS sum_second"))
+        .agg(*exprs(row_count="count(digest)", sum_first=summed(1), sum_second=summed(9)))
     )

@@ -14,7 +14,7 @@ def winning_revisions(details: DataFrame, trailers: DataFrame) -> DataFrame:
     Trailers count too, since a correction may withdraw every line.
     """
     declared = stack(rows.selectExpr(*DECLARATION) for rows in (details, trailers))
-    return declared.groupBy("settlement_date", "file_sequence").agg(*exprs("max(revision) AS revision"))
+    return declared.groupBy("settlement_date", "file_sequence").agg(*exprs(revision="max(revision)"))
 
 
 def of_winners(records: DataFrame, winners: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def control_totals(trailers: DataFrame) -> DataFrame:
 
 def resolve_lines(details: DataFrame, card_states: DataFrame, transactions: DataFrame) -> DataFrame:
     """Attach card and transaction. Lines that don't resolve stay, and none is ever repeated."""
-    cards = card_states.groupBy("card_reference").agg(*exprs("min(card_id) AS card_id"))
+    cards = card_states.groupBy("card_reference").agg(*exprs(card_id="min(card_id)"))
     booked = first_per(
         transactions.selectExpr("transaction_reference", "transaction_id", "merchant_code"),
         ["transaction_reference"],

@@ -67,7 +67,7 @@ class KeyedTable:
         if len(loads) < 2:
             return loads[0] if loads else storage.empty_table(self.spark, self.columns)
         numbered = [rows.selectExpr("*", f"{age} AS _load") for age, rows in enumerate(loads)]
-        changed = stack(numbered[1:]).groupBy(*self.key).agg(*exprs("max(_load) AS _latest"))
+        changed = stack(numbered[1:]).groupBy(*self.key).agg(*exprs(_latest="max(_load)"))
         latest = lookup(stack(numbered), changed, self.key).where("_load = coalesce(_latest, 0)")
         return latest.selectExpr(*self.columns)
 

@@ -76,7 +76,7 @@ def _counted(rows: DataFrame, folders: Sequence[str], at_most: int | None = None
         are_few = at_most is not None and at_most <= _ROWS_FOR_ONE_TASK
         rows = spread(rows, *folders) if are_few else rows.hint("rebalance", *folders)
     written = Observation()
-    return rows.observe(written, *exprs("count(*) AS row_count")), written
+    return rows.observe(written, *exprs(row_count="count(*)")), written
 
 
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:

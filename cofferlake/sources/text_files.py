@@ -27,7 +27,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     through_split = "sum(count) OVER (PARTITION BY delivery_id ORDER BY split)"
     offsets = (
         lines.groupBy("delivery_id", "split")
-        .agg(*exprs("count(*) AS count", "max(ordinal) AS last_ordinal"))
+        .agg(*exprs(count="count(*)", last_ordinal="max(ordinal)"))
         .selectExpr("delivery_id", "split", f"{through_split} - last_ordinal AS offset")
     )
     return lookup(lines, offsets, ["delivery_id", "split"], "inner").selectExpr(

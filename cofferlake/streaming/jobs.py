@@ -75,7 +75,7 @@ def stream_clearing_deliveries(
     lake, vault, key = Lake.at(spark), Vault.at(spark), token_key(spark)
     lines = Extracts(spark, data_dir).clearing_lines
     increment = period_number(utc_date("min(received_at)"), increment_ends)
-    arrivals = lines.groupBy("delivery_id").agg(*exprs(f"{increment} AS increment"))
+    arrivals = lines.groupBy("delivery_id").agg(*exprs(increment=increment))
     replay(
         lookup(lines, arrivals, "delivery_id", "inner"),
         CLEARING_LINES,
@@ -91,9 +91,9 @@ def stream_clearing_deliveries(
     landed = landing.sightings(lake).where("outcome = 'landed'").selectExpr("batch_id", "checksum", *DECLARATION)
     counts = stack([held, landed.select("batch_id")]).groupBy("batch_id").agg(
         *exprs(
-            "count(settlement_amount) AS rows_landed",
-            "count(reason) AS rows_quarantined",
-            f"{total('settlement_amount')} AS landed_amount",
+            rows_landed="count(settlement_amount)",
+            rows_quarantined="count(reason)",
+            landed_amount=total("settlement_amount"),
         )
     )
     return landed.join(counts, "batch_id").drop("batch_id")

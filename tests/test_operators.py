@@ -67,6 +67,16 @@ def test_neighbours_equal_a_plain_window(events):
     assert_same_rows(Rows.of(sliced), Rows.of(expected))
 
 
+def test_no_task_receives_a_whole_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hot = session.range(60_000).selectExpr("id div 60000 AS key", "timestamp_millis(id * 100) AS at", "id AS value")
+    linked = with_neighbours(hot, ["key"], ["at"], after={"later": "value"}).selectExpr("later AS value")
+    for result in (linked, running(hot, ["key"], "at", "sum", ["value"])):
+        tasks = Rows.of(result.selectExpr("spark_partition_id() AS task", "value")).pick("task")
+        assert max(Counter(tasks).values()) < len(tasks) / 4
+
+
 @pytest.mark.parametrize(("combine", "strictly_before"), [("sum", False), ("sum", True), ("max", False)])
 def test_running_aggregates_equal_a_plain_window(events, combine, strictly_before):
     frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {int(strictly_before)} PRECEDING"
