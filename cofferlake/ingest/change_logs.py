@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from cofferlake.concurrency import together
 from cofferlake.errors import QualityError
-from cofferlake.functions.expressions import any_null, date_literal, exprs, first_label, one_of, quoted
+from cofferlake.functions.expressions import any_null, date_literal, exprs, first_label, listed, one_of, quoted
 from cofferlake.functions.tokens import TokenKey
 from cofferlake.ingest.schema_drift import catalogues, schema_drift
 from cofferlake.operators.gate import BREAKING_DRIFT, DUPLICATE_KEY, NULL_KEY, NULL_VALUE
@@ -24,6 +24,7 @@ from cofferlake.privacy.vault import Vault
 from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES, TRANSACTIONS, Contract
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import BATCH_KEY, DRIFT_LOG, ROW_COUNTS, Lake, due_by, entity_of
+from cofferlake.sources.storage import WriteSize
 
 CORE_SOURCE = TRANSACTIONS.source
 
@@ -145,13 +146,20 @@ def _stage(
     vault: Vault | None = None,
 ) -> DataFrame | None:
     """Write bronze, quarantine and vault for the batches; returns their registry rows, if any."""
-    source = CONTRACTS[next(iter(logs))].source
+    any_contract = CONTRACTS[next(iter(logs))]
+    source = any_contract.source
+    per_table = ["count(*)"] if any_contract.entity_column else [f"count_if(entity = {quoted(name)})" for name in logs]
     batches, size = measure(
-        lake.pending(source, batches), batches="count(*)", read="sum(rows_read)", first_day="min(ingest_date)"
+        lake.pending(source, batches),
+        batches="count(*)",
+        folders=f"greatest(0, {listed(per_table)})",
+        read="sum(rows_read)",
+        first_day="min(ingest_date)",
     )
     if not size["batches"]:
         return None
     logger.info("%s resumes on %s with %d batches", source, size["first_day"], size["batches"])
+    bounds = WriteSize(rows=size["read"], folders=size["folders"])
     readable = batches.where("status = 'registered'").selectExpr(*BATCH_KEY, "ingest_date")
     readable = broadcast_if_small(readable, size["batches"])
 
@@ -166,7 +174,7 @@ def _stage(
 
     def write_bronze(entity: str) -> int:
         tokenised = tokenise(landed[entity], CONTRACTS[entity].identifiers, key)
-        return lake.write_bronze(CONTRACTS[entity], tokenised, quoted(extracts.path(entity)), size["read"])
+        return lake.write_bronze(CONTRACTS[entity], tokenised, quoted(extracts.path(entity)), bounds)
 
     def write_quarantine() -> tuple[DataFrame, int]:
         refused = materialise(refusals(row_headers(read)))

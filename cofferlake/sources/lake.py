@@ -17,6 +17,7 @@ from cofferlake.operators.rows import first_per, stack
 from cofferlake.operators.staging import measure, scratch_folder
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import BATCH_COLUMNS, DATE, FLAG, ID, INSTANT, TEXT, Contract
+from cofferlake.sources.storage import UNKNOWN_SIZE, WriteSize
 
 # An extract starts this long before the watermark, to catch ties and late commits.
 OVERLAP_MINUTES = 15
@@ -185,10 +186,12 @@ class Lake:
     def bronze_path(self, contract: Contract) -> str:
         return f"{self.root}/bronze/{contract.source}/{contract.entity}"
 
-    def write_bronze(self, contract: Contract, rows: DataFrame, source_file: str, at_most: int | None = None) -> int:
+    def write_bronze(
+        self, contract: Contract, rows: DataFrame, source_file: str, size: WriteSize = UNKNOWN_SIZE
+    ) -> int:
         """Write tokenised rows of unregistered batches, replacing what an earlier attempt left.
 
-        ``source_file`` is an expression. Returns the number of rows written, which ``at_most`` bounds.
+        ``source_file`` is an expression. Returns the number of rows written.
         """
         audited = rows.selectExpr(
             *contract.log_columns,
@@ -199,7 +202,7 @@ class Lake:
             *(["raw_payload AS _raw_payload"] if "raw_payload" in rows.columns else []),
         )
         folders = [name for name in (contract.entity_column, "ingest_date", "batch_id") if name]
-        return storage.replace_folders(audited, self.bronze_path(contract), folders, at_most)
+        return storage.replace_folders(audited, self.bronze_path(contract), folders, size)
 
     def bronze_files(self, contract: Contract) -> DataFrame:
         """Everything stored, registered or not; batch and ingest date come from the folders."""
@@ -220,7 +223,7 @@ class Lake:
         rows, size = measure(storage.conform(refused, QUARANTINE_COLUMNS), refused="count(*)")
         if not size["refused"]:
             return 0
-        return storage.replace_folders(rows, self._quarantine_path(source), folders, size["refused"])
+        return storage.replace_folders(rows, self._quarantine_path(source), folders, WriteSize(rows=size["refused"]))
 
     def quarantine(self, source: str) -> DataFrame:
         return storage.read_table(self.spark, self._quarantine_path(source), QUARANTINE_COLUMNS)

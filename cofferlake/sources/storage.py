@@ -1,6 +1,8 @@
 """Parquet folders on whatever file system Spark is configured for."""
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -8,6 +10,7 @@ from cofferlake.functions.expressions import exprs, listed
 from cofferlake.operators.rows import spread
 
 _ROWS_FOR_ONE_TASK = 200_000
+_FOLDERS_FOR_ONE_TASK = 4
 
 
 def _located(spark: SparkSession, path: str):
@@ -66,22 +69,36 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _counted(rows: DataFrame, folders: Sequence[str], at_most: int | None = None) -> tuple[DataFrame, Observation]:
-    """Arrange the rows for writing, and count them as they pass.
+@dataclass(frozen=True)
+class WriteSize:
+    """Upper bounds on a write, for callers that have counted it anyway."""
 
-    Rebalancing splits a large folder over tasks. But it gives many small folders to one task, which
-    then waits on the file system for each in turn, so rows known to be few are spread instead.
-    """
-    if folders:
-        are_few = at_most is not None and at_most <= _ROWS_FOR_ONE_TASK
-        rows = spread(rows, *folders) if are_few else rows.hint("rebalance", *folders)
+    rows: float = math.inf
+    folders: float = math.inf
+
+    def arrange(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """Lay the rows out so that files are few and of even size.
+
+        With few folders every task just writes to each. Otherwise rebalancing splits large folders
+        and merges small ones; but one task then waits on the file system for each of those in
+        turn, so rows known to be few are spread instead.
+        """
+        if not folders or self.folders <= _FOLDERS_FOR_ONE_TASK:
+            return rows
+        return spread(rows, *folders) if self.rows <= _ROWS_FOR_ONE_TASK else rows.hint("rebalance", *folders)
+
+
+UNKNOWN_SIZE = WriteSize()
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     written = Observation()
     return rows.observe(written, *exprs(row_count="count(*)")), written
 
 
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:
     """Write a new table and return its row count. An existing path is an error."""
-    counted, written = _counted(rows, folders)
+    counted, written = _counted(UNKNOWN_SIZE.arrange(rows, folders))
     counted.write.partitionBy(*folders).parquet(path)
     return written.get["row_count"]
 
@@ -92,12 +109,9 @@ def stored(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
-def replace_folders(rows: DataFrame, path: str, folders: Sequence[str], at_most: int | None = None) -> int:
-    """Write the partitions that the rows belong to, leaving all others alone; returns the count.
-
-    ``at_most`` is a bound on that count, if the caller knows one.
-    """
-    counted, written = _counted(rows, folders, at_most)
+def replace_folders(rows: DataFrame, path: str, folders: Sequence[str], size: WriteSize = UNKNOWN_SIZE) -> int:
+    """Write the partitions that the rows belong to, leaving all others alone; returns the row count."""
+    counted, written = _counted(size.arrange(rows, folders))
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*folders).parquet(path)
     return written.get["row_count"]

@@ -6,18 +6,18 @@ from cofferlake.functions.expressions import exprs
 from cofferlake.operators.joins import lookup
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder with the columns of ``clearing_lines``.
+def read_deliveries(spark: SparkSession, *paths: str) -> DataFrame:
+    """The given files, or those under the given folders, with the columns of ``clearing_lines``.
 
     A delivery is a path and the time it was written. Bytes that aren't UTF-8 become U+FFFD. A large
     file is read in many splits, whose line counts are then added up to number the lines.
     """
     lines = (
         spark.read.option("recursiveFileLookup", True)
-        .text(folder)
+        .text(list(paths))
         .selectExpr(
             "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS delivery_id",
-            "_metadata.file_name",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_modification_time AS received_at",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS ordinal",

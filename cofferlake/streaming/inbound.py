@@ -11,6 +11,9 @@ from cofferlake.sources import storage
 
 ApplyIncrement = Callable[[DataFrame, int], None]
 
+# By default a file stream ignores a file that is a week older than the newest one it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Inbound:
@@ -33,9 +36,7 @@ class Inbound:
         self._writer(apply).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, apply: ApplyIncrement) -> DataStreamWriter:
-        reader = self.spark.readStream.schema(storage.ddl(self.columns)).options(
-            recursiveFileLookup=True, maxFileAge="36500d"
-        )
+        reader = self.spark.readStream.schema(storage.ddl(self.columns)).options(**EVERY_FILE)
         return reader.parquet(self.folder).writeStream.option("checkpointLocation", self.progress).foreachBatch(apply)
 
 

@@ -2,12 +2,16 @@
 
 import pytest
 
+from cofferlake.clearing.landing import sightings
+from cofferlake.privacy.vault import Vault
 from cofferlake.silver.layer import Silver
 from cofferlake.sources.extracts import Extracts
+from cofferlake.sources.lake import Lake
+from cofferlake.streaming.clearing_files import clearing_file_stream
 from cofferlake.streaming.inbound import Inbound
 from cofferlake.streaming.jobs import TRANSACTION_CHANGES
 from cofferlake.streaming.latest_state import PostedTotals
-from tests.bank import Bank
+from tests.bank import Bank, clearing_file, detail
 from tests.results import Rows, assert_same_rows
 
 
@@ -36,6 +40,19 @@ def test_totals_take_back_what_is_moved_or_deleted(results):
     assert totals == [(3, 2, 25, 10), (4, 1, 0, 2)]
 
 
+def test_raw_files_land_once_per_content_across_a_restart(spark, key, tmp_path):
+    lake, vault, inbound = Lake(spark, f"{tmp_path}/lake"), Vault(spark, f"{tmp_path}/vault"), tmp_path / "inbound"
+    inbound.mkdir()
+    for name in ("day one.csv", "renamed copy.csv"):
+        (inbound / name).write_text("\r\n".join(clearing_file(detail("A"), detail("B"))))
+        stream = clearing_file_stream(str(inbound), f"{tmp_path}/progress", lake, vault, key)
+        stream.trigger(availableNow=True).start().awaitTermination()
+    assert Rows.of(sightings(lake)).pick("file_name", "outcome", "rows_landed") == [
+        ("day one.csv", "landed", 2),
+        ("renamed copy.csv", "duplicate", 0),
+    ]
+
+
 def test_an_increment_that_is_applied_again_after_a_crash_counts_once(spark, results, tmp_path):
     statuses = Silver.over_extracts(spark, results.data_dir).codes("transaction_statuses")
     totals = PostedTotals.at(spark, f"{tmp_path}/state", statuses)
