@@ -96,17 +96,17 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(written, *exprs(row_count="count(*)")), written
 
 
-def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> int:
+def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), size: WriteSize = UNKNOWN_SIZE) -> int:
     """Write a new table and return its row count. An existing path is an error."""
-    counted, written = _counted(UNKNOWN_SIZE.arrange(rows, folders))
+    counted, written = _counted(size.arrange(rows, folders))
     counted.write.partitionBy(*folders).parquet(path)
     return written.get["row_count"]
 
 
-def stored(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as read back."""
-    write_table(rows, path, folders)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_folders(rows: DataFrame, path: str, folders: Sequence[str], size: WriteSize = UNKNOWN_SIZE) -> int:

@@ -49,7 +49,8 @@ def replay(rows: DataFrame, columns: Mapping[str, str], order: Sequence[int], ap
     spark = rows.sparkSession
     root = scratch_folder(spark, "replay")
     inbound = Inbound(spark, f"{root}/inbound", f"{root}/progress", columns)
-    storage.write_table(rows.selectExpr(*columns, "increment"), f"{root}/waiting", ["increment"])
+    size = storage.WriteSize(folders=len(order))
+    storage.write_table(rows.selectExpr(*columns, "increment"), f"{root}/waiting", ["increment"], size)
     waiting = storage.children(spark, f"{root}/waiting")
     arrivals = [name for number in order if (name := f"increment={number}") in waiting]
     if not arrivals:

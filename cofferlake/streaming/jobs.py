@@ -77,7 +77,7 @@ def stream_clearing_deliveries(
     increment = period_number(utc_date("min(received_at)"), increment_ends)
     arrivals = lines.groupBy("delivery_id").agg(*exprs(increment=increment))
     replay(
-        lookup(lines, arrivals, "delivery_id", "inner"),
+        lookup(lines, lookup_table(arrivals), "delivery_id", "inner"),
         CLEARING_LINES,
         range(len(increment_ends) + 1),
         lambda arrived, _: landing.land_deliveries(arrived, lake, vault, key),
