@@ -38,16 +38,19 @@ def changes_since(source: DataFrame, contract: Contract, watermark: int | None)
     return window.selectExpr(*contract.columns, f"updated_at <= {mark} AS is_overlap")
 
 
-def extract_changes(source: DataFrame, contract: Contract, lake: Lake) -> DataFrame:
-    """Read the next window into shared storage, and only then move the watermark past it."""
+def extract_changes(
+    source: DataFrame, contract: Contract, lake: Lake, log_path: str, day: date, sequence: int = 1
+) -> DataFrame:
+    """Append the next window to the entity's change log as a batch of ``day``, and return the window.
+
+    The watermark moves only afterwards, so a run that dies in between re-reads rather than skips.
+    Give a further extract of the same day the next ``sequence``.
+    """
     window = changes_since(source, contract, stored_watermark(lake, contract))
     changes, read = measure(window, new_rows="count_if(NOT is_overlap)")
+    batch_id = quoted(f"{contract.entity}-{day:%Y%m%d}T000000-{sequence:02d}")
+    batch = changes.selectExpr(*contract.columns, f"{batch_id} AS batch_id", f"{date_literal(day)} AS ingest_date")
+    batch.write.mode("append").parquet(log_path)
     if read["new_rows"]:
         advance_watermark(lake, contract, changes)
     return changes
-
-
-def as_batch(changes: DataFrame, contract: Contract, day: date, sequence: int = 1) -> DataFrame:
-    """An extracted window as rows of the entity's change log. Batch ids sort by day and sequence."""
-    batch_id = quoted(f"{contract.entity}-{day:%Y%m%d}T000000-{sequence:02d}")
-    return changes.selectExpr(*contract.columns, f"{batch_id} AS batch_id", f"{date_literal(day)} AS ingest_date")

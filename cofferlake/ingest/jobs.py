@@ -4,7 +4,7 @@ A job that is given no ``lake_root`` or ``vault_root`` works in a new folder und
 ``spark.checkpoint.dir``. Given the same roots again, it lands only what is new.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,7 +85,9 @@ def extract_watermark_window(
     lake = Lake.at(spark, lake_root)
     log = Extracts(spark, data_dir).table(TRANSACTIONS.entity)
     extraction.advance_watermark(lake, TRANSACTIONS, log.where(f"ingest_date <= {date_literal(last_completed_day)}"))
-    return extraction.extract_changes(observations(log, TRANSACTIONS.key), TRANSACTIONS, lake).selectExpr(
+    source, next_day = observations(log, TRANSACTIONS.key), last_completed_day + timedelta(days=1)
+    changes = extraction.extract_changes(source, TRANSACTIONS, lake, f"{lake.root}/extracted/transactions", next_day)
+    return changes.selectExpr(
         "transaction_id",
         "updated_at",
         "account_id",

@@ -38,7 +38,10 @@ def duplicate_customer_pairs(spark: SparkSession, data_dir: str, *, threshold: f
 
 
 def approx_duplicate_customers(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
-    """Pairs of customers with near-identical names, also where birth date or country differ."""
+    """Pairs of customers with near-identical names, also where birth date or country differ.
+
+    The names need only be approximately equal; the search itself misses no pair.
+    """
     return duplicates.namesakes(_named_customers(spark, data_dir), threshold)
 
 

@@ -1,4 +1,8 @@
-"""Each key's latest state, and totals over those states, kept current as changes stream in."""
+"""Each key's latest state, and totals over those states, kept current as changes stream in.
+
+The tables recognise a replay by its increment number, so each belongs to one stream's saved
+progress: start both afresh or neither.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

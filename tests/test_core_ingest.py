@@ -92,16 +92,19 @@ def test_an_extract_overlaps_its_watermark_and_moves_it_only_forward(spark, extr
         bank.add("transactions", number, updated_at=f"2026-08-03 {stamp}")
     source, lake = Extracts(spark, extracts_of(bank)).table("transactions"), Lake(spark, str(tmp_path))
 
-    def extract(rows):
-        return Rows.of(extraction.extract_changes(rows, TRANSACTIONS, lake)).pick("transaction_id", "is_overlap")
-
-    assert extract(source.where("transaction_id < 3")) == [(0, False), (1, False), (2, False)]
-    assert extract(source.where("false")) == []
-    assert extract(source) == [(1, True), (2, True), (3, False)]
+    def extract(rows, day, log_path=f"{tmp_path}/log"):
+        changes = extraction.extract_changes(rows, TRANSACTIONS, lake, log_path, date(2026, 8, day))
+        return Rows.of(changes).pick("transaction_id", "is_overlap")
+
+    assert extract(source.where("transaction_id < 3"), 3) == [(0, False), (1, False), (2, False)]
+    assert extract(source.where("false"), 4) == []
+    with pytest.raises(Exception, match="unreachable"):
+        extract(source, 5, "unreachable://log")
+    assert extract(source, 5) == [(1, True), (2, True), (3, False)]
+    log = Rows.of(spark.read.parquet(f"{tmp_path}/log"))
+    assert log.pick("transaction_id", batch_id="transactions-20260805T000000-01") == [1, 2, 3]
     window = extraction.changes_since(source, TRANSACTIONS, extraction.stored_watermark(lake, TRANSACTIONS))
     assert "GreaterThanOrEqual(updated_at" in physical_plan(window)
-    batch = Rows.of(extraction.as_batch(window, TRANSACTIONS, date(2026, 8, 4)))
-    assert batch.pick("transaction_id", batch_id="transactions-20260804T000000-01") == [2, 3]
 
 
 def test_an_empty_lake_reads_as_a_typed_table_but_fails_inspection(spark, tmp_path):

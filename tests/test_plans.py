@@ -83,6 +83,12 @@ def test_the_lake_scan_finds_a_quoted_identifier_and_excuses_a_listed_name(spark
     assert Rows.of(scan_lake(spark, **roots)).pick("entity", "token") == [("payments", token_of("QUOTED-CARD"))]
 
 
+def test_readers_find_the_published_build(day):
+    lake, _ = day
+    silver = silver_build.PublishedSilver.latest(LakeBronze(lake), f"{lake.root}/silver")
+    assert Rows.of(silver.current("accounts")).pick("account_id", "current_balance_amount") == [(1, -7)]
+
+
 def test_a_build_that_fails_its_tests_is_not_published(spark, day, monkeypatch, tmp_path):
     lake, _ = day
     table = silver_build.TABLES["login_sessions"]
