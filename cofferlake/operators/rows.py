@@ -32,6 +32,17 @@ def first_per(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
+def pinned(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The key and the columns, in a form that Spark won't narrow any further.
+
+    Branches of a query that read different columns of a deduplicated log each get a scan and a
+    shuffle of their own. Below a generator their plans stay equal, so Spark runs those once. Rows
+    need a key: a join would otherwise add that filter to its own branch alone.
+    """
+    keyed = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    return keyed.selectExpr(*key, f"inline(array(struct({listed(columns)})))")
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal the rows out to every core by key, ahead of work that far outweighs their bytes.
 

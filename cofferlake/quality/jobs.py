@@ -1,5 +1,6 @@
 """Audits, checks and monitoring reports over a folder of extracts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,14 @@ def inspect_lake(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
     return lake_checks.lake_problems(Lake(spark, lake_root), CONTRACTS[entity])
 
 
+def find_hard_deletes(
+    spark: SparkSession, data_dir: str, source_keys_path: str, *, entities: Sequence[str] = tuple(CORE)
+) -> DataFrame:
+    """Rows that silver holds although the source's list of ``entity`` and ``record_key`` lacks them."""
+    source_keys = spark.read.schema("entity STRING, record_key BIGINT").parquet(source_keys_path)
+    return audits.physically_deleted(Silver.over_extracts(spark, data_dir), source_keys, entities)
+
+
 def check_rereads_agree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source states that were read more than once with different content."""
     return log_checks.disagreeing_re_reads(Extracts(spark, data_dir).core_logs())

@@ -30,11 +30,6 @@ def holds_cleartext(identifiers: Sequence[str]) -> str:
     return "(" + (" OR ".join(tests) or "false") + ")"
 
 
-def vanished_keys(held: DataFrame, source_keys: DataFrame) -> DataFrame:
-    """The rows whose key the source's full key list lacks; no watermark can see a physical delete."""
-    return held.join(source_keys, source_keys.columns, "left_anti")
-
-
 def _digest_text(field: StructField) -> str:
     value = f"unix_micros({field.name})" if isinstance(field.dataType, TimestampType) else field.name
     return f"coalesce(try_cast({value} AS STRING), chr(30))"

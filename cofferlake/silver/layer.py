@@ -1,6 +1,7 @@
 """The silver layer as one object, which gold, the marts and the audits all read from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from cofferlake.functions.expressions import exprs, quoted
 from cofferlake.functions.names import normalised_name
 from cofferlake.operators import history
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.rows import stack
+from cofferlake.operators.rows import pinned, stack
 from cofferlake.operators.temporal import VersionIndex
 from cofferlake.settings import token_key
 from cofferlake.silver import feeds, settlements
@@ -58,6 +59,7 @@ class Silver:
     def __init__(self, bronze: Bronze):
         self.bronze = bronze
         self.spark = bronze.spark
+        self._shared_columns: Mapping[str, Sequence[str]] = {}
 
     @staticmethod
     def over_extracts(spark: SparkSession, data_dir: str) -> "Silver":
@@ -67,9 +69,20 @@ class Silver:
         """A single report just plans it. A published build, which serves many, computes it once."""
         return build(self, *arguments)
 
+    def sharing(self, **columns: Sequence[str]) -> "Silver":
+        """This silver for a query that reads some entities' current rows more than once.
+
+        Those rows then have only their key and the given columns, and are deduplicated once.
+        """
+        narrowed = copy(self)
+        narrowed._shared_columns = columns
+        return narrowed
+
     def current(self, entity: str) -> DataFrame:
         """One row per live key of a core entity."""
-        return history.current_rows(self.bronze.table(entity), CORE[entity].key)
+        key = CORE[entity].key
+        rows = history.current_rows(self.bronze.table(entity), key)
+        return pinned(rows, key, self._shared_columns[entity]) if entity in self._shared_columns else rows
 
     def states(self, entity: str) -> DataFrame:
         """Every undeleted state that a core entity's rows have been seen in."""

@@ -5,6 +5,7 @@ Key 1 of each entity is the sound row. The account numbers are made up.
 
 import pytest
 
+from cofferlake.quality.jobs import find_hard_deletes
 from cofferlake.quality.log_checks import BatchCheck, pass_rates, run_batch_checks
 from tests.bank import Bank
 from tests.results import Rows
@@ -149,6 +150,12 @@ def test_a_parent_that_is_deleted_or_of_another_kind_is_missing(results):
     assert dangling == [("cards", "account_id", 3), ("gl_transactions", "source_entity_id", 2)]
 
 
+def test_only_live_rows_can_have_been_physically_deleted(spark, results, tmp_path):
+    spark.sql("SELECT 'accounts' AS entity, 1L AS record_key").write.parquet(f"{tmp_path}/keys")
+    vanished = find_hard_deletes(spark, results.data_dir, f"{tmp_path}/keys", entities=["accounts"])
+    assert Rows.of(vanished).pick("record_key") == [2]
+
+
 def test_a_check_that_cannot_run_has_failed(spark):
     measures = spark.sql("SELECT 'cards' AS entity, 'b' AS batch_id, DATE '2026-08-03' AS check_date, 0 AS faults")
     checks = [BatchCheck(name, "bronze", "error", f"{name} = 0") for name in ("faults", "never_measured")]

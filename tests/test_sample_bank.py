@@ -46,6 +46,13 @@ def test_a_report_reads_only_the_columns_it_needs(results):
     assert "sha2" not in results.plans["monthly_eur_volume"]
 
 
+@pytest.mark.parametrize("name", ["revenue_per_customer", "audit_foreign_keys", "audit_ledger"])
+def test_branches_share_one_scan_of_the_large_logs(results, name):
+    executed = results.plans[name].split("== Initial Plan ==")[0]
+    assert executed.count("FileScan parquet [transaction_id#") == 1
+    assert executed.count("FileScan parquet [gl_transaction_id#") <= 1
+
+
 def test_dimensions_hold_every_version_and_two_reserved_members(results):
     members = results["gold_dimensions"]
     assert_same_rows(Rows(row for row in members if row["member"] == "version"), results.restated("dimension_versions"))
