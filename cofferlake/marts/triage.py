@@ -26,7 +26,8 @@ FEATURES = {
     "is_night": f"double({_HOUR} < 6)",
 }
 
-# Hashing needs no vocabulary, so codes that appear after training need no special care.
+# Hashing needs no vocabulary, so codes that appear after training need no special care. Most
+# slots stay empty, which makes Spark warn of a singular matrix and switch to its other solver.
 _HASHED_FEATURES = 256
 
 # The ridge penalty weighs as much as this many alerts, so it fades as the history grows.

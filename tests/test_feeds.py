@@ -1,12 +1,15 @@
 """JSON feeds and schema drift. The responses and the listed names are made up, and damaged on purpose."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from cofferlake.concurrency import together
-from cofferlake.ingest import fx, jobs
+from cofferlake.ingest import fx, jobs, sanctions
 from cofferlake.ingest.responses import EXPECTED_KEYS
+from cofferlake.sources.contracts import SANCTIONS_ENTITIES
+from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import DRIFT_LOG, REQUESTS, SNAPSHOT_SIGHTINGS, Lake
 from tests.bank import Bank, listed_entity
 from tests.results import Results, Rows, assert_same_rows, files_under
@@ -208,6 +211,14 @@ def test_a_snapshot_is_blocked_only_by_one_that_landed(landed, lake):
     assert Rows.of(lake.quarantine("sanctions")).pick("record_key", reason="breaking drift") == ["e", "f"]
 
 
+def test_snapshots_landed_day_by_day_are_judged_as_in_one_load(spark, landed, lake, tmp_path):
+    daily, payloads = Lake(spark, str(tmp_path)), Extracts(spark, landed.data_dir).payloads
+    for last_day in (date(2026, 8, 1), None):
+        sanctions.land_snapshots(payloads, daily, last_day)
+    assert_same_rows(*(Rows.of(each.control(SNAPSHOT_SIGHTINGS, "sanctions")) for each in (daily, lake)))
+    assert_same_rows(Rows.of(daily.bronze(SANCTIONS_ENTITIES)), landed["ingest_sanctions_list"])
+
+
 def test_null_aliases_are_no_names(results):
     assert results["sanctions_names"].pick("name", "name_type", entity_id="b") == [("Örl", "alias")]
 
