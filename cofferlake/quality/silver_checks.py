@@ -13,6 +13,7 @@ from cofferlake.operators.history import VALIDITY, observations, without_measure
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.ordered import running, with_neighbours
 from cofferlake.operators.rows import list_elements, stack
+from cofferlake.operators.staging import materialise
 from cofferlake.silver.feeds import PERIOD
 from cofferlake.silver.fx import RateBook
 from cofferlake.silver.movements import Movement
@@ -180,12 +181,21 @@ def unresolved_facts(facts: DataFrame, versions: DataFrame, key: Sequence[str],
     """Facts, with an instant ``at``, that meet no version of their key or several, summarised ``by``.
 
     The versions that hold at an instant are those opened less those closed by then, so one running
-    sum counts them without pairing facts with versions.
+    sum counts them without pairing facts with versions. In a sound history all steps cancel but the
+    first and the last, and the facts of such keys are set aside before that sum.
     """
-    bounds = versions.where("valid_from < valid_to").selectExpr(
-        *key, "stack(2, valid_from, 1L, valid_to, -1L) AS (at, matches)"
+    steps = materialise(
+        versions.where("valid_from < valid_to")
+        .selectExpr(*key, "stack(2, valid_from, 1L, valid_to, -1L) AS (at, step)")
+        .groupBy(*key, "at")
+        .agg(*exprs(matches="sum(step)"))
+        .where("matches != 0")
     )
-    events = stack([facts.groupBy(*facts.columns).count().selectExpr("*", "0L AS matches"), bounds])
+    is_outer_step = f"(at = {BEGINNING_OF_TIME} AND matches = 1) OR (at = {END_OF_TIME} AND matches = -1)"
+    sound = steps.groupBy(*key).agg(*exprs(is_covered=f"bool_and({is_outer_step})")).where("is_covered")
+    dated = facts.selectExpr("*", f"{BEGINNING_OF_TIME} <= at AND at < {END_OF_TIME} AS is_covered")
+    doubtful = lookup(dated, sound, [*key, "is_covered"], "left_anti").groupBy(*facts.columns).count()
+    events = stack([doubtful.selectExpr("*", "0L AS matches"), steps])
     return (
         running(events, key, "at", "sum", ["matches"])
         .where("count IS NOT NULL AND matches != 1")

@@ -158,6 +158,26 @@ def test_a_version_opened_by_a_change_of_balance_is_found(spark, results):
     assert Rows.of(problems).pick("updated_at", "problem") == [("2026-07-21", "unfounded")]
 
 
+def test_facts_in_a_gap_an_overlap_or_before_all_time_do_not_resolve(spark):
+    history = spark.sql(
+        """SELECT name, to_timestamp(opens || 'T00:00:00Z') AS valid_from,
+                  to_timestamp(ends || 'T00:00:00Z') AS valid_to
+           FROM VALUES ('sound', '1900-01-01', '2026-02-01'), ('sound', '2026-02-01', '9999-12-31'),
+                       ('gap', '1900-01-01', '2026-02-01'), ('gap', '2026-03-01', '9999-12-31'),
+                       ('overlap', '1900-01-01', '2026-03-01'), ('overlap', '2026-02-01', '9999-12-31'),
+                       ('ancient', '1900-01-01', '9999-12-31') AS versions(name, opens, ends)"""
+    )
+    names = spark.sql("SELECT explode(array('sound', 'gap', 'gap', 'overlap', 'ancient', 'unknown')) AS name")
+    facts = names.selectExpr("name", "to_timestamp(IF(name = 'ancient', '1899', '2026') || '-02-01T00:00:00Z') AS at")
+    unresolved = Rows.of(silver_checks.unresolved_facts(facts, history, ["name"], by=["name"]))
+    assert unresolved.pick("name", "facts", "most") == [
+        ("ancient", 1, 0),
+        ("gap", 2, 0),
+        ("overlap", 1, 2),
+        ("unknown", 1, 0),
+    ]
+
+
 def test_each_inconsistent_conversion_is_found(spark):
     rows = spark.sql(
         """SELECT *, 10 AS amount, TIMESTAMP '2026-08-03 20:00:00Z' AS at, DATE '2026-08-03' - age AS fx_rate_date
