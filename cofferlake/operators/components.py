@@ -8,11 +8,14 @@ from cofferlake.functions.expressions import exprs
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.staging import broadcast_if_small, materialise, measure, written
 
+_PASSES_BY_ID = 2
+
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Send every node to the neighbour (or itself) with the least hash, and relink the edges."""
+    """Send every node to the neighbour (or itself) that ranks first, and relink the edges."""
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    candidates = (f"named_struct('rank', xxhash64({end}, {seed}), 'id', {end})" for end in ends.columns)
+    ranks = {end: f"xxhash64({end}, {seed})" if seed >= _PASSES_BY_ID else "0" for end in ends.columns}
+    candidates = (f"named_struct('rank', {rank}, 'id', {end})" for end, rank in ranks.items())
     leaders, size = measure(
         ends.groupBy("node").agg(*exprs(component=f"min(least({', '.join(candidates)})).id")),
         nodes="count(*)",
@@ -27,8 +30,9 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a two-column edge list with one node of its ``component``.
 
-    A fresh hash order in every pass shrinks the graph by a constant factor on average, so even a
-    long chain takes a logarithmic number of passes.
+    The first passes rank nodes by id, which settles every cluster whose least node is near all others.
+    After that, a fresh hash order in every pass shrinks the graph by a constant factor on average, so
+    even a long chain takes a logarithmic number of passes.
     """
     edges = materialise(edges.toDF("a", "b"))
     passes = []

@@ -57,20 +57,20 @@ def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str,
     return materialise(rows.observe(observation, *exprs(**aggregates))), observation.get
 
 
-def written(rows: DataFrame) -> tuple[DataFrame, int]:
+def written(rows: DataFrame, compression: str | None = None) -> tuple[DataFrame, int]:
     """The rows as a scratch table, and their number. Use this instead of a checkpoint in a loop of joins.
 
     A checkpoint keeps its plan's size estimate, which each join multiplies. After a dozen passes
     that number has millions of digits, and planning takes longer than the work.
     """
     path, observation = scratch_folder(rows.sparkSession, "table"), Observation()
-    rows.observe(observation, *exprs(row_count="count(*)")).write.parquet(path)
+    rows.observe(observation, *exprs(row_count="count(*)")).write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["row_count"]
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, row_count: int, max_rows: int | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if their known number allows it; otherwise they shuffle."""
-    return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
+    return rows.hint("broadcast" if row_count <= (max_rows or MAX_BROADCAST_ROWS) else "merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
