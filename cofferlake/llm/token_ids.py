@@ -1,0 +1,76 @@
+"""Token ids from any ``tokenizers`` file."""
+
+import string
+from functools import cached_property
+from itertools import batched, chain, pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+from tokenizers import AddedToken, Tokenizer
+
+from cofferlake.llm.batches import flat_bytes, offsets_of, words_of
+from cofferlake.llm.vocabulary import tokenizer_path
+
+_REMEMBERED_WORDS = 750_000
+_WORDS_PER_CALL = 256
+_PROBE_WORDS = ("The", "year's", "12", "“Köln”,", "a", "end.")
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    apart = [token for word in _PROBE_WORDS for token in _ids(tokenizer, word)]
+    return set(added).isdisjoint(string.whitespace) and all(
+        _ids(tokenizer, gap + gap.join(_PROBE_WORDS) + gap) == apart for gap in (*string.whitespace, "  ")
+    )
+
+
+class Encoder:
+    """Encodes texts without special tokens, truncation or padding.
+
+    A tokenizer that drops white space encodes a word alike wherever it stands. A task then asks it
+    about each distinct word only once, which is several times quicker.
+    """
+
+    def __init__(self, name: str | Path):
+        self._settings = tokenizer_path(name).read_text(encoding="utf-8")
+        self._by_word = _drops_white_space(self._loaded())
+        self._known: dict[str, bytes] = {}
+
+    def _loaded(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._settings)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """By word, a line feed gets a token of its own, which parts the words of one call."""
+        tokenizer = self._loaded()
+        if self._by_word:
+            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        return tokenizer
+
+    def _learn(self, words: tuple[str, ...]) -> None:
+        ids = np.array(_ids(self._tokenizer, "\n".join(words) + "\n"), "<u4")
+        data, ends = ids.tobytes(), 4 * np.flatnonzero(ids == ids[-1])
+        encoded = (data[start + 4 : end] for start, end in pairwise([-4, *ends.tolist()]))
+        self._known.update(zip(words, encoded, strict=True))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets that divide them by text."""
+        if not self._by_word:
+            by_text = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
+            return np.fromiter(chain.from_iterable(by_text), "<u4"), offsets_of([len(ids) for ids in by_text])
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        words, offsets = words_of(texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        for new_words in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
+            self._learn(new_words)
+        data, ends = flat_bytes(pa.array(list(map(self._known.get, distinct)), pa.binary()).take(words.indices))
+        return data.view("<u4"), ends[offsets] // 4
