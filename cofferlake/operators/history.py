@@ -2,6 +2,7 @@
 
 A log row is one read of one source row, with ``updated_at``, ``batch_id`` and ``is_deleted``.
 Extracts overlap, so a state may be read many times and old states may arrive after newer ones.
+The steps that look at a row's neighbours run inside ``Timelines.apply``, and share its one shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 
 from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME
 from cofferlake.functions.expressions import listed
-from cofferlake.operators.ordered import with_neighbours
+from cofferlake.operators.ordered import SLICE, Timelines, with_neighbours
 from cofferlake.operators.rows import first_per
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
-_BOOKKEEPING = ("created_at", "updated_at", "is_deleted", "batch_id", "ingest_date")
+_BOOKKEEPING = ("created_at", "updated_at", "is_deleted", "batch_id", "ingest_date", SLICE)
 
 
 def observations(log: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -71,39 +72,62 @@ def without_measure_changes(
     )
 
 
-def versions(log: DataFrame, key: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
-    """Type 2 history: a delete closes a key's last version, and a restore leaves a gap.
+def changes_of(log: DataFrame, key: Sequence[str]) -> Timelines:
+    """The timelines of a log's keys."""
+    return Timelines.of(log, key, "updated_at")
 
-    ``measures`` are fast-moving columns, such as a balance, that neither open a version nor are
-    carried by one.
-    """
+
+def _versions(log: DataFrame, key: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
     observed = observations(log, key)
     if measures:
         observed = without_measure_changes(observed, key, measures)
     return timeline(observed, key).where("NOT is_deleted")
 
 
-def element_versions(history: DataFrame, key: Sequence[str], column: str, position: str) -> DataFrame:
-    """The history of each element of a list column, which is identified by its ``position`` from 1.
+def versions(
+    log: DataFrame, key: Sequence[str], measures: Sequence[str] = (), changes: Timelines | None = None
+) -> DataFrame:
+    """Type 2 history: a delete closes a key's last version, and a restore leaves a gap.
 
-    Consecutive versions of the parent in which an element stayed the same become one version of it.
+    ``measures`` are fast-moving columns, such as a balance, that neither open a version nor are
+    carried by one. A caller that already knows the log's ``changes`` spares their sampling.
     """
-    element_key = [*key, position]
-    elements = history.selectExpr(*key, *VALIDITY, f"posexplode({column}) AS (_index, _element)").selectExpr(
-        "* EXCEPT (_index)", f"_index + 1 AS {position}"
-    )
+    return (changes or changes_of(log, key)).apply(log, lambda rows: _versions(rows, key, measures))
+
+
+def element_versions(log: DataFrame, key: Sequence[str], column: str, identity: Sequence[str]) -> DataFrame:
+    """The history of each element of a list column, wherever in the list it stands.
+
+    An element is known by its ``identity`` fields. Only those that share them, nulls included, are
+    told apart by their order, as ``occurrence`` from 1. Consecutive versions of the parent in which an
+    element stayed the same become one version of it.
+    """
+    element_key, order = [*key, *identity, "occurrence"], ["updated_at"]
+    attributes = [name for name in log.schema[column].dataType.elementType.names if name not in identity]
+    among_equals = f"OVER (PARTITION BY {listed([*key, *order, *identity])} ORDER BY _index)"
     opening, closing = "struct(valid_from AS at, _element)", "struct(valid_to AS at, _element)"
-    run_ends = (
-        with_neighbours(elements, element_key, ["valid_from"], before={"_before": closing}, after={"_after": opening})
-        .selectExpr("*", f"NOT _before <=> {opening} AS _starts", f"NOT _after <=> {closing} AS _ends")
-        .drop("_before", "_after")
-        .where("_starts OR _ends")
-    )
-    end = "IF(_ends, valid_to, _run_end)"
-    return (
-        with_neighbours(run_ends, element_key, ["valid_from"], after={"_run_end": "valid_to"})
-        .where("_starts")
-        .selectExpr(
-            *element_key, "valid_from", f"{end} AS valid_to", f"{end} = {END_OF_TIME} AS is_current", "_element.*"
+
+    def runs(rows: DataFrame) -> DataFrame:
+        elements = (
+            _versions(rows, key)
+            .selectExpr(f"* EXCEPT ({column})", f"posexplode({column}) AS (_index, _element)")
+            .selectExpr("*", *(f"_element.{name}" for name in identity))
+            .selectExpr("*", f"row_number() {among_equals} AS occurrence")
+        )
+        run_ends = (
+            with_neighbours(elements, element_key, order, before={"_before": closing}, after={"_after": opening})
+            .selectExpr("*", f"NOT _before <=> {opening} AS _starts", f"NOT _after <=> {closing} AS _ends")
+            .drop("_before", "_after")
+            .where("_starts OR _ends")
         )
+        return with_neighbours(run_ends, element_key, order, after={"_run_end": "valid_to"}).where("_starts")
+
+    end = "IF(_ends, valid_to, _run_end)"
+    narrow = log.select(*key, "updated_at", "batch_id", "is_deleted", column)
+    return changes_of(log, key).apply(narrow, runs).selectExpr(
+        *element_key,
+        "valid_from",
+        f"{end} AS valid_to",
+        f"{end} = {END_OF_TIME} AS is_current",
+        *(f"_element.{name}" for name in attributes),
     )

@@ -1,23 +1,65 @@
-"""Windows over a key's timeline that never bring a whole key into one task.
+"""Windows over a key's timeline that never bring a hot key into one task.
 
-Time is cut into one-minute slices. Work inside a slice is partitioned by key and slice; what
-crosses slices needs only a few rows per slice, so the calendar bounds it however hot the key is.
+A sample finds the hot keys. All other keys are shuffled once, and that serves every window. A hot
+key's timeline is cut into slices of about equal row count, however its rows are spread in time.
+Work inside a slice is partitioned by key and slice; what crosses slices needs only a few rows of each.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cofferlake.functions.expressions import exprs, listed
 from cofferlake.operators.rows import stack
-from cofferlake.operators.staging import materialise
-
-SLICE_SECONDS = 60
-
-
-def _slice_of(at: str) -> str:
-    return f"floor(unix_seconds({at}) / {SLICE_SECONDS})"
+from cofferlake.operators.staging import materialise, measure
+
+SLICE_ROWS = 100_000
+
+# The column that a hot key's rows carry through a computation.
+SLICE = "_slice"
+
+_SAMPLED_PER_CUT = 16
+_MAX_CUTS = 50_000
+
+
+@dataclass(frozen=True)
+class Timelines:
+    """Where to cut the timelines of a table's hot keys, if it has any. Cuts affect balance, never results."""
+
+    key: Sequence[str]
+    at: str
+    cuts: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], at: str) -> "Timelines":
+        """Sample the rows' keys and instants. There are at most 50,000 cuts, so beyond that slices grow."""
+        sample = rows.select(*key, at).sample(min(_SAMPLED_PER_CUT / SLICE_ROWS, 1.0), seed=0)
+        sampled = sample.count()
+        step = max(_SAMPLED_PER_CUT, sampled // _MAX_CUTS + 1)
+        if sampled < step:
+            return cls(key, at)
+        numbered = sample.selectExpr("*", f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {at}) AS _number")
+        cuts, size = measure(numbered.where(f"_number % {step} = 0").drop("_number"), cuts="count(*)")
+        return cls(key, at, cuts if size["cuts"] else None)
+
+    def apply(self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run a computation of ``with_neighbours`` steps, each partitioned by the key or by more.
+
+        It must order by ``at`` or in the same order, and leave in place the columns it doesn't know.
+        """
+        if self.cuts is None:
+            return compute(rows.repartition(*self.key))
+        key, point = f"struct({listed(self.key)})", f"struct({listed([*self.key, self.at])})"
+        hot_keys = self.cuts.selectExpr(f"{key} AS _hot_key").distinct().hint("broadcast")
+        ordinary, hot = (rows.join(hot_keys, F.expr(f"{key} = _hot_key"), how) for how in ("left_anti", "left_semi"))
+        steps = listed(str(1 << digit) for digit in reversed(range(_MAX_CUTS.bit_length())))
+        cuts_before = f"aggregate(array({steps}), 0, (_n, _by) -> _n + IF(get(_cuts, _n + _by - 1) <= {point}, _by, 0))"
+        in_order = self.cuts.agg(*exprs(f"sort_array(collect_list({point}))")).scalar()
+        sliced = hot.withColumn("_cuts", in_order).selectExpr("* EXCEPT (_cuts)", f"{cuts_before} AS {SLICE}")
+        return stack([compute(ordinary.repartition(*self.key)), compute(sliced).drop(SLICE)])
 
 
 def with_neighbours(
@@ -31,31 +73,34 @@ def with_neighbours(
 ) -> DataFrame:
     """Add ``lag`` (``before``) and ``lead`` (``after``) columns, given as name to expression.
 
-    ``first_where`` adds flags for the key's first row that meets a condition. ``order`` starts with
-    a timestamp column and must be unique within a key.
+    ``first_where`` adds flags for the key's first row that meets a condition. ``order`` must be unique
+    within a key. Call this inside ``Timelines.apply``.
 
-    A first window answers inside each slice. Only the rows on a slice's edge then meet in a second
-    window per key, where the adjacent edge row is the missing neighbour.
+    For a hot key, a first window answers inside each slice. Only the rows on a slice's edge then meet
+    in a second window per key, where the adjacent edge row is the missing neighbour.
     """
     before, after, first_where = before or {}, after or {}, first_where or {}
-    within = f"OVER (PARTITION BY {listed(key)}, _slice ORDER BY {listed(order)})"
-    across = f"OVER (PARTITION BY {listed(key)}, _inner_slice ORDER BY {listed(order)})"
 
-    def is_first(test: str, window: str) -> str:
-        return f"({test}) IS TRUE AND count_if({test}) {window} = 1"
+    def window(*part: str) -> str:
+        return f"OVER (PARTITION BY {listed([*key, *part])} ORDER BY {listed(order)})"
+
+    def is_first(test: str, over: str) -> str:
+        return f"({test}) IS TRUE AND count_if({test}) {over} = 1"
 
-    on_edge = " OR ".join(["_opens", "_closes", *first_where])
+    def neighbours(over: str) -> list[str]:
+        return [
+            *(f"lag({value}) {over} AS {name}" for name, value in before.items()),
+            *(f"lead({value}) {over} AS {name}" for name, value in after.items()),
+            *(f"{is_first(test, over)} AS {name}" for name, test in first_where.items()),
+        ]
+
+    if SLICE not in rows.columns:
+        return rows.selectExpr("*", *neighbours(window()))
+    within, across, on_edge = window(SLICE), window("_inner_slice"), " OR ".join(["_opens", "_closes", *first_where])
+    edges = f"lag({SLICE}) {within} IS NULL AS _opens", f"lead({SLICE}) {within} IS NULL AS _closes"
     return (
-        rows.selectExpr("*", f"{_slice_of(order[0])} AS _slice")
-        .selectExpr(
-            "*",
-            f"lag(_slice) {within} IS NULL AS _opens",
-            f"lead(_slice) {within} IS NULL AS _closes",
-            *(f"lag({value}) {within} AS {name}" for name, value in before.items()),
-            *(f"lead({value}) {within} AS {name}" for name, value in after.items()),
-            *(f"{is_first(test, within)} AS {name}" for name, test in first_where.items()),
-        )
-        .selectExpr("*", f"IF({on_edge}, NULL, _slice) AS _inner_slice")
+        rows.selectExpr("*", *edges, *neighbours(within))
+        .selectExpr("*", f"IF({on_edge}, NULL, {SLICE}) AS _inner_slice")
         .selectExpr(
             *rows.columns,
             *(f"IF(_opens, lag({value}) {across}, {name}) AS {name}" for name, value in before.items()),
@@ -72,37 +117,38 @@ def running(
     combine: Literal["max", "sum"],
     columns: Sequence[str],
     strictly_before: bool = False,
+    spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Replace ``columns`` by their maximum or sum over the key's rows up to each row's instant.
 
-    Each slice receives one extra row that stands for all earlier slices. The running maximum of a
-    struct that starts with a timestamp is an as-of join in linear time.
+    The running maximum of a struct that starts with a timestamp is an as-of join in linear time. Each
+    slice of a hot key receives one extra row that stands for all earlier slices. The rows are
+    materialised to be sampled, unless a cheaper table, ``spread_like`` them, can be sampled instead.
     """
-    sliced = materialise(rows).selectExpr("*", f"{_slice_of(at)} AS _slice", f"unix_micros({at}) AS _tick")
 
     def so_far(partition: Sequence[str], order: str, frame_end: str) -> list[str]:
         frame = f"ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND {frame_end}"
         window = f"OVER (PARTITION BY {listed(partition)} {frame})"
         return [f"{combine}({column}) {window} AS {column}" for column in columns]
 
-    brought_forward = (
-        sliced.groupBy(*key, "_slice")
-        .agg(*exprs(*(f"{combine}({column}) AS {column}" for column in columns)))
-        .selectExpr(
-            *key,
-            "_slice",
-            f"_slice * {SLICE_SECONDS * 1_000_000} - 1 AS _tick",
-            "true AS _brought_forward",
-            *so_far(key, "_slice", "1 PRECEDING"),
+    def compute(events: DataFrame) -> DataFrame:
+        others = [column for column in rows.columns if column not in columns]
+        frame_end = "1 PRECEDING" if strictly_before else "CURRENT ROW"
+        if SLICE not in events.columns:
+            return events.selectExpr(*others, *so_far(key, f"unix_micros({at})", frame_end))
+        brought_forward = (
+            events.groupBy(*key, SLICE)
+            .agg(*exprs(*(f"{combine}({column}) AS {column}" for column in columns)))
+            .selectExpr(*key, SLICE, "true AS _brought_forward", *so_far(key, SLICE, "1 PRECEDING"))
         )
-    )
-    return (
-        stack([sliced, brought_forward])
-        .selectExpr(
-            *(column for column in rows.columns if column not in columns),
-            "_brought_forward",
-            *so_far([*key, "_slice"], "_tick", "1 PRECEDING" if strictly_before else "CURRENT ROW"),
+        # The extra row has no instant, and so sorts first.
+        return (
+            stack([events, brought_forward])
+            .selectExpr(*others, "_brought_forward", *so_far([*key, SLICE], f"unix_micros({at})", frame_end))
+            .where("_brought_forward IS NULL")
+            .drop("_brought_forward")
         )
-        .where("_brought_forward IS NULL")
-        .drop("_brought_forward")
-    )
+
+    if spread_like is None:
+        rows = spread_like = materialise(rows)
+    return Timelines.of(spread_like, key, at).apply(rows, compute)

@@ -1,18 +1,17 @@
 """Checks on histories, intervals, conversions and clearing files as they are stored in silver."""
 
 from collections.abc import Sequence
-from datetime import time
 
 from pyspark.sql import DataFrame
 
 from cofferlake.clearing.deliveries import DECLARATION
-from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, LAST_DATE, instant
+from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, LAST_DATE, next_weekday
 from cofferlake.functions.expressions import exprs, first_label, listed
-from cofferlake.functions.money import MONEY, TOTAL, total
-from cofferlake.operators.history import VALIDITY, observations, without_measure_changes
+from cofferlake.functions.money import TOTAL, total
+from cofferlake.operators.history import VALIDITY, changes_of, observations, without_measure_changes
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.ordered import running, with_neighbours
-from cofferlake.operators.rows import list_elements, stack
+from cofferlake.operators.ordered import Timelines, running, with_neighbours
+from cofferlake.operators.rows import first_per, list_elements, stack
 from cofferlake.operators.staging import materialise
 from cofferlake.silver.feeds import PERIOD
 from cofferlake.silver.fx import RateBook
@@ -26,12 +25,10 @@ def _with_problem(rows: DataFrame, problems: dict[str, str], *columns: str) -> D
 def version_problems(history: DataFrame, log: DataFrame, key: Sequence[str]) -> DataFrame:
     """Versions that don't tile time. A gap is in order only where the log shows a delete."""
     deletes = observations(log, key).where("is_deleted").selectExpr(*key, "updated_at AS closed_at", "is_deleted")
-    linked = with_neighbours(
+    order, before, after = ["valid_from", "updated_at"], {"closed_at": "valid_to"}, {"next_from": "valid_from"}
+    linked = Timelines.of(history, key, "valid_from").apply(
         history.selectExpr(*key, "updated_at", *VALIDITY),
-        key,
-        ["valid_from", "updated_at"],
-        before={"closed_at": "valid_to"},
-        after={"next_from": "valid_from"},
+        lambda rows: with_neighbours(rows, key, order, before=before, after=after),
     )
     problems = {
         "empty": "valid_from >= valid_to",
@@ -53,7 +50,8 @@ def history_problems(
     """
     observed, change = observations(log, key), [*key, "updated_at"]
     if measures:
-        observed = without_measure_changes(observed, key, measures)
+        changes = changes_of(log, key)
+        observed = changes.apply(log, lambda rows: without_measure_changes(observations(rows, key), key, measures))
     due = observed.where("NOT is_deleted").selectExpr(*change, "true AS is_due")
     paired = due.join(history.selectExpr(*change, "true AS is_held"), change, "full")
     unpaired = _with_problem(paired, {"unversioned": "is_held IS NULL", "unfounded": "is_due IS NULL"}, *change)
@@ -123,33 +121,50 @@ def calendar_gaps(calendar: DataFrame) -> DataFrame:
     )
 
 
-def rate_coverage(calendar: DataFrame, book: RateBook, facts: DataFrame) -> DataFrame:
-    """Per foreign currency, how well its rates cover the calendar and the converted ``facts``.
+def _calendar_against_quotes(calendar: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The calendar's days, and quoted days that it lacks, with whether each ``disagrees`` with the quotes.
 
-    ``disagreeing_days`` are calendar rows that differ from converting an amount at that day's end.
+    The rule is stated afresh, without the rate book: a day ends with its currency's last quote per
+    euro, which is provisional once the feed's last date is a weekday behind.
     """
-    claimed = "struct(fx_rate, fx_rate_date, fx_is_carried, fx_is_provisional)"
-    day_ends = calendar.selectExpr(
-        "currency_code",
-        "calendar_date",
-        f"{claimed} AS claimed",
-        f"{instant('calendar_date', time(23, 59, 59))} AS day_end",
-        f"CAST(1 AS {MONEY}) AS amount",
+    day = ["currency_code", "calendar_date"]
+    usable = quotes.where("base_currency = 'EUR' AND rate > 0").selectExpr(
+        "quote_currency AS currency_code", "rate_date AS calendar_date", "batch_id", "struct(rate_date, rate) AS quote"
     )
-    days = book.convert(day_ends, "amount", "currency_code", "day_end").selectExpr(
-        "currency_code", "calendar_date", "claimed.fx_rate_date", f"claimed != {claimed} AS disagrees"
+    is_overdue = f"quote.rate_date = feed_end AND calendar_date >= {next_weekday('feed_end')}"
+    agrees = (
+        "fx_rate = quote.rate AND fx_rate_date = quote.rate_date "
+        f"AND fx_is_carried = (quote.rate_date < calendar_date) AND fx_is_provisional = ({is_overdue})"
     )
     return (
-        stack([days, facts.selectExpr("currency_code", "fx_is_missing", "fx_is_provisional")])
+        calendar.join(first_per(usable, day, "batch_id, quote.rate"), day, "full")
+        .withColumn("feed_end", usable.agg(*exprs("max(calendar_date)")).scalar())
+        .selectExpr("* EXCEPT (quote)", "max(quote) OVER (PARTITION BY currency_code ORDER BY calendar_date) AS quote")
+        .selectExpr(*day, "fx_rate_date", f"({agrees}) IS NOT TRUE AS disagrees")
+    )
+
+
+def rate_coverage(calendar: DataFrame, quotes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per foreign currency, how well its landed ``quotes`` cover the calendar and the converted ``facts``.
+
+    ``quotes_not_per_euro`` convert nothing. One that prices the euro counts under its base currency.
+    """
+    misquoted = quotes.where("NOT base_currency <=> 'EUR'").selectExpr(
+        "IF(quote_currency = 'EUR', base_currency, quote_currency) AS currency_code", "true AS is_misquoted"
+    )
+    converted = facts.selectExpr("currency_code", "fx_is_missing", "fx_is_provisional")
+    return (
+        stack([_calendar_against_quotes(calendar, quotes), misquoted, converted])
         .where("currency_code != 'EUR'")
         .groupBy("currency_code")
         .agg(
             *exprs(
                 first_rate_date="min(fx_rate_date)",
                 last_rate_date="max(fx_rate_date)",
-                calendar_days="count(calendar_date)",
+                calendar_days="count(fx_rate_date)",
                 longest_carry_days="max(datediff(calendar_date, fx_rate_date))",
                 disagreeing_days="count_if(disagrees)",
+                quotes_not_per_euro="count(is_misquoted)",
                 movements="count(fx_is_missing)",
                 unconverted="count_if(fx_is_missing)",
                 provisional="count_if(fx_is_provisional)",

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.operators.history import observations, timeline
+from cofferlake.operators.history import changes_of, observations, timeline
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import stack
 from cofferlake.operators.staging import lookup_table
@@ -32,7 +32,8 @@ class HistoryTable:
         if table.next_load():
             touched = lookup_table(log.selectExpr(*key).distinct())
             log = stack([lookup(table.read(), touched, key, "left_semi"), log])
-        table.upsert(timeline(observations(log.selectExpr(*self.contract.log_columns), key), key))
+        log = log.selectExpr(*self.contract.log_columns)
+        table.upsert(changes_of(log, key).apply(log, lambda rows: timeline(observations(rows, key), key)))
 
     def versions(self) -> DataFrame:
         return self._table.read().where("NOT is_deleted")

@@ -19,7 +19,7 @@ from cofferlake.silver.fx import CONVERSION_COLUMNS, provenance_holds, restateme
 from cofferlake.silver.history_table import HistoryTable
 from cofferlake.silver.layer import Silver
 from cofferlake.silver.movements import PAYMENT, TRANSACTION, Movement
-from cofferlake.sources.contracts import CARDS, LOAN_APPLICATIONS, SETTLEMENT_TOTALS, TRANSACTIONS
+from cofferlake.sources.contracts import CARDS, CUSTOMERS, LOAN_APPLICATIONS, SETTLEMENT_TOTALS, TRANSACTIONS
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.keyed_table import KeyedTable
 from cofferlake.sources.lake import Lake
@@ -78,16 +78,15 @@ def loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def installment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each installment: when the bank knew what about its payment."""
+    """The versions of each installment, known by its number: when the bank knew what about its payment."""
     log = Silver.over_extracts(spark, data_dir).bronze.table(LOAN_APPLICATIONS.entity)
-    key = LOAN_APPLICATIONS.key
-    return element_versions(versions(log, key), key, "installments", "installment_no")
+    return element_versions(log, LOAN_APPLICATIONS.key, "installments", ["installment_number"])
 
 
 def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each address: when a move was recorded, beside when it took effect."""
-    customers = Silver.over_extracts(spark, data_dir).history("customers")
-    addresses = element_versions(customers, ["customer_id"], "addresses", "address_no")
+    """The versions of each address, known by its type and start: when a move was recorded, and when it took effect."""
+    log = Silver.over_extracts(spark, data_dir).bronze.table(CUSTOMERS.entity)
+    addresses = element_versions(log, CUSTOMERS.key, "addresses", ["address_type_code", "valid_from_date"])
     return addresses.selectExpr("* EXCEPT (city, postal_code)", f"{postal_district('postal_code')} AS postal_district")
 
 

@@ -4,12 +4,15 @@ WITH parents AS (
            coalesce(lead(updated_at) OVER w, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS closes
     FROM observed_loan_applications
     WINDOW w AS (PARTITION BY loan_application_id ORDER BY updated_at) QUALIFY NOT is_deleted
+), elements AS (
+    SELECT *, (row_number() OVER (PARTITION BY loan_application_id, n, element.installment_number ORDER BY place))::INT
+        AS occurrence
+    FROM (SELECT *, generate_subscripts(installments, 1) AS place, unnest(installments) AS element FROM parents)
 ), runs AS (
-    SELECT *, n - row_number() OVER (PARTITION BY loan_application_id, installment_no, element ORDER BY n) AS run
-    FROM (SELECT *, generate_subscripts(installments, 1)::INT AS installment_no, unnest(installments) AS element
-        FROM parents)
+    SELECT *, n - row_number() OVER (PARTITION BY loan_application_id, occurrence, element ORDER BY n) AS run
+    FROM elements
 )
-SELECT loan_application_id, installment_no, min(opens) AS valid_from, max(closes) AS valid_to,
+SELECT loan_application_id, element.installment_number, occurrence, min(opens) AS valid_from, max(closes) AS valid_to,
        year(max(closes)) = 9999 AS is_current,
-       element.installment_number, element.due_date, element.due_amount, element.paid_amount, element.paid_at
-FROM runs GROUP BY loan_application_id, installment_no, element, run
+       element.due_date, element.due_amount, element.paid_amount, element.paid_at
+FROM runs GROUP BY loan_application_id, occurrence, element, run

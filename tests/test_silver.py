@@ -3,11 +3,13 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cofferlake.operators.history import versions
 from cofferlake.quality import silver_checks
 from cofferlake.silver.fx import provenance_holds
 from cofferlake.silver.history_table import HistoryTable
+from cofferlake.silver.layer import Silver
 from cofferlake.sources.contracts import CARDS
 from cofferlake.sources.extracts import Extracts
 from tests.bank import Bank
@@ -54,6 +56,10 @@ def results(run_jobs):
     for day, change in enumerate([*changes, {"current_balance_amount": 9}], start=20):
         bank.add("accounts", 1, day=f"2026-07-{day}", **change)
 
+    for day, numbers in enumerate([[1, 2, 3], [2, 3], [3, 2]], start=20):
+        installments = [{"installment_number": number, "due_amount": number} for number in numbers]
+        bank.add("loan_applications", 1, day=f"2026-07-{day}", installments=installments)
+
     bank.add("cards", 1)
     bank.add("cards", 2)
     bank.add("cards", 1, day="2026-08-20", is_deleted=True)
@@ -67,6 +73,7 @@ def results(run_jobs):
         "customer_history",
         "account_history",
         "address_history",
+        "installment_history",
     )
 
 
@@ -110,7 +117,7 @@ def test_only_a_change_of_balance_alone_opens_no_version(results):
 
 
 def test_an_unchanged_element_keeps_its_version(results):
-    assert results["address_history"].pick("address_no", "valid_from", "valid_to") == [
+    assert results["address_history"].pick("occurrence", "valid_from", "valid_to") == [
         (1, EPOCH, "2026-07-23"),
         (1, "2026-07-23", "2026-07-24"),
         (1, "2026-07-25", NEVER),
@@ -118,6 +125,32 @@ def test_an_unchanged_element_keeps_its_version(results):
     ]
 
 
+def test_removing_or_reordering_installments_opens_no_version_of_the_others(results):
+    assert results["installment_history"].pick("installment_number", "valid_from", "valid_to") == [
+        (1, EPOCH, "2026-07-21"),
+        (2, EPOCH, NEVER),
+        (3, EPOCH, NEVER),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("column", "damage", "disagreeing_days"),
+    [
+        ("fx_rate", "fx_rate", 0),
+        ("fx_rate", "IF(day(calendar_date) = 5, 1.6, fx_rate)", 1),
+        ("fx_is_provisional", "false", 2),
+        ("fx_is_carried", "true", 3),
+    ],
+)
+def test_a_damaged_calendar_and_a_quote_per_dollar_are_reported(spark, results, column, damage, disagreeing_days):
+    silver = Silver.over_extracts(spark, results.data_dir)
+    calendar, quotes = silver.fx_calendar().withColumn(column, F.expr(damage)), silver.bronze.rates()
+    per_dollar = quotes.where("quote_currency = 'EUR'").withColumn("base_currency", F.lit("USD"))
+    movement = spark.sql("SELECT 'USD' AS currency_code, false AS fx_is_missing, false AS fx_is_provisional")
+    coverage = Rows.of(silver_checks.rate_coverage(calendar, quotes.union(per_dollar), movement))
+    assert coverage.pick("disagreeing_days", "quotes_not_per_euro", currency_code="USD") == [(disagreeing_days, 1)]
+
+
 def test_a_late_state_splits_a_version_without_reviving_a_deleted_card(results):
     assert results["merge_card_history"].pick("valid_from", "valid_to", "card_status_code", card_id=1) == [
         (EPOCH, "2026-08-10", "active"),
