@@ -7,6 +7,7 @@ from cofferlake.functions.names import match_form, stripped
 from cofferlake.operators.components import connected_components
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.similarity import profiles, similar_forms, similar_rows
+from cofferlake.operators.staging import materialise
 
 SAME_BIRTH_AND_COUNTRY = ("date_of_birth", "residence_country_code")
 _PAIR = ("low.customer_id", "high.customer_id AS duplicate_id", "similarity")
@@ -14,14 +15,15 @@ _PAIR = ("low.customer_id", "high.customer_id AS duplicate_id", "similarity")
 
 def likely_duplicates(customers: DataFrame, threshold: float) -> DataFrame:
     """Pairs with the same birth date and country whose names are similar but for case."""
-    profiled = profiles(customers, f"lower({stripped('full_name')})", ["customer_id"], SAME_BIRTH_AND_COUNTRY)
-    return similar_rows(profiled, "customer_id", threshold).selectExpr(*_PAIR)
+    with profiles(customers, f"lower({stripped('full_name')})", ["customer_id"], SAME_BIRTH_AND_COUNTRY) as profiled:
+        return similar_rows(profiled, "customer_id", threshold).selectExpr(*_PAIR)
 
 
 def namesakes(customers: DataFrame, threshold: float) -> DataFrame:
     """Pairs from the whole book with near-identical names, whatever else was entered for them."""
-    profiled = profiles(customers, match_form("full_name"), ["customer_id", *SAME_BIRTH_AND_COUNTRY])
-    return similar_rows(profiled.where("NOT is_empty"), "customer_id", threshold).selectExpr(
+    with profiles(customers, match_form("full_name"), ["customer_id", *SAME_BIRTH_AND_COUNTRY]) as profiled:
+        pairs = similar_rows(profiled.where("NOT is_empty"), "customer_id", threshold)
+    return pairs.selectExpr(
         *_PAIR,
         "low.date_of_birth = high.date_of_birth AS same_birth_date",
         "low.residence_country_code = high.residence_country_code AS same_country",
@@ -34,9 +36,10 @@ def people(customers: DataFrame, threshold: float) -> DataFrame:
     Links are drawn between distinct name forms, so a thousand exact copies are one node, not half
     a million edges.
     """
-    profiled = profiles(customers, match_form("full_name"), ["customer_id"], SAME_BIRTH_AND_COUNTRY)
-    links = similar_forms(profiled.where("NOT is_empty"), threshold).select("form_id", "other_form_id")
-    records = lookup(profiled, connected_components(links).toDF("form_id", "component"), "form_id").selectExpr(
+    with profiles(customers, match_form("full_name"), ["customer_id"], SAME_BIRTH_AND_COUNTRY) as profiled:
+        members = materialise(profiled.select("customer_id", "form_id", "is_empty"))
+        links = similar_forms(profiled.where("NOT is_empty"), threshold).select("form_id", "other_form_id")
+    records = lookup(members, connected_components(links).toDF("form_id", "component"), "form_id").selectExpr(
         "customer_id", "coalesce(component, form_id) AS person", "IF(is_empty, customer_id, 0) AS nameless_id"
     )
     sizes = records.groupBy("person", "nameless_id").agg(*exprs(canonical_id="min(customer_id)", records="count(*)"))

@@ -1,12 +1,58 @@
-"""Find which of very many values occur inside which of very many texts."""
+"""Find which of very many values occur inside which of very many texts.
+
+Values and texts may be cleartext, so nothing derived from them is written to shared storage.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cofferlake.functions.expressions import exprs
+from cofferlake.functions.expressions import exprs, listed
+from cofferlake.operators import staging
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.staging import broadcast_if_small, measure
+
+# A filter of this many 64-bit words passes 1% of the other positions when it holds 25 million starts.
+_MAX_FILTER_WORDS = 4_000_000
+_LONGEST_PLAIN_PIECE = 32
+
+
+def _positions(texts: DataFrame, shortest: int, within: Sequence[str]) -> DataFrame:
+    positions = texts.selectExpr("*", f"explode(sequence(1, length(_bytes) - {shortest - 1})) AS _at")
+    return positions.selectExpr("*", f"xxhash64({listed([*within, f'substring(_bytes, _at, {shortest})'])}) AS _start")
+
+
+def _sifted(positions: DataFrame, starts: DataFrame, start_count: int) -> DataFrame:
+    """The positions that a Bloom filter of the starts lets through, on the map side; its size is capped."""
+    mask = " | ".join(f"shiftleft(1L, int(_start >> {6 * part} & 63))" for part in range(5))
+    located = f"(_start >>> 30) % {min(start_count, _MAX_FILTER_WORDS)} AS _word", f"{mask} AS _mask"
+    words = starts.selectExpr(*located).groupBy("_word").agg(*exprs(_bits="bit_or(_mask)"))
+    probed = positions.selectExpr("*", *located).join(words.hint("broadcast"), "_word")
+    return probed.where("(_bits & _mask) = _mask").select(*positions.columns)
+
+
+def _openings(texts: DataFrame, starts: DataFrame, shortest: int, within: Sequence[str]) -> DataFrame:
+    """Each text once per position, ``_at``, where needles of some ``_lengths`` may start.
+
+    Few starts are broadcast. Otherwise the sifted positions meet them as three numbers each, and
+    return to their text in one row.
+    """
+    start_count, lengths = starts.agg(*exprs("count(*)", "coalesce(sum(size(_lengths)), 0)")).first()
+    if lengths <= staging.MAX_BROADCAST_ROWS:
+        return _positions(texts, shortest, within).join(starts.hint("broadcast"), "_start").drop("_start")
+    named = texts.selectExpr("*", f"xxhash64({listed([*within, '_bytes'])}) AS _text")
+    positions = _positions(named.select("_text", "_bytes", *within), shortest, within).select("_text", "_at", "_start")
+    proposed = (
+        lookup(_sifted(positions, starts, start_count), starts.hint("merge"), "_start", "inner")
+        .groupBy("_text")
+        .agg(*exprs(_proposed="collect_set(struct(_at, _lengths))"))
+    )
+    returned = lookup(named, proposed.hint("merge"), "_text", "inner")
+    return returned.selectExpr("* EXCEPT (_text, _proposed)", "inline(_proposed)")
+
+
+def _comparable(piece: str) -> str:
+    """A long piece travels as its SHA-256."""
+    return f"IF(needle_bytes > {_LONGEST_PLAIN_PIECE}, unhex(sha2({piece}, 256)), {piece}) AS _piece"
 
 
 def find_substrings(texts: DataFrame, needles: DataFrame, shortest: int, within: Sequence[str] = ()) -> DataFrame:
@@ -19,30 +65,15 @@ def find_substrings(texts: DataFrame, needles: DataFrame, shortest: int, within:
     there, and the pieces of those lengths are then equi-joined to the needles. Unlike a join on the
     prefix itself, this stays linear when millions of account numbers start alike.
     """
-    wanted = needles.where(f"octet_length(needle) >= {shortest}").selectExpr(
-        "* EXCEPT (needle)", "binary(needle) AS _piece"
-    )
-    starts, size = measure(
-        wanted.groupBy(*exprs(_start=f"xxhash64(substring(_piece, 1, {shortest}))")).agg(
-            *exprs(_lengths="collect_set(length(_piece))")
-        ),
-        lengths="coalesce(sum(size(_lengths)), 0)",
-        longest="coalesce(max(array_max(_lengths)), 0)",
-    )
-    positions = (
-        texts.where(f"octet_length(text) >= {shortest}")
-        .selectExpr("* EXCEPT (text)", "binary(text) AS _bytes")
-        .selectExpr("*", f"explode(sequence(1, length(_bytes) - {shortest - 1})) AS _at")
-        .selectExpr(
-            "* EXCEPT (_bytes, _at)",
-            f"xxhash64(substring(_bytes, _at, {shortest})) AS _start",
-            f"substring(_bytes, _at, {size['longest']}) AS _ahead",
-        )
-    )
+    wanted = needles.selectExpr("*", "octet_length(needle) AS needle_bytes").where(f"needle_bytes >= {shortest}")
+    start = f"xxhash64({listed([*within, f'substring(binary(needle), 1, {shortest})'])})"
+    starts = wanted.groupBy(*exprs(_start=start)).agg(*exprs(_lengths="sort_array(collect_set(needle_bytes))"))
+    searched = texts.where(f"octet_length(text) >= {shortest}").selectExpr("* EXCEPT (text)", "binary(text) AS _bytes")
     pieces = (
-        positions.join(broadcast_if_small(starts, size["lengths"]), "_start")
-        .selectExpr("* EXCEPT (_start, _lengths)", "explode(_lengths) AS needle_bytes")
-        .where("needle_bytes <= length(_ahead)")
-        .selectExpr("* EXCEPT (_ahead)", "substring(_ahead, 1, needle_bytes) AS _piece")
+        _openings(searched, starts, shortest, within)
+        .selectExpr("* EXCEPT (_lengths)", "explode(_lengths) AS needle_bytes")
+        .where("_at + needle_bytes - 1 <= length(_bytes)")
+        .selectExpr("* EXCEPT (_bytes, _at)", _comparable("substring(_bytes, _at, needle_bytes)"))
     )
-    return lookup(pieces, wanted.hint("merge"), [*within, "_piece"], "inner").drop("_piece")
+    whole = wanted.selectExpr("* EXCEPT (needle)", _comparable("binary(needle)"))
+    return lookup(pieces, whole.hint("merge"), [*within, "needle_bytes", "_piece"], "inner").drop("_piece")

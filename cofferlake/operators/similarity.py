@@ -7,16 +7,22 @@ front of both lists, so only forms with such a pair in common are compared (pref
 filters: Xiao et al., WWW 2008; longer prefixes: Wang, Li and Feng, SIGMOD 2012). They meet as
 narrow rows with a bitmap (Sandes, Teodoro and Melo, 2017), and only the few candidates that pass it
 fetch their trigrams.
+
+A text can be rebuilt from its trigrams, so these stay on the executors and never reach shared
+storage. Only form ids do, which are keyed with a secret that lives and dies with the process.
 """
 
+import secrets
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
 from cofferlake.functions.expressions import exprs, listed
+from cofferlake.functions.tokens import KEY_COLUMN, TokenKey, token
 from cofferlake.operators.joins import lookup, tiled_join
 from cofferlake.operators.rows import stack
-from cofferlake.operators.staging import materialise
+from cofferlake.operators.staging import cached, materialise
 
 # Pairs of trigrams grow with the square of a form's size, so longer forms meet on single ones.
 _LONG_FORM = 40
@@ -27,26 +33,31 @@ _BITMAP = ("low_bits", "high_bits")
 # Keeps the floating-point filters on the generous side; the final comparison has no slack.
 _SLACK = "1e-9"
 
+_FORM_KEY = TokenKey(secrets.token_hex(32))
+
 
-def profiles(rows: DataFrame, text: str, keep: Sequence[str], block: Sequence[str] = ()) -> DataFrame:
+def profiles(
+    rows: DataFrame, text: str, keep: Sequence[str], block: Sequence[str] = ()
+) -> AbstractContextManager[DataFrame]:
     """Reduce the expression ``text`` to ``form_id`` and hashed trigrams, beside the kept columns.
 
     Only rows that are equal in the ``block`` columns will be compared. The text itself is dropped.
+    The profiles are cached until the context ends; materialise only what no longer has ``grams``.
     """
     block_id = f"md5(to_json(struct({listed(block)})))" if block else "''"
     trigrams = "transform(sequence(1, length(_padded) - 2), i -> xxhash64(substring(_padded, i, 3)))"
-    return materialise(
-        rows.selectExpr(*keep, f"unhex({block_id}) AS block_id", f"'  ' || {text} || ' ' AS _padded")
-        .selectExpr(
-            "* EXCEPT (_padded)",
-            "unhex(md5(block_id || binary(_padded))) AS form_id",
+    padded = rows.selectExpr(*keep, f"unhex({block_id}) AS block_id", f"'  ' || {text} || ' ' AS _padded")
+    return cached(
+        _FORM_KEY.attach(padded).selectExpr(
+            f"* EXCEPT (_padded, {KEY_COLUMN})",
+            f"unhex({token('block_id || binary(_padded)')}) AS form_id",
             f"array_distinct({trigrams}) AS grams",
             "length(_padded) = 3 AS is_empty",
         )
     )
 
 
-def _rarest_first(profiled: DataFrame, form_key: Sequence[str]) -> DataFrame:
+def _rarest_first(profiled: DataFrame, form_key: Sequence[str]) -> AbstractContextManager[DataFrame]:
     """One row per form, its trigrams in one global order of rising frequency.
 
     The logarithm of the frequency goes into the top bits of the hash, so plain numbers sort right.
@@ -58,7 +69,7 @@ def _rarest_first(profiled: DataFrame, form_key: Sequence[str]) -> DataFrame:
         f"aggregate(grams, 0L, (bits, g) -> bits ^ IF(getbit(g, 6) = {half}, shiftleft(1L, int(g & 63)), 0)) AS {name}"
         for half, name in enumerate(_BITMAP)
     )
-    return materialise(
+    return cached(
         lookup(grams, ranks, "gram", "inner")
         .groupBy(*form_key, "block_id")
         .agg(*exprs(grams="sort_array(collect_set(rank))"))
@@ -103,7 +114,7 @@ def _verified(candidates: DataFrame, forms: DataFrame, other_forms: DataFrame, t
     columns = ("form_id", "block_id", "grams", "size")
     others = other_forms.selectExpr(*(f"{name} AS other_{name}" for name in columns))
     shared = "size(array_intersect(grams, other_grams))"
-    return (
+    return materialise(
         lookup(lookup(candidates, forms.selectExpr(*columns), "form_id", "inner"), others, "other_form_id", "inner")
         .where("block_id = other_block_id")
         .selectExpr("form_id", "other_form_id", f"{shared} / (size + other_size - {shared}) AS similarity")
@@ -119,26 +130,25 @@ def _check_threshold(threshold: float) -> None:
 def similar_forms(profiled: DataFrame, threshold: float) -> DataFrame:
     """Each pair of different, similar forms once: ``form_id``, ``other_form_id``, ``similarity``."""
     _check_threshold(threshold)
-    forms = _rarest_first(profiled, ["form_id"])
-    larger = _signatures(forms, threshold, threshold, "")
-    smaller = _signatures(forms, threshold, 2 * threshold / (1 + threshold), "other_")
-    in_order = "other_size < size OR (other_size = size AND other_form_id < form_id)"
-    return _verified(_candidates(larger, smaller, threshold, in_order), forms, forms, threshold)
+    with _rarest_first(profiled, ["form_id"]) as forms:
+        larger = _signatures(forms, threshold, threshold, "")
+        smaller = _signatures(forms, threshold, 2 * threshold / (1 + threshold), "other_")
+        in_order = "other_size < size OR (other_size = size AND other_form_id < form_id)"
+        return _verified(_candidates(larger, smaller, threshold, in_order), forms, forms, threshold)
 
 
-def matching_forms(profiled: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """Forms of one table that are equal or similar to forms of another."""
+def matching_forms(profiled: DataFrame, is_left: str, threshold: float) -> DataFrame:
+    """Forms of the rows whose flag ``is_left`` is true that are equal or similar to forms of the others."""
     _check_threshold(threshold)
-    both = stack([profiled.selectExpr("*", "true AS is_left"), others.selectExpr("*", "false AS is_left")])
-    forms = _rarest_first(both, ["is_left", "form_id"])
-    left, right = forms.where("is_left"), forms.where("NOT is_left")
-    signatures = _signatures(left, threshold, threshold, ""), _signatures(right, threshold, threshold, "other_")
-    return _verified(_candidates(*signatures, threshold), left, right, threshold)
+    with _rarest_first(profiled, [is_left, "form_id"]) as forms:
+        left, right = forms.where(is_left), forms.where(f"NOT {is_left}")
+        signatures = _signatures(left, threshold, threshold, ""), _signatures(right, threshold, threshold, "other_")
+        return _verified(_candidates(*signatures, threshold), left, right, threshold)
 
 
 def similar_rows(profiled: DataFrame, row_id: str, threshold: float) -> DataFrame:
     """Each pair of similar rows once: the kept columns as structs ``low`` and ``high``, by id."""
-    members = profiled.drop("block_id", "grams", "is_empty")
+    members = materialise(profiled.drop("block_id", "grams", "is_empty"))
     repeated = members.groupBy("form_id").count().where("count > 1")
     equal = repeated.selectExpr("form_id", "form_id AS other_form_id", "1D AS similarity")
     ones = members.selectExpr("form_id", "struct(*) AS one")

@@ -108,3 +108,24 @@ def files_under(root: str) -> dict[Path, bytes]:
 def stored_text(root: str) -> str:
     """Every value in every Parquet file under a folder, to search for what must not be there."""
     return "".join(repr(pq.ParquetFile(path).read().to_pylist()) for path in files_under(root))
+
+
+def executed_steps(table: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run a query; returns the name and the metrics of each step of its final plan."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def steps(plan) -> list:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return steps(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+        metrics = {metric._1(): metric._2().value() for metric in items(plan.metrics().toSeq())}
+        return [(name, metrics), *(step for child in items(plan.children()) for step in steps(child))]
+
+    table.collect()
+    return steps(table._jdf.queryExecution().executedPlan())
+
+
+def metric_total(table: DataFrame, metric: str) -> int:
+    return sum(metrics.get(metric, 0) for _, metrics in executed_steps(table))

@@ -9,17 +9,17 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from cofferlake.operators import similarity, temporal
+from cofferlake.operators import history, ordered, similarity, staging, temporal
 from cofferlake.operators.components import connected_components
 from cofferlake.operators.joins import lookup, tiled_join
-from cofferlake.operators.ordered import running, with_neighbours
+from cofferlake.operators.ordered import Timelines, running, with_neighbours
 from cofferlake.operators.rows import first_per, repeat_rows
 from cofferlake.operators.rules import asserting
 from cofferlake.operators.search import find_substrings
 from cofferlake.operators.staging import MAX_BROADCAST_ROWS, broadcast_if_small, scratch_folder
 from cofferlake.sources import storage
 from cofferlake.sources.keyed_table import KeyedTable
-from tests.results import Rows, assert_same_rows, physical_plan
+from tests.results import Rows, assert_same_rows, metric_total, physical_plan
 
 START = datetime(2026, 1, 1, tzinfo=UTC)
 
@@ -51,7 +51,12 @@ def events(table):
     return table("n key at value", rows)
 
 
-def test_neighbours_equal_a_plain_window(events):
+@pytest.fixture(params=[100_000, 50], ids=["whole keys", "a sliced key"])
+def slice_rows(request, monkeypatch):
+    monkeypatch.setattr(ordered, "SLICE_ROWS", request.param)
+
+
+def test_neighbours_equal_a_plain_window(events, slice_rows):
     window = "OVER (PARTITION BY key ORDER BY at, n)"
     expected = events.selectExpr(
         "n",
@@ -59,26 +64,52 @@ def test_neighbours_equal_a_plain_window(events):
         f"lead(value) {window} AS later",
         f"(value > 7) IS TRUE AND count_if(value > 7) {window} = 1 AS is_first",
     )
-    sliced = with_neighbours(
-        events, ["key"], ["at", "n"], before={"earlier": "value"}, after={"later": "value"}, first_where={
-            "is_first": "value > 7"
-        }
-    )
-    assert_same_rows(Rows.of(sliced), Rows.of(expected))
+    wanted = {"before": {"earlier": "value"}, "after": {"later": "value"}, "first_where": {"is_first": "value > 7"}}
+    timelines = Timelines.of(events, ["key"], "at")
+    linked = timelines.apply(events, lambda rows: with_neighbours(rows, ["key"], ["at", "n"], **wanted))
+    assert_same_rows(Rows.of(linked), Rows.of(expected))
 
 
-def test_no_task_receives_a_whole_hot_key(spark):
+@pytest.mark.parametrize("micros_apart", [1, 100_000, 3_600_000_000], ids=["a burst", "steady", "over years"])
+def test_no_task_receives_a_whole_hot_key(spark, monkeypatch, micros_apart):
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 500)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    hot = session.range(60_000).selectExpr("id div 60000 AS key", "timestamp_millis(id * 100) AS at", "id AS value")
-    linked = with_neighbours(hot, ["key"], ["at"], after={"later": "value"}).selectExpr("later AS value")
-    for result in (linked, running(hot, ["key"], "at", "sum", ["value"])):
+    instant = f"timestamp_micros(id * {micros_apart}) AS at"
+    hot = session.range(60_000).selectExpr("id div 60000 AS key", instant, "id AS value")
+    linked = Timelines.of(hot, ["key"], "at").apply(
+        hot, lambda rows: with_neighbours(rows, ["key"], ["at"], after={"later": "value"})
+    )
+    for result in (linked.selectExpr("later AS value"), running(hot, ["key"], "at", "sum", ["value"])):
         tasks = Rows.of(result.selectExpr("spark_partition_id() AS task", "value")).pick("task")
         assert max(Counter(tasks).values()) < len(tasks) / 4
 
 
+def test_a_history_takes_one_shuffle_and_is_the_same_when_its_key_is_sliced(events, monkeypatch):
+    log = events.selectExpr(
+        "key",
+        "at AS updated_at",
+        "string(n) AS batch_id",
+        "value <=> 0 AS is_deleted",
+        "value > 5 AS state",
+        "n % 3 AS balance",
+        "transform(sequence(0, n % 4), i -> named_struct('number', i div 2, 'paid', value > 6)) AS parts",
+    )
+
+    def histories():
+        parts = history.element_versions(log, ["key"], "parts", ["number"])
+        return history.versions(log.drop("parts"), ["key"], ["balance"]), parts
+
+    whole = histories()
+    assert [physical_plan(versions).count("Exchange ") for versions in whole] == [1, 1]
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 50)
+    for sliced, expected in zip(histories(), whole, strict=True):
+        assert "_slice" in physical_plan(sliced)
+        assert_same_rows(Rows.of(sliced), Rows.of(expected))
+
+
 @pytest.mark.parametrize(("combine", "strictly_before"), [("sum", False), ("sum", True), ("max", False)])
-def test_running_aggregates_equal_a_plain_window(events, combine, strictly_before):
+def test_running_aggregates_equal_a_plain_window(events, slice_rows, combine, strictly_before):
     frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {int(strictly_before)} PRECEDING"
     expected = events.selectExpr(
         "n", f"{combine}(value) OVER (PARTITION BY key ORDER BY unix_micros(at) {frame}) AS value"
@@ -160,8 +191,9 @@ def texts():
 
 @pytest.mark.parametrize("threshold", [0.2, 0.55, 0.8])
 def test_similar_rows_are_exactly_the_similar_pairs(table, texts, threshold):
-    profiled = similarity.profiles(table("id text", enumerate(texts)), "text", ["id"])
-    pairs = similarity.similar_rows(profiled, "id", threshold).selectExpr("low.id AS a", "high.id AS b", "similarity")
+    with similarity.profiles(table("id text", enumerate(texts)), "text", ["id"]) as profiled:
+        similar = similarity.similar_rows(profiled, "id", threshold)
+    pairs = similar.selectExpr("low.id AS a", "high.id AS b", "similarity")
     scored = ((a, b, jaccard(texts[a], texts[b])) for a, b in itertools.combinations(range(len(texts)), 2))
     assert Rows.of(pairs).pick("a", "b", "similarity") == [pair for pair in scored if pair[2] >= threshold]
 
@@ -175,7 +207,9 @@ def test_components_follow_long_chains_and_stars(table):
     ) == [chain, star, pair]
 
 
-def test_substring_search_finds_every_occurrence(table):
+@pytest.mark.parametrize("broadcast_rows", [MAX_BROADCAST_ROWS, 0])
+def test_substring_search_finds_every_occurrence(table, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(5)
     needles = sorted({"".join(chance.choices("abé", k=chance.randint(1, 7))) for _ in range(60)})
     haystacks = [None, "", *("".join(chance.choices("abé", k=chance.randrange(40))) for _ in range(30))]
@@ -192,6 +226,16 @@ def test_substring_search_finds_every_occurrence(table):
     assert Counter(Rows.of(hits).pick("id", "found")) == Counter(expected)
 
 
+def test_a_search_without_broadcast_shuffles_little_more_than_its_text(spark, table, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", 0)
+    chance = random.Random(7)
+    haystacks = [chance.randbytes(140).hex() for _ in range(2_000)] + [chance.randbytes(6_000).hex()]
+    needles = [chance.randbytes(10).hex() for _ in range(2_000)] + [haystacks[0][9:30], haystacks[-1][1_000:11_000]]
+    hits = find_substrings(table("id text", enumerate(haystacks)), table("found needle", enumerate(needles)), 6)
+    assert Rows.of(hits).pick("id", "found", "needle_bytes") == [(0, 2_000, 21), (2_000, 2_001, 10_000)]
+    assert metric_total(hits, "shuffleBytesWritten") < 2 * sum(map(len, haystacks))
+
+
 def test_keyed_table_replaces_keys_and_ignores_replays_and_unfinished_loads(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"], {"key": "BIGINT", "value": "STRING"}, loads_per_snapshot=3)
     assert stored.read().count() == 0
