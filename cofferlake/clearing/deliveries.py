@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from cofferlake.functions.clock import utc_date
 from cofferlake.functions.expressions import any_null, date_literal, exprs, first_label, listed, quoted, text_array
 from cofferlake.functions.parsing import csv_fields, first_csv_field, strict_date, strict_integer, strict_timestamp
-from cofferlake.operators.staging import materialise, measure
+from cofferlake.operators.joins import lookup
+from cofferlake.operators.staging import broadcast_if_small, materialise, measure
 
 # The detail fields of each contract version, in file order. Version 2 dropped the merchant's name.
 _FIRST_LAYOUT = (
@@ -51,9 +52,12 @@ _FAULTS = {
 
 
 def _line_summary(lines: DataFrame) -> DataFrame:
-    """Aggregates that each task computes for its share of a delivery's lines."""
+    """Aggregates that each task computes for its share of a delivery's lines.
+
+    Equal contents have the same ``fingerprint``, however they are divided into rows and numbered.
+    """
     position = "IF(line_text = '', NULL, line_no)"
-    mixed = (f"string(bit_xor(xxhash64({seed}, line_no, line_text)))" for seed in (1, 2))
+    mixed = r"aggregate(split(line_text, '\n'), 0L, (bits, line) -> bits ^ xxhash64(line))"
     return (
         lines.selectExpr("*", f"{first_csv_field('line_text')} AS record_type")
         .groupBy("delivery_id")
@@ -67,8 +71,7 @@ def _line_summary(lines: DataFrame) -> DataFrame:
                 "count_if(record_type = 'T') AS trailers",
                 f"min_by(line_text, {position}) AS first_record",
                 f"max_by(line_text, {position}) AS last_record",
-                f"concat_ws(':', string(count(*)), {listed(mixed)}) AS fingerprint",
-                r"min(line_no) = 1 AND max(line_no) = count(*) AND NOT bool_or(contains(line_text, '\n')) AS is_plain",
+                f"concat(sum(octet_length(line_text) + 1), ':', bit_xor({mixed})) AS fingerprint",
             )
         )
     )
@@ -94,7 +97,6 @@ def describe(lines: DataFrame) -> DataFrame:
             "arrived_at",
             f"{utc_date('arrived_at')} AS ingest_date",
             "fingerprint",
-            "is_plain",
             "fault",
             *(f"IF(fault IS NULL, {name}, NULL) AS {name}" for name in (*_HEADER, "columns")),
         )
@@ -139,7 +141,7 @@ def checksums(lines: DataFrame) -> DataFrame:
     """The SHA-256 of each delivery's lines, each followed by a line feed.
 
     SHA-256 is sequential by definition, so a delivery streams through one task, in constant memory
-    and at hashing speed. Only jobs that must record the checksum pay for that; see ``judge``.
+    and at hashing speed. Only jobs that must record the checksum pay that for every file.
     """
 
     def digest(batches):
@@ -213,10 +215,14 @@ def with_batch_id(deliveries: DataFrame) -> DataFrame:
 def judge(lines: DataFrame) -> DataFrame:
     """Every delivery with the outcome it has in an empty lake.
 
-    Where every file is numbered line by line from 1, copies are recognised by a fingerprint that
-    all tasks compute in parallel. Only otherwise is the sequential checksum needed.
+    The checksum identifies a delivery, as it does on landing. It is computed only for those that
+    share a fingerprint with another, since no other can be a copy.
     """
     described = with_batch_id(under_contract(describe(lines)).selectExpr("*", "1 AS attempt"))
-    fingerprinted = described.selectExpr("*", "fingerprint AS checksum")
-    judged, found = measure(admit(fingerprinted), irregular="count_if(NOT is_plain)")
-    return materialise(admit(described.join(checksums(lines), "delivery_id"))) if found["irregular"] else judged
+    described, size = measure(described, deliveries="count(*)")
+    alike = described.selectExpr("delivery_id", "count(*) OVER (PARTITION BY fingerprint) AS files").where("files > 1")
+    suspected = lookup(lines, broadcast_if_small(alike, size["deliveries"]), "delivery_id", "left_semi")
+    identified = described.join(checksums(suspected), "delivery_id", "left").selectExpr(
+        "* EXCEPT (checksum)", "coalesce(checksum, fingerprint) AS checksum"
+    )
+    return materialise(admit(identified))

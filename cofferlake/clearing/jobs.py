@@ -6,7 +6,6 @@ from cofferlake.clearing import deliveries, landing, records
 from cofferlake.functions.expressions import exprs, first_label, quoted
 from cofferlake.ingest.feeds import QUARANTINE_FOLDERS, refused_records
 from cofferlake.operators import gate
-from cofferlake.operators.staging import cached, materialise
 from cofferlake.privacy.vault import Vault
 from cofferlake.settings import token_key
 from cofferlake.sources.contracts import SETTLEMENTS
@@ -40,27 +39,26 @@ def clearing_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.layout_drift(judged)
 
 
-def clearing_detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed detail records of all landed revisions, each with a tokenised copy of its line."""
+def _tokenised_details(spark: SparkSession, data_dir: str, outcomes: str) -> DataFrame:
     lines = Extracts(spark, data_dir).clearing_lines
-    cleartext = records.cleartext_details(lines, deliveries.judge(lines).where("outcome = 'landed'"))
-    landed = materialise(records.landed(records.tokenised_details(cleartext, token_key(spark)), SETTLEMENTS))
-    with cached(records.card_references(cleartext)) as references:
-        records.require_no_reference_in_payloads(references, landed)
+    cleartext = records.cleartext_details(lines, deliveries.judge(lines).where(outcomes))
+    return records.tokenised(cleartext, SETTLEMENTS, token_key(spark), records.stray_references(lines, cleartext))
+
+
+def clearing_detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed detail records of all landed revisions, each with a copy of its line that shows no card reference."""
+    landed = records.landed(_tokenised_details(spark, data_dir, "outcome = 'landed'"), SETTLEMENTS)
     return landed.selectExpr(*SETTLEMENTS.columns, "raw_payload").drop("processor_id", "file_created_at")
 
 
-def _refused_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = Extracts(spark, data_dir).clearing_lines
-    cleartext = records.cleartext_details(lines, deliveries.judge(lines).where(landing.IS_PARSED))
-    gated = records.tokenised_details(records.with_repeats_refused(cleartext, SETTLEMENTS), token_key(spark))
-    return refused_records({SETTLEMENTS.entity: gated})
+def _refused(details: DataFrame) -> DataFrame:
+    return refused_records({SETTLEMENTS.entity: records.with_repeats_refused(details, SETTLEMENTS)})
 
 
 def clearing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and list every refused detail record with its first reason, leaking no card reference."""
-    lake = Lake.at(spark)
-    lake.write_quarantine(landing.SOURCE, _refused_details(spark, data_dir), QUARANTINE_FOLDERS)
+    lake, details = Lake.at(spark), _tokenised_details(spark, data_dir, landing.IS_PARSED)
+    lake.write_quarantine(landing.SOURCE, _refused(details), QUARANTINE_FOLDERS)
     return lake.quarantine(landing.SOURCE).selectExpr(
         "delivery_id", "line_no", "reason", "column_name", "offending_value", "raw_payload"
     )
@@ -68,8 +66,9 @@ def clearing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the refused detail records by the way they were damaged."""
+    lines = Extracts(spark, data_dir).clearing_lines
     return (
-        _refused_details(spark, data_dir)
+        _refused(records.cleartext_details(lines, deliveries.judge(lines).where(landing.IS_PARSED)))
         .groupBy(
             *exprs(
                 batch_status="IF(outcome = 'landed', 'registered', 'failed')",
@@ -85,8 +84,7 @@ def ingest_card_settlements(
 ) -> DataFrame:
     """Land clearing files once per content and park the rest; returns each delivery's first verdict."""
     lake = Lake.at(spark, lake_root)
-    lines = Extracts(spark, data_dir).clearing_lines
-    landing.land_deliveries(lines, lake, Vault.at(spark, vault_root), token_key(spark))
+    landing.land_extracted(Extracts(spark, data_dir), lake, Vault.at(spark, vault_root), token_key(spark))
     first = landing.sightings(lake).where("sighting IN ('new', 'copy')")
     return first.selectExpr("delivery_id", "checksum", "outcome", *ROW_COUNTS)
 
@@ -101,9 +99,9 @@ def reattempt_parked_deliveries(
 ) -> DataFrame:
     """Land new deliveries, retry the parked ones under a contract version, and report on those."""
     lake, vault, key = Lake.at(spark, lake_root), Vault.at(spark, vault_root), token_key(spark)
-    lines = Extracts(spark, data_dir).clearing_lines
-    landing.land_deliveries(lines, lake, vault, key)
-    landing.reattempt_parked(lines, lake, vault, key, contract_version)
+    extracts = Extracts(spark, data_dir)
+    landing.land_extracted(extracts, lake, vault, key)
+    landing.reattempt_parked(extracts.clearing_lines, lake, vault, key, contract_version)
     first = landing.sightings(lake).where(f"sighting = 'new' AND {landing.IS_PARKED}")
     return (
         first.selectExpr("delivery_id", "outcome AS first_outcome")

@@ -1,10 +1,15 @@
-"""The detail and trailer records of judged deliveries, typed strictly and gated one by one."""
+"""The detail and trailer records of judged deliveries, typed strictly and gated one by one.
+
+A card reference can stray into any field of any record of its file. Before a record is stored, each
+field that shows one is tokenised whole, so a careless file neither leaks nor holds up the others.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from cofferlake.clearing.deliveries import HEADER_FIELDS, LAYOUTS
-from cofferlake.errors import PrivacyError
-from cofferlake.functions.expressions import evaluated_once, quoted, text_array
+from cofferlake.functions.expressions import evaluated_once, exprs, listed, quoted, text_array
 from cofferlake.functions.parsing import (
     csv_fields,
     csv_quoted,
@@ -13,44 +18,58 @@ from cofferlake.functions.parsing import (
     strict_decimal,
     strict_integer,
 )
-from cofferlake.functions.tokens import KEY_COLUMN, TokenKey, token
+from cofferlake.functions.tokens import TokenKey, token
 from cofferlake.operators import gate
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.rules import require_none
+from cofferlake.operators.rows import stack
 from cofferlake.operators.search import find_substrings
-from cofferlake.operators.staging import lookup_table
-from cofferlake.sources.contracts import SETTLEMENT_TOTALS, SETTLEMENTS, Contract
+from cofferlake.operators.staging import cached, lookup_table
+from cofferlake.sources.contracts import SETTLEMENT_TOTALS, SETTLEMENTS, TEXT, Contract
 
-# Shorter card references would be found in amounts and codes by chance.
-SHORTEST_GUARDED_REFERENCE = 4
+# A shorter reference would turn up inside amounts and codes by chance, so it counts only as a whole field.
+SHORTEST_EMBEDDED_REFERENCE = 4
 
 _FIELDS = [name for name in LAYOUTS[1] if name in SETTLEMENTS.columns]
 _CARRIED = ("delivery_id", "batch_id", "ingest_date", "outcome", *HEADER_FIELDS)
+_LINE = ["delivery_id", "line_no"]
+
+# Where in its record each field stands. A file's column line decides that for its details.
+_DETAIL_PLACES = {name: f"positions[{index}]" for index, name in enumerate(_FIELDS)}
+_TRAILER_PLACES = {"network": "1", "settlement_currency": "2", "record_count": "3", "amount_total": "4"}
 
 
 def _records(lines: DataFrame, deliveries: DataFrame, record_type: str, *layout: str) -> DataFrame:
+    """The records of one type with their ``fields``. The layout gives ``secrets``, one flag per expected field."""
     of_type = lines.where(f"{first_csv_field('line_text')} = {quoted(record_type)}").selectExpr(
-        "delivery_id", "line_no", "file_name AS source_file", "line_text"
+        *_LINE, "file_name AS source_file", "line_text"
     )
     joined = lookup(of_type, lookup_table(deliveries.selectExpr(*_CARRIED, *layout)), "delivery_id", "inner")
-    return joined.selectExpr("* EXCEPT (line_text)", f"{evaluated_once(csv_fields('line_text'))} AS fields")
+    split = joined.selectExpr("* EXCEPT (line_text)", f"{evaluated_once(csv_fields('line_text'))} AS fields")
+    return split.selectExpr("*", "size(fields) = size(secrets) AS fits")
 
 
-def _payload(is_secret: str) -> str:
-    """The record again, with the fields whose index ``i`` meets the condition tokenised."""
-    field = f"IF(f != '' AND {is_secret}, {token('f')}, {csv_quoted('f')})"
-    return f"array_join(transform(fields, (f, i) -> {field}), ',') AS raw_payload"
+def _field_texts(places: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"nullif(get(fields, {place}), '')" for name, place in places.items()}
+
+
+def _gated(records: DataFrame, contract: Contract, texts: Mapping[str, str], casts: Mapping[str, str]) -> DataFrame:
+    typed = records.selectExpr("*", *(f"IF(fits, {value}, NULL) AS {name}" for name, value in (texts | casts).items()))
+    return gate.apply_rules(
+        typed,
+        gate.refuse("NOT fits", gate.WRONG_FIELD_COUNT),
+        *gate.refuse_unparsed({name: texts[name] for name in casts}),
+        gate.refuse("outcome = 'breaking_drift'", gate.BREAKING_DRIFT),
+        *gate.refuse_nulls(contract.key, gate.NULL_KEY),
+        *gate.refuse_nulls(contract.required),
+    )
 
 
 def cleartext_details(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The ``D`` records, named by each file's own column line. Pass them to ``tokenised_details``.
+    """The ``D`` records, named by each file's own column line. Pass them to ``tokenised``.
 
-    If a file has no card reference field, any field of unknown name may be that one renamed.
+    If a file has no card reference field, any field may be that one renamed.
     """
-    is_secret = (
-        "name = 'card_reference' OR "
-        f"(NOT array_contains(columns, 'card_reference') AND NOT array_contains({text_array(LAYOUTS[1])}, name))"
-    )
+    is_secret = "name = 'card_reference' OR NOT array_contains(columns, 'card_reference')"
     records = _records(
         lines,
         deliveries,
@@ -58,60 +77,78 @@ def cleartext_details(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         f"transform({text_array(_FIELDS)}, name -> int(array_position(columns, name)) - 1) AS positions",
         f"transform(columns, name -> {is_secret}) AS secrets",
     )
-    texts = {name: f"nullif(get(fields, positions[{index}]), '')" for index, name in enumerate(_FIELDS)}
+    texts = _field_texts(_DETAIL_PLACES)
     casts = {
         "transaction_date": strict_date(texts["transaction_date"]),
         "clearing_date": strict_date(texts["clearing_date"]),
         "settlement_amount": strict_decimal(texts["settlement_amount"], 4),
     }
-    fits = "size(fields) = size(secrets)"
-    typed = records.selectExpr(
-        "*", *(f"IF({fits}, {value}, NULL) AS {name}" for name, value in (texts | casts).items())
-    )
-    return gate.apply_rules(
-        typed,
-        gate.refuse(f"NOT {fits}", gate.WRONG_FIELD_COUNT),
-        *gate.refuse_unparsed({name: texts[name] for name in casts}),
-        gate.refuse("outcome = 'breaking_drift'", gate.BREAKING_DRIFT),
-        *gate.refuse_nulls(SETTLEMENTS.key, gate.NULL_KEY),
-        *gate.refuse_nulls(SETTLEMENTS.required),
-    )
+    return _gated(records, SETTLEMENTS, texts, casts)
 
 
-def tokenised_details(details: DataFrame, key: TokenKey) -> DataFrame:
-    """Tokenise the card reference and add ``raw_payload``.
-
-    With a wrong field count nobody knows where the reference is, so every field is tokenised.
-    """
-    return key.attach(details).selectExpr(
-        f"* EXCEPT (fields, positions, secrets, card_reference, {KEY_COLUMN})",
-        f"{token('card_reference')} AS card_reference",
-        _payload("IF(size(fields) = size(secrets), secrets[i], i > 0)"),
-    )
-
-
-def trailers(lines: DataFrame, deliveries: DataFrame, key: TokenKey) -> DataFrame:
+def cleartext_trailers(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The ``T`` records: the sender's count and total per network and currency."""
-    names = ("network", "settlement_currency", "record_count", "amount_total")
-    texts = {name: f"nullif(get(fields, {index}), '')" for index, name in enumerate(names, start=1)}
+    records = _records(lines, deliveries, "T", f"array_repeat(false, {len(_TRAILER_PLACES) + 1}) AS secrets")
+    texts = _field_texts(_TRAILER_PLACES)
     casts = {
         "record_count": strict_integer(texts["record_count"], "BIGINT"),
         "amount_total": strict_decimal(texts["amount_total"], 4),
     }
-    fits = f"size(fields) = {len(names) + 1}"
-    typed = key.attach(_records(lines, deliveries, "T")).selectExpr(
-        f"* EXCEPT ({KEY_COLUMN})",
-        *(f"IF({fits}, {value}, NULL) AS {name}" for name, value in (texts | casts).items()),
-        _payload(f"NOT {fits} AND i > 0"),
+    return _gated(records, SETTLEMENT_TOTALS, texts, casts)
+
+
+def stray_references(lines: DataFrame, details: DataFrame) -> DataFrame:
+    """Per line, the places of the fields that show a card reference of their file, as ``strays``.
+
+    The references are those of all cleartext ``details`` with the right field count, refused or not.
+    """
+    place = _DETAIL_PLACES["card_reference"]
+    references = details.where("card_reference IS NOT NULL").selectExpr(
+        "delivery_id", "card_reference AS needle", f"{place} AS own_place"
+    )
+    with cached(references.distinct()) as references:
+        files = lookup_table(references.select("delivery_id", "own_place").distinct())
+        texts = (
+            lookup(lines, files, "delivery_id", "inner")
+            .selectExpr(*_LINE, "own_place", f"{evaluated_once(csv_fields('line_text'))} AS fields")
+            .selectExpr(*_LINE, "IF(fields[0] = 'D', own_place, 0) AS own_place", "posexplode(fields) AS (place, text)")
+            .where("place != own_place")
+            .drop("own_place")
+        )
+        is_short = f"length({{}}) < {SHORTEST_EMBEDDED_REFERENCE}".format
+        short = references.where(is_short("needle")).selectExpr("delivery_id", "needle AS text")
+        long = references.where(f"NOT {is_short('needle')}").select("delivery_id", "needle")
+        hits = [
+            lookup(texts.where(is_short("text")), short, ["delivery_id", "text"], "left_semi"),
+            find_substrings(texts, long, SHORTEST_EMBEDDED_REFERENCE, within=["delivery_id"]),
+        ]
+        return lookup_table(stack(hits).groupBy(*_LINE).agg(*exprs(strays="collect_set(place)")))
+
+
+def tokenised(records: DataFrame, contract: Contract, key: TokenKey, strays: DataFrame) -> DataFrame:
+    """Details or trailers fit to be stored, with ``raw_payload``, given the file's ``stray_references``.
+
+    With a wrong field count nobody knows where the reference is, so every field but the first is tokenised.
+    """
+    places = _DETAIL_PLACES if contract is SETTLEMENTS else _TRAILER_PLACES
+
+    def masked(value: str, place: str, otherwise: str | None = None) -> str:
+        is_secret = f"NOT fits OR get(secrets, {place}) OR array_contains(strays, {place})"
+        return f"IF({value} != '' AND {place} > 0 AND ({is_secret}), {token(value)}, {otherwise or value})"
+
+    texts = [name for name in places if contract.columns[name] == TEXT]
+    place_of = listed(f"{quoted(name)}, {place}" for name, place in places.items())
+    offending_value = masked("refusal.offending_value", "offending_place")
+    marked = lookup(records, strays, _LINE).selectExpr("*", f"map({place_of})[refusal.column_name] AS offending_place")
+    return key.attach(marked).selectExpr(
+        *_CARRIED,
+        "line_no",
+        "source_file",
+        *(f"{masked(name, place)} AS {name}" if name in texts else name for name, place in places.items()),
+        f"IF(refusal IS NULL, NULL, struct(refusal.reason, refusal.column_name, {offending_value} AS offending_value))"
+        " AS refusal",
+        f"array_join(transform(fields, (f, i) -> {masked('f', 'i', csv_quoted('f'))}), ',') AS raw_payload",
     )
-    return gate.apply_rules(
-        typed,
-        gate.refuse(f"NOT {fits}", gate.WRONG_FIELD_COUNT),
-        *gate.refuse_unparsed({name: texts[name] for name in casts}),
-        gate.refuse("outcome = 'breaking_drift'", gate.BREAKING_DRIFT),
-        *gate.refuse_nulls(SETTLEMENT_TOTALS.key, gate.NULL_KEY),
-        *gate.refuse_nulls(SETTLEMENT_TOTALS.required),
-    ).drop("fields")
 
 
 def landed(records: DataFrame, contract: Contract) -> DataFrame:
@@ -125,15 +162,7 @@ def with_repeats_refused(records: DataFrame, contract: Contract) -> DataFrame:
 
 
 def card_references(cleartext: DataFrame) -> DataFrame:
-    """The distinct card references of each delivery's valid details, as sightings for the vault."""
-    valid = cleartext.where("refusal IS NULL")
+    """The distinct card references of each delivery's landing details, as sightings for the vault."""
+    valid = landed(cleartext, SETTLEMENTS)
     labels = (f"{quoted(SETTLEMENTS.entity)} AS entity", "'card_reference' AS column_name")
     return valid.selectExpr("delivery_id", "batch_id", "ingest_date", *labels, "card_reference AS value").distinct()
-
-
-def require_no_reference_in_payloads(references: DataFrame, tokenised: DataFrame) -> None:
-    """Stop if a landing payload still shows a card reference of its file, say in an added field."""
-    needles = references.selectExpr("delivery_id", "value AS needle")
-    payloads = tokenised.where("refusal IS NULL").selectExpr("delivery_id", "line_no", "raw_payload AS text")
-    leaks = find_substrings(payloads, needles, SHORTEST_GUARDED_REFERENCE, within=["delivery_id"])
-    require_none(leaks, "a clearing payload holds a card reference in cleartext", PrivacyError)

@@ -1,20 +1,25 @@
 -- The D records of all sound files, with what is wrong with each whatever became of its file.
-WITH cells AS (
+WITH plain_cells AS (
     SELECT delivery_id, line_no, len(fields) = len(field_names) AS fits, n, field_names[n] AS field_name, f,
-           if(list_contains(field_names, 'card_reference'), field_name = 'card_reference',
-              NOT list_contains(first_layout, field_name)) AS may_be_card,
+           list_contains(field_names, 'card_reference') AS names_the_card,
            left(sha256(outer_pad || unhex(sha256(inner_pad || encode(f)))), 32) AS token
     FROM token_pads, (SELECT *, unnest(fields) AS f, generate_subscripts(fields, 1) AS n FROM clearing_records)
     JOIN clearing_files USING (delivery_id)
     WHERE fields[1] = 'D' AND fault IS NULL
+), cells AS (
+    SELECT *, f <> '' AND n > 1 AND (NOT fits OR NOT names_the_card OR EXISTS (
+        SELECT 1 FROM plain_cells card
+        WHERE card.delivery_id = c.delivery_id AND card.fits AND card.field_name = 'card_reference'
+          AND if(length(card.f) >= 4, contains(c.f, card.f), c.f = card.f))) AS is_hidden
+    FROM plain_cells c
 ), named AS (
-    SELECT delivery_id, line_no, fits,
+    SELECT delivery_id, line_no, fits, json_group_object(coalesce(field_name, ''), if(is_hidden, token, f)) AS shown,
            json_group_object(coalesce(field_name, ''), nullif(f, '')) AS sent,
            min(token) FILTER (field_name = 'card_reference') AS card_token
     FROM cells GROUP BY delivery_id, line_no, fits
 ), payloads AS (
     SELECT delivery_id, line_no,
-           string_agg(CASE WHEN f <> '' AND if(fits, may_be_card, n > 1) THEN token
+           string_agg(CASE WHEN is_hidden THEN token
                            WHEN regexp_matches(f, '[,"]') THEN '"' || replace(f, '"', '""') || '"'
                            ELSE f END, ',' ORDER BY n) AS raw_payload
     FROM cells GROUP BY ALL

@@ -1,7 +1,8 @@
-"""The two places that silver can be built from. Both give tokenised tables with the contracts' columns."""
+"""The places that silver can be built from. All give tokenised tables with the contracts' columns."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,27 +14,35 @@ from cofferlake.ingest import fx, macro, sanctions
 from cofferlake.operators.rows import stack
 from cofferlake.operators.staging import materialise
 from cofferlake.privacy.tokenise import tokenise
-from cofferlake.sources import contracts
+from cofferlake.sources import contracts, storage
 from cofferlake.sources.contracts import CONTRACTS, Contract
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
 
 
-class Bronze(Protocol):
+class Bronze(ABC):
     """What silver needs of bronze."""
 
-    @property
-    def spark(self) -> SparkSession: ...
+    spark: SparkSession
 
+    @abstractmethod
     def table(self, entity: str) -> DataFrame:
         """A core log, the code lists, or what a feed has landed."""
 
+    def core_logs(self) -> dict[str, DataFrame]:
+        return {entity: self.table(entity) for entity in contracts.CORE}
+
     def rates(self) -> DataFrame:
         """The exchange rates of the daily feed and of the history backfill together."""
+        return stack(self.table(feed.entity) for feed in (contracts.FX_RATES, contracts.FX_HISTORY))
+
+    def revisions(self) -> DataFrame:
+        """The date, sequence and revision of each clearing file that has landed a record, at least once each."""
+        return stack(self.table(name).select(*deliveries.DECLARATION) for name in ("settlements", "settlement_totals"))
 
 
 @dataclass(frozen=True)
-class LakeBronze:
+class LakeBronze(Bronze):
     """The registered batches of a lake."""
 
     lake: Lake
@@ -51,12 +60,33 @@ class LakeBronze:
         contract = CONTRACTS[entity]
         return self.lake.only_registered(contract, self.files[entity]).selectExpr(*contract.log_columns)
 
-    def rates(self) -> DataFrame:
-        return stack(self.table(feed.entity) for feed in (contracts.FX_RATES, contracts.FX_HISTORY))
+
+@dataclass(frozen=True)
+class CopiedBronze(Bronze):
+    """A bronze frozen as one plain table per entity. Unlike a lake's, it may hold logs that no gate has seen."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def of(cls, bronze: Bronze, lake_root: str) -> "CopiedBronze":
+        tables = {entity: partial(bronze.table, entity) for entity in CONTRACTS}
+        return cls(bronze.spark, storage.Build.of(bronze.spark, f"{lake_root}/bronze_copy", tables).folder)
+
+    def table(self, entity: str) -> DataFrame:
+        copy = storage.Build(self.spark, self.folder)
+        return once(self, entity, lambda: copy.table(entity, CONTRACTS[entity].log_columns))
+
+
+def stored_bronze(spark: SparkSession, lake_root: str) -> Bronze:
+    """A lake's registered batches; or, if it has landed none, the latest frozen bronze that it holds."""
+    if {"bronze", "bronze_copy"}.intersection(storage.children(spark, lake_root)) == {"bronze_copy"}:
+        return CopiedBronze(spark, storage.Build.latest(spark, f"{lake_root}/bronze_copy").folder)
+    return LakeBronze(Lake(spark, lake_root))
 
 
 @dataclass(frozen=True)
-class ExtractBronze:
+class ExtractBronze(Bronze):
     """Extracts read in place: the logs whole, and the feeds as they would land in an empty lake."""
 
     extracts: Extracts
@@ -75,9 +105,15 @@ class ExtractBronze:
     def rates(self) -> DataFrame:
         return fx.landed_rates(self.extracts.payloads)
 
+    def revisions(self) -> DataFrame:
+        """A file with a valid record has landed one, so its details need no deduplication or tokens."""
+        valid = self._cleartext_details.where("refusal IS NULL")
+        return stack(rows.select(*deliveries.DECLARATION) for rows in (valid, self.table("settlement_totals")))
+
     def trailers(self) -> DataFrame:
-        """The trailers of the deliveries that land, including those that the gate refuses."""
-        return records.trailers(self.extracts.clearing_lines, self._landed_deliveries, self.key)
+        """The storable trailers of the deliveries that land, including those that the gate refuses."""
+        strays = records.stray_references(self.extracts.clearing_lines, self._cleartext_details)
+        return records.tokenised(self._cleartext_trailers, contracts.SETTLEMENT_TOTALS, self.key, strays)
 
     def _landed(self, feed: Contract) -> DataFrame:
         """A feed is costly to parse, so ``table`` does it once for all readers."""
@@ -88,12 +124,20 @@ class ExtractBronze:
             case contracts.SANCTIONS_ENTITIES:
                 return sanctions.landed_entities(payloads)
             case contracts.SETTLEMENTS:
-                details = records.cleartext_details(self.extracts.clearing_lines, self._landed_deliveries)
-                return records.landed(records.tokenised_details(details, self.key), feed)
+                details = self._cleartext_details.select("refusal", *feed.log_columns)
+                return records.landed(tokenise(details, feed.identifiers, self.key), feed)
             case contracts.SETTLEMENT_TOTALS:
-                return records.landed(self.trailers(), feed)
+                return records.landed(self._cleartext_trailers, feed)
         return fx.landed_rates(payloads.where(f"kind = {quoted(feed.source)}"))
 
     @shared_property
     def _landed_deliveries(self) -> DataFrame:
         return deliveries.judge(self.extracts.clearing_lines).where("outcome = 'landed'")
+
+    @shared_property
+    def _cleartext_details(self) -> DataFrame:
+        return records.cleartext_details(self.extracts.clearing_lines, self._landed_deliveries)
+
+    @shared_property
+    def _cleartext_trailers(self) -> DataFrame:
+        return records.cleartext_trailers(self.extracts.clearing_lines, self._landed_deliveries)

@@ -12,6 +12,7 @@ from cofferlake.functions.expressions import exprs, quoted
 from cofferlake.functions.names import normalised_name
 from cofferlake.operators import history
 from cofferlake.operators.joins import lookup
+from cofferlake.operators.ordered import Timelines
 from cofferlake.operators.rows import pinned, stack
 from cofferlake.operators.temporal import VersionIndex
 from cofferlake.settings import token_key
@@ -19,7 +20,7 @@ from cofferlake.silver import feeds, settlements
 from cofferlake.silver.bronze import Bronze, ExtractBronze
 from cofferlake.silver.fx import RateBook
 from cofferlake.silver.movements import MOVEMENTS, Movement
-from cofferlake.sources.contracts import CORE, REF_CODES
+from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES
 from cofferlake.sources.extracts import Extracts
 
 # The code list that each coded column refers to.
@@ -84,6 +85,10 @@ class Silver:
         rows = history.current_rows(self.bronze.table(entity), key)
         return pinned(rows, key, self._shared_columns[entity]) if entity in self._shared_columns else rows
 
+    def stored_rows(self, entity: str) -> DataFrame:
+        """The stored table behind ``current``, whose keys are spread alike and which is cheap to sample."""
+        return self.bronze.table(entity)
+
     def states(self, entity: str) -> DataFrame:
         """Every undeleted state that a core entity's rows have been seen in."""
         return history.observations(self.bronze.table(entity), CORE[entity].key).where("NOT is_deleted")
@@ -94,15 +99,14 @@ class Silver:
 
     def history(self, entity: str) -> DataFrame:
         """The versions of a core entity."""
-        return history.versions(self.bronze.table(entity), CORE[entity].key, MEASURES.get(entity, ()))
+        return history.versions(
+            self.bronze.table(entity), CORE[entity].key, MEASURES.get(entity, ()), self._changes(entity)
+        )
 
     def code_history(self, code_list: str | None = None) -> DataFrame:
         """The versions of one code list or all. Codes are deactivated, but never deleted."""
         log = self._code_log(code_list).selectExpr("*", "false AS is_deleted")
-        if code_list in CODE_LISTS.values():
-            # These lists are edited by hand, so no code is hot and one shuffle serves every window.
-            log = log.repartition(*REF_CODES.key)
-        return history.versions(log, REF_CODES.key).drop("is_deleted")
+        return history.versions(log, REF_CODES.key, changes=self._changes(REF_CODES.entity)).drop("is_deleted")
 
     def codes(self, code_list: str) -> DataFrame:
         """The current rows of a code list; inactive codes still count."""
@@ -161,14 +165,15 @@ class Silver:
         return for_each(self.spark, self.bronze.table, ["settlements", "settlement_totals"])
 
     def card_settlements(self) -> DataFrame:
-        details, trailers = self.landed_clearing()
-        lines = settlements.of_winners(details, settlements.winning_revisions(details, trailers))
+        lines = self._of_winning_revisions("settlements")
         return settlements.resolve_lines(lines, self.states("cards"), self.current("transactions"))
 
     def settlement_totals(self) -> DataFrame:
-        details, trailers = self.landed_clearing()
-        winners = settlements.winning_revisions(details, trailers)
-        return settlements.control_totals(settlements.of_winners(trailers, winners))
+        return settlements.control_totals(self._of_winning_revisions("settlement_totals"))
+
+    def sanctions_versions(self) -> DataFrame:
+        """Each list version that has landed an entity, and when it was published."""
+        return self.bronze.table("sanctions_entities").select("publisher_version", "published_at").distinct()
 
     def sanctions_names(self) -> DataFrame:
         return feeds.listed_names(self.bronze.table("sanctions_entities"))
@@ -176,6 +181,14 @@ class Silver:
     def macro_intervals(self) -> DataFrame:
         return feeds.observed_intervals(self.bronze.table("macro_series"))
 
+    def _of_winning_revisions(self, entity: str) -> DataFrame:
+        records, landed = together(self.spark, lambda: self.bronze.table(entity), self.bronze.revisions)
+        return settlements.of_winners(records, settlements.winning_revisions(landed))
+
+    def _changes(self, entity: str) -> Timelines:
+        log, key = self.bronze.table(entity), CONTRACTS[entity].key
+        return once(self, (Timelines, entity), lambda: history.changes_of(log, key))
+
     def _code_log(self, code_list: str | None) -> DataFrame:
         log = self.bronze.table(REF_CODES.entity)
         return log.where(f"ref_table = {quoted(code_list)}") if code_list else log

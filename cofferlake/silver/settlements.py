@@ -8,13 +8,12 @@ from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import first_per, stack
 
 
-def winning_revisions(details: DataFrame, trailers: DataFrame) -> DataFrame:
-    """Per settlement date and sequence the highest revision, in whatever order they arrived.
+def winning_revisions(landed: DataFrame) -> DataFrame:
+    """Per settlement date and sequence the highest landed revision, in whatever order they arrived.
 
-    Trailers count too, since a correction may withdraw every line.
+    One with only trailers counts too, since a correction may withdraw every line.
     """
-    declared = stack(rows.selectExpr(*DECLARATION) for rows in (details, trailers))
-    return declared.groupBy("settlement_date", "file_sequence").agg(*exprs(revision="max(revision)"))
+    return landed.groupBy("settlement_date", "file_sequence").agg(*exprs(revision="max(revision)"))
 
 
 def of_winners(records: DataFrame, winners: DataFrame) -> DataFrame:

@@ -1,35 +1,46 @@
 """Delivered text files as a table of numbered lines."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.functions.expressions import exprs
 from cofferlake.operators.joins import lookup
+from cofferlake.operators.staging import cached, lookup_table
+
+
+def _stated(name: str) -> str:
+    return f"try_cast(regexp_extract(file.file_path, '/{name}=(-?[0-9]+)/') AS BIGINT)"
 
 
-def read_deliveries(spark: SparkSession, *paths: str) -> DataFrame:
+@contextmanager
+def delivered_lines(spark: SparkSession, *paths: str) -> Iterator[DataFrame]:
     """The given files, or those under the given folders, with the columns of ``clearing_lines``.
 
-    A delivery is a path and the time it was written. Bytes that aren't UTF-8 become U+FFFD. A large
-    file is read in many splits, whose line counts are then added up to number the lines.
+    A gateway may state a file's number and arrival, in microseconds since 1970, as the folders
+    ``delivery_id=`` and ``received_at=``. Otherwise a delivery is a path and the time it was written.
+    Bytes that aren't UTF-8 become U+FFFD.
+
+    A large file is read in many splits, whose line counts are then added up to number the lines.
+    The scan is cached, which fixes its splits for the count and for every later reader.
     """
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(list(paths))
-        .selectExpr(
-            "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS delivery_id",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_modification_time AS received_at",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS ordinal",
-            "make_valid_utf8(value) AS line_text",
-        )
+    scan = spark.read.option("recursiveFileLookup", True).text(list(paths))
+    lines = scan.selectExpr("_metadata AS file", "value").selectExpr(
+        f"coalesce({_stated('delivery_id')}, xxhash64(file.file_path, file.file_modification_time)) AS delivery_id",
+        "url_decode(replace(file.file_name, '+', '%2B')) AS file_name",
+        f"coalesce(timestamp_micros({_stated('received_at')}), file.file_modification_time) AS received_at",
+        "file.file_block_start AS split",
+        "monotonically_increasing_id() AS ordinal",
+        "make_valid_utf8(value) AS line_text",
     )
     through_split = "sum(count) OVER (PARTITION BY delivery_id ORDER BY split)"
-    offsets = (
-        lines.groupBy("delivery_id", "split")
-        .agg(*exprs(count="count(*)", last_ordinal="max(ordinal)"))
-        .selectExpr("delivery_id", "split", f"{through_split} - last_ordinal AS offset")
-    )
-    return lookup(lines, offsets, ["delivery_id", "split"], "inner").selectExpr(
-        "delivery_id", "file_name", "received_at", "int(ordinal + offset) AS line_no", "line_text"
-    )
+    with cached(lines):
+        offsets = (
+            lines.groupBy("delivery_id", "split")
+            .agg(*exprs(count="count(*)", last_ordinal="max(ordinal)"))
+            .selectExpr("delivery_id", "split", f"{through_split} - last_ordinal AS offset")
+        )
+        yield lookup(lines, lookup_table(offsets), ["delivery_id", "split"], "inner").selectExpr(
+            "delivery_id", "file_name", "received_at", "int(ordinal + offset) AS line_no", "line_text"
+        )

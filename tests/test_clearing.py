@@ -6,12 +6,11 @@ import pytest
 
 from cofferlake.clearing import deliveries, jobs, landing
 from cofferlake.clearing.deliveries import LAYOUTS
-from cofferlake.errors import PrivacyError
 from cofferlake.privacy.vault import Vault
 from cofferlake.sources.contracts import SETTLEMENT_TOTALS
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
-from cofferlake.sources.text_files import read_deliveries
+from cofferlake.sources.text_files import delivered_lines
 from tests.bank import Bank, clearing_file, detail, token_of
 from tests.results import Rows, assert_same_rows, files_under, stored_text
 
@@ -134,14 +133,43 @@ def test_deliveries_land_once_and_parked_ones_get_one_retry(spark, results, key,
     assert set(still_parked.pick("sighting", "attempt")) == {("parked", 1), ("parked", 2)}
 
 
-def test_a_card_reference_in_another_field_stops_the_job(spark, extracts_of):
-    bank = Bank()
-    bank.delivery(
-        1, "2026-08-03", clearing_file(detail("A"), detail("B", card_reference="CARD-2", merchant_name="xCARD-1x"))
+def test_a_stray_card_reference_is_tokenised_wherever_it_stands_and_holds_up_no_file(spark, run_jobs, tmp_path):
+    bank, echoing = Bank(), (*LAYOUTS[2], "echo")
+    careless = clearing_file(
+        detail("A", card_reference="CARD-2", clearing_date="soon", merchant_name="for CARD-2"),
+        detail("B", merchant_name="xCARD-2x"),
+        detail("C", card_reference="CARD-3", settlement_amount="CARD-1"),
+        detail("of CARD-3", card_reference="Q7Z", merchant_name="Q7Z", presentment="iQ7Zi"),
+        "T,CARD-3,EUR,CARD-2,1",
     )
-    with pytest.raises(PrivacyError) as raised:
-        jobs.clearing_detail_records(spark, extracts_of(bank))
-    assert "CARD-" not in str(raised.value)
+    bank.delivery(1, "2026-08-03", careless)
+    bank.delivery(2, "2026-08-04", clearing_file(detail("E", echoing, echo="CARD-1"), day="2026-08-04", layout=echoing))
+    bank.delivery(3, "2026-08-05", clearing_file(detail("F", card_reference="0001"), day="2026-08-05"))
+    results = run_jobs(bank, "clearing_detail_records", "clearing_quarantine")
+    assert results["clearing_detail_records"].pick("delivery_id", "line_no", "transaction_reference", "masked_pan") == [
+        (1, 4, "B", "999000******0001"),
+        (1, 6, token_of("of CARD-3"), "999000******0001"),
+        (3, 3, "F", token_of("999000******0001")),
+    ]
+    assert results["clearing_quarantine"].pick("delivery_id", "line_no", "offending_value") == [
+        (1, 3, "soon"),
+        (1, 5, token_of("CARD-1")),
+        (2, 3, None),
+    ]
+    landed = jobs.ingest_card_settlements(spark, results.data_dir, lake_root=str(tmp_path))
+    assert Rows.of(landed).pick("delivery_id", "rows_landed", "rows_quarantined") == [(1, 2, 2), (2, 0, 1), (3, 1, 0)]
+    everything = stored_text(str(tmp_path))
+    assert "CARD-" not in everything and ",Q7Z," not in everything and ",iQ7Zi," in everything
+
+
+def test_a_copy_is_known_by_its_content_however_its_rows_are_cut_or_numbered(spark, extracts_of):
+    bank, lines = Bank(), clearing_file(detail("A"), detail("B"))
+    bank.delivery(1, "2026-08-03", lines)
+    bank.delivery(2, "2026-08-04", lines, first_line=5)
+    bank.delivery(3, "2026-08-05", ["\n".join(lines[:3]), *lines[3:]])
+    bank.delivery(4, "2026-08-06", clearing_file(detail("B"), detail("A")))
+    judged = Rows.of(deliveries.judge(Extracts(spark, extracts_of(bank)).clearing_lines))
+    assert judged.pick("delivery_id", "outcome") == [(1, "landed"), (2, "duplicate"), (3, "duplicate"), (4, "conflict")]
 
 
 def test_a_renamed_card_field_is_still_tokenised_in_quarantine(spark, extracts_of):
@@ -160,8 +188,8 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers_and_checksum(spark, t
     content = "".join(line + "\n" for line in written).encode()
     (tmp_path / "sound.csv").write_bytes(content)
     (tmp_path / "garbled.csv").write_bytes(content.replace("é".encode(), b"\xff"))
-    lines = read_deliveries(session, str(tmp_path))
-    assert Rows.of(lines).pick("line_no", "line_text", file_name="sound.csv") == list(enumerate(written, 1))
-    judged = Rows.of(deliveries.describe(lines).join(deliveries.checksums(lines), "delivery_id"))
+    with delivered_lines(session, str(tmp_path)) as lines:
+        assert Rows.of(lines).pick("line_no", "line_text", file_name="sound.csv") == list(enumerate(written, 1))
+        judged = Rows.of(deliveries.describe(lines).join(deliveries.checksums(lines), "delivery_id"))
     assert judged.pick("file_name", "fault") == [("garbled.csv", "encoding"), ("sound.csv", None)]
     assert judged.pick("checksum", fault=None) == [hashlib.sha256(content).hexdigest()]
