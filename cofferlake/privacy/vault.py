@@ -1,16 +1,17 @@
 """The token vault: the only table with cleartext identifiers, under a root of its own."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.functions.expressions import evaluated_once, exprs, one_of
+from cofferlake.functions.expressions import evaluated_once, exprs, quoted
 from cofferlake.functions.tokens import TokenKey, token
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.rows import first_per, stack
-from cofferlake.operators.staging import scratch_folder
+from cofferlake.operators.rows import constant_rows, first_per, stack
+from cofferlake.operators.staging import broadcast_if_small, cached, lookup_table, measure, scratch_folder
 from cofferlake.privacy.tokenise import LOGS_WITH_IDENTIFIERS, identifier_values
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import DATE, FLAG, ID, INSTANT, TEXT
@@ -25,6 +26,13 @@ ENTRY_COLUMNS = {
     "first_column": TEXT,
 }
 ERASURE_COLUMNS = {"customer_id": ID, "token": TEXT, "is_shared": FLAG, "erased_at": INSTANT}
+ACCESS_COLUMNS = {"purpose": TEXT, "requested": "BIGINT", "unresolved": "BIGINT"}
+
+_FILE = ["part", "file_name"]
+_REWRITE_COLUMNS = {"rewrite": TEXT, "part": TEXT, "file_name": TEXT}
+_IS_LOAD = "part LIKE 'load-%'"
+
+logger = logging.getLogger(__name__)
 
 
 def cleartext_sightings(extracts: Extracts, entities: Sequence[str] = LOGS_WITH_IDENTIFIERS) -> DataFrame:
@@ -57,14 +65,15 @@ def entry_counts(entries: DataFrame, key: TokenKey) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vault:
-    """Entries are filed by the first ``shard_digits`` of their token.
+    """Each load and each erasure writes a new part, in files of bounded size. Nothing is written over.
 
-    Erasure rewrites whole shards, so a vault of billions of values wants three or four digits.
+    An erasure copies the other entries of the files concerned, and then switches to the copies in one
+    small write. So a failure at any point loses nothing, and the cost follows the erasure, not the vault.
     """
 
     spark: SparkSession
     root: str
-    shard_digits: int = 1
+    entries_per_file: int = 100_000
     _writing: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
@@ -73,46 +82,107 @@ class Vault:
         return cls(spark, root or scratch_folder(spark, "vault"))
 
     def entries(self) -> DataFrame:
-        return storage.read_table(self.spark, f"{self.root}/entries", {**ENTRY_COLUMNS, "shard": TEXT})
+        return self._stored().where("is_in_use").selectExpr(*ENTRY_COLUMNS)
 
     def erasure_log(self) -> DataFrame:
         return storage.read_table(self.spark, f"{self.root}/erasure_log", ERASURE_COLUMNS)
 
+    def access_log(self) -> DataFrame:
+        return storage.read_table(self.spark, f"{self.root}/access_log", {**ACCESS_COLUMNS, "read_at": INSTANT})
+
+    def retired_files(self) -> DataFrame:
+        """The files that no reader sees any more, with their ``path``. They may hold erased values."""
+        retired = self._stored().where("NOT is_in_use").select(*_FILE).distinct()
+        return retired.selectExpr("*", f"concat({quoted(self._entries_path)}, '/part=', part, '/', file_name) AS path")
+
+    def resolve(self, tokens: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+        """The entries of the distinct tokens and the number that have none. The read is logged."""
+        wanted, size = measure(tokens.select("token"), tokens="count(*)")
+        found = self.entries().join(broadcast_if_small(wanted, size["tokens"]), "token", "left_semi")
+        unresolved = size["tokens"] - found.count()
+        read = constant_rows(self.spark, list(ACCESS_COLUMNS), [(purpose, size["tokens"], unresolved)])
+        self._append(read.selectExpr("*", "current_timestamp() AS read_at"), "access_log")
+        return found, unresolved
+
     def add(self, sightings: DataFrame, key: TokenKey) -> None:
-        """Insert the values that were never stored; an erased value is not stored again."""
+        """Insert the values that were never stored; an erased value is not stored again.
+
+        A small load sifts the stored tokens where they lie, so the vault isn't shuffled.
+        """
         with self._writing:
+            if not storage.children(self.spark, self.root):
+                self._write_part(first_sightings(sightings, key), "load")
+                return
             known = stack([self.entries().select("token"), self.erasure_log().select("token")])
-            unseen = first_sightings(sightings, key).join(known, "token", "left_anti")
-            filed = unseen.selectExpr("*", f"left(token, {self.shard_digits}) AS shard")
-            writer = filed.hint("rebalance", "shard").write.mode("append").partitionBy("shard")
-            writer.parquet(f"{self.root}/entries")
+            with cached(first_sightings(sightings, key)) as seen:
+                seen_count = seen.count()
+                repeats = known.join(broadcast_if_small(seen.select("token"), seen_count), "token", "left_semi")
+                repeats, size = measure(repeats.distinct(), tokens="count(*)")
+                if size["tokens"] < seen_count:
+                    unseen = seen.join(broadcast_if_small(repeats, size["tokens"]), "token", "left_anti")
+                    self._write_part(unseen.hint("rebalance"), "load")
 
     def erase(self, subject_tokens: DataFrame) -> None:
-        """Log the tokens, then rewrite the shards that hold any logged token.
+        """Log the tokens, retire the files that hold any logged token, and remove those that this run wrote.
 
-        The log comes first, so a run that dies half way is finished by the next one.
+        The log comes first, so a run that dies half way is finished by the next one. Files of earlier
+        runs are left to the operator: the erasure is complete once ``retired_files`` is empty.
         """
         with self._writing:
             unlogged = subject_tokens.join(self.erasure_log(), ["customer_id", "token"], "left_anti")
             stamped = unlogged.selectExpr("*", "current_timestamp() AS erased_at")
             storage.conform(stamped, ERASURE_COLUMNS).write.mode("append").parquet(f"{self.root}/erasure_log")
             self._rewrite_without_logged_tokens()
+            left = sum(
+                not storage.remove_own_file(self.spark, f"{self._entries_path}/part={file.part}", file.file_name)
+                for file in self.retired_files().collect()
+            )
+            if left:
+                logger.warning("%d retired files under %s are still to be removed", left, self.root)
+
+    @property
+    def _entries_path(self) -> str:
+        return f"{self.root}/entries"
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        """The few rows go into one file, and so appear together."""
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/{table}")
+
+    def _write_part(self, entries: DataFrame, kind: str) -> str:
+        folder = storage.new_folder(self._entries_path, f"part={kind}")
+        entries.selectExpr(*ENTRY_COLUMNS).write.option("maxRecordsPerFile", self.entries_per_file).parquet(folder)
+        return folder.rpartition("=")[2]
+
+    def _stored(self) -> DataFrame:
+        """All entries with their file, which ``is_in_use`` unless it was replaced or its rewrite never finished."""
+        columns = {**ENTRY_COLUMNS, "part": TEXT}
+        if not storage.exists(self.spark, self._entries_path):
+            return storage.empty_table(self.spark, {**columns, "file_name": TEXT, "is_in_use": FLAG})
+        stored = storage.read_table(self.spark, self._entries_path, columns).selectExpr("*", "_metadata.file_name")
+        if not storage.exists(self.spark, f"{self.root}/rewrites"):
+            return stored.selectExpr("*", f"{_IS_LOAD} AS is_in_use")
+        rewrites = storage.read_table(self.spark, f"{self.root}/rewrites", _REWRITE_COLUMNS)
+        file_count = rewrites.count()
+        replaced = broadcast_if_small(rewrites, file_count)
+        finished = broadcast_if_small(rewrites.groupBy(*exprs(part="rewrite")).count(), file_count)
+        marked = stored.join(replaced, _FILE, "left").join(finished, "part", "left")
+        return marked.selectExpr(*stored.columns, f"rewrite IS NULL AND ({_IS_LOAD} OR count > 0) IS TRUE AS is_in_use")
 
     def _rewrite_without_logged_tokens(self) -> None:
-        logged = self.erasure_log().selectExpr("token", "true AS is_erased").distinct()
-        marked = lookup(self.entries(), logged, "token")
-        shards = (
-            marked.groupBy("shard")
-            .agg(*exprs(erased="count(is_erased)", kept="count_if(is_erased IS NULL)"))
-            .where("erased > 0")
-            .collect()
-        )
-        if thinned := [row.shard for row in shards if row.kept]:
-            kept = marked.where(f"is_erased IS NULL AND {one_of('shard', thinned)}").drop("is_erased")
-            storage.replace_folders(kept, f"{self.root}/entries", ["shard"])
-        for emptied in (row.shard for row in shards if not row.kept):
-            nothing = storage.empty_table(self.spark, ENTRY_COLUMNS)
-            nothing.write.mode("overwrite").parquet(f"{self.root}/entries/shard={emptied}")
+        in_use, logged = self._stored().where("is_in_use"), lookup_table(self.erasure_log().select("token").distinct())
+        files, size = measure(lookup(in_use, logged, "token", "left_semi").select(*_FILE).distinct(), files="count(*)")
+        if size["files"]:
+            concerned = in_use.join(broadcast_if_small(files, size["files"]), _FILE, "left_semi")
+            part = self._write_part(lookup(concerned, logged, "token", "left_anti"), "rewrite")
+            self._append(files.selectExpr(f"{quoted(part)} AS rewrite", *_FILE), "rewrites")
+
+
+def filled_vault(extracts: Extracts, key: TokenKey, root: str | None = None) -> Vault:
+    """The vault at ``root``, or else a new one that holds every identifier of the extracts."""
+    vault = Vault.at(extracts.spark, root)
+    if not root:
+        vault.add(cleartext_sightings(extracts), key)
+    return vault
 
 
 def vault_entries(

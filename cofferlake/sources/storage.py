@@ -1,17 +1,26 @@
 """Parquet folders on whatever file system Spark is configured for."""
 
 import math
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from cofferlake.concurrency import for_each
+from cofferlake.functions.clock import month_of
 from cofferlake.functions.expressions import exprs, listed
-from cofferlake.operators.rows import spread
+from cofferlake.operators.rows import constant_rows, spread
 
 _ROWS_FOR_ONE_TASK = 200_000
 _FOLDERS_FOR_ONE_TASK = 4
 
+# Where a row is stored.
+LOCATION = {"_file": "STRING", "_row": "BIGINT"}
+
+_made_in_this_run: set[str] = set()
+
 
 def _located(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -31,6 +40,27 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def new_folder(root: str, label: str = "build") -> str:
+    """A path under ``root`` that nothing has used yet. Such names sort by time."""
+    folder = f"{root}/{label}-{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:6]}"
+    _made_in_this_run.add(folder)
+    return folder
+
+
+def latest_build(spark: SparkSession, root: str, written_last: str = ".") -> str:
+    """The newest finished build under ``root``: a table, or a folder of tables of which one is written last."""
+    for name in reversed(children(spark, root)):
+        if name.startswith("build-") and exists(spark, f"{root}/{name}/{written_last}/_SUCCESS"):
+            return f"{root}/{name}"
+    raise FileNotFoundError(f"no build has been published under {root}")
+
+
+def remove_own_file(spark: SparkSession, folder: str, name: str) -> bool:
+    """Remove a file if this run made its folder, and say whether it did. No other file is ever removed."""
+    file_system, location = _located(spark, f"{folder}/{name}")
+    return folder in _made_in_this_run and file_system.delete(location, False)
+
+
 def publish_folder(spark: SparkSession, written: str, target: str) -> None:
     """Give a folder that this run has just written the name under which readers look for it."""
     file_system, source = _located(spark, written)
@@ -45,14 +75,15 @@ def ddl(columns: Mapping[str, str]) -> str:
     return listed(f"{name} {data_type}" for name, data_type in columns.items())
 
 
-def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read by column name with a declared schema.
+def read_table(spark: SparkSession, path: str, columns: Mapping[str, str], located: bool = False) -> DataFrame:
+    """Read by column name with a declared schema, and each row's ``LOCATION`` if asked.
 
     A column that a file lacks is null, and a table that was never written is empty.
     """
-    if exists(spark, path):
-        return spark.read.schema(ddl(columns)).parquet(path)
-    return empty_table(spark, columns)
+    if not exists(spark, path):
+        return empty_table(spark, {**columns, **LOCATION} if located else columns)
+    rows = spark.read.schema(ddl(columns)).parquet(path)
+    return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row") if located else rows
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -103,10 +134,18 @@ def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), size: W
     return written.get["row_count"]
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new table and return it as read back."""
-    write_table(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def stored(rows: DataFrame, path: str, day: str | None = None) -> DataFrame:
+    """Write a new table and return it as read back. Given a ``day``, it is filed in a folder per ``month``."""
+    if day:
+        write_table(rows.selectExpr("*", f"{month_of(day)} AS month"), path, ["month"])
+    else:
+        write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+
+
+def rebuilt(rows: DataFrame, root: str, day: str | None = None) -> DataFrame:
+    """Store the rows as the next build of the table under ``root``; ``latest_build`` finds it."""
+    return stored(rows, new_folder(root), day)
 
 
 def replace_folders(rows: DataFrame, path: str, folders: Sequence[str], size: WriteSize = UNKNOWN_SIZE) -> int:
@@ -115,3 +154,35 @@ def replace_folders(rows: DataFrame, path: str, folders: Sequence[str], size: Wr
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*folders).parquet(path)
     return written.get["row_count"]
+
+
+@dataclass(frozen=True)
+class Build:
+    """A folder of tables that counts once its manifest is written, so that readers never see half of it."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def publish(cls, manifest: DataFrame, folder: str) -> "Build":
+        write_table(manifest, f"{folder}/manifest")
+        return cls(manifest.sparkSession, folder)
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str, tables: Mapping[str, Callable[[], DataFrame]]) -> "Build":
+        """Write tables that need no test side by side, and publish their row counts."""
+        folder = new_folder(root)
+        sizes = for_each(spark, lambda name: (name, write_table(tables[name](), f"{folder}/{name}")), tables)
+        return cls.publish(constant_rows(spark, ["table_name", "row_count"], sizes).coalesce(1), folder)
+
+    @classmethod
+    def latest(cls, spark: SparkSession, root: str) -> "Build":
+        return cls(spark, latest_build(spark, root, "manifest"))
+
+    def table(self, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+        """A table, or some declared columns of it. One filed by month has no schema of its own while it is empty."""
+        reader = self.spark.read.schema(ddl(columns)) if columns else self.spark.read
+        return reader.parquet(f"{self.folder}/{name}")
+
+    def manifest(self) -> DataFrame:
+        return self.table("manifest")

@@ -1,18 +1,21 @@
 """The vault, erasure, leaks, name matching and the guard on gold. All people and identifiers are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from cofferlake.errors import PrivacyError
 from cofferlake.functions.tokens import TokenKey
 from cofferlake.gold.jobs import export_gold_snapshot
+from cofferlake.matching.jobs import screen_sanctions
 from cofferlake.privacy import jobs, leaks
 from cofferlake.privacy.generalise import release
 from cofferlake.privacy.vault import Vault, cleartext_sightings, entry_counts
+from cofferlake.sources import storage
 from cofferlake.sources.contracts import CUSTOMERS
 from cofferlake.sources.extracts import Extracts
-from tests.bank import Bank, token_of
+from tests.bank import Bank, listed_entity, token_of
 from tests.results import Rows, files_under, stored_text
 
 AWKWARD_NAME = ' Zoë "Vex" Orl\t'
@@ -44,12 +47,9 @@ def test_values_are_found_inside_words_and_in_escaped_forms(results):
     ]
 
 
-def test_short_values_are_counted_and_public_ones_can_be_excused(spark):
+def test_values_too_short_to_search_are_reported(spark):
     entries = spark.sql("SELECT * FROM VALUES ('t1', 'Listed Name'), ('t2', 'a@b.c') AS entries(token, raw_value)")
-    texts = spark.sql("SELECT explode(array('list', 'payments')) AS entity, 1 AS record_key, 'Listed Name' AS text")
-    excused = spark.sql("SELECT 'list' AS entity, 't1' AS token")
-    assert leaks.unsearchable_values(entries) == 1
-    assert Rows.of(leaks.cleartext_hits(texts, entries, excused)).pick("entity") == ["payments"]
+    assert Rows.of(leaks.unsearchable_tokens(entries)).pick("token") == ["t2"]
 
 
 def test_a_chain_of_slips_is_one_person_but_blank_names_are_not(results):
@@ -87,13 +87,66 @@ def test_erased_values_leave_every_file_and_never_come_back(spark, results, key,
     assert sum(Rows.of(entry_counts(vault.entries(), TokenKey("another-made-up-key"))).pick("mismatched")) == len(kept)
 
 
-def test_a_shard_can_be_erased_to_the_last_entry(spark, results, key, tmp_path):
+def test_a_vault_can_be_erased_to_the_last_entry(spark, results, key, tmp_path):
     vault = Vault(spark, str(tmp_path))
     vault.add(cleartext_sightings(Extracts(spark, results.data_dir), ["login_sessions"]), key)
     vault.erase(vault.entries().selectExpr("1L AS customer_id", "token", "false AS is_shared"))
     assert vault.entries().count() == 0 and "leaving-device" not in stored_text(vault.root)
 
 
+@pytest.fixture
+def numbered_vault(spark, key, tmp_path):
+    """Two hundred values in files of ten."""
+    vault = Vault(spark, str(tmp_path), entries_per_file=10)
+    sighting = ("current_date() AS ingest_date", "'e' AS entity", "'b' AS batch_id", "'c' AS column_name")
+    vault.add(spark.range(200).selectExpr("'value ' || id AS value", *sighting), key)
+    return vault
+
+
+def subject(spark, value):
+    return spark.sql(f"SELECT 1L AS customer_id, '{token_of(value)}' AS token, false AS is_shared")
+
+
+def test_a_small_erasure_replaces_one_file(spark, numbered_vault):
+    before = files_under(numbered_vault.root)
+    numbered_vault.erase(subject(spark, "value 7"))
+    assert len(before) >= 20 and len(before.items() - files_under(numbered_vault.root).items()) == 1
+
+
+@pytest.mark.parametrize("failing", [(Vault, "_append"), (storage, "remove_own_file")], ids=["switch", "removal"])
+def test_an_erasure_that_dies_loses_nothing_and_is_finished_by_the_next(spark, numbered_vault, monkeypatch, failing):
+    def others():
+        return Rows.of(numbered_vault.entries().where("raw_value NOT IN ('value 7', 'value 8')")).pick("raw_value")
+
+    before = others()
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(*failing, None)
+        numbered_vault.erase(subject(spark, "value 7"))
+    assert others() == before
+    numbered_vault.erase(subject(spark, "value 8"))
+    assert Rows.of(numbered_vault.entries()).pick("raw_value") == before
+    assert stored_text(numbered_vault.root).count("'value ") == 198
+
+
+def test_files_of_an_earlier_run_are_retired_and_listed_but_not_removed(spark, numbered_vault, monkeypatch):
+    monkeypatch.setattr(storage, "_made_in_this_run", set())
+    numbered_vault.erase(subject(spark, "value 7"))
+    assert numbered_vault.entries().count() == 199
+    (retired,) = Rows.of(jobs.retired_vault_files(spark, numbered_vault.root)).pick("path")
+    Path(retired).unlink()
+    assert numbered_vault.entries().count() == 199 and "'value 7'" not in stored_text(numbered_vault.root)
+
+
+def test_screening_stores_neither_names_nor_their_trigrams(spark, extracts_of, monkeypatch):
+    bank, stored, table_type = Bank(), [], type(spark.range(0))
+    bank.add("payments", 1, counterparty_name="Vex Orlan")
+    bank.snapshot(1, "v1", listed_entity("e"))
+    checkpoint = table_type.checkpoint
+    monkeypatch.setattr(table_type, "checkpoint", lambda rows: stored.append(copy := checkpoint(rows)) or copy)
+    assert screen_sanctions(spark, extracts_of(bank)).count() == 1
+    assert not any("grams" in rows.columns or "orlan" in repr(rows.collect()).lower() for rows in stored)
+
+
 @pytest.mark.parametrize("column", ["date_of_birth", "addresses", "kyc_status_code", "shoe_size"])
 def test_gold_refuses_restricted_and_unclassified_columns(spark, column):
     with pytest.raises(PrivacyError, match=column):
