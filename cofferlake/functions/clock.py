@@ -32,6 +32,12 @@ def instant(day: str, clock: time, zone: str = "UTC") -> str:
     )
 
 
+def retyped(value: str, old_type: str, new_type: str) -> str:
+    """A cast in which dates and instants meet at midnight UTC."""
+    conversions = {("DATE", "TIMESTAMP"): instant(value, time()), ("TIMESTAMP", "DATE"): utc_date(value)}
+    return conversions.get((old_type.upper(), new_type.upper()), f"CAST({value} AS {new_type})")
+
+
 def minutes_before(at: str, minutes: int) -> str:
     """Elapsed time, which unlike interval arithmetic ignores daylight saving."""
     return f"timestamp_micros(unix_micros({at}) - {minutes * 60_000_000}L)"

@@ -11,19 +11,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cofferlake.concurrency import together
-from cofferlake.errors import QualityError
+from cofferlake.errors import PrivacyError, QualityError
 from cofferlake.functions.expressions import any_null, date_literal, exprs, first_label, listed, one_of, quoted
 from cofferlake.functions.tokens import TokenKey
-from cofferlake.ingest.schema_drift import catalogues, schema_drift
+from cofferlake.ingest.schema_drift import agreed_columns, catalogues, schema_drift
 from cofferlake.operators.gate import BREAKING_DRIFT, DUPLICATE_KEY, NULL_KEY, NULL_VALUE
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import first_per, repeat_rows, stack
+from cofferlake.operators.rules import require_none
 from cofferlake.operators.staging import broadcast_if_small, lookup_table, materialise, measure
 from cofferlake.privacy.tokenise import identifier_values, tokenise
 from cofferlake.privacy.vault import Vault
 from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES, TRANSACTIONS, Contract
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import BATCH_KEY, DRIFT_LOG, ROW_COUNTS, Lake, due_by, entity_of
+from cofferlake.sources.manifest import Manifest
 from cofferlake.sources.storage import WriteSize
 
 CORE_SOURCE = TRANSACTIONS.source
@@ -31,7 +33,7 @@ CORE_SOURCE = TRANSACTIONS.source
 logger = logging.getLogger(__name__)
 
 
-def row_headers(logs: Mapping[str, DataFrame], *keep: str) -> DataFrame:
+def row_headers(logs: Mapping[str, DataFrame], *keep: str, contracts: Mapping[str, Contract] = CONTRACTS) -> DataFrame:
     """What the gate needs of every log row: batch, key, stamp and first null required column."""
 
     def headers(contract: Contract, log: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def row_headers(logs: Mapping[str, DataFrame], *keep: str) -> DataFrame:
             *keep,
         )
 
-    return stack(headers(CONTRACTS[entity], log) for entity, log in logs.items())
+    return stack(headers(contracts[entity], log) for entity, log in logs.items())
 
 
 def landing_rows(log: DataFrame, contract: Contract) -> DataFrame:
@@ -137,16 +139,18 @@ def require_all_accounted(read: int, landed: int, quarantined: int) -> None:
         raise QualityError(f"{read} rows were read, but {landed} landed and {quarantined} were quarantined")
 
 
-def _stage(
-    extracts: Extracts,
+def stage_batches(
+    source_path: Callable[[str], str],
     logs: Mapping[str, DataFrame],
     batches: DataFrame,
     lake: Lake,
     key: TokenKey | None = None,
     vault: Vault | None = None,
+    *other_writes: Callable[[], None],
+    contracts: Mapping[str, Contract] = CONTRACTS,
 ) -> DataFrame | None:
-    """Write bronze, quarantine and vault for the batches; returns their registry rows, if any."""
-    any_contract = CONTRACTS[next(iter(logs))]
+    """Write bronze, quarantine and vault for the pending batches; returns their registry rows, if any."""
+    any_contract = contracts[next(iter(logs))]
     source = any_contract.source
     per_table = ["count(*)"] if any_contract.entity_column else [f"count_if(entity = {quoted(name)})" for name in logs]
     batches, size = measure(
@@ -166,30 +170,41 @@ def _stage(
     def pending(entity: str) -> DataFrame:
         """No row is older than its batch, so the scan can skip everything before the resume day."""
         recent = logs[entity].where(f"ingest_date >= {date_literal(size['first_day'])}")
-        rows = recent.selectExpr("* EXCEPT (ingest_date)", f"{entity_of(CONTRACTS[entity])} AS entity")
+        rows = recent.selectExpr("* EXCEPT (ingest_date)", f"{entity_of(contracts[entity])} AS entity")
         return rows.join(readable, list(BATCH_KEY))
 
     read = {entity: pending(entity) for entity in logs}
-    landed = {entity: landing_rows(rows, CONTRACTS[entity]) for entity, rows in read.items()}
+    landed = {entity: landing_rows(rows, contracts[entity]) for entity, rows in read.items()}
 
     def write_bronze(entity: str) -> int:
-        tokenised = tokenise(landed[entity], CONTRACTS[entity].identifiers, key)
-        return lake.write_bronze(CONTRACTS[entity], tokenised, quoted(extracts.path(entity)), bounds)
+        tokenised = tokenise(landed[entity], contracts[entity].identifiers, key)
+        return lake.write_bronze(contracts[entity], tokenised, quoted(source_path(entity)), bounds)
 
     def write_quarantine() -> tuple[DataFrame, int]:
-        refused = materialise(refusals(row_headers(read)))
+        refused = materialise(refusals(row_headers(read, contracts=contracts)))
         return refused, lake.write_quarantine(source, repeat_rows(refused, "copies").join(readable, list(BATCH_KEY)))
 
     def fill_vault() -> None:
-        if personal := {entity: rows for entity, rows in landed.items() if CONTRACTS[entity].identifiers}:
-            vault.add(identifier_values(personal, "batch_id", "ingest_date"), key)
+        if personal := {entity: rows for entity, rows in landed.items() if contracts[entity].identifiers}:
+            vault.add(identifier_values(personal, "batch_id", "ingest_date", contracts=contracts), key)
 
     steps: list[Callable] = [write_quarantine, fill_vault, *(partial(write_bronze, entity) for entity in logs)]
-    (refused, quarantined), _, *written = together(lake.spark, *steps)
-    require_all_accounted(size["read"], sum(written), quarantined)
+    (refused, quarantined), _, *written = together(lake.spark, *steps, *other_writes)
+    require_all_accounted(size["read"], sum(written[: len(logs)]), quarantined)
     return with_row_counts(batches, refused)
 
 
+def _require_classified_columns(extracts: Extracts) -> None:
+    """Stop if a log delivers an agreed column that has no privacy class here; it would silently not land."""
+    declared = [f"{entity}.{name}" for entity, contract in CORE.items() for name in contract.log_columns]
+    is_declared = one_of("concat(entity, '.', column_name)", declared)
+    unknown = agreed_columns(extracts.payloads).where(f"{one_of('entity', CORE)} AND NOT {is_declared}")
+    for (entity,) in unknown.select("entity").distinct().collect():
+        delivered = extracts.spark.read.option("mergeSchema", True).parquet(extracts.path(entity)).columns
+        unclassed = unknown.where(f"entity = {quoted(entity)} AND {one_of('column_name', delivered)}")
+        require_none(unclassed, "an agreed column has no privacy class", PrivacyError)
+
+
 def stage_core(
     extracts: Extracts,
     lake: Lake,
@@ -202,12 +217,17 @@ def stage_core(
 
     Rows are validated in cleartext and tokenised afterwards. Returns the rows to register.
     """
-    logs, payloads = extracts.core_logs(), extracts.payloads
-    drift = materialise(schema_drift(payloads))
+    manifest, payloads = Manifest(extracts, lake, CORE_SOURCE, "batch_id"), extracts.payloads
+    logs, drift, _ = together(
+        lake.spark,
+        lambda: manifest.open_tables(list(CORE), lake.registered(CORE_SOURCE).select(*BATCH_KEY)),
+        lambda: materialise(schema_drift(payloads)),
+        lambda: _require_classified_columns(extracts),
+    )
     batches = core_batches(row_headers(logs), payloads, drift).where(due_by(last_day))
     if first_day:
         batches = batches.where(f"ingest_date IS NULL OR ingest_date >= {date_literal(first_day)}")
-    staged = _stage(extracts, logs, batches, lake, key, vault)
+    staged = stage_batches(extracts.path, logs, batches, lake, key, vault, lambda: manifest.record(logs))
     if staged is not None:
         lake.record(DRIFT_LOG, CORE_SOURCE, drift.join(staged, list(BATCH_KEY), "left_semi"))
     return staged
@@ -230,6 +250,6 @@ def land_core(
 def land_code_lists(extracts: Extracts, lake: Lake, last_day: date | None = None) -> None:
     """Land every code list as an entity of its own."""
     logs = {REF_CODES.entity: extracts.table(REF_CODES.entity)}
-    staged = _stage(extracts, logs, batch_verdicts(row_headers(logs)).where(due_by(last_day)), lake)
+    staged = stage_batches(extracts.path, logs, batch_verdicts(row_headers(logs)).where(due_by(last_day)), lake)
     if staged is not None:
         lake.register(REF_CODES.source, staged)

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.functions.clock import minutes_before
 from cofferlake.functions.expressions import date_literal, exprs, quoted
 from cofferlake.operators.staging import measure
-from cofferlake.sources.contracts import INSTANT, TEXT, Contract
+from cofferlake.sources import storage
+from cofferlake.sources.contracts import BATCH_COLUMNS, INSTANT, TEXT, Contract
 from cofferlake.sources.lake import OVERLAP_MINUTES, ControlTable, Lake
 
 WATERMARKS = ControlTable("extract_watermarks", ("entity", "watermark"), {"entity": TEXT, "watermark": INSTANT})
@@ -38,17 +39,21 @@ def changes_since(source: DataFrame, contract: Contract, watermark: int | None)
     return window.selectExpr(*contract.columns, f"updated_at <= {mark} AS is_overlap")
 
 
-def extract_changes(
-    source: DataFrame, contract: Contract, lake: Lake, log_path: str, day: date, sequence: int = 1
-) -> DataFrame:
-    """Append the next window to the entity's change log as a batch of ``day``, and return the window.
+def _next_batch_id(spark: SparkSession, log_path: str, contract: Contract, day: date) -> str:
+    prefix = f"{contract.entity}-{day:%Y%m%d}T000000-"
+    of_day = storage.read_table(spark, log_path, BATCH_COLUMNS).where(f"startswith(batch_id, {quoted(prefix)})")
+    last = of_day.agg(*exprs("coalesce(max(int(substring_index(batch_id, '-', -1))), 0)")).first()[0]
+    return f"{prefix}{last + 1:02d}"
+
+
+def extract_changes(source: DataFrame, contract: Contract, lake: Lake, log_path: str, day: date) -> DataFrame:
+    """Append the next window to the entity's change log as the next batch of ``day``, and return the window.
 
     The watermark moves only afterwards, so a run that dies in between re-reads rather than skips.
-    Give a further extract of the same day the next ``sequence``.
     """
     window = changes_since(source, contract, stored_watermark(lake, contract))
     changes, read = measure(window, new_rows="count_if(NOT is_overlap)")
-    batch_id = quoted(f"{contract.entity}-{day:%Y%m%d}T000000-{sequence:02d}")
+    batch_id = quoted(_next_batch_id(lake.spark, log_path, contract, day))
     batch = changes.selectExpr(*contract.columns, f"{batch_id} AS batch_id", f"{date_literal(day)} AS ingest_date")
     batch.write.mode("append").parquet(log_path)
     if read["new_rows"]:

@@ -4,13 +4,14 @@ A job that is given no ``lake_root`` or ``vault_root`` works in a new folder und
 ``spark.checkpoint.dir``. Given the same roots again, it lands only what is new.
 """
 
+import json
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.concurrency import together
 from cofferlake.functions.expressions import date_literal, exprs
-from cofferlake.ingest import change_logs, extraction, fx, macro, sanctions
+from cofferlake.ingest import change_logs, extraction, fx, macro, sanctions, versioned
 from cofferlake.ingest.change_logs import CORE_SOURCE
 from cofferlake.ingest.requests import all_request_outcomes, all_shape_drift
 from cofferlake.ingest.schema_drift import schema_drift
@@ -18,6 +19,8 @@ from cofferlake.operators.history import observations
 from cofferlake.operators.rows import repeat_rows
 from cofferlake.privacy.vault import Vault
 from cofferlake.settings import token_key
+from cofferlake.sources import storage
+from cofferlake.sources.contract_documents import contract_of
 from cofferlake.sources.contracts import FX_HISTORY, FX_RATES, MACRO_SERIES, REF_CODES, SANCTIONS_ENTITIES, TRANSACTIONS
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import BATCH_KEY, DRIFT_LOG, ROW_COUNTS, Lake
@@ -34,6 +37,22 @@ def ingest_core_banking(
     )
 
 
+def ingest_by_contract(
+    spark: SparkSession, source_root: str, contracts_path: str, lake_root: str, vault_root: str
+) -> DataFrame:
+    """Land a changing table by the contract version in force; returns the registry of the core tables.
+
+    ``source_root`` holds one Parquet folder per shape that the table was delivered in, and
+    ``contracts_path`` one JSON document per line and version, as ``sources.contract_documents`` describes.
+    """
+    documents = spark.read.text(contracts_path).where("trim(value) != ''").collect()
+    versions = [contract_of(json.loads(document)) for (document,) in documents]
+    paths = [f"{source_root}/{name}" for name in storage.children(spark, source_root) if name[0] not in "._"]
+    lake, shapes = Lake(spark, lake_root), {path: spark.read.parquet(path) for path in paths}
+    versioned.land_versioned(shapes, versions, lake, Vault(spark, vault_root), token_key(spark))
+    return lake.registry(CORE_SOURCE)
+
+
 def ingest_reference_data(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Land every code list batch by batch; returns the registry with each extraction window."""
     lake = Lake.at(spark, lake_root)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cofferlake.functions.expressions import exprs, listed, quoted
 from cofferlake.functions.tokens import TokenKey, token
 from cofferlake.operators.rows import stack
-from cofferlake.sources.contracts import CONTRACTS, CORE
+from cofferlake.sources.contracts import CONTRACTS, CORE, Contract
 
 LOGS_WITH_IDENTIFIERS = tuple(entity for entity, contract in CORE.items() if contract.identifiers)
 
@@ -34,7 +34,9 @@ def tokenise(rows: DataFrame, identifiers: Sequence[str], key: TokenKey) -> Data
     return key.attach(rows).selectExpr(*map(tokenised, rows.columns))
 
 
-def identifier_values(logs: Mapping[str, DataFrame], *keep: str) -> DataFrame:
+def identifier_values(
+    logs: Mapping[str, DataFrame], *keep: str, contracts: Mapping[str, Contract] = CONTRACTS
+) -> DataFrame:
     """Every non-null identifier of the logs as ``entity``, ``record_key``, ``column_name``, ``value``.
 
     The values are cleartext or tokens, as the logs hold them.
@@ -50,9 +52,9 @@ def identifier_values(logs: Mapping[str, DataFrame], *keep: str) -> DataFrame:
     return stack(
         log.selectExpr(
             f"{quoted(entity)} AS entity",
-            f"{CONTRACTS[entity].key[0]} AS record_key",
+            f"{contracts[entity].key[0]} AS record_key",
             *keep,
-            f"inline(concat({listed(map(labelled, CONTRACTS[entity].identifiers))}))",
+            f"inline(concat({listed(map(labelled, contracts[entity].identifiers))}))",
         )
         for entity, log in logs.items()
     ).where("value IS NOT NULL")

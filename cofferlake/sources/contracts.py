@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from cofferlake.functions.money import MONEY, RATE
 from cofferlake.sources.storage import ddl
@@ -19,7 +20,8 @@ class Contract:
     ``required`` are columns that the source leaves nullable but the lake doesn't accept as null.
     ``identifiers`` are tokenised before they land, ``quasi_identifiers`` reach gold only
     generalised, and ``sensitive`` columns only in aggregates. ``entity_column`` is set where one
-    table carries several entities, each with batches of its own.
+    table carries several entities, each with batches of its own. A contract with a ``version`` is
+    one of a series, and its batches are stored in its own layout.
     """
 
     entity: str
@@ -31,6 +33,8 @@ class Contract:
     quasi_identifiers: tuple[str, ...] = ()
     sensitive: tuple[str, ...] = ()
     entity_column: str | None = None
+    version: int | None = None
+    in_force_from: date | None = None
 
     @property
     def log_columns(self) -> dict[str, str]:

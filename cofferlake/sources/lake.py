@@ -4,6 +4,7 @@ Data is written first and its registry row last. Readers see registered batches
 die at any point and be run again. Each source has one writer at a time.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,11 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofferlake.functions.clock import minutes_before
+from cofferlake.errors import QualityError
+from cofferlake.functions.clock import minutes_before, retyped
 from cofferlake.functions.expressions import date_literal, quoted
-from cofferlake.operators.rows import first_per, stack
+from cofferlake.operators.rows import constant_rows, first_per, stack
 from cofferlake.operators.staging import measure, scratch_folder
 from cofferlake.sources import storage
+from cofferlake.sources.contract_documents import contract_of, document_of
 from cofferlake.sources.contracts import BATCH_COLUMNS, DATE, FLAG, ID, INSTANT, TEXT, Contract
 from cofferlake.sources.storage import UNKNOWN_SIZE, WriteSize
 
@@ -68,9 +71,14 @@ REGISTRY = ControlTable(
         "watermark_from": INSTANT,
         "watermark_to": INSTANT,
         "watermark": INSTANT,
+        "contract_version": "INT",
     },
 )
 
+CONTRACT_VERSIONS = ControlTable(
+    "contract_versions", ("entity", "version"), {"entity": TEXT, "version": "INT", "document": TEXT}
+)
+
 DRIFT_LOG = ControlTable(
     "drift_log",
     ("payload_id", *BATCH_KEY, "column_name", "kind"),
@@ -144,10 +152,13 @@ class Lake:
     def control(self, table: ControlTable, source: str) -> DataFrame:
         return storage.read_table(self.spark, self._control_path(table, source), table.columns)
 
+    def has(self, table: ControlTable, source: str) -> bool:
+        return storage.exists(self.spark, self._control_path(table, source))
+
     def record(self, table: ControlTable, source: str, rows: DataFrame) -> None:
         """Append the rows whose key is new. Those that agree in its first column become visible together."""
         path, new = self._control_path(table, source), storage.conform(rows, table.columns)
-        if storage.exists(self.spark, path):
+        if self.has(table, source):
             known = self.control(table, source).selectExpr(*(f"{name} AS known_{name}" for name in table.key))
             same_key = " AND ".join(f"{name} <=> known_{name}" for name in table.key)
             new, size = measure(new.join(known, F.expr(same_key), "left_anti"), row_count="count(*)")
@@ -183,8 +194,26 @@ class Lake:
         )
         self.record(REGISTRY, source, marked.where("status IS NOT NULL"))
 
+    def contract_versions(self, contract: Contract) -> list[Contract]:
+        """The recorded versions of the contract's entity, oldest first."""
+        if not self.has(CONTRACT_VERSIONS, contract.source):
+            return []
+        recorded = self.control(CONTRACT_VERSIONS, contract.source).where(f"entity = {quoted(contract.entity)}")
+        return [contract_of(json.loads(row.document)) for row in sorted(recorded.collect())]
+
+    def record_contract_versions(self, versions: Sequence[Contract]) -> None:
+        """Record one entity's new versions. A recorded one describes stored files, so it can't be edited."""
+        known = {contract.version: contract for contract in self.contract_versions(versions[0])}
+        for contract in versions:
+            if document_of(known.setdefault(contract.version, contract)) != document_of(contract):
+                raise QualityError(f"version {contract.version} of {contract.entity} differs from the recorded one")
+        documents = [(each.entity, each.version, json.dumps(document_of(each))) for each in known.values()]
+        rows = constant_rows(self.spark, list(CONTRACT_VERSIONS.columns), documents)
+        self.record(CONTRACT_VERSIONS, versions[0].source, rows)
+
     def bronze_path(self, contract: Contract) -> str:
-        return f"{self.root}/bronze/{contract.source}/{contract.entity}"
+        layout = "" if contract.version is None else f".v{contract.version}"
+        return f"{self.root}/bronze/{contract.source}/{contract.entity}{layout}"
 
     def write_bronze(
         self, contract: Contract, rows: DataFrame, source_file: str, size: WriteSize = UNKNOWN_SIZE
@@ -204,10 +233,27 @@ class Lake:
         folders = [name for name in (contract.entity_column, "ingest_date", "batch_id") if name]
         return storage.replace_folders(audited, self.bronze_path(contract), folders, size)
 
-    def bronze_files(self, contract: Contract) -> DataFrame:
-        """Everything stored, registered or not; batch and ingest date come from the folders."""
-        columns = {**contract.log_columns, **AUDIT_COLUMNS}
-        return storage.read_table(self.spark, self.bronze_path(contract), columns)
+    def bronze_files(self, contract: Contract, located: bool = False) -> DataFrame:
+        """Everything stored, registered or not; batch and ingest date come from the folders.
+
+        Across contract versions, a column is null where a row's version lacks it, and has the type of
+        the latest version that has it.
+        """
+
+        def read(layout: Contract) -> DataFrame:
+            columns = {**layout.log_columns, **AUDIT_COLUMNS}
+            return storage.read_table(self.spark, self.bronze_path(layout), columns, located)
+
+        def in_latest_types(layout: Contract) -> DataFrame:
+            columns = {name: retyped(name, kind, latest[name]) for name, kind in layout.columns.items()}
+            columns["contract_version"] = f"int({'NULL' if layout.version is None else layout.version})"
+            return read(layout).withColumns({name: F.expr(value) for name, value in columns.items()})
+
+        if not (versions := self.contract_versions(contract)):
+            return read(contract)
+        layouts = [contract, *versions] if contract.version is None else versions
+        latest = {name: kind for layout in layouts for name, kind in layout.columns.items()}
+        return stack(map(in_latest_types, layouts))
 
     def bronze(self, contract: Contract) -> DataFrame:
         """The registered batches as one typed table, across contract versions."""
@@ -225,8 +271,8 @@ class Lake:
             return 0
         return storage.replace_folders(rows, self._quarantine_path(source), folders, WriteSize(rows=size["refused"]))
 
-    def quarantine(self, source: str) -> DataFrame:
-        return storage.read_table(self.spark, self._quarantine_path(source), QUARANTINE_COLUMNS)
+    def quarantine(self, source: str, located: bool = False) -> DataFrame:
+        return storage.read_table(self.spark, self._quarantine_path(source), QUARANTINE_COLUMNS, located)
 
     def _control_path(self, table: ControlTable, source: str) -> str:
         return f"{self.root}/control/{table.name}/{source}"

@@ -1,20 +1,24 @@
 """Landing the core logs, and checking the lake afterwards. All people and numbers are made up."""
 
+import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from cofferlake.errors import QualityError
+from cofferlake.errors import PrivacyError, QualityError
 from cofferlake.ingest import change_logs, extraction, jobs
 from cofferlake.plans.backfill import backfill
 from cofferlake.privacy.vault import Vault
 from cofferlake.quality import lake_checks
 from cofferlake.sources import storage
+from cofferlake.sources.contract_documents import document_of
 from cofferlake.sources.contracts import CARDS, CUSTOMERS, TRANSACTIONS
 from cofferlake.sources.extracts import Extracts
-from cofferlake.sources.lake import REGISTRY, Lake
+from cofferlake.sources.lake import DRIFT_LOG, REGISTRY, Lake
+from cofferlake.sources.manifest import Manifest
 from tests.bank import Bank, token_of
-from tests.results import Rows, assert_same_rows, files_under, physical_plan, stored_text
+from tests.results import Rows, assert_same_rows, files_under, metric_total, physical_plan, stored_text
 
 NULL, REPEAT = "null in a non-nullable column", "primary key is duplicated within the batch"
 
@@ -103,10 +107,77 @@ def test_an_extract_overlaps_its_watermark_and_moves_it_only_forward(spark, extr
     assert extract(source, 5) == [(1, True), (2, True), (3, False)]
     log = Rows.of(spark.read.parquet(f"{tmp_path}/log"))
     assert log.pick("transaction_id", batch_id="transactions-20260805T000000-01") == [1, 2, 3]
+    assert extract(source, 5) == [(2, True), (3, True)]
+    log = Rows.of(spark.read.parquet(f"{tmp_path}/log"))
+    assert log.pick("transaction_id", batch_id="transactions-20260805T000000-02") == [2, 3]
     window = extraction.changes_since(source, TRANSACTIONS, extraction.stored_watermark(lake, TRANSACTIONS))
     assert "GreaterThanOrEqual(updated_at" in physical_plan(window)
 
 
+def test_a_load_reads_only_new_files_and_still_lands_a_late_batch(spark, tmp_path):
+    def deliver(name, day, card_id):
+        bank, sent = Bank(), tmp_path / name
+        bank.add("cards", card_id, day=day)
+        sent.mkdir()
+        bank.write(sent)
+        for file in sent.iterdir():
+            (tmp_path / "extracts" / file.name).mkdir(parents=True, exist_ok=True)
+            (tmp_path / "extracts" / file.name / f"{name}.parquet").write_bytes(file.read_bytes())
+
+    extracts, lake = Extracts(spark, f"{tmp_path}/extracts"), Lake(spark, f"{tmp_path}/lake")
+    deliver("on time", "2026-08-10", 1)
+    backfill(spark, extracts.root, lake.root, f"{tmp_path}/vault")
+    deliver("late", "2026-07-25", 2)
+    registered = lake.registered("core").select("entity", "batch_id")
+    (still_open,) = Manifest(extracts, lake, "core", "batch_id").open_tables(["cards"], registered).values()
+    assert metric_total(still_open, "numFiles") == 1
+    backfill(spark, extracts.root, lake.root, f"{tmp_path}/vault")
+    assert Rows.of(lake.bronze(CARDS)).pick("card_id", "ingest_date") == [(1, "2026-08-10"), (2, "2026-07-25")]
+
+
+def test_an_agreed_column_without_a_privacy_class_stops_the_load(spark, tmp_path):
+    bank, agreed = Bank(), card_shape("integer", version=2)
+    agreed["columns"].append({"name": "holder_name", "type": "text"})
+    bank.payload("contract", "c", "cards", agreed)
+    cards = f"{bank.write(tmp_path)}/cards.parquet"
+    pq.write_table(pq.read_table(cards).rename_columns({"card_bin": "holder_name"}), cards)
+    with pytest.raises(PrivacyError, match="holder_name"):
+        jobs.ingest_core_banking(spark, str(tmp_path))
+
+
+def test_batches_land_in_their_own_contract_version_and_read_as_one_table(spark, extracts_of, tmp_path):
+    bank, first = Bank(), document_of(CARDS) | {"version": 1}
+    for number, day in enumerate(["2026-07-31", "2026-08-01", "2026-08-02"]):
+        bank.add("cards", number, day=day)
+    log = Extracts(spark, extracts_of(bank)).table("cards").selectExpr("*", "'Vex Orlan' AS holder")
+    log.where("card_id < 2").write.parquet(f"{tmp_path}/source/old")
+    retyped = log.selectExpr("* EXCEPT (issued_date)", "TIMESTAMP '2025-01-01 09:30:00Z' AS issued_date")
+    retyped.where("card_id = 2").write.parquet(f"{tmp_path}/source/new")
+    columns = [c | {"type": "TIMESTAMP"} if c["name"] == "issued_date" else c for c in first["columns"]]
+
+    def land(**holder):
+        added = {"name": "holder", "type": "STRING", **holder}
+        second = first | {"version": 2, "in_force_from": "2026-08-01", "columns": [*columns, added]}
+        (tmp_path / "contracts").write_text(f"{json.dumps(first)}\n{json.dumps(second)}\n")
+        paths = (f"{tmp_path}/{name}" for name in ("source", "contracts", "lake", "vault"))
+        return Rows.of(jobs.ingest_by_contract(spark, *paths)).pick("ingest_date", "contract_version", "status")
+
+    with pytest.raises(PrivacyError, match="holder"):
+        land()
+    registry, lake = land(privacy="identifier"), Lake(spark, f"{tmp_path}/lake")
+    assert registry == [("2026-07-31", 1, "registered"), ("2026-08-01", 2, "failed"), ("2026-08-02", 2, "registered")]
+    assert Rows.of(lake.bronze(CARDS)).pick("card_id", "holder", "issued_date") == [
+        (0, None, "2025-01-01"),
+        (2, token_of("Vex Orlan"), "2025-01-01 09:30:00"),
+    ]
+    drift = Rows.of(lake.control(DRIFT_LOG, "core")).pick("contract_version", "column_name", "kind")
+    assert drift == [(1, "holder", "additive"), (2, "issued_date", "type_changed")]
+    landed = files_under(str(tmp_path))
+    assert land(privacy="identifier") == registry and files_under(str(tmp_path)) == landed
+    with pytest.raises(QualityError, match="recorded"):
+        land(privacy="non_personal")
+
+
 def test_an_empty_lake_reads_as_a_typed_table_but_fails_inspection(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     assert ("transaction_amount", "decimal(18,4)") in lake.bronze(TRANSACTIONS).dtypes
