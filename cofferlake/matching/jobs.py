@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.matching import duplicates
+from cofferlake.matching import duplicates, screening
 from cofferlake.matching.screening import MATCH_THRESHOLD, screen_counterparties
 from cofferlake.operators.history import current_rows
 from cofferlake.operators.staging import scratch_folder
-from cofferlake.privacy.vault import vault_entries
+from cofferlake.privacy.jobs import erase_subjects
+from cofferlake.privacy.vault import filled_vault, vault_entries
 from cofferlake.settings import token_key
-from cofferlake.silver.layer import Silver
+from cofferlake.silver.published import silver_of
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import CUSTOMERS
 from cofferlake.sources.extracts import Extracts
+from cofferlake.sources.lake import Lake
 
 
 def _named_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +30,29 @@ def screen_sanctions(
 ) -> DataFrame:
     """Screen payment counterparties against one list version, storing only tokens and scores."""
     entries = vault_entries(Extracts(spark, data_dir), token_key(spark), vault_root, ["payments"])
-    matches = screen_counterparties(Silver.over_extracts(spark, data_dir), entries, list_version, threshold)
+    matches = screen_counterparties(silver_of(spark, data_dir), entries, list_version, threshold)
     return storage.stored(matches, scratch_folder(spark, "sanctions-matches"))
 
 
+def rescreen_sanctions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = MATCH_THRESHOLD,
+    lake_root: str | None = None,
+    vault_root: str | None = None,
+) -> DataFrame:
+    """Screen all counterparties against each new list version; returns the log of new, rescored and cleared matches.
+
+    Without ``vault_root`` a vault is filled from the extracts, and the customers deleted there are erased.
+    """
+    lake, vault = Lake.at(spark, lake_root), filled_vault(Extracts(spark, data_dir), token_key(spark), vault_root)
+    if not vault_root:
+        erase_subjects(spark, data_dir, vault_root=vault.root)
+    screening.rescreen(silver_of(spark, data_dir), vault, lake, threshold)
+    return lake.control(screening.MATCH_CHANGES, screening.SOURCE)
+
+
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str, *, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Pairs of customers that share birth date and country and have similar names."""
     return duplicates.likely_duplicates(_named_customers(spark, data_dir), threshold)

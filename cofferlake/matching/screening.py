@@ -1,45 +1,105 @@
-"""Screening payment counterparties against a sanctions list."""
+"""Screening payment counterparties against a sanctions list, once or whenever the list changes."""
+
+import logging
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from cofferlake.concurrency import together
-from cofferlake.functions.expressions import exprs, quoted
+from cofferlake.functions.expressions import exprs, first_label, one_of, quoted
 from cofferlake.functions.names import match_form
 from cofferlake.operators.joins import lookup
+from cofferlake.operators.rows import constant_rows, stack
 from cofferlake.operators.similarity import matching_forms, profiles
+from cofferlake.operators.staging import materialise
+from cofferlake.privacy.vault import Vault
 from cofferlake.silver.layer import Silver
+from cofferlake.sources.contracts import SANCTIONS_ENTITIES, TEXT
+from cofferlake.sources.lake import ControlTable, Lake
 
 MATCH_THRESHOLD = 0.55
+SOURCE = SANCTIONS_ENTITIES.source
+
+_MATCH = {"publisher_version": TEXT, "token": TEXT, "entity_id": TEXT}
+MATCH_CHANGES = ControlTable(
+    "match_changes",
+    tuple(_MATCH),
+    {**_MATCH, "change": TEXT, "score": "DOUBLE", "previous_score": "DOUBLE", "payments": "BIGINT"},
+)
+SCREENED_VERSIONS = ControlTable(
+    "screened_versions", ("publisher_version",), {"publisher_version": TEXT, "unscreened_tokens": "BIGINT"}
+)
+
+logger = logging.getLogger(__name__)
 
 
-def latest_list_version(entities: DataFrame) -> str | None:
-    """The version published last, if any has landed."""
-    return entities.agg(*exprs("max(struct(published_at, publisher_version)).publisher_version")).first()[0]
+def list_versions(silver: Silver) -> list[str]:
+    """The names of the landed list versions in order of publication; there are a few a day at most."""
+    versions = silver.sanctions_versions().selectExpr("unix_micros(published_at)", "publisher_version")
+    return [name for _, name in sorted(versions.collect())]
+
+
+def counterparties(silver: Silver) -> DataFrame:
+    """The ``token`` of each counterparty name, with its number of current ``payments``."""
+    named = silver.current("payments").where("counterparty_name IS NOT NULL")
+    return named.groupBy(*exprs(token="counterparty_name")).agg(*exprs(payments="count(*)"))
+
+
+def best_matches(entries: DataFrame, listed_names: DataFrame, threshold: float) -> DataFrame:
+    """Per list version, each entry's token and listed entity whose best name similarity reaches the threshold."""
+    names = stack(
+        [
+            entries.selectExpr("true AS is_ours", "token", "raw_value AS name"),
+            listed_names.selectExpr("false AS is_ours", "entity_id", "publisher_version", "name"),
+        ]
+    )
+    with profiles(names, match_form("name"), ["is_ours", *_MATCH]) as profiled:
+        similar = matching_forms(profiled.where("NOT is_empty"), "is_ours", threshold)
+        theirs = profiled.where("NOT is_ours").selectExpr("form_id AS other_form_id", "entity_id", "publisher_version")
+        matches = lookup(theirs, similar, "other_form_id", "inner")
+        return materialise(
+            lookup(profiled.where("is_ours").select("form_id", "token"), matches, "form_id", "inner")
+            .groupBy("token", "entity_id", "publisher_version")
+            .agg(*exprs(score="max(similarity)"))
+        )
 
 
 def screen_counterparties(
     silver: Silver, vault_entries: DataFrame, list_version: str | None = None, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
-    """Each counterparty ``token`` and listed entity whose best name similarity reaches the threshold.
+    """The ``best_matches`` of all counterparties in one list version, by default the one published last.
 
     Silver holds only tokens, so names come from the vault, and an erased name is not screened.
-    The list version is by default the one published last.
     """
+    version = list_version or ["", *list_versions(silver)][-1]
+    ours = vault_entries.join(materialise(counterparties(silver)), "token", "left_semi")
+    names = materialise(silver.sanctions_names().where(f"publisher_version = {quoted(version)}"))
+    return best_matches(ours, names, threshold)
+
 
-    def counterparties() -> DataFrame:
-        tokens = silver.current("payments").selectExpr("counterparty_name AS token").distinct()
-        return profiles(vault_entries.join(tokens, "token", "left_semi"), match_form("raw_value"), ["token"])
-
-    def listed() -> DataFrame:
-        version = list_version or latest_list_version(silver.bronze.table("sanctions_entities"))
-        names = silver.sanctions_names().where(f"publisher_version = {quoted(version or '')}")
-        return profiles(names, match_form("name"), ["entity_id", "publisher_version"])
-
-    ours, theirs = (side.where("NOT is_empty") for side in together(silver.spark, counterparties, listed))
-    entities = theirs.selectExpr("form_id AS other_form_id", "entity_id", "publisher_version")
-    matches = lookup(entities, matching_forms(ours, theirs, threshold), "other_form_id", "inner")
-    return (
-        lookup(ours.selectExpr("form_id", "token"), matches, "form_id", "inner")
-        .groupBy("token", "entity_id", "publisher_version")
-        .agg(*exprs(score="max(similarity)"))
+def rescreen(silver: Silver, vault: Vault, lake: Lake, threshold: float = MATCH_THRESHOLD) -> None:
+    """Log how the matches of each version not yet screened differ from those of the version before it.
+
+    All such versions are matched in one pass, in which a name that they share is compared once.
+    """
+    screened = {row.publisher_version for row in lake.control(SCREENED_VERSIONS, SOURCE).collect()}
+    due = {version: before for before, version in pairwise([None, *list_versions(silver)]) if version not in screened}
+    if not due:
+        return
+    roles = [(version, version, "this") for version in due]
+    roles += [(version, before, "previous") for version, before in due.items() if before is not None]
+    dealings = materialise(counterparties(silver))
+    entries, unscreened = vault.resolve(dealings, "sanctions re-screening")
+    logger.log(logging.WARNING if unscreened else logging.INFO, "%d counterparties could not be screened", unscreened)
+    names = silver.sanctions_names().where(one_of("publisher_version", {version for _, version, _ in roles}))
+    kinds = {"new": "previous_score IS NULL", "cleared": "score IS NULL", "rescored": "score != previous_score"}
+    changes = (
+        best_matches(entries, materialise(names), threshold)
+        .join(constant_rows(lake.spark, ["version", "publisher_version", "role"], roles), "publisher_version")
+        .groupBy(*exprs("token", "entity_id", publisher_version="version"))
+        .agg(*exprs(score="max(IF(role = 'this', score, NULL))", previous_score="max(IF(role = 'this', NULL, score))"))
+        .selectExpr("*", f"{first_label(kinds)} AS change")
+        .where("change IS NOT NULL")
     )
+    lake.record(MATCH_CHANGES, SOURCE, lookup(changes, dealings, "token", "inner"))
+    done = constant_rows(lake.spark, list(SCREENED_VERSIONS.columns), [(version, unscreened) for version in due])
+    lake.record(SCREENED_VERSIONS, SOURCE, done)
