@@ -1,5 +1,7 @@
 """Landing raw clearing files straight from the folder that the sender drops them into."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -7,7 +9,7 @@ from cofferlake.clearing.landing import land_deliveries
 from cofferlake.functions.tokens import TokenKey
 from cofferlake.privacy.vault import Vault
 from cofferlake.sources.lake import Lake
-from cofferlake.sources.text_files import read_deliveries
+from cofferlake.sources.text_files import delivered_lines
 from cofferlake.streaming.inbound import EVERY_FILE
 
 FILES_PER_INCREMENT = 1000
@@ -15,16 +17,27 @@ FILES_PER_INCREMENT = 1000
 _LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def clearing_file_stream(folder: str, progress: str, lake: Lake, vault: Vault, key: TokenKey) -> DataStreamWriter:
+def clearing_file_stream(
+    folder: str,
+    progress: str,
+    lake: Lake,
+    vault: Vault,
+    key: TokenKey,
+    after_landing: Callable[[DataFrame], None] = lambda deliveries: None,
+    files_per_increment: int = FILES_PER_INCREMENT,
+) -> DataStreamWriter:
     """A stream, yet to be given a trigger and started, that lands each new text file in arrival order.
 
-    The stream only discovers the files. They are then read in splits, so none has to fit one task.
+    The stream only discovers the files, oldest first; they are then read in splits. ``after_landing``
+    gets each increment's ``delivery_id`` values, again if the increment is replayed.
     """
 
     def land(files: DataFrame, _: int) -> None:
         if paths := [row.path for row in files.collect()]:
-            land_deliveries(read_deliveries(lake.spark, *paths), lake, vault, key)
+            with delivered_lines(lake.spark, *paths) as lines:
+                land_deliveries(lines, lake, vault, key)
+                after_landing(lines.select("delivery_id").distinct())
 
     reader = lake.spark.readStream.format("binaryFile").schema(_LISTING)
-    listing = reader.options(maxFilesPerTrigger=FILES_PER_INCREMENT, **EVERY_FILE).load(folder).select("path")
+    listing = reader.options(maxFilesPerTrigger=files_per_increment, **EVERY_FILE).load(folder).select("path")
     return listing.writeStream.option("checkpointLocation", progress).foreachBatch(land)

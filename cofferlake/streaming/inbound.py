@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cofferlake.operators.staging import scratch_folder
+from cofferlake.functions.expressions import one_of
 from cofferlake.sources import storage
 
 ApplyIncrement = Callable[[DataFrame, int], None]
@@ -14,56 +14,71 @@ ApplyIncrement = Callable[[DataFrame, int], None]
 # By default a file stream ignores a file that is a week older than the newest one it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+BYTES_PER_INCREMENT = 64 << 30
+
 
 @dataclass(frozen=True)
 class Inbound:
     """Parquet files that senders move into ``folder``, a whole subfolder at a time.
 
-    ``progress`` is where the stream remembers which files it has applied.
+    ``progress`` is where the stream remembers which files it has applied. A backlog is worked off in
+    increments of ``max_bytes``; without that limit, the files of a subfolder always arrive together.
     """
 
     spark: SparkSession
     folder: str
     progress: str
     columns: Mapping[str, str]
+    max_bytes: int | None = BYTES_PER_INCREMENT
 
     def follow(self, apply: ApplyIncrement, every: str = "1 minute") -> StreamingQuery:
         """Start applying increments as they arrive, from wherever the last run stopped."""
-        return self._writer(apply).trigger(processingTime=every).start()
+        return self.stream(apply).trigger(processingTime=every).start()
 
     def catch_up(self, apply: ApplyIncrement) -> None:
         """Apply what has arrived since the last run, and return."""
-        self._writer(apply).trigger(availableNow=True).start().awaitTermination()
+        catch_up(self.stream(apply))
 
-    def _writer(self, apply: ApplyIncrement) -> DataStreamWriter:
-        reader = self.spark.readStream.schema(storage.ddl(self.columns)).options(**EVERY_FILE)
+    def stream(self, apply: ApplyIncrement) -> DataStreamWriter:
+        limit = {"maxBytesPerTrigger": self.max_bytes} if self.max_bytes else {}
+        reader = self.spark.readStream.schema(storage.ddl(self.columns)).options(**EVERY_FILE, **limit)
         return reader.parquet(self.folder).writeStream.option("checkpointLocation", self.progress).foreachBatch(apply)
 
+    def replay(self, rows: DataFrame, order: Sequence[int], apply: ApplyIncrement) -> None:
+        """Feed stored rows through the stream, as when a new consumer is loaded with the history.
+
+        The rows carry the number of their ``increment``. Those that an earlier run fed in are left out.
+        """
+        is_fed = one_of("concat('increment=', increment)", ["", *storage.children(self.spark, self.folder)])
+        unfed = rows.where(f"NOT {is_fed}").selectExpr(*self.columns, "increment")
+        waiting = storage.new_folder(f"{self.folder}-waiting")
+        storage.write_table(unfed, waiting, ["increment"], storage.WriteSize(folders=len(order)))
+        feed_in(self.spark, waiting, order, self.folder, lambda: self.stream(apply))
+
+
+def catch_up(stream: DataStreamWriter) -> None:
+    """Run a stream until it has applied all that has arrived."""
+    stream.trigger(availableNow=True).start().awaitTermination()
+
 
-def replay(rows: DataFrame, columns: Mapping[str, str], order: Sequence[int], apply: ApplyIncrement) -> None:
-    """Feed stored rows through a stream, as when a new consumer is loaded with the history.
+def feed_in(
+    spark: SparkSession, waiting: str, order: Sequence[int], folder: str, stream: Callable[[], DataStreamWriter]
+) -> None:
+    """Move the waiting ``increment=`` folders into a stream's folder, one at a time in the given order.
 
-    The rows carry the number of their ``increment``, and increments arrive in the given order.
     The stream is stopped before the last one and resumes from its saved progress.
     """
-    spark = rows.sparkSession
-    root = scratch_folder(spark, "replay")
-    inbound = Inbound(spark, f"{root}/inbound", f"{root}/progress", columns)
-    size = storage.WriteSize(folders=len(order))
-    storage.write_table(rows.selectExpr(*columns, "increment"), f"{root}/waiting", ["increment"], size)
-    waiting = storage.children(spark, f"{root}/waiting")
-    arrivals = [name for number in order if (name := f"increment={number}") in waiting]
-    if not arrivals:
-        return
-
-    query = None
+    present = storage.children(spark, waiting)
+    arrivals, query = [name for number in order if (name := f"increment={number}") in present], None
     try:
         for name in arrivals[:-1]:
-            storage.publish_folder(spark, f"{root}/waiting/{name}", f"{inbound.folder}/{name}")
-            query = query or inbound.follow(apply, every="0 seconds")
+            storage.publish_folder(spark, f"{waiting}/{name}", f"{folder}/{name}")
+            query = query or stream().trigger(processingTime="0 seconds").start()
             query.processAllAvailable()
     finally:
         if query:
             query.stop()
-    storage.publish_folder(spark, f"{root}/waiting/{arrivals[-1]}", f"{inbound.folder}/{arrivals[-1]}")
-    inbound.catch_up(apply)
+    for name in arrivals[-1:]:
+        storage.publish_folder(spark, f"{waiting}/{name}", f"{folder}/{name}")
+    if storage.exists(spark, folder):
+        catch_up(stream())

@@ -1,4 +1,7 @@
-"""The streams, loaded with the history in a folder of extracts. ``Inbound.follow`` runs them live."""
+"""The streams, loaded with the history in a folder of extracts. ``Inbound.follow`` runs them live.
+
+Given the same ``stream_root`` again, a new process resumes from the progress stored there.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,17 +13,19 @@ from cofferlake.clearing.deliveries import DECLARATION
 from cofferlake.functions.clock import period_number, utc_date
 from cofferlake.functions.expressions import exprs
 from cofferlake.functions.money import total
+from cofferlake.gold.ledger import card_items
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import stack
 from cofferlake.operators.staging import lookup_table, scratch_folder
 from cofferlake.privacy.vault import Vault
 from cofferlake.settings import token_key
-from cofferlake.silver.layer import Silver
+from cofferlake.silver.published import silver_of
 from cofferlake.sources.contracts import SETTLEMENTS, TRANSACTIONS
 from cofferlake.sources.extracts import CLEARING_LINES, Extracts
 from cofferlake.sources.lake import Lake
-from cofferlake.streaming.inbound import ApplyIncrement, replay
+from cofferlake.streaming.inbound import ApplyIncrement, Inbound, catch_up
 from cofferlake.streaming.latest_state import LatestState, PostedTotals
+from cofferlake.streaming.settlement_breaks import BreakLog
 
 MONTH_ENDS = (date(2026, 7, 31), date(2026, 8, 31))
 
@@ -42,43 +47,66 @@ TRANSACTION_CHANGES = {
 }
 
 
-def _replay_transactions(spark: SparkSession, data_dir: str, ends: Sequence[date], apply: ApplyIncrement) -> None:
+def _replay_transactions(extracts: Extracts, root: str, ends: Sequence[date], apply: ApplyIncrement) -> None:
     """The initial load first, then the most recent changes, and the ones in between last."""
-    log = Extracts(spark, data_dir).table(TRANSACTIONS.entity)
-    numbered = log.selectExpr("*", f"{period_number('ingest_date', ends)} AS increment")
-    replay(numbered, TRANSACTION_CHANGES, [0, *range(len(ends), 0, -1)], apply)
+    numbered = extracts.table(TRANSACTIONS.entity).selectExpr("*", f"{period_number('ingest_date', ends)} AS increment")
+    inbound = Inbound(extracts.spark, f"{root}/inbound", f"{root}/progress", TRANSACTION_CHANGES)
+    inbound.replay(numbered, [0, *range(len(ends), 0, -1)], apply)
 
 
 def stream_latest_transactions(
-    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS
+    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS, stream_root: str | None = None
 ) -> DataFrame:
     """Keep each transaction's latest state current over overlapping, out-of-order change batches."""
-    state = LatestState.at(spark, scratch_folder(spark, "latest-transactions"), TRANSACTIONS.key, TRANSACTION_CHANGES)
-    _replay_transactions(spark, data_dir, increment_ends, state.apply)
+    root = stream_root or scratch_folder(spark, "latest-transactions")
+    state = LatestState.at(spark, f"{root}/state", TRANSACTIONS.key, TRANSACTION_CHANGES)
+    _replay_transactions(Extracts(spark, data_dir), root, increment_ends, state.apply)
     return state.current().drop("is_deleted")
 
 
 def stream_posted_totals(
-    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS
+    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS, stream_root: str | None = None
 ) -> DataFrame:
     """Maintain each account's posted total, taking back what is later changed or deleted."""
-    statuses = Silver.over_extracts(spark, data_dir).codes("transaction_statuses").select("code", "is_posted")
-    totals = PostedTotals.at(spark, scratch_folder(spark, "posted-totals"), lookup_table(statuses))
-    _replay_transactions(spark, data_dir, increment_ends, totals.apply)
+    root = stream_root or scratch_folder(spark, "posted-totals")
+    statuses = silver_of(spark, data_dir).codes("transaction_statuses").select("code", "is_posted")
+    totals = PostedTotals.at(spark, f"{root}/state", lookup_table(statuses))
+    _replay_transactions(Extracts(spark, data_dir), root, increment_ends, totals.apply)
     return totals.current()
 
 
+def follow_settlement_breaks(
+    spark: SparkSession, inbound_folder: str, lake_root: str, vault_root: str, *, ledger_dir: str | None = None
+) -> DataFrame:
+    """Land the raw clearing files that arrived since the last run; returns the log of the breaks they restated.
+
+    The ledger is that of the lake's published silver, or of the extracts in ``ledger_dir``.
+    """
+    log = BreakLog.against(Lake(spark, lake_root), card_items(silver_of(spark, ledger_dir or lake_root)))
+    catch_up(log.stream(inbound_folder, Vault(spark, vault_root), token_key(spark)))
+    return log.read()
+
+
 def stream_clearing_deliveries(
-    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    increment_ends: Sequence[date] = MONTH_ENDS,
+    stream_root: str | None = None,
+    lake_root: str | None = None,
+    vault_root: str | None = None,
 ) -> DataFrame:
-    """Land clearing files as they arrive, once per content; returns what the lake holds of each."""
-    lake, vault, key = Lake.at(spark), Vault.at(spark), token_key(spark)
-    lines = Extracts(spark, data_dir).clearing_lines
+    """Land clearing files as they arrive, once per content; returns what the lake holds of each.
+
+    The inbound folder under ``stream_root`` holds the files as they were sent, in cleartext.
+    """
+    root = stream_root or scratch_folder(spark, "clearing-stream")
+    lake, vault = Lake(spark, lake_root or f"{root}/lake"), Vault(spark, vault_root or f"{root}/vault")
+    lines, key = Extracts(spark, data_dir).clearing_lines, token_key(spark)
     increment = period_number(utc_date("min(received_at)"), increment_ends)
     arrivals = lines.groupBy("delivery_id").agg(*exprs(increment=increment))
-    replay(
+    Inbound(spark, f"{root}/inbound", f"{root}/progress", CLEARING_LINES, max_bytes=None).replay(
         lookup(lines, lookup_table(arrivals), "delivery_id", "inner"),
-        CLEARING_LINES,
         range(len(increment_ends) + 1),
         lambda arrived, _: landing.land_deliveries(arrived, lake, vault, key),
     )

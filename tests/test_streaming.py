@@ -9,7 +9,7 @@ from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
 from cofferlake.streaming.clearing_files import clearing_file_stream
 from cofferlake.streaming.inbound import Inbound
-from cofferlake.streaming.jobs import TRANSACTION_CHANGES
+from cofferlake.streaming.jobs import TRANSACTION_CHANGES, follow_settlement_breaks, stream_posted_totals
 from cofferlake.streaming.latest_state import PostedTotals
 from tests.bank import Bank, clearing_file, detail
 from tests.results import Rows, assert_same_rows
@@ -67,3 +67,40 @@ def test_an_increment_that_is_applied_again_after_a_crash_counts_once(spark, res
         inbound.catch_up(apply_and_crash)
     inbound.catch_up(totals.apply)
     assert_same_rows(Rows.of(totals.current()), results["stream_posted_totals"])
+
+
+def test_a_replay_into_the_same_root_resumes_and_adds_nothing(spark, results, tmp_path):
+    for _ in range(2):
+        totals = stream_posted_totals(spark, results.data_dir, increment_ends=(), stream_root=str(tmp_path))
+        assert_same_rows(Rows.of(totals), results["stream_posted_totals"])
+
+
+def test_each_file_restates_the_breaks_of_its_day(spark, extracts_of, tmp_path):
+    bank, cash = Bank(), {"gl_account_code": "1000", "amount": -50_000, "entry_currency_code": "EUR"}
+    bank.add("cards", 1)
+    bank.add("transactions", 1, card_id=1)
+    posting = {"source_entity_code": "transaction", "source_entity_id": 1, "posting_date": "2026-08-02"}
+    bank.add("gl_transactions", 1, **posting, entries=[cash])
+    ledger_dir, roots = extracts_of(bank), [f"{tmp_path}/{name}" for name in ("inbound", "lake", "vault")]
+
+    def arrive(*files):
+        for number, lines in files:
+            (folder := tmp_path / "inbound" / f"delivery_id={number}" / f"received_at={number}").mkdir(parents=True)
+            (folder / "made-up.csv").write_text("\n".join(lines))
+        return Rows.of(follow_settlement_breaks(spark, *roots, ledger_dir=ledger_dir))
+
+    arrive((1, clearing_file()), (2, clearing_file("T,net,EUR,1,49990", "T,net,USD,1,5", revision=2)))
+    log = arrive(
+        (3, clearing_file("T,net,EUR,1,49000", revision=4)),
+        (4, clearing_file("T,net,EUR,1,7", revision=3)),
+        (5, clearing_file("T,net,EUR,1,1000", "T,net,USD,1,0", sequence=2)),
+    )
+    assert log.pick("delivery_id", "settlement_currency", "difference", "severity", "previous_severity") == [
+        (1, "EUR", -50_000, "error", None),
+        (2, "EUR", -10, "warn", "error"),
+        (2, "USD", 5, "error", None),
+        (3, "EUR", -1_000, "error", "warn"),
+        (4, "EUR", -1_000, "error", "error"),
+        (5, "EUR", 0, "none", "error"),
+        (5, "USD", 0, "none", None),
+    ]
