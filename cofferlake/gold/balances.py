@@ -76,6 +76,17 @@ def balance_periods(silver: Silver, as_of: date) -> DataFrame:
     )
 
 
+def daily_account_balances(silver: Silver, as_of: date) -> DataFrame:
+    """Every account's end-of-day balance for every day."""
+    return each_day(balance_periods(silver, as_of)).selectExpr(
+        "account_id",
+        "balance_date",
+        "currency_code",
+        f"IF(balance_date = from_date, net_movement, CAST(0 AS {TOTAL})) AS net_movement",
+        "balance_amount",
+    )
+
+
 def daily_totals(periods: DataFrame, by: str) -> DataFrame:
     """``accounts`` and ``net_balance`` per ``by`` and day, without a row per account and day.
 

@@ -1,13 +1,15 @@
 """Versioned dimensions with stable surrogate keys."""
 
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.concurrency import for_each, together
-from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, month_of
-from cofferlake.functions.expressions import date_literal, quoted
+from cofferlake.concurrency import for_each
+from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, month_of, utc_date
+from cofferlake.functions.expressions import exprs, listed, quoted
+from cofferlake.gold.snapshot import generalised_attributes
 from cofferlake.operators.history import VALIDITY
 from cofferlake.operators.rows import constant_rows, stack
 from cofferlake.operators.rules import require_none
@@ -15,25 +17,26 @@ from cofferlake.privacy.generalise import release
 from cofferlake.quality.table_checks import repeated_keys
 from cofferlake.silver.layer import Silver
 from cofferlake.sources import storage
-from cofferlake.sources.contracts import CORE, REF_CODES
+from cofferlake.sources.contracts import CORE, DATE, REF_CODES
 
 UNKNOWN, NOT_APPLICABLE = -1, -2
 MEMBER_COLUMNS = ("member", "durable_key", *VALIDITY, "surrogate_key")
-CALENDAR_START = date(2000, 1, 1)
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """Built from the history of ``source``, which is a core entity or a code list."""
+    """Built from the history of ``source``, a core entity or a code list. ``derived`` attributes depend on the day."""
 
     source: str
     attributes: tuple[str, ...]
+    derived: Callable[[date], list[str]] = lambda as_of: []
 
     def versions(self, silver: Silver) -> DataFrame:
         """The history with ``natural_key``, ``durable_key`` and ``surrogate_key``.
 
         The surrogate key is a hash of the key and the version's start. Unlike a sequence it needs
-        no coordination, and neither a rebuild nor new rows change it.
+        no coordination, and neither a rebuild nor new rows change it. Its 63 bits collide with a
+        chance of 1 in 1,800 among 100 million versions, so every build checks them.
         """
         is_core = self.source in CORE
         history = silver.history(self.source) if is_core else silver.code_history(self.source)
@@ -45,9 +48,10 @@ class Dimension:
             f"shiftrightunsigned(xxhash64(string({key}), valid_from), 1) AS surrogate_key",
         )
 
-    def table(self, silver: Silver) -> DataFrame:
+    def table(self, silver: Silver, as_of: date) -> DataFrame:
         """The versions and the two reserved members, which unresolved facts point at."""
-        versions = self.versions(silver).selectExpr("'version' AS member", *MEMBER_COLUMNS[1:], *self.attributes)
+        attributes = (*self.attributes, *self.derived(as_of))
+        versions = self.versions(silver).selectExpr("'version' AS member", *MEMBER_COLUMNS[1:], *attributes)
         members = [("unknown", UNKNOWN), ("not_applicable", NOT_APPLICABLE)]
         reserved = constant_rows(silver.spark, ["member", "surrogate_key"], members).selectExpr(
             "*",
@@ -60,7 +64,7 @@ class Dimension:
 
 
 DIMENSIONS = {
-    "customer": Dimension("customers", ("customer_reference", "residence_country_code")),
+    "customer": Dimension("customers", ("customer_reference",), generalised_attributes),
     "account": Dimension(
         "accounts",
         (
@@ -81,31 +85,46 @@ DIMENSIONS = {
 }
 
 
-def date_dimension(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """One row per calendar date of an inclusive range."""
-    days = spark.range(0, (last - first).days + 1, numPartitions=1)
-    return days.selectExpr(f"date_add({date_literal(first)}, int(id)) AS calendar_date").selectExpr(
+def _dates(table: DataFrame) -> DataFrame:
+    """Every date and instant of a table as a ``calendar_date``, but for the bounds of validity."""
+    dated = [
+        name if kind == "date" else utc_date(name)
+        for name, kind in table.dtypes
+        if kind in ("date", "timestamp") and name not in VALIDITY and not name.endswith("_version")
+    ]
+    return table.selectExpr(f"explode(CAST(array({listed(dated)}) AS ARRAY<DATE>)) AS calendar_date")
+
+
+def cover_dates(spark: SparkSession, path: str, tables: Iterable[DataFrame]) -> DataFrame:
+    """Extend the date dimension until it runs without a gap over all dates of the tables; returns its dates."""
+    held = storage.read_table(spark, path, {"calendar_date": DATE})
+    span = exprs("coalesce(unix_date(min(calendar_date)), 0)", "coalesce(unix_date(max(calendar_date)) + 1, 0)")
+    first, end = stack([held, *map(_dates, tables)]).agg(*span).first()
+    days = spark.range(first, end, numPartitions=1).selectExpr("date_from_unix_date(int(id)) AS calendar_date")
+    missing = days.join(held, "calendar_date", "left_anti").selectExpr(
         "calendar_date",
         f"{month_of('calendar_date')} AS month_start",
         "day(last_day(calendar_date)) AS days_in_month",
         "calendar_date = last_day(calendar_date) AS is_month_end",
         "weekday(calendar_date) < 5 AS is_weekday",
     )
+    missing.write.mode("append").parquet(path)
+    return storage.read_table(spark, path, {"calendar_date": DATE})
+
+
+def checked_members(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The members of all stored dimensions, once their surrogate keys are found to be unique."""
+    members = stack(rows.selectExpr(f"{quoted(name)} AS dimension", *MEMBER_COLUMNS) for name, rows in tables.items())
+    require_none(repeated_keys(members, ["dimension", "surrogate_key"]), "surrogate keys collide")
+    return members
 
 
 def write_dimensions(silver: Silver, root: str, as_of: date) -> DataFrame:
-    """Write one table per dimension and a date dimension; returns all members as read back."""
+    """Rebuild one table per dimension and extend the date dimension; returns all members as read back."""
 
-    def write(name: str) -> DataFrame:
-        table = storage.stored(DIMENSIONS[name].table(silver), f"{root}/dim_{name}")
-        return table.selectExpr(f"{quoted(name)} AS dimension", *MEMBER_COLUMNS)
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, storage.rebuilt(DIMENSIONS[name].table(silver, as_of), f"{root}/dim_{name}")
 
-    dates = date_dimension(silver.spark, CALENDAR_START, date(as_of.year + 1, 12, 31))
-    tables, _ = together(
-        silver.spark,
-        lambda: for_each(silver.spark, write, DIMENSIONS),
-        lambda: storage.write_table(dates, f"{root}/dim_date"),
-    )
-    members = stack(tables)
-    require_none(repeated_keys(members, ["dimension", "surrogate_key"]), "surrogate keys collide")
-    return members
+    spark, tables = silver.spark, dict(for_each(silver.spark, write, DIMENSIONS))
+    cover_dates(spark, f"{root}/dim_date", [*tables.values(), constant_rows(spark, ["as_of"], [(as_of,)])])
+    return checked_members(tables)

@@ -1,22 +1,24 @@
 """Fact tables. Every fact points at the dimension versions valid when it happened, and none is dropped."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from datetime import time
+from dataclasses import dataclass, field
+from datetime import date, time
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cofferlake.concurrency import for_each, once, together
 from cofferlake.functions.clock import instant, utc_date
-from cofferlake.functions.expressions import exprs
-from cofferlake.gold.dimensions import DIMENSIONS, NOT_APPLICABLE, UNKNOWN
+from cofferlake.functions.expressions import exprs, listed, quoted
+from cofferlake.gold.balances import daily_account_balances
+from cofferlake.gold.dimensions import DIMENSIONS, NOT_APPLICABLE, UNKNOWN, cover_dates
 from cofferlake.gold.holders import with_primary_holder
-from cofferlake.gold.loans import IS_LOAN
-from cofferlake.operators.rows import list_elements
+from cofferlake.gold.loans import LOAN_BALANCE_COLUMNS, daily_loan_balances
+from cofferlake.operators.rows import list_elements, stack
 from cofferlake.operators.temporal import VersionIndex
 from cofferlake.silver.layer import Silver
 from cofferlake.silver.movements import PAYMENT, TRANSACTION
+from cofferlake.silver.tables import TABLES
 from cofferlake.sources import storage
 
 
@@ -34,15 +36,17 @@ def _version_index(silver: Silver, dimension: str) -> VersionIndex:
 class Fact:
     """``references`` gives the column that refers to each dimension, which is resolved as of ``at``.
 
-    A reference that doesn't resolve points at the unknown member. Only for the ``optional``
-    dimensions does a null mean that there is nothing to resolve.
+    A reference that doesn't resolve points at the unknown member. A null means that there is nothing
+    to resolve only for the ``optional`` dimensions, and only under the condition given with each.
+    ``day`` dates a stored fact.
     """
 
     rows: Callable[[Silver], DataFrame]
     at: str
+    day: str
     columns: tuple[str, ...]
     references: Mapping[str, str]
-    optional: tuple[str, ...] = ()
+    optional: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, silver: Silver) -> DataFrame:
         rows, indexes = together(
@@ -61,8 +65,8 @@ class Fact:
         ).selectExpr("*", f"{unknown} AS unknown_keys")
 
     def _surrogate_key(self, name: str) -> str:
-        for_null = NOT_APPLICABLE if name in self.optional else UNKNOWN
-        return f"coalesce({name}_sk, IF({name}_key IS NULL, {for_null}, {UNKNOWN})) AS {name}_sk"
+        has_none = f"{name}_key IS NULL AND {self.optional.get(name, 'false')}"
+        return f"coalesce({name}_sk, IF({has_none}, {NOT_APPLICABLE}, {UNKNOWN})) AS {name}_sk"
 
 
 def _end_of(day: str) -> str:
@@ -76,13 +80,15 @@ FACTS = {
     "transactions": Fact(
         lambda silver: with_primary_holder(silver, silver.in_euro(TRANSACTION)),
         "booked_at",
+        "booking_date",
         ("transaction_id", f"{utc_date('booked_at')} AS booking_date", "amount_eur"),
         {"account": "account_id", "card": "card_id", "merchant": "merchant_code", "customer": "customer_id"},
-        optional=("card", "merchant"),
+        optional={"card": "true", "merchant": "true"},
     ),
     "payments": Fact(
         lambda silver: with_primary_holder(silver, silver.in_euro(PAYMENT)),
         "initiated_at",
+        "initiation_date",
         (
             "payment_id",
             f"{utc_date('initiated_at')} AS initiation_date",
@@ -96,28 +102,32 @@ FACTS = {
     "ledger_entries": Fact(
         lambda silver: list_elements(silver.current("gl_transactions"), "entries", "entry_no"),
         _end_of("posting_date"),
+        "posting_date",
         ("gl_transaction_id", "entry_no", "posting_date", "gl_account_code", "entry_side_code", "amount"),
         {"account": "account_id", "currency": "entry_currency_code"},
-        optional=("account",),
+        optional={"account": "true"},
     ),
     "fraud_alerts": Fact(
         lambda silver: with_primary_holder(
             silver, list_elements(silver.current("transactions"), "fraud_alerts", "alert_no")
         ),
         "coalesce(alerted_at, booked_at)",
+        utc_date("alerted_at"),
         ("transaction_id", "alert_no", "alerted_at", "dispositioned_at"),
         {"detection_rule": "fraud_rule_code", "card": "card_id", "customer": "customer_id"},
-        optional=("card",),
+        optional={"card": "true"},
     ),
     "login_sessions": Fact(
         lambda silver: silver.current("login_sessions"),
         "started_at",
+        utc_date("started_at"),
         ("login_session_id", "started_at", "ended_at", "channel_code", "login_outcome_code"),
         {"customer": "customer_id"},
     ),
     "loan_applications": Fact(
         lambda silver: silver.current("loan_applications"),
         "applied_at",
+        utc_date("applied_at"),
         (
             "loan_application_id",
             "applied_at",
@@ -130,31 +140,83 @@ FACTS = {
         _LENDING,
     ),
     "loan_installments": Fact(
-        lambda silver: list_elements(
-            silver.current("loan_applications").where(IS_LOAN), "installments", "installment_no"
-        ),
+        lambda silver: list_elements(silver.current("loan_applications"), "installments", "installment_no"),
         _end_of("due_date"),
+        "due_date",
         ("loan_application_id", "installment_no", "loan_id", "due_date", "due_amount", "paid_amount", "paid_at"),
         _LENDING,
     ),
     "card_settlements": Fact(
         lambda silver: silver.card_settlements(),
         _end_of("clearing_date"),
-        ("settlement_date", "file_sequence", "transaction_reference", "transaction_id", "network", "settlement_amount"),
+        "clearing_date",
+        (
+            "settlement_date",
+            "file_sequence",
+            "transaction_reference",
+            "transaction_id",
+            "clearing_date",
+            "network",
+            "settlement_amount",
+        ),
         {"card": "card_id", "merchant": "merchant_code", "currency": "settlement_currency"},
-        optional=("merchant",),
+        optional={"merchant": "transaction_id IS NOT NULL"},
     ),
 }
 
 
-def unknown_members(facts: DataFrame, dimensions: list[str]) -> DataFrame:
-    """Per dimension, how many facts point at its unknown member."""
-    counts = facts.agg(*exprs(*(f"count_if({name}_sk = {UNKNOWN}) AS {name}" for name in dimensions)))
-    return counts.unpivot([], dimensions, "dimension", "unknown_facts")
+def daily_facts(as_of: date) -> dict[str, Fact]:
+    """The facts with a row for every day, by table name."""
+    return {
+        "account_balance_daily": Fact(
+            partial(daily_account_balances, as_of=as_of),
+            _end_of("balance_date"),
+            "balance_date",
+            ("account_id", "balance_date", "currency_code", "net_movement", "balance_amount"),
+            {"account": "account_id", "currency": "currency_code"},
+        ),
+        "loan_balance_daily": Fact(
+            lambda silver: daily_loan_balances(silver.current("loan_applications"), as_of),
+            _end_of("balance_date"),
+            "balance_date",
+            LOAN_BALANCE_COLUMNS,
+            {"loan_product": "loan_product_code", "currency": "currency_code"},
+        ),
+        "daily_fx_calendar": Fact(
+            lambda silver: silver.fx_calendar(),
+            _end_of("calendar_date"),
+            "calendar_date",
+            tuple(TABLES["daily_fx_calendar"].columns),
+            {"currency": "currency_code"},
+        ),
+    }
+
+
+def member_usage(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many ``facts`` of each stored table point at each ``dimension`` and ``surrogate_key``."""
+
+    def references(table: str, facts: DataFrame) -> DataFrame:
+        keys = [f"{quoted(name)}, {name}_sk" for name in DIMENSIONS if f"{name}_sk" in facts.columns]
+        pairs = f"stack({len(keys)}, {listed(keys)}) AS (dimension, surrogate_key)"
+        return facts.selectExpr(f"{quoted(table)} AS table_name", pairs)
+
+    used = stack(references(table, facts) for table, facts in tables.items())
+    return used.groupBy(*used.columns).agg(*exprs(facts="count(*)"))
+
+
+def unknown_members(usage: DataFrame) -> DataFrame:
+    """Per table and dimension of a ``member_usage``, how many facts point at the unknown member."""
+    unknown = f"sum(IF(surrogate_key = {UNKNOWN}, facts, 0))"
+    return usage.groupBy("table_name", "dimension").agg(*exprs(unknown_facts=unknown))
 
 
 def write_fact(silver: Silver, name: str, root: str) -> DataFrame:
-    """Write a fact table and its report of unknown members; returns the facts as read back."""
-    facts = storage.stored(FACTS[name].table(silver), f"{root}/fact_{name}")
-    storage.write_table(unknown_members(facts, list(FACTS[name].references)), f"{root}/fact_{name}_unknown_members")
+    """Rebuild a fact table and its report of unknown members, and extend the date dimension to cover it."""
+    table = f"fact_{name}"
+    facts = storage.rebuilt(FACTS[name].table(silver), f"{root}/{table}", FACTS[name].day)
+    together(
+        silver.spark,
+        lambda: storage.rebuilt(unknown_members(member_usage({table: facts})), f"{root}/{table}_unknown_members"),
+        lambda: cover_dates(silver.spark, f"{root}/dim_date", [facts]),
+    )
     return facts

@@ -1,28 +1,27 @@
-"""Gold tables, computed from a folder of extracts."""
+"""Gold tables, computed from a folder of extracts or from the published silver of a lake."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.functions.clock import utc_date
-from cofferlake.functions.money import TOTAL
 from cofferlake.gold import balances, dimensions, facts, holders, ledger, loans, snapshot
 from cofferlake.operators.staging import scratch_folder
 from cofferlake.settings import AS_OF
 from cofferlake.silver.addresses import with_residence
-from cofferlake.silver.layer import Silver
+from cofferlake.silver.published import silver_of
 
 
 def gold_dimensions(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, gold_root: str | None = None
 ) -> DataFrame:
     """Write the versioned dimensions, with stable surrogate keys; returns all their members."""
-    silver = Silver.over_extracts(spark, data_dir)
+    silver = silver_of(spark, data_dir)
     return dimensions.write_dimensions(silver, gold_root or scratch_folder(spark, "gold"), as_of)
 
 
 def _fact(spark: SparkSession, data_dir: str, name: str, gold_root: str | None) -> DataFrame:
-    return facts.write_fact(Silver.over_extracts(spark, data_dir), name, gold_root or scratch_folder(spark, "gold"))
+    return facts.write_fact(silver_of(spark, data_dir), name, gold_root or scratch_folder(spark, "gold"))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str, *, gold_root: str | None = None) -> DataFrame:
@@ -67,12 +66,12 @@ def fact_card_settlements(spark: SparkSession, data_dir: str, *, gold_root: str
 
 def bridge_account_holder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link accounts to holders so that people count once and money is split by ownership."""
-    return holders.account_holder_bridge(Silver.over_extracts(spark, data_dir))
+    return holders.account_holder_bridge(silver_of(spark, data_dir))
 
 
 def address_on_booking_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each transaction at the address that its account's primary holder had on that day."""
-    silver = Silver.over_extracts(spark, data_dir)
+    silver = silver_of(spark, data_dir)
     bookings = silver.current("transactions").selectExpr(
         "transaction_id", "account_id", f"{utc_date('booked_at')} AS booking_date"
     )
@@ -89,47 +88,33 @@ def address_on_booking_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_balance_daily(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Every account's end-of-day balance for every day, from its posted movements."""
-    periods = balances.balance_periods(Silver.over_extracts(spark, data_dir), as_of)
-    return balances.each_day(periods).selectExpr(
-        "account_id",
-        "balance_date",
-        "currency_code",
-        f"IF(balance_date = from_date, net_movement, CAST(0 AS {TOTAL})) AS net_movement",
-        "balance_amount",
-    )
+    return balances.daily_account_balances(silver_of(spark, data_dir), as_of)
 
 
 def loan_balance_daily(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Every loan's outstanding principal and days past due for every day since it was paid out."""
-    periods = loans.loan_periods(Silver.over_extracts(spark, data_dir).current("loan_applications"), as_of)
-    return balances.each_day(periods).selectExpr(
-        "loan_application_id",
-        "balance_date",
-        "loan_id",
-        "currency_code",
-        "outstanding_principal",
-        f"{loans.days_past_due('balance_date')} AS days_past_due",
-    )
+    applications = silver_of(spark, data_dir).current("loan_applications")
+    return loans.daily_loan_balances(applications, as_of).selectExpr(*loans.LOAN_BALANCE_COLUMNS)
 
 
 def amortisation_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan book as level-payment installments, split into interest and principal."""
-    return loans.level_payment_schedule(Silver.over_extracts(spark, data_dir).current("loan_applications"))
+    return loans.level_payment_schedule(silver_of(spark, data_dir).current("loan_applications"))
 
 
 def ledger_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posted movement as a balanced pair of ledger lines."""
-    return ledger.double_entries(ledger.posted_movements(Silver.over_extracts(spark, data_dir)))
+    return ledger.double_entries(ledger.posted_movements(silver_of(spark, data_dir)))
 
 
 def ledger_card_items(spark: SparkSession, data_dir: str, *, lag_days: int = ledger.SETTLEMENT_LAG_DAYS) -> DataFrame:
     """The ledger's cash lines, attributed to a card network and a settlement date."""
-    return ledger.card_items(Silver.over_extracts(spark, data_dir), lag_days)
+    return ledger.card_items(silver_of(spark, data_dir), lag_days)
 
 
 def export_gold_snapshot(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, export_root: str | None = None
 ) -> DataFrame:
     """Publish a dated customer snapshot in which quasi-identifiers appear only generalised."""
-    customers = snapshot.customer_snapshot(Silver.over_extracts(spark, data_dir).current("customers"), as_of)
+    customers = snapshot.customer_snapshot(silver_of(spark, data_dir).current("customers"), as_of)
     return snapshot.export_snapshot(customers, export_root or scratch_folder(spark, "exports"))

@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 from cofferlake.functions.clock import utc_date
 from cofferlake.functions.expressions import date_literal, exprs
 from cofferlake.functions.money import MONEY, TOTAL
+from cofferlake.gold.balances import each_day
 from cofferlake.operators.rows import spread
 
 IS_LOAN = "loan_id IS NOT NULL AND disbursed_date IS NOT NULL AND principal_amount IS NOT NULL"
 
+LOAN_BALANCE_COLUMNS = (
+    "loan_application_id",
+    "balance_date",
+    "loan_id",
+    "currency_code",
+    "outstanding_principal",
+    "days_past_due",
+)
+
 _TERMS = (
     "loan_application_id",
     "loan_id",
@@ -73,6 +83,12 @@ def days_past_due(day: str) -> str:
     return f"greatest(datediff({day}, oldest_unpaid_date), 0)"
 
 
+def daily_loan_balances(applications: DataFrame, as_of: date) -> DataFrame:
+    """The loan periods with a row per ``balance_date``, and the ``days_past_due`` on it."""
+    days = each_day(loan_periods(applications, as_of))
+    return days.selectExpr("*", f"{days_past_due('balance_date')} AS days_past_due")
+
+
 def _level_payment(*columns: str) -> Column:
     """The annuity, in units of 1e-4, from principal and rate in their smallest units and the term.
 

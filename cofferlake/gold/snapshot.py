@@ -1,6 +1,6 @@
 """The customer snapshot that leaves the lake."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -11,21 +11,24 @@ from cofferlake.sources import storage
 from cofferlake.sources.contracts import CUSTOMERS
 
 
-def customer_snapshot(customers: DataFrame, as_of: date) -> DataFrame:
-    """One row per current customer, with quasi-identifiers generalised as of the day."""
-    day = date_literal(as_of)
-    return customers.selectExpr("*", f"{residence_on(day)} AS residence").selectExpr(
-        "customer_id",
-        f"{day} AS snapshot_date",
+def generalised_attributes(as_of: date) -> list[str]:
+    """A customer's quasi-identifiers, generalised as of the day."""
+    residence = residence_on(date_literal(as_of))
+    return [
         f"{band_on('age', as_of)} AS age_band",
         f"{band_on('tenure', as_of)} AS tenure_band",
         "residence_country_code",
-        "residence.postal_district",
-        "residence.country_code AS address_country_code",
-    )
+        f"{residence}.postal_district AS postal_district",
+        f"{residence}.country_code AS address_country_code",
+    ]
+
+
+def customer_snapshot(customers: DataFrame, as_of: date) -> DataFrame:
+    """One row per current customer, with quasi-identifiers generalised as of the day."""
+    day = f"{date_literal(as_of)} AS snapshot_date"
+    return customers.selectExpr("customer_id", day, *generalised_attributes(as_of))
 
 
 def export_snapshot(snapshot: DataFrame, root: str) -> DataFrame:
     """Publish customer rows in a new, timestamped folder beside the earlier ones, if the guard allows."""
-    folder = f"{root}/customers-{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
-    return storage.stored(release(snapshot, CUSTOMERS), folder)
+    return storage.stored(release(snapshot, CUSTOMERS), storage.new_folder(root, "customers"))

@@ -1,4 +1,4 @@
-"""Business reports, computed from a folder of extracts."""
+"""Business reports, computed from a folder of extracts or from the published silver of a lake."""
 
 import logging
 from datetime import date
@@ -12,7 +12,7 @@ from cofferlake.operators.rows import constant_rows
 from cofferlake.operators.staging import materialise, scratch_folder
 from cofferlake.privacy.vault import vault_entries
 from cofferlake.settings import AS_OF, token_key
-from cofferlake.silver.layer import Silver
+from cofferlake.silver.published import silver_of
 from cofferlake.sources import storage
 from cofferlake.sources.extracts import Extracts
 
@@ -21,33 +21,33 @@ logger = logging.getLogger(__name__)
 
 def monthly_eur_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly customer-initiated volume in euro by currency, with carried, missing and provisional rates."""
-    return volume.monthly_euro_volume(Silver.over_extracts(spark, data_dir))
+    return volume.monthly_euro_volume(silver_of(spark, data_dir))
 
 
 def approx_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick monthly profile of transacting accounts and typical amounts, for watching drift."""
-    return volume.sketched_activity(Silver.over_extracts(spark, data_dir))
+    return volume.sketched_activity(silver_of(spark, data_dir))
 
 
 def account_activity(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Monthly active accounts and their growth by country and product."""
-    return growth.account_activity(Silver.over_extracts(spark, data_dir), as_of)
+    return growth.account_activity(silver_of(spark, data_dir), as_of)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Each signup cohort's share of active customers over its first twelve months."""
-    return growth.cohort_retention(Silver.over_extracts(spark, data_dir), as_of)
+    return growth.cohort_retention(silver_of(spark, data_dir), as_of)
 
 
 def deposit_balances(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Net month-end customer deposits by currency and account type."""
-    return growth.deposit_balances(Silver.over_extracts(spark, data_dir), as_of)
+    return growth.deposit_balances(silver_of(spark, data_dir), as_of)
 
 
 def interchange_revenue(spark: SparkSession, data_dir: str, *, findings_path: str | None = None) -> DataFrame:
     """Interchange by month, merchant category and country; records a finding for each blanked month."""
-    report = materialise(revenue.interchange_revenue(Silver.over_extracts(spark, data_dir)))
-    findings_path = findings_path or scratch_folder(spark, "interchange-findings")
+    report = materialise(revenue.interchange_revenue(silver_of(spark, data_dir)))
+    findings_path = storage.new_folder(findings_path or scratch_folder(spark, "interchange-findings"))
     if blanked := storage.write_table(revenue.blanked_months(report), findings_path):
         logger.info("%d months have unpriced card transactions; see %s", blanked, findings_path)
     return report
@@ -55,39 +55,39 @@ def interchange_revenue(spark: SparkSession, data_dir: str, *, findings_path: st
 
 def revenue_per_customer(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Monthly fee and interchange revenue of active customers, by ownership share."""
-    return revenue.revenue_per_customer(Silver.over_extracts(spark, data_dir), as_of)
+    return revenue.revenue_per_customer(silver_of(spark, data_dir), as_of)
 
 
 def net_interest(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Monthly interest income on the loan book by product and vintage, before funding cost."""
-    return revenue.net_interest(Silver.over_extracts(spark, data_dir), as_of)
+    return revenue.net_interest(silver_of(spark, data_dir), as_of)
 
 
 def delinquency(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """30, 60 and 90-day delinquency by vintage, weighted by value and by count."""
-    return credit.delinquency(Silver.over_extracts(spark, data_dir), as_of)
+    return credit.delinquency(silver_of(spark, data_dir), as_of)
 
 
 def underwriting(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Approval rates and twelve-month default rates by decision month and risk band."""
-    return credit.underwriting(Silver.over_extracts(spark, data_dir), as_of)
+    return credit.underwriting(silver_of(spark, data_dir), as_of)
 
 
 def loan_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's days to decision, to disbursement and to first payment."""
-    return credit.loan_lifecycle(Silver.over_extracts(spark, data_dir))
+    return credit.loan_lifecycle(silver_of(spark, data_dir))
 
 
 def alert_performance(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Fraud alert precision, false-positive rate and backlog by rule and month of disposition."""
-    return alerts.alert_performance(Silver.over_extracts(spark, data_dir), as_of)
+    return alerts.alert_performance(silver_of(spark, data_dir), as_of)
 
 
 def alert_outcome_summary(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, seasoning_days: int = 14
 ) -> DataFrame:
     """The confirmed-fraud rate and days to disposition, with and without the bias of recent alerts."""
-    return alerts.alert_outcomes(Silver.over_extracts(spark, data_dir), as_of, seasoning_days)
+    return alerts.alert_outcomes(silver_of(spark, data_dir), as_of, seasoning_days)
 
 
 def alert_triage_model(
@@ -95,10 +95,10 @@ def alert_triage_model(
 ) -> DataFrame:
     """Learn from dispositions before the cut-off and score the alerts raised since.
 
-    The model and its quality on those later alerts are saved under ``model_root``.
+    The model and its quality on those later alerts are saved as a new build under ``model_root``.
     """
-    root = model_root or scratch_folder(spark, "alert-triage")
-    labelled = materialise(triage.labelled_alerts(alerts.fraud_alerts(Silver.over_extracts(spark, data_dir)), cut_off))
+    root = storage.new_folder(model_root or scratch_folder(spark, "alert-triage"))
+    labelled = materialise(triage.labelled_alerts(alerts.fraud_alerts(silver_of(spark, data_dir)), cut_off))
     model = triage.TriageModel.train(labelled.where("is_training"))
     scored = model.score(labelled.where("is_new"))
     quality, _ = together(spark, lambda: triage.ranking_quality(scored), lambda: model.save(f"{root}/model"))
@@ -109,22 +109,22 @@ def alert_triage_model(
 
 def login_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of digital, customer-initiated transactions that followed a login by the primary holder."""
-    return logins.login_coverage(Silver.over_extracts(spark, data_dir))
+    return logins.login_coverage(silver_of(spark, data_dir))
 
 
 def device_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of transactions that followed a login from an unrecognised device."""
-    return logins.device_risk(Silver.over_extracts(spark, data_dir))
+    return logins.device_risk(silver_of(spark, data_dir))
 
 
 def structuring_candidates(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Customers whose cash deposits stay under the reporting threshold singly but reach it in a week."""
-    return compliance.structuring_candidates(Silver.over_extracts(spark, data_dir), as_of)
+    return compliance.structuring_candidates(silver_of(spark, data_dir), as_of)
 
 
 def sanctions_exposure(spark: SparkSession, data_dir: str, *, vault_root: str | None = None) -> DataFrame:
     """Which customers dealt with counterparties matched to the sanctions list, and for how much."""
-    silver = Silver.over_extracts(spark, data_dir)
+    silver = silver_of(spark, data_dir)
     entries = vault_entries(Extracts(spark, data_dir), token_key(spark), vault_root, ["payments"])
     matches, _ = together(spark, lambda: screen_counterparties(silver, entries), lambda: silver.rate_book)
     return compliance.sanctions_exposure(silver, matches)
@@ -132,19 +132,19 @@ def sanctions_exposure(spark: SparkSession, data_dir: str, *, vault_root: str |
 
 def cross_border_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-border payment volume and decline rate by corridor, never netting directions."""
-    return compliance.cross_border_payments(Silver.over_extracts(spark, data_dir))
+    return compliance.cross_border_payments(silver_of(spark, data_dir))
 
 
 def fx_exposure(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The daily net customer balance per currency and its value in euro."""
-    return treasury.fx_exposure(Silver.over_extracts(spark, data_dir), as_of)
+    return treasury.fx_exposure(silver_of(spark, data_dir), as_of)
 
 
 def gl_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether total debits equal total credits, for every posting date and currency."""
-    return treasury.ledger_integrity(Silver.over_extracts(spark, data_dir))
+    return treasury.ledger_integrity(silver_of(spark, data_dir))
 
 
 def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded breaks between the card networks' file totals and the bank's ledger."""
-    return treasury.settlement_reconciliation(Silver.over_extracts(spark, data_dir))
+    return treasury.settlement_reconciliation(silver_of(spark, data_dir))

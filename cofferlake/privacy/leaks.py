@@ -3,16 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from cofferlake.functions.expressions import exprs, listed, quoted, text_array
+from cofferlake.functions.expressions import exprs, listed, quoted
 from cofferlake.functions.json_values import json_escaped
 from cofferlake.functions.names import stripped
-from cofferlake.functions.tokens import is_cleartext
 from cofferlake.operators.rows import stack
 from cofferlake.operators.search import find_substrings
-from cofferlake.sources.contracts import CONTRACTS, CORE, SANCTIONS_ENTITIES, SOURCES
-from cofferlake.sources.lake import Lake
+from cofferlake.sources.contracts import CORE
 
 FREE_TEXT = {"payments": "remittance_reference", "gl_transactions": "description"}
 
@@ -30,31 +27,6 @@ def free_text(logs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _text_values(value: str, data_type: DataType) -> list[str]:
-    """Expressions for arrays that together hold every string inside a value."""
-    if isinstance(data_type, StructType):
-        return [texts for field in data_type for texts in _text_values(f"{value}.{field.name}", field.dataType)]
-    if isinstance(data_type, ArrayType):
-        inside = _text_values("element", data_type.elementType)
-        return [f"coalesce(flatten(transform({value}, element -> {texts})), array())" for texts in inside]
-    return [f"array({value})"] if isinstance(data_type, StringType) else []
-
-
-def stored_texts(lake: Lake) -> DataFrame:
-    """Every distinct string in a lake's bronze and quarantine files, with its batch as ``record_key``."""
-    tables = {entity: lake.bronze_files(contract) for entity, contract in CONTRACTS.items()}
-    tables |= {f"quarantine.{source}": lake.quarantine(source) for source in SOURCES}
-    texts = stack(
-        rows.selectExpr("batch_id", "struct(*) AS stored").selectExpr(
-            f"{quoted(name)} AS entity",
-            "batch_id AS record_key",
-            f"explode(concat({listed(_text_values('stored', rows.schema))})) AS text",
-        )
-        for name, rows in tables.items()
-    )
-    return texts.where(is_cleartext("text")).distinct()
-
-
 def written_forms(entries: DataFrame) -> DataFrame:
     """Per ``token`` the ``forms`` its value can take: plain or stripped, and escaped for JSON or CSV."""
     escapes = ("v", json_escaped("v", False), json_escaped("v", True), """replace(v, '"', '""')""")
@@ -63,33 +35,18 @@ def written_forms(entries: DataFrame) -> DataFrame:
     return entries.selectExpr("token", f"IF({has_variants}, array_distinct({every_form}), array(raw_value)) AS forms")
 
 
-def unsearchable_values(entries: DataFrame) -> int:
-    """How many vault values are too short to be searched in any form."""
-    return written_forms(entries).where(f"forall(forms, f -> octet_length(f) < {SHORTEST_FORM_BYTES})").count()
-
+def unsearchable_tokens(entries: DataFrame) -> DataFrame:
+    """The tokens of the vault values that are too short to be searched in any form."""
+    return written_forms(entries).where(f"forall(forms, f -> octet_length(f) < {SHORTEST_FORM_BYTES})").select("token")
 
-def cleartext_hits(texts: DataFrame, entries: DataFrame, excused: DataFrame | None = None) -> DataFrame:
-    """The tokens whose value occurs in a record's text, with the length of the longest form found.
 
-    ``excused`` lists pairs of ``entity`` and ``token`` that are public there, such as the names on
-    a sanctions list.
-    """
+def occurrences(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The texts' other columns with a ``token`` and ``needle_bytes``, for each occurrence of a value's form."""
     needles = written_forms(entries).selectExpr("token", "explode_outer(forms) AS needle")
-    hits = (
-        find_substrings(texts, needles, SHORTEST_FORM_BYTES)
-        .groupBy("entity", "record_key", "token")
-        .agg(*exprs(form_bytes="max(needle_bytes)"))
-    )
-    if excused is not None:
-        hits = hits.join(excused, ["entity", "token"], "left_anti").select(*hits.columns)
-    return hits
+    return find_substrings(texts, needles, SHORTEST_FORM_BYTES)
 
 
-def lake_leaks(lake: Lake, entries: DataFrame) -> DataFrame:
-    """Vault values anywhere in a lake. What the sanctions list itself publishes is excused there only."""
-    published = lake.bronze_files(SANCTIONS_ENTITIES).selectExpr(
-        "'' AS entity", "'' AS record_key", "_raw_payload AS text"
-    )
-    places = text_array([SANCTIONS_ENTITIES.entity, f"quarantine.{SANCTIONS_ENTITIES.source}"])
-    excused = cleartext_hits(published, entries).selectExpr(f"explode({places}) AS entity", "token")
-    return cleartext_hits(stored_texts(lake), entries, excused).withColumnRenamed("record_key", "batch_id")
+def cleartext_hits(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The tokens whose value occurs in a record's text, with the length of the longest form found."""
+    found = occurrences(texts, entries).groupBy("entity", "record_key", "token")
+    return found.agg(*exprs(form_bytes="max(needle_bytes)"))

@@ -1,4 +1,4 @@
-"""Audits, checks and monitoring reports over a folder of extracts."""
+"""Audits, checks and monitoring reports over a folder of extracts. Those on silver also take a lake."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -16,8 +16,8 @@ from cofferlake.operators.rules import require_none
 from cofferlake.operators.staging import materialise, scratch_folder
 from cofferlake.quality import audits, freshness, lake_checks, loads, log_checks, profiles, silver_checks, table_checks
 from cofferlake.settings import AS_OF
-from cofferlake.silver.layer import Silver
 from cofferlake.silver.movements import IS_RECURRING_PRICE, MOVEMENTS
+from cofferlake.silver.published import silver_of
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES
 from cofferlake.sources.extracts import Extracts
@@ -26,32 +26,32 @@ from cofferlake.sources.lake import Lake
 
 def audit_movement_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movements and card issues outside their account's life, and transactions outside their card's."""
-    return audits.outside_validity(Silver.over_extracts(spark, data_dir))
+    return audits.outside_validity(silver_of(spark, data_dir))
 
 
 def audit_account_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose ownership doesn't add up, and customers who were minors at their first opening."""
-    return audits.ownership_problems(Silver.over_extracts(spark, data_dir))
+    return audits.ownership_problems(silver_of(spark, data_dir))
 
 
 def audit_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose stored balance differs from the sum of their posted movements."""
-    return audits.balance_differences(Silver.over_extracts(spark, data_dir))
+    return audits.balance_differences(silver_of(spark, data_dir))
 
 
 def audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings that don't balance, and posted movements that never reached the ledger."""
-    return audits.ledger_problems(Silver.over_extracts(spark, data_dir))
+    return audits.ledger_problems(silver_of(spark, data_dir))
 
 
 def audit_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan against its approval, and its installments against the loan."""
-    return audits.loan_problems(Silver.over_extracts(spark, data_dir))
+    return audits.loan_problems(silver_of(spark, data_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rows that point at a parent which is missing or deleted."""
-    return audits.dangling_references(Silver.over_extracts(spark, data_dir))
+    return audits.dangling_references(silver_of(spark, data_dir))
 
 
 def audit_row_rules(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -70,7 +70,7 @@ def check_grain_and_nulls(
     """The generic table tests on every core log; the offending keys are written to ``offenders_path``."""
     logs = Extracts(spark, data_dir).core_logs()
     path = offenders_path or scratch_folder(spark, "offenders")
-    offenders = storage.stored(log_checks.grain_offenders(row_headers(logs)), path)
+    offenders = storage.rebuilt(log_checks.grain_offenders(row_headers(logs)), path)
     return log_checks.table_test_results(logs, offenders, least_rows, least_each_way)
 
 
@@ -84,7 +84,7 @@ def find_hard_deletes(
 ) -> DataFrame:
     """Rows that silver holds although the source's list of ``entity`` and ``record_key`` lacks them."""
     source_keys = spark.read.schema("entity STRING, record_key BIGINT").parquet(source_keys_path)
-    return audits.physically_deleted(Silver.over_extracts(spark, data_dir), source_keys, entities)
+    return audits.physically_deleted(silver_of(spark, data_dir), source_keys, entities)
 
 
 def check_rereads_agree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,25 +94,25 @@ def check_rereads_agree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_facts_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that don't meet exactly one version of their account, card or customer at their own instant."""
-    return audits.facts_without_one_version(Silver.over_extracts(spark, data_dir))
+    return audits.facts_without_one_version(silver_of(spark, data_dir))
 
 
 def check_fx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency, whether the rate calendar follows the conversion rule and how many movements lack a rate."""
-    silver = Silver.over_extracts(spark, data_dir)
+    silver = silver_of(spark, data_dir)
     calendar = silver.fx_calendar()
     movements = stack(silver.in_euro(kind).withColumnRenamed(kind.currency, "currency_code") for kind in MOVEMENTS)
-    return silver_checks.rate_coverage(calendar, silver.rate_book, movements)
+    return silver_checks.rate_coverage(calendar, materialise(silver.bronze.rates()), movements)
 
 
 def check_interval_tiling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residential addresses that follow one another with a gap, an overlap or a needless split."""
-    return silver_checks.address_problems(Silver.over_extracts(spark, data_dir).current("customers"))
+    return silver_checks.address_problems(silver_of(spark, data_dir).current("customers"))
 
 
 def check_settlement_records(spark: SparkSession, data_dir: str, *, lag_days: int = SETTLEMENT_LAG_DAYS) -> DataFrame:
     """Each winning clearing file against its own trailers and the agreed settlement lag."""
-    silver = Silver.over_extracts(spark, data_dir)
+    silver = silver_of(spark, data_dir)
     lines = materialise(silver.card_settlements())
     misheld = silver_checks.revision_differences(lines, *silver.landed_clearing())
     require_none(misheld, "silver doesn't hold exactly the winning revisions")
@@ -122,7 +122,7 @@ def check_settlement_records(spark: SparkSession, data_dir: str, *, lag_days: in
 def quality_pass_rate(spark: SparkSession, data_dir: str, *, results_path: str | None = None) -> DataFrame:
     """Run and store the standing checks on every batch; returns their pass rate by layer and severity."""
     results = log_checks.run_batch_checks(log_checks.batch_measures(Extracts(spark, data_dir).core_logs()))
-    return log_checks.pass_rates(storage.stored(results, results_path or scratch_folder(spark, "check-results")))
+    return log_checks.pass_rates(storage.rebuilt(results, results_path or scratch_folder(spark, "check-results")))
 
 
 def source_reconciliation_daily(spark: SparkSession, data_dir: str, *, claims: DataFrame | None = None) -> DataFrame:
@@ -173,13 +173,13 @@ def soft_quality_shares(spark: SparkSession, data_dir: str, *, as_of: date = AS_
         [
             profiles.iban_failure_share(payments, "counterparty_iban", "payment_iban_checksum"),
             profiles.iban_failure_share(accounts, "iban", "account_iban_checksum"),
-            profiles.customer_file_shares(Silver.over_extracts(spark, data_dir), as_of),
+            profiles.customer_file_shares(silver_of(spark, data_dir), as_of),
         ]
     )
 
 
 def benford_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first digits of freely chosen card purchase amounts against Benford's law."""
-    transactions = Silver.over_extracts(spark, data_dir).current("transactions")
+    transactions = silver_of(spark, data_dir).current("transactions")
     purchases = transactions.where(f"transaction_type_code = 'card_purchase' AND NOT {IS_RECURRING_PRICE}")
     return profiles.first_digit_profile(purchases, "transaction_amount")

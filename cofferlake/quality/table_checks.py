@@ -56,3 +56,14 @@ def digests(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("entity")
         .agg(*exprs(row_count="count(digest)", sum_first=summed(1), sum_second=summed(9)))
     )
+
+
+def grain_summary(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per table, empty ones too: its ``row_count``, and the ``repeated_keys`` among which null equals null."""
+    rows = [
+        table.selectExpr(f"{quoted(name)} AS table_name", f"to_json(struct({listed(keys[name])})) AS key")
+        for name, table in tables.items()
+    ]
+    even_if_empty = constant_rows(rows[0].sparkSession, ["table_name"], [(name,) for name in tables])
+    per_key = stack([*rows, even_if_empty]).groupBy("table_name", "key").agg(*exprs(count="count(key)"))
+    return per_key.groupBy("table_name").agg(*exprs(row_count="sum(count)", repeated_keys="count_if(count > 1)"))

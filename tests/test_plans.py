@@ -1,17 +1,24 @@
-"""A whole business day, the silver build's gate, and the command line."""
+"""A whole business day, the builds and checks of its lake, and the command line. All people are made up."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from cofferlake.__main__ import argument_parser, main
 from cofferlake.errors import QualityError
-from cofferlake.plans import silver_build
+from cofferlake.gold.jobs import fact_loan_installments
+from cofferlake.marts.jobs import monthly_eur_volume
+from cofferlake.plans import assurance, mart_build, silver_build
 from cofferlake.plans.business_day import RUN_LOG, STAGES, run_business_day
-from cofferlake.privacy.jobs import scan_lake
+from cofferlake.quality import gate
 from cofferlake.silver.bronze import LakeBronze
 from cofferlake.sources.lake import Lake
+from cofferlake.sources.storage import Build, latest_build
 from tests.bank import Bank, clearing_file, detail, listed_entity, token_of
 from tests.results import STATEMENTS, Results, Rows, assert_same_rows, files_under, stored_text
 
@@ -29,14 +36,15 @@ def data_dir(extracts_of):
     bank.add("transactions", 1, day="2026-08-03", **purchase, fraud_alerts=[{"alerted_at": "2026-08-03"}])
     bank.add("payments", 1, day="2026-08-03", counterparty_name="Vex Orlan", counterparty_country_code="FR")
     bank.add("cards", 2, card_reference="QUOTED-CARD")
-    bank.add("payments", 2, day="2026-08-04", remittance_reference="for QUOTED-CARD")
+    bank.add("payments", 2, day="2026-08-04", remittance_reference="for QUOTED-CARD", payment_currency_code="XXX")
     bank.snapshot(1, "v1", listed_entity("e", properties={"name": ["Vex Orlan"]}))
     cash = {"gl_account_code": "1000", "amount": -10, "entry_currency_code": "EUR"}
     bank.add("gl_transactions", 1, source_entity_code="transaction", source_entity_id=1, entries=[cash])
-    bank.add(
-        "loan_applications", 1, loan_id=1, disbursed_date="2026-06-01", principal_amount=900, nominal_annual_rate=0.1
-    )
-    bank.delivery(1, "2026-08-04", clearing_file(detail("TR1"), "T,net,EUR,1,10", day="2026-08-04"))
+    loan = {"loan_id": 1, "disbursed_date": "2026-06-01", "principal_amount": 900, "nominal_annual_rate": 0.1}
+    bank.add("loan_applications", 1, applied_at="1999-12-31", **loan, installments=[{"due_date": "2056-02-29"}])
+    home = {"address_type_code": "residential", "valid_from_date": "2020-01-01", "postal_code": "12345"}
+    bank.add("customers", 1, day="2026-08-04", addresses=[home | {"city": "Vex Orlan upon Sea"}])
+    bank.delivery(1, "2026-08-04", clearing_file(detail("TR1"), detail("UNHEARD-OF"), "T,net,EUR,1,10", day="2026-08-04"))
     return extracts_of(bank)
 
 
@@ -59,7 +67,7 @@ def test_a_restarted_day_repeats_no_finished_stage(day):
     assert set(Rows.of(lake.control(RUN_LOG, "business_day")).pick("stage")) == set(STAGES)
     assert files_under(lake.root).items() > at_stop.items()
     later = {path.relative_to(lake.root).parts[0] for path in files_under(lake.root).keys() - at_stop.keys()}
-    assert later == {"control", "findings", "gold"}
+    assert later == {"control", "gate", "findings", "monitoring", "gold", "marts", "exports"}
 
 
 def test_reports_from_the_published_lake_equal_their_sql(spark, data_dir, day):
@@ -67,9 +75,9 @@ def test_reports_from_the_published_lake_equal_their_sql(spark, data_dir, day):
     extracts = Results(spark, data_dir, [])
     written = Rows.of(lake.control(RUN_LOG, "business_day").where("path IS NOT NULL")).pick("name", "path")
     compared = [(name, path) for name, path in written if name in STATEMENTS]
-    assert len(compared) > 35
+    assert len(compared) > 40
     for name, path in compared:
-        assert_same_rows(extracts.query(f"FROM '{path}/*.parquet'"), extracts.restated(name))
+        assert_same_rows(extracts.query(f"FROM '{path}/**/*.parquet'"), extracts.restated(name))
 
 
 def test_no_identifier_is_in_the_lake_in_cleartext(day):
@@ -79,8 +87,105 @@ def test_no_identifier_is_in_the_lake_in_cleartext(day):
     )
 
 
-def test_the_lake_scan_finds_a_quoted_identifier_and_excuses_a_listed_name(spark, day, roots):
-    assert Rows.of(scan_lake(spark, **roots)).pick("entity", "token") == [("payments", token_of("QUOTED-CARD"))]
+def test_the_lake_scan_excuses_a_listed_name_only_on_the_list(spark, day, roots):
+    hits = Rows.of(assurance.scan_lake(spark, **roots))
+    assert hits.pick("stage", "table_name", "column_name", "token", "hit_rows", "is_excused") == [
+        ("bronze", "customers", "addresses", token_of("Vex Orlan"), 1, False),
+        ("bronze", "ingest_sanctions_list", "names", token_of("Vex Orlan"), 1, True),
+        ("bronze", "payments", "remittance_reference", token_of("QUOTED-CARD"), 1, False),
+    ]
+    report = Build.latest(spark, f"{roots['lake_root']}/cleartext_scan")
+    assert Rows.of(report.table("in_other_text")).pick("column_name", "is_excused") == [("raw_payload", True)]
+    assert ("customers", "email") in Rows.of(report.table("silent_columns")).pick("entity", "column_name")
+    ((file, row),) = Rows.of(report.table("places")).pick("file", "row_index", table_name="payments")
+    assert "QUOTED-CARD" in str(pq.ParquetFile(file.removeprefix("file:")).read().to_pylist()[row])
+    assert "QUOTED-CARD" not in stored_text(report.folder)
+
+
+def test_gold_has_every_table_and_a_calendar_that_covers_every_fact(spark, day):
+    gold = Build.latest(spark, f"{day[0].root}/gold")
+    sizes = Rows.of(gold.manifest())
+    assert len(sizes) == 20
+    assert sizes.pick("row_count", "days", table_name="fact_loan_installments") == [(1, 1)]
+    assert sizes.pick("row_count", "days", table_name="loan_balance_daily") == [(110, 110)]
+    dates = Rows.of(gold.table("dim_date")).pick("calendar_date")
+    assert (dates[0], dates[-1], len(dates)) == ("1999-12-31", "2056-02-29", 20_515)
+    customers = Rows.of(gold.table("dim_customer"))
+    assert customers.pick("age_band", "tenure_band", "postal_district", member="version", is_current=True) == [
+        ("45-54", "1-2 years", "12")
+    ]
+
+
+def test_the_merchant_of_an_unresolved_clearing_line_is_unknown(spark, day):
+    gold = Build.latest(spark, f"{day[0].root}/gold")
+    assert Rows.of(gold.table("fact_card_settlements")).pick("merchant_sk", transaction_id=None) == [-1]
+    unknown = Rows.of(gold.table("unknown_members"))
+    assert unknown.pick("unknown_facts", table_name="fact_card_settlements", dimension="merchant") == [2]
+
+
+def test_a_report_runs_on_the_lake_as_on_the_extracts(spark, data_dir, day):
+    expected = Results(spark, data_dir, []).restated("monthly_eur_volume")
+    assert_same_rows(Rows.of(monthly_eur_volume(spark, day[0].root)), expected)
+
+
+def test_a_fact_job_runs_twice_into_one_root(spark, day, tmp_path):
+    for _ in range(2):
+        assert fact_loan_installments(spark, day[0].root, gold_root=str(tmp_path)).count() == 1
+    assert Path(latest_build(spark, f"{tmp_path}/fact_loan_installments"), "month=2056-02-01").is_dir()
+    assert Rows.of(spark.read.parquet(f"{tmp_path}/dim_date")).pick("days_in_month") == [29]
+
+
+def test_marts_that_break_their_grain_are_not_published(spark, day, monkeypatch, tmp_path):
+    doubled = mart_build.Mart(lambda inputs: spark.range(2).selectExpr("date(NULL) AS month"), ("month",))
+    monkeypatch.setattr(mart_build, "MARTS", {"doubled": doubled})
+    with pytest.raises(QualityError, match="doubled"):
+        mart_build.rebuild_marts(spark, day[0].root, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        Build.latest(spark, str(tmp_path))
+
+
+def test_a_source_error_holds_the_day_back_until_its_check_is_waived(spark, data_dir, day, roots):
+    results = Rows.of(Build.latest(spark, f"{day[0].root}/gate").table("results"))
+    assert len(results) == 31
+    assert results.pick("check_name", "subject", "violations", blocks_promotion=True) == [
+        ("fx_missing", "silver_payments", 1)
+    ]
+    log = Rows.of(run_business_day(spark, data_dir, **roots, waived_checks=["fx_missing"]))
+    assert log.pick("name", "row_count", stage="promotion") == [("held_back", 1), ("promoted", 0)]
+
+
+@pytest.fixture(scope="module")
+def damaged_lake(day, tmp_path_factory):
+    """A copy of the lake in which, on purpose, silver has lost a card and misstates a euro amount."""
+    root = tmp_path_factory.mktemp("damaged") / "lake"
+    shutil.copytree(day[0].root, root, ignore=shutil.ignore_patterns("*.crc"))
+
+    def change(table, damage):
+        for file in root.glob(f"silver/*/{table}/**/*.parquet"):
+            pq.write_table(damage(pq.ParquetFile(file).read()), file)
+
+    change("merge_card_history", lambda rows: rows.filter(pc.field("card_id") != 2))
+    change("silver_transactions", lambda t: t.drop("amount_eur").append_column("amount_eur", t["transaction_amount"]))
+    return str(root)
+
+
+def test_the_gate_judges_silver_as_stored_and_fails_a_check_that_cannot_run(spark, damaged_lake, monkeypatch):
+    unusable = replace(gate.CHECKS["fx_missing"], findings=lambda silver: silver.fx_calendar().select("nothing"))
+    monkeypatch.setitem(gate.CHECKS, "fx_missing", unusable)
+    results = Rows.of(assurance.gate_silver(spark, damaged_lake, f"{damaged_lake}/silver"))
+    assert results.pick("check_name", "subject", "violations", blocks_promotion=True) == [
+        ("fx_conversion", "silver_transactions", 1),
+        ("fx_missing", "silver_payments", 1),
+        ("fx_missing", "silver_transactions", 1),
+        ("history_versions", "merge_card_history", 1),
+    ]
+    run = Build.latest(spark, f"{damaged_lake}/gate")
+    assert run.manifest().first().is_blocked and Rows.of(run.table("history_versions")).pick("record_key") == ["2"]
+
+
+def test_a_row_that_silver_lost_is_unexplained(spark, data_dir, damaged_lake):
+    lost = Rows.of(assurance.reconcile_lake(spark, data_dir, damaged_lake).where("unexplained != 0"))
+    assert lost.pick("entity", "log_rows", "bronze_rows", "silver_rows", "gold_rows") == [("cards", 2, 2, 1, 1)]
 
 
 def test_readers_find_the_published_build(day):

@@ -17,6 +17,7 @@ from cofferlake.marts.alerts import fraud_alerts
 from cofferlake.marts.jobs import alert_triage_model
 from cofferlake.silver.layer import Silver
 from cofferlake.sources.contracts import CORE
+from cofferlake.sources.storage import latest_build
 from tests.results import STATEMENTS, Results, Rows, assert_same_rows
 
 RESTATED = [name for name in JOBS if name in STATEMENTS]
@@ -25,9 +26,8 @@ OTHERS = ["gold_dimensions", *(f"fact_{name}" for name in FACTS), "table_digest"
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
-    longest_first = sorted(
-        RESTATED, key=lambda name: not name.startswith(("backfill", "ingest", "reattempt", "stream"))
-    )
+    longest = ("reconcile", "transform", "quality_gate", "backfill", "ingest", "reattempt", "stream")
+    longest_first = sorted(RESTATED, key=lambda name: [not name.startswith(start) for start in longest])
     return Results(spark, str(sample_dir / "sf0.001"), [*longest_first, *OTHERS])
 
 
@@ -70,8 +70,14 @@ def test_transaction_facts_take_the_versions_of_their_booking(results):
 def test_facts_point_at_the_version_valid_at_their_instant(results, name):
     fact, references = FACTS[name], results.restated(f"references_of_{name}")
 
-    def resolved(dimension, durable_key, instant):
-        if durable_key is None and dimension in fact.optional:
+    def may_lack(dimension, row):
+        if name == "card_settlements":
+            return dimension == "merchant" and row["transaction_id"] is not None
+        return dimension in ("card", "merchant") or (name, dimension) == ("ledger_entries", "account")
+
+    def resolved(dimension, row, instant):
+        durable_key = row.pop(dimension)
+        if durable_key is None and may_lack(dimension, row):
             return -2
         valid = [key for opens, closes, key in versions[dimension, str(durable_key)] if opens <= instant < closes]
         return valid[0] if valid else -1
@@ -83,9 +89,7 @@ def test_facts_point_at_the_version_valid_at_their_instant(results, name):
         )
     for row in references:
         instant = row.pop("instant")
-        row.update(
-            {f"{dimension}_sk": resolved(dimension, row.pop(dimension), instant) for dimension in fact.references}
-        )
+        row.update({f"{dimension}_sk": resolved(dimension, row, instant) for dimension in fact.references})
     assert_same_rows(results[f"fact_{name}"], references)
 
 
@@ -140,8 +144,9 @@ def test_the_saved_triage_model_ranks_later_alerts_better_than_their_score(spark
         return sum((high > low) + (high == low) / 2 for high, low in pairs) / len(pairs)
 
     assert len(held_out) >= 100 and area(1) > area(2)
-    assert spark.read.parquet(f"{tmp_path}/quality").first().model_auc == pytest.approx(area(1))
+    saved = latest_build(spark, str(tmp_path), "quality")
+    assert spark.read.parquet(f"{saved}/quality").first().model_auc == pytest.approx(area(1))
     later = (
         triage.labelled_alerts(fraud_alerts(Silver.over_extracts(spark, data_dir)), date(2026, 6, 1)).where("is_new")
     )
-    assert Rows.of(triage.TriageModel.load(f"{tmp_path}/model").score(later)).pick(*key, "fraud_probability") == scored
+    assert Rows.of(triage.TriageModel.load(f"{saved}/model").score(later)).pick(*key, "fraud_probability") == scored
