@@ -16,7 +16,7 @@ from cofferlake.operators.staging import broadcast_if_small, written
 _BITS_PER_HASH = 4
 _HASHES_PER_WORD = 2
 _SEGMENT_WORDS = 1 << 12
-_MAX_BROADCAST_WORDS = 4_000_000
+_MAX_BROADCAST_WORDS = 1_000_000
 _FILTERS = "word long, once long, twice long"
 
 
@@ -58,7 +58,7 @@ def suspected_repeats(rows: DataFrame, row_count: int) -> DataFrame:
     """All rows whose 64-bit ``hash`` occurs more than once, and a few whose hash doesn't.
 
     The rows are read twice. Only the few words of the twice-seen filter that can match are kept. Up
-    to 64 MB of them are broadcast, so the rows are sifted where they lie; more are joined by shuffle.
+    to a million of them are broadcast, so the rows are sifted where they lie; more are joined by shuffle.
     """
     located = _located(rows, row_count // _HASHES_PER_WORD + 1)
     parts = located.selectExpr("word", "mask AS once", "0L AS twice").mapInArrow(_partial_filters, _FILTERS)
