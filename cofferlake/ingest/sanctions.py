@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cofferlake.functions.clock import utc_date
-from cofferlake.functions.expressions import exprs, first_label, quoted, text_array
+from cofferlake.functions.expressions import first_label, quoted, text_array
 from cofferlake.functions.json_values import is_json_string, object_keys, parse_json
 from cofferlake.functions.parsing import strict_timestamp
 from cofferlake.ingest.feeds import land_records, log_drift
@@ -48,23 +48,20 @@ def _lines(snapshots: DataFrame) -> DataFrame:
     return spread(lines, "payload_id", "line_no")
 
 
-def with_findings(payloads: DataFrame) -> DataFrame:
-    """Sanctions payloads with ``findings``: keys that any entity lacks, or has beyond the agreed.
+def _as_batches(payloads: DataFrame) -> DataFrame:
+    """The sanctions payloads, of which each becomes a batch of its own."""
+    batch_id = "concat(batch_id, '-', payload_id) AS batch_id"
+    return payloads.where("kind = 'sanctions'").selectExpr("* EXCEPT (batch_id)", batch_id)
 
-    Each snapshot becomes a batch of its own.
-    """
-    snapshots, expected = payloads.where("kind = 'sanctions'"), text_array(ENTITY_KEYS)
+
+def shape_drift(payloads: DataFrame) -> DataFrame:
+    """One row per snapshot and key that any of its entities lacks, or has beyond the agreed."""
+    expected, snapshot = text_array(ENTITY_KEYS), ("payload_id", "kind", "batch_id")
     removed = drift_of(f"array_except({expected}, keys)", "removed_column")
     added = drift_of(f"array_except(keys, {expected})", "additive")
-    findings = (
-        _lines(snapshots.select("payload_id", "body"))
-        .selectExpr("payload_id", f"{object_keys('raw_payload')} AS keys")
-        .selectExpr("payload_id", f"explode(concat({removed}, {added})) AS finding")
-        .groupBy("payload_id")
-        .agg(*exprs(findings="collect_set(finding)"))
-    )
-    batch_id = "concat(batch_id, '-', payload_id) AS batch_id"
-    return snapshots.join(findings, "payload_id", "left").selectExpr("* EXCEPT (batch_id)", batch_id)
+    lines = _lines(_as_batches(payloads).select(*snapshot, "body"))
+    keys = lines.selectExpr(*snapshot, f"{object_keys('raw_payload')} AS keys")
+    return drift_rows(keys.selectExpr(*snapshot, f"concat({removed}, {added}) AS findings")).distinct()
 
 
 def _snapshots(payloads: DataFrame) -> DataFrame:
@@ -72,11 +69,13 @@ def _snapshots(payloads: DataFrame) -> DataFrame:
     published_at = strict_timestamp("index.last_export", assume_utc=True)
     unfit = {
         "malformed": f"body IS NULL OR index.version IS NULL OR index.resources IS NULL OR {published_at} IS NULL",
-        "breaking_drift": "exists(findings, f -> f.drift != 'additive')",
+        "breaking_drift": "is_breaking",
     }
     index = parse_json("index_body", "version STRING, last_export STRING, resources STRING")
+    broken = shape_drift(payloads).where("is_breaking").select("payload_id", "is_breaking").distinct()
     return (
-        with_findings(payloads)
+        _as_batches(payloads)
+        .join(broken, "payload_id", "left")
         .selectExpr("*", f"IF({object_keys('index_body')} IS NULL, NULL, {index}) AS index")
         .selectExpr(
             "payload_id",
@@ -87,7 +86,6 @@ def _snapshots(payloads: DataFrame) -> DataFrame:
             "sha2(body, 256) AS checksum",
             "index.version AS publisher_version",
             f"{published_at} AS published_at",
-            "findings",
             f"{first_label(unfit)} AS outcome",
         )
     )
@@ -184,5 +182,6 @@ def land_snapshots(payloads: DataFrame, lake: Lake, last_day: date | None = None
     batches = materialise(lake.pending(contract.source, attempts))
     records = materialise(entity_records(payloads, batches.where("outcome IN ('landed', 'breaking_drift')")))
     gated = gate.refuse_repeats(records, ["payload_id", "entity_id"], ["line_no"], "entity_id")
-    land_records(lake, batches, {contract.entity: gated}, lambda: log_drift(lake, contract, drift_rows(judged)))
+    drift = shape_drift(payloads.join(judged, "payload_id", "left_semi"))
+    land_records(lake, batches, {contract.entity: gated}, lambda: log_drift(lake, contract, drift))
     lake.record(SNAPSHOT_SIGHTINGS, contract.source, judged)

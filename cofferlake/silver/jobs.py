@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cofferlake.clearing.records import with_repeats_refused
 from cofferlake.functions.clock import period_number
 from cofferlake.ingest.feeds import QUARANTINE_FOLDERS, refused_records
-from cofferlake.operators.history import VALIDITY, element_versions, versions
+from cofferlake.operators.history import VALIDITY, element_versions
 from cofferlake.operators.rules import asserting, require_none
 from cofferlake.operators.staging import materialise, scratch_folder
 from cofferlake.privacy.generalise import postal_district

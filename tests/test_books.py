@@ -32,6 +32,8 @@ def results(run_jobs):
     bank.add("transactions", 3, booked_at="2026-08-02 00:00:00", transaction_amount=-19)
     bank.add("transactions", 4, booked_at="2026-08-01 12:00:00", transaction_amount="-9.99")
     bank.add("transactions", 5, booked_at="2026-07-15", transaction_type_code="account_fee", transaction_amount=-1)
+    pending_fee = {"transaction_type_code": "account_fee", "transaction_status_code": "pending"}
+    bank.add("transactions", 6, booked_at="2026-09-01", **pending_fee)
     dollar = {"transaction_type_code": "agent_deposit", "transaction_currency_code": "USD", "transaction_amount": 1}
     for number in (2, 3):
         bank.add("transactions", 10 + number, account_id=number, **dollar)

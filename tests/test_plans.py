@@ -44,7 +44,8 @@ def data_dir(extracts_of):
     bank.add("loan_applications", 1, applied_at="1999-12-31", **loan, installments=[{"due_date": "2056-02-29"}])
     home = {"address_type_code": "residential", "valid_from_date": "2020-01-01", "postal_code": "12345"}
     bank.add("customers", 1, day="2026-08-04", addresses=[home | {"city": "Vex Orlan upon Sea"}])
-    bank.delivery(1, "2026-08-04", clearing_file(detail("TR1"), detail("UNHEARD-OF"), "T,net,EUR,1,10", day="2026-08-04"))
+    records = detail("TR1"), detail("UNHEARD-OF"), "T,net,EUR,1,10"
+    bank.delivery(1, "2026-08-04", clearing_file(*records, day="2026-08-04"))
     return extracts_of(bank)
 
 
