@@ -1,6 +1,6 @@
 """Array work inside tasks, on slices of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,27 +12,32 @@ from pyspark.sql import functions as F
 SLICE_SIZE = 4 << 20
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts or lists that hold about ``SLICE_SIZE`` bytes or elements.
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
+    """Runs of whole texts or lists that hold about ``size`` bytes or elements.
 
     Spark's batches are counted in rows, so long texts would otherwise multiply a task's memory.
     """
     sizes = (pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length)(values)
-    part = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // SLICE_SIZE
+    part = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // size
     for start, stop in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(values)]):
         yield values[start:stop]
 
 
-def computed(compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
-    """A column that ``compute`` derives from slices of another. Each task has its own copy of ``compute``."""
+def streamed(generate: Callable[[pa.Array], Iterable[pa.Array]], values: Column, result_type: str) -> Column:
+    """A column that ``generate`` derives from each batch of another, in as many parts as it likes."""
 
-    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def by_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch))
+            yield from generate(batch)
         pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
-    return F.arrow_udf(by_slice, result_type).asNondeterministic()(values)
+    return F.arrow_udf(by_batch, result_type).asNondeterministic()(values)
+
+
+def computed(compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
+    """A column that ``compute`` derives from each slice of another."""
+    return streamed(lambda batch: map(compute, slices(batch)), values, result_type)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -4,26 +4,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofferlake.llm.batches import binaries_of, computed, flat_bytes, joined_lists, lists_of, offsets_of
+from cofferlake.llm.batches import binaries_of, computed, flat_bytes, offsets_of, streamed
 from cofferlake.llm.documents import whole_text
 from cofferlake.llm.vocabulary import Vocabulary
 
 _UNKNOWN = "\ufffd".encode()
 
 
-def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
-    pieces, offsets = vocabulary.splitter.pieces(texts)
-    distinct, atomic = pieces.dictionary, vocabulary.atomic
-    spelled = pc.index_in(distinct, vocabulary.tokens.take(atomic)).fill_null(-1).to_numpy()
-    encodings = pa.concat_arrays([vocabulary.merged(distinct), lists_of(atomic, np.arange(len(atomic) + 1))])
-    chosen = np.where(spelled < 0, np.arange(len(distinct)), len(distinct) + spelled)
-    return joined_lists(encodings.take(chosen[pieces.indices.to_numpy()]), offsets)
-
-
 def _decoded(tokens: pa.BinaryArray, id_lists: pa.ListArray) -> pa.BinaryArray:
     ids = id_lists.flatten().fill_null(-1).to_numpy()
     data, offsets = flat_bytes(tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1)))
@@ -36,8 +26,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, text_column: str = "
     A null or empty text has no ids. Of equal pairs the leftmost merges first. Every row is encoded on
     its own, so repeated rows stay repeated and an empty table stays empty.
     """
-    ids = computed(partial(_encoded, vocabulary), whole_text(text_column), "array<int>")
-    return documents.withColumn("token_ids", ids)
+    return documents.withColumn("token_ids", streamed(vocabulary.encode, whole_text(text_column), "array<int>"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_ids") -> DataFrame:

@@ -93,7 +93,7 @@ def packed_pieces(
     window: int = 2048,
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = packing.pack_documents(read_documents(spark, data_dir), tokenizer, end_id, window=window)
+    pieces = packing.pack_documents(read_documents(spark, data_dir), read_vocabulary(tokenizer), end_id, window=window)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

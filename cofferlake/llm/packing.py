@@ -4,27 +4,24 @@ Token ids travel as little-endian unsigned 32-bit integers in a binary column, w
 moves as a whole and which a data loader can view without copying.
 """
 
-from functools import partial
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofferlake.llm.batches import binaries_of, computed, lists_of, offsets_of
+from cofferlake.llm.batches import binaries_of, lists_of, offsets_of, streamed
 from cofferlake.llm.documents import whole_text
 from cofferlake.llm.numbering import numbered
 from cofferlake.llm.packing_plan import Run, plan_runs
-from cofferlake.llm.token_ids import Encoder
+from cofferlake.llm.vocabulary import Vocabulary
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.staging import broadcast_if_small, written
 
 
-def _windows(encoder: Encoder, end_id: int, window: int, texts: pa.Array) -> pa.StructArray:
+def _windows(end_id: int, window: int, encoded: pa.ListArray) -> pa.StructArray:
     """Each text's ids and the end id, cut into full windows and a remainder."""
-    ids, offsets = encoder.encode(texts)
-    ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets).astype(np.int64) + 1
+    ids = np.insert(encoded.values.to_numpy().view("<u4"), encoded.offsets.to_numpy()[1:], end_id)
+    lengths = encoded.value_lengths().to_numpy().astype(np.int64) + 1
     firsts = offsets_of(-(-lengths // window))
     sizes = np.full(firsts[-1], window)
     sizes[firsts[1:] - 1] = (lengths - 1) % window + 1
@@ -49,7 +46,7 @@ def _placed(pieces: DataFrame, window: int, depth: int, min_fill: float) -> Data
 
 def pack_documents(
     documents: DataFrame,
-    tokenizer: str | Path,
+    vocabulary: Vocabulary,
     end_id: int,
     *,
     window: int = 2048,
@@ -72,8 +69,11 @@ def pack_documents(
     """
     if window < 1 or not 1 <= depth <= 3:
         raise ValueError("the window must be positive, and the depth between 1 and 3")
-    cutter = partial(_windows, Encoder(tokenizer), end_id, window)
-    cut = computed(cutter, whole_text(text_column), "doc_tokens long, pieces array<binary>")
+    cut = streamed(
+        lambda texts: (_windows(end_id, window, encoded) for encoded in vocabulary.encode(texts)),
+        whole_text(text_column),
+        "doc_tokens long, pieces array<binary>",
+    )
     pieces, _ = written(
         documents.select(F.col(id_column).alias("id"), cut.alias("cut"))
         .selectExpr("id", "cut.doc_tokens", "cut.pieces")

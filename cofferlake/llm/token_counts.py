@@ -18,7 +18,8 @@ def whole_tokens(vocabulary: Vocabulary) -> pa.BinaryArray:
     Being in the vocabulary isn't enough, as the merges may take a string's bytes another way. So each
     string is merged once here, before any text is read.
     """
-    strings = vocabulary.tokens.fill_null(b"")
+    tokens = vocabulary.tokens.fill_null(b"").to_pylist()
+    strings = pa.array([token.removesuffix(vocabulary.word_end) for token in tokens], pa.binary())
     proven = vocabulary.merged(strings).value_lengths().to_numpy() == 1
     proven[vocabulary.atomic] = True
     return strings.filter(proven)

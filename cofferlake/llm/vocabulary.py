@@ -3,8 +3,9 @@
 import base64
 import json
 import os
+import string
 import sys
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -13,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from tokenizers import Regex, normalizers
+from tokenizers import Regex, Tokenizer, normalizers
 
-from cofferlake.llm.batches import flat_bytes, offsets_of
+from cofferlake.llm.batches import flat_bytes, joined_lists, lists_of, slices, words_of
 from cofferlake.llm.merge_trees import MergeRules, merge_pieces
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
@@ -26,6 +27,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # In a ``tokenizers`` file these bytes stand for themselves; the others take the code points from 256 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# Normalisers that treat a word alike wherever it stands.
+_LOCAL_NORMALISERS = (
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_FIRST_COMBINING_MARK = 0x300
+_WORD_BYTES_AT_ONCE = 2 << 20
+_PROBE_WORDS = ("The", "year's", "12", "“Köln”,", "a", "end.")
+
 
 def tokenizer_path(name: str | Path) -> Path:
     """A tokenizer file. A relative name is looked up in the folder that ``TOKENIZER_DIR`` names, if it is set."""
@@ -43,18 +53,43 @@ def _newer_characters() -> str:
 
 
 class Splitter:
-    """Cuts texts into the matches of a pattern, to which the ``newer`` characters are neither letters nor digits.
+    """Cuts normalised texts into the matches of a pattern, to which the ``newer`` characters are no letters or digits.
 
-    A special string is always a piece of its own.
+    A special string is taken out first, as a piece of its own.
     """
 
-    def __init__(self, pattern: str, newer: str, special_strings: Sequence[str] = ()):
-        self._newer = newer
-        self._usual = regex.compile(pattern)
+    def __init__(
+        self,
+        pattern: str,
+        newer: str,
+        special_strings: Sequence[str] = (),
+        normaliser: normalizers.Normalizer | None = None,
+    ):
+        self._newer, self._normaliser = newer, normaliser
+        self._usual, self._or_line_feed = regex.compile(pattern), regex.compile(rf"\n|{pattern}")
         narrowed = regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--{newer}]", pattern)
         self._without_newer = regex.compile(narrowed, regex.VERSION1)
-        longest_first = sorted(special_strings, key=len, reverse=True)
-        self._special = "|".join(map(regex.escape, longest_first))
+        self._special = "|".join(map(regex.escape, sorted(special_strings, key=len, reverse=True)))
+        latin = list(map(chr, range(0x21, _FIRST_COMBINING_MARK)))
+        unchanged = "".join(rf"\x{{{ord(old):x}}}" for old, new in zip(latin, self._normalised(latin)) if old == new)
+        self._not_plain = "|".join(filter(None, [f"[^{unchanged}]", self._special]))
+        apart = [piece for word in _PROBE_WORDS for piece in self._usual.findall(word)]
+        self.drops_white_space = set(self._special).isdisjoint(string.whitespace) and all(
+            self._usual.findall(gap + gap.join(_PROBE_WORDS) + gap) == apart for gap in string.whitespace
+        )
+
+    def _normalised(self, texts: list[str]) -> list[str]:
+        """Many short texts go through the normaliser as one, unless one of them holds the separator."""
+        if self._normaliser is None:
+            return texts
+        together = self._normaliser.normalize_str("\0".join(texts)).split("\0")
+        return together if len(together) == len(texts) else list(map(self._normaliser.normalize_str, texts))
+
+    def _around_special_strings(self, text: str, matches: Callable[[str], list[str]]) -> list[str]:
+        parts = regex.split(f"({self._special})", text)
+        parts[1::2] = ([special] for special in parts[1::2])
+        parts[::2] = map(matches, self._normalised(parts[::2]))
+        return [piece for pieces in parts for piece in pieces]
 
     def pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pieces of all texts as bytes, and the offsets that divide them by text."""
@@ -62,40 +97,91 @@ class Splitter:
         def occurs(pattern: str) -> bool:
             return bool(pattern) and pc.any(pc.match_substring_regex(texts, pattern)).as_py()
 
-        def around_special_strings(text: str) -> list[str]:
-            parts = regex.split(f"({self._special})", text)
-            return [piece for index, part in enumerate(parts) for piece in ([part] if index % 2 else matches(part))]
-
         matches = (self._without_newer if occurs(self._newer) else self._usual).findall
-        split = around_special_strings if occurs(self._special) else matches
-        by_text = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
-        pieces = pa.concat_arrays(by_text).cast(pa.binary())
-        return pieces.dictionary_encode(), offsets_of([len(found) for found in by_text])
+        strings = texts.to_numpy(zero_copy_only=False).tolist()
+        if occurs(self._special):
+            by_text = (self._around_special_strings(text, matches) for text in strings)
+        else:
+            by_text = map(matches, self._normalised(strings))
+        pieces, offsets = [], [0]
+        for found in by_text:
+            pieces += found
+            offsets.append(len(pieces))
+        return pa.array(pieces, pa.string()).cast(pa.binary()).dictionary_encode(), np.array(offsets)
+
+    def is_plain(self, words: pa.Array) -> np.ndarray:
+        """Whether each word holds no special string, and only Latin characters that normalising leaves alone."""
+        return ~pc.match_substring_regex(words, self._not_plain).to_numpy(zero_copy_only=False)
+
+    def plain_pieces(self, words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The ``pieces`` of plain words, by one search through them all. The pattern must drop white space."""
+        lines = "\n".join(words.to_numpy(zero_copy_only=False)) + "\n"
+        found = pa.array(self._or_line_feed.findall(lines), pa.binary())
+        is_piece = pc.not_equal(found, b"\n").to_numpy(zero_copy_only=False)
+        return found.filter(is_piece).dictionary_encode(), np.append(0, is_piece.cumsum()[~is_piece])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, and how texts become ids. A piece that spells an ``atomic`` id is never merged."""
+    """The bytes of each id, and how texts become ids.
+
+    ``byte_ids`` has a row for the bytes inside a piece and one for its last byte, which carries the
+    ``word_end`` mark if there is one. A piece that spells an ``atomic`` id is never merged.
+    """
 
     tokens: pa.BinaryArray
     byte_ids: np.ndarray
     atomic: np.ndarray
     rules: MergeRules
     splitter: Splitter
+    word_end: bytes
+
+    @classmethod
+    def of(
+        cls, ids: Mapping[bytes, int], atomic: list[int], rules: MergeRules, splitter: Splitter, word_end: bytes = b""
+    ) -> "Vocabulary":
+        byte_ids = np.array([[ids.get(bytes([byte]) + end, -1) for byte in range(256)] for end in (b"", word_end)])
+        if (byte_ids < 0).any():
+            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        by_id = {token_id: token for token, token_id in ids.items()}
+        tokens = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)], pa.binary())
+        return cls(tokens, byte_ids.astype(np.int32), np.array(atomic, np.int32), rules, splitter, word_end)
 
     def merged(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """The ids that each piece's bytes merge into."""
         data, offsets = flat_bytes(pieces)
-        return merge_pieces(self.byte_ids[data], offsets, self.rules)
-
-
-def _vocabulary(ids: Mapping[bytes, int], atomic: Iterable[int], rules: MergeRules, splitter: Splitter) -> Vocabulary:
-    if any(bytes([byte]) not in ids for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    by_id = {token_id: token for token, token_id in ids.items()}
-    tokens = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)], pa.binary())
-    byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
-    return Vocabulary(tokens, byte_ids, np.fromiter(atomic, np.int32), rules, splitter)
+        single, lasts = self.byte_ids[0][data], offsets[offsets > 0] - 1
+        single[lasts] = self.byte_ids[1][data[lasts]]
+        return merge_pieces(single, offsets, self.rules)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, one slice of the texts after another.
+
+        Where white space is dropped, a word has the same ids wherever it stands. Each distinct word
+        of all the texts is then normalised, cut and merged only once.
+        """
+        if not self.splitter.drops_white_space:
+            yield from (self._ids(*self.splitter.pieces(part)) for part in slices(texts))
+        elif len(texts):
+            by_slice, offsets = zip(*map(words_of, slices(texts)))
+            by_slice = pa.chunked_array(by_slice).unify_dictionaries().chunks
+            word_ids = self._ids_of_words(by_slice[0].dictionary)
+            yield from (joined_lists(word_ids.take(words.indices), ends) for words, ends in zip(by_slice, offsets))
+
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain, encoded = self.splitter.is_plain(words), [pa.array([], pa.list_(pa.int32()))]
+        for chosen, cut in ((is_plain, self.splitter.plain_pieces), (~is_plain, self.splitter.pieces)):
+            encoded += [self._ids(*cut(part)) for part in slices(words.filter(chosen), _WORD_BYTES_AT_ONCE)]
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays(encoded).take(places)
+
+    def _ids(self, pieces: pa.DictionaryArray, offsets: np.ndarray) -> pa.ListArray:
+        """The ids of the pieces between neighbouring offsets. A piece that occurs several times is merged once."""
+        distinct, atomic = pieces.dictionary, self.atomic
+        spelled = pc.index_in(distinct, self.tokens.take(atomic)).fill_null(-1).to_numpy()
+        encodings = pa.concat_arrays([self.merged(distinct), lists_of(atomic, np.arange(len(atomic) + 1))])
+        chosen = np.where(spelled < 0, np.arange(len(distinct)), len(distinct) + spelled)
+        return joined_lists(encodings.take(chosen[pieces.indices.to_numpy()]), offsets)
 
 
 def _from_ranks(path: Path, pattern: str) -> Vocabulary:
@@ -108,36 +194,47 @@ def _from_ranks(path: Path, pattern: str) -> Vocabulary:
         for cut in range(1, len(token))
         if token[:cut] in ids and token[cut:] in ids
     ]
-    return _vocabulary(ids, ids.values(), MergeRules(rules), Splitter(pattern, _newer_characters()))
+    return Vocabulary.of(ids, list(ids.values()), MergeRules(rules), Splitter(pattern, _newer_characters()))
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
-    model, splitting = settings["model"], settings["pre_tokenizer"] or {}
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    return (
-        (model["type"], splitting.get("type"), settings["normalizer"]) == ("BPE", "ByteLevel", None)
-        and splitting.get("use_regex", True)
-        and not splitting["add_prefix_space"]
+def _split_pattern(settings: dict) -> str:
+    """The pattern of a byte-level BPE tokenizer. Any other kind, or an option that isn't honoured here, is refused."""
+    model, normalising = settings["model"], settings["normalizer"] or {"normalizers": []}
+    options = ("dropout", "continuing_subword_prefix", "ignore_merges")
+    flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if settings["normalizer"] else []))
+    is_honoured = (
+        model["type"] == "BPE"
         and not any(map(model.get, options))
-        and not any(added[flag] for added in settings["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+        and not any(added[flag] for added in settings["added_tokens"] for flag in flags)
+        and all(step in _LOCAL_NORMALISERS for step in normalising.get("normalizers", [normalising]))
     )
+    match is_honoured and settings["pre_tokenizer"]:
+        case {"type": "ByteLevel", "add_prefix_space": False, **rest} if rest.get("use_regex", True):
+            return SPLIT_PATTERN
+        case {
+            "pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        }:
+            return pattern
+    raise ValueError("this is not a plain byte-level BPE tokenizer")
 
 
 def _from_merge_list(path: Path) -> Vocabulary:
     """Only the listed pairs merge, in the order of the list."""
     settings = json.loads(path.read_bytes())
-    if not _is_plain_byte_level(settings):
-        raise ValueError(f"{path.name} is not a plain byte-level BPE tokenizer")
-    spelled = settings["model"]["vocab"]
-    pairs = (tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in settings["model"]["merges"])
+    pattern, model = _split_pattern(settings), settings["model"]
+    spelled, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+    pairs = (tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"])
     ranks = {pair: rank for rank, pair in enumerate(pairs)}
     rules = [(spelled[left], spelled[right], rank, spelled[left + right]) for (left, right), rank in ranks.items()]
     stand_ins = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 256))
     ids = {token.translate(stand_ins).encode("latin-1"): token_id for token, token_id in spelled.items()}
     special = {added["content"]: added["id"] for added in settings["added_tokens"]}
     ids |= {text.encode(): token_id for text, token_id in special.items()}
-    splitter = Splitter(SPLIT_PATTERN, _newer_characters(), list(special))
-    return _vocabulary(ids, special.values(), MergeRules(rules), splitter)
+    splitter = Splitter(pattern, _newer_characters(), list(special), Tokenizer.from_file(str(path)).normalizer)
+    return Vocabulary.of(ids, list(special.values()), MergeRules(rules), splitter, word_end.encode())
 
 
 def read_vocabulary(name: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:

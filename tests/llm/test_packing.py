@@ -7,15 +7,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cofferlake.llm import jobs, token_ids
+from cofferlake.llm import jobs
 from cofferlake.llm.packing import assemble_sequences, pack_documents
 from cofferlake.llm.packing_plan import combinations, non_negative_least_squares, plan_runs, solved_patterns
-from cofferlake.llm.vocabulary import tokenizer_path
+from cofferlake.llm.vocabulary import read_vocabulary, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, bag, cluttered, documents
 
 WORDS = jobs.PACKING_TOKENIZER
 
 
+@pytest.fixture(scope="module")
+def words():
+    return read_vocabulary(WORDS)
+
+
 def library_ids(name, texts):
     tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
@@ -66,9 +71,8 @@ def test_a_plan_places_every_piece_without_overlap(data, window, min_fill):
 
 
 @pytest.mark.parametrize("tokenizer", [WORDS, "byte_bpe_50k.json"])
-def test_odd_texts_come_back_from_their_sequences(spark, monkeypatch, tokenizer):
-    monkeypatch.setattr(token_ids, "_WORDS_PER_CALL", 3)
-    packed = pack_documents(cluttered(spark, ODD_TEXTS, length=ODD_TEXTS), tokenizer, 1, window=64)
+def test_odd_texts_come_back_from_their_sequences(spark, tokenizer):
+    packed = pack_documents(cluttered(spark, ODD_TEXTS, length=ODD_TEXTS), read_vocabulary(tokenizer), 1, window=64)
     pieces, expected = packed.collect(), library_ids(tokenizer, ODD_TEXTS)
     rows = assemble_sequences(packed, pad_id=7, window=64).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in rows}
@@ -91,12 +95,12 @@ def test_the_job_packs_tightly_and_cuts_little(spark, corpus_dir, sample):
     assert sum(piece.start % 2048 > 0 for piece in pieces) < 0.03 * len(sample)
 
 
-def test_lengths_that_never_combine_are_cut_only_on_request(spark):
+def test_lengths_that_never_combine_are_cut_only_on_request(spark, words):
     copies = documents(spark, ["a b c d e"] * 20, [None] * 10 + [3] * 10)
-    assert tiled_lengths(pack_documents(copies, WORDS, 1, window=10).collect(), "sequence_id", "offset") == [10] * 12
-    whole = pack_documents(copies, WORDS, 1, window=10, min_fill=0)
+    assert tiled_lengths(pack_documents(copies, words, 1, window=10).collect(), "sequence_id", "offset") == [10] * 12
+    whole = pack_documents(copies, words, 1, window=10, min_fill=0)
     assert bag(whole, "doc_id", "length", "offset") == {(None, 6, 0): 10, (3, 6, 0): 10}
 
 
-def test_an_empty_table(spark):
-    assert pack_documents(documents(spark, []), WORDS, 1).count() == 0
+def test_an_empty_table(spark, words):
+    assert pack_documents(documents(spark, []), words, 1).count() == 0

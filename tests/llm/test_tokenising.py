@@ -3,6 +3,7 @@ import json
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -64,11 +65,15 @@ def test_odd_texts_encode_like_tiktoken_and_come_back(spark, by_tiktoken):
     assert is_still_cluttered(rows)
 
 
-def test_odd_texts_count_and_encode_like_tokenizers(spark, by_tokenizers):
-    vocabulary = read_vocabulary(MERGE_FILE)
+@pytest.mark.parametrize("name", [MERGE_FILE, "word_bpe_49k.json"])
+def test_odd_texts_count_and_encode_like_tokenizers(spark, name):
+    vocabulary, tokenizer = read_vocabulary(name), Tokenizer.from_file(str(tokenizer_path(name)))
     rows = by_id(encode(count_tokens(cluttered(spark, TEXTS, n_tokens=TEXTS), vocabulary), vocabulary))
-    expected = [by_tokenizers(text or "") for text in TEXTS]
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in TEXTS]
     assert [(row.n_tokens, row.token_ids) for row in rows] == [(len(ids), ids) for ids in expected]
+    assert [next(vocabulary.encode(pa.array([text or ""])))[0].as_py() for text in TEXTS] == expected
+    in_slices = list(vocabulary.encode(pa.array(["first slice " * 400_000, "", *TEXTS[4:9]])))
+    assert len(in_slices) == 2 and in_slices[1].to_pylist() == [[], *expected[4:9]]
     assert is_still_cluttered(rows)
 
 
@@ -109,9 +114,12 @@ def test_a_rank_file_token_needs_no_merges_to_be_used_whole(spark, tmp_path):
     assert [row.token_ids for row in rows] == [[256], [97, 98, 99, 100]]
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+@pytest.mark.parametrize("change", [{"pre_tokenizer": {"type": "Whitespace"}}, {"normalizer": {"type": "Strip"}}])
+def test_other_kinds_of_tokenizer_are_refused(tmp_path, change):
+    made_up = json.loads(tokenizer_path(MERGE_FILE).read_bytes()) | change
+    (path := tmp_path / "made_up.json").write_text(json.dumps(made_up))
     with pytest.raises(ValueError, match="byte-level"):
-        read_vocabulary("word_bpe_49k.json")
+        read_vocabulary(path)
 
 
 def test_the_encoding_job(spark, corpus_dir, sample, by_tiktoken):
