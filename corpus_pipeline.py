@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cofferlake.llm import jobs, language, line_dedup, packing, quality, simhash
 from cofferlake.llm.documents import unwrapped, wrapped
+from cofferlake.llm.vocabulary import read_vocabulary
 from cofferlake.operators.staging import written
 
 
@@ -40,7 +41,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces, each with its ids and their checksum, in sequences of 2048."""
-    pieces = packing.pack_documents(docs, jobs.PACKING_TOKENIZER, jobs.END_OF_DOCUMENT)
+    pieces = packing.pack_documents(docs, read_vocabulary(jobs.PACKING_TOKENIZER), jobs.END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
