@@ -65,6 +65,9 @@ RULES = {
     "repeated_lines": Rule("n_dup_lines > 0.5 * n_lines", "n_lines >= 3 AND n_dup_lines = 0"),
 }
 
+# A few words said over and over can meet any ratio, so no rule vouches for such a text.
+_IS_VARIED = "n_distinct_words >= 2 * sqrt(n_words)"
+
 # Before any evidence, a rule is believed to pass nearly all good texts and to catch one kind of junk among several.
 _BELIEVED_ON_GOOD, _BELIEVED_ON_JUNK, _BELIEVED_GOOD_SHARE = 0.98, 0.4, 0.8
 _BELIEF_TEXTS = 20
@@ -124,7 +127,8 @@ def _measures(texts: pa.Array) -> pa.StructArray:
 
 def votes(rules: Mapping[str, Rule] = RULES) -> Column:
     """Each rule's vote on a row of measures: 1 for good, -1 for junk, 0 to abstain."""
-    return F.array(*(F.expr(f"CASE WHEN {r.junk} THEN -1 WHEN {r.good} THEN 1 ELSE 0 END") for r in rules.values()))
+    cast = (f"CASE WHEN {rule.junk} THEN -1 WHEN ({rule.good}) AND {_IS_VARIED} THEN 1 END" for rule in rules.values())
+    return F.array(*(F.expr(f"coalesce({vote}, 0)") for vote in cast))
 
 
 @dataclass(frozen=True)

@@ -66,9 +66,11 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
 
 def test_one_vote_against_is_outweighed_and_several_are_not(spark, sample):
     priced, shouted = f"{PROSE} $4 $5 $6 & 7%", PROSE.upper().replace(" ", "!! ")
-    rows = by_id(assess_quality(documents(spark, [priced, shouted, *(document["text"] for document in sample)])))
+    stuttered = " ".join(word for word in PROSE.split()[:8] for _ in range(6))
+    texts = [priced, shouted, stuttered, *(document["text"] for document in sample)]
+    rows = by_id(assess_quality(documents(spark, texts)))
     assert (rows[0].votes.count(-1), rows[0].kept) == (1, True)
-    assert (rows[1].base_failed, rows[1].kept) == (False, False)
+    assert [(row.base_failed, row.kept) for row in rows[1:3]] == [(False, False)] * 2
 
 
 def test_a_mass_of_junk_copies_does_not_set_the_standard(spark):
