@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import date, time
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cofferlake.concurrency import for_each, once, together
-from cofferlake.functions.clock import instant, utc_date
+from cofferlake.functions.clock import utc_date
 from cofferlake.functions.expressions import exprs, listed, quoted
 from cofferlake.gold.balances import daily_account_balances
 from cofferlake.gold.dimensions import DIMENSIONS, NOT_APPLICABLE, UNKNOWN, cover_dates
@@ -70,7 +70,7 @@ class Fact:
 
 
 def _end_of(day: str) -> str:
-    return instant(day, time(23, 59, 59))
+    return f"timestamp_seconds(unix_date({day}) * 86400L + 86399)"
 
 
 _LENDING = {"customer": "customer_id", "loan_product": "loan_product_code", "currency": "currency_code"}

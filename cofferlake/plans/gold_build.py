@@ -55,8 +55,8 @@ def _summary(stored: Mapping[str, DataFrame], days: Mapping[str, str], calendar:
 
 def build_gold(silver: PublishedSilver, vault: Vault, gold_root: str, as_of: date) -> Build:
     """Write every dimension, the bridge, every fact and a date dimension that covers them; test; publish."""
-    spark, folder = silver.spark, storage.new_folder(gold_root)
-    dated = facts.daily_facts(as_of) | {f"fact_{name}": fact for name, fact in facts.FACTS.items()}
+    spark, folder, daily = silver.spark, storage.new_folder(gold_root), facts.daily_facts(as_of)
+    dated = daily | {f"fact_{name}": fact for name, fact in facts.FACTS.items()}
     days = {name: fact.day for name, fact in dated.items()}
     tables = {
         "screen_sanctions": partial(screen_counterparties, vault_entries=vault.entries()),
@@ -66,7 +66,8 @@ def build_gold(silver: PublishedSilver, vault: Vault, gold_root: str, as_of: dat
     }
 
     def write(name: str) -> tuple[str, DataFrame]:
-        return name, storage.stored(tables[name](silver), f"{folder}/{name}", days.get(name))
+        size = storage.AS_THEY_LIE if name in daily else storage.UNKNOWN_SIZE
+        return name, storage.stored(tables[name](silver), f"{folder}/{name}", days.get(name), size)
 
     def summarise() -> DataFrame:
         calendar = cover_dates(spark, f"{folder}/dim_date", [stored[name] for name in dated])

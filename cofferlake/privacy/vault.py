@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from threading import Lock
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,11 +69,13 @@ class Vault:
 
     An erasure copies the other entries of the files concerned, and then switches to the copies in one
     small write. So a failure at any point loses nothing, and the cost follows the erasure, not the vault.
+    Of two loads that run side by side, the one that must come second ``adds_after`` an event.
     """
 
     spark: SparkSession
     root: str
     entries_per_file: int = 100_000
+    adds_after: Event | None = None
     _writing: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
@@ -109,6 +111,8 @@ class Vault:
 
         A small load sifts the stored tokens where they lie, so the vault isn't shuffled.
         """
+        if self.adds_after:
+            self.adds_after.wait()
         with self._writing:
             if not storage.children(self.spark, self.root):
                 self._write_part(first_sightings(sightings, key), "load")

@@ -121,6 +121,9 @@ class WriteSize:
 
 UNKNOWN_SIZE = WriteSize()
 
+# For rows that each task has multiplied, and of which it has plenty for every folder.
+AS_THEY_LIE = WriteSize(folders=0)
+
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     written = Observation()
@@ -134,10 +137,10 @@ def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), size: W
     return written.get["row_count"]
 
 
-def stored(rows: DataFrame, path: str, day: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, path: str, day: str | None = None, size: WriteSize = UNKNOWN_SIZE) -> DataFrame:
     """Write a new table and return it as read back. Given a ``day``, it is filed in a folder per ``month``."""
     if day:
-        write_table(rows.selectExpr("*", f"{month_of(day)} AS month"), path, ["month"])
+        write_table(rows.selectExpr("*", f"{month_of(day)} AS month"), path, ["month"], size)
     else:
         write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
