@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.staging import broadcast_if_small, written
@@ -54,15 +55,26 @@ def _twice_seen(segment: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch
     yield pa.record_batch({"word": segment[0].as_py() * _SEGMENT_WORDS + can_match, "twice": all_twice[can_match]})
 
 
+def _sifted_by_folded(located: DataFrame, twice_seen: DataFrame) -> DataFrame:
+    """The rows that pass the filter with its words laid over each other until it is small enough to broadcast."""
+    fold = (F.col("word") % _MAX_BROADCAST_WORDS).alias("fold")
+    folded = twice_seen.groupBy(fold).agg(F.bit_or("twice").alias("folded"))
+    probed = located.select("*", fold).join(F.broadcast(folded), "fold")
+    return probed.where("(folded & mask) = mask").select(*located.columns)
+
+
 def suspected_repeats(rows: DataFrame, row_count: int) -> DataFrame:
     """All rows whose 64-bit ``hash`` occurs more than once, and a few whose hash doesn't.
 
     The rows are read twice. Only the few words of the twice-seen filter that can match are kept. Up
-    to a million of them are broadcast, so the rows are sifted where they lie; more are joined by shuffle.
+    to a million of them are broadcast, so the rows are sifted where they lie. A larger filter is folded
+    to that size for a first sifting, and only the rows that pass are shuffled to meet the whole filter.
     """
     located = _located(rows, row_count // _HASHES_PER_WORD + 1)
     parts = located.selectExpr("word", "mask AS once", "0L AS twice").mapInArrow(_partial_filters, _FILTERS)
     segments = parts.selectExpr("*", f"word div {_SEGMENT_WORDS} AS segment").groupBy("segment")
     twice_seen, words = written(segments.applyInArrow(_twice_seen, "word long, twice long"))
+    if words > _MAX_BROADCAST_WORDS:
+        located = _sifted_by_folded(located, twice_seen)
     probed = lookup(located, broadcast_if_small(twice_seen, words, _MAX_BROADCAST_WORDS), "word", "inner")
     return probed.where("(twice & mask) = mask").select(*rows.columns)

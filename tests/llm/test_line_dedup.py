@@ -6,6 +6,7 @@ from cofferlake.llm import bloom, jobs
 from cofferlake.llm.line_dedup import drop_repeated_lines
 from cofferlake.operators import staging
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, cluttered, documents, is_still_cluttered
+from tests.results import metric_total
 
 BANNER = "Subscribe to our made-up newsletter"
 
@@ -17,6 +18,15 @@ def test_the_filters_miss_no_repeat_and_suspect_few_others(spark):
     assert len(suspects) < 2_001 + 300
 
 
+def test_a_filter_too_large_to_broadcast_still_keeps_most_rows_out_of_the_shuffle(spark, monkeypatch):
+    values = spark.range(200_000).union(spark.range(0, 200_000, 100)).selectExpr("id", "xxhash64(id) AS hash")
+    expected = Counter(bloom.suspected_repeats(values, 202_000).collect())
+    monkeypatch.setattr(bloom, "_MAX_BROADCAST_WORDS", 1_000)
+    suspects = bloom.suspected_repeats(values, 202_000)
+    assert Counter(suspects.collect()) == expected
+    assert 4_000 < metric_total(suspects, "shuffleRecordsWritten") < 20_000
+
+
 @pytest.mark.parametrize("broadcast_rows", [500_000, 1])
 def test_the_job_equals_plain_sql(spark, corpus_dir, by_sql, monkeypatch, broadcast_rows):
     monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", broadcast_rows)
