@@ -5,6 +5,9 @@ fingerprints within a radius of each other can lie on different sides only if bo
 radius of the boundary. So a fingerprint *resides* in one leaf and *visits* the later leaves whose
 boundaries it overlaps, and every close pair meets. One tree cuts the table into shards, and another
 inside each shard cuts it into leaves that are small enough to compare.
+
+The smaller the radius, the more a bound prunes. Fingerprints that differ in three bits differ in at
+most one bit of one of their halves, so each half has trees of its own, with that smaller radius.
 """
 
 from collections.abc import Iterator
@@ -23,42 +26,64 @@ _SMALLEST_SHARD = 512
 _SAMPLE_PER_SHARD = 64
 _MAX_SHARDS = 1 << 14
 _LEAF_ROWS = 128
+_LEAST_SIDE = 1 / 8
+_ALL_BITS = np.uint64(2**64 - 1)
 _VISITORS_AT_ONCE = 1 << 20
 _COMPARED_AT_ONCE = 1 << 12
 
 
+@dataclass(frozen=True)
+class _Metric:
+    """The Hamming distance on some of the bits, and the greatest one at which pairs must meet."""
+
+    bits: np.uint64
+    radius: int
+
+    def distances(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((first.view(np.uint64) & self.bits) ^ (second.view(np.uint64) & self.bits))
+
+
 @dataclass(frozen=True)
 class _Branch:
     """Fingerprints up to ``boundary`` bits from the vantage point are inside. A leaf is just its number."""
 
+    metric: _Metric
     vantage: np.int64
     boundary: int
     inside: "_Branch | int"
     outside: "_Branch | int"
 
 
-def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((first ^ second).view(np.uint64))
+def _halves(radius: int) -> list[_Metric]:
+    """Metrics on the low and the high half. A pair that is beyond both radii is beyond the whole radius."""
+    halves = _Metric(_ALL_BITS >> 32, radius // 2), _Metric(_ALL_BITS << 32, (radius - 1) // 2)
+    return [half for half in halves if half.radius >= 0]
+
 
+def _grown(points: np.ndarray, leaf_rows: int, half: _Metric, radius: int) -> _Branch | int:
+    """A tree that halves distinct points until at most ``leaf_rows`` are left.
 
-def _grown(points: np.ndarray, leaf_rows: int) -> _Branch | int:
-    """A tree that halves distinct points until at most ``leaf_rows`` are left."""
-    chance, leaf_numbers = np.random.default_rng(0), count()
+    Where the half is too alike to part the points evenly, a branch measures on all bits.
+    """
+    chance, leaf_numbers, whole = np.random.default_rng(0), count(), _Metric(_ALL_BITS, radius)
 
     def grow(members: np.ndarray) -> _Branch | int:
         if len(members) <= leaf_rows:
             return next(leaf_numbers)
         vantage = members[chance.integers(len(members))]
-        distance = _distances(members, vantage)
-        within = np.bincount(distance).cumsum()[:-1]
-        boundary = int(np.abs(2 * within - len(members)).argmin())
-        return _Branch(vantage, boundary, grow(members[distance <= boundary]), grow(members[distance > boundary]))
+        for metric in (half, whole):
+            distance = metric.distances(members, vantage)
+            boundary = int(np.abs(2 * np.bincount(distance).cumsum() - len(members)).argmin())
+            inside = distance <= boundary
+            if _LEAST_SIDE <= inside.mean() <= 1 - _LEAST_SIDE:
+                break
+        return _Branch(metric, vantage, boundary, grow(members[inside]), grow(members[~inside]))
 
     return grow(np.sort(points))
 
 
 def _leaves(
-    tree: _Branch | int, residents: np.ndarray, visitors: np.ndarray, radius: int
+    tree: _Branch | int, residents: np.ndarray, visitors: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each leaf that is reached, with its residents and visitors."""
     if not len(residents) + len(visitors):
@@ -66,11 +91,12 @@ def _leaves(
     if isinstance(tree, int):
         yield tree, residents, visitors
         return
-    home, away = _distances(residents, tree.vantage), _distances(visitors, tree.vantage)
-    inside, floor = home <= tree.boundary, tree.boundary - radius
-    yield from _leaves(tree.inside, residents[inside], visitors[away <= tree.boundary + radius], radius)
+    home, away = (tree.metric.distances(points, tree.vantage) for points in (residents, visitors))
+    floor, ceiling = tree.boundary - tree.metric.radius, tree.boundary + tree.metric.radius
+    inside = home <= tree.boundary
+    yield from _leaves(tree.inside, residents[inside], visitors[away <= ceiling])
     crossing = np.concatenate([visitors[away > floor], residents[inside & (home > floor)]])
-    yield from _leaves(tree.outside, residents[~inside], crossing, radius)
+    yield from _leaves(tree.outside, residents[~inside], crossing)
 
 
 def _roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -88,27 +114,29 @@ def _unite(parent: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
         np.minimum.at(parent, np.maximum(first, second), np.minimum(first, second))
 
 
-def _spanning_links(residents: np.ndarray, visitors: np.ndarray, radius: int) -> pa.RecordBatch:
-    """Find every close pair with a resident in it, and link each fingerprint to the least one of its group."""
-    points = np.sort(np.concatenate([residents, visitors]))
+def _spanning_links(residents: np.ndarray, visitors: np.ndarray, half: _Metric, radius: int) -> pa.RecordBatch:
+    """Find the half's close pairs with a resident in them, and link each fingerprint to the least of its group."""
+    points, whole = np.sort(np.concatenate([residents, visitors])), _Metric(_ALL_BITS, radius)
     parent = np.arange(len(points))
-    for _, at_home, guests in _leaves(_grown(residents, _LEAF_ROWS), residents, visitors, radius):
+    for _, at_home, guests in _leaves(_grown(residents, _LEAF_ROWS, half, radius), residents, visitors):
         present = np.concatenate([at_home, guests])
         for start in range(0, len(present), _COMPARED_AT_ONCE):
             others = present[start : start + _COMPARED_AT_ONCE]
-            ours, theirs = np.divmod(np.flatnonzero(_distances(at_home[:, None], others) <= radius), len(others))
-            _unite(parent, points.searchsorted(at_home)[ours], points.searchsorted(others[theirs]))
+            ours, theirs = np.divmod(np.flatnonzero(whole.distances(at_home[:, None], others) <= radius), len(others))
+            once = ours < start + theirs
+            _unite(parent, points.searchsorted(at_home[ours[once]]), points.searchsorted(others[theirs[once]]))
     least = points[_roots(parent, np.arange(len(points)))]
     return pa.record_batch({"fingerprint": points[least != points], "linked": least[least != points]})
 
 
-def _routed(tree: _Branch | int, radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"shard": pa.int32(), "visiting": pa.bool_(), "points": pa.binary()})
+def _routed(trees: list[_Branch | int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"half": pa.int32(), "shard": pa.int32(), "visiting": pa.bool_(), "points": pa.binary()})
     for batch in batches:
         points = batch["fingerprint"].to_numpy()
         parcels = [
-            {"shard": shard, "visiting": visiting, "points": members.tobytes()}
-            for shard, residents, visitors in _leaves(tree, points, points[:0], radius)
+            {"half": half, "shard": shard, "visiting": visiting, "points": members.tobytes()}
+            for half, tree in enumerate(trees)
+            for shard, residents, visitors in _leaves(tree, points, points[:0])
             for visiting, members in ((False, residents), (True, visitors))
             if len(members)
         ]
@@ -117,15 +145,19 @@ def _routed(tree: _Branch | int, radius: int, batches: Iterator[pa.RecordBatch])
 
 def _shard_links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard's residents arrive first and stay in memory; its visitors pass through in portions."""
+
+    def links(half: int, *packed: bytearray) -> pa.RecordBatch:
+        return _spanning_links(*(np.frombuffer(points, np.int64) for points in packed), _halves(radius)[half], radius)
+
     parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for _, shard in groupby(parcels, itemgetter("shard")):
+    for (half, _), shard in groupby(parcels, itemgetter("half", "shard")):
         residents, visitors = bytearray(), bytearray()
         for parcel in shard:
             if len(visitors) >= 8 * _VISITORS_AT_ONCE:
-                yield _spanning_links(np.frombuffer(residents, np.int64), np.frombuffer(visitors, np.int64), radius)
+                yield links(half, residents, visitors)
                 visitors = bytearray()
             (visitors if parcel["visiting"] else residents).extend(parcel["points"])
-        yield _spanning_links(np.frombuffer(residents, np.int64), np.frombuffer(visitors, np.int64), radius)
+        yield links(half, residents, visitors)
 
 
 def hamming_links(fingerprints: DataFrame, row_count: int, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -139,9 +171,11 @@ def hamming_links(fingerprints: DataFrame, row_count: int, radius: int, shard_ro
     shards = min(max(row_count // shard_rows + 1, min(2 * cores, row_count // _SMALLEST_SHARD)), _MAX_SHARDS)
     one_in = max(row_count // (shards * _SAMPLE_PER_SHARD), 2)
     sample = fingerprints.where(f"pmod(xxhash64(fingerprint), {one_in}) = 0").select("fingerprint").toArrow()
-    tree = _grown(sample["fingerprint"].to_numpy(), len(sample) // shards + 1)
+    trees = [
+        _grown(sample["fingerprint"].to_numpy(), len(sample) // shards + 1, half, radius) for half in _halves(radius)
+    ]
     parcels = fingerprints.select("fingerprint").mapInArrow(
-        partial(_routed, tree, radius), "shard int, visiting boolean, points binary"
+        partial(_routed, trees), "half int, shard int, visiting boolean, points binary"
     )
-    by_shard = parcels.repartition(shards, "shard").sortWithinPartitions("shard", "visiting")
+    by_shard = parcels.repartition(shards, "half", "shard").sortWithinPartitions("half", "shard", "visiting")
     return by_shard.mapInArrow(partial(_shard_links, radius), "fingerprint long, linked long")

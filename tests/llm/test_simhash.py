@@ -31,7 +31,7 @@ def groups_by_all_pairs(fingerprints, radius=3):
     return least_reachable(len(points), np.argwhere(np.bitwise_count(points[:, None] ^ points) <= radius))
 
 
-@pytest.mark.parametrize(("radius", "shard_rows"), [(3, 100), (5, 2_000)])
+@pytest.mark.parametrize(("radius", "shard_rows"), [(2, 300), (3, 100), (5, 2_000)])
 def test_the_trees_connect_what_all_pairs_would(spark, monkeypatch, radius, shard_rows):
     monkeypatch.setattr(vantage_trees, "_VISITORS_AT_ONCE", 50)
     chance = np.random.default_rng(radius)
@@ -50,6 +50,29 @@ def test_the_trees_connect_what_all_pairs_would(spark, monkeypatch, radius, shar
     assert len(links) < 10 * len(points)
 
 
+@pytest.mark.parametrize("radius", range(7))
+def test_every_close_pair_is_close_in_one_half(radius):
+    for low in range(radius + 1):
+        pair = np.array([0, 2**low - 1 | 2 ** (radius - low) - 1 << 32])
+        assert any(half.distances(*pair) <= half.radius for half in vantage_trees._halves(radius))
+
+
+def shards_of(points, sample, leaf_rows):
+    trees = (vantage_trees._grown(sample, leaf_rows, half, 3) for half in vantage_trees._halves(3))
+    return [shard for tree in trees for shard in vantage_trees._leaves(tree, points, points[:0])]
+
+
+def test_a_fingerprint_is_sent_to_few_of_a_thousand_shards():
+    points = np.random.default_rng(0).integers(-(2**63), 2**63, 64_000)
+    copies = sum(len(residents) + len(visitors) for _, residents, visitors in shards_of(points[:5_000], points, 65))
+    assert copies < 18 * 5_000
+
+
+def test_fingerprints_that_share_a_half_are_still_cut_into_even_shards():
+    points = np.unique(np.random.default_rng(0).integers(2**32, size=20_000))
+    assert max(len(residents) for _, residents, _ in shards_of(points, points[::10], 64)) < 1_500
+
+
 def test_the_job_equals_brute_force(spark, corpus_dir, sample):
     prints = [plain_fingerprint(document["text"]) for document in sample]
     groups = groups_by_all_pairs(prints)
