@@ -87,6 +87,23 @@ def test_erased_values_leave_every_file_and_never_come_back(spark, results, key,
     assert sum(Rows.of(entry_counts(vault.entries(), TokenKey("another-made-up-key"))).pick("mismatched")) == len(kept)
 
 
+def test_a_stored_vault_reports_the_entries_of_a_wrong_key(spark, key, tmp_path):
+    def sightings(entity, count):
+        return spark.range(count).selectExpr(
+            f"'{entity}' AS entity",
+            "'reference' AS column_name",
+            "entity || id AS value",
+            "'first' AS batch_id",
+            "DATE '2026-07-20' AS ingest_date",
+        )
+
+    vault = Vault(spark, str(tmp_path))
+    vault.add(sightings("cards", 3), key)
+    vault.add(sightings("cards", 1).union(sightings("accounts", 2)), TokenKey("another-made-up-key"))
+    counts = Rows.of(jobs.vault_integrity(spark, vault.root))
+    assert counts.pick("first_entity", "entries", "mismatched") == [("accounts", 2, 2), ("cards", 4, 1)]
+
+
 def test_a_vault_can_be_erased_to_the_last_entry(spark, results, key, tmp_path):
     vault = Vault(spark, str(tmp_path))
     vault.add(cleartext_sightings(Extracts(spark, results.data_dir), ["login_sessions"]), key)
