@@ -21,6 +21,7 @@ SLICE_ROWS = 100_000
 # The column that a hot key's rows carry through a computation.
 SLICE = "_slice"
 
+_EARLIER_CUTS = "_earlier_cuts"
 _SAMPLED_PER_CUT = 16
 _MAX_CUTS = 50_000
 
@@ -50,16 +51,26 @@ class Timelines:
 
         It must order by ``at`` or in the same order, and leave in place the columns it doesn't know.
         """
+        ordinary, hot = self.parted(rows)
+        if hot is None:
+            return compute(ordinary)
+        return stack([compute(ordinary), compute(hot.drop(_EARLIER_CUTS)).drop(SLICE)])
+
+    def parted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The ordinary keys' rows by key, and the hot keys' with the number of cuts up to and before their instant."""
         if self.cuts is None:
-            return compute(rows.repartition(*self.key))
+            return rows.repartition(*self.key), None
         key, point = f"struct({listed(self.key)})", f"struct({listed([*self.key, self.at])})"
         hot_keys = self.cuts.selectExpr(f"{key} AS _hot_key").distinct().hint("broadcast")
         ordinary, hot = (rows.join(hot_keys, F.expr(f"{key} = _hot_key"), how) for how in ("left_anti", "left_semi"))
         steps = listed(str(1 << digit) for digit in reversed(range(_MAX_CUTS.bit_length())))
-        cuts_before = f"aggregate(array({steps}), 0, (_n, _by) -> _n + IF(get(_cuts, _n + _by - 1) <= {point}, _by, 0))"
+        counts = (
+            f"aggregate(array({steps}), 0, (_n, _by) -> _n + IF(get(_cuts, _n + _by - 1) {test}, _by, 0)) AS {name}"
+            for name, test in ((SLICE, f"<= {point}"), (_EARLIER_CUTS, f"< {point}"))
+        )
         in_order = self.cuts.agg(*exprs(f"sort_array(collect_list({point}))")).scalar()
-        sliced = hot.withColumn("_cuts", in_order).selectExpr("* EXCEPT (_cuts)", f"{cuts_before} AS {SLICE}")
-        return stack([compute(ordinary.repartition(*self.key)), compute(sliced).drop(SLICE)])
+        sliced = hot.withColumn("_cuts", in_order).selectExpr("* EXCEPT (_cuts)", *counts)
+        return ordinary.repartition(*self.key), sliced
 
 
 def with_neighbours(
@@ -122,33 +133,46 @@ def running(
     """Replace ``columns`` by their maximum or sum over the key's rows up to each row's instant.
 
     The running maximum of a struct that starts with a timestamp is an as-of join in linear time. Each
-    slice of a hot key receives one extra row that stands for all earlier slices. The rows are
-    materialised to be sampled, unless a cheaper table, ``spread_like`` them, can be sampled instead.
+    slice of a hot key receives one extra row that stands for all earlier slices. The rows of an instant
+    on which cuts fall all have the same result, so they are dealt into one share per cut, whose extra
+    row carries that result. The rows are materialised to be sampled, unless a cheaper table,
+    ``spread_like`` them, can be sampled instead.
     """
+    others = [column for column in rows.columns if column not in columns]
+    frame_end = "1 PRECEDING" if strictly_before else "CURRENT ROW"
 
-    def so_far(partition: Sequence[str], order: str, frame_end: str) -> list[str]:
-        frame = f"ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND {frame_end}"
-        window = f"OVER (PARTITION BY {listed(partition)} {frame})"
-        return [f"{combine}({column}) {window} AS {column}" for column in columns]
-
-    def compute(events: DataFrame) -> DataFrame:
-        others = [column for column in rows.columns if column not in columns]
-        frame_end = "1 PRECEDING" if strictly_before else "CURRENT ROW"
-        if SLICE not in events.columns:
-            return events.selectExpr(*others, *so_far(key, f"unix_micros({at})", frame_end))
-        brought_forward = (
-            events.groupBy(*key, SLICE)
-            .agg(*exprs(*(f"{combine}({column}) AS {column}" for column in columns)))
-            .selectExpr(*key, SLICE, "true AS _brought_forward", *so_far(key, SLICE, "1 PRECEDING"))
-        )
-        # The extra row has no instant, and so sorts first.
-        return (
-            stack([events, brought_forward])
-            .selectExpr(*others, "_brought_forward", *so_far([*key, SLICE], f"unix_micros({at})", frame_end))
-            .where("_brought_forward IS NULL")
-            .drop("_brought_forward")
-        )
+    def so_far(value: str, partition: Sequence[str], order: str = f"unix_micros({at})", end: str = frame_end) -> str:
+        frame = f"ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"{combine}({value}) OVER (PARTITION BY {listed(partition)} {frame})"
+
+    def each(result: Callable[[str], str]) -> list[str]:
+        return [f"{result(column)} AS {column}" for column in columns]
+
+    def carried(column: str) -> str:
+        through, before = (so_far(column, key, SLICE, end) for end in ("CURRENT ROW", "1 PRECEDING"))
+        return f"IF(_share IS NOT NULL AND _counts_itself, {through}, {before})"
 
     if spread_like is None:
         rows = spread_like = materialise(rows)
-    return Timelines.of(spread_like, key, at).apply(rows, compute)
+    ordinary, hot = Timelines.of(spread_like, key, at).parted(rows)
+    whole_keys = ordinary.selectExpr(*others, *each(lambda column: so_far(column, key)))
+    if hot is None:
+        return whole_keys
+    share = [*key, SLICE, "_share"]
+    dealt = f"pmod(xxhash64(to_json(struct({listed(rows.columns)}))), {SLICE} - {_EARLIER_CUTS})"
+    events = hot.selectExpr(
+        *rows.columns,
+        f"IF({SLICE} > {_EARLIER_CUTS}, {dealt}, NULL) AS _share",
+        f"{SLICE} + {_EARLIER_CUTS} AS {SLICE}",
+    )
+    # In a range frame, rows without an instant count each other even where it ends before the row.
+    counts_itself = f"bool_and({at} IS NULL OR {not strictly_before}) AS _counts_itself"
+    brought_forward = (
+        events.groupBy(*share)
+        .agg(*exprs(counts_itself, *each(lambda column: f"{combine}({column})")))
+        .selectExpr(*share, "true AS _is_extra", *each(carried))
+    )
+    # The extra row has no instant, and so sorts first.
+    results = each(lambda column: so_far(f"IF(_is_extra OR _share IS NULL, {column}, NULL)", share))
+    sliced_keys = stack([events, brought_forward]).selectExpr(*others, "_is_extra", *results)
+    return stack([whole_keys, sliced_keys.where("_is_extra IS NULL").drop("_is_extra")])

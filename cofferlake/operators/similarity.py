@@ -6,7 +6,7 @@ form's trigrams ordered from rare to common, two similar forms must share two tr
 front of both lists, so only forms with such a pair in common are compared (prefix and position
 filters: Xiao et al., WWW 2008; longer prefixes: Wang, Li and Feng, SIGMOD 2012). They meet as
 narrow rows with a bitmap (Sandes, Teodoro and Melo, 2017), and only the few candidates that pass it
-fetch their trigrams.
+fetch their trigrams. A block of few rows needs none of this, and its forms are compared directly.
 
 A text can be rebuilt from its trigrams, so these stay on the executors and never reach shared
 storage. Only form ids do, which are keyed with a secret that lives and dies with the process.
@@ -17,12 +17,15 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cofferlake.functions.expressions import exprs, listed
 from cofferlake.functions.tokens import KEY_COLUMN, TokenKey, token
 from cofferlake.operators.joins import lookup, tiled_join
-from cofferlake.operators.rows import stack
-from cofferlake.operators.staging import cached, materialise
+from cofferlake.operators.rows import first_per, stack
+from cofferlake.operators.staging import broadcast_if_small, cached, materialise, measure
+
+SMALL_BLOCK_ROWS = 64
 
 # Pairs of trigrams grow with the square of a form's size, so longer forms meet on single ones.
 _LONG_FORM = 40
@@ -110,16 +113,27 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: float, admissible:
     )
 
 
-def _verified(candidates: DataFrame, forms: DataFrame, other_forms: DataFrame, threshold: float) -> DataFrame:
-    columns = ("form_id", "block_id", "grams", "size")
-    others = other_forms.selectExpr(*(f"{name} AS other_{name}" for name in columns))
+def _side(forms: DataFrame, alias: str = "") -> DataFrame:
+    return forms.selectExpr(*(f"{name} AS {alias}{name}" for name in ("form_id", "block_id", "grams")))
+
+
+def _similar_enough(pairs: DataFrame, threshold: float) -> DataFrame:
     shared = "size(array_intersect(grams, other_grams))"
-    return materialise(
-        lookup(lookup(candidates, forms.selectExpr(*columns), "form_id", "inner"), others, "other_form_id", "inner")
-        .where("block_id = other_block_id")
-        .selectExpr("form_id", "other_form_id", f"{shared} / (size + other_size - {shared}) AS similarity")
-        .where(f"similarity >= {threshold}D")
-    )
+    similarity = f"{shared} / (size(grams) + size(other_grams) - {shared}) AS similarity"
+    return pairs.selectExpr("form_id", "other_form_id", similarity).where(f"similarity >= {threshold}D")
+
+
+def _verified(candidates: DataFrame, forms: DataFrame, other_forms: DataFrame, threshold: float) -> DataFrame:
+    ones = lookup(candidates, _side(forms), "form_id", "inner")
+    pairs = lookup(ones, _side(other_forms, "other_"), "other_form_id", "inner")
+    return _similar_enough(pairs.where("block_id = other_block_id"), threshold)
+
+
+def _compared_directly(profiled: DataFrame, threshold: float) -> DataFrame:
+    """The similar forms of small blocks. One shuffle serves both the choice of forms and their join."""
+    forms = first_per(_side(profiled).repartition("block_id"), ["block_id", "form_id"], "form_id")
+    pairs = forms.join(_side(forms, "other_").hint("merge"), F.expr("block_id = other_block_id"))
+    return _similar_enough(pairs.where("other_form_id < form_id"), threshold)
 
 
 def _check_threshold(threshold: float) -> None:
@@ -130,11 +144,18 @@ def _check_threshold(threshold: float) -> None:
 def similar_forms(profiled: DataFrame, threshold: float) -> DataFrame:
     """Each pair of different, similar forms once: ``form_id``, ``other_form_id``, ``similarity``."""
     _check_threshold(threshold)
-    with _rarest_first(profiled, ["form_id"]) as forms:
+    block_sizes = profiled.groupBy("block_id").count()
+    crowded, size = measure(block_sizes.where(f"count > {SMALL_BLOCK_ROWS}"), blocks="count(*)")
+    if not size["blocks"]:
+        return materialise(_compared_directly(profiled, threshold))
+    crowded = broadcast_if_small(crowded, size["blocks"])
+    in_small, in_crowded = (lookup(profiled, crowded, "block_id", how) for how in ("left_anti", "left_semi"))
+    with _rarest_first(in_crowded, ["form_id"]) as forms:
         larger = _signatures(forms, threshold, threshold, "")
         smaller = _signatures(forms, threshold, 2 * threshold / (1 + threshold), "other_")
         in_order = "other_size < size OR (other_size = size AND other_form_id < form_id)"
-        return _verified(_candidates(larger, smaller, threshold, in_order), forms, forms, threshold)
+        found = _verified(_candidates(larger, smaller, threshold, in_order), forms, forms, threshold)
+        return materialise(stack([found, _compared_directly(in_small, threshold)]))
 
 
 def matching_forms(profiled: DataFrame, is_left: str, threshold: float) -> DataFrame:
@@ -143,7 +164,7 @@ def matching_forms(profiled: DataFrame, is_left: str, threshold: float) -> DataF
     with _rarest_first(profiled, [is_left, "form_id"]) as forms:
         left, right = forms.where(is_left), forms.where(f"NOT {is_left}")
         signatures = _signatures(left, threshold, threshold, ""), _signatures(right, threshold, threshold, "other_")
-        return _verified(_candidates(*signatures, threshold), left, right, threshold)
+        return materialise(_verified(_candidates(*signatures, threshold), left, right, threshold))
 
 
 def similar_rows(profiled: DataFrame, row_id: str, threshold: float) -> DataFrame:

@@ -117,6 +117,23 @@ def test_running_aggregates_equal_a_plain_window(events, slice_rows, combine, st
     assert_same_rows(Rows.of(running(events, ["key"], "at", combine, ["value"], strictly_before)), Rows.of(expected))
 
 
+@pytest.mark.parametrize("strictly_before", [False, True])
+def test_a_crowded_instant_is_shared_by_many_tasks(spark, monkeypatch, strictly_before):
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 250)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    second = "CASE WHEN id < 1000 THEN NULL WHEN id < 1005 THEN 1 WHEN id < 1012 THEN 3 ELSE 2 END AS second"
+    rows = session.range(31_012).selectExpr("id div 40000 AS key", "id", second, "1 AS seen")
+    dated = rows.selectExpr("*", "timestamp_seconds(second) AS at")
+    counted = running(dated, ["key"], "at", "sum", ["seen"], strictly_before)
+    found = counted.selectExpr("spark_partition_id() AS task", "second", "seen").collect()
+    seen = (1_000, 1_005, 31_005) if strictly_before else (1_005, 31_005, 31_012)
+    assert Counter((row.second, row.seen) for row in found) == {
+        (None, 1_000): 1_000, (1, seen[0]): 5, (2, seen[1]): 30_000, (3, seen[2]): 7,
+    }
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
 def test_a_long_history_is_joined_by_a_sweep_with_the_same_result(table, events):
     def at(seconds):
         return START + timedelta(seconds=seconds)
@@ -198,6 +215,19 @@ def test_similar_rows_are_exactly_the_similar_pairs(table, texts, threshold):
     assert Rows.of(pairs).pick("a", "b", "similarity") == [pair for pair in scored if pair[2] >= threshold]
 
 
+@pytest.mark.parametrize("small_block", [20, 100], ids=["one crowded block", "small blocks only"])
+def test_small_and_crowded_blocks_give_the_same_pairs(table, texts, monkeypatch, small_block):
+    monkeypatch.setattr(similarity, "SMALL_BLOCK_ROWS", small_block)
+    blocks = [{0: "few", 1: None}.get(number // 2 % 5, "many") for number in range(len(texts))]
+    rows = table("id text block", zip(range(len(texts)), texts, blocks, strict=True))
+    with similarity.profiles(rows, "text", ["id"], ["block"]) as profiled:
+        pairs = similarity.similar_rows(profiled, "id", 0.4).selectExpr("low.id AS a", "high.id AS b", "similarity")
+    alike = (pair for pair in itertools.combinations(range(len(texts)), 2) if blocks[pair[0]] == blocks[pair[1]])
+    expected = [(a, b, score) for a, b in alike if (score := jaccard(texts[a], texts[b])) >= 0.4]
+    assert Rows.of(pairs).pick("a", "b", "similarity") == expected
+    assert {blocks[a] for a, _, score in expected if score < 1} == {"few", "many", None}
+
+
 def test_components_follow_long_chains_and_stars(table):
     chain, star, pair = list(range(20_000)), list(range(30_000, 31_000)), [40_000, 40_001]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
