@@ -81,13 +81,31 @@ def placement(key: Column, layout: Sequence[Shard], seed: int = 0) -> Column:
     return _winner(rack["children"], key_hash)
 
 
-def assign_shards(rows: DataFrame, layout: Sequence[Shard], *, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+def _counted_share(placed: DataFrame) -> Column:
+    """The share of all rows that a row's shard holds. One count per shard is collected."""
+    sizes = dict(placed.groupBy("shard").count().collect())
+    total = sum(sizes.values())
+    shares = json.dumps({shard: size / total for shard, size in sizes.items()})
+    return F.from_json(F.lit(shares), "map<string, double>")[F.col("shard").cast("string")]
+
+
+def assign_shards(
+    rows: DataFrame,
+    layout: Sequence[Shard],
+    *,
+    id_column: str = "doc_id",
+    slot_columns: Sequence[str] = (),
+    seed: int = 0,
+) -> DataFrame:
     """The rows with their ``region``, ``rack`` and ``shard``, and their ``slot`` in it, gapless from 0.
 
     Only the id, the layout and the seed decide the shard, so null and long values in other columns
     don't matter. Slots follow a hash of the id: a shuffled order that is the same on every run. Rows
     with equal ids, null included, get neighbouring slots of one shard. Result columns replace columns
     of the same name, and an empty table stays empty.
+
+    Where many rows share an id, as in sharding by source, name the ``slot_columns`` that tell them
+    apart. They enter the hash of the slots, so that even the largest source is numbered by many tasks.
     """
     shard = F.col("shard")
     placed = unwrapped(
@@ -97,4 +115,5 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], *, id_column: str =
         shard=shard["number"],
     )
     weights = [member.weight for member in layout]
-    return numbered(placed, "shard", [id_column], "slot", F.lit(max(weights) / sum(weights)))
+    share = _counted_share(placed) if slot_columns else F.lit(max(weights) / sum(weights))
+    return numbered(placed, "shard", [id_column, *slot_columns], "slot", share)

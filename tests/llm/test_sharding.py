@@ -74,3 +74,16 @@ def test_odd_rows(spark):
 def test_unusable_layouts_are_refused(spark, layout):
     with pytest.raises(ValueError):
         placement(F.lit(1), layout)
+
+
+def test_a_hot_source_stays_in_one_shard_and_is_numbered_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(30_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, NULL, id % 101) AS source")
+    placed = assign_shards(rows, even_layout(4, 4, 4), id_column="source", slot_columns=["doc_id"])
+    found = placed.selectExpr("source", "shard", "slot", "spark_partition_id() AS task").collect()
+    assert len({(row.source, row.shard) for row in found}) == 102
+    sizes = Counter(row.shard for row in found)
+    assert {(row.shard, row.slot) for row in found} == {(shard, n) for shard in sizes for n in range(sizes[shard])}
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+    assert assign_shards(rows.limit(0), even_layout(1, 1, 2), id_column="source", slot_columns=["doc_id"]).isEmpty()
