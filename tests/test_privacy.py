@@ -9,6 +9,8 @@ from cofferlake.errors import PrivacyError
 from cofferlake.functions.tokens import TokenKey
 from cofferlake.gold.jobs import export_gold_snapshot
 from cofferlake.matching.jobs import screen_sanctions
+from cofferlake.operators.rows import stack
+from cofferlake.operators.staging import measure
 from cofferlake.privacy import jobs, leaks
 from cofferlake.privacy.generalise import release
 from cofferlake.privacy.vault import Vault, cleartext_sightings, entry_counts
@@ -16,7 +18,7 @@ from cofferlake.sources import storage
 from cofferlake.sources.contracts import CUSTOMERS
 from cofferlake.sources.extracts import Extracts
 from tests.bank import Bank, listed_entity, token_of
-from tests.results import Rows, files_under, stored_text
+from tests.results import Rows, files_under, metric_total, stored_text
 
 AWKWARD_NAME = ' Zoë "Vex" Orl\t'
 CHAIN_OF_SLIPS = ["Brandolf Quexley", "Brandolf Quexlin", "Trandolf Quexlin", "Trendolf Quexlin"]
@@ -87,23 +89,44 @@ def test_erased_values_leave_every_file_and_never_come_back(spark, results, key,
     assert sum(Rows.of(entry_counts(vault.entries(), TokenKey("another-made-up-key"))).pick("mismatched")) == len(kept)
 
 
-def test_a_stored_vault_reports_the_entries_of_a_wrong_key(spark, key, tmp_path):
-    def sightings(entity, count):
-        return spark.range(count).selectExpr(
+def references(spark, **counts):
+    """So many sightings of distinct values in each entity."""
+    return stack(
+        spark.range(count).selectExpr(
             f"'{entity}' AS entity",
             "'reference' AS column_name",
             "entity || id AS value",
             "'first' AS batch_id",
             "DATE '2026-07-20' AS ingest_date",
         )
+        for entity, count in counts.items()
+    )
+
 
+def test_a_stored_vault_reports_the_entries_of_a_wrong_key(spark, key, tmp_path):
     vault = Vault(spark, str(tmp_path))
-    vault.add(sightings("cards", 3), key)
-    vault.add(sightings("cards", 1).union(sightings("accounts", 2)), TokenKey("another-made-up-key"))
+    vault.add(references(spark, cards=3), key)
+    vault.add(references(spark, cards=1, accounts=2), TokenKey("another-made-up-key"))
     counts = Rows.of(jobs.vault_integrity(spark, vault.root))
     assert counts.pick("first_entity", "entries", "mismatched") == [("accounts", 2, 2), ("cards", 4, 1)]
 
 
+def test_a_small_load_finds_its_known_values_without_shuffling_the_vault(spark, key, tmp_path, monkeypatch):
+    session, shuffled = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watched(rows, **aggregates):
+        rows.collect()
+        shuffled.append(metric_total(rows, "shuffleRecordsWritten"))
+        return measure(rows, **aggregates)
+
+    vault = Vault(session, str(tmp_path))
+    vault.add(references(session, cards=20_000), key)
+    monkeypatch.setattr("cofferlake.privacy.vault.measure", watched)
+    vault.add(references(session, cards=5, accounts=3), key)
+    assert 0 < sum(shuffled) < 100 and vault.entries().count() == 20_003
+
+
 def test_a_vault_can_be_erased_to_the_last_entry(spark, results, key, tmp_path):
     vault = Vault(spark, str(tmp_path))
     vault.add(cleartext_sightings(Extracts(spark, results.data_dir), ["login_sessions"]), key)
