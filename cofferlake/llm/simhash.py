@@ -89,12 +89,20 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One unchanged row of each group of ``near_duplicate_groups``: that with the least id, once even if repeated."""
+    """One unchanged row of each group of ``near_duplicate_groups``: that with the least id, once even if repeated.
+
+    Only the rows that repeat in both id and text are brought together to choose among them.
+    """
     key = document_key(id_column, text_column)
     prints = fingerprint(text_column, shingle_words).alias("fingerprint")
     rows = _with_leaders(documents.select(key, prints), max_distance, shard_rows)
+    kinds = {"single": "count = 1", "repeated": "count > 1"}
     keepers, size = measure(
-        rows.where("document = leader").groupBy("document").count(), groups="count(*)", repeated="count_if(count > 1)"
+        rows.where("document = leader").groupBy("document").count(),
+        **{kind: f"count_if({condition})" for kind, condition in kinds.items()},
+    )
+    single, repeated = (
+        beside_findings(documents, key, broadcast_if_small(keepers.where(condition), size[kind]), "left_semi")
+        for kind, condition in kinds.items()
     )
-    kept = beside_findings(documents, key, broadcast_if_small(keepers, size["groups"]), "left_semi")
-    return unwrapped(first_per(kept, ["document"], "to_json(row)") if size["repeated"] else kept)
+    return unwrapped(single.union(first_per(repeated, ["document"], "to_json(row)")) if size["repeated"] else single)

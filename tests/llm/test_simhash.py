@@ -7,7 +7,9 @@ import xxhash
 
 from cofferlake.llm import jobs, vantage_trees
 from cofferlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from cofferlake.operators.staging import written
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, cluttered, documents, is_still_cluttered
+from tests.results import metric_total
 
 
 def plain_fingerprint(text):
@@ -106,6 +108,14 @@ def test_null_and_repeated_ids(spark):
     assert is_still_cluttered(kept)
 
 
+def test_a_repeated_row_does_not_shuffle_the_other_texts(spark):
+    ids = [*range(200), 7, 7]
+    table, _ = written(documents(spark, [f"text number {doc_id}" for doc_id in ids], ids))
+    kept = drop_near_duplicates(table)
+    assert [row.doc_id for row in by_id(kept)] == list(range(200))
+    assert metric_total(kept, "shuffleRecordsWritten") <= 3
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     assert near_duplicate_groups(empty).count() == drop_near_duplicates(empty).count() == 0
