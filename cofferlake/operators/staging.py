@@ -4,17 +4,20 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cofferlake.functions.expressions import exprs
+from cofferlake.sources import storage
 
 # Lookup tables here have rows of about 100 bytes, so a broadcast stays within tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
 _choosing_folder = Lock()
+_temporary_tables: ContextVar[list[str]] = ContextVar("temporary_tables")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -63,11 +66,24 @@ def written(rows: DataFrame, compression: str | None = None) -> tuple[DataFrame,
     A checkpoint keeps its plan's size estimate, which each join multiplies. After a dozen passes
     that number has millions of digits, and planning takes longer than the work.
     """
-    path, observation = scratch_folder(rows.sparkSession, "table"), Observation()
+    path, observation = storage.new_folder(_shared_folder(rows.sparkSession), "table"), Observation()
+    _temporary_tables.get([]).append(path)
     rows.observe(observation, *exprs(row_count="count(*)")).write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["row_count"]
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread has ``written`` inside the block. Store elsewhere what must outlive it."""
+    outer = _temporary_tables.set(paths := [])
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(outer)
+        for path in paths:
+            storage.remove_own_folder(spark, path)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int, max_rows: int | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if their known number allows it; otherwise they shuffle."""
     return rows.hint("broadcast" if row_count <= (max_rows or MAX_BROADCAST_ROWS) else "merge")

@@ -42,7 +42,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def new_folder(root: str, label: str = "build") -> str:
     """A path under ``root`` that nothing has used yet. Such names sort by time."""
-    folder = f"{root}/{label}-{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:6]}"
+    folder = f"{root}/{label}-{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
     _made_in_this_run.add(folder)
     return folder
 
@@ -61,6 +61,12 @@ def remove_own_file(spark: SparkSession, folder: str, name: str) -> bool:
     return folder in _made_in_this_run and file_system.delete(location, False)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this run made it, and say whether it did."""
+    file_system, location = _located(spark, folder)
+    return folder in _made_in_this_run and file_system.delete(location, True)
+
+
 def publish_folder(spark: SparkSession, written: str, target: str) -> None:
     """Give a folder that this run has just written the name under which readers look for it."""
     file_system, source = _located(spark, written)
@@ -139,11 +145,12 @@ def write_table(rows: DataFrame, path: str, folders: Sequence[str] = (), size: W
 
 def stored(rows: DataFrame, path: str, day: str | None = None, size: WriteSize = UNKNOWN_SIZE) -> DataFrame:
     """Write a new table and return it as read back. Given a ``day``, it is filed in a folder per ``month``."""
-    if day:
-        write_table(rows.selectExpr("*", f"{month_of(day)} AS month"), path, ["month"], size)
-    else:
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if not day:
         write_table(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+        return reader.parquet(path)
+    write_table(rows.selectExpr("*", f"{month_of(day)} AS month"), path, ["month"], size)
+    return reader.parquet(path).selectExpr(*rows.columns)
 
 
 def rebuilt(rows: DataFrame, root: str, day: str | None = None) -> DataFrame:
