@@ -55,6 +55,15 @@ def joined_lists(parts: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return lists_of(parts.values, parts.offsets.to_numpy()[offsets])
 
 
+def padded_rows(lists: pa.ListArray, width: int | None = None) -> np.ndarray:
+    """Lists of integers as the rows of a matrix, by default as wide as the longest. Shorter ones end in zeros."""
+    lengths = lists.value_lengths().to_numpy()
+    filled = np.arange(lengths.max(initial=width or 0)) < lengths[:, None]
+    matrix = np.zeros(filled.shape, np.int64)
+    matrix[filled] = lists.flatten().to_numpy()
+    return matrix[:, :width]
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of an array of strings without nulls, and the offsets that divide them."""
     _, offsets, data = strings.buffers()

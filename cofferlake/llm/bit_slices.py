@@ -56,7 +56,7 @@ def _multiples(attribute: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def inner_products(attributes: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Each query's weighted sum of the sliced attributes: (slice, query, word)."""
     bound = np.abs(queries.astype(float)).sum(axis=1).max(initial=0) * 2.0 ** (len(attributes) - 1)
-    digits = min(int(bound).bit_length() + 1, 64)
+    digits = int(bound * (1 + 1e-9)).bit_length() + 1
     sign_extended = np.minimum(np.arange(digits), len(attributes) - 1)
     total = np.zeros((digits, len(queries), attributes.shape[2]), np.uint64)
     for attribute, column in zip(attributes.swapaxes(0, 1), queries.T):
@@ -70,6 +70,7 @@ def top_rows(scores: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.nda
 
     From the most significant slice down, undecided rows with a 1 are taken if they all fit; otherwise
     only they stay undecided. Rows left at the end tie exactly at the boundary, and the first ones win.
+    Scores may have any number of slices, but a chosen one that doesn't fit 64 bits is an error.
     """
     taken, undecided = np.zeros_like(candidates), candidates
     for digit in (~scores[-1], *scores[-2::-1]):
@@ -79,5 +80,8 @@ def top_rows(scores: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.nda
     tied = _flags(undecided)
     query, row = np.nonzero(_flags(taken) | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - _row_counts(taken)))
     bits = scores[:, query, row >> 6].view(np.int64) >> (row & 63) & 1
+    if (bits[63:] != bits[-1]).any():
+        raise OverflowError("a score doesn't fit 64 bits; quantise with a smaller scale")
+    bits = bits[:64]
     bits[-1] *= -1
-    return query, row, (bits << np.arange(len(scores))[:, None]).sum(axis=0)
+    return query, row, (bits << np.arange(len(bits))[:, None]).sum(axis=0)

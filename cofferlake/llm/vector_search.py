@@ -5,56 +5,62 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cofferlake.llm.batches import padded_rows
 from cofferlake.llm.bit_slices import bitmaps, inner_products, sliced, top_rows
-from cofferlake.operators.rows import first_per
 from cofferlake.operators.staging import written
 
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
+TILES_PER_TASK = 64
 
-_INDEX = "block long, ids binary, digits long, attributes long, slices binary"
-_TILES_PER_TASK = 64
+_INDEX = "block long, rows binary, ids array<long>, digits long, attributes long, slices binary"
+_FOUND = "query long, query_id long, id long, score long"
 _MAX_TASKS = 100_000
 
 
 def quantise(
-    vectors: DataFrame, scale: float = 64, *, id_column: str = "vec_id", vector_column: str = "embedding"
+    vectors: DataFrame,
+    scale: float = 64,
+    *,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    **carried: Column,
 ) -> DataFrame:
-    """The integer ``id`` and the ``levels``, floor(scale * x), of each usable vector.
+    """A stored table of each usable vector's integer ``id``, its ``levels``, floor(scale * x), and what is carried.
 
-    A row takes no part if its id or vector is null, or if a component is null or not finite. Of rows
-    with one id, that with the least levels counts. Other columns aren't read.
+    A row takes no part if its vector is null, or if a component is null or not finite. All others get a
+    ``row`` number of their own, also those with a null or repeated id. A level that doesn't fit 64 bits is
+    an error. Other columns aren't read.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    usable = rows.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
-    levels = F.transform("vector", lambda x: F.floor(x.cast("double") * float(scale)))
-    return first_per(usable.select("id", levels.alias("levels")), ["id"], "levels")
+    named = {"id": F.col(id_column).cast("long"), "vector": F.col(vector_column), **carried}
+    rows = vectors.select(*(value.alias(name) for name, value in named.items()))
+    usable, scaled = rows.where("forall(vector, x -> abs(double(x)) < double('inf'))"), f"double(x) * {float(scale)}D"
+    level = f"IF(abs({scaled}) < {2.0**63}D, floor({scaled}), raise_error('a level needs over 64 bits'))"
+    columns = "monotonically_increasing_id() AS row", "id", f"transform(vector, x -> {level}) AS levels", *carried
+    return written(usable.selectExpr(*columns))[0]
 
 
-def _matrix(levels: pa.ListArray) -> np.ndarray:
-    """Lists as rows; the shorter ones end in zeros."""
-    lengths = levels.value_lengths().to_numpy()
-    filled = np.arange(lengths.max()) < lengths[:, None]
-    matrix = np.zeros(filled.shape, np.int64)
-    matrix[filled] = levels.flatten().to_numpy()
-    return matrix
+def joined_as_tiles(offered: DataFrame, asked: DataFrame, key: list[str], tile_count: int) -> DataFrame:
+    """Join blocks of an index to blocks of queries. Their work far outweighs their bytes, so tiles decide the tasks."""
+    cores = offered.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(tile_count // TILES_PER_TASK, min(tile_count, 4 * cores)), _MAX_TASKS)
+    return offered.repartition(tasks, *key).join(asked.repartition(tasks, *key).hint("merge"), key)
 
 
 def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    rows, row_count = written(rows)
-    blocks = row_count // block_rows + 1
-    return rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), blocks
+    blocks = rows.count() // block_rows + 1
+    return rows.select("row", "id", "levels", F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block")), blocks
 
 
 def _index_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("id")
-    slices = sliced(_matrix(rows["levels"].combine_chunks()))
-    ids, (digits, attributes, _) = rows["id"].to_numpy().tobytes(), slices.shape
-    block = {"block": rows["block"][0].as_py(), "ids": ids, "digits": digits, "attributes": attributes}
-    return pa.Table.from_pylist([block | {"slices": slices.tobytes()}])
+    slices = sliced(padded_rows(rows["levels"].combine_chunks()))
+    ids, (digits, attributes, _) = pa.ListArray.from_arrays([0, len(rows)], rows["id"].combine_chunks()), slices.shape
+    block = {"block": rows["block"][:1], "rows": [rows["row"].to_numpy().tobytes()], "ids": ids}
+    return pa.table(block | {"digits": [digits], "attributes": [attributes], "slices": [slices.tobytes()]})
 
 
 def build_index(quantised: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -63,38 +69,39 @@ def build_index(quantised: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     return written(rows.groupBy("block").applyInArrow(_index_block, _INDEX))[0]
 
 
-def _search_tiles(k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(k: int, skip_own_row: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in (tile for batch in batches for tile in batch.to_struct_array()):
-        ids, queries = np.frombuffer(tile["ids"].as_buffer(), "<i8"), tile["queries"].values
-        shape = (tile["digits"].as_py(), tile["attributes"].as_py(), -(-len(ids) // 64))
+        rows, queries = np.frombuffer(tile["rows"].as_buffer(), "<i8"), tile["queries"].values
+        shape = (tile["digits"].as_py(), tile["attributes"].as_py(), -(-len(rows) // 64))
         slices = np.frombuffer(tile["slices"].as_buffer(), "<u8").reshape(shape)
-        query_ids = queries.field("id").to_numpy()
-        candidates = bitmaps((query_ids[:, None] != ids) | (not skip_own_id))
-        query, row, score = top_rows(inner_products(slices, _matrix(queries.field("levels"))), candidates, k)
-        yield pa.record_batch({"query_id": query_ids[query], "id": ids[row], "score": score})
+        query_rows = queries.field("row").to_numpy()
+        candidates = bitmaps((query_rows[:, None] != rows) | (not skip_own_row))
+        query, row, score = top_rows(inner_products(slices, padded_rows(queries.field("levels"))), candidates, k)
+        ids = {"query_id": queries.field("id").take(query), "id": tile["ids"].values.take(row)}
+        yield pa.record_batch({"query": query_rows[query], **ids, "score": score})
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int, *, skip_own_id: bool = True, block_queries: int = BLOCK_QUERIES
+    index: DataFrame, queries: DataFrame, k: int, *, skip_own_row: bool = True, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
     """Each quantised query's k highest inner products: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
     Every block of queries meets every block of the index as one tile of bounded size, and each task
-    passes on only its k best rows per query. Ties go to the smaller id, and a query with fewer than k
-    candidates gets them all. Components that a vector lacks count as 0. A score is exact if it fits
-    in 64 bits, and wraps around if not. Without queries or vectors the result is empty.
+    passes on only its k best rows per query. The queries are some of the indexed rows, and every row but
+    a query's own is a candidate, whatever its id. For queries from another table, unset ``skip_own_row``.
+
+    Ties go to the smaller id, null last, and a query with fewer than k candidates gets them all. Components
+    that a vector lacks count as 0. A chosen score that doesn't fit 64 bits is an error. Without queries
+    or vectors the result is empty.
     """
     index_blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
     queries, query_blocks = _in_blocks(queries, block_queries)
     asked = queries.groupBy(F.col("block").alias("query_block")).agg(
-        F.collect_list(F.struct("id", "levels")).alias("queries")
+        F.collect_list(F.struct("row", "id", "levels")).alias("queries")
     )
-    tile, tile_count = ["block", "query_block"], index_blocks * query_blocks
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(tile_count // _TILES_PER_TASK, min(tile_count, 4 * cores)), _MAX_TASKS)
     asked = asked.selectExpr("*", f"explode(sequence(0L, {index_blocks - 1})) AS block")
     offered = index.selectExpr("*", f"explode(sequence(0L, {query_blocks - 1})) AS query_block")
-    tiles = offered.repartition(tasks, *tile).join(asked.repartition(tasks, *tile).hint("merge"), tile)
-    found = tiles.mapInArrow(partial(_search_tiles, k, skip_own_id), "query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    tiles = joined_as_tiles(offered, asked, ["block", "query_block"], index_blocks * query_blocks)
+    found = tiles.mapInArrow(partial(_search_tiles, k, skip_own_row), _FOUND)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id")))
     return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

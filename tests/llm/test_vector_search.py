@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,11 +48,30 @@ def test_ties_across_blocks_go_to_the_smaller_id(spark):
 
 
 def test_odd_vectors(spark):
-    unusable = [(1, None), (2, [None, 1.0]), (3, [math.nan, 1.0]), (4, [-math.inf, 1.0]), (None, [9.0, 9.0])]
+    unusable = [(1, None), (2, [None, 1.0]), (3, [math.nan, 1.0]), (4, [-math.inf, 1.0])]
     usable = [(0, [2.5, -0.5]), (5, []), (6, [3.0]), (7, [1.0, 1.0, 8.0]), (7, [1.0, 1.0, 8.0]), (8, [-1e15, 0.0])]
-    rows = vectors(spark, unusable + usable)
+    rows = vectors(spark, [*unusable, *usable, (None, [9.0, 9.0])])
     found = search(build_index(rows), rows.where("id < 5"), 20)
-    assert sorted(bag(found)) == [(0, 1, 6, 6), (0, 2, 7, 1), (0, 3, 5, 0), (0, 4, 8, -2 * 10**15)]
+    hits = [(None, 9), (6, 6), (7, 1), (7, 1), (5, 0), (8, -2 * 10**15)]
+    assert sorted(bag(found)) == [(0, rank, *hit) for rank, hit in enumerate(hits, 1)]
+
+
+def test_rows_with_repeated_and_null_ids_equal_a_plain_search(spark):
+    levels = np.random.default_rng(0).integers(-3, 4, (120, 4))
+    ids = [None if number % 7 == 0 else number % 25 for number in range(120)]
+    rows, expected = vectors(spark, zip(ids, levels.astype(float).tolist())), Counter()
+    for query in (number for number in range(120) if ids[number] == 1):
+        scored = [(int(levels[other] @ levels[query]), ids[other]) for other in range(120) if other != query]
+        scored.sort(key=lambda hit: (-hit[0], hit[1] is None, hit[1] or 0))
+        expected.update((1, rank, other, score) for rank, (score, other) in enumerate(scored[:30], 1))
+    assert bag(search(build_index(rows, block_rows=50), rows.where("id = 1"), 30)) == expected
+
+
+def test_only_a_chosen_score_must_fit_64_bits():
+    scores = inner_products(sliced(np.array([[-(2**40)], [3], [2**40]])), np.array([[2**40]]))
+    assert top_rows(scores, bitmaps(np.array([[True, True, False]])), 1)[2].tolist() == [3 * 2**40]
+    with pytest.raises(OverflowError):
+        top_rows(scores, bitmaps(np.ones((1, 3), bool)), 1)
 
 
 def test_no_vectors_or_no_queries(spark):
@@ -59,4 +79,4 @@ def test_no_vectors_or_no_queries(spark):
     assert search(build_index(nothing), one, 3).count() == 0
     index = build_index(one)
     assert search(index, nothing, 3).count() == search(index, one, 3).count() == 0
-    assert list(bag(search(index, one, 3, skip_own_id=False))) == [(0, 1, 0, 0)]
+    assert list(bag(search(index, one, 3, skip_own_row=False))) == [(0, 1, 0, 0)]
