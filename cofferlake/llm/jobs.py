@@ -1,4 +1,4 @@
-"""The corpus operators, applied to the tables ``documents`` and ``embeddings`` of a folder.
+"""The corpus operators, applied to the tables ``documents``, ``labels`` and ``embeddings`` of a folder.
 
 The jobs report digests in place of bulky texts and ids, so that two runs can be compared.
 """
@@ -8,20 +8,30 @@ from pyspark.sql import functions as F
 
 from cofferlake.llm import byte_bpe, language, line_dedup, packing, quality, sharding, simhash, vector_search
 from cofferlake.llm.documents import whole_text
+from cofferlake.llm.hard_negatives import build_code_index, mine_hard_negatives
+from cofferlake.llm.merkle_manifest import build_manifest, folded_root, leaf_digest
 from cofferlake.llm.token_counts import count_tokens
+from cofferlake.llm.toxicity import DOCUMENTS_PER_CLASS, fit_toxicity_model, score_toxicity
 from cofferlake.llm.vocabulary import read_vocabulary
+from cofferlake.operators.staging import written
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of a document's id puts it into that one of so many folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def is_held_out() -> Column:
-    """A fixed third of the documents, which no model learns from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    """A fixed third of the documents, which the language model doesn't learn from."""
+    return in_fold(1, 3)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
@@ -43,7 +53,8 @@ def document_shards(
         F.lit("key").alias("law"),
     )
     grown = sharding.placement(F.col("doc_id"), sharding.with_new_region(layout))["number"].alias("grown_shard")
-    return sharding.assign_shards(sizes, layout).select(*sizes.columns, "shard", "slot", grown, "region", "rack")
+    placed = sharding.assign_shards(written(sizes)[0], layout, slot_columns=["text_crc32", "size"])
+    return placed.select(*sizes.columns, "shard", "slot", grown, "region", "rack")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, min_length: int = 20, min_documents: int = 3) -> DataFrame:
@@ -111,3 +122,37 @@ def document_languages(
     documents = read_documents(spark, data_dir).withColumn("held_out", is_held_out())
     model = language.fit_language_model(documents.where("NOT held_out"), texts_per_language=texts_per_language)
     return language.identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, documents_per_class: int = DOCUMENTS_PER_CLASS) -> DataFrame:
+    """Every document's toxicity and offending sentences. A fixed fifth of the labels is held out."""
+    documents, labels = read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = fit_toxicity_model(documents, labels.where(~in_fold(0, 5)), documents_per_class=documents_per_class)
+    scored = score_toxicity(documents.select("doc_id", "text"), model)
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted", "offending")
+
+
+def hard_negative_triples(embeddings: DataFrame, scale: float = 256, anchor_every: int = 50) -> DataFrame:
+    """Positives and hard negatives for each labelled vector whose id ``anchor_every`` divides."""
+    vectors = vector_search.quantise(embeddings.where("label IS NOT NULL"), scale, label=F.col("label"))
+    return mine_hard_negatives(build_code_index(vectors), vectors.where(F.col("id") % anchor_every == 0))
+
+
+def verified_documents(documents: DataFrame, found_text: Column) -> DataFrame:
+    """Each document's place in the manifest by language, and whether the text found for it leads to the root."""
+    manifest = build_manifest(documents, MANIFEST_FIELDS, group_column="lang")
+    changes = documents.select(
+        leaf_digest(MANIFEST_FIELDS).alias("leaf"), leaf_digest([*MANIFEST_FIELDS[:-1], found_text]).alias("new_leaf")
+    )
+    folded = F.coalesce(F.try_element_at("version", F.lit(-1)), folded_root(F.col("leaf"), F.col("proof")))
+    audited = manifest.audit(changes).withColumn("folded_root", folded)
+    return audited.selectExpr(
+        "id AS doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        "sha2(concat_ws('', transform(proof, step -> step.before || step.after)), 256) AS proof_sha256",
+        "folded_root",
+        "folded_root = root AS verified",
+        "coalesce(array_size(version), 0) AS copied_nodes",
+    )

@@ -1,18 +1,38 @@
 """Gapless numbers within groups that are far too large for one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofferlake.llm.documents import unwrapped, wrapped
-from cofferlake.operators.staging import lookup_table
+from cofferlake.operators.staging import lookup_table, written
 
 _RANGES_PER_TASK = 8
 
+# A monotonically increasing id has its task's number above this many bits, which count the task's rows.
+_ROW_BITS = 33
 
-def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str, share: Column) -> DataFrame:
-    """Number each group's rows from 0, in the order of a hash of their ``identity`` columns.
+
+def ranked(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number stored, narrow rows from 0 in ascending order, nulls first.
+
+    Each task sorts and counts one range of the rows, and one count per task is collected.
+    """
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted, _ = written(in_ranges.withColumn(name, F.monotonically_increasing_id()))
+    task = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(counted.groupBy(task).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    earlier = F.from_json(F.lit(str(starts)), "array<long>")[task]
+    return counted.withColumn(name, earlier + F.col(name) % (1 << _ROW_BITS))
+
+
+def numbered(
+    rows: DataFrame, group: str, identity: Sequence[str], name: str, share: Column, tiebreak: Column | None = None
+) -> DataFrame:
+    """Number each group's rows from 0, in the order of a hash of their ``identity`` columns and then by ``tiebreak``.
 
     A group is cut into hash ranges, which are counted and then numbered side by side. ``share`` is
     the group's rough share of all data. It sets the number of ranges and doesn't affect the result.
@@ -24,9 +44,11 @@ def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str, sh
         F.col(group).alias("group"),
         F.floor((draw / 2.0**64 + 0.5) * F.ceil(share * tasks * _RANGES_PER_TASK)).alias("range"),
         draw.alias("draw"),
+        (F.lit(0) if tiebreak is None else tiebreak).alias("tiebreak"),
     )
     earlier = F.sum("count").over(Window.partitionBy("group").orderBy("range")) - F.col("count")
     starts = ranged.groupBy("group", "range").count().select("group", "range", earlier.alias("earlier"))
-    in_range = Window.partitionBy("group", "range").orderBy("draw", *(F.col("row")[part] for part in identity))
+    order = ["draw", *(F.col("row")[part] for part in identity), "tiebreak"]
+    in_range = Window.partitionBy("group", "range").orderBy(*order)
     placed = ranged.withColumn("place", F.row_number().over(in_range)).join(lookup_table(starts), ["group", "range"])
     return unwrapped(placed, **{name: F.col("earlier") + F.col("place") - 1})
