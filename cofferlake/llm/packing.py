@@ -38,7 +38,7 @@ def _placed(pieces: DataFrame, window: int, depth: int, min_fill: float) -> Data
     tokens = counts * np.arange(window + 1)
     shares = np.maximum(counts / max(counts.sum(), 1), tokens / max(tokens.sum(), 1))
     share = F.from_json(F.lit(str(shares.tolist())), "array<double>")[F.col("length").cast("int")]
-    ranked = numbered(pieces, "length", ["id", "start", "doc_tokens"], "number", share)
+    ranked = numbered(pieces, "length", ["id", "start", "doc_tokens", "digest"], "number", share)
     matched = lookup(ranked, broadcast_if_small(plan, len(runs)), "length", "inner")
     position = f"origin + (number - first) div per_sequence * {window} + (number - first) % per_sequence * length"
     return matched.where("number >= first AND number < first + pieces").withColumn("position", F.expr(position))
@@ -65,7 +65,8 @@ def pack_documents(
 
     Every id lies in exactly one piece, and sequences and offsets are gapless from 0. A null or empty
     text is the end id alone. Every row is packed, also with a null or repeated id, and pieces of equal
-    length take their places in a fixed hash order. An empty table gives no pieces. Other columns aren't read.
+    length take their places in the order of a hash of their content, whatever the order of the rows.
+    An empty table gives no pieces. Other columns aren't read.
     """
     if window < 1 or not 1 <= depth <= 3:
         raise ValueError("the window must be positive, and the depth between 1 and 3")
@@ -78,7 +79,8 @@ def pack_documents(
         documents.select(F.col(id_column).alias("id"), cut.alias("cut"))
         .selectExpr("id", "cut.doc_tokens", "cut.pieces")
         .selectExpr("id", "doc_tokens", "posexplode(pieces) AS (piece, ids)")
-        .selectExpr("id", f"piece * {window}L AS start", "length(ids) div 4 AS length", "ids", "doc_tokens"),
+        .selectExpr("id", f"piece * {window}L AS start", "length(ids) div 4 AS length", "ids", "doc_tokens")
+        .withColumn("digest", F.xxhash64("ids")),
         compression="zstd",
     )
     spans = f"explode(sequence(position div {window}, (position + length - 1) div {window})) AS sequence_id"

@@ -101,8 +101,8 @@ def assign_shards(
 
     Only the id, the layout and the seed decide the shard, so null and long values in other columns
     don't matter. Slots follow a hash of the id: a shuffled order that is the same on every run. Rows
-    with equal ids, null included, get neighbouring slots of one shard. Result columns replace columns
-    of the same name, and an empty table stays empty.
+    with equal ids, null included, get neighbouring slots of one shard, in the order of a hash of all
+    their columns. Result columns replace columns of the same name, and an empty table stays empty.
 
     Where many rows share an id, as in sharding by source, name the ``slot_columns`` that tell them
     apart. They enter the hash of the slots, so that even the largest source is numbered by many tasks.
@@ -116,4 +116,4 @@ def assign_shards(
     )
     weights = [member.weight for member in layout]
     share = _counted_share(placed) if slot_columns else F.lit(max(weights) / sum(weights))
-    return numbered(placed, "shard", [id_column, *slot_columns], "slot", share)
+    return numbered(placed, "shard", [id_column, *slot_columns], "slot", share, F.xxhash64(F.to_json(F.struct("*"))))

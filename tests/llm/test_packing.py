@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cofferlake.llm import jobs
@@ -53,6 +54,22 @@ def test_solving_finds_the_perfect_packing_that_longest_first_misses():
     assert [(pattern.pieces, pattern.repeats) for pattern in patterns] == [({4: 1, 3: 2}, 10**10)] and not leftovers
 
 
+def fewest_sequences(lengths, window, fills=()):
+    """The best packing without cuts, by trying every place for every piece."""
+    if not lengths:
+        return len(fills)
+    places = {tuple(sorted((*fills[:at], fill + lengths[0], *fills[at + 1 :]))) for at, fill in enumerate((*fills, 0))}
+    return min(fewest_sequences(lengths[1:], window, placed) for placed in places if placed[-1] <= window)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_a_plan_is_within_one_sequence_of_the_best_packing(seed):
+    lengths = sorted(np.random.default_rng(seed).integers(2, 13, 9).tolist(), reverse=True)
+    runs = plan_runs(Counter(lengths), 16, 3, 0)
+    used = max(run.origin // 16 + (run.pieces - 1) // run.per_sequence + 1 for run in runs)
+    assert 0 <= used - fewest_sequences(lengths, 16) <= 1
+
+
 @settings(max_examples=80, deadline=None)
 @given(st.data(), st.sampled_from([1, 7, 64, 1001]), st.sampled_from([0, 0.9, 1]))
 def test_a_plan_places_every_piece_without_overlap(data, window, min_fill):
@@ -102,5 +119,12 @@ def test_lengths_that_never_combine_are_cut_only_on_request(spark, words):
     assert bag(whole, "doc_id", "length", "offset") == {(None, 6, 0): 10, (3, 6, 0): 10}
 
 
+def test_rows_with_one_id_take_the_same_places_in_any_order(spark, words):
+    rows = [(1, letter) for letter in "abcdefgh"]
+    one, other = (spark.createDataFrame(each, "doc_id long, text string").coalesce(1) for each in (rows, rows[::-1]))
+    places = [pack_documents(table, words, 1, window=4).withColumn("ids", F.hex("ids")) for table in (one, other)]
+    assert bag(places[0]) == bag(places[1])
+
+
 def test_an_empty_table(spark, words):
     assert pack_documents(documents(spark, []), words, 1).count() == 0

@@ -1,8 +1,11 @@
+import json
+import math
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cofferlake.llm import jobs
@@ -23,6 +26,34 @@ def has_gapless_slots(rows):
     return sorted((row.shard, row.slot) for row in rows) == [(s, n) for s in sorted(sizes) for n in range(sizes[s])]
 
 
+def test_placement_equals_a_plain_descent(spark):
+    def chained(*parts):
+        state = 42
+        for part in parts:
+            state = xxhash.xxh64_intdigest(part, state)
+        return state
+
+    def descend(key, shards):
+        key_hash = chained(bytes(4), str(key).encode()).to_bytes(8, "little")
+        for depth in (1, 2, 3):
+            paths = {shard: json.dumps([shard.region, shard.rack, shard.number][:depth]) for shard in shards}
+            weights = {path: sum(shard.weight for shard in shards if paths[shard] == path) for path in paths.values()}
+            draws = {path: ((chained(key_hash, path.encode()) >> 12) + 0.5) / 2**52 for path in weights}
+            earliest = min(weights, key=lambda path: -math.log(draws[path]) / weights[path])
+            shards = [shard for shard in shards if paths[shard] == earliest]
+        return shards[0].number
+
+    layout = [replace(shard, weight=1 + shard.number % 5) for shard in even_layout(3, 2, 3)]
+    placed = spark.range(500).select(placement(F.col("id"), layout)["number"]).collect()
+    assert [shard for (shard,) in placed] == [descend(key, layout) for key in range(500)]
+
+
+def test_rows_with_one_id_get_the_same_slots_in_any_order(spark):
+    rows = [(1, f"text {number}") for number in range(9)]
+    one, other = (spark.createDataFrame(each, "doc_id long, text string").coalesce(1) for each in (rows, rows[::-1]))
+    assert bag(assign_shards(one, LAYOUT)) == bag(assign_shards(other, LAYOUT))
+
+
 def test_shards_receive_rows_by_weight(spark):
     weighted = [replace(shard, weight=shard.number) for shard in LAYOUT]
     received = {shard: keys / KEYS for (shard, _), keys in moves(spark, weighted, weighted).items()}
