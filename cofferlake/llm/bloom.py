@@ -5,20 +5,24 @@ words: it grows with the input, is merged segment by segment, and is probed by a
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofferlake.llm.batches import binaries_of, flat_bytes, slices
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.staging import broadcast_if_small, written
 
 _BITS_PER_HASH = 4
 _HASHES_PER_WORD = 2
-_SEGMENT_WORDS = 1 << 12
 _MAX_BROADCAST_WORDS = 1_000_000
-_FILTERS = "word long, once long, twice long"
+
+# A hash travels as the 16 bits that choose its mask, and its word's place in a segment of at most this size.
+_SEGMENT_WORDS, _PARCEL_BYTES = 1 << 22, 5
+_HASHES_AT_ONCE = 1 << 22
 
 
 def _located(rows: DataFrame, words: int) -> DataFrame:
@@ -27,10 +31,11 @@ def _located(rows: DataFrame, words: int) -> DataFrame:
     return rows.selectExpr("*", f"(hash >>> 16) % {words} AS word", f"{mask} AS mask")
 
 
-def _combined(filters: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One row per word. A bit that two rows have seen once has been seen twice."""
-    order = np.argsort(filters["word"].to_numpy())
-    word, once, twice = (filters[name].to_numpy()[order] for name in ("word", "once", "twice"))
+def _combined(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word that the entries touch, with the bits that one of them sets and the bits that two do."""
+    entries = np.sort(entries)
+    word, twice = entries >> 16, np.zeros_like(entries)
+    once = np.bitwise_or.reduce([1 << 16 * part + (entries >> 4 * part & 15) for part in range(_BITS_PER_HASH)])
     step = 1
     while len(pairs := np.flatnonzero(word[:-step] == word[step:])):
         twice[pairs] |= twice[pairs + step] | once[pairs] & once[pairs + step]
@@ -40,19 +45,51 @@ def _combined(filters: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return word[firsts], once[firsts], twice[firsts]
 
 
-def _partial_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch(list(_combined(batch)), ["word", "once", "twice"])
+def _packed(entries: np.ndarray, segment_words: int) -> pa.RecordBatch:
+    """One parcel per segment. However often a hash was seen, two copies of it say all there is to say."""
+    distinct, counts = np.unique(entries, return_counts=True)
+    segment, within = np.divmod(distinct.repeat(np.minimum(counts, 2)), segment_words << 16)
+    data = within.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_PARCEL_BYTES].ravel()
+    firsts = np.flatnonzero(np.diff(segment, prepend=-1))
+    parcels = binaries_of(data, _PARCEL_BYTES * np.append(firsts, len(segment)))
+    return pa.record_batch({"segment": segment[firsts], "parcel": parcels})
 
 
-def _twice_seen(segment: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    all_once, all_twice = np.zeros((2, _SEGMENT_WORDS), np.int64)
-    for word, once, twice in map(_combined, batches):
-        place = word % _SEGMENT_WORDS
-        all_twice[place] |= twice | all_once[place] & once
-        all_once[place] |= once
+def _parcels(segment_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch["entry"].to_numpy())
+        if sum(map(len, held)) >= _HASHES_AT_ONCE:
+            yield _packed(np.concatenate(held), segment_words)
+            held = []
+    if held:
+        yield _packed(np.concatenate(held), segment_words)
+
+
+def _twice_seen(
+    segment_words: int, segment: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    all_once, all_twice = np.zeros((2, segment_words), np.int64)
+    for parcels in (part for batch in batches for part in slices(batch["parcel"])):
+        data = flat_bytes(parcels)[0].reshape(-1, _PARCEL_BYTES)
+        word, once, twice = _combined(np.pad(data, ((0, 0), (0, 8 - _PARCEL_BYTES))).view("<i8").ravel())
+        all_twice[word] |= twice | all_once[word] & once
+        all_once[word] |= once
     can_match = np.flatnonzero(np.bitwise_count(all_twice.view(np.uint64)) >= _BITS_PER_HASH)
-    yield pa.record_batch({"word": segment[0].as_py() * _SEGMENT_WORDS + can_match, "twice": all_twice[can_match]})
+    yield pa.record_batch({"word": segment[0].as_py() * segment_words + can_match, "twice": all_twice[can_match]})
+
+
+def twice_seen_filter(rows: DataFrame, words: int) -> DataFrame:
+    """The words of the twice-seen filter that can match. Each task sends one parcel to each segment it touches."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segment_words = min(words // tasks + 1, _SEGMENT_WORDS)
+
+    def merged(segment: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _twice_seen(segment_words, segment, batches)
+
+    entries = _located(rows, words).selectExpr("word << 16 | hash & 65535 AS entry")
+    parcels = entries.mapInArrow(partial(_parcels, segment_words), "segment long, parcel binary")
+    return parcels.groupBy("segment").applyInArrow(merged, "word long, twice long")
 
 
 def _sifted_by_folded(located: DataFrame, twice_seen: DataFrame) -> DataFrame:
@@ -70,10 +107,8 @@ def suspected_repeats(rows: DataFrame, row_count: int) -> DataFrame:
     to a million of them are broadcast, so the rows are sifted where they lie. A larger filter is folded
     to that size for a first sifting, and only the rows that pass are shuffled to meet the whole filter.
     """
-    located = _located(rows, row_count // _HASHES_PER_WORD + 1)
-    parts = located.selectExpr("word", "mask AS once", "0L AS twice").mapInArrow(_partial_filters, _FILTERS)
-    segments = parts.selectExpr("*", f"word div {_SEGMENT_WORDS} AS segment").groupBy("segment")
-    twice_seen, words = written(segments.applyInArrow(_twice_seen, "word long, twice long"))
+    size = row_count // _HASHES_PER_WORD + 1
+    located, (twice_seen, words) = _located(rows, size), written(twice_seen_filter(rows, size))
     if words > _MAX_BROADCAST_WORDS:
         located = _sifted_by_folded(located, twice_seen)
     probed = lookup(located, broadcast_if_small(twice_seen, words, _MAX_BROADCAST_WORDS), "word", "inner")

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -27,6 +28,25 @@ def test_a_filter_too_large_to_broadcast_still_keeps_most_rows_out_of_the_shuffl
     assert 4_000 < metric_total(suspects, "shuffleRecordsWritten") < 20_000
 
 
+def test_building_the_filters_shuffles_a_few_bytes_a_line(spark):
+    hashes = spark.range(1_000_000).selectExpr("xxhash64(id) AS hash")
+    assert metric_total(bloom.twice_seen_filter(hashes, 500_000), "shuffleBytesWritten") < 5_200_000
+    assert metric_total(bloom.twice_seen_filter(hashes, 500_000), "shuffleRecordsWritten") < 100
+
+
+def test_random_texts_equal_a_plain_version(spark):
+    chance = random.Random(0)
+    lines = [f"{' ' * (n % 2)}{('Line', 'LINE')[n % 3 > 0]} {'x' * (n // 6 % 20)} {n // 6}" for n in range(900)]
+    texts = [chance.choices(lines, k=chance.randint(1, 8)) for _ in range(100)]
+
+    def stays(line, number):
+        holders = [other for other, text in enumerate(texts) if line.strip().lower() in (x.strip().lower() for x in text)]
+        return len(line.strip()) < 20 or len(holders) < 3 or holders[0] == number
+
+    cleaned = by_id(drop_repeated_lines(documents(spark, list(map("\n".join, texts)))))
+    assert [row.text for row in cleaned] == ["\n".join(x for x in text if stays(x, n)) for n, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("broadcast_rows", [500_000, 1])
 def test_the_job_equals_plain_sql(spark, corpus_dir, by_sql, monkeypatch, broadcast_rows):
     monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", broadcast_rows)
