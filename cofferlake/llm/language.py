@@ -6,7 +6,7 @@ predicted for that language (Escalera, Pujol and Radeva, TPAMI 2010), so a few w
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -136,15 +136,16 @@ def _tabulated(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> tuple[list[str], DataFrame]:
     """The labels, and distinct texts drawn by their hash, each with the position of its ``language`` among them."""
-    sizes = dict(sorted(labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()))
-    if len(sizes) > MAX_LANGUAGES:
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    rate = F.greatest(texts_per_language / F.count_distinct("draw"), F.min("draw"))
+    by_label = labelled.select("label", draw.alias("draw")).groupBy("label").agg(rate)
+    rates = dict(sorted(by_label.limit(MAX_LANGUAGES + 1).collect()))
+    if len(rates) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    language = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("label")) - 1
-    rates = F.lit([texts_per_language / size for size in sizes.values()]).cast("array<double>")
-    drawn = labelled.select(language.alias("language"), "text").where(
-        F.xxhash64("text") / 2.0**64 + 0.5 <= F.get(rates, F.col("language").cast("int"))
-    )
-    return list(sizes), written(spread(drawn.distinct(), "text"))[0]
+    language = F.array_position(F.lit(list(rates)).cast("array<string>"), F.col("label")) - 1
+    own_rate = F.get(F.lit(list(rates.values())).cast("array<double>"), F.col("language").cast("int"))
+    drawn = labelled.select(language.alias("language"), "text").where(draw <= own_rate)
+    return list(rates), written(spread(drawn.distinct(), "text"))[0]
 
 
 def fit_language_model(
@@ -156,10 +157,11 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from whole texts and their labels, about ``texts_per_language`` of each language at most.
 
-    Copies count once. Rows with a null label, or without a letter, teach nothing.
+    Copies count once, however many there are, and every language keeps at least one text. Rows with
+    a null label, or without a letter, teach nothing.
     """
     rows = labelled.select(F.col(label_column).cast("string").alias("label"), whole_text(text_column).alias("text"))
-    labels, sample = _sample(rows.where("label IS NOT NULL"), texts_per_language)
+    labels, sample = _sample(rows.where(r"label IS NOT NULL AND text RLIKE r'\p{L}'"), texts_per_language)
     grams = sample.mapInArrow(_ngram_counts, "language long, bucket long, grams long")
     counts = _tabulated(grams.groupBy("language", "bucket").sum("grams"), (len(labels), 1 << _BUCKET_BITS))
     learned = np.flatnonzero(counts.any(axis=1))
@@ -199,8 +201,14 @@ def identify_languages(
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, *, min_lead: float = 0.1, text_column: str = "text"
+    documents: DataFrame,
+    model: LanguageModel,
+    *,
+    languages: Collection[str] | None = None,
+    min_lead: float = 0.1,
+    text_column: str = "text",
 ) -> DataFrame:
-    """The rows whose language is neither undetermined nor ambiguous, with all their columns unchanged."""
-    rows = wrapped(documents, F.col(text_column).alias("text"))
-    return unwrapped(identify_languages(rows, model, min_lead=min_lead).where("NOT ambiguous"))
+    """The rows that are clearly in one of the ``languages``, by default any, with all their columns unchanged."""
+    rows = identify_languages(wrapped(documents, F.col(text_column).alias("text")), model, min_lead=min_lead)
+    is_wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
+    return unwrapped(rows.where(is_wanted & ~F.col("ambiguous")))

@@ -1,4 +1,6 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -51,6 +53,31 @@ def test_many_languages_from_a_bounded_sample(spark):
     assert identify_languages(table.where("doc_id >= 400"), model).where("lang_pred = lang").count() >= 196
 
 
+def test_a_language_of_few_texts_in_many_copies_is_learned(spark):
+    copies = spark.range(100_000).selectExpr("'bbb bb ' || id % 3 AS text", "'y' AS lang")
+    letterless = spark.range(100_000).selectExpr("string(id) AS text", "'y' AS lang")
+    others = spark.range(50).selectExpr("'aaa aa ' || id AS text", "'x' AS lang")
+    assert fit_language_model(copies.union(letterless).union(others), texts_per_language=1).languages == ["x", "y"]
+
+
+def test_predictions_agree_with_a_plain_trigram_scorer(spark, sample):
+    def trigrams(text):
+        return Counter(text.lower()[at : at + 3] for at in range(len(text) - 2))
+
+    def likelihood(grams, counts):
+        return sum(times * math.log(counts[gram] + 0.1) for gram, times in grams.items()) - grams.total() * counts[None]
+
+    known, unknown = sample[:400], [row["text"] for row in sample[400:500] if len(set(row["text"].split())) > 30]
+    profiles = {row["lang"]: Counter() for row in known}
+    for row in known:
+        profiles[row["lang"]].update(trigrams(row["text"]))
+    for counts in profiles.values():
+        counts[None] = math.log(counts.total())
+    model = fit_language_model(documents(spark, [row["text"] for row in known], lang=[row["lang"] for row in known]))
+    plain = [max(profiles, key=lambda name: likelihood(grams, profiles[name])) for grams in map(trigrams, unknown)]
+    assert [row.lang_pred for row in by_id(identify_languages(documents(spark, unknown), model))] == plain
+
+
 def test_ties_and_texts_without_letters(spark, mirrored):
     texts = ["AAA", "aaa bbb", "b " * 100 + "aaa " * 100_000, None, "", "12 ² ٣ ́ !"]
     rows = by_id(identify_languages(cluttered(spark, texts, score=texts), mirrored))
