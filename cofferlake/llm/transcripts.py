@@ -31,6 +31,12 @@ ROLE_WORDS = {
     "assistant": ("assistant", "ai", "bot", "agent", "model", "answer", "a", "response"),
 }
 
+# Labels that introduce a remark, and are never taken for a speaker's name.
+REMARK_WORDS = (
+    "caution", "edit", "error", "example", "hint", "important", "input", "note", "output", "ps", "result",
+    "source", "subject", "summary", "tip", "update", "warning",
+)
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _LABEL = r"([^\W\d_][\w.-]{0,23}(?: \w[\w.-]{0,15})?)"
@@ -52,7 +58,7 @@ _ROLE_OF_WORD = {word: 1 + ROLES.index(role) for role, words in ROLE_WORDS.items
 _TEXT, _BLANK_LINE, _HEADING = range(3)
 
 _LONG_LINE = 200
-_TURN = pa.struct({"role": pa.string(), "content": pa.string(), "marked": pa.bool_()})
+_TURN = pa.struct({"role": pa.string(), "content": pa.string(), "marked": pa.bool_(), "marker": pa.string()})
 
 
 class _Features(NamedTuple):
@@ -70,7 +76,7 @@ class _Features(NamedTuple):
 
 
 class _Lines(NamedTuple):
-    """All lines; and of those that aren't blank their numbers, where their markers end, and their features."""
+    """All lines; and of those that aren't blank their numbers, where a speaker's marker ends, and their features."""
 
     texts: list[str]
     numbers: list[int]
@@ -78,19 +84,27 @@ class _Lines(NamedTuple):
     features: np.ndarray
 
 
+def _personal_names(labels: Sequence[str]) -> list[str]:
+    """The two commonest labels in the order of their first use. A lone label that is used once is no name."""
+    others = Counter(label for label in labels if label not in _ROLE_OF_WORD and label not in REMARK_WORDS)
+    commonest = dict(others.most_common(2)) if others.total() > 1 else {}
+    return [label for label in others if label in commonest]
+
+
 def _speakers(markers: Sequence[re.Match]) -> tuple[int | None, dict[str, int]]:
-    """The transcript's usual marker style, and the speaker of each label in it.
+    """The transcript's usual marker style, and the speaker of each label by which it names one.
 
-    If role words don't name the two sides, the two commonest other labels are taken for their names.
+    A single letter is a speaker only where no word names a side, so the Q and A of a quiz inside a chat
+    are not. If role words don't name the sides at all, personal names may.
     """
     unquoted = [(marker.lastindex, marker[marker.lastindex].lower()) for marker in markers if not marker[1]]
-    sides = [style for style, label in unquoted if _ROLE_OF_WORD.get(label, 0) > 1]
-    styles = Counter(sides or [style for style, _ in unquoted])
+    sides = [(style, label) for style, label in unquoted if _ROLE_OF_WORD.get(label, 0) > 1]
+    spelled = [(style, label) for style, label in sides if len(label) > 1]
+    styles = Counter(style for style, label in spelled or sides or unquoted if label not in REMARK_WORDS)
     usual = max(styles, key=styles.get, default=None)
-    others = Counter(label for style, label in unquoted if style == usual and label not in _ROLE_OF_WORD)
-    commonest = {} if sides else dict(others.most_common(2))
-    names = [label for label in others if label in commonest]
-    return usual, _ROLE_OF_WORD | {name: speaker for speaker, name in enumerate(names, _FIRST_NAME)}
+    names = [] if sides else _personal_names([label for style, label in unquoted if style == usual])
+    roles = {word: role for word, role in _ROLE_OF_WORD.items() if len(word) > 1 or not spelled}
+    return usual, roles | {name: speaker for speaker, name in enumerate(names, _FIRST_NAME)}
 
 
 def _read(transcript: str) -> _Lines:
@@ -99,16 +113,20 @@ def _read(transcript: str) -> _Lines:
     markers = [_MARKER.match(texts[number]) for number in numbers]
     usual_style, speaker_of = _speakers([marker for marker in markers if marker])
     features, fences, fences_ahead, previous, asked, heading = [], 0, transcript.count("```"), -2, False, False
+    marker_ends = []
     for number, marker in zip(numbers, markers):
-        line = texts[number].rstrip()
-        speaker = speaker_of.get(marker[marker.lastindex].lower(), _OTHER_LABEL) if marker else _UNMARKED
-        if (fences % 2 and fences_ahead) or (marker and (marker[1] or marker.lastindex != usual_style)):
+        line, label = texts[number].rstrip(), marker and marker[marker.lastindex].lower()
+        speaker = speaker_of.get(label, _OTHER_LABEL) if marker else _UNMARKED
+        is_odd = marker and (marker[1] or marker.lastindex != usual_style)
+        if label in REMARK_WORDS or (is_odd and speaker == _OTHER_LABEL):
+            speaker, is_odd = _UNMARKED, False
+        if (fences % 2 and fences_ahead) or is_odd or (speaker == _OTHER_LABEL and label in _ROLE_OF_WORD):
             speaker += _SPEAKERS
         follows = _HEADING if heading else _BLANK_LINE if number > previous + 1 else _TEXT
         features.append(_Features(speaker, follows, asked, line.endswith("?"), len(line) > _LONG_LINE))
+        marker_ends.append(marker.end() if label in speaker_of else 0)
         fences, fences_ahead = fences + line.count("```"), fences_ahead - line.count("```")
-        previous, asked, heading = number, line.endswith("?"), marker and marker.end() >= len(line)
-    marker_ends = [marker.end() if marker else 0 for marker in markers]
+        previous, asked, heading = number, line.endswith("?"), marker_ends[-1] >= len(line)
     return _Lines(texts, numbers, marker_ends, np.array(features, np.uint8).reshape(-1, len(_Features._fields)))
 
 
@@ -217,9 +235,10 @@ def _turns(lines: _Lines, path: np.ndarray) -> Iterator[dict]:
     openings = np.flatnonzero(path < len(ROLES)).tolist()
     for opening, end in zip(openings, [*(lines.numbers[later] for later in openings[1:]), None]):
         text = "\n".join(lines.texts[lines.numbers[opening] : end])
-        content = text[lines.marker_ends[opening] :].lstrip("\n").rstrip()
-        content = content.removesuffix(TURN_END) if text.startswith(TURN_START) else content
-        yield {"role": ROLES[path[opening]], "content": content, "marked": lines.marker_ends[opening] > 0}
+        marker = text[: lines.marker_ends[opening]]
+        content = text.removeprefix(marker).lstrip("\n").rstrip()
+        content = content.removesuffix(TURN_END) if marker.startswith(TURN_START) else content
+        yield {"role": ROLES[path[opening]], "content": content, "marked": bool(marker), "marker": marker}
 
 
 def _parsed(model: TranscriptModel, transcripts: pa.Array) -> pa.ListArray:
@@ -241,13 +260,13 @@ def rendered(turns: Column) -> Column:
 def format_chats(
     transcripts: DataFrame, model: TranscriptModel = PRIOR_MODEL, *, text_column: str = "transcript"
 ) -> DataFrame:
-    """The rows with their ``turns`` (role, content, and whether a marker opened it) and the ``rendered`` chat.
+    """The rows with their ``turns`` (role, content, whether a marker opened it, and which) and the ``rendered`` chat.
 
-    Only the markers and the white space between turns are removed, and CR LF becomes LF. A null or
+    Only speakers' markers and the white space between turns are removed, and CR LF becomes LF. A null or
     blank transcript has no turns and renders as empty. Equally likely readings are decided in the order
     of ``ROLES``. Each row is parsed on its own, whatever its length, so rows are neither added nor lost.
     Result columns replace columns of the same name.
     """
-    turn_list = "array<struct<role: string, content: string, marked: boolean>>"
+    turn_list = "array<struct<role: string, content: string, marked: boolean, marker: string>>"
     turns = computed(partial(_parsed, model), whole_text(text_column), turn_list)
     return transcripts.withColumn("turns", turns).withColumn("rendered", rendered(F.col("turns")))
