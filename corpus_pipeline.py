@@ -1,46 +1,69 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before it kept. All but the last return the documents' own columns.
+Each stage takes all that the one before it kept. All but the last return the documents' own columns,
+whatever their names. Every stage reads whole texts, however long, and turns an empty table into an empty one.
 """
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofferlake.llm import jobs, language, line_dedup, packing, quality, simhash
 from cofferlake.llm.documents import unwrapped, wrapped
 from cofferlake.llm.vocabulary import read_vocabulary
-from cofferlake.operators.staging import written
+from cofferlake.operators.staging import scratch_folder, temporary_tables
+from cofferlake.sources import storage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rule or are more likely junk than not; null and empty texts go."""
+    """Drop the documents that fail the base rule or are more likely junk than not.
+
+    Null and empty texts go. Repeated rows share one verdict, and ids and other columns may be null.
+    """
     return quality.keep_good_documents(docs)
 
 
-def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is undetermined or ambiguous.
+def filter_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Drop the documents whose language is undetermined, ambiguous or, if some are named, none of the ``languages``.
 
-    The model learns from the labelled documents that aren't held out. If there are none, nothing can
-    be judged, and only the texts without a letter go.
+    The model learns from the labelled documents that aren't held out, and its prediction decides, not the
+    label. Null and empty texts go, and so does a tie between two languages; repeated rows stay or go together.
+    If nothing is labelled and no language is named, only the texts without a letter go.
     """
     model = language.fit_language_model(docs.where(~jobs.is_held_out()))
-    return language.keep_identified(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages and languages is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_identified(docs, model, languages=languages)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line only in the last document that holds it, and count the changed texts' ``n_chars`` anew."""
+    """Leave each shared line only in the last document that holds it, and count the changed texts' ``n_chars`` anew.
+
+    No row goes. A null or empty text stays as it is, and rows with one id, or with none, count as one document.
+    """
     cleaned = line_dedup.drop_repeated_lines(wrapped(docs, F.col("doc_id"), F.col("text")), keep="last")
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     return unwrapped(cleaned, text=F.col("text"), n_chars=n_chars)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates, a null id only if there is no other.
+
+    Null and empty texts form one group. Of repeated rows one stays, and a hash decides among rows with one id.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces, each with its ids and their checksum, in sequences of 2048."""
+    """Tokenise the documents and place their pieces, each with its ids and their checksum, in sequences of 2048.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is the end id alone, and
+    pieces of equal length take their places in a fixed hash order. Only the id and the text are read.
+    """
     pieces = packing.pack_documents(docs, read_vocabulary(jobs.PACKING_TOKENIZER), jobs.END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -54,9 +77,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs, _ = written(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, keeping all ``languages`` unless some are named.
+
+    Each result is written to the shared folder and read again. Once it is stored, the stage's working
+    tables and the result before it are removed, so a run leaves only the packed pieces.
+    """
+    docs, root, previous = jobs.read_documents(spark, sf_dir), scratch_folder(spark, "corpus"), None
+    for name, stage in STAGES:
+        apply = partial(stage, languages=languages) if stage is filter_language else stage
+        with temporary_tables(spark):
+            docs = storage.stored(apply(spark, docs, sf_dir), folder := storage.new_folder(root, name))
+        if previous:
+            storage.remove_own_folder(spark, previous)
+        previous = folder
     return docs

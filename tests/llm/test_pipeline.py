@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,10 +42,32 @@ def test_ambiguous_and_undetermined_texts_go(spark):
     texts, labels = ["aaa", "bbb", "aaa bbb", "1 2 3"] * 10, ["x", "y", None, None] * 10
     kept = corpus_pipeline.filter_language(spark, documents(spark, texts, lang=labels), "")
     assert bag(kept, "text") == {("aaa",): 10, ("bbb",): 10}
+    chosen = corpus_pipeline.filter_language(spark, documents(spark, texts, lang=labels), "", languages=["y"])
+    assert bag(chosen, "text") == {("bbb",): 10}
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.filter_language, {2: 2, 3: 1, None: 1}),
+        (corpus_pipeline.deduplicate_lines, {0: 1, 1: 1, 2: 2, 3: 1, None: 1}),
+        (corpus_pipeline.deduplicate_documents, {0: 1, 2: 1, 3: 1}),
+        (corpus_pipeline.pack, {0: 1, 1: 1, 2: 2, 3: 1, None: 1}),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_by_itself(spark, stage, kept):
+    texts, ids = [None, "", "one", "one", ODD_TEXTS[-1], "one"], [0, 1, 2, 2, 3, None]
+    docs = cluttered(spark, texts, ids, lang=[None, "x", "x", "x", None, "x"], length=texts)
+    result = stage(spark, docs.withColumn("n_chars", F.lit(None).cast("long")), "")
+    firsts = result.where("start = 0") if stage is corpus_pipeline.pack else result
+    assert {doc_id: rows for (doc_id,), rows in bag(firsts, "doc_id").items()} == kept
 
 
-def test_the_sample_runs_through(spark, sample_dir):
+def test_the_sample_runs_through_and_leaves_only_its_result(spark, sample_dir):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.rglob("*.parquet"))
     pieces = corpus_pipeline.run(spark, str(sample_dir / "sf0.001"))
+    assert {path.parent.name.split("-")[0] for path in set(scratch.rglob("*.parquet")) - earlier} == {"packing"}
     whole = pieces.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("packed")).collect()
     assert 120 < len(whole) < 200 and all(row.packed == row.doc_tokens for row in whole)
 
