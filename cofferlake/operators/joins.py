@@ -11,6 +11,14 @@ from cofferlake.operators.staging import broadcast_if_small, measure
 TILE_ROWS = 1_000
 
 
+def _as_compared(name: str, one: DataFrame, other: DataFrame) -> str:
+    """A key in the type in which the tables compare it, because equal values of unlike types hash differently."""
+    if one.schema[name].dataType.simpleString() == other.schema[name].dataType.simpleString():
+        return name
+    ((_, common),) = one.select(name).union(other.select(name)).dtypes
+    return f"CAST({name} AS {common})"
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -22,7 +30,7 @@ def lookup(
     key's hash as well gives the join a partitioning of its own. Small tables are still broadcast.
     """
     key = [on] if isinstance(on, str) else list(on)
-    route = f"hash({listed(key)}) AS _route"
+    route = f"hash({listed(_as_compared(name, facts, dimension) for name in key)}) AS _route"
     routed = dimension.selectExpr("*", route)
     return facts.selectExpr("*", route).join(routed, [*key, "_route"], how).drop("_route")
 

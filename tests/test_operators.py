@@ -298,3 +298,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "work")
+
+
+def test_a_lookup_matches_keys_of_unlike_integer_types(spark):
+    assert lookup(spark.range(5), spark.range(3).selectExpr("int(id) AS id"), "id", "inner").count() == 3
