@@ -10,14 +10,14 @@ from cofferlake.gold import jobs as gold
 from cofferlake.ingest import jobs as ingest
 from cofferlake.marts import jobs as marts
 from cofferlake.matching import jobs as matching
-from cofferlake.plans import assurance, backfill, business_day, gold_build, mart_build, silver_build
+from cofferlake.plans import assurance, backfill, business_day, gold_build, mart_build, release_build, silver_build
 from cofferlake.privacy import jobs as privacy
 from cofferlake.quality import jobs as quality
 from cofferlake.silver import jobs as silver
 from cofferlake.streaming import jobs as streaming
 
 _MODULES = (ingest, clearing, privacy, silver, gold, marts, matching, quality, streaming)
-_PLANS = (silver_build, gold_build, mart_build, assurance, backfill, business_day)
+_PLANS = (silver_build, gold_build, mart_build, release_build, assurance, backfill, business_day)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

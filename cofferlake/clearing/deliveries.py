@@ -55,7 +55,9 @@ def _line_summary(lines: DataFrame) -> DataFrame:
     """Aggregates that each task computes for its share of a delivery's lines.
 
     Equal contents have the same ``fingerprint``, however they are divided into rows and numbered.
+    Lines read from bytes say whether they are garbled; in decoded ones, U+FFFD stands for such bytes.
     """
+    is_garbled = "is_garbled" if "is_garbled" in lines.columns else r"contains(line_text, '\uFFFD')"
     position = "IF(line_text = '', NULL, line_no)"
     mixed = r"aggregate(split(line_text, '\n'), 0L, (bits, line) -> bits ^ xxhash64(line))"
     return (
@@ -65,7 +67,7 @@ def _line_summary(lines: DataFrame) -> DataFrame:
             *exprs(
                 "min(received_at) AS arrived_at",
                 "min(file_name) AS file_name",
-                r"bool_or(contains(line_text, '\uFFFD')) AS is_garbled",
+                f"bool_or({is_garbled}) AS is_garbled",
                 f"count({position}) AS records",
                 "count_if(record_type = 'D') AS details",
                 "count_if(record_type = 'T') AS trailers",

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cofferlake.concurrency import for_each
 from cofferlake.functions.clock import BEGINNING_OF_TIME, END_OF_TIME, month_of, utc_date
@@ -13,11 +13,12 @@ from cofferlake.gold.snapshot import generalised_attributes
 from cofferlake.operators.history import VALIDITY
 from cofferlake.operators.rows import constant_rows, stack
 from cofferlake.operators.rules import require_none
-from cofferlake.privacy.generalise import release
+from cofferlake.privacy.guard import guarded
 from cofferlake.quality.table_checks import repeated_keys
 from cofferlake.silver.layer import Silver
 from cofferlake.sources import storage
-from cofferlake.sources.contracts import CORE, DATE, REF_CODES
+from cofferlake.sources.contracts import CORE, DATE
+from cofferlake.sources.privacy_classes import impersonal
 
 UNKNOWN, NOT_APPLICABLE = -1, -2
 MEMBER_COLUMNS = ("member", "durable_key", *VALIDITY, "surrogate_key")
@@ -29,7 +30,7 @@ class Dimension:
 
     source: str
     attributes: tuple[str, ...]
-    derived: Callable[[date], list[str]] = lambda as_of: []
+    derived: Callable[[date], list[Column]] = lambda as_of: []
 
     def versions(self, silver: Silver) -> DataFrame:
         """The history with ``natural_key``, ``durable_key`` and ``surrogate_key``.
@@ -50,8 +51,8 @@ class Dimension:
 
     def table(self, silver: Silver, as_of: date) -> DataFrame:
         """The versions and the two reserved members, which unresolved facts point at."""
-        attributes = (*self.attributes, *self.derived(as_of))
-        versions = self.versions(silver).selectExpr("'version' AS member", *MEMBER_COLUMNS[1:], *attributes)
+        attributes = (*exprs(*self.attributes), *self.derived(as_of))
+        versions = self.versions(silver).select(*exprs(member="'version'"), *MEMBER_COLUMNS[1:], *attributes)
         members = [("unknown", UNKNOWN), ("not_applicable", NOT_APPLICABLE)]
         reserved = constant_rows(silver.spark, ["member", "surrogate_key"], members).selectExpr(
             "*",
@@ -60,7 +61,7 @@ class Dimension:
             f"{END_OF_TIME} AS valid_to",
             "true AS is_current",
         )
-        return stack([release(versions, CORE.get(self.source, REF_CODES)), reserved])
+        return stack([versions, reserved])
 
 
 DIMENSIONS = {
@@ -101,14 +102,14 @@ def cover_dates(spark: SparkSession, path: str, tables: Iterable[DataFrame]) ->
     span = exprs("coalesce(unix_date(min(calendar_date)), 0)", "coalesce(unix_date(max(calendar_date)) + 1, 0)")
     first, end = stack([held, *map(_dates, tables)]).agg(*span).first()
     days = spark.range(first, end, numPartitions=1).selectExpr("date_from_unix_date(int(id)) AS calendar_date")
-    missing = days.join(held, "calendar_date", "left_anti").selectExpr(
+    missing = impersonal(days, "calendar").join(held, "calendar_date", "left_anti").selectExpr(
         "calendar_date",
         f"{month_of('calendar_date')} AS month_start",
         "day(last_day(calendar_date)) AS days_in_month",
         "calendar_date = last_day(calendar_date) AS is_month_end",
         "weekday(calendar_date) < 5 AS is_weekday",
     )
-    missing.write.mode("append").parquet(path)
+    guarded(missing, "dim_date").write.mode("append").parquet(path)
     return storage.read_table(spark, path, {"calendar_date": DATE})
 
 
@@ -123,7 +124,8 @@ def write_dimensions(silver: Silver, root: str, as_of: date) -> DataFrame:
     """Rebuild one table per dimension and extend the date dimension; returns all members as read back."""
 
     def write(name: str) -> tuple[str, DataFrame]:
-        return name, storage.rebuilt(DIMENSIONS[name].table(silver, as_of), f"{root}/dim_{name}")
+        rows = guarded(DIMENSIONS[name].table(silver, as_of), f"dim_{name}")
+        return name, storage.rebuilt(rows, f"{root}/dim_{name}")
 
     spark, tables = silver.spark, dict(for_each(silver.spark, write, DIMENSIONS))
     cover_dates(spark, f"{root}/dim_date", [*tables.values(), constant_rows(spark, ["as_of"], [(as_of,)])])

@@ -16,6 +16,7 @@ from cofferlake.gold.holders import with_primary_holder
 from cofferlake.gold.loans import LOAN_BALANCE_COLUMNS, daily_loan_balances
 from cofferlake.operators.rows import list_elements, stack
 from cofferlake.operators.temporal import VersionIndex
+from cofferlake.privacy.guard import guarded
 from cofferlake.silver.layer import Silver
 from cofferlake.silver.movements import PAYMENT, TRANSACTION
 from cofferlake.silver.tables import TABLES
@@ -213,7 +214,7 @@ def unknown_members(usage: DataFrame) -> DataFrame:
 def write_fact(silver: Silver, name: str, root: str) -> DataFrame:
     """Rebuild a fact table and its report of unknown members, and extend the date dimension to cover it."""
     table = f"fact_{name}"
-    facts = storage.rebuilt(FACTS[name].table(silver), f"{root}/{table}", FACTS[name].day)
+    facts = storage.rebuilt(guarded(FACTS[name].table(silver), table), f"{root}/{table}", FACTS[name].day)
     together(
         silver.spark,
         lambda: storage.rebuilt(unknown_members(member_usage({table: facts})), f"{root}/{table}_unknown_members"),

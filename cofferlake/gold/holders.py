@@ -26,16 +26,9 @@ def owners(silver: Silver) -> DataFrame:
     return holder_links(silver).where("is_owner").selectExpr("account_id", "customer_id", "ownership_weight")
 
 
-@reused
-def primary_holders(silver: Silver) -> DataFrame:
-    """Per account, the lowest customer in a primary role."""
-    primary = silver.having(silver.current("account_holders"), "holder_role_code", "is_primary")
-    return primary.groupBy("account_id").agg(*exprs(customer_id="min(customer_id)"))
-
-
 def with_primary_holder(silver: Silver, rows: DataFrame, how: str = "left") -> DataFrame:
     """Add ``customer_id`` to rows with an ``account_id``."""
-    return lookup(rows, primary_holders(silver), "account_id", how)
+    return lookup(rows, silver.primary_holders(), "account_id", how)
 
 
 def account_holder_bridge(silver: Silver) -> DataFrame:

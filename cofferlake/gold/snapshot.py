@@ -2,33 +2,35 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cofferlake.functions.expressions import date_literal
-from cofferlake.privacy.generalise import band_on, release
+from cofferlake.operators.provenance import reduced
+from cofferlake.privacy.generalise import band_on
+from cofferlake.privacy.guard import guarded
 from cofferlake.silver.addresses import residence_on
 from cofferlake.sources import storage
-from cofferlake.sources.contracts import CUSTOMERS
 
 
-def generalised_attributes(as_of: date) -> list[str]:
+def generalised_attributes(as_of: date) -> list[Column]:
     """A customer's quasi-identifiers, generalised as of the day."""
     residence = residence_on(date_literal(as_of))
     return [
-        f"{band_on('age', as_of)} AS age_band",
-        f"{band_on('tenure', as_of)} AS tenure_band",
-        "residence_country_code",
-        f"{residence}.postal_district AS postal_district",
-        f"{residence}.country_code AS address_country_code",
+        reduced(band_on("age", as_of), "age_band"),
+        reduced(band_on("tenure", as_of), "tenure_band"),
+        F.col("residence_country_code"),
+        reduced(f"string({residence}.postal_district)", "postal_district"),
+        reduced(f"string({residence}.country_code)", "address_country_code"),
     ]
 
 
 def customer_snapshot(customers: DataFrame, as_of: date) -> DataFrame:
     """One row per current customer, with quasi-identifiers generalised as of the day."""
-    day = f"{date_literal(as_of)} AS snapshot_date"
-    return customers.selectExpr("customer_id", day, *generalised_attributes(as_of))
+    day = F.expr(f"{date_literal(as_of)} AS snapshot_date")
+    return customers.select("customer_id", day, *generalised_attributes(as_of))
 
 
 def export_snapshot(snapshot: DataFrame, root: str) -> DataFrame:
     """Publish customer rows in a new, timestamped folder beside the earlier ones, if the guard allows."""
-    return storage.stored(release(snapshot, CUSTOMERS), storage.new_folder(root, "customers"))
+    return storage.stored(guarded(snapshot, "customer_snapshot"), storage.new_folder(root, "customers"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.concurrency import together
 from cofferlake.functions.expressions import date_literal, exprs
-from cofferlake.ingest import change_logs, extraction, fx, macro, sanctions, versioned
+from cofferlake.ingest import change_logs, extraction, fx, inbound_files, macro, sanctions, versioned
 from cofferlake.ingest.change_logs import CORE_SOURCE
 from cofferlake.ingest.requests import all_request_outcomes, all_shape_drift
 from cofferlake.ingest.schema_drift import schema_drift
@@ -53,6 +53,11 @@ def ingest_by_contract(
     return lake.registry(CORE_SOURCE)
 
 
+def ingest_inbound(spark: SparkSession, inbound_folder: str, lake_root: str, vault_root: str) -> DataFrame:
+    """Land a folder of raw clearing files and sanctions lists; returns each file's checksum and verdict."""
+    return inbound_files.land_folder(inbound_folder, Lake(spark, lake_root), Vault(spark, vault_root), token_key(spark))
+
+
 def ingest_reference_data(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Land every code list batch by batch; returns the registry with each extraction window."""
     lake = Lake.at(spark, lake_root)

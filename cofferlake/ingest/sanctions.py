@@ -1,16 +1,18 @@
 """Sanctions list snapshots: each version is the whole list, identified by its content."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cofferlake.functions.clock import utc_date
-from cofferlake.functions.expressions import first_label, quoted, text_array
+from cofferlake.functions.expressions import exprs, first_label, quoted, text_array
 from cofferlake.functions.json_values import is_json_string, object_keys, parse_json
 from cofferlake.functions.parsing import strict_timestamp
 from cofferlake.ingest.feeds import land_records, log_drift
 from cofferlake.ingest.responses import drift_of, drift_rows
 from cofferlake.operators import gate
+from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import spread, stack
 from cofferlake.operators.staging import lookup_table, materialise, measure
 from cofferlake.sources.contracts import SANCTIONS_ENTITIES, TEXT, TEXTS
@@ -40,42 +42,75 @@ _LINE_SCHEMA = ddl(
     }
 )
 
+# The name of the batch of a list that came as a file.
+FILE_BATCH = f"concat_ws('-', 'sanctions', replace(string({utc_date('received_at')}), '-', ''), string(delivery_id))"
 
-def _lines(snapshots: DataFrame) -> DataFrame:
-    """The non-blank lines of each ``body``, spread out so that no task has to parse a whole list."""
-    numbered = snapshots.selectExpr("* EXCEPT (body)", r"posexplode(split(body, '\n')) AS (position, raw_payload)")
-    lines = numbered.where(r"raw_payload RLIKE r'\S'").selectExpr("* EXCEPT (position)", "position + 1 AS line_no")
-    return spread(lines, "payload_id", "line_no")
+_SNAPSHOT = ("payload_id", "kind", "batch_id", "source_file")
+_IS_NOT_BLANK = r"raw_payload RLIKE r'\S'"
 
 
-def _as_batches(payloads: DataFrame) -> DataFrame:
-    """The sanctions payloads, of which each becomes a batch of its own."""
-    batch_id = "concat(batch_id, '-', payload_id) AS batch_id"
-    return payloads.where("kind = 'sanctions'").selectExpr("* EXCEPT (batch_id)", batch_id)
+class Snapshots(NamedTuple):
+    """Delivered lists, however they came. Each is a batch of its own.
 
+    ``headers`` has a row per list, with its ``received_at``, ``index_body``, ``checksum`` and whether it
+    ``is_readable``. ``lines`` has the ``line_no`` and ``raw_payload`` of each line that isn't blank.
+    """
 
-def shape_drift(payloads: DataFrame) -> DataFrame:
-    """One row per snapshot and key that any of its entities lacks, or has beyond the agreed."""
+    headers: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def of_payloads(cls, payloads: DataFrame) -> "Snapshots":
+        """Lists that were received as one text each. Their lines are spread out, so that no task parses a whole one."""
+        lists = payloads.where("kind = 'sanctions'").selectExpr(
+            "* EXCEPT (batch_id)", "concat(batch_id, '-', payload_id) AS batch_id", "request_key AS source_file"
+        )
+        identity = "sha2(body, 256) AS checksum", "body IS NOT NULL AS is_readable"
+        numbered = lists.selectExpr(*_SNAPSHOT, r"posexplode(split(body, '\n')) AS (position, raw_payload)")
+        lines = numbered.where(_IS_NOT_BLANK).selectExpr("* EXCEPT (position)", "position + 1 AS line_no")
+        headers = lists.selectExpr(*_SNAPSHOT, "received_at", "index_body", *identity)
+        return cls(headers, spread(lines, "payload_id", "line_no"))
+
+    @classmethod
+    def of_files(cls, files: DataFrame, lines: DataFrame) -> "Snapshots":
+        """Lists that ``text_files.opened`` has read in splits; the files carry their ``index_body`` as well."""
+        named = (
+            "delivery_id AS payload_id",
+            "'sanctions' AS kind",
+            f"{FILE_BATCH} AS batch_id",
+            "file_name AS source_file",
+        )
+        garbled = lines.groupBy("delivery_id").agg(*exprs(is_garbled="bool_or(is_garbled)"))
+        headers = files.join(garbled, "delivery_id", "left").selectExpr(
+            *named, "received_at", "index_body", "checksum", "is_garbled IS NOT TRUE AS is_readable"
+        )
+        return cls(headers, lines.selectExpr(*named, "line_no", "line_text AS raw_payload").where(_IS_NOT_BLANK))
+
+
+def _drift(lines: DataFrame) -> DataFrame:
     expected, snapshot = text_array(ENTITY_KEYS), ("payload_id", "kind", "batch_id")
     removed = drift_of(f"array_except({expected}, keys)", "removed_column")
     added = drift_of(f"array_except(keys, {expected})", "additive")
-    lines = _lines(_as_batches(payloads).select(*snapshot, "body"))
     keys = lines.selectExpr(*snapshot, f"{object_keys('raw_payload')} AS keys")
     return drift_rows(keys.selectExpr(*snapshot, f"concat({removed}, {added}) AS findings")).distinct()
 
 
-def _snapshots(payloads: DataFrame) -> DataFrame:
+def shape_drift(payloads: DataFrame) -> DataFrame:
+    """One row per snapshot and key that any of its entities lacks, or has beyond the agreed."""
+    return _drift(Snapshots.of_payloads(payloads).lines)
+
+
+def _described(delivered: Snapshots) -> DataFrame:
     """One narrow row per snapshot; ``outcome`` is null unless it is unfit in itself."""
     published_at = strict_timestamp("index.last_export", assume_utc=True)
     unfit = {
-        "malformed": f"body IS NULL OR index.version IS NULL OR index.resources IS NULL OR {published_at} IS NULL",
+        "malformed": f"NOT is_readable OR index.version IS NULL OR index.resources IS NULL OR {published_at} IS NULL",
         "breaking_drift": "is_breaking",
     }
     index = parse_json("index_body", "version STRING, last_export STRING, resources STRING")
-    broken = shape_drift(payloads).where("is_breaking").select("payload_id", "is_breaking").distinct()
+    broken = _drift(delivered.lines).where("is_breaking").select("payload_id", "is_breaking").distinct()
     return (
-        _as_batches(payloads)
-        .join(broken, "payload_id", "left")
+        delivered.headers.join(broken, "payload_id", "left")
         .selectExpr("*", f"IF({object_keys('index_body')} IS NULL, NULL, {index}) AS index")
         .selectExpr(
             "payload_id",
@@ -83,7 +118,7 @@ def _snapshots(payloads: DataFrame) -> DataFrame:
             "batch_id",
             "received_at",
             f"{utc_date('received_at')} AS ingest_date",
-            "sha2(body, 256) AS checksum",
+            "checksum",
             "index.version AS publisher_version",
             f"{published_at} AS published_at",
             f"{first_label(unfit)} AS outcome",
@@ -120,12 +155,11 @@ def admit_snapshots(snapshots: DataFrame) -> DataFrame:
         snapshots = judged.where("outcome IS NULL")
 
 
-def entity_records(payloads: DataFrame, snapshots: DataFrame) -> DataFrame:
+def entity_records(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One gated row per non-blank line of the given snapshots."""
-    header = ("payload_id", "batch_id", "ingest_date", "publisher_version", "published_at", "outcome")
-    bodies = payloads.where("kind = 'sanctions'").selectExpr("payload_id", "request_key AS source_file", "body")
+    header = ("payload_id", "ingest_date", "publisher_version", "published_at", "outcome")
     rows = (
-        _lines(bodies.join(lookup_table(snapshots.selectExpr(*header)), "payload_id"))
+        lookup(lines, lookup_table(snapshots.selectExpr(*header)), "payload_id", "inner")
         .selectExpr(
             "*",
             f"{parse_json('raw_payload', _LINE_SCHEMA)} AS sent",
@@ -154,23 +188,32 @@ def entity_records(payloads: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def landed_snapshots(payloads: DataFrame) -> DataFrame:
     """The snapshots that land in an empty lake."""
-    return admit_snapshots(_snapshots(payloads)).where("outcome = 'landed'")
+    return admit_snapshots(_described(Snapshots.of_payloads(payloads))).where("outcome = 'landed'")
 
 
 def landed_entities(payloads: DataFrame) -> DataFrame:
     """The entities of every list version that lands, computed without writing anything."""
-    records = entity_records(payloads, landed_snapshots(payloads))
+    records = entity_records(Snapshots.of_payloads(payloads).lines, landed_snapshots(payloads))
     return gate.first_valid(records, ["payload_id", "entity_id"], ["line_no"]).selectExpr(
         *SANCTIONS_ENTITIES.log_columns
     )
 
 
+def sightings(lake: Lake) -> DataFrame:
+    """Every snapshot that the lake has judged, with its outcome."""
+    return lake.control(SNAPSHOT_SIGHTINGS, SANCTIONS_ENTITIES.source)
+
+
 def land_snapshots(payloads: DataFrame, lake: Lake, last_day: date | None = None) -> None:
-    """Judge the snapshots that the lake hasn't seen against those it holds, and land the new ones."""
-    contract = SANCTIONS_ENTITIES
-    seen = lake.control(SNAPSHOT_SIGHTINGS, contract.source)
-    unseen = _snapshots(payloads.join(seen, "payload_id", "left_anti")).where(due_by(last_day))
-    judged = admit_snapshots(stack([unseen, seen.where("outcome = 'landed'")])).where("batch_id IS NOT NULL")
+    """Land the snapshots among the payloads that the lake hasn't seen."""
+    land_unseen(Snapshots.of_payloads(payloads.join(sightings(lake), "payload_id", "left_anti")), lake, last_day)
+
+
+def land_unseen(delivered: Snapshots, lake: Lake, last_day: date | None = None) -> None:
+    """Judge new snapshots against those that the lake holds, and land those that pass."""
+    contract, held = SANCTIONS_ENTITIES, sightings(lake).where("outcome = 'landed'")
+    unseen = _described(delivered).where(due_by(last_day))
+    judged = admit_snapshots(stack([unseen, held])).where("batch_id IS NOT NULL")
     if judged.isEmpty():
         return
     attempts = judged.where("outcome != 'duplicate'").selectExpr(
@@ -180,8 +223,8 @@ def land_snapshots(payloads: DataFrame, lake: Lake, last_day: date | None = None
         "IF(outcome = 'landed', published_at, NULL) AS watermark_to",
     )
     batches = materialise(lake.pending(contract.source, attempts))
-    records = materialise(entity_records(payloads, batches.where("outcome IN ('landed', 'breaking_drift')")))
+    records = materialise(entity_records(delivered.lines, batches.where("outcome IN ('landed', 'breaking_drift')")))
     gated = gate.refuse_repeats(records, ["payload_id", "entity_id"], ["line_no"], "entity_id")
-    drift = shape_drift(payloads.join(judged, "payload_id", "left_semi"))
+    drift = _drift(delivered.lines.join(judged, "payload_id", "left_semi"))
     land_records(lake, batches, {contract.entity: gated}, lambda: log_drift(lake, contract, drift))
     lake.record(SNAPSHOT_SIGHTINGS, contract.source, judged)

@@ -10,7 +10,7 @@ from cofferlake.marts import alerts, compliance, credit, growth, logins, revenue
 from cofferlake.matching.screening import screen_counterparties
 from cofferlake.operators.rows import constant_rows
 from cofferlake.operators.staging import materialise, scratch_folder
-from cofferlake.privacy.vault import vault_entries
+from cofferlake.privacy.vault import counterparty_names
 from cofferlake.settings import AS_OF, token_key
 from cofferlake.silver.published import silver_of
 from cofferlake.sources import storage
@@ -125,8 +125,8 @@ def structuring_candidates(spark: SparkSession, data_dir: str, *, as_of: date =
 def sanctions_exposure(spark: SparkSession, data_dir: str, *, vault_root: str | None = None) -> DataFrame:
     """Which customers dealt with counterparties matched to the sanctions list, and for how much."""
     silver = silver_of(spark, data_dir)
-    entries = vault_entries(Extracts(spark, data_dir), token_key(spark), vault_root, ["payments"])
-    matches, _ = together(spark, lambda: screen_counterparties(silver, entries), lambda: silver.rate_book)
+    names = counterparty_names(Extracts(spark, data_dir), token_key(spark), vault_root)
+    matches, _ = together(spark, lambda: screen_counterparties(silver, names), lambda: silver.rate_book)
     return compliance.sanctions_exposure(silver, matches)
 
 

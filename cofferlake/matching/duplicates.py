@@ -1,5 +1,7 @@
 """People who were entered as a customer more than once. The customers' names are in cleartext here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cofferlake.functions.expressions import exprs
@@ -30,13 +32,13 @@ def namesakes(customers: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def people(customers: DataFrame, threshold: float) -> DataFrame:
+def people(customers: DataFrame, threshold: float, block: Sequence[str] = SAME_BIRTH_AND_COUNTRY) -> DataFrame:
     """Map each customer to the lowest id among those it is linked to by any chain of similar names.
 
     Links are drawn between distinct name forms, so a thousand exact copies are one node, not half
     a million edges.
     """
-    with profiles(customers, match_form("full_name"), ["customer_id"], SAME_BIRTH_AND_COUNTRY) as profiled:
+    with profiles(customers, match_form("full_name"), ["customer_id"], block) as profiled:
         members = materialise(profiled.select("customer_id", "form_id", "is_empty"))
         links = similar_forms(profiled.where("NOT is_empty"), threshold).select("form_id", "other_form_id")
     records = lookup(members, connected_components(links).toDF("form_id", "component"), "form_id").selectExpr(

@@ -1,14 +1,18 @@
-"""Name matching jobs over a folder of extracts."""
+"""Name matching jobs over a folder of extracts, or over a stored lake and its vault."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.matching import duplicates, screening
+from cofferlake.matching.identities import IdentityMap
 from cofferlake.matching.screening import MATCH_THRESHOLD, screen_counterparties
 from cofferlake.operators.history import current_rows
 from cofferlake.operators.staging import scratch_folder
 from cofferlake.privacy.jobs import erase_subjects
-from cofferlake.privacy.vault import filled_vault, vault_entries
+from cofferlake.privacy.vault import Vault, counterparty_names, filled_vault
 from cofferlake.settings import token_key
+from cofferlake.silver.bronze import stored_bronze
 from cofferlake.silver.published import silver_of
 from cofferlake.sources import storage
 from cofferlake.sources.contracts import CUSTOMERS
@@ -29,8 +33,8 @@ def screen_sanctions(
     vault_root: str | None = None,
 ) -> DataFrame:
     """Screen payment counterparties against one list version, storing only tokens and scores."""
-    entries = vault_entries(Extracts(spark, data_dir), token_key(spark), vault_root, ["payments"])
-    matches = screen_counterparties(silver_of(spark, data_dir), entries, list_version, threshold)
+    names = counterparty_names(Extracts(spark, data_dir), token_key(spark), vault_root)
+    matches = screen_counterparties(silver_of(spark, data_dir), names, list_version, threshold)
     return storage.stored(matches, scratch_folder(spark, "sanctions-matches"))
 
 
@@ -42,7 +46,7 @@ def rescreen_sanctions(
     lake_root: str | None = None,
     vault_root: str | None = None,
 ) -> DataFrame:
-    """Screen all counterparties against each new list version; returns the log of new, rescored and cleared matches.
+    """Screen new counterparties and new list versions; returns the log of new, rescored and cleared matches.
 
     Without ``vault_root`` a vault is filled from the extracts, and the customers deleted there are erased.
     """
@@ -50,7 +54,7 @@ def rescreen_sanctions(
     if not vault_root:
         erase_subjects(spark, data_dir, vault_root=vault.root)
     screening.rescreen(silver_of(spark, data_dir), vault, lake, threshold)
-    return lake.control(screening.MATCH_CHANGES, screening.SOURCE)
+    return screening.match_changes(lake)
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str, *, threshold: float = MATCH_THRESHOLD) -> DataFrame:
@@ -69,3 +73,22 @@ def approx_duplicate_customers(spark: SparkSession, data_dir: str, *, threshold:
 def resolve_customers(spark: SparkSession, data_dir: str, *, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Group duplicate records into people despite case, accents, look-alike letters and chains of slips."""
     return duplicates.people(_named_customers(spark, data_dir), threshold)
+
+
+def update_identities(
+    spark: SparkSession,
+    lake_root: str,
+    vault_root: str,
+    *,
+    last_day: date | None = None,
+    run_no: int | None = None,
+) -> DataFrame:
+    """Bring a lake's map from customers to persons up to date with its loads and erasures; returns the change log."""
+    identities, log = IdentityMap(spark, f"{lake_root}/identities"), stored_bronze(spark, lake_root).table("customers")
+    identities.update(log, Vault(spark, vault_root), last_day, run_no)
+    return identities.changes()
+
+
+def customer_identities(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The stored map from each current customer to the lowest id of the same person."""
+    return IdentityMap(spark, f"{lake_root}/identities").current()

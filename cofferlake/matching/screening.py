@@ -8,27 +8,38 @@ from pyspark.sql import DataFrame
 from cofferlake.functions.expressions import exprs, first_label, one_of, quoted
 from cofferlake.functions.names import match_form
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.rows import constant_rows, stack
+from cofferlake.operators.provenance import reduced
+from cofferlake.operators.rows import constant_rows, first_per, stack
 from cofferlake.operators.similarity import matching_forms, profiles
-from cofferlake.operators.staging import materialise
+from cofferlake.operators.staging import materialise, measure
 from cofferlake.privacy.vault import Vault
 from cofferlake.silver.layer import Silver
+from cofferlake.sources import storage
 from cofferlake.sources.contracts import SANCTIONS_ENTITIES, TEXT
 from cofferlake.sources.lake import ControlTable, Lake
+from cofferlake.sources.storage import Build
 
 MATCH_THRESHOLD = 0.55
 SOURCE = SANCTIONS_ENTITIES.source
 
 _MATCH = {"publisher_version": TEXT, "token": TEXT, "entity_id": TEXT}
+_CHANGE = {"change": TEXT, "score": "DOUBLE", "previous_score": "DOUBLE"}
+
+# Nothing in this log is ever edited. A later ``revision`` corrects a row, or says that it is ``withdrawn``.
 MATCH_CHANGES = ControlTable(
-    "match_changes",
-    tuple(_MATCH),
-    {**_MATCH, "change": TEXT, "score": "DOUBLE", "previous_score": "DOUBLE", "payments": "BIGINT"},
+    "match_changes", (*_MATCH, "revision"), {**_MATCH, **_CHANGE, "payments": "BIGINT", "revision": "INT"}
 )
 SCREENED_VERSIONS = ControlTable(
     "screened_versions", ("publisher_version",), {"publisher_version": TEXT, "unscreened_tokens": "BIGINT"}
 )
 
+# What a re-screening keeps for the next: all of these tokens were compared with all of these versions.
+_SCREENED = {
+    "tokens": {"token": TEXT},
+    "versions": {"publisher_version": TEXT, "threshold": "DOUBLE"},
+    "matches": {**_MATCH, "score": "DOUBLE"},
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -56,50 +67,102 @@ def best_matches(entries: DataFrame, listed_names: DataFrame, threshold: float)
         similar = matching_forms(profiled.where("NOT is_empty"), "is_ours", threshold)
         theirs = profiled.where("NOT is_ours").selectExpr("form_id AS other_form_id", "entity_id", "publisher_version")
         matches = lookup(theirs, similar, "other_form_id", "inner")
-        return materialise(
+        best = materialise(
             lookup(profiled.where("is_ours").select("form_id", "token"), matches, "form_id", "inner")
             .groupBy("token", "entity_id", "publisher_version")
             .agg(*exprs(score="max(similarity)"))
         )
+    return best.select(*(reduced(name, name, "name_similarity") for name in best.columns))
 
 
 def screen_counterparties(
-    silver: Silver, vault_entries: DataFrame, list_version: str | None = None, threshold: float = MATCH_THRESHOLD
+    silver: Silver, names: Vault | DataFrame, list_version: str | None = None, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
     """The ``best_matches`` of all counterparties in one list version, by default the one published last.
 
-    Silver holds only tokens, so names come from the vault, and an erased name is not screened.
+    Silver holds only tokens, so names come from the vault, which logs the read; an erased name is not screened.
+    Where there are extracts but no vault, the ``names`` are the entries that they would fill one with.
     """
-    version = list_version or ["", *list_versions(silver)][-1]
-    ours = vault_entries.join(materialise(counterparties(silver)), "token", "left_semi")
-    names = materialise(silver.sanctions_names().where(f"publisher_version = {quoted(version)}"))
-    return best_matches(ours, names, threshold)
+    version, tokens = list_version or ["", *list_versions(silver)][-1], counterparties(silver)
+    if isinstance(names, Vault):
+        ours, _ = names.resolve(tokens, "sanctions screening")
+    else:
+        ours = names.join(materialise(tokens), "token", "left_semi")
+    listed_names = materialise(silver.sanctions_names().where(f"publisher_version = {quoted(version)}"))
+    return best_matches(ours, listed_names, threshold)
 
 
-def rescreen(silver: Silver, vault: Vault, lake: Lake, threshold: float = MATCH_THRESHOLD) -> None:
-    """Log how the matches of each version not yet screened differ from those of the version before it.
+def _latest_revisions(lake: Lake) -> DataFrame:
+    return first_per(lake.control(MATCH_CHANGES, SOURCE), list(_MATCH), "revision DESC")
 
-    All such versions are matched in one pass, in which a name that they share is compared once.
-    """
-    screened = {row.publisher_version for row in lake.control(SCREENED_VERSIONS, SOURCE).collect()}
-    due = {version: before for before, version in pairwise([None, *list_versions(silver)]) if version not in screened}
-    if not due:
-        return
-    roles = [(version, version, "this") for version in due]
-    roles += [(version, before, "previous") for version, before in due.items() if before is not None]
-    dealings = materialise(counterparties(silver))
-    entries, unscreened = vault.resolve(dealings, "sanctions re-screening")
-    logger.log(logging.WARNING if unscreened else logging.INFO, "%d counterparties could not be screened", unscreened)
-    names = silver.sanctions_names().where(one_of("publisher_version", {version for _, version, _ in roles}))
+
+def match_changes(lake: Lake) -> DataFrame:
+    """The log as it stands after all corrections. Replaying it through a version gives that version's matches."""
+    return _latest_revisions(lake).where("change != 'withdrawn'").drop("revision")
+
+
+def _changes(matches: DataFrame, versions: list[str]) -> DataFrame:
+    """How the matches of each version differ from those of the one before it."""
+    roles = [(version, version, "this") for version in versions]
+    roles += [(version, before, "previous") for before, version in pairwise(versions)]
     kinds = {"new": "previous_score IS NULL", "cleared": "score IS NULL", "rescored": "score != previous_score"}
-    changes = (
-        best_matches(entries, materialise(names), threshold)
-        .join(constant_rows(lake.spark, ["version", "publisher_version", "role"], roles), "publisher_version")
+    sides = constant_rows(matches.sparkSession, ["version", "publisher_version", "role"], roles)
+    return (
+        matches.join(sides, "publisher_version")
         .groupBy(*exprs("token", "entity_id", publisher_version="version"))
         .agg(*exprs(score="max(IF(role = 'this', score, NULL))", previous_score="max(IF(role = 'this', NULL, score))"))
         .selectExpr("*", f"{first_label(kinds)} AS change")
         .where("change IS NOT NULL")
     )
-    lake.record(MATCH_CHANGES, SOURCE, lookup(changes, dealings, "token", "inner"))
-    done = constant_rows(lake.spark, list(SCREENED_VERSIONS.columns), [(version, unscreened) for version in due])
+
+
+def _correct_log(lake: Lake, changes: DataFrame) -> None:
+    """Append whatever makes the stored log say exactly these changes."""
+    logged = _latest_revisions(lake).selectExpr(*_MATCH, "struct(*) AS logged")
+    compared = changes.join(logged, list(_MATCH), "full").fillna({"change": "withdrawn"})
+    differing = compared.where(" OR ".join(f"NOT {name} <=> logged.{name}" for name in _CHANGE))
+    lake.record(MATCH_CHANGES, SOURCE, differing.selectExpr("*", "coalesce(logged.revision, 0) + 1 AS revision"))
+
+
+def rescreen(silver: Silver, vault: Vault, lake: Lake, threshold: float = MATCH_THRESHOLD) -> None:
+    """Bring the log of match changes to what a first run on today's payments, lists and vault would write.
+
+    Only new counterparties are compared with all versions, and the others only with new versions. The
+    matches of one who was erased, or whose payments were all deleted, are withdrawn.
+    """
+    spark, root, versions = lake.spark, f"{lake.root}/screened", list_versions(silver)
+    if not versions:
+        return
+    last = Build.find(spark, root)
+    before = {n: last.table(n, kinds) if last else storage.empty_table(spark, kinds) for n, kinds in _SCREENED.items()}
+    known = [version for version, used in before["versions"].collect() if used == threshold and version in versions]
+    is_known = one_of("publisher_version", known) if known else "false"
+    dealings = materialise(counterparties(silver))
+    erased = vault.erasure_log().selectExpr("token", "true AS is_erased").distinct()
+    tokens, size = measure(
+        dealings.join(erased, "token", "left")
+        .join(before["tokens"].selectExpr("token", "true AS was_screened"), "token", "full")
+        .selectExpr("*", "payments IS NOT NULL AND is_erased IS NULL AS is_due")
+        .fillna({"was_screened": False}),
+        changed="count_if(is_due != was_screened)",
+    )
+    if len(known) == len(versions) and not size["changed"]:
+        return
+    wanted = tokens.where(f"payments > 0 AND ({len(known) < len(versions)} OR is_erased OR NOT was_screened)")
+    entries, unscreened = vault.resolve(wanted, "sanctions re-screening")
+    logger.log(logging.WARNING if unscreened else logging.INFO, "%d counterparties could not be screened", unscreened)
+    kept, names = tokens.where("is_due AND was_screened").select("token"), materialise(silver.sanctions_names())
+    found = [before["matches"].where(is_known).join(kept, "token", "left_semi")]
+    if len(known) < len(versions):
+        found.append(best_matches(entries, names.where(f"NOT {is_known}"), threshold))
+    if known and size["changed"]:
+        found.append(best_matches(entries.join(kept, "token", "left_anti"), names.where(is_known), threshold))
+    _correct_log(lake, lookup(_changes(stack(found), versions), dealings, "token", "inner"))
+    done = constant_rows(spark, list(SCREENED_VERSIONS.columns), [(version, unscreened) for version in versions])
     lake.record(SCREENED_VERSIONS, SOURCE, done)
+    screened = {
+        "tokens": lambda: stack([kept, entries.select("token")]).distinct(),
+        "versions": lambda: done.selectExpr("publisher_version", f"{threshold}D AS threshold"),
+        "matches": lambda: stack(found),
+    }
+    Build.of(spark, root, screened)

@@ -15,7 +15,7 @@ from cofferlake.operators.ordered import SLICE, Timelines, with_neighbours
 from cofferlake.operators.rows import first_per
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
-_BOOKKEEPING = ("created_at", "updated_at", "is_deleted", "batch_id", "ingest_date", SLICE)
+_BOOKKEEPING = ("created_at", "updated_at", "is_deleted", "batch_id", "ingest_date", "contract_version", SLICE)
 
 
 def observations(log: DataFrame, key: Sequence[str]) -> DataFrame:

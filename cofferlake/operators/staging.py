@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cofferlake.functions.expressions import exprs
+from cofferlake.operators.provenance import remember_plan
 from cofferlake.sources import storage
 
 # Lookup tables here have rows of about 100 bytes, so a broadcast stays within tens of megabytes.
@@ -42,7 +43,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for several readers, and cut their lineage."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    checkpoint = rows.checkpoint()
+    remember_plan(checkpoint, rows)
+    return checkpoint
 
 
 @contextmanager
@@ -93,3 +96,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialise and count a narrow table, and mark it for broadcast if it proves small."""
     stored, size = measure(rows, row_count="count(*)")
     return broadcast_if_small(stored, size["row_count"])
+
+
+def portions(files: DataFrame, order: str, size: int) -> Iterator[DataFrame]:
+    """A list of files in order, so many at a time, for work that must name each of them. None is left out."""
+    portion = f"(row_number() OVER (ORDER BY {order}) - 1) div {size} AS _portion"
+    numbered, counted = measure(files.selectExpr("*", portion), files="count(*)")
+    for number in range(-(-counted["files"] // size)):
+        yield numbered.where(f"_portion = {number}").select(*files.columns)

@@ -18,6 +18,7 @@ from cofferlake.silver.published import PublishedSilver
 from cofferlake.sources import storage
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
+from cofferlake.sources.releases import readable_root
 from cofferlake.sources.storage import Build
 
 
@@ -37,10 +38,10 @@ def quality_gate(spark: SparkSession, data_dir: str, *, lake_root: str | None =
 
 def reconcile_lake(spark: SparkSession, data_dir: str, lake_root: str) -> DataFrame:
     """Account for every row of the extracts in a lake's bronze, silver and gold, and store the result."""
-    lake = Lake(spark, lake_root)
-    silver = PublishedSilver.latest(LakeBronze(lake), f"{lake_root}/silver")
-    logs, gold = Extracts(spark, data_dir).core_logs(), Build.latest(spark, f"{lake_root}/gold")
-    return storage.rebuilt(account_for_rows(logs, lake, silver, gold), f"{lake_root}/reconciliation")
+    root = readable_root(spark, lake_root)
+    silver, gold = PublishedSilver.under(spark, root), Build.latest(spark, f"{root}/gold")
+    accounts = account_for_rows(Extracts(spark, data_dir).core_logs(), silver.bronze.lake, silver, gold)
+    return storage.rebuilt(accounts, f"{lake_root}/reconciliation")
 
 
 def reconcile_source_to_gold(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

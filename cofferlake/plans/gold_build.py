@@ -16,6 +16,7 @@ from cofferlake.operators.rows import constant_rows, stack
 from cofferlake.operators.rules import require_none
 from cofferlake.operators.staging import materialise, scratch_folder
 from cofferlake.plans.silver_build import build_silver
+from cofferlake.privacy.guard import guarded
 from cofferlake.privacy.vault import Vault, filled_vault
 from cofferlake.settings import AS_OF, token_key
 from cofferlake.silver.bronze import ExtractBronze, stored_bronze
@@ -59,7 +60,7 @@ def build_gold(silver: PublishedSilver, vault: Vault, gold_root: str, as_of: dat
     dated = daily | {f"fact_{name}": fact for name, fact in facts.FACTS.items()}
     days = {name: fact.day for name, fact in dated.items()}
     tables = {
-        "screen_sanctions": partial(screen_counterparties, vault_entries=vault.entries()),
+        "screen_sanctions": partial(screen_counterparties, names=vault),
         **{name: fact.table for name, fact in dated.items()},
         **{f"dim_{name}": partial(dimension.table, as_of=as_of) for name, dimension in DIMENSIONS.items()},
         "bridge_account_holder": account_holder_bridge,
@@ -67,7 +68,7 @@ def build_gold(silver: PublishedSilver, vault: Vault, gold_root: str, as_of: dat
 
     def write(name: str) -> tuple[str, DataFrame]:
         size = storage.AS_THEY_LIE if name in daily else storage.UNKNOWN_SIZE
-        return name, storage.stored(tables[name](silver), f"{folder}/{name}", days.get(name), size)
+        return name, storage.stored(guarded(tables[name](silver), name), f"{folder}/{name}", days.get(name), size)
 
     def summarise() -> DataFrame:
         calendar = cover_dates(spark, f"{folder}/dim_date", [stored[name] for name in dated])
@@ -93,10 +94,22 @@ def rebuild_gold(
     spark: SparkSession, silver_root: str, vault_root: str, gold_root: str, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Rebuild gold from the latest published silver; returns each table's rows and days."""
-    silver = PublishedSilver.latest(stored_bronze(spark, f"{silver_root}/.."), silver_root)
+    lake_root = silver_root.rstrip("/").rpartition("/")[0] or "."
+    silver = PublishedSilver.latest(stored_bronze(spark, lake_root), silver_root)
     return build_gold(silver, Vault(spark, vault_root), gold_root, as_of).manifest()
 
 
+def rebuild_lake(spark: SparkSession, lake_root: str, vault_root: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Rebuild silver and gold from a lake's bronze, contract versions and erasures; returns gold's rows and days.
+
+    A lake that publishes releases gets its next layers from a new release instead.
+    """
+    if storage.exists(spark, f"{lake_root}/releases"):
+        raise ValueError(f"{lake_root} publishes releases, so no reader would see this build")
+    silver = build_silver(stored_bronze(spark, lake_root), f"{lake_root}/silver")
+    return build_gold(silver, Vault(spark, vault_root), f"{lake_root}/gold", as_of).manifest()
+
+
 def transform_gold(
     spark: SparkSession,
     data_dir: str,

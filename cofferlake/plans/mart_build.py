@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.concurrency import for_each, together
 from cofferlake.marts import alerts, compliance, credit, growth, logins, revenue, treasury
+from cofferlake.operators.differences import count_differences, differing_rows
 from cofferlake.operators.rules import require_none
 from cofferlake.operators.staging import materialise, scratch_folder
 from cofferlake.plans.gold_build import silver_and_gold
+from cofferlake.privacy.guard import catalogue, guarded
 from cofferlake.quality import freshness, log_checks
 from cofferlake.quality.table_checks import grain_summary
 from cofferlake.settings import AS_OF
-from cofferlake.silver.bronze import stored_bronze
 from cofferlake.silver.published import PublishedSilver
 from cofferlake.sources import storage
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import due_by
+from cofferlake.sources.privacy_classes import impersonal
+from cofferlake.sources.releases import readable_root
 from cofferlake.sources.storage import Build
 
 
@@ -31,6 +34,10 @@ class MartInputs:
     monitoring: Build
     as_of: date
 
+    def monitored(self, name: str) -> DataFrame:
+        """Monitoring describes batches and deliveries, never a person."""
+        return impersonal(self.monitoring.table(name), name)
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -74,10 +81,10 @@ MARTS = {
         ("customer_id", "entity_id", "publisher_version"),
     ),
     "freshness_sla": Mart(
-        lambda inputs: freshness.freshness(inputs.monitoring.table("landings"), inputs.as_of), ("source", "sla_date")
+        lambda inputs: freshness.freshness(inputs.monitored("landings"), inputs.as_of), ("source", "sla_date")
     ),
     "quality_pass_rate": Mart(
-        lambda inputs: log_checks.pass_rates(inputs.monitoring.table("batch_checks")),
+        lambda inputs: log_checks.pass_rates(inputs.monitored("batch_checks")),
         ("check_date", "layer", "severity"),
     ),
 }
@@ -98,7 +105,7 @@ def build_marts(inputs: MartInputs, mart_root: str) -> Build:
     folder = storage.new_folder(mart_root)
 
     def write(name: str) -> tuple[str, DataFrame]:
-        return name, storage.stored(MARTS[name].build(inputs), f"{folder}/{name}")
+        return name, storage.stored(guarded(MARTS[name].build(inputs), name), f"{folder}/{name}")
 
     stored = dict(for_each(inputs.silver.spark, write, MARTS))
     summary = materialise(grain_summary(stored, {name: mart.key for name, mart in MARTS.items()}))
@@ -106,11 +113,24 @@ def build_marts(inputs: MartInputs, mart_root: str) -> Build:
     return Build.publish(summary, folder)
 
 
+def _marts_of(spark: SparkSession, root: str, mart_root: str, as_of: date) -> Build:
+    gold, monitoring = (Build.latest(spark, f"{root}/{layer}") for layer in ("gold", "monitoring"))
+    return build_marts(MartInputs(PublishedSilver.under(spark, root), gold, monitoring, as_of), mart_root)
+
+
+def store_all_layers(extracts: Extracts, lake_root: str, as_of: date, vault_root: str | None = None) -> Build:
+    """Store silver and gold from the extracts taken whole, and then the marts from those."""
+    together(
+        extracts.spark,
+        lambda: silver_and_gold(extracts, lake_root, as_of, vault_root),
+        lambda: record_monitoring(extracts, f"{lake_root}/monitoring"),
+    )
+    return _marts_of(extracts.spark, lake_root, f"{lake_root}/marts", as_of)
+
+
 def rebuild_marts(spark: SparkSession, lake_root: str, mart_root: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Rebuild all marts from a lake's latest builds, without its extracts; returns each mart's row count."""
-    silver = PublishedSilver.latest(stored_bronze(spark, lake_root), f"{lake_root}/silver")
-    gold, monitoring = (Build.latest(spark, f"{lake_root}/{layer}") for layer in ("gold", "monitoring"))
-    return build_marts(MartInputs(silver, gold, monitoring, as_of), mart_root).manifest()
+    """Rebuild all marts from what a lake has published, without its extracts; returns each mart's row count."""
+    return _marts_of(spark, readable_root(spark, lake_root), mart_root, as_of).manifest()
 
 
 def transform_marts(
@@ -122,10 +142,41 @@ def transform_marts(
     vault_root: str | None = None,
 ) -> DataFrame:
     """Store silver, gold and then all marts for a folder of extracts; returns each mart's row count."""
-    extracts, lake_root = Extracts(spark, data_dir), lake_root or scratch_folder(spark, "lake")
-    together(
-        spark,
-        lambda: silver_and_gold(extracts, lake_root, as_of, vault_root),
-        lambda: record_monitoring(extracts, f"{lake_root}/monitoring"),
-    )
-    return rebuild_marts(spark, lake_root, f"{lake_root}/marts", as_of=as_of)
+    lake_root = lake_root or scratch_folder(spark, "lake")
+    return store_all_layers(Extracts(spark, data_dir), lake_root, as_of, vault_root).manifest()
+
+
+def compare_marts(spark: SparkSession, old_root: str, new_root: str, *, report_root: str | None = None) -> DataFrame:
+    """Compare the marts of two lakes or releases; returns, per mart and figure, the rows added, removed and changed.
+
+    The stored report has a table per mart, with each differing row's key and its old and new figures.
+    """
+    old, new = (Build.latest(spark, f"{readable_root(spark, root)}/marts") for root in (old_root, new_root))
+    folder = storage.new_folder(report_root or scratch_folder(spark, "comparison"))
+
+    def compare(name: str) -> tuple[str, tuple[DataFrame, DataFrame]]:
+        differing = differing_rows(before := old.table(name), new.table(name), MARTS[name].key)
+        return name, (before, storage.stored(differing, f"{folder}/{name}"))
+
+    return Build.publish(count_differences(dict(for_each(spark, compare, MARTS))), folder).manifest()
+
+
+def catalogue_columns(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every column of a lake's gold and marts, with its privacy class, its source columns and its number of values."""
+    root = readable_root(spark, lake_root)
+    builds = {"gold": Build.latest(spark, f"{root}/gold"), "mart": Build.latest(spark, f"{root}/marts")}
+    names = [(layer, row.table_name) for layer, build in builds.items() for row in build.manifest().collect()]
+
+    def read(table: tuple[str, str]) -> tuple[tuple[str, str], DataFrame]:
+        return table, spark.read.option("recursiveFileLookup", True).parquet(f"{builds[table[0]].folder}/{table[1]}")
+
+    return catalogue(dict(for_each(spark, read, [*names, ("gold", "dim_date")])))
+
+
+def guard_gold_models(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lake_root: str | None = None
+) -> DataFrame:
+    """Store gold and the marts for a folder of extracts, past the privacy guard, and catalogue all their columns."""
+    lake_root = lake_root or scratch_folder(spark, "lake")
+    store_all_layers(Extracts(spark, data_dir), lake_root, as_of)
+    return storage.rebuilt(catalogue_columns(spark, lake_root), f"{lake_root}/catalogue")

@@ -1,17 +1,12 @@
-"""Coarse stand-ins for quasi-identifiers, and the guard on what may be published."""
+"""Coarse stand-ins for quasi-identifiers, and how well they hide a person."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cofferlake.errors import PrivacyError
 from cofferlake.functions.clock import LAST_DATE
 from cofferlake.functions.expressions import date_literal, exprs, first_label, listed, quoted
-from cofferlake.functions.tokens import is_cleartext
-from cofferlake.operators.history import VALIDITY
-from cofferlake.operators.rules import asserting
-from cofferlake.sources.contracts import Contract
 
 # Per kind of band: the date it counts from, and each band's lower edge in years.
 BANDS = {
@@ -25,9 +20,6 @@ BANDS = {
 # What quasi-identifiers may become in gold. A country is coarse enough as it is.
 GENERALISED = ("age_band", "tenure_band", "residence_country_code", "postal_district", "address_country_code")
 
-# Columns that the lake adds and that say nothing about a person.
-_DERIVED = (*VALIDITY, "surrogate_key", "durable_key", "member", "snapshot_date", "name_normalised")
-
 
 def _anniversary(start: str, years: int) -> str:
     return f"add_months({start}, {12 * years})"
@@ -57,28 +49,6 @@ def postal_district(postal_code: str) -> str:
     return f"left({postal_code}, 2)"
 
 
-def release(rows: DataFrame, contract: Contract) -> DataFrame:
-    """Let rows about one entity into gold, or refuse them.
-
-    Unclassified, sensitive and ungeneralised columns are refused at once. An identifier that isn't
-    a token fails the write that reads it.
-    """
-    permitted = {*GENERALISED, *_DERIVED}
-    restricted = {*contract.quasi_identifiers, *contract.sensitive}
-    for column in rows.columns:
-        if column in permitted:
-            continue
-        if column not in contract.columns:
-            raise PrivacyError(f"{contract.entity}.{column} has no privacy class")
-        if column in restricted:
-            raise PrivacyError(f"{contract.entity}.{column} may reach gold only generalised or in aggregate")
-    tokens = [column for column in rows.columns if column in contract.identifiers]
-    if not tokens:
-        return rows
-    any_cleartext = " OR ".join(map(is_cleartext, tokens))
-    return asserting(rows, f"NOT ({any_cleartext})", f"{contract.entity} holds a cleartext identifier")
-
-
 def anonymity_groups(customers: DataFrame, k: int, attributes: Sequence[str] = GENERALISED) -> DataFrame:
     """The size of each group that the published attributes can't tell apart; at risk below ``k``."""
     return customers.groupBy(*attributes).agg(*exprs(customers="count(*)", is_at_risk=f"count(*) < {k}"))

@@ -1,21 +1,23 @@
 """The token vault: the only table with cleartext identifiers, under a root of its own."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.functions.expressions import evaluated_once, exprs, quoted
+from cofferlake.functions.expressions import evaluated_once, exprs, one_of, quoted
 from cofferlake.functions.tokens import TokenKey, token
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import constant_rows, first_per, stack
-from cofferlake.operators.staging import broadcast_if_small, cached, lookup_table, measure, scratch_folder
+from cofferlake.operators.staging import broadcast_if_small, cached, lookup_table, measure, portions, scratch_folder
+from cofferlake.privacy.token_ranges import RANGE_COLUMNS, covering, file_ranges
 from cofferlake.privacy.tokenise import LOGS_WITH_IDENTIFIERS, identifier_values
 from cofferlake.sources import storage
-from cofferlake.sources.contracts import DATE, FLAG, ID, INSTANT, TEXT
+from cofferlake.sources.contracts import DATE, FLAG, ID, INSTANT, TEXT, Contract
 from cofferlake.sources.extracts import Extracts
+from cofferlake.sources.privacy_classes import classed
 
 ENTRY_COLUMNS = {
     "token": TEXT,
@@ -28,8 +30,12 @@ ENTRY_COLUMNS = {
 ERASURE_COLUMNS = {"customer_id": ID, "token": TEXT, "is_shared": FLAG, "erased_at": INSTANT}
 ACCESS_COLUMNS = {"purpose": TEXT, "requested": "BIGINT", "unresolved": "BIGINT"}
 
+# A lookup that needs more files than this scans the vault instead of naming them.
+MAX_NAMED_FILES = 10_000
+
+_ENTRIES = Contract("vault", "vault", ("token",), ENTRY_COLUMNS, identifiers=("token", "raw_value"))
 _FILE = ["part", "file_name"]
-_REWRITE_COLUMNS = {"rewrite": TEXT, "part": TEXT, "file_name": TEXT}
+_FILE_COLUMNS = dict.fromkeys(_FILE, TEXT)
 _IS_LOAD = "part LIKE 'load-%'"
 
 logger = logging.getLogger(__name__)
@@ -65,10 +71,11 @@ def entry_counts(entries: DataFrame, key: TokenKey) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vault:
-    """Each load and each erasure writes a new part, in files of bounded size. Nothing is written over.
+    """Each load and each erasure writes a new part, sorted by token into files of bounded size.
 
-    An erasure copies the other entries of the files concerned, and then switches to the copies in one
-    small write. So a failure at any point loses nothing, and the cost follows the erasure, not the vault.
+    An index holds each file's range of tokens, so a lookup opens at most one file per token and part,
+    however large the vault is. An erasure copies the other entries of the files concerned, and then
+    switches to the copies in one small write. So a failure at any point loses nothing.
     Of two loads that run side by side, the one that must come second ``adds_after`` an event.
     """
 
@@ -84,7 +91,16 @@ class Vault:
         return cls(spark, root or scratch_folder(spark, "vault"))
 
     def entries(self) -> DataFrame:
-        return self._stored().where("is_in_use").selectExpr(*ENTRY_COLUMNS)
+        return classed(self._marked(self._read()).where("is_in_use").selectExpr(*ENTRY_COLUMNS), _ENTRIES)
+
+    def entries_near(self, tokens: DataFrame) -> DataFrame:
+        """The entries, with their file, of all files in use that may hold one of the tokens.
+
+        A part that lacks its index, because its writer died or didn't keep one, is read whole.
+        """
+        files = covering(self._index(), tokens)
+        indexed = storage.children(self.spark, f"{self.root}/index")
+        return self._marked(self._read(files, set(self._parts()) - set(indexed))).where("is_in_use")
 
     def erasure_log(self) -> DataFrame:
         return storage.read_table(self.spark, f"{self.root}/erasure_log", ERASURE_COLUMNS)
@@ -94,37 +110,44 @@ class Vault:
 
     def retired_files(self) -> DataFrame:
         """The files that no reader sees any more, with their ``path``. They may hold erased values."""
-        retired = self._stored().where("NOT is_in_use").select(*_FILE).distinct()
+        retired = self._marked(self._files()).where("NOT is_in_use").select(*_FILE)
         return retired.selectExpr("*", f"concat({quoted(self._entries_path)}, '/part=', part, '/', file_name) AS path")
 
+    def copies_of(self, tokens: DataFrame) -> DataFrame:
+        """A ``token`` for each entry of the tokens that is still in any file, in use or retired."""
+        wanted = lookup_table(tokens.distinct())
+        stored = stack(rows.select("token") for rows in (self.entries_near(wanted), self._read(self.retired_files())))
+        return stored.join(wanted, "token", "left_semi")
+
     def resolve(self, tokens: DataFrame, purpose: str) -> tuple[DataFrame, int]:
         """The entries of the distinct tokens and the number that have none. The read is logged."""
         wanted, size = measure(tokens.select("token"), tokens="count(*)")
-        found = self.entries().join(broadcast_if_small(wanted, size["tokens"]), "token", "left_semi")
+        wanted = broadcast_if_small(wanted, size["tokens"])
+        found = self.entries_near(wanted).join(wanted, "token", "left_semi").selectExpr(*ENTRY_COLUMNS)
+        found = found.join(self.erasure_log(), "token", "left_anti")
         unresolved = size["tokens"] - found.count()
         read = constant_rows(self.spark, list(ACCESS_COLUMNS), [(purpose, size["tokens"], unresolved)])
-        self._append(read.selectExpr("*", "current_timestamp() AS read_at"), "access_log")
-        return found, unresolved
+        with self._writing:
+            self._append(read.selectExpr("*", "current_timestamp() AS read_at"), "access_log")
+        return classed(found, _ENTRIES), unresolved
 
     def add(self, sightings: DataFrame, key: TokenKey) -> None:
         """Insert the values that were never stored; an erased value is not stored again.
 
-        A small load sifts the stored tokens where they lie, so the vault isn't shuffled.
+        A small load opens few files and sifts their tokens where they lie, so the vault isn't shuffled.
         """
         if self.adds_after:
             self.adds_after.wait()
-        with self._writing:
+        with self._writing, cached(first_sightings(sightings, key)) as seen:
             if not storage.children(self.spark, self.root):
-                self._write_part(first_sightings(sightings, key), "load")
+                self._write_part(seen, "load")
                 return
-            known = stack([self.entries().select("token"), self.erasure_log().select("token")])
-            with cached(first_sightings(sightings, key)) as seen:
-                seen_count = seen.count()
-                repeats = known.join(broadcast_if_small(seen.select("token"), seen_count), "token", "left_semi")
-                repeats, size = measure(repeats.distinct(), tokens="count(*)")
-                if size["tokens"] < seen_count:
-                    unseen = seen.join(broadcast_if_small(repeats, size["tokens"]), "token", "left_anti")
-                    self._write_part(unseen.hint("rebalance"), "load")
+            seen_count = seen.count()
+            tokens = broadcast_if_small(seen.select("token"), seen_count)
+            known = stack(rows.select("token") for rows in (self.entries_near(tokens), self.erasure_log()))
+            repeats, size = measure(known.join(tokens, "token", "left_semi").distinct(), tokens="count(*)")
+            if size["tokens"] < seen_count:
+                self._write_part(seen.join(broadcast_if_small(repeats, size["tokens"]), "token", "left_anti"), "load")
 
     def erase(self, subject_tokens: DataFrame) -> None:
         """Log the tokens, retire the files that hold any logged token, and remove those that this run wrote.
@@ -134,52 +157,100 @@ class Vault:
         """
         with self._writing:
             unlogged = subject_tokens.join(self.erasure_log(), ["customer_id", "token"], "left_anti")
-            stamped = unlogged.selectExpr("*", "current_timestamp() AS erased_at")
-            storage.conform(stamped, ERASURE_COLUMNS).write.mode("append").parquet(f"{self.root}/erasure_log")
-            self._rewrite_without_logged_tokens()
-            left = sum(
-                not storage.remove_own_file(self.spark, f"{self._entries_path}/part={file.part}", file.file_name)
-                for file in self.retired_files().collect()
-            )
-            if left:
-                logger.warning("%d retired files under %s are still to be removed", left, self.root)
+            stamped = storage.conform(unlogged.selectExpr("*", "current_timestamp() AS erased_at"), ERASURE_COLUMNS)
+            stamped, size = measure(stamped, tokens="count(*)")
+            if size["tokens"]:
+                stamped.write.mode("append").parquet(f"{self.root}/erasure_log")
+            purged = storage.read_table(self.spark, f"{self.root}/purged", {"token": TEXT})
+            due, size = measure(self.erasure_log().select("token").subtract(purged), tokens="count(*)")
+            if size["tokens"]:
+                doomed = broadcast_if_small(due, size["tokens"])
+                self._rewrite(lookup(self.entries_near(doomed), doomed, "token", "left_semi"), without=doomed)
+                due.write.mode("append").parquet(f"{self.root}/purged")
+            self._remove_retired()
+
+    def compact(self) -> None:
+        """Merge all parts but the largest. Each part spans all tokens, so every lookup opens a file of each."""
+        with self._writing:
+            files = self._marked(self._files()).where("is_in_use")
+            largest = files.groupBy("part").sum("length").orderBy("sum(length)", "part", ascending=False).take(3)
+            if len(largest) > 2:
+                self._rewrite(files.where(f"part != {quoted(largest[0].part)}"), without=self.erasure_log())
+                self._remove_retired()
 
     @property
     def _entries_path(self) -> str:
         return f"{self.root}/entries"
 
+    def _parts(self) -> list[str]:
+        return [name for name in storage.children(self.spark, self._entries_path) if name.startswith("part=")]
+
+    def _files(self) -> DataFrame:
+        """Every stored file and its ``length``, from a listing that opens none of them."""
+        if not self._parts():
+            return storage.empty_table(self.spark, {**_FILE_COLUMNS, "length": "BIGINT"})
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._entries_path)
+        return files.selectExpr("substr(split_part(path, '/', -2), 6) AS part", "_metadata.file_name", "length")
+
+    def _index(self) -> DataFrame:
+        ranges = storage.read_table(self.spark, f"{self.root}/index", {**_FILE_COLUMNS, **RANGE_COLUMNS})
+        return self._marked(ranges).where("is_in_use")
+
+    def _read(self, files: DataFrame | None = None, whole_parts: Iterable[str] = ()) -> DataFrame:
+        """The rows of all files, or of some files and parts, each with its file."""
+        named = None if files is None else files.select(*_FILE).limit(MAX_NAMED_FILES + 1).collect()
+        is_scan = named is None or len(named) > MAX_NAMED_FILES
+        names = self._parts() if is_scan else [*(f"part={part}/{name}" for part, name in named), *whole_parts]
+        if not names:
+            return storage.empty_table(self.spark, {**ENTRY_COLUMNS, **_FILE_COLUMNS})
+        reader = self.spark.read.schema(storage.ddl({**ENTRY_COLUMNS, "part": TEXT}))
+        rows = reader.option("basePath", self._entries_path).parquet(*(f"{self._entries_path}/{n}" for n in names))
+        rows = rows.selectExpr("*", "_metadata.file_name")
+        if named is None or not is_scan:
+            return rows
+        of_whole_parts = rows.where(one_of("'part=' || part", ["", *whole_parts]))
+        return stack([rows.join(files, _FILE, "left_semi"), of_whole_parts])
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        """Add whether a row's file ``is_in_use``, which it is unless it was replaced or its rewrite never finished."""
+        if not storage.exists(self.spark, f"{self.root}/rewrites"):
+            return rows.selectExpr("*", f"{_IS_LOAD} AS is_in_use")
+        rewrites = storage.read_table(self.spark, f"{self.root}/rewrites", {"rewrite": TEXT, **_FILE_COLUMNS})
+        file_count = rewrites.count()
+        replaced = broadcast_if_small(rewrites, file_count)
+        finished = broadcast_if_small(rewrites.groupBy(*exprs(part="rewrite")).count(), file_count)
+        marked = rows.join(replaced, _FILE, "left").join(finished, "part", "left")
+        return marked.selectExpr(*rows.columns, f"rewrite IS NULL AND ({_IS_LOAD} OR count > 0) IS TRUE AS is_in_use")
+
     def _append(self, rows: DataFrame, table: str) -> None:
         """The few rows go into one file, and so appear together."""
         rows.coalesce(1).write.mode("append").parquet(f"{self.root}/{table}")
 
     def _write_part(self, entries: DataFrame, kind: str) -> str:
         folder = storage.new_folder(self._entries_path, f"part={kind}")
-        entries.selectExpr(*ENTRY_COLUMNS).write.option("maxRecordsPerFile", self.entries_per_file).parquet(folder)
-        return folder.rpartition("=")[2]
-
-    def _stored(self) -> DataFrame:
-        """All entries with their file, which ``is_in_use`` unless it was replaced or its rewrite never finished."""
-        columns = {**ENTRY_COLUMNS, "part": TEXT}
-        if not storage.exists(self.spark, self._entries_path):
-            return storage.empty_table(self.spark, {**columns, "file_name": TEXT, "is_in_use": FLAG})
-        stored = storage.read_table(self.spark, self._entries_path, columns).selectExpr("*", "_metadata.file_name")
-        if not storage.exists(self.spark, f"{self.root}/rewrites"):
-            return stored.selectExpr("*", f"{_IS_LOAD} AS is_in_use")
-        rewrites = storage.read_table(self.spark, f"{self.root}/rewrites", _REWRITE_COLUMNS)
-        file_count = rewrites.count()
-        replaced = broadcast_if_small(rewrites, file_count)
-        finished = broadcast_if_small(rewrites.groupBy(*exprs(part="rewrite")).count(), file_count)
-        marked = stored.join(replaced, _FILE, "left").join(finished, "part", "left")
-        return marked.selectExpr(*stored.columns, f"rewrite IS NULL AND ({_IS_LOAD} OR count > 0) IS TRUE AS is_in_use")
-
-    def _rewrite_without_logged_tokens(self) -> None:
-        in_use, logged = self._stored().where("is_in_use"), lookup_table(self.erasure_log().select("token").distinct())
-        files, size = measure(lookup(in_use, logged, "token", "left_semi").select(*_FILE).distinct(), files="count(*)")
+        in_order = entries.selectExpr(*ENTRY_COLUMNS).repartitionByRange("token").sortWithinPartitions("token")
+        in_order.write.option("maxRecordsPerFile", self.entries_per_file).parquet(folder)
+        part, stored = folder.rpartition("=")[2], storage.read_table(self.spark, folder, {"token": TEXT})
+        ranges = file_ranges(stored.selectExpr("token", "_metadata.file_name", f"{quoted(part)} AS part"), _FILE)
+        ranges.coalesce(1).write.mode("append").partitionBy("part").parquet(f"{self.root}/index")
+        return part
+
+    def _rewrite(self, files: DataFrame, without: DataFrame) -> None:
+        """Copy the files' entries, less some tokens, into a new part, and switch to it."""
+        files, size = measure(files.select(*_FILE).distinct(), files="count(*)")
         if size["files"]:
-            concerned = in_use.join(broadcast_if_small(files, size["files"]), _FILE, "left_semi")
-            part = self._write_part(lookup(concerned, logged, "token", "left_anti"), "rewrite")
+            part = self._write_part(self._read(files).join(without, "token", "left_anti"), "rewrite")
             self._append(files.selectExpr(f"{quoted(part)} AS rewrite", *_FILE), "rewrites")
 
+    def _remove_retired(self) -> None:
+        left = sum(
+            not storage.remove_own_file(self.spark, f"{self._entries_path}/part={file.part}", file.file_name)
+            for files in portions(self.retired_files(), "path", MAX_NAMED_FILES)
+            for file in files.collect()
+        )
+        if left:
+            logger.warning("%d retired files under %s are still to be removed", left, self.root)
+
 
 def filled_vault(extracts: Extracts, key: TokenKey, root: str | None = None) -> Vault:
     """The vault at ``root``, or else a new one that holds every identifier of the extracts."""
@@ -196,3 +267,8 @@ def vault_entries(
     if root:
         return Vault(extracts.spark, root).entries()
     return first_sightings(cleartext_sightings(extracts, entities), key)
+
+
+def counterparty_names(extracts: Extracts, key: TokenKey, root: str | None) -> Vault | DataFrame:
+    """Where a screening finds names: the vault at ``root``, or else the entries of the extracts' payments."""
+    return Vault(extracts.spark, root) if root else vault_entries(extracts, key, None, ["payments"])

@@ -15,6 +15,7 @@ from cofferlake.operators.rows import stack
 from cofferlake.operators.rules import require_none
 from cofferlake.operators.staging import materialise, scratch_folder
 from cofferlake.quality import audits, freshness, lake_checks, loads, log_checks, profiles, silver_checks, table_checks
+from cofferlake.quality.file_inventory import inventory
 from cofferlake.settings import AS_OF
 from cofferlake.silver.movements import IS_RECURRING_PRICE, MOVEMENTS
 from cofferlake.silver.published import silver_of
@@ -79,6 +80,11 @@ def inspect_lake(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
     return lake_checks.lake_problems(Lake(spark, lake_root), CONTRACTS[entity])
 
 
+def inventory_lake(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every bronze file with its rows, its columns and the contract version that they fit; strays have a problem."""
+    return inventory(Lake(spark, lake_root))
+
+
 def find_hard_deletes(
     spark: SparkSession, data_dir: str, source_keys_path: str, *, entities: Sequence[str] = tuple(CORE)
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The places that silver can be built from. All give tokenised tables with the contracts' columns."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,19 +19,27 @@ from cofferlake.sources import contracts, storage
 from cofferlake.sources.contracts import CONTRACTS, Contract
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
+from cofferlake.sources.privacy_classes import classed, log_schema
+from cofferlake.sources.releases import Release
 
 
 class Bronze(ABC):
-    """What silver needs of bronze."""
+    """What silver needs of bronze. A stored one belongs to a ``lake``, whose erasures apply to all built from it."""
 
     spark: SparkSession
+    lake: Lake | None
 
     @abstractmethod
     def table(self, entity: str) -> DataFrame:
         """A core log, the code lists, or what a feed has landed."""
 
+    @property
+    def versioned(self) -> dict[str, Contract]:
+        """For each entity that was landed under recorded contract versions, the contract across all of them."""
+        return {}
+
     def core_logs(self) -> dict[str, DataFrame]:
-        return {entity: self.table(entity) for entity in contracts.CORE}
+        return dict(zip(contracts.CORE, for_each(self.spark, self.table, contracts.CORE), strict=True))
 
     def rates(self) -> DataFrame:
         """The exchange rates of the daily feed and of the history backfill together."""
@@ -42,47 +51,67 @@ class Bronze(ABC):
 
 
 @dataclass(frozen=True)
-class LakeBronze(Bronze):
-    """The registered batches of a lake."""
+class CopiedBronze(Bronze):
+    """A bronze frozen as one plain table per entity. Unlike a lake's, it may hold logs that no gate has seen."""
 
     lake: Lake
+    folder: str
+
+    @classmethod
+    def of(cls, bronze: Bronze, root: str, entities: Iterable[str] = CONTRACTS) -> "CopiedBronze":
+        """Copy the entities into a lake, or into one of its releases."""
+        tables = {entity: partial(bronze.table, entity) for entity in entities}
+        copy, release = storage.Build.of(bronze.spark, f"{root}/bronze_copy", tables), Release.at(bronze.spark, root)
+        return cls(release.lake if release else Lake(bronze.spark, root), copy.folder)
 
     @property
     def spark(self) -> SparkSession:
         return self.lake.spark
 
-    @shared_property
-    def files(self) -> dict[str, DataFrame]:
-        """Every entity's files, listed once."""
-        return dict(zip(CONTRACTS, for_each(self.spark, self.lake.bronze_files, CONTRACTS.values()), strict=True))
-
     def table(self, entity: str) -> DataFrame:
-        contract = CONTRACTS[entity]
-        return self.lake.only_registered(contract, self.files[entity]).selectExpr(*contract.log_columns)
+        path = f"{self.folder}/{entity}"
+        return once(self, entity, lambda: self.spark.read.schema(log_schema(CONTRACTS[entity])).parquet(path))
 
 
 @dataclass(frozen=True)
-class CopiedBronze(Bronze):
-    """A bronze frozen as one plain table per entity. Unlike a lake's, it may hold logs that no gate has seen."""
+class LakeBronze(Bronze):
+    """The registered batches of a lake, or those with which a ``release`` was opened.
 
-    spark: SparkSession
-    folder: str
+    While a lake is moving over to landing, a ``copy`` supplies the entities that it doesn't land yet.
+    """
 
-    @classmethod
-    def of(cls, bronze: Bronze, lake_root: str) -> "CopiedBronze":
-        tables = {entity: partial(bronze.table, entity) for entity in CONTRACTS}
-        return cls(bronze.spark, storage.Build.of(bronze.spark, f"{lake_root}/bronze_copy", tables).folder)
+    lake: Lake
+    release: Release | None = None
+    copy: CopiedBronze | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.lake.spark
+
+    @shared_property
+    def versioned(self) -> dict[str, Contract]:
+        recorded = self.lake.recorded_contracts(contracts.TRANSACTIONS.source)
+        return {name: contracts.CORE[name].across(recorded[name]) for name in recorded.keys() & contracts.CORE}
+
+    def files(self, entity: str) -> DataFrame:
+        """An entity's files, registered or not, listed once."""
+        return once(self, entity, lambda: self.lake.bronze_files(CONTRACTS[entity]))
 
     def table(self, entity: str) -> DataFrame:
-        copy = storage.Build(self.spark, self.folder)
-        return once(self, entity, lambda: copy.table(entity, CONTRACTS[entity].log_columns))
+        contract = self.versioned.get(entity, CONTRACTS[entity])
+        if self.copy and not (entity in self.versioned or storage.exists(self.spark, self.lake.bronze_path(contract))):
+            return self.copy.table(entity)
+        batches = self.release and once(self, Release, self.release.batches).where(f"source = {quoted(contract.source)}")
+        rows = self.lake.only_registered(contract, self.files(entity), batches).selectExpr(*contract.log_columns)
+        return classed(rows, contract) if entity in self.versioned else rows
 
 
-def stored_bronze(spark: SparkSession, lake_root: str) -> Bronze:
-    """A lake's registered batches; or, if it has landed none, the latest frozen bronze that it holds."""
-    if {"bronze", "bronze_copy"}.intersection(storage.children(spark, lake_root)) == {"bronze_copy"}:
-        return CopiedBronze(spark, storage.Build.latest(spark, f"{lake_root}/bronze_copy").folder)
-    return LakeBronze(Lake(spark, lake_root))
+def stored_bronze(spark: SparkSession, root: str) -> Bronze:
+    """The bronze of a lake, or of the release whose folder is given."""
+    release, copy = Release.at(spark, root), storage.Build.find(spark, f"{root}/bronze_copy")
+    lake = release.lake if release else Lake(spark, root)
+    copied = copy and CopiedBronze(lake, copy.folder)
+    return copied if copied and not storage.exists(spark, f"{root}/bronze") else LakeBronze(lake, release, copied)
 
 
 @dataclass(frozen=True)
@@ -91,6 +120,7 @@ class ExtractBronze(Bronze):
 
     extracts: Extracts
     key: TokenKey
+    lake = None
 
     @property
     def spark(self) -> SparkSession:
@@ -100,10 +130,11 @@ class ExtractBronze(Bronze):
         contract = CONTRACTS[entity]
         if contract not in contracts.FEEDS:
             return once(self, entity, lambda: tokenise(self.extracts.table(entity), contract.identifiers, self.key))
-        return once(self, entity, lambda: materialise(self._landed(contract).selectExpr("batch_id", *contract.columns)))
+        columns = "batch_id", *contract.columns
+        return once(self, entity, lambda: classed(materialise(self._landed(contract).selectExpr(*columns)), contract))
 
     def rates(self) -> DataFrame:
-        return fx.landed_rates(self.extracts.payloads)
+        return classed(fx.landed_rates(self.extracts.payloads), contracts.FX_RATES)
 
     def revisions(self) -> DataFrame:
         """A file with a valid record has landed one, so its details need no deduplication or tokens."""
@@ -112,8 +143,7 @@ class ExtractBronze(Bronze):
 
     def trailers(self) -> DataFrame:
         """The storable trailers of the deliveries that land, including those that the gate refuses."""
-        strays = records.stray_references(self.extracts.clearing_lines, self._cleartext_details)
-        return records.tokenised(self._cleartext_trailers, contracts.SETTLEMENT_TOTALS, self.key, strays)
+        return records.tokenised(self._cleartext_trailers, contracts.SETTLEMENT_TOTALS, self.key, self._strays)
 
     def _landed(self, feed: Contract) -> DataFrame:
         """A feed is costly to parse, so ``table`` does it once for all readers."""
@@ -124,10 +154,9 @@ class ExtractBronze(Bronze):
             case contracts.SANCTIONS_ENTITIES:
                 return sanctions.landed_entities(payloads)
             case contracts.SETTLEMENTS:
-                details = self._cleartext_details.select("refusal", *feed.log_columns)
-                return records.landed(tokenise(details, feed.identifiers, self.key), feed)
+                return records.landed(records.tokenised(self._cleartext_details, feed, self.key, self._strays), feed)
             case contracts.SETTLEMENT_TOTALS:
-                return records.landed(self._cleartext_trailers, feed)
+                return records.landed(self.trailers(), feed)
         return fx.landed_rates(payloads.where(f"kind = {quoted(feed.source)}"))
 
     @shared_property
@@ -141,3 +170,7 @@ class ExtractBronze(Bronze):
     @shared_property
     def _cleartext_trailers(self) -> DataFrame:
         return records.cleartext_trailers(self.extracts.clearing_lines, self._landed_deliveries)
+
+    @shared_property
+    def _strays(self) -> DataFrame:
+        return records.stray_references(self.extracts.clearing_lines, self._cleartext_details)

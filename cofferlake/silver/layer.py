@@ -14,13 +14,15 @@ from cofferlake.operators import history
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.ordered import Timelines
 from cofferlake.operators.rows import pinned, stack
+from cofferlake.operators.staging import lookup_table
 from cofferlake.operators.temporal import VersionIndex
+from cofferlake.privacy.suppression import erased_subjects, without_sensitive_values
 from cofferlake.settings import token_key
 from cofferlake.silver import feeds, settlements
 from cofferlake.silver.bronze import Bronze, ExtractBronze
 from cofferlake.silver.fx import RateBook
 from cofferlake.silver.movements import MOVEMENTS, Movement
-from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES
+from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES, Contract
 from cofferlake.sources.extracts import Extracts
 
 # The code list that each coded column refers to.
@@ -70,6 +72,11 @@ class Silver:
         """A single report just plans it. A published build, which serves many, computes it once."""
         return build(self, *arguments)
 
+    @property
+    def contracts(self) -> dict[str, Contract]:
+        """Each entity's columns, types and privacy classes, as its recorded versions have changed them."""
+        return CONTRACTS | self.bronze.versioned
+
     def sharing(self, **columns: Sequence[str]) -> "Silver":
         """This silver for a query that reads some entities' current rows more than once.
 
@@ -82,7 +89,7 @@ class Silver:
     def current(self, entity: str) -> DataFrame:
         """One row per live key of a core entity."""
         key = CORE[entity].key
-        rows = history.current_rows(self.bronze.table(entity), key)
+        rows = self._suppressed(entity, history.current_rows(self.bronze.table(entity), key))
         return pinned(rows, key, self._shared_columns[entity]) if entity in self._shared_columns else rows
 
     def stored_rows(self, entity: str) -> DataFrame:
@@ -91,7 +98,8 @@ class Silver:
 
     def states(self, entity: str) -> DataFrame:
         """Every undeleted state that a core entity's rows have been seen in."""
-        return history.observations(self.bronze.table(entity), CORE[entity].key).where("NOT is_deleted")
+        observed = history.observations(self.bronze.table(entity), CORE[entity].key)
+        return self._suppressed(entity, observed.where("NOT is_deleted"))
 
     def last_known(self, entity: str) -> DataFrame:
         """Each key's last undeleted state, which still describes the facts of a deleted key."""
@@ -99,9 +107,8 @@ class Silver:
 
     def history(self, entity: str) -> DataFrame:
         """The versions of a core entity."""
-        return history.versions(
-            self.bronze.table(entity), CORE[entity].key, MEASURES.get(entity, ()), self._changes(entity)
-        )
+        log, key = self.bronze.table(entity), CORE[entity].key
+        return self._suppressed(entity, history.versions(log, key, MEASURES.get(entity, ()), self._changes(entity)))
 
     def code_history(self, code_list: str | None = None) -> DataFrame:
         """The versions of one code list or all. Codes are deactivated, but never deleted."""
@@ -121,6 +128,12 @@ class Silver:
         flagged = self.codes(CODE_LISTS[column]).where(flag).selectExpr(f"code AS {column}")
         return lookup(rows, flagged, column, "left_semi")
 
+    @reused
+    def primary_holders(self) -> DataFrame:
+        """Per account, the lowest customer in a primary role."""
+        primary = self.having(self.current("account_holders"), "holder_role_code", "is_primary")
+        return primary.groupBy("account_id").agg(*exprs(customer_id="min(customer_id)"))
+
     def merchants(self) -> DataFrame:
         """Merchant versions with a comparable name beside the raw one."""
         return self.code_history("merchants").selectExpr("*", f"{normalised_name('name')} AS name_normalised")
@@ -181,6 +194,24 @@ class Silver:
     def macro_intervals(self) -> DataFrame:
         return feeds.observed_intervals(self.bronze.table("macro_series"))
 
+    @shared_property
+    def _erased_customers(self) -> DataFrame | None:
+        subjects = self.bronze.lake and erased_subjects(self.bronze.lake)
+        return subjects and lookup_table(subjects)
+
+    @shared_property
+    def _erased_accounts(self) -> DataFrame:
+        held = lookup(self.primary_holders(), self._erased_customers, "customer_id", "left_semi")
+        return lookup_table(held.select("account_id"))
+
+    def _suppressed(self, entity: str, rows: DataFrame) -> DataFrame:
+        """The rows without erased subjects' sensitive values. An account's rows belong to its primary holder."""
+        contract = self.contracts[entity]
+        if entity not in CORE or not contract.sensitive or self._erased_customers is None:
+            return rows
+        erased = self._erased_customers if "customer_id" in contract.columns else self._erased_accounts
+        return without_sensitive_values(rows, contract, erased)
+
     def _of_winning_revisions(self, entity: str) -> DataFrame:
         records, landed = together(self.spark, lambda: self.bronze.table(entity), self.bronze.revisions)
         return settlements.of_winners(records, settlements.winning_revisions(landed))

@@ -1,10 +1,11 @@
 """Reading a silver build that has been written and tested."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.concurrency import once
+from cofferlake.concurrency import once, shared_property
 from cofferlake.functions.expressions import quoted
 from cofferlake.operators.history import VALIDITY
 from cofferlake.operators.rows import first_per
@@ -12,9 +13,11 @@ from cofferlake.operators.staging import materialise
 from cofferlake.silver.bronze import Bronze, stored_bronze
 from cofferlake.silver.layer import MEASURES, Silver
 from cofferlake.silver.movements import Movement
-from cofferlake.silver.tables import CURRENT_TABLES, FILED_BY, HISTORY_TABLES, TABLES
+from cofferlake.silver.tables import CURRENT_TABLES, FILED_BY, HISTORY_TABLES, in_calendar_types, tables_under
 from cofferlake.sources import storage
-from cofferlake.sources.contracts import CORE, DATE, INSTANT, REF_CODES, TEXT
+from cofferlake.sources.contract_documents import contract_of
+from cofferlake.sources.contracts import CONTRACTS, INSTANT, REF_CODES, TEXT, Contract
+from cofferlake.sources.releases import readable_root
 
 
 class PublishedSilver(Silver):
@@ -28,14 +31,40 @@ class PublishedSilver(Silver):
     def latest(cls, bronze: Bronze, silver_root: str) -> "PublishedSilver":
         return cls(bronze, storage.Build.latest(bronze.spark, silver_root).folder)
 
+    @classmethod
+    def under(cls, spark: SparkSession, root: str) -> "PublishedSilver":
+        """The silver of a release's folder, or of a lake without releases."""
+        return cls.latest(stored_bronze(spark, root), f"{root}/silver")
+
+    @shared_property
+    def _versioned(self) -> dict[str, Contract]:
+        """The contracts that the build was made under, whatever the lake has recorded since."""
+        if not storage.exists(self.spark, path := f"{self.folder}/contracts"):
+            return {}
+        rows = storage.read_table(self.spark, path, {"entity": TEXT, "document": TEXT}).collect()
+        return {entity: contract_of(json.loads(document)) for entity, document in rows}
+
+    @property
+    def contracts(self) -> dict[str, Contract]:
+        return CONTRACTS | self._versioned
+
     def manifest(self) -> DataFrame:
         columns = {"table_name": TEXT, "row_count": "BIGINT", "repeated_keys": "BIGINT"}
         return storage.read_table(self.spark, f"{self.folder}/manifest", columns)
 
     def table(self, name: str) -> DataFrame:
-        """A table as stored. A filter on ``month``, where it has one, skips whole folders."""
-        schema = storage.ddl({**TABLES[name].columns, **({"month": DATE} if name in FILED_BY else {})})
-        return once(self, name, lambda: self.spark.read.schema(schema).parquet(f"{self.folder}/{name}"))
+        """A table as stored, less what has been erased since. A filter on ``month``, if it has one, skips folders."""
+
+        def read() -> DataFrame:
+            table = tables_under(self._versioned)[name]
+            schema = table.schema(self.contracts)
+            reader = self.spark.read.schema(schema.add("month", "date") if name in FILED_BY else schema)
+            return self._suppressed(table.entity, reader.parquet(f"{self.folder}/{name}"))
+
+        return once(self, name, read)
+
+    def _for_reports(self, entity: str) -> DataFrame:
+        return in_calendar_types(self.table((HISTORY_TABLES | CURRENT_TABLES)[entity]), self.contracts[entity])
 
     def intermediate(self, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
         return once(self, (build, arguments), lambda: materialise(build(self, *arguments)))
@@ -46,7 +75,7 @@ class PublishedSilver(Silver):
 
     def current(self, entity: str) -> DataFrame:
         if entity in CURRENT_TABLES:
-            return self.table(CURRENT_TABLES[entity]).selectExpr(*CORE[entity].log_columns)
+            return self._for_reports(entity).selectExpr(*self.contracts[entity].log_columns)
         rows = self.history(entity).where("is_current").drop(*VALIDITY)
         if entity != "accounts":
             return rows
@@ -60,7 +89,7 @@ class PublishedSilver(Silver):
         return self.history(entity).drop(*VALIDITY) if is_stored else super().states(entity)
 
     def history(self, entity: str) -> DataFrame:
-        return self.table(HISTORY_TABLES[entity]) if entity in HISTORY_TABLES else super().history(entity)
+        return self._for_reports(entity) if entity in HISTORY_TABLES else super().history(entity)
 
     def code_history(self, code_list: str | None = None) -> DataFrame:
         return self.history(REF_CODES.entity).where(f"ref_table = {quoted(code_list)}" if code_list else "true")
@@ -69,7 +98,7 @@ class PublishedSilver(Silver):
         return self.code_history(code_list).where("is_current").drop(*VALIDITY)
 
     def conformed(self, kind: Movement) -> DataFrame:
-        return self.table(CURRENT_TABLES[kind.entity]).drop("month")
+        return self._for_reports(kind.entity).drop("month")
 
     movements = in_euro = conformed
 
@@ -97,7 +126,7 @@ class PublishedSilver(Silver):
 
 
 def silver_of(spark: SparkSession, folder: str) -> Silver:
-    """The latest published silver if the folder is a lake, or else silver over the extracts in it."""
-    if storage.exists(spark, f"{folder}/silver"):
-        return PublishedSilver.latest(stored_bronze(spark, folder), f"{folder}/silver")
-    return Silver.over_extracts(spark, folder)
+    """The silver that a lake or one of its releases has published, or else silver over the extracts in the folder."""
+    root = readable_root(spark, folder)
+    is_stored = storage.exists(spark, f"{root}/silver")
+    return PublishedSilver.under(spark, root) if is_stored else Silver.over_extracts(spark, folder)

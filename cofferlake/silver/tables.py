@@ -1,20 +1,22 @@
 """The tables of a silver build, and what each promises."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from cofferlake.functions.clock import utc_date
+from cofferlake.functions.clock import retyped, utc_date
 from cofferlake.functions.money import MONEY, RATE
 from cofferlake.operators.history import VALIDITY
 from cofferlake.privacy.generalise import band_intervals
 from cofferlake.silver.fx import CONVERSION_COLUMNS, provenance_holds
 from cofferlake.silver.history_table import VALIDITY_COLUMNS
 from cofferlake.silver.layer import MEASURES, Silver
-from cofferlake.silver.movements import PAYMENT, TRANSACTION, Movement
-from cofferlake.sources.contracts import CONTRACTS, CORE, DATE, FLAG, ID, INSTANT, REF_CODES, TEXT
+from cofferlake.silver.movements import MOVEMENTS, PAYMENT, TRANSACTION, Movement
+from cofferlake.sources.contracts import CONTRACTS, DATE, FLAG, ID, INSTANT, REF_CODES, TEXT, Contract
+from cofferlake.sources.privacy_classes import classed_schema
 
 HISTORY_TABLES = {
     "customers": "customer_history",
@@ -34,43 +36,108 @@ CURRENT_TABLES = {
 
 @dataclass(frozen=True)
 class SilverTable:
-    """What a table promises: its grain, columns, further required values, tokens and a row invariant."""
+    """What a table promises: its grain, columns, further required values, tokens and a row invariant.
 
+    A column has the privacy class of the ``entity``'s column of that name, or of the one that it
+    ``stems_from``, which may be another entity's. Any other column is unclassified, and can't reach gold.
+    """
+
+    entity: str
     build: Callable[[Silver], DataFrame]
     key: tuple[str, ...]
     columns: Mapping[str, str]
     required: tuple[str, ...] = ()
     identifiers: tuple[str, ...] = ()
     invariant: str = "true"
+    stems_from: Mapping[str, str] = field(default_factory=dict)
+
+    def schema(self, contracts: Mapping[str, Contract]) -> StructType:
+        """The columns with their privacy classes as metadata."""
+        stems = {name: name for name in contracts[self.entity].log_columns} | self.stems_from
+        parts = {name: stem.rpartition(".") for name, stem in stems.items()}
+        sources = {name: (contracts[entity or self.entity], column) for name, (entity, _, column) in parts.items()}
+        return classed_schema(self.columns, sources)
+
+
+def in_calendar_types(rows: DataFrame, contract: Contract) -> DataFrame:
+    """The rows with dates and instants as the reports know them, where a contract version has swapped the two."""
+    swaps = {
+        name: f"{retyped(name, contract.columns[name], kind)} AS {name}"
+        for name, kind in CONTRACTS[contract.entity].columns.items()
+        if {kind, contract.columns[name].upper()} == {DATE, INSTANT}
+    }
+    return rows.selectExpr(*(swaps.get(name, name) for name in rows.columns)) if swaps else rows
 
 
-def _history(entity: str) -> SilverTable:
-    contract = CONTRACTS[entity]
+def _history(contract: Contract) -> SilverTable:
+    entity = contract.entity
     kept = {name: kind for name, kind in contract.log_columns.items() if name not in MEASURES.get(entity, ())}
-    build = Silver.code_history if contract is REF_CODES else partial(Silver.history, entity=entity)
-    return SilverTable(build, (*contract.key, "valid_from"), kept | VALIDITY_COLUMNS, VALIDITY, contract.identifiers)
+    return SilverTable(
+        entity,
+        Silver.code_history if contract is REF_CODES else partial(Silver.history, entity=entity),
+        (*contract.key, "valid_from"),
+        kept | VALIDITY_COLUMNS,
+        VALIDITY,
+        contract.identifiers,
+        stems_from=dict.fromkeys(VALIDITY, "updated_at"),
+    )
 
 
-def _current(entity: str) -> SilverTable:
-    contract = CORE[entity]
-    build = partial(Silver.current, entity=entity)
+def _current(contract: Contract) -> SilverTable:
     return SilverTable(
-        build, contract.key, contract.log_columns, ("updated_at",), contract.identifiers, "NOT is_deleted"
+        contract.entity,
+        partial(Silver.current, entity=contract.entity),
+        contract.key,
+        contract.log_columns,
+        ("updated_at",),
+        contract.identifiers,
+        "NOT is_deleted",
     )
 
 
-def _conformed(kind: Movement) -> SilverTable:
-    contract = CORE[kind.entity]
+def _conformed(contract: Contract, kind: Movement) -> SilverTable:
+    derived = {"is_customer_initiated": kind.type_code, "amount_eur": kind.amount}
     return SilverTable(
+        contract.entity,
         partial(Silver.conformed, kind=kind),
         contract.key,
         {**contract.log_columns, "is_customer_initiated": FLAG, **CONVERSION_COLUMNS},
         ("account_id", kind.at, kind.amount, kind.currency),
         contract.identifiers,
         provenance_holds(kind.amount, kind.currency, kind.at),
+        dict.fromkeys(CONVERSION_COLUMNS, "fx_rates.rate") | derived,
+    )
+
+
+def _balances(accounts: Contract) -> SilverTable:
+    stems = {"observed_at": "updated_at", "balance_amount": "current_balance_amount"}
+    names = ("account_id", *stems, "currency_code", "batch_id")
+    return SilverTable(
+        accounts.entity,
+        Silver.balance_observations,
+        ("account_id", "observed_at"),
+        {name: accounts.log_columns[stems.get(name, name)] for name in names},
+        ("balance_amount", "currency_code"),
+        stems_from=stems,
     )
 
 
+def _tables_of(contracts: Iterable[Contract]) -> dict[str, SilverTable]:
+    """The tables whose columns and types follow the given contracts."""
+    tables, kinds = {}, {kind.entity: kind for kind in MOVEMENTS}
+    for contract in contracts:
+        entity = contract.entity
+        if entity in HISTORY_TABLES:
+            tables[HISTORY_TABLES[entity]] = _history(contract)
+        elif entity in kinds:
+            tables[CURRENT_TABLES[entity]] = _conformed(contract, kinds[entity])
+        else:
+            tables[CURRENT_TABLES[entity]] = _current(contract)
+        if entity == "accounts":
+            tables["balance_observations"] = _balances(contract)
+    return tables
+
+
 _FILE = {
     "settlement_date": DATE,
     "file_sequence": "INT",
@@ -80,23 +147,17 @@ _FILE = {
 }
 
 TABLES = {
-    **{name: _history(entity) for entity, name in HISTORY_TABLES.items()},
-    **{entity: _current(entity) for entity in ("gl_transactions", "loan_applications", "login_sessions")},
-    "silver_transactions": _conformed(TRANSACTION),
-    "silver_payments": _conformed(PAYMENT),
-    "balance_observations": SilverTable(
-        Silver.balance_observations,
-        ("account_id", "observed_at"),
-        {"account_id": ID, "observed_at": INSTANT, "balance_amount": MONEY, "currency_code": TEXT, "batch_id": TEXT},
-        ("balance_amount", "currency_code"),
-    ),
+    **_tables_of(CONTRACTS[entity] for entity in (*HISTORY_TABLES, *reversed(CURRENT_TABLES))),
     "customer_bands": SilverTable(
-        lambda silver: band_intervals(silver.last_known("customers")),
+        "customers",
+        lambda silver: band_intervals(in_calendar_types(silver.last_known("customers"), silver.contracts["customers"])),
         ("customer_id", "band_kind", "band"),
         {"customer_id": ID, "band_kind": TEXT, "band": TEXT, "valid_from_date": DATE, "valid_to_date": DATE},
         ("valid_from_date", "valid_to_date"),
+        stems_from=dict.fromkeys(("band_kind", "band", "valid_from_date", "valid_to_date"), "date_of_birth"),
     ),
     "daily_fx_calendar": SilverTable(
+        "fx_rates",
         Silver.fx_calendar,
         ("currency_code", "calendar_date"),
         {
@@ -110,8 +171,14 @@ TABLES = {
         },
         ("fx_published_at", "fx_is_provisional"),
         invariant="fx_rate > 0 AND fx_rate_date <= calendar_date AND fx_is_carried = (fx_rate_date < calendar_date)",
+        stems_from={
+            "currency_code": "quote_currency",
+            **dict.fromkeys(("fx_rate", "fx_is_carried", "fx_is_provisional"), "rate"),
+            **dict.fromkeys(("calendar_date", "fx_rate_date", "fx_published_at"), "rate_date"),
+        },
     ),
     "silver_card_settlements": SilverTable(
+        "settlements",
         Silver.card_settlements,
         ("settlement_date", "file_sequence", "transaction_reference"),
         {
@@ -124,20 +191,30 @@ TABLES = {
             "merchant_code": TEXT,
         },
         (*_FILE, "clearing_date", "settlement_amount"),
+        stems_from={
+            "card_id": "cards.card_id",
+            "transaction_id": "transactions.transaction_id",
+            "merchant_code": "transactions.merchant_code",
+        },
     ),
     "silver_settlement_totals": SilverTable(
+        "settlement_totals",
         Silver.settlement_totals,
         ("settlement_date", "file_sequence", "network", "settlement_currency"),
         {**_FILE, "record_count": "BIGINT", "file_total_amount": MONEY},
         ("revision", "record_count", "file_total_amount"),
+        stems_from={"file_total_amount": "amount_total"},
     ),
     "sanctions_names": SilverTable(
+        "sanctions_entities",
         Silver.sanctions_names,
         ("publisher_version", "entity_id", "name"),
         {"publisher_version": TEXT, "entity_id": TEXT, "name": TEXT, "name_type": TEXT, "name_normalised": TEXT},
         ("name_type", "name_normalised"),
+        stems_from=dict.fromkeys(("name", "name_type", "name_normalised"), "names"),
     ),
     "macro_observed_intervals": SilverTable(
+        "macro_series",
         Silver.macro_intervals,
         ("series_id", "observation_date", "observed_from_date"),
         {
@@ -150,6 +227,7 @@ TABLES = {
             "batch_id": TEXT,
         },
         ("observed_to_date", "is_latest"),
+        stems_from=dict.fromkeys(("observed_from_date", "observed_to_date", "is_latest"), "realtime_start"),
     ),
 }
 
@@ -160,3 +238,8 @@ FILED_BY = {
     "gl_transactions": "posting_date",
     "login_sessions": utc_date("started_at"),
 }
+
+
+def tables_under(versioned: Mapping[str, Contract]) -> dict[str, SilverTable]:
+    """All tables of a build, where some entities' contracts have changed."""
+    return TABLES | _tables_of(versioned.values())

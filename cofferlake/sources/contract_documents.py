@@ -11,23 +11,24 @@ from typing import Any
 
 from cofferlake.errors import PrivacyError
 from cofferlake.sources.contracts import TRANSACTIONS, Contract
+from cofferlake.sources.privacy_classes import NON_PERSONAL, RESTRICTED
 
-NON_PERSONAL = "non_personal"
-
-# Each privacy class that restricts a column, and the field of a contract that lists such columns.
-_RESTRICTED = {"identifier": "identifiers", "quasi_identifier": "quasi_identifiers", "sensitive": "sensitive"}
+# The classes that single fields of a list's elements can have, and the key of a column that names them.
+_FIELD_CLASSES = {"identifiers": "identifier_fields", "sensitive": "sensitive_fields"}
 
 
 def contract_of(document: Mapping[str, Any]) -> Contract:
     """The contract that a document states. A column without a privacy class is refused.
 
-    A list column names those of its elements' fields that are identifiers as ``identifier_fields``.
+    A list column names those of its elements' fields that are identifiers as ``identifier_fields``,
+    and those that are sensitive as ``sensitive_fields``.
     """
     entity, columns = document["entity"], document["columns"]
-    if unclassed := [c["name"] for c in columns if c.get("privacy") not in (*_RESTRICTED, NON_PERSONAL)]:
+    if unclassed := [c["name"] for c in columns if c.get("privacy") not in (*RESTRICTED, NON_PERSONAL)]:
         raise PrivacyError(f"version {document['version']} of {entity} gives no privacy class for {unclassed}")
-    classes = {field: tuple(c["name"] for c in columns if c["privacy"] == name) for name, field in _RESTRICTED.items()}
-    classes["identifiers"] += tuple(f"{c['name']}.{field}" for c in columns for field in c.get("identifier_fields", ()))
+    classes = {field: tuple(c["name"] for c in columns if c["privacy"] == name) for name, field in RESTRICTED.items()}
+    for field, key in _FIELD_CLASSES.items():
+        classes[field] += tuple(f"{c['name']}.{name}" for c in columns for name in c.get(key, ()))
     return Contract(
         entity,
         TRANSACTIONS.source,
@@ -42,8 +43,11 @@ def contract_of(document: Mapping[str, Any]) -> Contract:
 
 def document_of(contract: Contract) -> dict[str, Any]:
     """The document that states a contract."""
-    privacy = {column: name for name, field in _RESTRICTED.items() for column in getattr(contract, field)}
-    fields = [identifier.split(".") for identifier in contract.identifiers if "." in identifier]
+    privacy = {column: name for name, field in RESTRICTED.items() for column in getattr(contract, field)}
+
+    def fields_of(column: str, field: str) -> list[str]:
+        return [name.partition(".")[2] for name in getattr(contract, field) if name.startswith(f"{column}.")]
+
     return {
         "entity": contract.entity,
         "version": contract.version,
@@ -55,7 +59,7 @@ def document_of(contract: Contract) -> dict[str, Any]:
                 "type": data_type,
                 "privacy": privacy.get(name, NON_PERSONAL),
                 "required": name in contract.required,
-                "identifier_fields": [field for column, field in fields if column == name],
+                **{key: fields_of(name, field) for field, key in _FIELD_CLASSES.items()},
             }
             for name, data_type in contract.columns.items()
         ],

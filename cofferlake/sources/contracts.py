@@ -1,7 +1,7 @@
 """What each source has agreed to deliver, and which of it is personal. Schemas are never inferred."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from cofferlake.functions.money import MONEY, RATE
@@ -40,6 +40,25 @@ class Contract:
     def log_columns(self) -> dict[str, str]:
         return {**self.columns, **BATCH_COLUMNS}
 
+    def across(self, versions: Sequence["Contract"]) -> "Contract":
+        """The contract of one table that holds the rows of this layout and of later versions, oldest first.
+
+        It has every column that any of them has, with the type and privacy class of the latest that has it,
+        and each row's ``contract_version``.
+        """
+        latest = {name: layout for layout in (self, *versions) for name in layout.columns}
+
+        def classed(field: str) -> tuple[str, ...]:
+            listed = ((column, name) for column, layout in latest.items() for name in getattr(layout, field))
+            return tuple(name for column, name in listed if name.partition(".")[0] == column)
+
+        return replace(
+            self,
+            columns={**{name: layout.columns[name] for name, layout in latest.items()}, "contract_version": "INT"},
+            required=(),
+            **{field: classed(field) for field in ("identifiers", "quasi_identifiers", "sensitive")},
+        )
+
 
 def _list_of(**fields: str) -> str:
     return f"ARRAY<STRUCT<{ddl(fields)}>>"
@@ -82,7 +101,7 @@ TRANSACTIONS = _core(
     },
     required=("channel_code", "value_date"),
     identifiers=("counterparty_reference",),
-    sensitive=("fraud_alerts",),
+    sensitive=("fraud_alerts.fraud_disposition_code", "fraud_alerts.alert_score"),
 )
 
 PAYMENTS = _core(

@@ -1,10 +1,13 @@
 """The raw inputs, in cleartext and not yet validated: one Parquet table per name under a folder."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofferlake.sources.contracts import CORE, ID, INSTANT, REF_CODES, TEXT
+from cofferlake.functions.expressions import date_literal
+from cofferlake.sources.contracts import CONTRACTS, CORE, ID, INSTANT, REF_CODES, TEXT
+from cofferlake.sources.privacy_classes import log_schema
 from cofferlake.sources.storage import ddl
 
 CLEARING_LINES = {
@@ -36,16 +39,20 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Extracts:
-    """The tables under ``root``, read with their declared schemas."""
+    """The tables under ``root``, read with their declared schemas; the core logs only through a day, if given."""
 
     spark: SparkSession
     root: str
+    core_through: date | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
+        schema = log_schema(CONTRACTS[name]) if name in CONTRACTS else ddl(TABLES[name])
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        is_cut = self.core_through and name in CORE
+        return rows.where(f"ingest_date <= {date_literal(self.core_through)}") if is_cut else rows
 
     def core_logs(self) -> dict[str, DataFrame]:
         return {entity: self.table(entity) for entity in CORE}

@@ -1,5 +1,6 @@
 """Upserts into plain Parquet, at a cost that follows the change rather than the table."""
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,15 +18,16 @@ class KeyedTable:
     """A table changed by numbered loads, each of which replaces all rows of the keys it holds.
 
     A load writes only its own rows, and every ``loads_per_snapshot``-th writes the whole table so
-    that reads stay short. A finished load is never rewritten, which makes replays harmless and
-    lets a job read the table as it was before any load. What an unfinished attempt left is ignored.
+    that reads stay short; with None that is left to ``compact``. A finished load is never rewritten,
+    which makes replays harmless and lets a job read the table as it was before any load. What an
+    unfinished attempt left is ignored.
     """
 
     spark: SparkSession
     root: str
     key: Sequence[str]
     columns: Mapping[str, str]
-    loads_per_snapshot: int = 16
+    loads_per_snapshot: int | None = 16
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table after all loads, or after those numbered below ``before``."""
@@ -43,15 +45,28 @@ class KeyedTable:
             return
         folders = self._since_snapshot(load)
         rows, kind = storage.conform(rows, self.columns), "changes"
-        if not folders or len(folders) >= self.loads_per_snapshot:
+        if not folders or len(folders) >= (self.loads_per_snapshot or math.inf):
             rows, kind = self._merged([*map(self._rows, folders), rows]), "snapshot"
+        self._write(rows, load, kind)
+
+    def last_load(self) -> DataFrame:
+        """At least the rows that the last load wrote, without reading earlier loads."""
+        return self._merged([self._rows(folder) for folder in self._since_snapshot(None)[-1:]])
+
+    def compact(self) -> None:
+        """Write the table as it is after its last load, for later reads to start from. Loads may go on meanwhile."""
+        if len(folders := self._since_snapshot(None)) > 1:
+            self._write(self._merged(list(map(self._rows, folders))), _number(folders[-1]), "snapshot")
+
+    def _write(self, rows: DataFrame, load: int, kind: str) -> None:
         rows.write.parquet(f"{self.root}/load-{load:012d}-{uuid.uuid4().hex[:8]}-{kind}")
 
     def _since_snapshot(self, before: int | None) -> list[str]:
         """The latest finished snapshot and the finished loads after it."""
         folders = []
-        for name in reversed(storage.children(self.spark, self.root)):
-            if not name.startswith("load-") or (before is not None and _number(name) >= before):
+        loads = [name for name in storage.children(self.spark, self.root) if name.startswith("load-")]
+        for name in sorted(loads, key=lambda name: (_number(name), name.endswith("snapshot")), reverse=True):
+            if before is not None and _number(name) >= before:
                 continue
             if storage.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
                 folders.insert(0, name)

@@ -8,6 +8,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from cofferlake.operators.rows import constant_rows, first_per, stack
 from cofferlake.operators.staging import measure, scratch_folder
 from cofferlake.sources import storage
 from cofferlake.sources.contract_documents import contract_of, document_of
-from cofferlake.sources.contracts import BATCH_COLUMNS, DATE, FLAG, ID, INSTANT, TEXT, Contract
+from cofferlake.sources.contracts import BATCH_COLUMNS, DATE, FLAG, ID, INSTANT, SOURCES, TEXT, Contract
+from cofferlake.sources.privacy_classes import log_schema
 from cofferlake.sources.storage import UNKNOWN_SIZE, WriteSize
 
 # An extract starts this long before the watermark, to catch ties and late commits.
@@ -174,6 +176,10 @@ class Lake:
     def registered(self, source: str) -> DataFrame:
         return self.control(REGISTRY, source).where("status = 'registered'")
 
+    def all_registered(self) -> DataFrame:
+        """The registered batches of every ``source``."""
+        return stack(self.registered(name).selectExpr("*", f"{quoted(name)} AS source") for name in SOURCES)
+
     def pending(self, source: str, batches: DataFrame) -> DataFrame:
         """The batches that are still to be written: new ones, and failed ones that would now succeed."""
         recorded = self.control(REGISTRY, source).selectExpr(
@@ -194,12 +200,17 @@ class Lake:
         )
         self.record(REGISTRY, source, marked.where("status IS NOT NULL"))
 
+    def recorded_contracts(self, source: str) -> dict[str, list[Contract]]:
+        """The recorded versions of each of the source's entities that has any, oldest first."""
+        recorded = self.control(CONTRACT_VERSIONS, source).collect() if self.has(CONTRACT_VERSIONS, source) else []
+        return {
+            entity: [contract_of(json.loads(row.document)) for row in rows]
+            for entity, rows in groupby(sorted(recorded), key=lambda row: row.entity)
+        }
+
     def contract_versions(self, contract: Contract) -> list[Contract]:
         """The recorded versions of the contract's entity, oldest first."""
-        if not self.has(CONTRACT_VERSIONS, contract.source):
-            return []
-        recorded = self.control(CONTRACT_VERSIONS, contract.source).where(f"entity = {quoted(contract.entity)}")
-        return [contract_of(json.loads(row.document)) for row in sorted(recorded.collect())]
+        return self.recorded_contracts(contract.source).get(contract.entity, [])
 
     def record_contract_versions(self, versions: Sequence[Contract]) -> None:
         """Record one entity's new versions. A recorded one describes stored files, so it can't be edited."""
@@ -241,8 +252,7 @@ class Lake:
         """
 
         def read(layout: Contract) -> DataFrame:
-            columns = {**layout.log_columns, **AUDIT_COLUMNS}
-            return storage.read_table(self.spark, self.bronze_path(layout), columns, located)
+            return storage.read_table(self.spark, self.bronze_path(layout), log_schema(layout, AUDIT_COLUMNS), located)
 
         def in_latest_types(layout: Contract) -> DataFrame:
             columns = {name: retyped(name, kind, latest[name]) for name, kind in layout.columns.items()}
@@ -252,15 +262,17 @@ class Lake:
         if not (versions := self.contract_versions(contract)):
             return read(contract)
         layouts = [contract, *versions] if contract.version is None else versions
-        latest = {name: kind for layout in layouts for name, kind in layout.columns.items()}
+        latest = contract.across(versions).columns
         return stack(map(in_latest_types, layouts))
 
     def bronze(self, contract: Contract) -> DataFrame:
         """The registered batches as one typed table, across contract versions."""
         return self.only_registered(contract, self.bronze_files(contract))
 
-    def only_registered(self, contract: Contract, files: DataFrame) -> DataFrame:
-        batches = self.registered(contract.source).selectExpr("entity AS _entity", "batch_id AS _batch")
+    def only_registered(self, contract: Contract, files: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+        """The rows of the batches that are registered now, or that an earlier copy of the ``registry`` lists."""
+        registry = self.registered(contract.source) if registry is None else registry
+        batches = registry.selectExpr("entity AS _entity", "batch_id AS _batch")
         is_registered = F.expr(f"batch_id = _batch AND {entity_of(contract)} = _entity")
         return files.join(batches, is_registered, "left_semi")
 

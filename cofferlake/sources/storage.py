@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from cofferlake.concurrency import for_each
 from cofferlake.functions.clock import month_of
 from cofferlake.functions.expressions import exprs, listed
+from cofferlake.operators.provenance import with_metadata
 from cofferlake.operators.rows import constant_rows, spread
 
 _ROWS_FOR_ONE_TASK = 200_000
@@ -32,6 +34,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    file_system, location = _located(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names inside a folder, none if it doesn't exist."""
     file_system, location = _located(spark, path)
@@ -81,14 +88,19 @@ def ddl(columns: Mapping[str, str]) -> str:
     return listed(f"{name} {data_type}" for name, data_type in columns.items())
 
 
-def read_table(spark: SparkSession, path: str, columns: Mapping[str, str], located: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, columns: Mapping[str, str] | StructType, located: bool = False
+) -> DataFrame:
     """Read by column name with a declared schema, and each row's ``LOCATION`` if asked.
 
     A column that a file lacks is null, and a table that was never written is empty.
     """
+    is_parsed = isinstance(columns, StructType)
     if not exists(spark, path):
-        return empty_table(spark, {**columns, **LOCATION} if located else columns)
-    rows = spark.read.schema(ddl(columns)).parquet(path)
+        types = {field.name: field.dataType.simpleString() for field in columns} if is_parsed else columns
+        empty = empty_table(spark, {**types, **LOCATION} if located else types)
+        return with_metadata(empty, {field.name: field.metadata for field in columns}) if is_parsed else empty
+    rows = spark.read.schema(columns if is_parsed else ddl(columns)).parquet(path)
     return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row") if located else rows
 
 
@@ -149,7 +161,10 @@ def stored(rows: DataFrame, path: str, day: str | None = None, size: WriteSize =
     if not day:
         write_table(rows, path)
         return reader.parquet(path)
-    write_table(rows.selectExpr("*", f"{month_of(day)} AS month"), path, ["month"], size)
+    filed = rows.selectExpr("*", f"{month_of(day)} AS month")
+    if not write_table(filed, path, ["month"], size):
+        # Without a row there is no folder, and so no file from which a reader could learn the schema.
+        rows.limit(0).write.mode("append").parquet(path)
     return reader.parquet(path).selectExpr(*rows.columns)
 
 
@@ -189,8 +204,16 @@ class Build:
     def latest(cls, spark: SparkSession, root: str) -> "Build":
         return cls(spark, latest_build(spark, root, "manifest"))
 
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> "Build | None":
+        """The latest build, if one has been published."""
+        try:
+            return cls.latest(spark, root)
+        except FileNotFoundError:
+            return None
+
     def table(self, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
-        """A table, or some declared columns of it. One filed by month has no schema of its own while it is empty."""
+        """A table, or some declared columns of it."""
         reader = self.spark.read.schema(ddl(columns)) if columns else self.spark.read
         return reader.parquet(f"{self.folder}/{name}")
 

@@ -1,4 +1,8 @@
-"""Delivered text files as a table of numbered lines."""
+"""Delivered text files: who they are by their bytes, and their lines as a table.
+
+A gateway may state a file's number and arrival, in microseconds since 1970, as the folders ``delivery_id=``
+and ``received_at=``. Otherwise a delivery is a path and the time it was written.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,40 +11,95 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.functions.expressions import exprs
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.staging import cached, lookup_table
+from cofferlake.operators.rules import require_none
+from cofferlake.operators.staging import cached, lookup_table, materialise
+from cofferlake.sources import files, storage
+from cofferlake.sources.contracts import FLAG
+from cofferlake.sources.extracts import CLEARING_LINES
+
+# How many files are read and landed at a time. It bounds a step's work, and changes no result.
+FILES_PER_PORTION = 1000
+ARRIVAL_ORDER = "received_at, delivery_id"
 
 
 def _stated(name: str) -> str:
-    return f"try_cast(regexp_extract(file.file_path, '/{name}=(-?[0-9]+)/') AS BIGINT)"
+    return f"try_cast(regexp_extract(path, '/{name}=(-?[0-9]+)/') AS BIGINT)"
+
+
+_DELIVERY = (
+    f"coalesce({_stated('delivery_id')}, xxhash64(path, modified_at)) AS delivery_id",
+    "split_part(path, '/', -1) AS file_name",
+    f"coalesce(timestamp_micros({_stated('received_at')}), modified_at) AS received_at",
+)
+
+
+def as_deliveries(listing: DataFrame) -> DataFrame:
+    """A ``files.listing`` with each file's ``delivery_id``, ``file_name`` and ``received_at``."""
+    deliveries = listing.selectExpr("path", "size_bytes", *_DELIVERY)
+    shared = deliveries.groupBy("delivery_id").agg(*exprs(one="min(path)", other="max(path)")).where("one != other")
+    require_none(shared, "several files state the same delivery number")
+    return deliveries
 
 
 @contextmanager
 def delivered_lines(spark: SparkSession, *paths: str) -> Iterator[DataFrame]:
-    """The given files, or those under the given folders, with the columns of ``clearing_lines``.
+    """The given files, or those under the given folders, with the columns of ``clearing_lines`` and ``is_garbled``.
 
-    A gateway may state a file's number and arrival, in microseconds since 1970, as the folders
-    ``delivery_id=`` and ``received_at=``. Otherwise a delivery is a path and the time it was written.
-    Bytes that aren't UTF-8 become U+FFFD.
+    LF or CR LF ends a line. A line is garbled if it isn't UTF-8, and such bytes become U+FFFD.
 
     A large file is read in many splits, whose line counts are then added up to number the lines.
     The scan is cached, which fixes its splits for the count and for every later reader.
     """
-    scan = spark.read.option("recursiveFileLookup", True).text(list(paths))
-    lines = scan.selectExpr("_metadata AS file", "value").selectExpr(
-        f"coalesce({_stated('delivery_id')}, xxhash64(file.file_path, file.file_modification_time)) AS delivery_id",
-        "url_decode(replace(file.file_name, '+', '%2B')) AS file_name",
-        f"coalesce(timestamp_micros({_stated('received_at')}), file.file_modification_time) AS received_at",
-        "file.file_block_start AS split",
+    if not paths:
+        yield storage.empty_table(spark, {**CLEARING_LINES, "is_garbled": FLAG})
+        return
+    scan = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(files.literally(paths))
+    lines = scan.selectExpr(
+        "regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^([^/]*:)///', '$1/') AS path",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_size",
+        "value",
+    ).selectExpr(
+        *_DELIVERY,
+        "split",
+        "file_size",
+        "octet_length(value) + 1 AS bytes",
         "monotonically_increasing_id() AS ordinal",
-        "make_valid_utf8(value) AS line_text",
+        "make_valid_utf8(value) AS text",
+        "NOT is_valid_utf8(value) AS is_garbled",
     )
-    through_split = "sum(count) OVER (PARTITION BY delivery_id ORDER BY split)"
+    whole_file = "OVER (PARTITION BY delivery_id)"
     with cached(lines):
         offsets = (
-            lines.groupBy("delivery_id", "split")
-            .agg(*exprs(count="count(*)", last_ordinal="max(ordinal)"))
-            .selectExpr("delivery_id", "split", f"{through_split} - last_ordinal AS offset")
+            lines.groupBy("delivery_id", "split", "file_size")
+            .agg(*exprs(count="count(*)", last_ordinal="max(ordinal)", bytes="sum(bytes)"))
+            .selectExpr(
+                "delivery_id",
+                "split",
+                "sum(count) OVER (PARTITION BY delivery_id ORDER BY split) - last_ordinal AS offset",
+                f"sum(count) {whole_file} AS last_line",
+                f"file_size - sum(bytes) {whole_file} AS unseen_bytes",
+            )
         )
-        yield lookup(lines, lookup_table(offsets), ["delivery_id", "split"], "inner").selectExpr(
-            "delivery_id", "file_name", "received_at", "int(ordinal + offset) AS line_no", "line_text"
+        # The reader drops a byte order mark and hides whether the last line ends; the file's size tells both.
+        has_mark, is_ended = "line_no = 1 AND unseen_bytes IN (2, 3)", "line_no < last_line OR unseen_bytes IN (0, 3)"
+        unended = rf"IF(endswith(text, '\r') AND ({is_ended}), left(text, length(text) - 1), text)"
+        numbered = lookup(lines, lookup_table(offsets), ["delivery_id", "split"], "inner")
+        yield numbered.selectExpr("*", "int(ordinal + offset) AS line_no").selectExpr(
+            "delivery_id",
+            "file_name",
+            "received_at",
+            "line_no",
+            rf"IF({has_mark}, '\uFEFF', '') || {unended} AS line_text",
+            "is_garbled",
         )
+
+
+@contextmanager
+def opened(deliveries: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """A portion of deliveries, each with the ``checksum`` of its bytes, and their lines."""
+    spark, sizes = deliveries.sparkSession, dict(deliveries.select("path", "size_bytes").collect())
+    identified = materialise(deliveries.join(files.checksums(spark, sizes), "path"))
+    with delivered_lines(spark, *(path for path, size in sizes.items() if size)) as lines:
+        yield identified, lines

@@ -1,5 +1,5 @@
 """Incremental loads as Structured Streaming queries.
 
 None of them sets an event-time watermark, which would drop late rows: here no row is too late.
-Their state is ordinary tables, and every increment can be replayed without effect.
+Their state is ordinary tables or Spark's state store, and every increment can be replayed without effect.
 """

@@ -5,15 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cofferlake.clearing.landing import land_deliveries
+from cofferlake.clearing.landing import land_files, sightings
 from cofferlake.functions.tokens import TokenKey
+from cofferlake.operators.staging import portions
 from cofferlake.privacy.vault import Vault
+from cofferlake.sources.files import listing
 from cofferlake.sources.lake import Lake
-from cofferlake.sources.text_files import delivered_lines
+from cofferlake.sources.text_files import ARRIVAL_ORDER, FILES_PER_PORTION, as_deliveries
 from cofferlake.streaming.inbound import EVERY_FILE
 
-FILES_PER_INCREMENT = 1000
-
 _LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -24,20 +24,21 @@ def clearing_file_stream(
     vault: Vault,
     key: TokenKey,
     after_landing: Callable[[DataFrame], None] = lambda deliveries: None,
-    files_per_increment: int = FILES_PER_INCREMENT,
+    files_per_increment: int = FILES_PER_PORTION,
 ) -> DataStreamWriter:
-    """A stream, yet to be given a trigger and started, that lands each new text file in arrival order.
+    """A stream, yet to be given a trigger and started, that lands each new file in the order of its stated arrival.
 
-    The stream only discovers the files, oldest first; they are then read in splits. ``after_landing``
-    gets each increment's ``delivery_id`` values, again if the increment is replayed.
+    Spark would cut a backlog by modification time, which says nothing about arrival. So the stream discovers
+    all new files at once, and they are then landed so many at a time, with the empty ones that Spark doesn't
+    report. ``after_landing`` gets each portion's ``delivery_id`` values, again if the increment is replayed.
     """
 
-    def land(files: DataFrame, _: int) -> None:
-        if paths := [row.path for row in files.collect()]:
-            with delivered_lines(lake.spark, *paths) as lines:
-                land_deliveries(lines, lake, vault, key)
-                after_landing(lines.select("delivery_id").distinct())
+    def land(discovered: DataFrame, _: int) -> None:
+        deliveries = as_deliveries(listing(lake.spark, folder))
+        earlier = deliveries.join(discovered, "path", "left_anti").join(sightings(lake), "delivery_id", "left_semi")
+        for portion in portions(deliveries.join(earlier, "path", "left_anti"), ARRIVAL_ORDER, files_per_increment):
+            land_files(portion, lake, vault, key)
+            after_landing(portion.select("delivery_id"))
 
-    reader = lake.spark.readStream.format("binaryFile").schema(_LISTING)
-    listing = reader.options(maxFilesPerTrigger=files_per_increment, **EVERY_FILE).load(folder).select("path")
-    return listing.writeStream.option("checkpointLocation", progress).foreachBatch(land)
+    reader = lake.spark.readStream.format("binaryFile").schema(_LISTING).options(**EVERY_FILE)
+    return reader.load(folder).select("path").writeStream.option("checkpointLocation", progress).foreachBatch(land)

@@ -23,6 +23,7 @@ class Inbound:
 
     ``progress`` is where the stream remembers which files it has applied. A backlog is worked off in
     increments of ``max_bytes``; without that limit, the files of a subfolder always arrive together.
+    With an ``aggregate`` over all rows so far, an increment holds the groups that its rows touch.
     """
 
     spark: SparkSession
@@ -30,6 +31,7 @@ class Inbound:
     progress: str
     columns: Mapping[str, str]
     max_bytes: int | None = BYTES_PER_INCREMENT
+    aggregate: Callable[[DataFrame], DataFrame] | None = None
 
     def follow(self, apply: ApplyIncrement, every: str = "1 minute") -> StreamingQuery:
         """Start applying increments as they arrive, from wherever the last run stopped."""
@@ -42,7 +44,9 @@ class Inbound:
     def stream(self, apply: ApplyIncrement) -> DataStreamWriter:
         limit = {"maxBytesPerTrigger": self.max_bytes} if self.max_bytes else {}
         reader = self.spark.readStream.schema(storage.ddl(self.columns)).options(**EVERY_FILE, **limit)
-        return reader.parquet(self.folder).writeStream.option("checkpointLocation", self.progress).foreachBatch(apply)
+        rows = reader.parquet(self.folder)
+        writer = self.aggregate(rows).writeStream.outputMode("update") if self.aggregate else rows.writeStream
+        return writer.option("checkpointLocation", self.progress).foreachBatch(apply)
 
     def replay(self, rows: DataFrame, order: Sequence[int], apply: ApplyIncrement) -> None:
         """Feed stored rows through the stream, as when a new consumer is loaded with the history.

@@ -24,8 +24,9 @@ from cofferlake.sources.contracts import SETTLEMENTS, TRANSACTIONS
 from cofferlake.sources.extracts import CLEARING_LINES, Extracts
 from cofferlake.sources.lake import Lake
 from cofferlake.streaming.inbound import ApplyIncrement, Inbound, catch_up
-from cofferlake.streaming.latest_state import LatestState, PostedTotals
+from cofferlake.streaming.latest_state import PostedTotals
 from cofferlake.streaming.settlement_breaks import BreakLog
+from cofferlake.streaming.state_store import LatestRows
 
 MONTH_ENDS = (date(2026, 7, 31), date(2026, 8, 31))
 
@@ -47,10 +48,9 @@ TRANSACTION_CHANGES = {
 }
 
 
-def _replay_transactions(extracts: Extracts, root: str, ends: Sequence[date], apply: ApplyIncrement) -> None:
+def _replay_transactions(extracts: Extracts, inbound: Inbound, ends: Sequence[date], apply: ApplyIncrement) -> None:
     """The initial load first, then the most recent changes, and the ones in between last."""
     numbered = extracts.table(TRANSACTIONS.entity).selectExpr("*", f"{period_number('ingest_date', ends)} AS increment")
-    inbound = Inbound(extracts.spark, f"{root}/inbound", f"{root}/progress", TRANSACTION_CHANGES)
     inbound.replay(numbered, [0, *range(len(ends), 0, -1)], apply)
 
 
@@ -59,8 +59,8 @@ def stream_latest_transactions(
 ) -> DataFrame:
     """Keep each transaction's latest state current over overlapping, out-of-order change batches."""
     root = stream_root or scratch_folder(spark, "latest-transactions")
-    state = LatestState.at(spark, f"{root}/state", TRANSACTIONS.key, TRANSACTION_CHANGES)
-    _replay_transactions(Extracts(spark, data_dir), root, increment_ends, state.apply)
+    state = LatestRows(spark, root, TRANSACTIONS.key, TRANSACTION_CHANGES)
+    _replay_transactions(Extracts(spark, data_dir), state.inbound(), increment_ends, state.apply)
     return state.current().drop("is_deleted")
 
 
@@ -71,7 +71,8 @@ def stream_posted_totals(
     root = stream_root or scratch_folder(spark, "posted-totals")
     statuses = silver_of(spark, data_dir).codes("transaction_statuses").select("code", "is_posted")
     totals = PostedTotals.at(spark, f"{root}/state", lookup_table(statuses))
-    _replay_transactions(Extracts(spark, data_dir), root, increment_ends, totals.apply)
+    inbound = Inbound(spark, f"{root}/inbound", f"{root}/progress", TRANSACTION_CHANGES)
+    _replay_transactions(Extracts(spark, data_dir), inbound, increment_ends, totals.apply)
     return totals.current()
 
 

@@ -1,4 +1,4 @@
-"""Each key's latest state, and totals over those states, kept current as changes stream in.
+"""Totals over each key's latest state, kept current by taking back the row that a change replaces.
 
 The tables recognise a replay by its increment number, so each belongs to one stream's saved
 progress: start both afresh or neither.
@@ -50,12 +50,6 @@ class LatestState:
             .where(f"old IS NULL OR {wins}")
         )
 
-    def apply(self, log: DataFrame, increment: int) -> None:
-        self.table.upsert(self.changes(log, increment).selectExpr("new.*"), increment)
-
-    def current(self) -> DataFrame:
-        return self.table.read().where("NOT is_deleted")
-
 
 @dataclass(frozen=True)
 class PostedTotals:
@@ -94,7 +88,7 @@ class PostedTotals:
 
     def _add(self, changes: DataFrame, increment: int) -> None:
         signed = (
-            changes.selectExpr("stack(2, 1L, new, -1L, old) AS (sign, state)")
+            changes.selectExpr("explode(map(1L, new, -1L, old)) AS (sign, state)")
             .where("state.is_posted AND NOT state.is_deleted")
             .selectExpr(
                 "state.account_id",

@@ -16,7 +16,8 @@ from cofferlake.operators.staging import materialise
 from cofferlake.privacy.vault import Vault
 from cofferlake.sources.contracts import DATE, ID, SETTLEMENT_TOTALS, TEXT
 from cofferlake.sources.lake import ControlTable, Lake
-from cofferlake.streaming.clearing_files import FILES_PER_INCREMENT, clearing_file_stream
+from cofferlake.sources.text_files import FILES_PER_PORTION
+from cofferlake.streaming.clearing_files import clearing_file_stream
 
 _CELL = {"network": TEXT, "settlement_currency": TEXT, "settlement_date": DATE}
 
@@ -91,7 +92,7 @@ class BreakLog:
         self.lake.record(BREAK_LOG, SOURCE, restatements(files, self.lake.bronze_files(SETTLEMENT_TOTALS), self.ledger))
 
     def stream(
-        self, folder: str, vault: Vault, key: TokenKey, files_per_increment: int = FILES_PER_INCREMENT
+        self, folder: str, vault: Vault, key: TokenKey, files_per_increment: int = FILES_PER_PORTION
     ) -> DataStreamWriter:
         """A stream that lands the folder's raw files and restates their days. The lake keeps its progress."""
         progress = f"{self.lake.root}/progress/settlement_breaks"

@@ -102,7 +102,7 @@ def physical_plan(table: DataFrame) -> str:
 
 def files_under(root: str) -> dict[Path, bytes]:
     """The contents of every Parquet file under a folder."""
-    return {path: path.read_bytes() for path in Path(root).rglob("*.parquet")}
+    return {path: path.read_bytes() for path in Path(root.removeprefix("file:")).rglob("*.parquet")}
 
 
 def stored_text(root: str) -> str:

@@ -7,6 +7,8 @@ import pytest
 from cofferlake.clearing import deliveries, jobs, landing
 from cofferlake.clearing.deliveries import LAYOUTS
 from cofferlake.privacy.vault import Vault
+from cofferlake.silver.bronze import CopiedBronze, ExtractBronze, LakeBronze
+from cofferlake.silver.layer import Silver
 from cofferlake.sources.contracts import SETTLEMENT_TOTALS
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
@@ -193,3 +195,16 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers_and_checksum(spark, t
         judged = Rows.of(deliveries.describe(lines).join(deliveries.checksums(lines), "delivery_id"))
     assert judged.pick("file_name", "fault") == [("garbled.csv", "encoding"), ("sound.csv", None)]
     assert judged.pick("checksum", fault=None) == [hashlib.sha256(content).hexdigest()]
+
+
+def test_extracts_read_in_place_hide_stray_references_as_the_lake_does(spark, key, extracts_of, tmp_path):
+    bank, stray = Bank(), {"card_reference": "SECRET-77", "masked_pan": "SECRET-77"}
+    bank.delivery(1, "2026-08-04", clearing_file(detail("REF-SECRET-77", **stray), "T,net SECRET-77,EUR,1,10"))
+    extracts, lake = Extracts(spark, extracts_of(bank)), Lake(spark, f"{tmp_path}/lake")
+    landing.land_extracted(extracts, lake, Vault.at(spark), key)
+    in_place = ExtractBronze(extracts, key)
+    for read in (Silver.card_settlements, Silver.settlement_totals):
+        rows = Rows.of(read(Silver(in_place)))
+        assert rows == Rows.of(read(Silver(LakeBronze(lake)))) and len(rows) == 1 and "SECRET" not in repr(rows)
+    CopiedBronze.of(in_place, f"{tmp_path}/copy", ["settlements", "settlement_totals"])
+    assert "SECRET" not in stored_text(str(tmp_path))

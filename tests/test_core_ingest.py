@@ -114,7 +114,7 @@ def test_an_extract_overlaps_its_watermark_and_moves_it_only_forward(spark, extr
     assert "GreaterThanOrEqual(updated_at" in physical_plan(window)
 
 
-def test_a_load_reads_only_new_files_and_still_lands_a_late_batch(spark, tmp_path):
+def test_a_load_reads_only_new_files_and_still_lands_a_late_batch(spark, tmp_path, monkeypatch):
     def deliver(name, day, card_id):
         bank, sent = Bank(), tmp_path / name
         bank.add("cards", card_id, day=day)
@@ -134,6 +134,17 @@ def test_a_load_reads_only_new_files_and_still_lands_a_late_batch(spark, tmp_pat
     backfill(spark, extracts.root, lake.root, f"{tmp_path}/vault")
     assert Rows.of(lake.bronze(CARDS)).pick("card_id", "ingest_date") == [(1, "2026-08-10"), (2, "2026-07-25")]
 
+    monkeypatch.setattr("cofferlake.sources.manifest.MAX_NAMED_FILES", 2)
+    for number in (3, 4, 5):
+        deliver(f"backlog {number}", "2026-08-11", number)
+    registered = lake.registered("core").select("entity", "batch_id")
+    (backlog,) = Manifest(extracts, lake, "core", "batch_id").open_tables(["cards"], registered).values()
+    assert Rows.of(backlog).pick("card_id") == [3, 4, 5] and "xxhash64" not in physical_plan(backlog)
+    since = lake_checks.batch_problems(lake, {"cards": lake.bronze_files(CARDS)}, date(2026, 8, 1))
+    # The earlier batch's file is removed on purpose: a check of the later batches alone doesn't miss it.
+    next(tmp_path.glob("lake/bronze/core/cards/*07-25/*/*.parquet")).unlink()
+    assert since.collect() == []
+
 
 def test_an_agreed_column_without_a_privacy_class_stops_the_load(spark, tmp_path):
     bank, agreed = Bank(), card_shape("integer", version=2)

@@ -10,21 +10,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from cofferlake.__main__ import argument_parser, main
-from cofferlake.errors import QualityError
+from cofferlake.errors import PrivacyError, QualityError
+from cofferlake.gold import facts
 from cofferlake.gold.jobs import fact_loan_installments
 from cofferlake.marts.jobs import monthly_eur_volume
-from cofferlake.plans import assurance, mart_build, silver_build
+from cofferlake.plans import assurance, gold_build, mart_build, silver_build
 from cofferlake.plans.business_day import RUN_LOG, STAGES, run_business_day
+from cofferlake.plans.release_build import read_release
+from cofferlake.privacy.jobs import erase_in_lake
 from cofferlake.quality import gate
 from cofferlake.silver.bronze import LakeBronze
+from cofferlake.silver.published import silver_of
+from cofferlake.silver.tables import TABLES
+from cofferlake.sources import storage
 from cofferlake.sources.lake import Lake
+from cofferlake.sources.releases import Release
 from cofferlake.sources.storage import Build, latest_build
 from tests.bank import Bank, clearing_file, detail, listed_entity, token_of
 from tests.results import STATEMENTS, Results, Rows, assert_same_rows, files_under, stored_text
 
 
-@pytest.fixture(scope="module")
-def data_dir(extracts_of):
+def build_bank():
     """A bank of which no row is refused, so that its lake must give the same reports as its extracts."""
     bank = Bank()
     bank.customer_with_account(1)
@@ -46,7 +52,12 @@ def data_dir(extracts_of):
     bank.add("customers", 1, day="2026-08-04", addresses=[home | {"city": "Vex Orlan upon Sea"}])
     records = detail("TR1"), detail("UNHEARD-OF"), "T,net,EUR,1,10"
     bank.delivery(1, "2026-08-04", clearing_file(*records, day="2026-08-04"))
-    return extracts_of(bank)
+    return bank
+
+
+@pytest.fixture(scope="module")
+def data_dir(extracts_of):
+    return extracts_of(build_bank())
 
 
 @pytest.fixture(scope="module")
@@ -56,19 +67,30 @@ def roots(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def day(spark, data_dir, roots):
-    """The lake after a day that was stopped behind silver and then run again, and its files at the stop."""
+    """The lake after a day was stopped behind silver, run again, held back and waived; and its files at the stop."""
     run_business_day(spark, data_dir, **roots, through_stage="silver")
     at_stop = files_under(roots["lake_root"])
     run_business_day(spark, data_dir, **roots)
+    with pytest.raises(FileNotFoundError, match="promoted"):
+        silver_of(spark, roots["lake_root"])
+    run_business_day(spark, data_dir, **roots, waived_checks=["fx_missing"])
     return Lake(spark, roots["lake_root"]), at_stop
 
 
-def test_a_restarted_day_repeats_no_finished_stage(day):
+@pytest.fixture(scope="module")
+def release(day):
+    return Release.promoted(day[0])
+
+
+def test_a_restarted_day_repeats_no_finished_stage(day, release):
     lake, at_stop = day
     assert set(Rows.of(lake.control(RUN_LOG, "business_day")).pick("stage")) == set(STAGES)
     assert files_under(lake.root).items() > at_stop.items()
-    later = {path.relative_to(lake.root).parts[0] for path in files_under(lake.root).keys() - at_stop.keys()}
-    assert later == {"control", "gate", "findings", "monitoring", "gold", "marts", "exports"}
+    later = [
+        {path.relative_to(root).parts[0] for path in files_under(root).keys() - at_stop.keys()}
+        for root in (lake.root, release.folder)
+    ]
+    assert later == [{"control", "releases"}, {"gate", "findings", "monitoring", "gold", "marts", "exports"}]
 
 
 def test_reports_from_the_published_lake_equal_their_sql(spark, data_dir, day):
@@ -103,8 +125,8 @@ def test_the_lake_scan_excuses_a_listed_name_only_on_the_list(spark, day, roots)
     assert "QUOTED-CARD" not in stored_text(report.folder)
 
 
-def test_gold_has_every_table_and_a_calendar_that_covers_every_fact(spark, day):
-    gold = Build.latest(spark, f"{day[0].root}/gold")
+def test_gold_has_every_table_and_a_calendar_that_covers_every_fact(release):
+    gold = release.build("gold")
     sizes = Rows.of(gold.manifest())
     assert len(sizes) == 20
     assert sizes.pick("row_count", "days", table_name="fact_loan_installments") == [(1, 1)]
@@ -117,8 +139,8 @@ def test_gold_has_every_table_and_a_calendar_that_covers_every_fact(spark, day):
     ]
 
 
-def test_the_merchant_of_an_unresolved_clearing_line_is_unknown(spark, day):
-    gold = Build.latest(spark, f"{day[0].root}/gold")
+def test_the_merchant_of_an_unresolved_clearing_line_is_unknown(release):
+    gold = release.build("gold")
     assert Rows.of(gold.table("fact_card_settlements")).pick("merchant_sk", transaction_id=None) == [-1]
     unknown = Rows.of(gold.table("unknown_members"))
     assert unknown.pick("unknown_facts", table_name="fact_card_settlements", dimension="merchant") == [2]
@@ -137,7 +159,7 @@ def test_a_fact_job_runs_twice_into_one_root(spark, day, tmp_path):
 
 
 def test_marts_that_break_their_grain_are_not_published(spark, day, monkeypatch, tmp_path):
-    doubled = mart_build.Mart(lambda inputs: spark.range(2).selectExpr("date(NULL) AS month"), ("month",))
+    doubled = mart_build.Mart(lambda inputs: inputs.silver.current("payments").select("settled_at"), ("settled_at",))
     monkeypatch.setattr(mart_build, "MARTS", {"doubled": doubled})
     with pytest.raises(QualityError, match="doubled"):
         mart_build.rebuild_marts(spark, day[0].root, str(tmp_path))
@@ -145,29 +167,81 @@ def test_marts_that_break_their_grain_are_not_published(spark, day, monkeypatch,
         Build.latest(spark, str(tmp_path))
 
 
-def test_a_source_error_holds_the_day_back_until_its_check_is_waived(spark, data_dir, day, roots):
-    results = Rows.of(Build.latest(spark, f"{day[0].root}/gate").table("results"))
+def test_every_column_of_gold_and_the_marts_has_a_class(spark, day):
+    columns = Rows.of(mart_build.catalogue_columns(spark, day[0].root))
+    assert len(set(columns.pick("layer", "table_name"))) == 40 and "unclassified" not in columns.pick("privacy_class")
+    described = ("privacy_class", "origins", "reductions", "stored_values")
+    assert columns.pick(*described, column_name="age_band") == [
+        ("generalised", ["customers.date_of_birth"], ["age_band"], 2)
+    ]
+    assert columns.pick("table_name", "column_name", privacy_class="identifier") == [
+        ("dim_customer", "customer_reference"),
+        ("screen_sanctions", "token"),
+    ]
+    in_aggregate = set(columns.pick("layer", "table_name", privacy_class="sensitive_aggregate"))
+    assert in_aggregate == {("mart", "alert_performance"), ("mart", "underwriting")}
+
+
+def test_a_planted_column_fails_the_build_of_gold_or_of_the_marts(spark, release, roots, monkeypatch, tmp_path):
+    def born(silver):
+        return silver.current("customers").selectExpr("customer_id", "date_of_birth AS born")
+
+    monkeypatch.setattr(mart_build, "MARTS", {"ages": mart_build.Mart(lambda inputs: born(inputs.silver), ("born",))})
+    with pytest.raises(PrivacyError, match="ages.born"):
+        mart_build.rebuild_marts(spark, roots["lake_root"], str(tmp_path))
+    monkeypatch.setattr(gold_build, "account_holder_bridge", born)
+    monkeypatch.setattr(gold_build, "DIMENSIONS", {})
+    monkeypatch.setattr(facts, "FACTS", {})
+    with pytest.raises(PrivacyError, match="bridge_account_holder.born"):
+        gold_build.rebuild_gold(spark, release.root("silver"), roots["vault_root"], str(tmp_path))
+    assert Build.find(spark, str(tmp_path)) is None
+
+
+def test_a_source_error_holds_the_day_back_until_its_check_is_waived(spark, data_dir, release, roots):
+    results = Rows.of(release.build("gate").table("results"))
     assert len(results) == 31
     assert results.pick("check_name", "subject", "violations", blocks_promotion=True) == [
         ("fx_missing", "silver_payments", 1)
     ]
-    log = Rows.of(run_business_day(spark, data_dir, **roots, waived_checks=["fx_missing"]))
+    log = Rows.of(run_business_day(spark, data_dir, **roots))
     assert log.pick("name", "row_count", stage="promotion") == [("held_back", 1), ("promoted", 0)]
 
 
+def test_while_a_day_is_held_back_readers_keep_the_day_before(spark, day, roots, extracts_of, monkeypatch, tmp_path):
+    bank, copies = build_bank(), {name: str(shutil.copytree(root, tmp_path / name)) for name, root in roots.items()}
+    bank.add("accounts", 2, day="2026-09-19")
+    bank.add("loan_applications", 2, day="2026-09-19")
+    bank.add("login_sessions", 2, day="2026-09-19", device_fingerprint="device-of-the-erased")
+    monkeypatch.setattr(storage, "_made_in_this_run", set())
+    erase_in_lake(spark, **copies, subjects=spark.sql("SELECT 1L AS customer_id"))
+    log = Rows.of(run_business_day(spark, extracts_of(bank), day=date(2026, 9, 19), **copies))
+    assert log.pick("name", stage="promotion") == ["held_back"]
+    assert log.pick("row_count", name="pending_erasures") == [1]
+    assert "device-of-the-erased" not in stored_text(copies["vault_root"])
+
+    def applications(**named):
+        tables = {"silver": "loan_applications", "gold": "fact_loan_applications", "marts": "loan_lifecycle"}
+        return {read_release(spark, copies["lake_root"], *table, **named).count() for table in tables.items()}
+
+    silver = silver_of(spark, copies["lake_root"])
+    assert (applications(), applications(release_no=2)) == ({1}, {2})
+    assert silver.history("loan_applications").count() == silver.current("accounts").count() == 1
+    assert Rows.of(silver.current("customers")).pick("kyc_status_code") == [None]
+
+
 @pytest.fixture(scope="module")
 def damaged_lake(day, tmp_path_factory):
-    """A copy of the lake in which, on purpose, silver has lost a card and misstates a euro amount."""
+    """The release of a copy of the lake in which, on purpose, silver has lost a card and misstates a euro amount."""
     root = tmp_path_factory.mktemp("damaged") / "lake"
     shutil.copytree(day[0].root, root, ignore=shutil.ignore_patterns("*.crc"))
 
     def change(table, damage):
-        for file in root.glob(f"silver/*/{table}/**/*.parquet"):
+        for file in root.glob(f"releases/*/silver/*/{table}/**/*.parquet"):
             pq.write_table(damage(pq.ParquetFile(file).read()), file)
 
     change("merge_card_history", lambda rows: rows.filter(pc.field("card_id") != 2))
     change("silver_transactions", lambda t: t.drop("amount_eur").append_column("amount_eur", t["transaction_amount"]))
-    return str(root)
+    return Release(Lake(day[0].spark, str(root)), 1).folder
 
 
 def test_the_gate_judges_silver_as_stored_and_fails_a_check_that_cannot_run(spark, damaged_lake, monkeypatch):
@@ -191,15 +265,15 @@ def test_a_row_that_silver_lost_is_unexplained(spark, data_dir, damaged_lake):
 
 def test_readers_find_the_published_build(day):
     lake, _ = day
-    silver = silver_build.PublishedSilver.latest(LakeBronze(lake), f"{lake.root}/silver")
+    silver = silver_of(lake.spark, lake.root)
     assert Rows.of(silver.current("accounts")).pick("account_id", "current_balance_amount") == [(1, -7)]
 
 
 def test_a_build_that_fails_its_tests_is_not_published(spark, day, monkeypatch, tmp_path):
     lake, _ = day
-    table = silver_build.TABLES["login_sessions"]
+    table = TABLES["login_sessions"]
     doubled = replace(table, build=lambda silver: table.build(silver).union(table.build(silver)))
-    monkeypatch.setitem(silver_build.TABLES, "login_sessions", doubled)
+    monkeypatch.setitem(TABLES, "login_sessions", doubled)
     with pytest.raises(QualityError, match="login_sessions"):
         silver_build.rebuild_silver(spark, lake.root, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -1,21 +1,19 @@
-"""The vault, erasure, leaks, name matching and the guard on gold. All people and identifiers are made up."""
+"""The vault, erasure, leaks, name matching and the customer snapshot. All people and identifiers are made up."""
 
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from cofferlake.errors import PrivacyError
 from cofferlake.functions.tokens import TokenKey
 from cofferlake.gold.jobs import export_gold_snapshot
 from cofferlake.matching.jobs import screen_sanctions
-from cofferlake.operators.rows import stack
+from cofferlake.operators.rows import constant_rows, stack
 from cofferlake.operators.staging import measure
 from cofferlake.privacy import jobs, leaks
-from cofferlake.privacy.generalise import release
 from cofferlake.privacy.vault import Vault, cleartext_sightings, entry_counts
 from cofferlake.sources import storage
-from cofferlake.sources.contracts import CUSTOMERS
 from cofferlake.sources.extracts import Extracts
 from tests.bank import Bank, listed_entity, token_of
 from tests.results import Rows, files_under, metric_total, stored_text
@@ -127,6 +125,42 @@ def test_a_small_load_finds_its_known_values_without_shuffling_the_vault(spark,
     assert 0 < sum(shuffled) < 100 and vault.entries().count() == 20_003
 
 
+def files_opened(vault, *values):
+    tokens = constant_rows(vault.spark, ["token"], [(token_of(value),) for value in values])
+    return len([path for path in vault.entries_near(tokens).inputFiles() if "/entries/" in path])
+
+
+@pytest.mark.parametrize("files", [10, 100])
+def test_a_small_load_or_erasure_opens_as_few_files_of_a_large_vault_as_of_a_small_one(spark, key, tmp_path, files):
+    vault, values = Vault(spark, str(tmp_path), entries_per_file=100), ("cards0", "cards1", "accounts0")
+    vault.add(references(spark, cards=100 * files), key)
+    assert files_opened(vault, *values) <= 3
+    # Every file whose range lacks these tokens is corrupted on purpose, so that opening it would fail.
+    for path in files_under(f"{tmp_path}/entries"):
+        held = pq.ParquetFile(path).read()["token"].to_pylist()
+        if not any(min(held) <= token_of(value) <= max(held) for value in values):
+            path.write_bytes(b"corrupt")
+    vault.add(references(spark, cards=2, accounts=1), key)
+    vault.erase(subject(spark, "cards1"))
+    found, unresolved = vault.resolve(stack(subject(spark, value) for value in values), "a test")
+    assert (Rows.of(found).pick("raw_value"), unresolved) == (["accounts0", "cards0"], 1)
+
+
+def test_small_loads_are_merged_and_a_part_without_an_index_is_still_searched(spark, key, tmp_path, monkeypatch):
+    vault = Vault(spark, str(tmp_path), entries_per_file=100)
+    vault.add(references(spark, cards=500), key)
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr("cofferlake.privacy.vault.file_ranges", None)
+        vault.add(references(spark, accounts=30), key)
+    vault.add(references(spark, accounts=60), key)
+    before = Rows.of(vault.entries()).pick("token", "raw_value")
+    assert len(before) == 560 and files_opened(vault, "cards7") == 3
+    with monkeypatch.context() as crowded:
+        crowded.setattr("cofferlake.privacy.vault.MAX_NAMED_FILES", 1)
+        assert jobs.compact_vault(spark, vault.root).count() == 0
+    assert Rows.of(vault.entries()).pick("token", "raw_value") == before and files_opened(vault, "cards7") == 2
+
+
 def test_a_vault_can_be_erased_to_the_last_entry(spark, results, key, tmp_path):
     vault = Vault(spark, str(tmp_path))
     vault.add(cleartext_sightings(Extracts(spark, results.data_dir), ["login_sessions"]), key)
@@ -187,18 +221,6 @@ def test_screening_stores_neither_names_nor_their_trigrams(spark, extracts_of, m
     assert not any("grams" in rows.columns or "orlan" in repr(rows.collect()).lower() for rows in stored)
 
 
-@pytest.mark.parametrize("column", ["date_of_birth", "addresses", "kyc_status_code", "shoe_size"])
-def test_gold_refuses_restricted_and_unclassified_columns(spark, column):
-    with pytest.raises(PrivacyError, match=column):
-        release(spark.sql(f"SELECT 1 AS customer_id, NULL AS {column}"), CUSTOMERS)
-
-
-def test_gold_refuses_an_identifier_that_is_no_token(spark):
-    assert release(spark.sql(f"SELECT '{token_of('x')}' AS email"), CUSTOMERS).count() == 1
-    with pytest.raises(Exception, match="cleartext identifier"):
-        release(spark.sql("SELECT 'a@b.c' AS email"), CUSTOMERS).collect()
-
-
 def test_a_snapshot_leaves_earlier_ones_alone_and_holds_nothing_personal(spark, results, tmp_path):
     export_gold_snapshot(spark, results.data_dir, export_root=str(tmp_path))
     first = files_under(str(tmp_path))

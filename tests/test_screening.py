@@ -5,8 +5,8 @@ from decimal import Decimal
 import pytest
 
 from cofferlake.matching import screening
-from cofferlake.matching.jobs import rescreen_sanctions
-from cofferlake.privacy.vault import filled_vault
+from cofferlake.matching.jobs import rescreen_sanctions, screen_sanctions
+from cofferlake.privacy.vault import Vault, cleartext_sightings, filled_vault
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
 from tests.bank import Bank, listed_entity, token_of
@@ -71,3 +71,30 @@ def test_each_version_is_logged_once_and_each_read_of_the_vault_too(spark, resul
     assert files_under(lake.root) == finished
     assert Rows.of(vault.access_log()).pick("requested", "unresolved") == [(2, 1), (2, 1)]
     assert Rows.of(lake.control(screening.SCREENED_VERSIONS, "sanctions")).pick("unscreened_tokens") == [1] * 4
+
+
+def test_the_log_follows_counterparties_that_come_and_go_between_runs(spark, extracts_of, key, tmp_path):
+    bank, vault = Bank(), Vault.at(spark)
+    listed = [listed_entity(name, properties={"name": [name]}) for name in ("Vex Orlan", "Ilo Brandt", "Mira Tolan")]
+
+    def run():
+        vault.add(cleartext_sightings(Extracts(spark, data_dir := extracts_of(bank)), ["payments"]), key)
+        log = rescreen_sanctions(spark, data_dir, lake_root=str(tmp_path), vault_root=vault.root)
+        return Rows.of(log).pick("publisher_version", "entity_id", "change")
+
+    bank.snapshot(1, "v1", *listed)
+    bank.add("payments", 1, counterparty_name="Vex Orlan")
+    assert run() == [("v1", "Vex Orlan", "new")]
+    bank.add("payments", 2, counterparty_name="Ilo Brandt")
+    assert run() == [("v1", "Ilo Brandt", "new"), ("v1", "Vex Orlan", "new")]
+    bank.snapshot(2, "v2", listed[0], listed[2])
+    bank.add("payments", 3, counterparty_name="Mira Tolan")
+    bank.add("payments", 1, day="2026-08-02", is_deleted=True)
+    assert run() == [("v1", "Ilo Brandt", "new"), ("v1", "Mira Tolan", "new"), ("v2", "Ilo Brandt", "cleared")]
+    stored = Rows.of(Lake(spark, str(tmp_path)).control(screening.MATCH_CHANGES, "sanctions"))
+    assert stored.pick("revision", "change", entity_id="Vex Orlan") == [(1, "new"), (2, "withdrawn")]
+    assert Rows.of(screen_sanctions(spark, extracts_of(bank), vault_root=vault.root)).pick("entity_id") == ["Mira Tolan"]
+    assert Rows.of(vault.access_log()).pick("purpose", "requested") == [
+        *[("sanctions re-screening", requested) for requested in (1, 1, 2)],
+        ("sanctions screening", 2),
+    ]

@@ -11,8 +11,9 @@ from cofferlake.streaming.clearing_files import clearing_file_stream
 from cofferlake.streaming.inbound import Inbound
 from cofferlake.streaming.jobs import TRANSACTION_CHANGES, follow_settlement_breaks, stream_posted_totals
 from cofferlake.streaming.latest_state import PostedTotals
+from cofferlake.streaming.state_store import LatestRows
 from tests.bank import Bank, clearing_file, detail
-from tests.results import Rows, assert_same_rows
+from tests.results import Rows, assert_same_rows, files_under
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +41,37 @@ def test_totals_take_back_what_is_moved_or_deleted(results):
     assert totals == [(3, 2, 25, 10), (4, 1, 0, 2)]
 
 
+def test_an_increment_touches_only_its_own_keys_in_the_state_store_across_a_crash(spark, tmp_path):
+    columns = {"id": "BIGINT", "updated_at": "TIMESTAMP", "batch_id": "STRING", "is_deleted": "BOOLEAN"}
+    state = LatestRows(spark, str(tmp_path), ["id"], columns)
+
+    def deliver(batch, keys, second):
+        stamps = f"timestamp_seconds({second}) AS updated_at", f"'{batch}' AS batch_id"
+        rows = spark.range(keys).selectExpr("id", *stamps, f"id = 0 AND '{batch}' = 'a' AS is_deleted")
+        rows.write.parquet(f"{tmp_path}/inbound/{batch}")
+
+    def apply_and_crash(winners, increment):
+        state.apply(winners, increment)
+        raise RuntimeError("lost before saving progress")
+
+    deliver("a", 20_000, 1)
+    with pytest.raises(Exception, match="lost before saving progress"):
+        state.inbound().catch_up(apply_and_crash)
+    # While the next increment is applied the stored table is corrupt on purpose, so that reading it would fail.
+    for path in (table := files_under(f"{tmp_path}/state")):
+        path.write_bytes(b"corrupt")
+    deliver("b", 3, "id")
+    (query := state.inbound().stream(state.apply).trigger(availableNow=True).start()).awaitTermination()
+    (store,) = query.lastProgress["stateOperators"]
+    assert (query.lastProgress["numInputRows"], store["numRowsUpdated"], store["numRowsTotal"]) == (3, 3, 20_000)
+    for path, data in table.items():
+        path.write_bytes(data)
+    for tidy in (lambda: None, state.table.compact):
+        tidy()
+        assert Rows.of(state.current().where("id < 4")).pick("id", "batch_id") == [(1, "a"), (2, "b"), (3, "a")]
+    assert len({path.rpartition("/")[0] for path in state.current().inputFiles()}) == 1
+
+
 def test_raw_files_land_once_per_content_across_a_restart(spark, key, tmp_path):
     lake, vault, inbound = Lake(spark, f"{tmp_path}/lake"), Vault(spark, f"{tmp_path}/vault"), tmp_path / "inbound"
     inbound.mkdir()
