@@ -104,8 +104,8 @@ def packed_pieces(
     window: int = 2048,
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = packing.pack_documents(read_documents(spark, data_dir), read_vocabulary(tokenizer), end_id, window=window)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    documents, vocabulary = read_documents(spark, data_dir), read_vocabulary(tokenizer)
+    return packing.pack_documents(documents, vocabulary, end_id, window=window, with_ids=False)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -15,7 +15,11 @@ from cofferlake.llm.numbering import numbered
 from cofferlake.llm.packing_plan import Run, plan_runs
 from cofferlake.llm.vocabulary import Vocabulary
 from cofferlake.operators.joins import lookup
-from cofferlake.operators.staging import broadcast_if_small, written
+from cofferlake.operators.rows import stack
+from cofferlake.operators.staging import broadcast_if_small, measure, written
+
+# A piece's place is two numbers, so this many make a broadcast of some tens of megabytes.
+_MAX_BROADCAST_PLACES = 2_000_000
 
 
 def _windows(end_id: int, window: int, encoded: pa.ListArray) -> pa.StructArray:
@@ -52,10 +56,14 @@ def pack_documents(
     window: int = 2048,
     depth: int = 3,
     min_fill: float = 0.98,
+    with_ids: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per piece: the id, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
+    """One row per piece: the id, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``.
+
+    The ids are stored once, and the pieces are numbered and placed without them. Unless ``with_ids`` is unset,
+    the places then return to the ``ids``: by broadcast while they are counted to be few, and else by a shuffle.
 
     A document is its token ids and then ``end_id``, cut at multiples of the window. Combinations of up
     to ``depth`` lengths that fill a window are matched to the histogram of lengths by non-negative
@@ -80,27 +88,35 @@ def pack_documents(
         .selectExpr("id", "cut.doc_tokens", "cut.pieces")
         .selectExpr("id", "doc_tokens", "posexplode(pieces) AS (piece, ids)")
         .selectExpr("id", f"piece * {window}L AS start", "length(ids) div 4 AS length", "ids", "doc_tokens")
-        .withColumn("digest", F.xxhash64("ids")),
+        .selectExpr("*", "monotonically_increasing_id() AS piece", "xxhash64(ids) AS digest", "crc32(ids) AS crc"),
         compression="zstd",
     )
-    spans = f"explode(sequence(position div {window}, (position + length - 1) div {window})) AS sequence_id"
+    first, last = f"position div {window}", f"(position + length - 1) div {window}"
+    needs_ids = "true" if with_ids else f"{first} < {last}"
+    narrow = pieces.drop("ids")
+    placed = _placed(narrow, window, depth, min_fill).select(*narrow.columns, "position")
+    placed, size = measure(placed, fetching=f"count_if({needs_ids})")
+    places = placed.where(needs_ids).select("piece", "position")
+    fetched = lookup(pieces, broadcast_if_small(places, size["fetching"], _MAX_BROADCAST_PLACES), "piece", "inner")
     parts = (
-        _placed(pieces, window, depth, min_fill)
-        .selectExpr("*", spans)
+        stack([fetched, placed.where(f"NOT ({needs_ids})")])
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS sequence_id")
         .selectExpr(
             "*",
             f"greatest(sequence_id * {window} - position, 0) AS skipped",
             f"least((sequence_id + 1) * {window} - position, length) AS reached",
         )
+        .withColumn("ids", F.expr("substring(ids, int(4 * skipped + 1), int(4 * (reached - skipped)))"))
     )
     return parts.selectExpr(
         "id",
         "start + skipped AS start",
         "reached - skipped AS length",
-        "substring(ids, int(4 * skipped + 1), int(4 * (reached - skipped))) AS ids",
+        f"IF({first} < {last}, crc32(ids), crc) AS ids_crc32",
         "doc_tokens",
         "sequence_id",
         f"(position + skipped) % {window} AS offset",
+        *(["ids"] if with_ids else []),
     ).withColumnRenamed("id", id_column)
 
 

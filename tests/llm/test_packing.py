@@ -13,6 +13,7 @@ from cofferlake.llm.packing import assemble_sequences, pack_documents
 from cofferlake.llm.packing_plan import combinations, non_negative_least_squares, plan_runs, solved_patterns
 from cofferlake.llm.vocabulary import read_vocabulary, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, bag, cluttered, documents
+from tests.results import metric_total
 
 WORDS = jobs.PACKING_TOKENIZER
 
@@ -126,5 +127,13 @@ def test_rows_with_one_id_take_the_same_places_in_any_order(spark, words):
     assert bag(places[0]) == bag(places[1])
 
 
+def test_places_return_to_the_ids_without_moving_them_while_they_are_few(spark, words, monkeypatch):
+    table = documents(spark, [f"word {number} " * 300 for number in range(50)])
+    in_place = pack_documents(table, words, 1).withColumn("ids", F.crc32("ids"))
+    assert metric_total(in_place, "shuffleBytesWritten") == 0 and in_place.where("ids != ids_crc32").isEmpty()
+    monkeypatch.setattr("cofferlake.llm.packing._MAX_BROADCAST_PLACES", 1)
+    assert bag(pack_documents(table, words, 1).withColumn("ids", F.crc32("ids"))) == bag(in_place)
+
+
 def test_an_empty_table(spark, words):
     assert pack_documents(documents(spark, []), words, 1).count() == 0
