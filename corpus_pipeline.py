@@ -64,8 +64,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row is packed, also a repeated one or one without an id. A null or empty text is the end id alone, and
     pieces of equal length take their places in a fixed hash order. Only the id and the text are read.
     """
-    pieces = packing.pack_documents(docs, read_vocabulary(jobs.PACKING_TOKENIZER), jobs.END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_documents(docs, read_vocabulary(jobs.PACKING_TOKENIZER), jobs.END_OF_DOCUMENT)
 
 
 STAGES = [
