@@ -139,27 +139,41 @@ def _search_tiles(
     return (_search_tile(tile, wanted, percent) for batch in batches for tile in batch.to_struct_array())
 
 
-def _tiles(index: DataFrame, anchors: DataFrame, block_anchors: int) -> DataFrame:
-    """Every block of the index beside every share of its pool's ``anchors``.
+def _layout(table: DataFrame, blocks: str, anchors: str, block_anchors: int) -> list[str]:
+    """Into how many ``lanes`` a pool's blocks are dealt, and into how many ``shares`` its anchors."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    lanes = f"greatest(least({blocks}, {4 * cores}), ceil({blocks} / {TILES_PER_TASK}), 1)"
+    return [f"{lanes} AS lanes", f"greatest(ceil({anchors} / {block_anchors}), 1) AS shares"]
 
-    A pool's blocks are dealt into lanes, and a share is sent once to each lane rather than to each block.
-    """
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    lanes = f"greatest(least(count(*), {4 * cores}), ceil(count(*) / {TILES_PER_TASK}))"
-    blocks = index.groupBy("pool").agg(*exprs(blocks="count(*)", lanes=lanes))
-    shares = anchors.groupBy("pool").agg(*exprs(shares=f"ceil(count(*) / {block_anchors})"))
-    pools, size = measure(blocks.join(shares, "pool"), pools="count(*)", tiles="sum(blocks * shares)")
-    pools = broadcast_if_small(pools, size["pools"])
+
+def _tiles(blocks: DataFrame, anchors: DataFrame, tile_count: int) -> DataFrame:
+    """Every block beside every share of its pool's ``anchors``. A share is sent to each lane, not to each block."""
     asked = (
-        lookup(anchors, pools, "pool", "inner")
-        .groupBy(*exprs("pool", "lanes", share="pmod(xxhash64(row), shares)"))
+        anchors.groupBy(*exprs("pool", "lanes", share="pmod(xxhash64(row), shares)"))
         .agg(*exprs(anchors="collect_list(struct(row, label, levels, scores))"))
-        .selectExpr("pool", "share", "explode(sequence(0L, lanes - 1)) AS lane", "anchors")
-    )
-    offered = lookup(index, pools, "pool", "inner").selectExpr(
-        *index.columns, "pmod(xxhash64(rows[0]), lanes) AS lane", "explode(sequence(0L, shares - 1)) AS share"
+        .selectExpr("explode(transform(sequence(0L, lanes - 1), lane -> array(pool, share, lane))) AS tile", "anchors")
     )
-    return joined_as_tiles(offered, asked, ["pool", "share", "lane"], size["tiles"] or 1)
+    tiles = "transform(sequence(0L, shares - 1), share -> array(pool, share, pmod(xxhash64(rows[0]), lanes)))"
+    return joined_as_tiles(blocks.selectExpr("*", f"explode({tiles}) AS tile"), asked, ["tile"], max(tile_count, 1))
+
+
+def _within_pools(index: DataFrame, anchors: DataFrame, block_anchors: int) -> DataFrame:
+    """Tiles in which each anchor meets the blocks of its own label's pool."""
+    pool_of = lookup_table(index.selectExpr("pool", "explode(labels) AS label").distinct())
+    pooled = lookup(anchors, pool_of, "label", "inner").selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS scores")
+    counts = index.groupBy("pool").agg(*exprs(blocks="count(*)")).join(pooled.groupBy("pool").count(), "pool")
+    pools = counts.selectExpr("pool", "blocks", *_layout(index, "blocks", "count", block_anchors))
+    pools, size = measure(pools, pools="count(*)", tiles="coalesce(sum(blocks * shares), 0)")
+    pools = broadcast_if_small(pools, size["pools"])
+    return _tiles(lookup(index, pools, "pool", "inner"), lookup(pooled, pools, "pool", "inner"), size["tiles"])
+
+
+def _across_pools(index: DataFrame, anchors: DataFrame, anchor_count: int, block_anchors: int) -> DataFrame:
+    """Tiles in which each anchor meets all blocks."""
+    blocks = index.count()
+    one_pool = "0L AS pool", *_layout(index, f"{blocks}L", f"{anchor_count}L", block_anchors)
+    sides = (rows.drop("pool").selectExpr("*", *one_pool) for rows in (index, anchors))
+    return _tiles(*sides, blocks * math.ceil(anchor_count / block_anchors))
 
 
 def _first(tiles: DataFrame, wanted: int, percent: tuple[int, int] | None = None) -> DataFrame:
@@ -193,13 +207,10 @@ def mine_hard_negatives(
     if min(positives, negatives) < 1 or not 0 <= percent[0] <= percent[1]:
         raise ValueError("ask for at least one positive and one negative, in a band that ascends from 0 or more")
     anchors = _labelled(anchors)
-    pool_of = lookup_table(index.selectExpr("pool", "explode(labels) AS label").distinct())
-    pooled = lookup(anchors, pool_of, "label", "inner").selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS scores")
-    best = _first(_tiles(index, pooled, block_anchors), positives)
+    best = _first(_within_pools(index, anchors, block_anchors), positives)
     chosen = best.groupBy(*exprs(row="anchor")).agg(*exprs(chosen="sort_array(collect_list(struct(rank, id, score)))"))
-    paired, _ = written(anchors.join(chosen, "row"))
-    one_pool = index.withColumn("pool", F.lit(0)), paired.selectExpr("*", "0 AS pool", "chosen.score AS scores")
-    found = _first(_tiles(*one_pool, block_anchors), negatives, percent)
+    paired, count = written(anchors.join(chosen, "row").withColumn("scores", F.col("chosen.score")))
+    found = _first(_across_pools(index, paired, count, block_anchors), negatives, percent)
     return found.join(paired.selectExpr("row AS anchor", "id AS anchor_id", "chosen"), "anchor").selectExpr(
         "anchor_id",
         "chosen[band].id AS positive_id",
