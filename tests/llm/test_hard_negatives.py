@@ -17,7 +17,8 @@ SCHEMA = "vec_id long, embedding array<double>, label int, id string, pool strin
 
 
 def vectors(spark, rows):
-    return quantise(spark.createDataFrame([(*row, "id", "pool", "row") for row in rows], SCHEMA), 1, label=F.col("label"))
+    table = spark.createDataFrame([(*row, "id", "pool", "row") for row in rows], SCHEMA)
+    return quantise(table, scale=1, label=F.col("label"))
 
 
 def all_pairs(rows, is_anchor):
@@ -74,7 +75,8 @@ def test_many_blocks_with_a_hot_label_rare_labels_and_ties_equal_all_pairs(spark
 
 def test_odd_vectors(spark):
     unusable = [(20, None, 1), (21, [None, 1.0], 2), (22, [math.nan], 2), (23, [math.inf], 1), (24, [9.0], None)]
-    anchors = [(0, [1.0, 0.0], 1), (0, [1.0, 0.0], 1), (-1, [1.0], 7), (-2, [-1.0], 3), (-3, [], 3), (-4, [0.0, 2e9], 4)]
+    anchors = [(0, [1.0, 0.0], 1), (0, [1.0, 0.0], 1), (-1, [1.0], 7), (-2, [-1.0], 3), (-3, [], 3)]
+    anchors += [(-4, [0.0, 2e9], 4)]
     positives = [(1, [100.0], 1), (None, [100.0, 0.0, 5.0], 1), (2, [7.0], 3), (3, [0.0, 4e9], 4)]
     edges = [(4, [95.0], 2), (4, [96.0], 2), (5, [50.0], 2), (6, [49.0], 2), (7, [0.0, 3e9], 2), (8, [0.0, -9e18], 2)]
     table = vectors(spark, unusable + anchors + positives + edges)

@@ -40,7 +40,8 @@ def test_random_texts_equal_a_plain_version(spark):
     texts = [chance.choices(lines, k=chance.randint(1, 8)) for _ in range(100)]
 
     def stays(line, number):
-        holders = [other for other, text in enumerate(texts) if line.strip().lower() in (x.strip().lower() for x in text)]
+        key = line.strip().lower()
+        holders = [other for other, text in enumerate(texts) if key in (each.strip().lower() for each in text)]
         return len(line.strip()) < 20 or len(holders) < 3 or holders[0] == number
 
     cleaned = by_id(drop_repeated_lines(documents(spark, list(map("\n".join, texts)))))

@@ -1,3 +1,4 @@
+import textwrap
 from collections import Counter
 
 import pytest
@@ -63,8 +64,8 @@ def test_every_version_can_be_read_from_the_shared_and_copied_nodes(manifest, au
     shared, copies = dict(manifest.nodes().collect()), copied_nodes(audited).collect()
 
     def leaves_under(digest, nodes):
-        below = nodes.get(digest, "")
-        return [leaf for at in range(0, len(below), 64) for leaf in leaves_under(below[at : at + 64], nodes)] or [digest]
+        children = textwrap.wrap(nodes.get(digest, ""), 64)
+        return [leaf for child in children for leaf in leaves_under(child, nodes)] or [digest]
 
     original, versions = leaves_under(manifest.root, shared), audited.where("version IS NOT NULL").collect()
     assert len(original) == len(TEXTS) and len(versions) == len(TEXTS) // 2 + 1

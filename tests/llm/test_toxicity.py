@@ -57,7 +57,8 @@ def test_sentences_hold_every_word_once(texts):
 
 
 def test_the_gradient_is_that_of_the_plain_likelihood():
-    cues_by_sentence, toxic, clean = [[[0], [], [0, 1]], [[], []], [[1]], []], np.array([1.0, 2, 0, 1]), np.eye(4)[2] * 3
+    cues_by_sentence = [[[0], [], [0, 1]], [[], []], [[1]], []]
+    toxic, clean = np.array([[1.0, 2, 0, 1], [0, 0, 3, 0]])
     bags = Bags(np.array([3, 2, 1, 0]), np.array([0, 0, 2]), np.array([0, 1, 1, 2]), np.array([0, 0, 1, 1]))
 
     def loss(bias, leak, *weights):

@@ -65,7 +65,8 @@ def test_roles_are_recovered_and_rendering_is_stable(spark):
 def test_nothing_but_speakers_is_ever_removed(spark):
     chance = np.random.default_rng(0)
     lines = ["User: ", "Assistant: ", "Warning: ", "Step 2: ", "A: ", "[draft] ", "## Title\n", "> User: ", "\n", ""]
-    texts = ["User: Hi\n" + "".join(f"{x}word{n}?\n" for n, x in enumerate(chance.choice(lines, 12))) for _ in range(200)]
+    drawn = chance.choice(lines, (200, 12))
+    texts = ["User: Hi\n" + "".join(f"{start}word{n}?\n" for n, start in enumerate(starts)) for starts in drawn]
     for row in parsed(spark, texts):
         assert {turn.marker for turn in row.turns} <= {"", "User: ", "Assistant: ", "> User: "}
         assert " ".join(turn.marker + turn.content for turn in row.turns).split() == row.text.split()
