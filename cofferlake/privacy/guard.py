@@ -83,8 +83,8 @@ def guarded(rows: DataFrame, table: str) -> DataFrame:
     ]
     if refusals:
         raise PrivacyError("; ".join(refusals))
-    if tokens := [f"string({name})" for name, label in classes.items() if label == IDENTIFIER]:
-        rows = asserting(rows, f"NOT ({' OR '.join(map(is_cleartext, tokens))})", f"{table} holds a cleartext identifier")
+    if leaks := [is_cleartext(f"string({name})") for name, label in classes.items() if label == IDENTIFIER]:
+        rows = asserting(rows, f"NOT ({' OR '.join(leaks)})", f"{table} holds a cleartext identifier")
     stated = {name: {"privacy": label, **provenance.metadata_of(origins[name])} for name, label in classes.items()}
     return provenance.with_metadata(rows, stated)
 

@@ -101,17 +101,27 @@ class LakeBronze(Bronze):
         contract = self.versioned.get(entity, CONTRACTS[entity])
         if self.copy and not (entity in self.versioned or storage.exists(self.spark, self.lake.bronze_path(contract))):
             return self.copy.table(entity)
-        batches = self.release and once(self, Release, self.release.batches).where(f"source = {quoted(contract.source)}")
+        batches = self.release and self._opened_with.where(f"source = {quoted(contract.source)}")
         rows = self.lake.only_registered(contract, self.files(entity), batches).selectExpr(*contract.log_columns)
         return classed(rows, contract) if entity in self.versioned else rows
 
+    @shared_property
+    def _opened_with(self) -> DataFrame:
+        return self.release.batches()
+
 
 def stored_bronze(spark: SparkSession, root: str) -> Bronze:
-    """The bronze of a lake, or of the release whose folder is given."""
-    release, copy = Release.at(spark, root), storage.Build.find(spark, f"{root}/bronze_copy")
-    lake = release.lake if release else Lake(spark, root)
+    """The bronze of a lake, or of the release whose folder is given.
+
+    A lake that lands nothing itself has the latest copy that it or any of its releases holds.
+    """
+    release, has_landed = Release.at(spark, root), storage.exists(spark, f"{root}/bronze")
+    lake, holders = release.lake if release else Lake(spark, root), [root]
+    if not has_landed:
+        holders += [f"{root}/releases/{name}" for name in storage.children(spark, f"{root}/releases")]
+    copy = next(filter(None, (storage.Build.find(spark, f"{each}/bronze_copy") for each in reversed(holders))), None)
     copied = copy and CopiedBronze(lake, copy.folder)
-    return copied if copied and not storage.exists(spark, f"{root}/bronze") else LakeBronze(lake, release, copied)
+    return copied if copied and not has_landed else LakeBronze(lake, release, copied)
 
 
 @dataclass(frozen=True)

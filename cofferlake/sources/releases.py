@@ -110,7 +110,8 @@ class Release:
         earlier = {row.check_name for row in log if row.release_no == self.number and row.decision == WAIVED}
         results = self.build("gate").table("results").where("blocks_promotion").groupBy("check_name").count()
         blocking = {check: count for check, count in results.collect() if check not in earlier}
-        waivers = [(WAIVED, check, blocking.pop(check)) for check in list(blocking) if waived is None or check in waived]
+        covered = [check for check in blocking if waived is None or check in waived]
+        waivers = [(WAIVED, check, blocking.pop(check)) for check in covered]
         decision = HELD_BACK if blocking else SUPERSEDED if promoted else PROMOTED
         rows = [(self.number, *row, reason) for row in (*waivers, (decision, _ALL_CHECKS, sum(blocking.values())))]
         self.lake.record(RELEASE_LOG, _LOG_SOURCE, constant_rows(self.lake.spark, list(RELEASE_LOG.columns), rows))

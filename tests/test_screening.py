@@ -93,7 +93,8 @@ def test_the_log_follows_counterparties_that_come_and_go_between_runs(spark, ext
     assert run() == [("v1", "Ilo Brandt", "new"), ("v1", "Mira Tolan", "new"), ("v2", "Ilo Brandt", "cleared")]
     stored = Rows.of(Lake(spark, str(tmp_path)).control(screening.MATCH_CHANGES, "sanctions"))
     assert stored.pick("revision", "change", entity_id="Vex Orlan") == [(1, "new"), (2, "withdrawn")]
-    assert Rows.of(screen_sanctions(spark, extracts_of(bank), vault_root=vault.root)).pick("entity_id") == ["Mira Tolan"]
+    screened = screen_sanctions(spark, extracts_of(bank), vault_root=vault.root)
+    assert Rows.of(screened).pick("entity_id") == ["Mira Tolan"]
     assert Rows.of(vault.access_log()).pick("purpose", "requested") == [
         *[("sanctions re-screening", requested) for requested in (1, 1, 2)],
         ("sanctions screening", 2),
