@@ -18,7 +18,7 @@ from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import stack
 from cofferlake.operators.staging import broadcast_if_small, measure, written
 
-# A piece's place is two numbers, so this many make a broadcast of some tens of megabytes.
+# A piece's place is two numbers, so this many make a broadcast of about a hundred megabytes.
 _MAX_BROADCAST_PLACES = 2_000_000
 
 
