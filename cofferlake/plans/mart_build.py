@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.concurrency import for_each, together
+from cofferlake.ingest.change_logs import row_headers
 from cofferlake.marts import alerts, compliance, credit, growth, logins, revenue, treasury
 from cofferlake.operators.differences import count_differences, differing_rows
 from cofferlake.operators.rules import require_none
@@ -14,12 +15,13 @@ from cofferlake.operators.staging import materialise, scratch_folder
 from cofferlake.plans.gold_build import silver_and_gold
 from cofferlake.privacy.guard import catalogue, guarded
 from cofferlake.quality import freshness, log_checks
+from cofferlake.quality.increments import Checked, updated_counts
 from cofferlake.quality.table_checks import grain_summary
 from cofferlake.settings import AS_OF
 from cofferlake.silver.published import PublishedSilver
 from cofferlake.sources import storage
 from cofferlake.sources.extracts import Extracts
-from cofferlake.sources.lake import due_by
+from cofferlake.sources.lake import BATCH_KEY, due_by
 from cofferlake.sources.privacy_classes import impersonal
 from cofferlake.sources.releases import readable_root
 from cofferlake.sources.storage import Build
@@ -84,18 +86,25 @@ MARTS = {
         lambda inputs: freshness.freshness(inputs.monitored("landings"), inputs.as_of), ("source", "sla_date")
     ),
     "quality_pass_rate": Mart(
-        lambda inputs: log_checks.pass_rates(inputs.monitored("batch_checks")),
+        lambda inputs: log_checks.pass_rates(log_checks.run_batch_checks(inputs.monitored("batch_measures"))),
         ("check_date", "layer", "severity"),
     ),
 }
 
 
-def record_monitoring(extracts: Extracts, root: str, last_day: date | None = None) -> Build:
-    """Store what only the extracts show: when each source landed, and each batch's check results."""
+def record_monitoring(
+    extracts: Extracts, root: str, last_day: date | None = None, previous: Build | None = None
+) -> Build:
+    """Store what only the extracts show: when each source landed, and the counts that each batch is checked by.
+
+    Given the ``previous`` such build, only the batches since then and the rows that they read again are checked.
+    """
     logs = {entity: log.where(due_by(last_day)) for entity, log in extracts.core_logs().items()}
+    earlier = previous and Checked(previous.table("batch_measures"), previous.table("checked_batches"))
     tables = {
         "landings": lambda: freshness.successful_landings(extracts),
-        "batch_checks": lambda: log_checks.run_batch_checks(log_checks.batch_measures(logs)),
+        "checked_batches": lambda: row_headers(logs).select(*BATCH_KEY, "ingest_date").distinct(),
+        "batch_measures": lambda: updated_counts(log_checks.batch_measures, logs, earlier, BATCH_KEY),
     }
     return Build.of(extracts.spark, root, tables)
 

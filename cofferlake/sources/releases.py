@@ -69,6 +69,11 @@ class Release:
         (number,) = decisions(lake).where(f"decision = '{PROMOTED}'").agg(*exprs("max(release_no)")).first()
         return number and cls(lake, number)
 
+    def previous(self) -> "Release | None":
+        """The last release that was opened before this one."""
+        earlier = (Release(self.lake, number) for number in range(self.number - 1, 0, -1))
+        return next((release for release in earlier if release.has("opening")), None)
+
     @property
     def folder(self) -> str:
         """Laid out like a lake without releases, so it can stand in for a lake root to read this release."""

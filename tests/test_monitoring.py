@@ -1,11 +1,17 @@
 """Reports on the loads themselves, worked out by hand."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from cofferlake.ingest.responses import EXPECTED_KEYS
+from cofferlake.plans.mart_build import record_monitoring
+from cofferlake.quality import log_checks
+from cofferlake.quality.increments import Checked, updated_counts
+from cofferlake.sources.extracts import Extracts
 from tests.bank import Bank, clearing_file
+from tests.results import Rows, assert_same_rows
 
 
 def series_request(bank, batch_id, day, value):
@@ -125,3 +131,25 @@ def test_a_repeated_key_counts_once_and_each_incomplete_row_counts(results):
         ("not_null", "accounts", 9),
         ("unique_key", "cards", 1),
     ]
+
+
+def test_checking_only_new_batches_gives_the_counts_of_checking_all(spark, extracts_of, tmp_path):
+    bank, again = Bank(), {"updated_at": "2026-07-20"}
+    for number in range(1, 50):
+        bank.add("cards", number)
+    bank.add("cards", 1, day="2026-07-21", **again, card_bin="disputed")
+    bank.add("cards", 1, day="2026-08-01", **again, card_bin="disputed anew")
+    bank.add("cards", 2, day="2026-08-01", **again, card_bin=None)
+    bank.add("cards", 3, day="2026-08-01", **again, batch_id="cards-00000000-late")
+    bank.add("cards", 1, day="2026-07-21", ingest_date="2026-08-01")
+    extracts, counted = Extracts(spark, extracts_of(bank)), []
+    previous = record_monitoring(extracts, str(tmp_path), date(2026, 7, 31))
+    earlier = Checked(previous.table("batch_measures"), previous.table("checked_batches"))
+
+    def measures(logs):
+        counted.append(logs["cards"].count())
+        return log_checks.batch_measures(logs)
+
+    logs = {"cards": extracts.table("cards")}
+    assert_same_rows(Rows.of(updated_counts(measures, logs, earlier, ["entity", "batch_id"])), Rows.of(measures(logs)))
+    assert counted == [4, 8, 54]

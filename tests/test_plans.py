@@ -211,12 +211,16 @@ def test_while_a_day_is_held_back_readers_keep_the_day_before(spark, day, roots,
     bank, copies = build_bank(), {name: str(shutil.copytree(root, tmp_path / name)) for name, root in roots.items()}
     bank.add("accounts", 2, day="2026-09-19")
     bank.add("loan_applications", 2, day="2026-09-19")
+    bank.add("cards", 1, day="2026-09-19", updated_at="2026-07-20", card_bin="disputed")
     bank.add("login_sessions", 2, day="2026-09-19", device_fingerprint="device-of-the-erased")
     monkeypatch.setattr(storage, "_made_in_this_run", set())
     erase_in_lake(spark, **copies, subjects=spark.sql("SELECT 1L AS customer_id"))
     log = Rows.of(run_business_day(spark, extracts_of(bank), day=date(2026, 9, 19), **copies))
     assert log.pick("name", stage="promotion") == ["held_back"]
     assert log.pick("row_count", name="pending_erasures") == [1]
+    held = Release(Lake(spark, copies["lake_root"]), 2)
+    assert held.build("gate").table("rereads_agree").collect() == [("cards", "1", 1)]
+    assert Rows.of(held.build("monitoring").table("batch_measures")).pick("disputed_rows", entity="cards") == [1, 1]
     assert "device-of-the-erased" not in stored_text(copies["vault_root"])
 
     def applications(**named):
