@@ -115,7 +115,7 @@ def stored_bronze(spark: SparkSession, root: str) -> Bronze:
 
     A lake that lands nothing itself has the latest copy that it or any of its releases holds.
     """
-    release, has_landed = Release.at(spark, root), storage.exists(spark, f"{root}/bronze")
+    release, has_landed = Release.at(spark, root), Lake(spark, root).lands_batches()
     lake, holders = release.lake if release else Lake(spark, root), [root]
     if not has_landed:
         holders += [f"{root}/releases/{name}" for name in storage.children(spark, f"{root}/releases")]

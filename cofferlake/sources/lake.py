@@ -157,6 +157,10 @@ class Lake:
     def has(self, table: ControlTable, source: str) -> bool:
         return storage.exists(self.spark, self._control_path(table, source))
 
+    def lands_batches(self) -> bool:
+        """Whether any source has been landed here, even if only without rows."""
+        return storage.exists(self.spark, f"{self.root}/control/{REGISTRY.name}")
+
     def record(self, table: ControlTable, source: str, rows: DataFrame) -> None:
         """Append the rows whose key is new. Those that agree in its first column become visible together."""
         path, new = self._control_path(table, source), storage.conform(rows, table.columns)
