@@ -147,9 +147,11 @@ class ExtractBronze(Bronze):
         return classed(fx.landed_rates(self.extracts.payloads), contracts.FX_RATES)
 
     def revisions(self) -> DataFrame:
-        """A file with a valid record has landed one, so its details need no deduplication or tokens."""
-        valid = self._cleartext_details.where("refusal IS NULL")
-        return stack(rows.select(*deliveries.DECLARATION) for rows in (valid, self.table("settlement_totals")))
+        """Nearly every file shows by its trailers that it has landed, so only the others' details are parsed."""
+        totals = self.table("settlement_totals")
+        others = self._landed_deliveries.join(totals, "delivery_id", "left_anti")
+        valid = records.cleartext_details(self.extracts.clearing_lines, others).where("refusal IS NULL")
+        return stack(rows.select(*deliveries.DECLARATION) for rows in (valid, totals))
 
     def trailers(self) -> DataFrame:
         """The storable trailers of the deliveries that land, including those that the gate refuses."""
