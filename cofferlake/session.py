@@ -16,12 +16,17 @@ RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session. Isolation gives each copy of a session a class loader, which compiles anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A plan is written out at every stage, whether or not anything shows it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
-# For tests and small samples: thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+# For tests and small samples: thousands of tiny jobs finish sooner without the JVM's optimising compiler,
+# and in a small young generation, whose pages are reused instead of fetched from the system.
 SHORT_JOBS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
 }
 
 
