@@ -55,11 +55,16 @@ def _replay_transactions(extracts: Extracts, inbound: Inbound, ends: Sequence[da
 
 
 def stream_latest_transactions(
-    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS, stream_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    increment_ends: Sequence[date] = MONTH_ENDS,
+    stream_root: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each transaction's latest state current over overlapping, out-of-order change batches."""
     root = stream_root or scratch_folder(spark, "latest-transactions")
-    state = LatestRows(spark, root, TRANSACTIONS.key, TRANSACTION_CHANGES)
+    state = LatestRows(spark, root, TRANSACTIONS.key, TRANSACTION_CHANGES, state_partitions)
     _replay_transactions(Extracts(spark, data_dir), state.inbound(), increment_ends, state.apply)
     return state.current().drop("is_deleted")
 

@@ -27,14 +27,16 @@ _STATE_STORE = {
 class LatestRows:
     """A change stream under ``root``, and the table that it keeps current without ever reading it.
 
-    The ``columns`` include ``updated_at``, ``batch_id`` and ``is_deleted``. The number of shuffle partitions
-    at the first start is that of the state for good. Compact the ``table`` now and then to keep its reads short.
+    The ``columns`` include ``updated_at``, ``batch_id`` and ``is_deleted``. The state keeps the number of
+    ``partitions`` that it was first started with, by default one per core, and every increment visits each.
+    Compact the ``table`` now and then to keep its reads short.
     """
 
     spark: SparkSession
     root: str
     key: Sequence[str]
     columns: Mapping[str, str]
+    partitions: int | None = None
 
     @property
     def table(self) -> KeyedTable:
@@ -42,8 +44,8 @@ class LatestRows:
 
     def inbound(self) -> Inbound:
         """The stream's folder. Its increments are for ``apply``, and it has a session of its own for its settings."""
-        session, partitions = self.spark.newSession(), "spark.sql.shuffle.partitions"
-        for name, value in {**_STATE_STORE, partitions: self.spark.conf.get(partitions)}.items():
+        session, partitions = self.spark.newSession(), self.partitions or self.spark.sparkContext.defaultParallelism
+        for name, value in {**_STATE_STORE, "spark.sql.shuffle.partitions": partitions}.items():
             session.conf.set(name, value)
         return Inbound(session, f"{self.root}/inbound", f"{self.root}/progress", self.columns, aggregate=self._winners)
 
