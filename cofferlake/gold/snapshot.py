@@ -20,8 +20,8 @@ def generalised_attributes(as_of: date) -> list[Column]:
         reduced(band_on("age", as_of), "age_band"),
         reduced(band_on("tenure", as_of), "tenure_band"),
         F.col("residence_country_code"),
-        reduced(f"string({residence}.postal_district)", "postal_district"),
-        reduced(f"string({residence}.country_code)", "address_country_code"),
+        reduced(f"{residence}.postal_district", "postal_district"),
+        reduced(f"{residence}.country_code", "address_country_code"),
     ]
 
 

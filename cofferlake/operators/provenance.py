@@ -152,17 +152,21 @@ class _Step:
         if self.kind not in _EXPRESSIONS:
             return _Definition(_ids(self.plan.references()), self._of_subqueries())
         expressions = getattr(self.plan, _EXPRESSIONS[self.kind])()
-        alias = expressions.apply(position - len(self.output) + expressions.size())
+        return self._named(expressions.apply(position - len(self.output) + expressions.size()), steps)
+
+    def _named(self, alias: JavaObject, steps: tuple[str, ...]) -> _Definition:
+        """Metadata counts where it was stated for this expression. What Spark merely handed on may be incomplete."""
         value, metadata = alias.child(), json.loads(alias.metadata().json())
         kind = value.nodeName()
         inputs = _ids((value.windowFunction() if kind == "WindowExpression" else value).references())
-        if kind == "GetStructField":
-            fields = [origin.source for origin in stated_origins(metadata) if origin.source.count(".") > 1]
-            return _Definition(inputs, self._of_subqueries(), steps, fields[0] if len(fields) == 1 else None)
-        if metadata and (kind != "AttributeReference" or json.loads(value.metadata().json()) != metadata):
+        hands_on = kind in ("AttributeReference", "GetStructField")
+        if metadata and not (hands_on and json.loads(value.metadata().json()) == metadata):
             if _ORIGINS in metadata:
                 return _Definition([], stated_origins(metadata), steps)
             steps += (metadata[_STEP],) if _STEP in metadata else ()
+        elif kind == "GetStructField":
+            fields = [origin.source for origin in stated_origins(metadata) if origin.source.count(".") > 1]
+            return _Definition(inputs, self._of_subqueries(), steps, fields[0] if len(fields) == 1 else None)
         if kind == "AggregateExpression" and value.aggregateFunction().nodeName() in ("Count", "CountIf"):
             return _Definition(inputs, [ROWS, *self._of_subqueries()], (*steps, COUNTED))
         return _Definition(inputs, self._of_subqueries(), steps)

@@ -152,8 +152,8 @@ class Vault:
     def erase(self, subject_tokens: DataFrame) -> None:
         """Log the tokens, retire the files that hold any logged token, and remove those that this run wrote.
 
-        The log comes first, so a run that dies half way is finished by the next one. Files of earlier
-        runs are left to the operator: the erasure is complete once ``retired_files`` is empty.
+        The log comes first, and a token is noted as purged last, so a run that dies half way is finished by the
+        next. Files of earlier runs are left to the operator: the erasure is complete once ``retired_files`` is empty.
         """
         with self._writing:
             unlogged = subject_tokens.join(self.erasure_log(), ["customer_id", "token"], "left_anti")

@@ -33,6 +33,11 @@ DISGUISES = {
     "looked_up": lambda rows: (
         rows.join(rows.selectExpr("date(created_at) AS day"), F.expr("day = date_of_birth")).select("day")
     ),
+    "behind_a_country": lambda rows: (
+        rows.selectExpr("explode(addresses) AS a")
+        .union(rows.select(F.col("addresses")[0].withField("country_code", F.expr("string(date_of_birth)"))))
+        .select("a.country_code")
+    ),
     "under_another_generalisation": lambda rows: rows.select(reduced("date_of_birth + 0", "postal_district")),
     "in_a_second_branch": lambda rows: (
         rows.select(reduced(AGE_BAND, "age_band")).union(rows.selectExpr("string(date_of_birth)")).toDF("band")
