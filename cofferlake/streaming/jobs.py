@@ -24,7 +24,7 @@ from cofferlake.sources.contracts import SETTLEMENTS, TRANSACTIONS
 from cofferlake.sources.extracts import CLEARING_LINES, Extracts
 from cofferlake.sources.lake import Lake
 from cofferlake.streaming.inbound import ApplyIncrement, Inbound, catch_up
-from cofferlake.streaming.latest_state import PostedTotals
+from cofferlake.streaming.posted_totals import PostedTotals
 from cofferlake.streaming.settlement_breaks import BreakLog
 from cofferlake.streaming.state_store import LatestRows
 
@@ -70,14 +70,18 @@ def stream_latest_transactions(
 
 
 def stream_posted_totals(
-    spark: SparkSession, data_dir: str, *, increment_ends: Sequence[date] = MONTH_ENDS, stream_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    increment_ends: Sequence[date] = MONTH_ENDS,
+    stream_root: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Maintain each account's posted total, taking back what is later changed or deleted."""
     root = stream_root or scratch_folder(spark, "posted-totals")
     statuses = silver_of(spark, data_dir).codes("transaction_statuses").select("code", "is_posted")
-    totals = PostedTotals.at(spark, f"{root}/state", lookup_table(statuses))
-    inbound = Inbound(spark, f"{root}/inbound", f"{root}/progress", TRANSACTION_CHANGES)
-    _replay_transactions(Extracts(spark, data_dir), inbound, increment_ends, totals.apply)
+    totals = PostedTotals(spark, root, TRANSACTION_CHANGES, lookup_table(statuses), state_partitions)
+    _replay_transactions(Extracts(spark, data_dir), totals.inbound(), increment_ends, totals.apply)
     return totals.current()
 
 

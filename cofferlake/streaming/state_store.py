@@ -4,7 +4,7 @@ The store keeps every key's winning row and is looked up only for the keys that
 watermark and forgets nothing, and deletes stay in it as markers, so no row is ever too late.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,33 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark distrusts a chain of stateful steps because a watermark can drop rows between them. There is none here.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
+def stateful_inbound(
+    spark: SparkSession,
+    root: str,
+    columns: Mapping[str, str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    partitions: int | None,
+) -> Inbound:
+    """The stream under ``root``, in a session of its own for the state store's settings."""
+    session, partitions = spark.newSession(), partitions or spark.sparkContext.defaultParallelism
+    for name, value in {**_STATE_STORE, "spark.sql.shuffle.partitions": partitions}.items():
+        session.conf.set(name, value)
+    return Inbound(session, f"{root}/inbound", f"{root}/progress", columns, aggregate=aggregate)
+
+
+def store_groups(table: KeyedTable, groups: DataFrame, increment: int) -> None:
+    """Store the groups that an increment touched. A replay stores nothing, but must still fill the state."""
+    if increment < table.next_load():
+        groups.write.format("noop").mode("append").save()
+    else:
+        table.upsert(groups, increment)
+
+
 @dataclass(frozen=True)
 class LatestRows:
     """A change stream under ``root``, and the table that it keeps current without ever reading it.
@@ -43,18 +67,11 @@ class LatestRows:
         return KeyedTable(self.spark, f"{self.root}/state", self.key, self.columns, loads_per_snapshot=None)
 
     def inbound(self) -> Inbound:
-        """The stream's folder. Its increments are for ``apply``, and it has a session of its own for its settings."""
-        session, partitions = self.spark.newSession(), self.partitions or self.spark.sparkContext.defaultParallelism
-        for name, value in {**_STATE_STORE, "spark.sql.shuffle.partitions": partitions}.items():
-            session.conf.set(name, value)
-        return Inbound(session, f"{self.root}/inbound", f"{self.root}/progress", self.columns, aggregate=self._winners)
+        """The stream's folder, whose increments are for ``apply``."""
+        return stateful_inbound(self.spark, self.root, self.columns, self._winners, self.partitions)
 
     def apply(self, winners: DataFrame, increment: int) -> None:
-        """Store the winning rows of an increment's keys. A replay stores nothing, but must still fill the state."""
-        if increment < self.table.next_load():
-            winners.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(winners, increment)
+        store_groups(self.table, winners, increment)
 
     def current(self) -> DataFrame:
         return self.table.read().where("NOT is_deleted")

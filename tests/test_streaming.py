@@ -1,5 +1,9 @@
 """The streams equal their batch forms however the input is cut, ordered or replayed."""
 
+import random
+from collections import Counter
+from decimal import Decimal
+
 import pytest
 
 from cofferlake.clearing.landing import sightings
@@ -8,9 +12,8 @@ from cofferlake.silver.layer import Silver
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import Lake
 from cofferlake.streaming.clearing_files import clearing_file_stream
-from cofferlake.streaming.inbound import Inbound
 from cofferlake.streaming.jobs import TRANSACTION_CHANGES, follow_settlement_breaks, stream_posted_totals
-from cofferlake.streaming.latest_state import PostedTotals
+from cofferlake.streaming.posted_totals import PostedTotals
 from cofferlake.streaming.state_store import LatestRows
 from tests.bank import Bank, clearing_file, detail
 from tests.results import Rows, assert_same_rows, files_under
@@ -87,8 +90,8 @@ def test_raw_files_land_once_per_content_across_a_restart(spark, key, tmp_path):
 
 def test_an_increment_that_is_applied_again_after_a_crash_counts_once(spark, results, tmp_path):
     statuses = Silver.over_extracts(spark, results.data_dir).codes("transaction_statuses")
-    totals = PostedTotals.at(spark, f"{tmp_path}/state", statuses)
-    inbound = Inbound(spark, f"{tmp_path}/inbound", f"{tmp_path}/progress", TRANSACTION_CHANGES)
+    totals = PostedTotals(spark, str(tmp_path), TRANSACTION_CHANGES, statuses)
+    inbound = totals.inbound()
     Extracts(spark, results.data_dir).table("transactions").write.parquet(f"{inbound.folder}/first")
 
     def apply_and_crash(log, increment):
@@ -101,6 +104,60 @@ def test_an_increment_that_is_applied_again_after_a_crash_counts_once(spark, res
     assert_same_rows(Rows.of(totals.current()), results["stream_posted_totals"])
 
 
+def totals_at(spark, root):
+    statuses = spark.sql("VALUES ('posted', true), ('pending', false) AS codes(code, is_posted)")
+    return PostedTotals(spark, str(root), TRANSACTION_CHANGES, statuses, partitions=2)
+
+
+def deliver_changes(spark, folder, changes):
+    """Write (id, microsecond, batch, account, amount, status, is_deleted) rows as one increment."""
+    schema = (
+        "transaction_id long, micros long, batch_id string, account_id long, transaction_amount decimal(18,4), "
+        "transaction_status_code string, is_deleted boolean"
+    )
+    further = "timestamp_micros(micros) AS updated_at", "'EUR' AS transaction_currency_code"
+    spark.createDataFrame(changes, schema).selectExpr("*", *further).write.parquet(str(folder))
+
+
+def test_totals_equal_a_plain_recount_after_every_increment(spark, tmp_path):
+    chance, totals, seen = random.Random(0), totals_at(spark, tmp_path), []
+    keys = [*range(-70, 70), -(2**63), 2**63 - 1, *[5] * 70]
+    amounts = [Decimal(text) for text in ("0", "0.0001", "-12.5", "99999999999999.9999", "-99999999999999.9999")]
+    states = {(chance.choice(keys), chance.randint(-20, 20), chance.choice(["a", "a-1", "b", "é"])) for _ in range(900)}
+    outcomes = [("posted", False)] * 3 + [("posted", True), ("pending", False), ("unknown", False)]
+    log = [(*state, chance.randint(1, 9), chance.choice(amounts), *chance.choice(outcomes)) for state in sorted(states)]
+    for increment in range(3):
+        seen += (arrived := chance.choices(log, k=400))
+        deliver_changes(spark, tmp_path / "inbound" / str(increment), [*arrived, (None, *log[0][1:])])
+        totals.inbound().catch_up(totals.apply)
+        winners, expected = {}, {}
+        for change in sorted(seen, key=lambda change: (-change[1], change[2])):
+            winners.setdefault(change[0], change[3:])
+        for account, amount, status, is_deleted in winners.values():
+            if status == "posted" and not is_deleted:
+                expected.setdefault(account, Counter()).update(n=1, money_in=max(amount, 0), money_out=max(-amount, 0))
+        found = Rows.of(totals.current()).pick("account_id", "transactions", "money_in", "money_out")
+        assert found == [(account, *sums.values()) for account, sums in sorted(expected.items())]
+
+
+def test_a_small_increment_of_totals_touches_one_page_and_reads_no_stored_table(spark, tmp_path):
+    totals, one = totals_at(spark, tmp_path), Decimal(1)
+    deliver_changes(spark, tmp_path / "inbound/a", [(n, 0, "a", n % 1000, one, "posted", False) for n in range(32_000)])
+    totals.inbound().catch_up(totals.apply)
+    # While the next increment is applied the stored table is corrupt on purpose, so that reading it would fail.
+    for path in (table := files_under(totals.table.root)):
+        path.write_bytes(b"corrupt")
+    moved, reread = (7, 1, "b", 8, -one, "posted", False), (9_000, 0, "b", 0, one, "posted", False)
+    deliver_changes(spark, tmp_path / "inbound/b", [moved, reread])
+    (query := totals.inbound().stream(totals.apply).trigger(availableNow=True).start()).awaitTermination()
+    stores = [(store["numRowsUpdated"], store["numRowsTotal"]) for store in query.lastProgress["stateOperators"]]
+    assert sorted(stores) == [(1, 500), (2, 1000)]
+    for path, data in table.items():
+        path.write_bytes(data)
+    written = Rows.of(totals.table.last_load()).pick("account_id", "transactions", "money_in", "money_out")
+    assert written == [(7, 31, 31, 0), (8, 33, 32, 1)] and totals.current().count() == 1000
+
+
 def test_a_replay_into_the_same_root_resumes_and_adds_nothing(spark, results, tmp_path):
     for _ in range(2):
         totals = stream_posted_totals(spark, results.data_dir, increment_ends=(), stream_root=str(tmp_path))
