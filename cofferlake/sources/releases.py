@@ -1,8 +1,8 @@
 """Releases: silver, gold and the marts of one moment, which readers get together or not at all.
 
 Each release is built in a folder of its own, from the bronze that was registered when it was opened. Readers
-get the highest release that the log says was promoted. So one small write switches all layers, and a release
-that is unfinished or held back changes nothing for them. A lake's releases have one writer at a time.
+get the highest release that the log says was promoted and not withdrawn. So one small write switches all layers,
+forward or back, and a release that is unfinished or held back changes nothing. Releases have one writer at a time.
 """
 
 import re
@@ -21,7 +21,7 @@ from cofferlake.sources.lake import ControlTable, Lake
 from cofferlake.sources.storage import Build
 
 LAYERS = ("silver", "gold", "marts")
-PROMOTED, HELD_BACK, WAIVED, SUPERSEDED = "promoted", "held_back", "waived", "superseded"
+PROMOTED, HELD_BACK, WAIVED, SUPERSEDED, WITHDRAWN = "promoted", "held_back", "waived", "superseded", "withdrawn"
 
 RELEASE_LOG = ControlTable(
     "release_log",
@@ -34,11 +34,18 @@ _BATCHES = {"source": TEXT, "entity": TEXT, "batch_id": TEXT}
 
 
 def decisions(lake: Lake) -> DataFrame:
-    """Every hold, waiver and promotion with its time. A waiver has a row for each check that it covers."""
+    """Every hold, waiver, promotion and withdrawal with its time. A waiver has a row for each check that it covers."""
     timed = ControlTable(RELEASE_LOG.name, RELEASE_LOG.key, {**RELEASE_LOG.columns, "recorded_at": INSTANT})
     return lake.control(timed, _LOG_SOURCE)
 
 
+def _standing(log: DataFrame) -> list[int]:
+    """The numbers of the two highest releases that were promoted and not withdrawn, the one that readers get first."""
+    stands = f"bool_or(decision = '{PROMOTED}') AND NOT bool_or(decision = '{WITHDRAWN}')"
+    standing = log.groupBy("release_no").agg(*exprs(stands=stands)).where("stands")
+    return [row.release_no for row in standing.orderBy("release_no", ascending=False).take(2)]
+
+
 @dataclass(frozen=True)
 class Release:
     """One numbered release of a lake."""
@@ -66,8 +73,7 @@ class Release:
     @classmethod
     def promoted(cls, lake: Lake) -> "Release | None":
         """The release that readers get. Ask once and read all tables from it, so that they belong together."""
-        (number,) = decisions(lake).where(f"decision = '{PROMOTED}'").agg(*exprs("max(release_no)")).first()
-        return number and cls(lake, number)
+        return cls(lake, standing[0]) if (standing := _standing(decisions(lake))) else None
 
     def previous(self) -> "Release | None":
         """The last release that was opened before this one."""
@@ -104,24 +110,39 @@ class Release:
         """Promote the release unless a result of its gate blocks it; returns the decision and how many do.
 
         The named checks are ``waived``, or with None all that block; earlier waivers still count. A promoted
-        release stays as it is, and one that a later release has overtaken never takes readers back.
+        or withdrawn release stays as it is, and one that a later release has overtaken never takes readers back.
         """
         if missing := [area for area in (*LAYERS, "gate") if not self.has(area)]:
             raise QualityError(f"release {self.number} can't be promoted without its {missing}")
         log = decisions(self.lake).where(f"release_no >= {self.number}").collect()
-        promoted = {row.release_no for row in log if row.decision == PROMOTED}
-        if self.number in promoted:
-            return PROMOTED, 0
+        withdrawn = {row.release_no for row in log if row.decision == WITHDRAWN}
+        promoted = {row.release_no for row in log if row.decision == PROMOTED} - withdrawn
+        if self.number in promoted | withdrawn:
+            return PROMOTED if self.number in promoted else WITHDRAWN, 0
         earlier = {row.check_name for row in log if row.release_no == self.number and row.decision == WAIVED}
         results = self.build("gate").table("results").where("blocks_promotion").groupBy("check_name").count()
         blocking = {check: count for check, count in results.collect() if check not in earlier}
         covered = [check for check in blocking if waived is None or check in waived]
         waivers = [(WAIVED, check, blocking.pop(check)) for check in covered]
         decision = HELD_BACK if blocking else SUPERSEDED if promoted else PROMOTED
-        rows = [(self.number, *row, reason) for row in (*waivers, (decision, _ALL_CHECKS, sum(blocking.values())))]
-        self.lake.record(RELEASE_LOG, _LOG_SOURCE, constant_rows(self.lake.spark, list(RELEASE_LOG.columns), rows))
+        self._record([*waivers, (decision, _ALL_CHECKS, sum(blocking.values()))], reason)
         return decision, sum(blocking.values())
 
+    def withdraw(self, reason: str) -> None:
+        """Keep readers from the release for good, for a fault that its gate missed. Its files stay, to be looked into.
+
+        If they get it now, they return to the one promoted before. The only one that they could get stays.
+        """
+        if not storage.exists(self.lake.spark, self.folder):
+            raise FileNotFoundError(f"{self.lake.root} has no release {self.number}")
+        if _standing(decisions(self.lake)) == [self.number]:
+            raise QualityError(f"release {self.number} can't be withdrawn, since readers have no other to return to")
+        self._record([(WITHDRAWN, _ALL_CHECKS, 0)], reason)
+
+    def _record(self, decided: Sequence[tuple[str, str, int]], reason: str) -> None:
+        rows = [(self.number, *row, reason) for row in decided]
+        self.lake.record(RELEASE_LOG, _LOG_SOURCE, constant_rows(self.lake.spark, list(RELEASE_LOG.columns), rows))
+
 
 def readable_root(spark: SparkSession, lake_root: str) -> str:
     """Where a reader that names no release finds the layers: in the promoted release, if the lake has releases."""
