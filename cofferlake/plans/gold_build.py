@@ -1,6 +1,6 @@
 """Rebuilding the whole gold layer from stored silver: write, test, then publish, as for silver."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -54,17 +54,23 @@ def _summary(stored: Mapping[str, DataFrame], days: Mapping[str, str], calendar:
     )
 
 
+def gold_models(vault: Vault, as_of: date) -> dict[str, Callable[[PublishedSilver], DataFrame]]:
+    """How each table of gold follows from silver. The date dimension follows from the facts instead."""
+    return {
+        "screen_sanctions": partial(screen_counterparties, names=vault),
+        **{name: fact.table for name, fact in facts.daily_facts(as_of).items()},
+        **{f"fact_{name}": fact.table for name, fact in facts.FACTS.items()},
+        **{f"dim_{name}": partial(dimension.table, as_of=as_of) for name, dimension in DIMENSIONS.items()},
+        "bridge_account_holder": account_holder_bridge,
+    }
+
+
 def build_gold(silver: PublishedSilver, vault: Vault, gold_root: str, as_of: date) -> Build:
     """Write every dimension, the bridge, every fact and a date dimension that covers them; test; publish."""
     spark, folder, daily = silver.spark, storage.new_folder(gold_root), facts.daily_facts(as_of)
     dated = daily | {f"fact_{name}": fact for name, fact in facts.FACTS.items()}
     days = {name: fact.day for name, fact in dated.items()}
-    tables = {
-        "screen_sanctions": partial(screen_counterparties, names=vault),
-        **{name: fact.table for name, fact in dated.items()},
-        **{f"dim_{name}": partial(dimension.table, as_of=as_of) for name, dimension in DIMENSIONS.items()},
-        "bridge_account_holder": account_holder_bridge,
-    }
+    tables = gold_models(vault, as_of)
 
     def write(name: str) -> tuple[str, DataFrame]:
         size = storage.AS_THEY_LIE if name in daily else storage.UNKNOWN_SIZE

@@ -12,18 +12,20 @@ from cofferlake.marts import alerts, compliance, credit, growth, logins, revenue
 from cofferlake.operators.differences import count_differences, differing_rows
 from cofferlake.operators.rules import require_none
 from cofferlake.operators.staging import materialise, scratch_folder
-from cofferlake.plans.gold_build import silver_and_gold
+from cofferlake.plans.gold_build import gold_models, silver_and_gold
 from cofferlake.privacy.guard import catalogue, guarded
+from cofferlake.privacy.influence import DisguisedSilver, holds_records, influence
+from cofferlake.privacy.vault import Vault, filled_vault
 from cofferlake.quality import freshness, log_checks
 from cofferlake.quality.increments import Checked, updated_counts
 from cofferlake.quality.table_checks import grain_summary
-from cofferlake.settings import AS_OF
+from cofferlake.settings import AS_OF, token_key
 from cofferlake.silver.published import PublishedSilver
 from cofferlake.sources import storage
 from cofferlake.sources.extracts import Extracts
 from cofferlake.sources.lake import BATCH_KEY, due_by
 from cofferlake.sources.privacy_classes import impersonal
-from cofferlake.sources.releases import readable_root
+from cofferlake.sources.releases import Release, readable_root
 from cofferlake.sources.storage import Build
 
 
@@ -170,16 +172,38 @@ def compare_marts(spark: SparkSession, old_root: str, new_root: str, *, report_r
     return Build.publish(count_differences(dict(for_each(spark, compare, MARTS))), folder).manifest()
 
 
-def catalogue_columns(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Every column of a lake's gold and marts, with its privacy class, its source columns and its number of values."""
-    root = readable_root(spark, lake_root)
+def _classed_tables(spark: SparkSession, root: str) -> dict[tuple[str, str], DataFrame]:
+    """The stored tables of gold and the marts by layer and name, with the privacy classes that their files state."""
     builds = {"gold": Build.latest(spark, f"{root}/gold"), "mart": Build.latest(spark, f"{root}/marts")}
     names = [(layer, row.table_name) for layer, build in builds.items() for row in build.manifest().collect()]
 
     def read(table: tuple[str, str]) -> tuple[tuple[str, str], DataFrame]:
         return table, spark.read.option("recursiveFileLookup", True).parquet(f"{builds[table[0]].folder}/{table[1]}")
 
-    return catalogue(dict(for_each(spark, read, [*names, ("gold", "dim_date")])))
+    return dict(for_each(spark, read, [*names, ("gold", "dim_date")]))
+
+
+def catalogue_columns(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every column of a lake's gold and marts, with its privacy class, its source columns and its number of values."""
+    return catalogue(_classed_tables(spark, readable_root(spark, lake_root)))
+
+
+def probe_lake(spark: SparkSession, lake_root: str, vault_root: str, *, as_of: date = AS_OF) -> DataFrame:
+    """For each table of records in a lake's gold and marts, whether a sensitive value or a birth date has shaped it.
+
+    The tables must have been built from the lake's latest silver, for the day ``as_of``. A release knows its own day.
+    """
+    root = readable_root(spark, lake_root)
+    as_of = release.as_of() if (release := Release.at(spark, root)) else as_of
+    published = {name: rows for (_, name), rows in _classed_tables(spark, root).items() if holds_records(rows)}
+    silver = DisguisedSilver(PublishedSilver.under(spark, root), as_of)
+    inputs = MartInputs(silver, *(Build.latest(spark, f"{root}/{layer}") for layer in ("gold", "monitoring")), as_of)
+    models = gold_models(Vault(spark, vault_root), as_of)
+
+    def recompute(name: str) -> tuple[str, DataFrame]:
+        return name, MARTS[name].build(inputs) if name in MARTS else models[name](silver)
+
+    return materialise(influence(published, dict(for_each(spark, recompute, published))))
 
 
 def guard_gold_models(
@@ -189,3 +213,13 @@ def guard_gold_models(
     lake_root = lake_root or scratch_folder(spark, "lake")
     store_all_layers(Extracts(spark, data_dir), lake_root, as_of)
     return storage.rebuilt(catalogue_columns(spark, lake_root), f"{lake_root}/catalogue")
+
+
+def probe_gold_models(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lake_root: str | None = None
+) -> DataFrame:
+    """Store gold and the marts for a folder of extracts, and test them for leaks through filters, joins and orders."""
+    extracts, lake_root = Extracts(spark, data_dir), lake_root or scratch_folder(spark, "lake")
+    vault = filled_vault(extracts, token_key(spark))
+    store_all_layers(extracts, lake_root, as_of, vault.root)
+    return probe_lake(spark, lake_root, vault.root, as_of=as_of)

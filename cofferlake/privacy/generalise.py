@@ -44,6 +44,16 @@ def band_on(kind: str, day: date) -> str:
     return first_label(dict(reversed(reached.items())))
 
 
+def latest_start_in_band(kind: str, day: date) -> str:
+    """The expression for the latest start date that would give a customer the same band on a day."""
+    start, edges = BANDS[kind]
+    starts = (
+        f"IF({_anniversary(start, years)} <= {date_literal(day)}, {_anniversary(date_literal(day), -years)}, NULL)"
+        for years in edges.values()
+    )
+    return f"least({listed(starts)})"
+
+
 def postal_district(postal_code: str) -> str:
     """The part of a postal code that is coarse enough to publish."""
     return f"left({postal_code}, 2)"

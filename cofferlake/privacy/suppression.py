@@ -24,11 +24,11 @@ def erased_subjects(lake: Lake) -> DataFrame | None:
     return lake.control(ERASURE_REQUESTS, CUSTOMERS.source).select("customer_id").distinct()
 
 
-def without_sensitive_values(rows: DataFrame, contract: Contract, erased: DataFrame) -> DataFrame:
-    """All rows, with null for the sensitive columns and list fields of those whose key is among the ``erased``."""
+def blanked_columns(rows: DataFrame, contract: Contract, condition: str) -> list[str]:
+    """An expression for each column, which makes sensitive columns and list fields null under the condition."""
 
     def blanked(name: str, value: str) -> str:
-        return f"IF(_is_erased, NULL, {value})" if name in contract.sensitive else value
+        return f"IF({condition}, NULL, {value})" if name in contract.sensitive else value
 
     def column(name: str) -> str:
         if not any(sensitive.startswith(f"{name}.") for sensitive in contract.sensitive):
@@ -37,5 +37,10 @@ def without_sensitive_values(rows: DataFrame, contract: Contract, erased: DataFr
         element = listed(f"{quoted(field)}, {blanked(f'{name}.{field}', f'e.{field}')}" for field in fields)
         return blanked(name, f"transform({name}, e -> IF(e IS NULL, NULL, named_struct({element})))")
 
+    return [f"{column(name)} AS {name}" for name in rows.columns]
+
+
+def without_sensitive_values(rows: DataFrame, contract: Contract, erased: DataFrame) -> DataFrame:
+    """All rows, with null for the sensitive columns and list fields of those whose key is among the ``erased``."""
     marked = lookup(rows, erased.selectExpr("*", "true AS _is_erased"), erased.columns)
-    return marked.selectExpr(*(f"{column(name)} AS {name}" for name in rows.columns))
+    return marked.selectExpr(*blanked_columns(rows, contract, "_is_erased"))

@@ -197,6 +197,18 @@ def test_a_planted_column_fails_the_build_of_gold_or_of_the_marts(spark, release
     assert Build.find(spark, str(tmp_path)) is None
 
 
+def test_the_probe_clears_gold_and_names_a_mart_that_leaks_by_a_filter(spark, day, roots, monkeypatch, tmp_path):
+    def verified(inputs):
+        return inputs.silver.current("customers").where("kyc_status_code = 'verified'").select("customer_id")
+
+    copies = {name: str(shutil.copytree(root, tmp_path / name)) for name, root in roots.items()}
+    monkeypatch.setattr(mart_build, "MARTS", {"verified": mart_build.Mart(verified, ("customer_id",))})
+    mart_build.rebuild_marts(spark, copies["lake_root"], Release(Lake(spark, copies["lake_root"]), 1).root("marts"))
+    found = Rows.of(mart_build.probe_lake(spark, **copies))
+    assert found.pick("table_name", "row_count", "disguised_row_count", is_influenced=True) == [("verified", 1, 0)]
+    assert {"dim_customer", "fact_fraud_alerts", "fact_loan_applications"} < set(found.pick("table_name"))
+
+
 def test_a_source_error_holds_the_day_back_until_its_check_is_waived(spark, data_dir, release, roots):
     results = Rows.of(release.build("gate").table("results"))
     assert len(results) == 31
