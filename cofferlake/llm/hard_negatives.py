@@ -5,6 +5,7 @@ only the candidates whose interval reaches the wanted scores are multiplied out,
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -89,19 +90,30 @@ def scored_survivors(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Those of the ``eligible`` rows that may be among the ``wanted`` best of a band, and their exact scores.
 
-    The rows estimated closest to a band's ceiling are scored first. If enough of them lie in the band
-    they raise its floor, and all rows whose interval misses what is left of the band are never read.
+    The rows estimated closest to the highest ceiling are scored first. If enough of them lie in a band they
+    raise its floor, and all rows whose interval misses the span of what is left of the bands are never read.
     """
-    estimate, margin = (part[eligible] for part in interval)
-    low, high, survives = estimate - margin, estimate + margin, np.zeros(len(eligible), bool)
+    if not (bands := [(floor, ceiling) for floor, ceiling in bands if floor <= ceiling]):
+        return eligible[:0], levels[:0] @ anchor
+    estimate, margin = (part.take(eligible) for part in interval)
+    top, floors = float(max(ceiling for _, ceiling in bands)), [floor for floor, _ in bands]
+    if len(eligible) > _PROBES:
+        probes = np.argpartition(np.abs(estimate - min(top, estimate.max())), _PROBES)[:_PROBES]
+        scores = sorted((levels[eligible[probes]] @ anchor).tolist())
+        reached = (bisect_right(scores, ceiling) - wanted for _, ceiling in bands)
+        floors = [max(floor, scores[place]) if place >= 0 else floor for floor, place in zip(floors, reached)]
+    survivors = eligible[(estimate + margin >= float(min(floors))) & (estimate - margin <= top)]
+    return survivors, np.einsum("rd,d->r", levels.take(survivors, axis=0), anchor)
+
+
+def _best_per_band(scores: np.ndarray, bands: Sequence[Band], wanted: int) -> Iterator[np.ndarray]:
+    """For each band, where its highest scores stand; of equal ones the first. One sort serves all bands."""
+    near = np.flatnonzero(scores >= min(floor for floor, _ in bands))
+    near = near[np.argsort(-scores[near], kind="stable")]
+    negated = -scores[near]
     for floor, ceiling in bands:
-        if len(eligible) > _PROBES:
-            probes = np.argpartition(np.abs(estimate - min(float(ceiling), estimate.max())), _PROBES)[:_PROBES]
-            scores = levels[eligible[probes]] @ anchor
-            in_band = np.sort(scores[(scores >= floor) & (scores <= ceiling)])
-            floor = in_band[-wanted] if len(in_band) >= wanted else floor
-        survives |= (high >= float(floor)) & (low <= float(ceiling)) & (floor <= ceiling)
-    return eligible[survives], np.einsum("rd,d->r", levels[eligible[survives]], anchor)
+        best = near[bisect_left(negated, -ceiling) :][:wanted]
+        yield best[scores[best] >= floor]
 
 
 def _search_tile(tile: pa.StructScalar, wanted: int, percent: tuple[int, int] | None) -> pa.RecordBatch:
@@ -124,9 +136,7 @@ def _search_tile(tile: pa.StructScalar, wanted: int, percent: tuple[int, int] |
         else:
             is_eligible, bands = (label_of == label) & (rows != own_row), [(-math.inf, math.inf)]
         places, scores = scored_survivors(levels, vector, interval, np.flatnonzero(is_eligible), bands, wanted)
-        for band, (floor, ceiling) in enumerate(bands):
-            inside = np.flatnonzero((scores >= floor) & (scores <= ceiling))
-            best = inside[np.argsort(-scores[inside], kind="stable")[:wanted]]
+        for band, best in enumerate(_best_per_band(scores, bands, wanted)):
             found += [(own_row, band, *hit) for hit in zip(places[best].tolist(), scores[best].tolist())]
     own_rows, bands, places, scores = np.array(found, np.int64).reshape(-1, 4).T
     ids = tile["ids"].values.take(places)
