@@ -33,7 +33,7 @@ _LOCAL_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _FIRST_COMBINING_MARK = 0x300
-_WORD_BYTES_AT_ONCE = 2 << 20
+_WORD_BYTES_AT_ONCE = 256 << 10
 _PROBE_WORDS = ("The", "year's", "12", "“Köln”,", "a", "end.")
 
 
