@@ -16,7 +16,7 @@ SENTENCE_WORDS = 64
 STEM_LETTERS = range(3, 9)
 
 _HASHED_LETTERS = 24
-_OTHER, _LETTER, _IDEOGRAPH, _STOP, _LINE_END = range(5)
+_OTHER, _LETTER, _IDEOGRAPH, _STOP, _LINE_END, _INVISIBLE = range(6)
 
 
 class Sentences(NamedTuple):
@@ -33,7 +33,15 @@ class Sentences(NamedTuple):
     features: np.ndarray
 
 
+def _plain(character: str) -> str:
+    """The ordinary form of a character that only restyles one, such as a wide, bold or circled letter."""
+    plain = unicodedata.normalize("NFKC", character)
+    return plain if len(plain) == 1 else character
+
+
 def _kind(character: str) -> int:
+    if unicodedata.category(character) == "Cf":
+        return _INVISIBLE
     if unicodedata.category(character)[0] in "LMN":
         return _IDEOGRAPH if unicodedata.east_asian_width(character) == "W" else _LETTER
     return _STOP if character in ".!?…。！？؟।" else _LINE_END if character in "\n\r  " else _OTHER
@@ -59,14 +67,18 @@ def _spellings(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 def read_sentences(texts: pa.Array) -> Sentences:
     """Split texts without nulls. A sentence has a word, and ends with its line or at a stop that no letter follows.
 
-    Words are runs of letters, marks and digits, in any case. In scripts without spaces each character is one.
+    Words are runs of letters, marks and digits, in any case or style, and invisible characters don't part them.
+    In scripts without spaces each character is one.
     """
     codes = np.frombuffer("\n".join([*texts.to_pylist(), "\n"]).encode("utf-32-le"), "<u4")
     kinds, lower = np.zeros(codes.max() + 1, np.uint8), np.zeros(codes.max() + 1, np.uint32)
     lower[codes] = 1
     for code in np.flatnonzero(lower):
-        kinds[code], lower[code] = _kind(chr(code)), ord(chr(code).lower()[0])
+        character = _plain(chr(code))
+        kinds[code], lower[code] = _kind(character), ord(character.lower()[0])
     kind = kinds[codes]
+    if len(unseen := np.flatnonzero(kind == _INVISIBLE)):
+        codes, kind = np.delete(codes, unseen), np.delete(kind, unseen)
     is_letter, is_ideograph, is_stop = kind == _LETTER, kind == _IDEOGRAPH, kind == _STOP
     starts = np.flatnonzero(is_letter & ~np.roll(is_letter, 1) | is_ideograph)
     ends = np.flatnonzero(is_letter & ~np.roll(is_letter, -1) | is_ideograph) + 1
@@ -76,7 +88,9 @@ def read_sentences(texts: pa.Array) -> Sentences:
     after_break = np.diff(closed_at, prepend=-1) > 0
     opens = (number - np.maximum.accumulate(number * after_break)) % SENTENCE_WORDS == 0
     through_stop = np.where(np.roll(after_break, -1) & is_stop[closed_at], closed_at + 1, ends)
+    visible = np.array([starts[opens], through_stop[np.roll(opens, -1)] - 1])
+    first, last = visible + np.searchsorted(unseen - np.arange(len(unseen)), visible, side="right")
     text_starts = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
-    text = np.searchsorted(text_starts, starts[opens], side="right") - 1
-    spans = starts[opens] - text_starts[text], through_stop[np.roll(opens, -1)] - text_starts[text]
+    text = np.searchsorted(text_starts, first, side="right") - 1
+    spans = first - text_starts[text], last + 1 - text_starts[text]
     return Sentences(text, *spans, np.cumsum(opens) - 1, *_spellings(lower[codes], starts, ends - starts))

@@ -4,7 +4,8 @@ A document is a bag of sentences, and is toxic if any of them is. A logistic mod
 and noisy-or combines the scores, so one insult in a long text counts as much as in a short one. Only
 documents are labelled, yet the fitted sentence scores say where the offence is.
 
-Weights are never negative, so padding a sentence with harmless words can't hide it.
+Weights are never negative, so padding a sentence with harmless words can't hide it. A sentence without
+a cue scores exactly 0, so no number of harmless sentences adds up to a toxic document.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofferlake.functions.expressions import exprs
@@ -32,22 +33,21 @@ MAX_CUE_SIGHTINGS = 2_000_000
 # A cue is this many times as common in toxic documents, and its G statistic has a chance below 0.001.
 _LEAST_LIFT, _LEAST_EVIDENCE = 3, 10.83
 
-# What the log odds of a sentence without cues, and of a document without sentences, are pulled toward.
+# What the log odds that a sentence's cues start from, and those of a document without cues, are pulled toward.
 _PRIOR_LOG_ODDS, _PRIOR_STRENGTH = np.array([-9.0, -5.0]), 0.5
 _SPARSITY = 5.0
 _STEPS, _STEP_SIZE = 400, 0.3
 
-_BAG = "sentences long, sentence array<int>, cue array<int>"
+_BAG = "sentence array<int>, cue array<int>"
 _VERDICT = "score double, spans array<struct<start: long, length: long, score: double>>"
 
 
 class Bags(NamedTuple):
-    """Documents reduced to their number of ``sentences`` and the cues seen in them.
+    """Documents reduced to the cues seen in their sentences.
 
     Per sentence with a cue its ``document``; and per sighting its ``sentence``, among those, and its ``cue``.
     """
 
-    sentences: np.ndarray
     document: np.ndarray
     sentence: np.ndarray
     cue: np.ndarray
@@ -62,6 +62,16 @@ class ToxicityModel:
     bias: float
     leak: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one row in a new Parquet folder. It holds hashes, and no word of its training texts."""
+        lists = {"cues": pa.array([self.cues], pa.list_(pa.int64())), "weights": pa.array([self.weights])}
+        spark.createDataFrame(pa.table({**lists, "bias": [self.bias], "leak": [self.leak]})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        stored = spark.read.parquet(path).first()
+        return cls(np.array(stored.cues, np.int64), np.array(stored.weights, float), stored.bias, stored.leak)
+
 
 def _hazard(log_odds: np.ndarray) -> np.ndarray:
     """Minus the logarithm of the chance of being clean. Under noisy-or, hazards add up."""
@@ -75,12 +85,11 @@ def _chance(hazard: np.ndarray) -> np.ndarray:
 def loss_gradient(parameters: np.ndarray, bags: Bags, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """The gradient of the negative log likelihood by bias, leak and weights. A bag counts so often in each class."""
     (bias, leak), weights = parameters[:2], parameters[2:]
-    plain = bags.sentences - np.bincount(bags.document, minlength=len(toxic))
     cued = _hazard(bias + np.bincount(bags.sentence, weights[bags.cue], len(bags.document)))
-    hazards = _hazard(leak) + plain * _hazard(bias) + np.bincount(bags.document, cued, len(toxic))
+    hazards = _hazard(leak) + np.bincount(bags.document, cued - _hazard(bias), len(toxic))
     by_hazard = clean - toxic * np.exp(-hazards) / _chance(hazards)
     by_sentence = by_hazard[bags.document] * _chance(cued)
-    by_bias = by_sentence.sum() + by_hazard @ plain * _chance(_hazard(bias))
+    by_bias = by_sentence.sum() - by_hazard[bags.document].sum() * _chance(_hazard(bias))
     by_weight = np.bincount(bags.cue, by_sentence[bags.sentence], len(weights))
     return np.concatenate([[by_bias, by_hazard.sum() * _chance(_hazard(leak))], by_weight])
 
@@ -158,7 +167,7 @@ def _bags_of(cues: np.ndarray, texts: pa.Array) -> pa.StructArray:
     text = read.text[sentence]
     parts = (sentence - offsets_of(sizes)[text], cue)
     lists = (lists_of(part.astype(np.int32), offsets_of(np.bincount(text, minlength=len(texts)))) for part in parts)
-    return pa.StructArray.from_arrays([pa.array(sizes), *lists], ["sentences", "sentence", "cue"])
+    return pa.StructArray.from_arrays(list(lists), ["sentence", "cue"])
 
 
 def _collected(sample: DataFrame, cues: np.ndarray, max_sightings: int) -> tuple[Bags, np.ndarray]:
@@ -170,7 +179,7 @@ def _collected(sample: DataFrame, cues: np.ndarray, max_sightings: int) -> tuple
     sentence, cue = (table[name].combine_chunks() for name in ("sentence", "cue"))
     located = sentence.value_parent_indices().to_numpy().astype(np.int64) << 32 | sentence.flatten().to_numpy()
     cued, numbers = np.unique(located, return_inverse=True)
-    return Bags(table["sentences"].to_numpy(), cued >> 32, numbers, cue.flatten().to_numpy()), table[0].to_numpy()
+    return Bags(cued >> 32, numbers, cue.flatten().to_numpy()), table[0].to_numpy()
 
 
 def _sample(texts: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, dict[bool, float]]:
@@ -223,7 +232,7 @@ def _verdicts(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Str
     read = read_sentences(texts)
     sentence, cue = _sightings(read, model.cues)
     evidence = np.bincount(sentence, model.weights[cue], len(read.text))
-    hazards, worst = _hazard(model.bias + evidence), np.zeros(len(texts))
+    hazards, worst = _hazard(model.bias + evidence) - _hazard(model.bias), np.zeros(len(texts))
     scores = _chance(_hazard(model.leak) + np.bincount(read.text, hazards, len(texts)))
     np.maximum.at(worst, read.text, evidence)
     is_to_blame = (scores[read.text] >= threshold) & (evidence == worst[read.text]) & (evidence > 0)
@@ -243,8 +252,8 @@ def score_toxicity(
     are the sentences that reach the threshold alone; a document that reaches it only in sum names those with
     the strongest cues, all of them if they tie.
 
-    Only the text is read, all of it, and nothing is shuffled. A null or empty text has no sentence and gets
-    the model's least score. Rows are neither added nor lost, and result columns replace those of the same name.
+    Only the text is read, all of it, and nothing is shuffled. A text without a cue, be it null, empty or very
+    long, gets the least score. Rows are neither added nor lost, and result columns replace those of the same name.
     """
     verdict = computed(partial(_verdicts, model, threshold), F.col("text"), _VERDICT)
     rows = wrapped(documents, whole_text(text_column).alias("text")).withColumn("verdict", verdict)

@@ -26,6 +26,11 @@ def sigmoid(log_odds):
     return 1 / (1 + math.exp(-log_odds))
 
 
+def sentence_score(bias, evidence):
+    """The logistic chance, rescaled so that it is 0 without evidence."""
+    return (sigmoid(bias + evidence) - sigmoid(bias)) / (1 - sigmoid(bias))
+
+
 def labels_of(spark, rows):
     return spark.createDataFrame(list(rows), "doc_id long, toxic int")
 
@@ -56,13 +61,21 @@ def test_sentences_hold_every_word_once(texts):
     assert re.findall(r"\w+", " ".join(sentences_of(*texts))) == re.findall(r"\w+", " ".join(texts))
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("aB .\n\u200b", max_size=20), max_size=4))
+def test_invisible_characters_move_the_spans_and_nothing_else(texts):
+    found = sentences_of(*texts)
+    assert [each.replace("\u200b", "") for each in found] == sentences_of(*(t.replace("\u200b", "") for t in texts))
+    assert all(each == each.strip("\u200b") for each in found)
+
+
 def test_the_gradient_is_that_of_the_plain_likelihood():
     cues_by_sentence = [[[0], [], [0, 1]], [[], []], [[1]], []]
     toxic, clean = np.array([[1.0, 2, 0, 1], [0, 0, 3, 0]])
-    bags = Bags(np.array([3, 2, 1, 0]), np.array([0, 0, 2]), np.array([0, 1, 1, 2]), np.array([0, 0, 1, 1]))
+    bags = Bags(np.array([0, 0, 2]), np.array([0, 1, 1, 2]), np.array([0, 0, 1, 1]))
 
     def loss(bias, leak, *weights):
-        chances = [[sigmoid(bias + sum(weights[cue] for cue in cues)) for cues in bag] for bag in cues_by_sentence]
+        chances = [[sentence_score(bias, sum(weights[n] for n in cues)) for cues in bag] for bag in cues_by_sentence]
         is_clean = np.array([(1 - sigmoid(leak)) * math.prod(1 - chance for chance in bag) for bag in chances])
         return -(toxic @ np.log(1 - is_clean) + clean @ np.log(is_clean))
 
@@ -77,8 +90,9 @@ def test_scores_are_the_noisy_or_of_the_sentences(spark):
     model = ToxicityModel(np.sort(cues), np.array([6.0, 3.5])[np.argsort(cues)], bias=-4.0, leak=-3.0)
     texts = ["Fine. GRR, grr! Ugh.", "Ugh. Well. Ugh!", "Grrr. Hugh.", None]
     rows = by_id(score_toxicity(documents(spark, texts), model))
-    for row, log_odds in zip(rows, [[-4, 2, -0.5], [-0.5, -4, -0.5], [-4, -4], []]):
-        assert row.score == pytest.approx(1 - math.prod(1 - sigmoid(each) for each in [-3, *log_odds]))
+    for row, evidence in zip(rows, [[0, 6, 3.5], [3.5, 0, 3.5], [0, 0], []]):
+        chances = [sigmoid(-3), *(sentence_score(-4, each) for each in evidence)]
+        assert row.score == pytest.approx(1 - math.prod(1 - chance for chance in chances))
     assert [[found.text for found in row.offending] for row in rows] == [["GRR, grr!"], ["Ugh.", "Ugh!"], [], []]
     assert [row.predicted for row in rows] == [1, 1, 0, 0]
 
@@ -92,6 +106,24 @@ def test_document_labels_alone_teach_it_to_find_the_sentence(spark, learned):
     assert padded.offending[0].text == texts[2][2:-1]
 
 
+def test_length_alone_makes_no_text_toxic(spark, learned):
+    short, endless = by_id(score_toxicity(documents(spark, ["Kab.", "Kab. " * 500_000]), learned))
+    assert (endless.predicted, endless.score) == (0, short.score)
+
+
+def test_restyled_letters_and_invisible_characters_hide_no_insult(spark, learned):
+    insults = ["Bl\u200bor\u00adgs!", "ＢＬＯＲＧＳ！", "𝐛𝐥𝐨𝐫𝐠𝐬 kab.", "ⓑⓛⓞⓡⓖⓢ"]
+    rows = by_id(score_toxicity(documents(spark, [f"\ufeffKab\u200d lol. {each}" for each in insults]), learned))
+    assert [[found.text for found in row.offending] for row in rows] == [[each] for each in insults]
+
+
+def test_a_stored_model_scores_alike(spark, learned, tmp_path):
+    table = documents(spark, ["Kab blorgs.", "Kab lol.", None])
+    for number, model in enumerate([learned, ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf, -5.0)]):
+        model.save(spark, path := f"{tmp_path}/{number}")
+        assert by_id(score_toxicity(table, ToxicityModel.load(spark, path))) == by_id(score_toxicity(table, model))
+
+
 def test_odd_rows(spark, learned):
     texts = [*ODD_TEXTS, "one"]
     rows = by_id(score_toxicity(cluttered(spark, texts, score=texts, verdict=texts), learned))
