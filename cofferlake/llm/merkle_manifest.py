@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofferlake.functions.expressions import exprs
+from cofferlake.functions.expressions import exprs, first_label
 from cofferlake.llm.hash_trees import Node, Step, copied_path, grafted, inner_nodes, proofs, tree_of
 from cofferlake.llm.numbering import ranked
 from cofferlake.operators.joins import lookup
@@ -95,18 +95,22 @@ def _per_block(blocks: DataFrame, compute: Callable[..., dict], shape: Shape, sc
     return blocks.mapInArrow(by_batch, schema)
 
 
-def _tiers(nodes: DataFrame, largest: int, shape: Shape) -> list[DataFrame]:
-    """A forest's blocks from the leaves up. A leaf has a ``digest``, and a ``position`` in a ``tree`` of a ``size``."""
-    width = shape.block_leaves
-    members = nodes.groupBy(*exprs("tree", "size", block=f"position div {width}")).agg(
+def _blocks_of(nodes: DataFrame, shape: Shape) -> DataFrame:
+    """The blocks over some leaves. A leaf has a ``digest``, and a ``position`` in a ``tree`` of a ``size``."""
+    members = nodes.groupBy(*exprs("tree", "size", block=f"position div {shape.block_leaves}")).agg(
         *exprs(digests="sort_array(collect_list(struct(position, digest))).digest")
     )
     columns = "tree long, size long, block long, digests array<string>, root string"
-    blocks, _ = written(_per_block(members, _with_root, shape, columns))
+    return _per_block(members, _with_root, shape, columns)
+
+
+def _tiers(lowest: DataFrame, largest: int, shape: Shape) -> list[DataFrame]:
+    """A forest's tiers of blocks from the lowest up, given the leaves of its ``largest`` tree."""
+    (blocks, _), width = written(lowest), shape.block_leaves
     if largest <= width:
         return [blocks]
     roots = blocks.selectExpr("tree", f"(size - 1) div {width} + 1 AS size", "block AS position", "root AS digest")
-    return [blocks, *_tiers(roots, (largest - 1) // width + 1, shape)]
+    return [blocks, *_tiers(_blocks_of(roots, shape), (largest - 1) // width + 1, shape)]
 
 
 def _lowest_proved(tiers: Sequence[DataFrame], of_trees: DataFrame, shape: Shape) -> DataFrame:
@@ -153,10 +157,25 @@ class Manifest:
         blocks = stack(tier.select("size", "digests") for tier in (self.blocks, self.upper_blocks))
         return _per_block(blocks, _nodes_within, self.shape, "digest string, children string")
 
+    def differences(self, rows: DataFrame, fields: Sequence[str], id_column: str = "doc_id") -> DataFrame:
+        """Each ``id`` under which a later copy of the dataset differs, with its ``missing`` and ``unknown`` rows.
+
+        Its ``difference`` is ``added`` or ``lost`` if it has only rows of one kind, and else ``changed``. Rows
+        are counted, so one more or one fewer of a repeated row shows, and null is an id like any other. No
+        result means that the copy holds exactly the manifest's rows, in any order.
+        """
+        found = rows.select(F.col(id_column).alias("id"), leaf_digest(fields).alias("leaf"), F.lit(1).alias("surplus"))
+        both = stack([found, self.leaves.selectExpr("id", "leaf", "-1 AS surplus")])
+        unmatched = both.groupBy("id", "leaf").agg(*exprs(surplus="sum(surplus)")).where("surplus != 0")
+        counts = exprs(missing="sum(greatest(-surplus, 0))", unknown="sum(greatest(surplus, 0))")
+        difference = first_label({"added": "missing = 0", "lost": "unknown = 0", "changed": "true"})
+        return unmatched.groupBy("id").agg(*counts).selectExpr("*", f"{difference} AS difference")
+
     def changes_in(self, rows: DataFrame, fields: Sequence[str], id_column: str = "doc_id") -> DataFrame:
         """The ``leaf`` and ``new_leaf`` of each row that a later copy of the dataset has changed or lost.
 
         A lost row becomes one of nulls. Where several unknown rows share an id, the least digest counts.
+        An added row has no leaf to change; ``differences`` finds those too.
         """
         found = rows.select(F.struct(F.col(id_column).alias("id")).alias("key"), leaf_digest(fields).alias("leaf"))
         found, _ = written(found.distinct())
@@ -173,11 +192,7 @@ class Manifest:
         that it doesn't share with the manifest, from the new leaf up to its own root, and is null for an
         unchanged row. A proof's steps lead from the leaf upward, with the siblings ``before`` and ``after``.
         """
-        leaves = self.leaves.withColumn("new_leaf", F.lit(None).cast("string"))
-        if changes is not None:
-            agreed = "IF(min(new_leaf) = max(new_leaf), min(new_leaf), raise_error('two changes of the leaf ' || leaf))"
-            distinct = written(changes.select("leaf", "new_leaf"))[0].where("new_leaf != leaf")
-            leaves = lookup(self.leaves, distinct.groupBy("leaf").agg(*exprs(new_leaf=agreed)), "leaf")
+        leaves = self._leaves_beside(changes)
         members = leaves.groupBy(*exprs("tree", block=f"position div {self.shape.block_leaves}")).agg(
             *exprs(members="sort_array(collect_list(struct(position, id, leaf, new_leaf)))")
         )
@@ -186,6 +201,41 @@ class Manifest:
         audited = _per_block(blocks, _versions_within, self.shape, columns)
         return audited.withColumn("root", F.lit(self.root).cast("string"))
 
+    def revised(self, changes: DataFrame) -> "Manifest":
+        """The next manifest, in which all the ``changes`` of an audit are accepted together. This one stays valid.
+
+        No row is read, and of the lowest blocks only those with a changed leaf are hashed again. Leaves keep
+        their places, so the root is that of a new build if no id or group has changed and no id repeats.
+        """
+        block, key = f"position div {self.shape.block_leaves} AS block", ["tree", "block"]
+        leaves, _ = written(self._leaves_beside(changes).selectExpr("*", block, "coalesce(new_leaf, leaf) AS digest"))
+        touched = leaves.where("new_leaf IS NOT NULL").select(*key).distinct()
+        copies = _blocks_of(leaves.join(self.blocks.join(touched, key).select(*key, "size"), key), self.shape)
+        shared = self.blocks.join(touched, key, "left_anti").select(*copies.columns)
+        trees, largest = self.blocks.agg(*exprs("coalesce(max(tree) + 1, 0)", "coalesce(max(size), 0)")).first()
+        accepted = leaves.withColumn("leaf", F.col("digest")).select(*self.leaves.columns)
+        return _crowned(accepted, _tiers(stack([shared, copies]), largest, self.shape), trees, self.shape)
+
+    def _leaves_beside(self, changes: DataFrame | None) -> DataFrame:
+        """The leaves, each with the ``new_leaf`` that differs from it, or null."""
+        if changes is None:
+            return self.leaves.withColumn("new_leaf", F.lit(None).cast("string"))
+        agreed = "IF(min(new_leaf) = max(new_leaf), min(new_leaf), raise_error('two changes of the leaf ' || leaf))"
+        distinct = written(changes.select("leaf", "new_leaf"))[0].where("new_leaf != leaf")
+        return lookup(self.leaves, distinct.groupBy("leaf").agg(*exprs(new_leaf=agreed)), "leaf")
+
+
+def _crowned(leaves: DataFrame, lower: Sequence[DataFrame], trees: int, shape: Shape) -> Manifest:
+    """Join the subroots of the groups' tiers into one tree, and hand each of the lowest blocks its proof."""
+    subroots = lower[-1].selectExpr("tree", "root AS subroot")
+    crown = subroots.selectExpr("0L AS tree", f"{trees}L AS size", "tree AS position", "subroot AS digest")
+    upper = _tiers(_blocks_of(crown, shape), trees, shape)
+    of_crown = _lowest_proved(upper, upper[-1].selectExpr("tree", f"CAST(array() AS {_PROOF}) AS proof"), shape)
+    blocks = _lowest_proved(lower, _member_proofs(of_crown, shape).selectExpr("block AS tree", "proof"), shape)
+    blocks, _ = written(lookup(blocks, broadcast_if_small(subroots, trees), "tree", "inner"))
+    root = upper[-1].select("root").first()
+    return Manifest(root and root[0], shape, leaves, blocks, stack([*lower[1:], *upper]))
+
 
 def copied_nodes(audited: DataFrame) -> DataFrame:
     """The inner nodes that the versions of an audit add to ``Manifest.nodes``, each with its ``version_root``."""
@@ -222,14 +272,5 @@ def build_manifest(
     leaves = lookup(in_order, broadcast_if_small(trees, count["trees"]), "group", "inner").selectExpr(
         "id", "group.name AS group", "tree", "size", "rank - first AS position", "leaf"
     )
-    lower = _tiers(leaves.withColumnRenamed("leaf", "digest"), count["largest"], shape)
-    subroots = lower[-1].selectExpr("tree", "root AS subroot")
-    crown = subroots.selectExpr("0L AS tree", f"{count['trees']}L AS size", "tree AS position", "subroot AS digest")
-    upper = _tiers(crown, count["trees"], shape)
-
-    of_crown = _lowest_proved(upper, upper[-1].selectExpr("tree", f"CAST(array() AS {_PROOF}) AS proof"), shape)
-    of_trees = _member_proofs(of_crown, shape).selectExpr("block AS tree", "proof")
-    blocks = _lowest_proved(lower, of_trees, shape)
-    blocks, _ = written(lookup(blocks, broadcast_if_small(subroots, count["trees"]), "tree", "inner"))
-    root = upper[-1].select("root").first()
-    return Manifest(root and root[0], shape, leaves.drop("size"), blocks, stack([*lower[1:], *upper]))
+    lower = _tiers(_blocks_of(leaves.withColumnRenamed("leaf", "digest"), shape), count["largest"], shape)
+    return _crowned(leaves.drop("size"), lower, count["trees"], shape)

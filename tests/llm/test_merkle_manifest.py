@@ -75,6 +75,34 @@ def test_every_version_can_be_read_from_the_shared_and_copied_nodes(manifest, au
         assert leaves_under(row.version[-1], shared | own) == [row.version[0] if x == row.leaf else x for x in original]
 
 
+def test_added_lost_and_repeated_rows_all_show_as_differences(spark):
+    original = cluttered(spark, ["a", "b", "b", "c", None, "e", "f"], [1, 2, 2, 3, 4, 5, None])
+    later = cluttered(spark, ["planted", "g", "e", "e", "", "b", "a"], [6, None, 5, 5, 4, 2, 1])
+    manifest = build_manifest(original, FIELDS)
+    assert set(bag(manifest.differences(later, FIELDS), "id", "difference", "missing", "unknown")) == {
+        (2, "lost", 1, 0),
+        (3, "lost", 1, 0),
+        (4, "changed", 1, 1),
+        (5, "added", 0, 1),
+        (6, "added", 0, 1),
+        (None, "changed", 1, 1),
+    }
+    assert manifest.differences(original.repartition(2), FIELDS).isEmpty()
+    assert manifest.differences(original.limit(0), FIELDS).agg(F.sum("missing")).first()[0] == 7
+
+
+def test_a_revision_equals_the_plain_tree_of_the_corrected_rows(spark, manifest):
+    corrected = [text if number % 40 else "corrected" for number, text in enumerate(TEXTS)]
+    revised = manifest.revised(manifest.changes_in(documents(spark, corrected), FIELDS))
+    expected = audit_of([(GROUPS[n], n, *[leaf_of(n, text)] * 2) for n, text in enumerate(corrected)], fanout=3)
+    assert sorted(expected) == sorted(
+        (row.id, row.leaf, row.subroot, row.root, digest_of(map("".join, row.proof)), revised.root)
+        for row in revised.audit().collect()
+    )
+    assert revised.root != manifest.root and revised.differences(documents(spark, corrected), FIELDS).isEmpty()
+    assert revised.blocks.select("root").subtract(manifest.blocks.select("root")).count() == 4
+
+
 def test_two_changes_of_one_leaf_are_refused(manifest):
     changes = manifest.leaves.selectExpr("leaf", "explode(array(sha2('a', 256), sha2('b', 256))) AS new_leaf")
     with pytest.raises(Exception, match="two changes"):
