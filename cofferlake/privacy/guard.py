@@ -4,7 +4,8 @@ A column's privacy class follows from the source columns that it was computed fr
 it is called by then. The guard refuses a table before any of it is written, and stores each class in its files.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -33,14 +34,15 @@ REDUCTIONS = {
 COUNTRIES = ("customers.residence_country_code", "customers.addresses.country_code", "login_sessions.ip_country_code")
 
 # The columns that tables fill with constants of their own. Any other that stems from no source is unclassified.
-LABELS = ("member", "snapshot_date", "bucket_days", "month_offset")
+LABELS = ("member", "snapshot_date", "bucket_days", "month_offset", "mart")
 
 _REFUSALS = {
     UNKNOWN: "has no privacy class",
     QUASI_IDENTIFIER: "may be published only generalised",
-    SENSITIVE: "may be published only in aggregates that hold no record's key",
+    SENSITIVE: "may be published only in aggregates that hold no record's key, instant or list",
 }
 _STRICTEST_FIRST = (*_REFUSALS, IDENTIFIER, SENSITIVE_AGGREGATE, PSEUDONYMOUS_KEY, GENERALISED, NON_PERSONAL)
+_INSTANT_OR_COLLECTION = re.compile(r"(^|:)(timestamp|array<|map<)")
 
 
 def _class_of(origin: Origin) -> str:
@@ -56,14 +58,18 @@ def _class_of(origin: Origin) -> str:
     return origin.label or NON_PERSONAL
 
 
-def _classes(origins: Mapping[str, set[Origin]]) -> dict[str, str]:
-    """Each column's strictest class. Beside a record's key, an aggregate is as sensitive as what it sums up."""
+def _classes(origins: Mapping[str, set[Origin]], types: Iterable[str]) -> dict[str, str]:
+    """Each column's strictest class. In a table that shows single records, an aggregate is as sensitive as they are.
+
+    An instant picks out a record as surely as its key does, and a list or map hands on what it gathers.
+    """
     found = {name: set(map(_class_of, of_column)) for name, of_column in origins.items()}
     has_key = any(classes & {IDENTIFIER, PSEUDONYMOUS_KEY} for classes in found.values())
+    shows_records = has_key or any(map(_INSTANT_OR_COLLECTION.search, types))
     for name, classes in found.items():
         if not classes:
             classes.add(NON_PERSONAL if name in LABELS else UNKNOWN)
-        if has_key and SENSITIVE_AGGREGATE in classes:
+        if shows_records and SENSITIVE_AGGREGATE in classes:
             classes.add(SENSITIVE)
     return {name: min(classes, key=_STRICTEST_FIRST.index) for name, classes in found.items()}
 
@@ -75,7 +81,7 @@ def guarded(rows: DataFrame, table: str) -> DataFrame:
     identifier must hold tokens, and fails the write that finds anything else in it.
     """
     origins = provenance.column_origins(rows, key_labels=(QUASI_IDENTIFIER, SENSITIVE))
-    classes = _classes(origins)
+    classes = _classes(origins, dict(rows.dtypes).values())
     refusals = [
         f"{table}.{name} {_REFUSALS[label]}: it stems from {sorted({origin.source for origin in origins[name]})}"
         for name, label in classes.items()

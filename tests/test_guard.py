@@ -100,6 +100,16 @@ def test_a_sensitive_field_passes_only_in_aggregate_and_its_neighbours_freely(si
             guarded(rows, "model")
 
 
+def test_an_aggregate_that_still_shows_single_records_is_refused(silver):
+    customers = silver.current("customers")
+    by_instant = customers.groupBy("updated_at").agg(F.max("risk_band_code").alias("band"))
+    nested = customers.groupBy(F.struct("updated_at").alias("version"), "risk_band_code").count()
+    gathered = customers.agg(F.collect_list("risk_band_code").alias("bands"))
+    for rows in (by_instant, nested, gathered):
+        with pytest.raises(PrivacyError, match="only in aggregates"):
+            guarded(rows, "model")
+
+
 def test_an_identifier_passes_only_as_its_token(spark, silver, data_dir):
     assert guarded(silver.current("customers").selectExpr("full_name AS who"), "m").first().who == token_of("Person 1")
     with pytest.raises(Exception, match="cleartext identifier"):
