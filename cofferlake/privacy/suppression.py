@@ -2,6 +2,9 @@
 
 Bronze is never rewritten, so the lake keeps a list of the erased, and silver blanks their sensitive values
 whenever it is built or read. Gold needs no such step: its guard lets no record's sensitive value in.
+
+An account's rows belong to its primary holder. Those who ask to be erased tend to leave their accounts too,
+so the lake also keeps which accounts they held, and what was blanked there doesn't come back when they go.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +19,9 @@ ERASURE_REQUESTS = ControlTable(
     "erasure_requests", ("customer_id", "token"), {"customer_id": ID, "token": TEXT, "requested_at": INSTANT}
 )
 
+# The accounts of which a subject has been the primary holder at or since their request.
+ERASED_HOLDINGS = ControlTable("erased_holdings", ("customer_id", "account_id"), {"customer_id": ID, "account_id": ID})
+
 
 def erased_subjects(lake: Lake) -> DataFrame | None:
     """The ``customer_id`` of everyone whose erasure the lake has recorded, or None if there is nobody."""
@@ -41,6 +47,11 @@ def blanked_columns(rows: DataFrame, contract: Contract, condition: str) -> list
 
 
 def without_sensitive_values(rows: DataFrame, contract: Contract, erased: DataFrame) -> DataFrame:
-    """All rows, with null for the sensitive columns and list fields of those whose key is among the ``erased``."""
-    marked = lookup(rows, erased.selectExpr("*", "true AS _is_erased"), erased.columns)
-    return marked.selectExpr(*blanked_columns(rows, contract, "_is_erased"))
+    """All rows, with null for the sensitive columns and list fields of those whose key is among the ``erased``.
+
+    If the keys come with a ``held_until``, the rows created from then on are no longer the subject's, and stay.
+    """
+    key = [name for name in erased.columns if name != "held_until"]
+    marked = lookup(rows, erased.selectExpr("*", "true AS _is_erased"), key)
+    is_later = "created_at >= held_until" if {"created_at", "held_until"} <= set(marked.columns) else "false"
+    return marked.selectExpr(*blanked_columns(rows, contract, f"_is_erased AND ({is_later}) IS NOT TRUE"))

@@ -33,6 +33,10 @@ class Bronze(ABC):
     def table(self, entity: str) -> DataFrame:
         """A core log, the code lists, or what a feed has landed."""
 
+    def has(self, entity: str) -> bool:
+        """Whether the entity can be read, if only as an empty table."""
+        return True
+
     @property
     def versioned(self) -> dict[str, Contract]:
         """For each entity that was landed under recorded contract versions, the contract across all of them."""
@@ -72,6 +76,9 @@ class CopiedBronze(Bronze):
         path = f"{self.folder}/{entity}"
         return once(self, entity, lambda: self.spark.read.schema(log_schema(CONTRACTS[entity])).parquet(path))
 
+    def has(self, entity: str) -> bool:
+        return storage.exists(self.spark, f"{self.folder}/{entity}")
+
 
 @dataclass(frozen=True)
 class LakeBronze(Bronze):

@@ -7,7 +7,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from cofferlake.concurrency import for_each, once, shared_property, together
-from cofferlake.functions.clock import utc_date
+from cofferlake.functions.clock import END_OF_TIME, utc_date
 from cofferlake.functions.expressions import exprs, quoted
 from cofferlake.functions.names import normalised_name
 from cofferlake.operators import history
@@ -16,13 +16,13 @@ from cofferlake.operators.ordered import Timelines
 from cofferlake.operators.rows import pinned, stack
 from cofferlake.operators.staging import lookup_table
 from cofferlake.operators.temporal import VersionIndex
-from cofferlake.privacy.suppression import erased_subjects, without_sensitive_values
+from cofferlake.privacy.suppression import ERASED_HOLDINGS, erased_subjects, without_sensitive_values
 from cofferlake.settings import token_key
 from cofferlake.silver import feeds, settlements
 from cofferlake.silver.bronze import Bronze, ExtractBronze
 from cofferlake.silver.fx import RateBook
 from cofferlake.silver.movements import MOVEMENTS, Movement
-from cofferlake.sources.contracts import CONTRACTS, CORE, REF_CODES, Contract
+from cofferlake.sources.contracts import CONTRACTS, CORE, CUSTOMERS, REF_CODES, Contract
 from cofferlake.sources.extracts import Extracts
 
 # The code list that each coded column refers to.
@@ -201,8 +201,15 @@ class Silver:
 
     @shared_property
     def _erased_accounts(self) -> DataFrame:
+        """The accounts that subjects hold, or have held since their request, each with when that ended."""
         held = lookup(self.primary_holders(), self._erased_customers, "customer_id", "left_semi")
-        return lookup_table(held.select("account_id"))
+        roles = self.having(self.history("account_holders"), "holder_role_code", "is_primary")
+        recorded = self.bronze.lake.control(ERASED_HOLDINGS, CUSTOMERS.source)
+        ends = [
+            held.selectExpr("account_id", f"{END_OF_TIME} AS valid_to"),
+            lookup(roles, recorded, ERASED_HOLDINGS.key, "left_semi").select("account_id", "valid_to"),
+        ]
+        return lookup_table(stack(ends).groupBy("account_id").agg(*exprs(held_until="max(valid_to)")))
 
     def _suppressed(self, entity: str, rows: DataFrame) -> DataFrame:
         """The rows without erased subjects' sensitive values. An account's rows belong to its primary holder."""
