@@ -39,13 +39,6 @@ def decisions(lake: Lake) -> DataFrame:
     return lake.control(timed, _LOG_SOURCE)
 
 
-def _standing(log: DataFrame) -> list[int]:
-    """The numbers of the two highest releases that were promoted and not withdrawn, the one that readers get first."""
-    stands = f"bool_or(decision = '{PROMOTED}') AND NOT bool_or(decision = '{WITHDRAWN}')"
-    standing = log.groupBy("release_no").agg(*exprs(stands=stands)).where("stands")
-    return [row.release_no for row in standing.orderBy("release_no", ascending=False).take(2)]
-
-
 @dataclass(frozen=True)
 class Release:
     """One numbered release of a lake."""
@@ -68,12 +61,21 @@ class Release:
 
     @classmethod
     def next(cls, lake: Lake) -> "Release":
-        return cls(lake, latest.number + 1 if (latest := cls.latest(lake)) else 1)
+        """A release with a new number. That of a removed release would bring its waivers and verdict along."""
+        (logged,) = decisions(lake).agg(*exprs("coalesce(max(release_no), 0)")).first()
+        return cls(lake, max(logged, latest.number if (latest := cls.latest(lake)) else 0) + 1)
+
+    @classmethod
+    def standing(cls, lake: Lake, count: int) -> list["Release"]:
+        """So many of the releases that were promoted and not withdrawn, from the one that readers get backward."""
+        stands = f"bool_or(decision = '{PROMOTED}') AND NOT bool_or(decision = '{WITHDRAWN}')"
+        standing = decisions(lake).groupBy("release_no").agg(*exprs(stands=stands)).where("stands")
+        return [cls(lake, row.release_no) for row in standing.orderBy("release_no", ascending=False).take(count)]
 
     @classmethod
     def promoted(cls, lake: Lake) -> "Release | None":
         """The release that readers get. Ask once and read all tables from it, so that they belong together."""
-        return cls(lake, standing[0]) if (standing := _standing(decisions(lake))) else None
+        return next(iter(cls.standing(lake, 1)), None)
 
     def previous(self) -> "Release | None":
         """The last release that was opened before this one."""
@@ -133,9 +135,9 @@ class Release:
 
         If they get it now, they return to the one promoted before. The only one that they could get stays.
         """
-        if not storage.exists(self.lake.spark, self.folder):
+        if not 0 < self.number < self.next(self.lake).number:
             raise FileNotFoundError(f"{self.lake.root} has no release {self.number}")
-        if _standing(decisions(self.lake)) == [self.number]:
+        if self.standing(self.lake, 2) == [self]:
             raise QualityError(f"release {self.number} can't be withdrawn, since readers have no other to return to")
         self._record([(WITHDRAWN, _ALL_CHECKS, 0)], reason)
 
