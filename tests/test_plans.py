@@ -16,7 +16,7 @@ from cofferlake.gold.jobs import fact_loan_installments
 from cofferlake.marts.jobs import monthly_eur_volume
 from cofferlake.plans import assurance, gold_build, mart_build, silver_build
 from cofferlake.plans.business_day import RUN_LOG, STAGES, run_business_day
-from cofferlake.plans.release_build import read_release
+from cofferlake.plans.release_build import read_release, verify_release
 from cofferlake.privacy.jobs import erase_in_lake
 from cofferlake.quality import gate
 from cofferlake.silver.bronze import LakeBronze
@@ -245,6 +245,17 @@ def test_while_a_day_is_held_back_readers_keep_the_day_before(spark, day, roots,
     assert Rows.of(silver.current("customers")).pick("kyc_status_code") == [None]
 
 
+def test_every_table_of_a_fresh_release_is_whole(spark, release):
+    assert Rows.of(verify_release(spark, release.lake.root)).pick("is_whole") == [True] * 56
+
+
+def test_a_day_opens_a_new_release_when_the_one_before_was_removed(spark, data_dir, day, roots, tmp_path):
+    gone = shutil.ignore_patterns("release-*")
+    copies = {name: str(shutil.copytree(root, tmp_path / name, ignore=gone)) for name, root in roots.items()}
+    run_business_day(spark, data_dir, day=date(2026, 9, 19), through_stage="bronze", **copies)
+    assert Release(Lake(spark, copies["lake_root"]), 2).as_of() == date(2026, 9, 19)
+
+
 @pytest.fixture(scope="module")
 def damaged_lake(day, tmp_path_factory):
     """The release of a copy of the lake in which, on purpose, silver has lost a card and misstates a euro amount."""
