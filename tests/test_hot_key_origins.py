@@ -4,6 +4,7 @@ import pytest
 
 from cofferlake.marts.logins import device_risk
 from cofferlake.operators import ordered
+from cofferlake.operators.provenance import column_origins
 from cofferlake.privacy.guard import guarded
 from cofferlake.silver.layer import Silver
 from tests.bank import Bank
@@ -26,3 +27,10 @@ def test_device_risk_passes_the_guard_when_one_device_is_hot(spark, data_dir, mo
     risk = guarded(device_risk(Silver.over_extracts(spark, data_dir)), "device_risk")
     assert Rows.of(risk).pick("transactions", "flagged") == [(40, 40)]
     assert {field.metadata["privacy"] for field in risk.schema} <= {"non_personal", "pseudonymous_key"}
+
+
+def test_a_running_value_stems_from_its_own_column_alone(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 16)
+    sessions = Silver.over_extracts(spark, data_dir).stored_rows("login_sessions")
+    latest = ordered.running(sessions, ["device_fingerprint"], "started_at", "max", ["channel_code"])
+    assert {origin.source for origin in column_origins(latest)["channel_code"]} == {"login_sessions.channel_code"}
