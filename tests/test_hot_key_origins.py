@@ -4,6 +4,7 @@ import pytest
 
 from cofferlake.marts.logins import device_risk
 from cofferlake.operators import ordered
+from cofferlake.operators.history import VALIDITY
 from cofferlake.operators.provenance import column_origins
 from cofferlake.privacy.guard import guarded
 from cofferlake.silver.layer import Silver
@@ -34,3 +35,12 @@ def test_a_running_value_stems_from_its_own_column_alone(spark, data_dir, monkey
     sessions = Silver.over_extracts(spark, data_dir).stored_rows("login_sessions")
     latest = ordered.running(sessions, ["device_fingerprint"], "started_at", "max", ["channel_code"])
     assert {origin.source for origin in column_origins(latest)["channel_code"]} == {"login_sessions.channel_code"}
+
+
+def test_the_validity_of_a_hot_keys_versions_stems_from_no_key(spark, data_dir, monkeypatch):
+    def origins():
+        return column_origins(Silver.over_extracts(spark, data_dir).history("customers").select(*VALIDITY))
+
+    ordinary = origins()
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 16)
+    assert origins() == ordinary
