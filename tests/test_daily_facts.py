@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from cofferlake.gold import balances
+from cofferlake.gold import balances, loans
 from cofferlake.gold.facts import Fact, daily_facts
 from cofferlake.operators import staging
 from cofferlake.privacy.guard import guarded
@@ -26,6 +26,8 @@ def silver(spark, extracts_of):
         bank.add("accounts", 1, opened_date="2020-01-01", updated_at=f"2026-{stamp}", is_deleted=stamp == "08-10")
     for number, day in enumerate(["2021-01-15", "2026-07-31", "2026-08-12"]):
         bank.add("transactions", number, booked_at=day, transaction_amount=10)
+    due = {"due_date": "2026-07-25", "due_amount": 40, "paid_amount": 40, "paid_at": "2026-08-04"}
+    bank.add("loan_applications", 1, loan_id=1, disbursed_date="2026-06-25", principal_amount=100, installments=[due])
     return Silver.over_extracts(spark, extracts_of(bank))
 
 
@@ -48,3 +50,14 @@ def test_the_days_of_one_task_are_bounded(silver, monkeypatch):
     monkeypatch.setattr(balances, "DAYS_PER_TASK", 200, raising=False)
     tasks = BALANCES.table(silver).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(Rows.of(tasks).pick("count")) < 250
+
+
+def test_a_loans_arrears_grow_day_by_day_within_a_period(silver):
+    fact, days = daily_facts(AS_OF)["loan_balance_daily"], partial(loans.daily_loan_balances, as_of=AS_OF)
+    day_by_day = replace(
+        Fact(**vars(fact)), rows=lambda of: days(of.current("loan_applications")), columns=loans.LOAN_BALANCE_COLUMNS
+    )
+    actual, expected = (guarded(each.table(silver), "loans") for each in (fact, day_by_day))
+    assert_same_rows(rows := Rows.of(actual), Rows.of(expected))
+    assert rows.pick("days_past_due")[-10:] == list(range(10))
+    assert [field.metadata for field in actual.schema] == [field.metadata for field in expected.schema]
