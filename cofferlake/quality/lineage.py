@@ -5,19 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from cofferlake.concurrency import for_each
-from cofferlake.functions.expressions import exprs, one_of, quoted
+from cofferlake.functions.expressions import exprs, listed, one_of, quoted
 from cofferlake.gold.dimensions import DIMENSIONS
 from cofferlake.ingest.change_logs import CORE_SOURCE, landing_rows, row_headers
 from cofferlake.operators import history
 from cofferlake.operators.joins import lookup
 from cofferlake.operators.rows import first_per, stack
-from cofferlake.operators.staging import lookup_table, materialise
+from cofferlake.operators.staging import lookup_table
 from cofferlake.silver.layer import MEASURES, Silver
 from cofferlake.silver.tables import CURRENT_TABLES, HISTORY_TABLES
 from cofferlake.sources.contracts import CORE, ID, INSTANT, TEXT
 from cofferlake.sources.lake import BATCH_KEY, Lake
 from cofferlake.sources.storage import Build
 
+_STEPS = ("log_rows", "read", "landed", "observed", "live", "kept")
 _LOSSES = ("failed_rows", "quarantined_rows", "reread_rows", "deleted_rows", "superseded_rows")
 
 # Where in gold each entity's rows are found. Account holders reach it only summed, in the bridge.
@@ -32,24 +33,34 @@ def _named(entity: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"{quoted(entity)} AS entity", "batch_id")
 
 
-def _expected(logs: Mapping[str, DataFrame], lake: Lake) -> dict[str, DataFrame]:
-    """The log rows that should be left after each step, worked out from the extracts alone."""
+def _flagged(step: str, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*BATCH_KEY, f"true AS {step}")
+
+
+def _expected(logs: Mapping[str, DataFrame], lake: Lake) -> list[DataFrame]:
+    """Log rows with a flag for each of the ``_STEPS`` that they should outlast, worked out from the extracts alone."""
     key, headers = ["entity", "record_key"], row_headers(logs, "is_deleted")
     failed = lookup_table(lake.registry(CORE_SOURCE).where("status = 'failed'").select(*BATCH_KEY))
     read = lookup(headers, failed, BATCH_KEY, "left_anti")
-    landed = materialise(first_per(read.where("null_column IS NULL"), [*key, "batch_id"], "updated_at DESC"))
-    observed = materialise(history.observations(landed, key))
-    live, measured = observed.where("NOT is_deleted"), sorted(HISTORY_TABLES.keys() & MEASURES.keys())
+    landed = first_per(read.where("null_column IS NULL"), [*key, "batch_id"], "updated_at DESC")
+    measured = sorted(HISTORY_TABLES.keys() & MEASURES.keys())
 
     def versions(entity: str) -> DataFrame:
         of_entity = logs[entity].selectExpr("*", f"{quoted(entity)} AS entity")
         rows = landing_rows(lookup(of_entity, failed, BATCH_KEY, "left_anti"), CORE[entity])
         return _named(entity, history.versions(rows, CORE[entity].key, MEASURES[entity]))
 
-    current = history.current_rows(observed.where(one_of("entity", CURRENT_TABLES)), key)
-    versioned = live.where(f"NOT {one_of('entity', [*CURRENT_TABLES, *measured])}")
-    kept = stack([current, versioned, *map(versions, measured)])
-    return {"log_rows": headers, "read": read, "landed": landed, "observed": observed, "live": live, "kept": kept}
+    # A key lands once per batch, which bounds its window.
+    later = f"lag(updated_at) OVER (PARTITION BY {listed(key)} ORDER BY updated_at DESC, batch_id)"
+    is_kept = f"IF({one_of('entity', CURRENT_TABLES)}, later IS NULL, NOT {one_of('entity', measured)})"
+    judged = (
+        landed.selectExpr("*", f"{later} AS later")
+        .selectExpr("*", "NOT later <=> updated_at AS observed")
+        .selectExpr("*", "observed AND NOT is_deleted AS live")
+        .selectExpr(*BATCH_KEY, "true AS landed", "observed", "live", f"live AND {is_kept} AS kept")
+    )
+    kept = (_flagged("kept", versions(entity)) for entity in measured)
+    return [_flagged("log_rows", headers), _flagged("read", read), judged, *kept]
 
 
 def _held(silver: Silver, gold: Build) -> dict[str, DataFrame]:
@@ -76,9 +87,9 @@ def account_for_rows(logs: Mapping[str, DataFrame], lake: Lake, silver: Silver,
 
     ``unexplained`` is 0 unless the lake has lost or invented a row.
     """
-    steps = _expected(logs, lake) | _held(silver, gold)
-    tallies = stack(rows.selectExpr(*BATCH_KEY, f"{quoted(step)} AS step") for step, rows in steps.items())
-    counts = tallies.groupBy(*BATCH_KEY).agg(*exprs(**{step: f"count_if(step = {quoted(step)})" for step in steps}))
+    held = _held(silver, gold)
+    tallies = stack([*_expected(logs, lake), *(_flagged(step, rows) for step, rows in held.items())])
+    counts = tallies.groupBy(*BATCH_KEY).agg(*exprs(**{step: f"count_if({step})" for step in (*_STEPS, *held)}))
     return (
         counts.where("log_rows > 0")
         .selectExpr(
