@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from cofferlake.gold import balances, loans
-from cofferlake.gold.facts import Fact, daily_facts
+from cofferlake.gold.facts import Fact, UnfiledDailyFact, daily_facts
 from cofferlake.operators import staging
 from cofferlake.privacy.guard import guarded
 from cofferlake.settings import AS_OF
@@ -61,3 +61,10 @@ def test_a_loans_arrears_grow_day_by_day_within_a_period(silver):
     assert_same_rows(rows := Rows.of(actual), Rows.of(expected))
     assert rows.pick("days_past_due")[-10:] == list(range(10))
     assert [field.metadata for field in actual.schema] == [field.metadata for field in expected.schema]
+
+
+@pytest.mark.parametrize("name", ["account_balance_daily", "loan_balance_daily"])
+def test_days_that_are_not_stored_are_not_shuffled_into_months(silver, name):
+    filed, unfiled = daily_facts(AS_OF)[name].table(silver), daily_facts(AS_OF, UnfiledDailyFact)[name].table(silver)
+    assert_same_rows(Rows.of(unfiled), Rows.of(filed))
+    assert metric_total(unfiled, "shuffleRecordsWritten") < metric_total(filed, "shuffleRecordsWritten")
