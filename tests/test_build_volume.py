@@ -54,3 +54,17 @@ def test_repeated_ids_are_found_without_shuffling_each_id(spark):
     repeated = repeated_ids(spark.range(-ROWS, ROWS).selectExpr("id", "'a' AS batch").union(again), ["batch"], "id")
     assert Rows.of(repeated).pick("batch", "id", "count") == [("a", None, 2), ("a", -1, 2), ("a", 63, 3)]
     assert metric_total(repeated, "shuffleRecordsWritten") < ROWS / 5
+
+
+def test_only_the_rows_of_repeated_keys_are_shuffled_into_silver(written):
+    table = written["silver_transactions"]
+    amounts = Rows.of(table).pick("transaction_id", "transaction_amount")
+    assert amounts == [(key, 77 if key == 1 else -10) for key in range(ROWS) if key not in (2, 4)]
+    assert metric_total(table, "shuffleRecordsWritten") < ROWS / 10
+
+
+def test_transactions_that_no_line_settles_are_not_shuffled(written):
+    table = written["silver_card_settlements"]
+    lines = Rows.of(table).pick("transaction_reference", "transaction_id", "card_id")
+    assert lines == [("TR1", 1, 1), ("TR2", None, 1)]
+    assert metric_total(table, "shuffleRecordsWritten") < ROWS / 10
