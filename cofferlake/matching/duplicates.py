@@ -32,19 +32,21 @@ def namesakes(customers: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def people(customers: DataFrame, threshold: float, block: Sequence[str] = SAME_BIRTH_AND_COUNTRY) -> DataFrame:
+def people(
+    customers: DataFrame, threshold: float, block: Sequence[str] = SAME_BIRTH_AND_COUNTRY, keep: Sequence[str] = ()
+) -> DataFrame:
     """Map each customer to the lowest id among those it is linked to by any chain of similar names.
 
     Links are drawn between distinct name forms, so a thousand exact copies are one node, not half
-    a million edges.
+    a million edges. The columns to ``keep`` reach shared storage, and so must hold no cleartext.
     """
-    with profiles(customers, match_form("full_name"), ["customer_id"], block) as profiled:
-        members = materialise(profiled.select("customer_id", "form_id", "is_empty"))
+    with profiles(customers, match_form("full_name"), ["customer_id", *keep], block) as profiled:
+        members = materialise(profiled.select("customer_id", "form_id", "is_empty", *keep))
         links = similar_forms(profiled.where("NOT is_empty"), threshold).select("form_id", "other_form_id")
     records = lookup(members, connected_components(links).toDF("form_id", "component"), "form_id").selectExpr(
-        "customer_id", "coalesce(component, form_id) AS person", "IF(is_empty, customer_id, 0) AS nameless_id"
+        "customer_id", "coalesce(component, form_id) AS person", "IF(is_empty, customer_id, 0) AS nameless_id", *keep
     )
     sizes = records.groupBy("person", "nameless_id").agg(*exprs(canonical_id="min(customer_id)", records="count(*)"))
     return lookup(records, sizes, ["person", "nameless_id"], "inner").selectExpr(
-        "customer_id", "canonical_id", "records"
+        "customer_id", "canonical_id", "records", *keep
     )

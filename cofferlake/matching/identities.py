@@ -135,11 +135,11 @@ def _relinked(touched: DataFrame, vault: Vault) -> DataFrame:
     """The records with their ``person`` now. A name that has left the vault counts as blank, and links to nobody."""
     due = touched.where("is_due").select("customer_id", "block", "token")
     entries, _ = vault.resolve(due.select("token").distinct(), "customer identity resolution")
-    named = lookup(due, entries.select("token", "raw_value"), "token")
-    persons = people(named.selectExpr("*", "coalesce(raw_value, '') AS full_name"), MATCH_THRESHOLD, ["block"])
-    found = named.join(persons, "customer_id").selectExpr(
-        "customer_id", "raw_value IS NOT NULL AS now_resolves", "canonical_id AS person"
+    named = lookup(due, entries.select("token", "raw_value"), "token").selectExpr(
+        "*", "coalesce(raw_value, '') AS full_name", "raw_value IS NOT NULL AS now_resolves"
     )
+    persons = people(named, MATCH_THRESHOLD, ["block"], keep=["now_resolves"])
+    found = persons.selectExpr("customer_id", "now_resolves", "canonical_id AS person")
     return stack([touched.join(found, "customer_id"), touched.where("NOT is_due").selectExpr("*", *_UNCHANGED)])
 
 
